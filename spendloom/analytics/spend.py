@@ -20,7 +20,7 @@ def allocate_cost(dcm: DataFrame, dsp: DataFrame) -> DataFrame:
     share equally.
     """
     delivery = aggregate(dcm, PAIRING_KEY, "sum(impressions) AS group_impressions", "count(*) AS group_rows")
-    groups = delivery.join(aggregate(dsp, PAIRING_KEY, *sums(["cost"])), list(PAIRING_KEY), "left")
+    groups = delivery.join(aggregate(dsp, PAIRING_KEY, *sums(["cost"], "group_")), list(PAIRING_KEY), "left")
     portion = f"coalesce({share('impressions', 'group_impressions')}, 1 / group_rows)"
     return join_null_safe(dcm, groups, PAIRING_KEY).selectExpr(
         "id",
@@ -29,7 +29,7 @@ def allocate_cost(dcm: DataFrame, dsp: DataFrame) -> DataFrame:
         "placement_id",
         "impressions",
         f"{portion} AS share",
-        f"{portion} * cost AS allocated_cost",
+        f"{portion} * group_cost AS allocated_cost",
     )
 
 

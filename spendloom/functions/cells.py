@@ -48,7 +48,7 @@ def to_bigint(cell: str) -> str:
 
 
 def _whole_part(cell: str) -> str:
-    """Move the decimal point in the text itself: a double would lose digits of an id, a decimal would round.
+    """Move the decimal point in the text itself: a double would lose digits of an id, a decimal could go up.
 
     Twenty digits always overflow, so no exponent can ask for a longer text than that.
     """

@@ -7,6 +7,7 @@ name, literally and in the same case.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
@@ -15,7 +16,7 @@ from spendloom.model import DCM
 from spendloom.operators.relational import aggregate, join_null_safe, with_totals
 
 Selection = Callable[[DataFrame], DataFrame]
-"""Keeps the rows of some files, judging by the ``file_name`` column."""
+"""Keeps the rows of some files, judging by the columns ``file_name`` and ``arrived_at``."""
 
 MAX_INLINE_WORKERS = 200
 
@@ -39,6 +40,11 @@ def names_matching(pattern: str) -> Selection:
     return lambda rows: rows.where(f"file_name RLIKE {literal(pattern)}")
 
 
+def arrived_by(moment: datetime, selection: Selection) -> Selection:
+    """Narrow a selection to what had arrived by ``moment``, so that a delayed task does what it would have done."""
+    return lambda rows: selection(rows.where(f"arrived_at <= {literal(moment)}"))
+
+
 def discover_providers(listing: DataFrame) -> DataFrame:
     """The buying platforms with files waiting: top-level names up to the first dot, but for the ad server's."""
     candidates = platform_files(listing).where("NOT contains(file_name, '/')")

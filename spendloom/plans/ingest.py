@@ -6,13 +6,14 @@ tables at once. It can therefore be stopped at any point and run again.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from spendloom.functions.sql import literal
-from spendloom.model import DCM, DSP, FEEDS, RULES, Feed
+from spendloom.model import AUDIT_COLUMNS, DCM, DSP, FEEDS, RULES, Feed
 from spendloom.operators.deliveries import BY_NAME, CheckedFiles, check_files, last_delivered
 from spendloom.operators.labels import label_facts
 from spendloom.operators.relational import aggregate, dates_of, stack
@@ -32,49 +33,74 @@ class UnsoundDeliveryError(ValueError):
     """A strict load met a bad file and wrote nothing."""
 
 
+class Load(NamedTuple):
+    """One worker's run: which files it reads as which feed, and the time that it stamps on their rows."""
+
+    feed: Feed
+    selection: Selection
+    run_time: datetime
+
+
+def ad_server_load(run_time: datetime) -> Load:
+    return Load(DCM, names_containing(DCM.name), run_time)
+
+
+def provider_load(provider: str, run_time: datetime) -> Load:
+    return Load(DSP, names_containing(provider.lower()), run_time)
+
+
+def all_providers_load(landing: Landing, run_time: datetime) -> Load:
+    return Load(DSP, Workers.of_providers(landing.listing()).select, run_time)
+
+
 def ingest_ad_server(landing: Landing, store: Store, run_time: datetime, *, strict: bool = False) -> None:
     """Load every file with ``dcm`` in its name."""
-    load_feed(landing, DCM, names_containing(DCM.name), store, run_time, strict=strict)
+    run_loads(landing, store, [ad_server_load(run_time)], strict=strict)
 
 
 def ingest_provider(landing: Landing, store: Store, run_time: datetime, provider: str, *, strict: bool = False) -> None:
     """Load one platform's files. Its name only selects them; labels always come from the rules."""
-    load_feed(landing, DSP, names_containing(provider.lower()), store, run_time, strict=strict)
+    run_loads(landing, store, [provider_load(provider, run_time)], strict=strict)
 
 
 def ingest_all_providers(landing: Landing, store: Store, run_time: datetime, *, strict: bool = False) -> None:
     """Discover the platforms from the listing and load all their files in one job."""
-    load_feed(landing, DSP, Workers.of_providers(landing.listing()).select, store, run_time, strict=strict)
+    run_loads(landing, store, [all_providers_load(landing, run_time)], strict=strict)
 
 
-def deliveries_to_report(landing: Landing, store: Store, run_time: datetime) -> None:
+def deliveries_to_report(landing: Landing, store: Store, run_time: datetime, *, strict: bool = False) -> None:
     """The whole chain: create the store if need be, load both feeds side by side, then update the report."""
     store.create_tables()
-    with store.atomically():
-        loads = (ingest_ad_server, ingest_all_providers)
-        map_concurrently(store.spark, lambda load: load(landing, store, run_time), loads)
+    run_loads(landing, store, [ad_server_load(run_time), all_providers_load(landing, run_time)], strict=strict)
     generate_report(store, run_time, prune=True)
 
 
-def load_feed(
-    landing: Landing, feed: Feed, selection: Selection, store: Store, run_time: datetime, *, strict: bool = False
-) -> None:
-    """Upsert the selected sound files into the feed's raw and classified tables; the greatest name wins a key.
+def run_loads(landing: Landing, store: Store, loads: Sequence[Load], *, strict: bool = False) -> None:
+    """Upsert the selected sound files into the raw and classified tables, under the store's current rules.
 
-    Other files are recorded with their reasons in ``feed.rejected``, or stop the job if it is ``strict``.
+    The outcome is that of running the loads one after another, but each table is rewritten only once. Within a
+    load the greatest file name wins a key. Other files are recorded with their reasons in ``Feed.rejected``, or
+    stop the job if it is ``strict``.
     """
-    with Scratch(store.spark) as scratch:
-        files = check_scan(landing.scan(feed, selection, scratch), feed, scratch)
-        if strict and (worst := files.rejected.orderBy("file_name", "reason").first()):
-            raise UnsoundDeliveryError(f"{worst.file_name}: {worst.reason}")
-        facts = scratch.materialize(_facts(files.sound, feed, run_time))
+    rulebook = Rulebook.load(store.read(RULES))
+
+    def load_feed(feed: Feed) -> None:
+        files = _check_loads(landing, [load for load in loads if load.feed is feed], scratch)
+        if strict and (first := files.rejected.orderBy("file_name", "reason").first()):
+            raise UnsoundDeliveryError(f"{first.file_name}: {first.reason}")
+        order, created_at = ("load_no", *BY_NAME, "updated_at"), "min_by(updated_at, load_no) AS created_at"
+        winners = last_delivered(files.sound, feed, order, created_at)
+        facts = scratch.materialize(winners.selectExpr(*feed.cells, *AUDIT_COLUMNS))
         dates = dates_of(facts)
         store.write(
             upserting(feed.raw, facts, dates),
-            upserting(feed.classified, label_facts(facts, Rulebook.load(store.read(RULES))), dates),
+            upserting(feed.classified, label_facts(facts, rulebook), dates),
             upserting(feed.rejected, files.rejected),
         )
 
+    with Scratch(store.spark) as scratch, store.atomically():
+        map_concurrently(store.spark, load_feed, {load.feed for load in loads})
+
 
 def scan_files(landing: Landing, feed: Feed, selection: Selection, store: Store) -> DataFrame:
     """The lines of the selected files, unchecked. Files that lack a column are recorded in ``feed.rejected``."""
@@ -134,6 +160,20 @@ def ingest_all_or_nothing(landing: Landing, store: Store, run_time: datetime) ->
         return stack(map_concurrently(store.spark, load, FEEDS))
 
 
+def _check_loads(landing: Landing, loads: Sequence[Load], scratch: Scratch) -> CheckedFiles:
+    """The files of several loads of one feed. Sound rows carry their ``load_no`` and its time as ``updated_at``."""
+
+    def check(load_no: int) -> CheckedFiles:
+        feed, selection, run_time = loads[load_no]
+        sound, rejected = check_scan(landing.scan(feed, selection, scratch), feed, scratch)
+        origin = (f"{load_no} AS load_no", f"{literal(run_time)} AS updated_at")
+        return CheckedFiles(sound.selectExpr("*", *origin), rejected)
+
+    sound, rejected = map(stack, zip(*map_concurrently(scratch.spark, check, range(len(loads)))))
+    latest = ("max(line_count) AS line_count", "max(arrived_at) AS arrived_at")
+    return CheckedFiles(sound, aggregate(rejected, ["file_name", "reason"], *latest))
+
+
 def _facts(sound: DataFrame, feed: Feed, run_time: datetime) -> DataFrame:
     return stamp(last_delivered(sound, feed, BY_NAME).selectExpr(*feed.cells), run_time)
 

@@ -8,7 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from spendloom.functions.times import on_dates
-from spendloom.model import DCM, DSP, FEEDS, REPORT, RULES
+from spendloom.model import DCM, DSP, FEEDS, REPORT, RULES, Feed
 from spendloom.operators.browse import DateRange, filter_dates
 from spendloom.operators.labels import label_facts
 from spendloom.operators.relational import dates_of, for_both_feeds, stack

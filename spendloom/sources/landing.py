@@ -4,12 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendloom.functions.sql import literal
 from spendloom.model import DSP, Feed
 from spendloom.operators.selection import Selection
 from spendloom.sources.csv_files import FeedScan, parse_feed_files, read_text
@@ -60,18 +58,3 @@ class LandingTables:
 
     def scan(self, feed: Feed, selection: Selection, scratch: Scratch) -> FeedScan:
         return FeedScan(selection(self.lines[feed]), no_rows(scratch.spark, feed.rejected))
-
-
-@dataclass(frozen=True)
-class LandingAsOf:
-    """The deliveries that had arrived by ``moment``, so that a delayed task does what it would have done."""
-
-    landing: Landing
-    moment: datetime
-
-    def listing(self) -> DataFrame:
-        return self.landing.listing()
-
-    def scan(self, feed: Feed, selection: Selection, scratch: Scratch) -> FeedScan:
-        in_time = f"arrived_at <= {literal(self.moment)}"
-        return self.landing.scan(feed, lambda rows: selection(rows.where(in_time)), scratch)

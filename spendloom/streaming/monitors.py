@@ -1,6 +1,6 @@
 """Live tables over streams of delivered lines, each in the shape of ``Feed.lines``.
 
-These judge single lines and never wait for a whole file, so they show what has been sent, loaded or not.
+These check single lines and never wait for a whole file, so they show what has been sent, loaded or not.
 """
 
 from __future__ import annotations
@@ -150,7 +150,10 @@ def stream_feed_readiness(lines: Mapping[Feed, DataFrame], store: Store, run: Ru
 def _readiness(sightings: DataFrame) -> DataFrame:
     return aggregate(sightings, PAIRING_KEY, *(f"min({name}) AS {name}" for name in _SIGHTINGS)).selectExpr(
         "*",
-        "IF(ad_first_seen IS NULL OR dsp_first_seen IS NULL, NULL, greatest(ad_first_seen, dsp_first_seen)) AS ready_at",
+        """CASE
+            WHEN ad_first_seen >= dsp_first_seen THEN ad_first_seen
+            WHEN ad_first_seen < dsp_first_seen THEN dsp_first_seen
+        END AS ready_at""",
         """CASE
             WHEN ad_first_seen IS NULL THEN 'waiting_for_dcm'
             WHEN dsp_first_seen IS NULL THEN 'waiting_for_dsp'

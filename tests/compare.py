@@ -47,6 +47,10 @@ def assert_matches_sql(result: pa.Table, statement: str, data_dir: str) -> None:
     assert_rows(rows_of(result), rows_of(expected))
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
 def _same(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, (int, float)):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
