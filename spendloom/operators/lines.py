@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from itertools import batched
+
 from pyspark.sql import DataFrame
 
 from spendloom.functions import cells
 from spendloom.functions.sql import evaluated_once, listed, struct
 from spendloom.model import MAX_NAME_LENGTH, Feed
 
+# Each step becomes one generated Java method, and the JVM never compiles one above 8,000 bytes.
+_CELLS_PER_STEP = 3
+
 
 def type_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """Replace the text cells by their typed values, null where unreadable; other columns pass through.
@@ -15,9 +20,11 @@ def type_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     The added ``problem`` is null for a valid line. Otherwise it names the first bad cell: ``bad_date in date``.
     """
     carried = [name for name in lines.columns if name not in feed.cells]
-    typed = evaluated_once(*(f"{_typed(name, feed)} AS {name}" for name in feed.cells))
+    for step in batched((name for name in feed.cells if name not in feed.names), _CELLS_PER_STEP):
+        columns = (f"{_typed(name, feed)} AS {name}" if name in step else name for name in (*carried, *feed.cells))
+        lines = lines.selectExpr(evaluated_once(*columns))
     faults = [f"WHEN {test} THEN '{fault} in {name}'" for name in feed.cells for test, fault in _faults(name, feed)]
-    return lines.selectExpr(*carried, typed).selectExpr("*", f"CASE {' '.join(faults)} END AS problem")
+    return lines.selectExpr("*", f"CASE {' '.join(faults)} END AS problem")
 
 
 def valid_lines(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -50,8 +57,8 @@ def _typed(name: str, feed: Feed) -> str:
             return cells.to_bigint(name)
         case "double":
             return cells.to_double(name)
-        case _:
-            return name
+        case other:
+            raise ValueError(f"a feed cannot have the {other} column {name}")
 
 
 def _faults(name: str, feed: Feed) -> list[tuple[str, str]]:

@@ -47,8 +47,8 @@ def assert_matches_sql(result: pa.Table, statement: str, data_dir: str) -> None:
     assert_rows(rows_of(result), rows_of(expected))
 
 
-def plan_of(rows: DataFrame) -> str:
-    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
 
 
 def _same(left: object, right: object) -> bool:

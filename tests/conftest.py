@@ -20,7 +20,6 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.driver.extraJavaOptions": (
                 f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Dderby.system.home={home}"
             ),
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC, to catch any result that depends on the session's time zone.
             "spark.sql.session.timeZone": "Pacific/Auckland",

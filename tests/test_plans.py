@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from spendloom.analytics.spend import allocate_cost
@@ -52,6 +54,12 @@ def test_each_rule_is_evaluated_once_even_under_a_filter_on_its_label(spark, lop
     assert plan_of(labelled.where("brand = 'Found' AND dsp = 'Found'")).count("needle") == 1
 
 
+def test_typing_lines_generates_no_method_too_large_for_the_jit_compiler(spark, tiny_data, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    code = plan_of(deliveries.validate_feed_files(spark, tiny_data), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
 def test_date_bounds_reach_the_scan(spark, tiny_data):
     assert "GreaterThanOrEqual(date,2026-01-10)" in plan_of(report.dashboard_view(spark, tiny_data))
 
