@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame
 
 from spendloom.functions import cells, csv_text
-from spendloom.functions.sql import evaluated_once, struct
+from spendloom.functions.sql import evaluated_once, listed, struct
 from spendloom.functions.times import days_late
 from spendloom.model import DCM, DSP, Feed
+from spendloom.operators.deliveries import BY_ARRIVAL, BY_NAME
 from spendloom.operators.lines import type_lines, valid_lines
 from spendloom.operators.relational import aggregate, join_null_safe, sums, with_totals
 from spendloom.operators.selection import Workers
@@ -24,7 +27,7 @@ def file_claims(listing: DataFrame) -> DataFrame:
 def csv_layouts(uploads: DataFrame) -> DataFrame:
     """How each file, given as ``file_name`` and whole ``content``, departs from its feed's declared layout."""
 
-    def by_feed(check) -> str:
+    def by_feed(check: Callable[[str, Iterable[str]], str]) -> str:
         return f"IF(feed = '{DCM.name}', {check('header', DCM.cells)}, {check('header', DSP.cells)})"
 
     texts = uploads.selectExpr(
@@ -125,6 +128,30 @@ def duplicate_deliveries(lines: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def stale_overwrites(sound: DataFrame, feed: Feed) -> DataFrame:
+    """Pairs of files where a load keeps older figures, because the greater name is not the later arrival.
+
+    ``sound`` has one row per sound file and raw key. Only keys on which the two files disagree are counted.
+    """
+    figures = struct(*feed.metrics)
+    keys = aggregate(
+        sound,
+        feed.key,
+        f"max({struct(*BY_NAME, f'{figures} AS figures')}) AS loaded",
+        f"max({struct(*BY_ARRIVAL, f'{figures} AS figures')}) AS latest",
+    )
+    stale = keys.where("loaded.figures != latest.figures").selectExpr(
+        "*", "loaded.file_name AS loaded_file", "latest.file_name AS latest_file"
+    )
+    return aggregate(
+        stale,
+        ["loaded_file", "latest_file"],
+        "count(*) AS key_count",
+        "sum(loaded.figures.impressions) AS loaded_impressions",
+        "sum(latest.figures.impressions) AS latest_impressions",
+    )
+
+
 def delivery_lateness(lines: DataFrame, feed: Feed) -> DataFrame:
     """Per date, how many days its keys took to arrive and how many were restated.
 
@@ -184,7 +211,7 @@ def date_spellings(lines: DataFrame, feed: Feed) -> DataFrame:
 def missing_dimensions(lines: DataFrame, feed: Feed) -> DataFrame:
     """Per file and column, the lines that lack a date or a name. Such a line cannot be keyed."""
     absent = (f"IF(coalesce({name}, '') = '', '{name}', NULL)" for name in ("date", *feed.names))
-    gaps = lines.selectExpr("file_name", "line_no", f"explode(array({', '.join(absent)})) AS column_name")
+    gaps = lines.selectExpr("file_name", "line_no", f"explode(array({listed(*absent)})) AS column_name")
     return aggregate(
         gaps.where("column_name IS NOT NULL"),
         ["file_name", "column_name"],

@@ -96,6 +96,19 @@ def misspelled_brand_tokens(
     )
 
 
+def label_variants(classified: DataFrame) -> DataFrame:
+    """Stored labels that differ from a more common one only in case or spaces, and so keep rows from pairing."""
+    combinations = aggregate(classified, LABELS, "count(*) AS fact_rows")
+    labels = aggregate(
+        combinations.unpivot("fact_rows", list(LABELS), "label_kind", "label"),
+        ["label_kind", "label"],
+        *sums(["fact_rows"]),
+    ).selectExpr("*", "lower(replace(label, ' ')) AS letters")
+    usual = aggregate(labels, ["label_kind", "letters"], "min(struct(-fact_rows, label)).label AS usual_label")
+    variants = labels.join(usual, ["label_kind", "letters"]).where("label != usual_label")
+    return variants.selectExpr("label_kind", "label", "usual_label", "fact_rows")
+
+
 def naming_convention_audit(names_by_field: Mapping[str, DataFrame]) -> DataFrame:
     """What each distinct name encodes, given one-column tables of names under keys of ``NAMING_CONVENTION``."""
     return stack(_audit_names(field, names, NAMING_CONVENTION[field]) for field, names in names_by_field.items())

@@ -8,7 +8,7 @@ from spendloom.functions.sql import literal
 from spendloom.model import AD_METRICS, DCM, DSP, DSP_METRICS, LABELS, PAIRING_KEY, REPORT
 from spendloom.operators.relational import aggregate, for_both_feeds, join_null_safe, sums
 from spendloom.operators.report import report_rows
-from spendloom.operators.upsert import last_update, pair_by_key, updated_since
+from spendloom.operators.upsert import any_differs, last_update, pair_by_key, updated_since
 from spendloom.sources.scratch import Scratch
 
 
@@ -27,11 +27,7 @@ def freshness(report: DataFrame, dcm: DataFrame, dsp: DataFrame) -> DataFrame:
 
 def report_drift(report: DataFrame, dcm: DataFrame, dsp: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     """The keys on which the stored report differs from a fresh one by more than a relative ``tolerance``."""
-    differs = " OR ".join(
-        f"coalesce(abs(old.{name} - new.{name}) > {tolerance}D * greatest(abs(old.{name}), abs(new.{name})),"
-        f" NOT old.{name} <=> new.{name})"
-        for name in (*AD_METRICS, *DSP_METRICS)
-    )
+    differs = any_differs([*AD_METRICS, *DSP_METRICS], tolerance)
     status = f"CASE WHEN old IS NULL THEN 'missing' WHEN new IS NULL THEN 'obsolete' WHEN {differs} THEN 'changed' END"
     compared = pair_by_key(report, report_rows(dcm, dsp), REPORT.key).selectExpr(
         *REPORT.key,

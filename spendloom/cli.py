@@ -7,13 +7,16 @@ import inspect
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from spendloom.audits.store import table_profiles
-from spendloom.model import FEEDS, REPORT, RULE_CHANGES, RULES, STORED_TABLES
+from spendloom.model import DSP, FEEDS, REPORT, RULE_CHANGES, RULES, STORED_TABLES
 from spendloom.operators.browse import DateRange, Page, dashboard_view
 from spendloom.operators.rulebook import GREATEST_LABEL, STRATEGIES
+from spendloom.operators.selection import names_matching
 from spendloom.plans import ingest, maintenance, reporting
 from spendloom.queries import analytics, deliveries, learning, report, rules
 from spendloom.queries import store as store_queries
@@ -22,7 +25,7 @@ from spendloom.sources.exports import Export
 from spendloom.sources.landing import LandingFolder
 from spendloom.sources.store import Store
 from spendloom.streaming import files, tasks
-from spendloom.streaming.batches import Run
+from spendloom.streaming.batches import Run, keep_running
 
 QUERIES = {
     name: query
@@ -56,7 +59,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     load = command("load", _load, "landing", "store", stamps_rows=True)
     load.add_argument("feed", choices=["dcm", "dsp", "all"], help="'all' also updates the report")
-    load.add_argument("--provider", help="with 'dsp': load only this platform")
+    narrowed = load.add_mutually_exclusive_group()
+    narrowed.add_argument("--provider", help="with 'dsp': load only this platform")
+    narrowed.add_argument("--pattern", help="with 'dcm' or 'dsp': load the files whose name matches this expression")
     load.add_argument("--strict", action="store_true", help="let one bad file stop the load")
 
     update = command("report", _report, "store", stamps_rows=True)
@@ -86,6 +91,8 @@ def build_parser() -> argparse.ArgumentParser:
     watch = command("watch", _watch, "landing", "store", "checkpoint")
     for streaming in (operate, watch):
         streaming.add_argument("--every", metavar="INTERVAL", help="such as '1 minute'; by default, catch up and end")
+        streaming.add_argument("--restarts", type=int, default=3, help="how often to resume after a failure")
+        streaming.add_argument("--delay", type=float, default=30, help="seconds to wait before resuming")
 
     query = command("query", _query, "data")
     query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help=", ".join(sorted(QUERIES)))
@@ -104,12 +111,18 @@ def _init(spark: SparkSession, options: Namespace) -> None:
 
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Validate, label and upsert delivered CSV files."""
-    job = (LandingFolder(spark, options.landing), Store(spark, options.store), options.run_time)
-    if options.feed == "dsp" and options.provider:
-        ingest.ingest_provider(*job, options.provider, strict=options.strict)
+    landing, store, run_time = LandingFolder(spark, options.landing), Store(spark, options.store), options.run_time
+    feed = {feed.name: feed for feed in FEEDS}.get(options.feed)
+    if (options.pattern and not feed) or (options.provider and feed is not DSP):
+        raise SystemExit("--provider needs the feed 'dsp', and --pattern needs 'dcm' or 'dsp'")
+    if options.pattern:
+        load = ingest.Load(feed, names_matching(options.pattern), run_time)
+        ingest.run_loads(landing, store, [load], strict=options.strict)
+    elif options.provider:
+        ingest.ingest_provider(landing, store, run_time, options.provider, strict=options.strict)
     else:
         jobs = {"dcm": ingest.ingest_ad_server, "dsp": ingest.ingest_all_providers, "all": ingest.deliveries_to_report}
-        jobs[options.feed](*job, strict=options.strict)
+        jobs[options.feed](landing, store, run_time, strict=options.strict)
 
 
 def _report(spark: SparkSession, options: Namespace) -> None:
@@ -174,13 +187,13 @@ def _send(spark: SparkSession, options: Namespace) -> None:
 def _operate(spark: SparkSession, options: Namespace) -> None:
     """Run the worker, which takes tasks from the queue."""
     landing, store = LandingFolder(spark, options.landing), Store(spark, options.store)
-    tasks.operate(options.queue, landing, store, Run(options.checkpoint, options.every)).awaitTermination()
+    _stream(partial(tasks.operate, options.queue, landing, store), options)
 
 
 def _watch(spark: SparkSession, options: Namespace) -> None:
     """Keep tables and report current as files arrive in the landing folder's subfolders dcm and dsp."""
     folders = {feed: f"{options.landing}/{feed.name}" for feed in FEEDS}
-    files.stream_report(folders, Store(spark, options.store), Run(options.checkpoint, options.every)).awaitTermination()
+    _stream(partial(files.stream_report, folders, Store(spark, options.store)), options)
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
@@ -192,6 +205,10 @@ def _query(spark: SparkSession, options: Namespace) -> None:
         _print(result)
 
 
+def _stream(job: Callable[[Run], StreamingQuery], options: Namespace) -> None:
+    keep_running(partial(job, Run(options.checkpoint, options.every)), options.restarts, options.delay)
+
+
 def _print(rows: DataFrame) -> None:
     """Print rows as JSON lines, one partition at a time."""
     for (line,) in rows.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false'))").toLocalIterator():

@@ -6,6 +6,8 @@ from collections.abc import Iterable
 
 from spendloom.functions.sql import array_literal
 
+QUOTE = '"'
+
 _QUOTED_CELL = r'(?<![^,\n])(?:"[^"]*+")++'
 
 

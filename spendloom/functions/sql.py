@@ -48,6 +48,12 @@ def evaluated_once(*named_expressions: str) -> str:
     return f"inline(array({struct(*named_expressions)}))"
 
 
+def differs(left: str, right: str, tolerance: float = 0.0) -> str:
+    """Whether just one of two numbers is null, or they are further apart than ``tolerance`` times the larger."""
+    apart = f"abs({left} - {right}) > {tolerance}D * greatest(abs({left}), abs({right}))" if tolerance else "NULL"
+    return f"coalesce({apart}, NOT {left} <=> {right})"
+
+
 def share(part: str, whole: str) -> str:
     """``part / whole``, or null unless ``whole`` is positive."""
     return f"IF({whole} > 0, {part} / {whole}, NULL)"

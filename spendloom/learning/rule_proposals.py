@@ -7,6 +7,7 @@ are. The label comes from the first kind of evidence that speaks:
 
 ``same_clue``     today's rules give it to the other facts with this clue
 ``spelling``      the word is one slip away from a more common word, which has or would get that label
+``counterpart``   the ad server shows this platform on the same campaigns, and no labelled platform facts explain it
 ``stored_label``  an earlier rule set gave it to facts with this clue
 ``new_word``      nothing is known, and the word itself becomes the label
 
@@ -16,6 +17,7 @@ identified label at a reset is withheld.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -57,7 +59,7 @@ _PLACES = {
 _CLUE = ["place", "clue"]
 
 # The kinds of evidence, strongest first, each with the confidence that it gives when nothing contradicts it.
-EVIDENCE = {"same_clue": 1.0, "spelling": 0.9, "stored_label": 0.8, "new_word": 0.5}
+EVIDENCE = {"same_clue": 1.0, "spelling": 0.9, "counterpart": 0.85, "stored_label": 0.8, "new_word": 0.5}
 MIN_AGREEMENT = 0.8
 MIN_TYPO_LENGTH = 5
 
@@ -68,7 +70,8 @@ def propose_rules(facts: DataFrame, stored_labels: DataFrame, rulebook: Rulebook
     ``facts`` are the raw rows of both feeds and ``stored_labels`` their classified rows.
     """
     scratch = Scratch(facts.sparkSession)
-    clues = scratch.materialize(_clues_today(facts, rulebook).join(_clues_stored(stored_labels), _CLUE, "left"))
+    names = scratch.materialize(_labelled_names(facts, rulebook))
+    clues = scratch.materialize(_clues_today(names).join(_clues_stored(stored_labels), _CLUE, "left"))
     own_evidence = stack(
         [
             _evidence(clues, "same_clue", "today_label", "today_agreement"),
@@ -76,7 +79,7 @@ def propose_rules(facts: DataFrame, stored_labels: DataFrame, rulebook: Rulebook
             _evidence(clues.where("place != 'id_block' AND today_label IS NULL"), "new_word", "initcap(clue)", "1D"),
         ]
     )
-    evidence = stack([own_evidence, _spelling_evidence(clues, _strongest(own_evidence))])
+    evidence = stack([own_evidence, _spelling_evidence(clues, _strongest(own_evidence)), _counterpart_evidence(names)])
     proposals = clues.where("fact_rows > 0").join(_strongest(evidence), _CLUE)
     return proposals.where("least_reset_label IS NULL OR label <= least_reset_label").selectExpr(
         f"format_string({_by_place(lambda place: literal(place.pattern))}, clue) AS pattern",
@@ -89,18 +92,14 @@ def propose_rules(facts: DataFrame, stored_labels: DataFrame, rulebook: Rulebook
     )
 
 
-def _by_place(value_of) -> str:
+def _by_place(value_of: Callable[[_Place], object]) -> str:
     return "CASE place " + " ".join(f"WHEN '{name}' THEN {value_of(place)}" for name, place in _PLACES.items()) + " END"
 
 
-def _explode_clues(names: DataFrame, **label_prefixes: str) -> DataFrame:
-    """One row per name and clue. Each keyword names a column for the label that the clue tells of."""
+def _explode_clues(names: DataFrame) -> DataFrame:
+    """One row per labelled name and clue, with the ``label`` that the clue tells of."""
     clues = [
-        struct(
-            f"'{name}' AS place",
-            f"{place.clue} AS clue",
-            *(f"{prefix}{place.label_kind} AS {column}" for column, prefix in label_prefixes.items()),
-        )
+        struct(f"'{name}' AS place", f"{place.clue} AS clue", f"{place.label_kind} AS label")
         for name, place in _PLACES.items()
     ]
     return names.selectExpr("*", f"inline(array({listed(*clues)}))").where("clue IS NOT NULL")
@@ -115,14 +114,20 @@ def _usual_label(source: str) -> list[str]:
     ]
 
 
-def _clues_today(facts: DataFrame, rulebook: Rulebook) -> DataFrame:
-    """Per clue: its usual label today, the least label that a reset gives it, and its unidentified delivery."""
+def _labelled_names(facts: DataFrame, rulebook: Rulebook) -> DataFrame:
+    """Each name's totals with its labels at a load and, in ``reset``, at a reset; null where no rule gives one."""
     names = name_totals(facts, *sums(["impressions"]))
     at_reset = resolve_labels(names, rulebook, GREATEST_LABEL).selectExpr(*names.columns, f"{struct(*LABELS)} AS reset")
+    return resolve_labels(at_reset, rulebook, FIRST_MATCH)
+
+
+def _clues_today(names: DataFrame) -> DataFrame:
+    """Per clue: its usual label today, the least label that a reset gives it, and its unidentified delivery."""
+    reset_label = _by_place(lambda place: f"reset.{place.label_kind}")
     per_label = aggregate(
-        _explode_clues(resolve_labels(at_reset, rulebook, FIRST_MATCH), label="", reset_label="reset."),
+        _explode_clues(names),
         [*_CLUE, "label"],
-        "min(nullif(reset_label, '')) AS least_reset_label",
+        f"min(nullif({reset_label}, '')) AS least_reset_label",
         *sums(["fact_rows", "impressions"]),
     )
     return aggregate(
@@ -139,7 +144,7 @@ def _clues_today(facts: DataFrame, rulebook: Rulebook) -> DataFrame:
 def _clues_stored(stored_labels: DataFrame) -> DataFrame:
     defaults = sorted({literal(label) for strategy in STRATEGIES.values() for label in strategy.defaults.values()})
     names = aggregate(stored_labels, ["campaign_id", "campaign", "placement", *LABELS], "count(*) AS fact_rows")
-    labelled = _explode_clues(names, label="").where(f"trim(label) != '' AND lower(trim(label)) NOT IN ({listed(*defaults)})")
+    labelled = _explode_clues(names).where(f"lower(trim(label)) NOT IN ('', {listed(*defaults)})")
     return aggregate(aggregate(labelled, [*_CLUE, "label"], *sums(["fact_rows"])), _CLUE, *_usual_label("stored"))
 
 
@@ -168,3 +173,24 @@ def _spelling_evidence(clues: DataFrame, labels: DataFrame) -> DataFrame:
     return aggregate(near.where("model.clue != clue"), _CLUE, "max(model) AS model").selectExpr(
         *_CLUE, "'spelling' AS evidence", "model.label", f"{EVIDENCE['spelling']}D * model.confidence AS confidence"
     )
+
+
+def _counterpart_evidence(names: DataFrame) -> DataFrame:
+    """Name an id block after the platform that the ad server most often shows unexplained on the same campaigns.
+
+    Both feeds start a campaign's name with the same two words. The rules bound the labels that such a stem can
+    collect, and there are fewer than two thousand id blocks.
+    """
+    stems = aggregate(
+        names.selectExpr("*", f"slice({name_tokens('campaign')}, 1, 2) AS stem"),
+        ["stem"],
+        f"collect_set(IF(dsp IS NULL, {_ID_BLOCK}, NULL)) AS blocks",
+        "collect_set(IF(placement IS NULL, NULL, dsp)) AS served_by",
+        "collect_set(IF(placement IS NULL, dsp, NULL)) AS bought_on",
+    )
+    votes = stems.selectExpr("'id_block' AS place", "explode(blocks) AS clue", "served_by", "bought_on").selectExpr(
+        *_CLUE, "posexplode(array_except(served_by, bought_on)) AS (vote_no, label)"
+    )
+    tallies = aggregate(votes, [*_CLUE, "label"], "count(*) AS votes", "count_if(vote_no = 0) AS stems")
+    best = aggregate(tallies, _CLUE, "min(struct(-votes, label)).label AS label", "max(votes) / sum(stems) AS share")
+    return _evidence(best, "counterpart", "label", "share")

@@ -6,11 +6,12 @@ from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.functions.sql import literal
 from spendloom.model import FEEDS, Feed
+from spendloom.session import map_concurrently
 
 
 def aggregate(rows: DataFrame, keys: Iterable[str], *measures: str) -> DataFrame:
@@ -27,9 +28,10 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def for_both_feeds(rows_of: Callable[[Feed], DataFrame]) -> DataFrame:
-    """Stack one result per feed behind a ``feed`` column."""
-    return stack(rows_of(feed).selectExpr(f"{literal(feed.name)} AS feed", "*") for feed in FEEDS)
+def for_both_feeds(rows_of: Callable[[Feed], DataFrame], concurrently_in: SparkSession | None = None) -> DataFrame:
+    """Stack one result per feed behind a ``feed`` column. Name a session if ``rows_of`` runs jobs of its own."""
+    results = map_concurrently(concurrently_in, rows_of, FEEDS) if concurrently_in else map(rows_of, FEEDS)
+    return stack(rows.selectExpr(f"{literal(feed.name)} AS feed", "*") for feed, rows in zip(FEEDS, results))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -15,8 +15,9 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendloom.functions.sql import share
 from spendloom.model import AD_METRICS, DCM, DSP, DSP_METRICS, LABELS, PAIRING_KEY, REPORT_KEY, Feed
-from spendloom.operators.relational import aggregate, sums
+from spendloom.operators.relational import aggregate, join_null_safe, stack, sums
 
 Unmatched = Literal["null", "zero", "error"]
 
@@ -53,6 +54,25 @@ def report_rows(
     return report
 
 
+def additive_report(dcm: DataFrame, dsp: DataFrame) -> DataFrame:
+    """A report whose columns add up to what the feeds delivered, with one row per ad-server campaign.
+
+    The platform figures of each day and labels are shared out by the campaigns' impressions, or equally if they
+    have none. Platform figures without a counterpart get a row of their own, with null ad columns.
+    """
+    campaigns = campaign_totals(dcm, DCM, "ad_")
+    delivery = aggregate(campaigns, PAIRING_KEY, "sum(ad_impressions) AS group_impressions", "count(*) AS group_size")
+    groups = delivery.join(aggregate(dsp, PAIRING_KEY, *sums(DSP.metrics, "dsp_")), list(PAIRING_KEY), "full")
+    portion = f"coalesce({share('ad_impressions', 'group_impressions')}, 1 / group_size, 1)"
+    return stack([join_null_safe(campaigns, groups, PAIRING_KEY), groups.where("group_size IS NULL")]).selectExpr(
+        *PAIRING_KEY,
+        "ad_campaign_id",
+        "ad_campaign",
+        *AD_METRICS,
+        *(f"{name} * {portion} AS {name}" for name in DSP_METRICS),
+    )
+
+
 def campaign_totals(facts: DataFrame, feed: Feed, prefix: str) -> DataFrame:
     """Per date, labels and campaign: the summed metrics and the number of ``rows``, named with ``prefix``."""
     campaign = {"campaign_id": f"{prefix}campaign_id", "campaign": f"{prefix}campaign"}

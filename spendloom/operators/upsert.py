@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from spendloom.functions.sql import EPOCH, literal, struct
+from spendloom.functions.sql import EPOCH, differs, literal, struct
 from spendloom.model import AUDIT_COLUMNS, Table
 from spendloom.operators.relational import join_null_safe
 
@@ -41,6 +41,11 @@ def pair_by_key(stored: DataFrame, incoming: DataFrame, key: Sequence[str], how:
     return join_null_safe(packed(incoming, "new"), packed(stored, "old"), key, how)
 
 
+def any_differs(metrics: Sequence[str], tolerance: float) -> str:
+    """Whether ``old`` and ``new`` differ in one of the metrics."""
+    return " OR ".join(differs(f"old.{name}", f"new.{name}", tolerance) for name in metrics)
+
+
 def upsert(
     stored: DataFrame,
     incoming: DataFrame,
@@ -66,13 +71,18 @@ def upsert(
     return paired.selectExpr(*map(value, table.columns))
 
 
-def change_log(stored: DataFrame, incoming: DataFrame, key: Sequence[str], metrics: Sequence[str]) -> DataFrame:
-    """What upserting stamped rows does to each of their keys: ``inserted``, ``restated`` or ``confirmed``."""
-    unchanged = " AND ".join(f"old.{name} <=> new.{name}" for name in metrics)
+def change_log(
+    stored: DataFrame, incoming: DataFrame, key: Sequence[str], metrics: Sequence[str], tolerance: float = 0.0
+) -> DataFrame:
+    """What upserting stamped rows does to each of their keys: ``inserted``, ``restated`` or ``confirmed``.
+
+    Metrics that are sums need a relative ``tolerance``, because their last digits depend on the order of adding.
+    """
+    restated = any_differs(metrics, tolerance)
     return pair_by_key(stored, incoming, key, "left").selectExpr(
         *key,
         *(f"new.{name}" for name in metrics),
-        f"CASE WHEN old IS NULL THEN 'inserted' WHEN {unchanged} THEN 'confirmed' ELSE 'restated' END AS change",
+        f"CASE WHEN old IS NULL THEN 'inserted' WHEN {restated} THEN 'restated' ELSE 'confirmed' END AS change",
         *(f"old.{name} AS old_{name}" for name in metrics),
         "coalesce(old.created_at, new.created_at) AS created_at",
         "new.updated_at",

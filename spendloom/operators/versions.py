@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
-from spendloom.functions.sql import listed, struct
+from spendloom.functions.sql import listed, literal, struct
 from spendloom.model import LABELS, Feed
 from spendloom.operators.relational import aggregate, join_null_safe
 
@@ -48,3 +50,16 @@ def restatement_versions(lines: DataFrame, feed: Feed) -> DataFrame:
         f"lead(arrived_at) {in_order} AS known_until",
         "previous",
     )
+
+
+def spend_as_known(history: DataFrame, moment: datetime) -> DataFrame:
+    """Per date, a bridge from the cost known at ``moment`` to the latest: plus restatements, plus late keys."""
+    is_later = f"known_from > {literal(moment)}"
+    return aggregate(
+        history,
+        ["date"],
+        f"sum(IF({is_later} OR known_until <= {literal(moment)}, 0, cost)) AS known_cost",
+        f"sum(IF({is_later} AND version_no > 1, cost - previous_cost, 0)) AS restated_cost",
+        f"sum(IF({is_later} AND version_no = 1, cost, 0)) AS late_cost",
+        "sum(IF(known_until IS NULL, cost, 0)) AS latest_cost",
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from spendloom.functions.times import on_dates
 from spendloom.model import DCM, DSP, FEEDS, REPORT, RULES, Feed
-from spendloom.operators.browse import DateRange, filter_dates
+from spendloom.operators.browse import DateRange
 from spendloom.operators.labels import label_facts
 from spendloom.operators.relational import dates_of, for_both_feeds, stack
 from spendloom.operators.report import report_rows
@@ -65,4 +65,4 @@ def reclassify_all(store: Store, run_time: datetime, strategy: Strategy = GREATE
 
 def export_report(store: Store, folder: str, dates: DateRange = DateRange()) -> None:
     """Write the report's rows within ``dates`` to a new folder of JSON files."""
-    write_report_json(filter_dates(store.read_between(REPORT, dates.start, dates.end), dates), folder)
+    write_report_json(store.read_between(REPORT, dates.start, dates.end), folder)

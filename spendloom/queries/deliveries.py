@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.audits import deliveries as audits
 from spendloom.model import CSV_UPLOADS, DCM, DSP, FEEDS, LABELS, LANDING_FILES, RULES, Feed
-from spendloom.operators import deliveries, selection
+from spendloom.operators import deliveries, selection, versions
 from spendloom.operators.labels import label_facts
 from spendloom.operators.lines import bad_cells, type_lines
 from spendloom.operators.relational import for_both_feeds
@@ -18,6 +19,8 @@ from spendloom.session import map_concurrently
 from spendloom.sources.exports import Export
 from spendloom.sources.scratch import Scratch
 
+BOOKS_CLOSED_AT = datetime(2026, 6, 1, tzinfo=timezone.utc)
+
 
 def discover_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buying platforms that have files waiting in the landing area."""
@@ -89,6 +92,16 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return _on_both_feeds(spark, data_dir, audits.duplicate_deliveries)
 
 
+def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files whose older figures a load prefers to a later correction, only because their name is greater."""
+    export, scratch = Export(spark, data_dir), Scratch(spark)
+
+    def audit(feed: Feed) -> DataFrame:
+        return audits.stale_overwrites(deliveries.check_files(export.read(feed.lines), feed, scratch).sound, feed)
+
+    return for_both_feeds(audit, concurrently_in=spark)
+
+
 def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each day's figures take to arrive and to settle."""
     return _on_both_feeds(spark, data_dir, audits.delivery_lateness)
@@ -121,6 +134,11 @@ def restatement_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(RESTATEMENT_HISTORY)
 
 
+def spend_as_known(spark: SparkSession, data_dir: str, moment: datetime = BOOKS_CLOSED_AT) -> DataFrame:
+    """Each day's delivered platform spend as it was known at ``moment``, and what has moved it since."""
+    return versions.spend_as_known(restatement_history(spark, data_dir), moment)
+
+
 def _on_both_feeds(spark: SparkSession, data_dir: str, step: Callable[[DataFrame, Feed], DataFrame]) -> DataFrame:
     export = Export(spark, data_dir)
     return for_both_feeds(lambda feed: step(export.read(feed.lines), feed))

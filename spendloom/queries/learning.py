@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from spendloom.functions.sql import literal
 from spendloom.learning import brands, clicks, forecast, prices, rule_proposals, segments
 from spendloom.model import DCM, DSP, RULES
-from spendloom.operators.relational import for_both_feeds
 from spendloom.operators.rulebook import Rulebook
 from spendloom.sources.exports import Export
 
@@ -54,5 +53,5 @@ def suggest_brand_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def propose_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """New rules for the unidentified facts that leave all identified labels as they are."""
     export = Export(spark, data_dir)
-    stored_labels = for_both_feeds(lambda feed: export.read(feed.classified))
-    return rule_proposals.propose_rules(export.raw_facts(), stored_labels, Rulebook.load(export.read(RULES)))
+    rulebook = Rulebook.load(export.read(RULES))
+    return rule_proposals.propose_rules(export.raw_facts(), export.classified_facts(), rulebook)

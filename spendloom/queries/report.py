@@ -13,7 +13,7 @@ from spendloom.operators import browse
 from spendloom.operators.browse import DateRange, Page
 from spendloom.operators.labels import label_facts
 from spendloom.operators.relational import stack
-from spendloom.operators.report import fold_text, pair_campaigns, report_rows
+from spendloom.operators.report import additive_report, fold_text, pair_campaigns, report_rows
 from spendloom.operators.rulebook import Rulebook
 from spendloom.plans.reporting import export_report
 from spendloom.sources.exports import Export
@@ -64,6 +64,11 @@ def report_ignoring_case(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_rows(*map(fold_text, _classified(spark, data_dir)), unmatched="zero")
 
 
+def report_adding_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A report in which nothing is multiplied or dropped, so that its cost can be checked against invoices."""
+    return additive_report(*_classified(spark, data_dir))
+
+
 def filter_report_dates(
     spark: SparkSession, data_dir: str, requests: Mapping[str, DateRange] = DATE_REQUESTS
 ) -> DataFrame:

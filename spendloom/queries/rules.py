@@ -79,6 +79,11 @@ def misspelled_brand_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_audits.misspelled_brand_tokens(*_facts_and_rules(spark, data_dir))
 
 
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored labels that are other spellings of a more common one."""
+    return label_audits.label_variants(Export(spark, data_dir).classified_facts())
+
+
 def naming_convention_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every campaign and placement name, checked against the underscore convention."""
     export = Export(spark, data_dir)

@@ -3,11 +3,15 @@ SELECT
     fresh.* EXCLUDE (key),
     CASE
         WHEN kept.id IS NULL THEN 'inserted'
-        WHEN [fresh.ad_impressions, fresh.ad_clicks, fresh.ad_reach, fresh.dsp_impressions, fresh.dsp_clicks, fresh.dsp_cost]
-            IS NOT DISTINCT FROM
-            [kept.ad_impressions, kept.ad_clicks, kept.ad_reach, kept.dsp_impressions, kept.dsp_clicks, kept.dsp_cost]
-            THEN 'confirmed'
-        ELSE 'restated'
+        WHEN list_bool_or([
+            (pair[1] IS NULL) <> (pair[2] IS NULL) OR abs(pair[1] - pair[2]) > 1e-9 * greatest(abs(pair[1]), abs(pair[2]))
+            FOR pair IN [
+                [fresh.ad_impressions, kept.ad_impressions], [fresh.dsp_impressions, kept.dsp_impressions],
+                [fresh.ad_clicks, kept.ad_clicks], [fresh.dsp_clicks, kept.dsp_clicks],
+                [fresh.ad_reach, kept.ad_reach], [fresh.dsp_cost, kept.dsp_cost]
+            ]
+        ]) THEN 'restated'
+        ELSE 'confirmed'
     END AS change,
     kept.ad_impressions AS old_ad_impressions, kept.ad_clicks AS old_ad_clicks, kept.ad_reach AS old_ad_reach,
     kept.dsp_impressions AS old_dsp_impressions, kept.dsp_clicks AS old_dsp_clicks, kept.dsp_cost AS old_dsp_cost,

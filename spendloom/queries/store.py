@@ -9,14 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.audits.store import table_profiles
 from spendloom.functions.sql import literal
-from spendloom.model import AD_METRICS, DCM, DSP, DSP_METRICS, FEEDS, LABELS, REPORT, STORED_TABLES, Table
+from spendloom.model import AD_METRICS, DCM, DSP, DSP_METRICS, LABELS, REPORT, STORED_TABLES, Table
 from spendloom.operators.constraints import check_constraints
 from spendloom.operators.deliveries import BY_NAME, check_files, last_delivered
 from spendloom.operators.relational import for_both_feeds, stack
 from spendloom.operators.upsert import change_log
 from spendloom.plans import ingest, maintenance, reporting
 from spendloom.queries import TRIAL_RUN_TIME
-from spendloom.session import map_concurrently
 from spendloom.sources.database import Database
 from spendloom.sources.exports import Export
 from spendloom.sources.scratch import Scratch
@@ -30,7 +29,7 @@ def initialize_store(spark: SparkSession, data_dir: str) -> DataFrame:
     store = export.trial_store(tables=())
     store.create_tables()
     when_new = table_profiles(store).selectExpr("table_name", "row_count AS rows_when_new")
-    maintenance.import_tables(store, {table: export.read(table) for table in STORED_TABLES})
+    maintenance.import_tables(store, {table: export.read(table) for table in STORED_TABLES}, allow_repeated_keys=True)
     store.create_tables()
     return when_new.join(table_profiles(store), "table_name")
 
@@ -59,7 +58,7 @@ def upsert_report(spark: SparkSession, data_dir: str, run_time: datetime = TRIAL
     before = store.read(REPORT)
     reporting.generate_report(store, run_time)
     written = store.read(REPORT).where(f"updated_at = {literal(run_time)}")
-    return change_log(before, written, REPORT.key, [*AD_METRICS, *DSP_METRICS])
+    return change_log(before, written, REPORT.key, [*AD_METRICS, *DSP_METRICS], tolerance=1e-9)
 
 
 def ingest_all_or_nothing(spark: SparkSession, data_dir: str, run_time: datetime = TRIAL_RUN_TIME) -> DataFrame:
@@ -98,10 +97,8 @@ def prune_superseded_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classified rows removed because their fact was loaded again under other labels."""
     store = Export(spark, data_dir).trial_store()
     with store.atomically():
-        removed = map_concurrently(spark, lambda feed: maintenance.prune_superseded_labels(store, feed), FEEDS)
-    return for_both_feeds(dict(zip(FEEDS, removed)).get).selectExpr(
-        "feed", "id", "date", "campaign_id", *LABELS, "impressions", "kept_id"
-    )
+        removed = for_both_feeds(lambda feed: maintenance.prune_superseded_labels(store, feed), concurrently_in=spark)
+    return removed.selectExpr("feed", "id", "date", "campaign_id", *LABELS, "impressions", "kept_id")
 
 
 def jdbc_table_io(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:

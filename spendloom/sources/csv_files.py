@@ -4,9 +4,7 @@
 file, and its multi-line mode reads each file in one task and mistakes mixed line ends. Here the files are
 scanned as splittable text and parsed with ``from_csv``. A first, cheap pass finds the files that need more:
 those with another header get their cells by position, and only those with line breaks inside quotes are
-put back into order to rejoin their records.
-
-As everywhere in Spark, names that start with ``_`` or ``.`` are taken for uploads in progress and skipped.
+put back into order, block by block, to rejoin their records. No file ever has to fit one task.
 """
 
 from __future__ import annotations
@@ -18,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendloom.functions import csv_text
 from spendloom.functions.sql import evaluated_once, literal, struct
 from spendloom.model import Feed
-from spendloom.operators.relational import aggregate, stack
+from spendloom.operators.relational import aggregate, join_null_safe, stack
 from spendloom.sources.filesystem import Folder, escape_glob
 from spendloom.sources.local_rows import no_rows
 from spendloom.sources.scratch import Scratch
@@ -37,7 +35,7 @@ class FeedScan(NamedTuple):
 
 
 def read_text(spark: SparkSession, folder: str) -> DataFrame:
-    """The text lines of all files under a folder. A filter on ``file_name`` skips files unopened."""
+    """The text lines of the visible files under a folder. A filter on ``file_name`` skips files unopened."""
     root = Folder(spark, folder).path
     return _with_origin(spark.read.text(escape_glob(root), lineSep="\n", recursiveFileLookup=True), root)
 
@@ -63,18 +61,15 @@ def parse_feed_files(text: DataFrame, feed: Feed, scratch: Scratch) -> FeedScan:
         lines = records.selectExpr("file_name", "arrived_at", f"inline(array({_declared_cells(feed)}))")
         return FeedScan(lines, no_rows(scratch.spark, feed.rejected))
 
-    records, headers = [_single_line_records(text, layouts, feed)], [layouts.where("NOT needs_order")]
+    records, faults = [_single_line_records(text, layouts, feed)], [_lacking_columns(layouts.where("NOT needs_order"))]
     if any_needs_order:
-        ordered_text = _numbered(text).join(layouts.where("needs_order"), "file_name", "left_semi")
-        rejoined = scratch.materialize(_rejoined_records(ordered_text))
-        rejoined_layouts = _layouts(rejoined, feed, "min(position) AS header_position")
-        located = rejoined.join(rejoined_layouts.drop("arrived_at"), "file_name")
+        in_order = _numbered(text).join(layouts.where("needs_order"), "file_name", "left_semi")
+        rejoined, unclosed = _rejoined_records(in_order, scratch)
+        headers = _layouts(rejoined, feed, "min(position) AS header_position")
+        located = join_null_safe(rejoined, headers.drop("arrived_at"), ["file_name"])
         records.append(located.where("position > header_position AND size(missing) = 0"))
-        headers.append(rejoined_layouts)
-
-    unreadable = stack(headers).where("size(missing) > 0").selectExpr(
-        "file_name", "concat('no column ', array_join(missing, ', ')) AS reason", "line_count", "arrived_at"
-    )
+        faults += [_lacking_columns(headers), unclosed.selectExpr("*", "'unclosed quote' AS reason")]
+    unreadable = stack(files.selectExpr(*feed.rejected.columns) for files in faults)
     return FeedScan(stack(_bind_cells(part, feed) for part in records), unreadable)
 
 
@@ -133,6 +128,10 @@ def _unusual_layouts(text: DataFrame, feed: Feed) -> DataFrame:
     return layouts.where(f"needs_order OR header != {_usual_header(feed)}")
 
 
+def _lacking_columns(layouts: DataFrame) -> DataFrame:
+    return layouts.where("size(missing) > 0").selectExpr("*", "'no column ' || array_join(missing, ', ') AS reason")
+
+
 def _single_line_records(text: DataFrame, layouts: DataFrame, feed: Feed) -> DataFrame:
     return (
         _records(text)
@@ -142,18 +141,40 @@ def _single_line_records(text: DataFrame, layouts: DataFrame, feed: Feed) -> Dat
     )
 
 
-def _rejoined_records(numbered: DataFrame) -> DataFrame:
-    """Join lines into records: a record starts wherever the quotes before it are even in number."""
-    quotes = csv_text.occurrences("line", '"')
-    so_far = "OVER (PARTITION BY file_name ORDER BY position ROWS UNBOUNDED PRECEDING)"
-    marked = numbered.selectExpr("*", f"(sum({quotes}) {so_far} - {quotes}) % 2 = 0 AS starts_record")
-    counted = marked.selectExpr("*", f"sum(CAST(starts_record AS INT)) {so_far} AS record_no")
+def _rejoined_records(numbered: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Join lines into records, and name the files in which a quote is never closed.
+
+    A record starts wherever the quotes before it are even in number. No block of a file knows whether it begins
+    inside quotes, so each counts its records both ways, and the totals of the blocks before it then settle which.
+    """
+    in_block = "OVER (PARTITION BY file_name, block_start ORDER BY position ROWS UNBOUNDED PRECEDING)"
+    lines = scratch.materialize(
+        numbered.selectExpr("*", f"{csv_text.occurrences('line', csv_text.QUOTE)} AS quotes")
+        .selectExpr("*", f"(sum(quotes) {in_block} - quotes) % 2 AS parity")
+        .selectExpr("*", f"sum(1 - parity) {in_block} AS if_outside", f"sum(parity) {in_block} AS if_inside")
+    )
+    earlier = "OVER (PARTITION BY file_name ORDER BY block_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    counts = ["sum(quotes) AS quotes", "max(if_outside) AS if_outside", "max(if_inside) AS if_inside"]
+    blocks = (
+        aggregate(lines, ["file_name", "block_start"], *counts)
+        .selectExpr("*", f"coalesce(sum(quotes) {earlier}, 0) % 2 = 1 AS inside")
+        .selectExpr(
+            "file_name",
+            "block_start",
+            "inside",
+            f"coalesce(sum(IF(inside, if_inside, if_outside)) {earlier}, 0) AS records_before",
+            "sum(quotes) OVER (PARTITION BY file_name) % 2 = 0 AS is_closed",
+        )
+    )
+    placed = join_null_safe(lines, blocks.where("is_closed"), ["file_name", "block_start"])
     joined = aggregate(
-        counted,
+        placed.selectExpr("*", "records_before + IF(inside, if_inside, if_outside) AS record_no"),
         ["file_name", "record_no", "arrived_at"],
         "array_join(array_sort(collect_list(struct(position, line))).line, chr(10)) AS line",
     )
-    return _records(joined).selectExpr("file_name", "arrived_at", "record_no AS position", "record")
+    records = _records(joined).selectExpr("file_name", "arrived_at", "record_no AS position", "record")
+    files = aggregate(lines, ["file_name", "arrived_at"], "sum(quotes) AS quotes", "count(*) - 1 AS line_count")
+    return scratch.materialize(records), files.where("quotes % 2 = 1")
 
 
 def _bind_cells(records: DataFrame, feed: Feed) -> DataFrame:

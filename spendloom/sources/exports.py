@@ -28,6 +28,10 @@ class Export:
         """Both raw tables behind a ``feed`` column."""
         return for_both_feeds(lambda feed: self.read(feed.raw))
 
+    def classified_facts(self) -> DataFrame:
+        """Both classified tables behind a ``feed`` column."""
+        return for_both_feeds(lambda feed: self.read(feed.classified))
+
     def landing(self) -> LandingTables:
         return LandingTables(self.read(LANDING_FILES), {feed: self.read(feed.lines) for feed in FEEDS})
 

@@ -9,9 +9,10 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.model import DSP, Feed
+from spendloom.operators.relational import stack
 from spendloom.operators.selection import Selection
 from spendloom.sources.csv_files import FeedScan, parse_feed_files, read_text
-from spendloom.sources.listing import list_files
+from spendloom.sources.listing import IS_HIDDEN, hidden_files, list_files, read_lines
 from spendloom.sources.local_rows import no_rows
 from spendloom.sources.scratch import Scratch
 
@@ -28,19 +29,26 @@ class Landing(Protocol):
 class LandingFolder:
     """CSV files under ``path``, or with ``folder_per_feed`` under its subfolders ``dcm`` and ``dsp``.
 
-    An ``inventory``, as object stores publish one, saves listing the files.
+    An ``inventory``, as object stores publish one, saves listing the files. Names that start with ``_`` or ``.``
+    are by convention uploads in progress and are read only with ``include_hidden``.
     """
 
     spark: SparkSession
     path: str
     inventory: DataFrame | None = None
     folder_per_feed: bool = False
+    include_hidden: bool = False
 
     def listing(self) -> DataFrame:
         return list_files(self.spark, self._folder(DSP)) if self.inventory is None else self.inventory
 
     def scan(self, feed: Feed, selection: Selection, scratch: Scratch) -> FeedScan:
-        return parse_feed_files(selection(read_text(self.spark, self._folder(feed))), feed, scratch)
+        folder = self._folder(feed)
+        text = selection(read_text(self.spark, folder))
+        if self.include_hidden and (hidden := selection(hidden_files(self.spark, folder))).count():
+            hidden_text = read_lines(hidden, folder).selectExpr("*", "0L AS block_start")
+            text = stack([text.where(f"NOT {IS_HIDDEN}"), hidden_text])
+        return parse_feed_files(text, feed, scratch)
 
     def _folder(self, feed: Feed) -> str:
         return f"{self.path}/{feed.name}" if self.folder_per_feed else self.path

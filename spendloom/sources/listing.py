@@ -1,11 +1,15 @@
-"""A manifest of the files under a folder.
+"""Every file under a folder, including those that Spark's own file sources pass over.
 
-Spark's own ``binaryFile`` source leaves out empty files and hidden names, which are just what an operator
-wants to see. So tasks list the folder: one reads the top level, and its subfolders are spread over the rest.
+Spark leaves out empty files and hidden names, which are just what an operator wants to see in a manifest. So
+tasks list the folder with Arrow: one reads the top level, and its subfolders are spread over the rest.
 """
 
 from __future__ import annotations
 
+import io
+import itertools
+from collections.abc import Callable, Iterator
+
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.fs as arrow_files
@@ -13,27 +17,45 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.sources.filesystem import Folder
 
-_ENTRY = "file_name string, size_bytes bigint, is_folder boolean"
+# Names that Spark takes for markers or uploads in progress, and those that Hadoop cannot open.
+IS_HIDDEN = r"file_name RLIKE r'(^|/)[_.]|\._COPYING_(/|$)|:'"
+
+_ENTRY = "file_name string, size_bytes bigint, arrived_at timestamp, is_folder boolean"
+_LINES_PER_BATCH = 10_000
+
+_Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file at any depth: ``file_name`` relative to the folder, ``size_bytes``, ``content_type``."""
-    root = Folder(spark, folder).uri
-    start = spark.sql("SELECT '' AS file_name, 0L AS size_bytes, true AS is_folder")
-    top_level = start.mapInArrow(_folder_opener(root, recursive=False), _ENTRY)
-    spread = top_level.repartition(spark.sparkContext.defaultParallelism, "file_name")
     is_csv = r"file_name RLIKE r'(?i)\.csv\z'"
-    return (
-        spread.mapInArrow(_folder_opener(root, recursive=True), _ENTRY)
-        .where("NOT is_folder")
-        .selectExpr(
-            "file_name", "size_bytes", f"IF({is_csv}, 'text/csv', 'application/octet-stream') AS content_type"
-        )
+    return _files(spark, Folder(spark, folder).uri).selectExpr(
+        "file_name", "size_bytes", f"IF({is_csv}, 'text/csv', 'application/octet-stream') AS content_type"
     )
 
 
-def _folder_opener(root_uri: str, recursive: bool):
-    """A task function that passes files on and replaces each folder by its entries."""
+def hidden_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` and ``arrived_at`` of the files that Spark's readers would not read."""
+    return _files(spark, Folder(spark, folder).uri).where(IS_HIDDEN).selectExpr("file_name", "arrived_at")
+
+
+def read_lines(files: DataFrame, folder: str) -> DataFrame:
+    """One row per text ``line`` of such files, each file read in order by one task."""
+    spark = files.sparkSession
+    spread = files.repartition(spark.sparkContext.defaultParallelism, "file_name")
+    reader = _line_reader(Folder(spark, folder).uri)
+    return spread.mapInArrow(reader, "file_name string, arrived_at timestamp, line string")
+
+
+def _files(spark: SparkSession, root_uri: str) -> DataFrame:
+    root = spark.sql("SELECT '' AS file_name, 0L AS size_bytes, timestamp(NULL) AS arrived_at, true AS is_folder")
+    top_level = root.mapInArrow(_folder_opener(root_uri, recursive=False), _ENTRY)
+    spread = top_level.repartition(spark.sparkContext.defaultParallelism, "file_name")
+    return spread.mapInArrow(_folder_opener(root_uri, recursive=True), _ENTRY).where("NOT is_folder")
+
+
+def _folder_opener(root_uri: str, recursive: bool) -> _Task:
+    """A task that passes files on and replaces each folder by its entries."""
 
     def open_folders(batches):
         files, root = arrow_files.FileSystem.from_uri(root_uri)
@@ -44,7 +66,8 @@ def _folder_opener(root_uri: str, recursive: bool):
                 entries = [
                     {
                         "file_name": entry.path[len(root) + 1 :],
-                        "size_bytes": entry.size,
+                        "size_bytes": entry.size or 0,
+                        "arrived_at": entry.mtime,
                         "is_folder": entry.type == arrow_files.FileType.Directory,
                     }
                     for entry in files.get_file_info(selector)
@@ -52,3 +75,16 @@ def _folder_opener(root_uri: str, recursive: bool):
                 yield pa.RecordBatch.from_pylist(entries, batch.schema)
 
     return open_folders
+
+
+def _line_reader(root_uri: str) -> _Task:
+    def read(batches):
+        files, root = arrow_files.FileSystem.from_uri(root_uri)
+        for batch in batches:
+            for index, name in enumerate(batch["file_name"].to_pylist()):
+                stream = files.open_input_stream(f"{root}/{name}")
+                with io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="\n") as text:
+                    for lines in itertools.batched((line.removesuffix("\n") for line in text), _LINES_PER_BATCH):
+                        yield batch.take([index] * len(lines)).append_column("line", pa.array(lines))
+
+    return read

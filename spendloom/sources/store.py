@@ -20,16 +20,17 @@ from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendloom.functions.sql import literal
+from spendloom.functions.times import on_dates
 from spendloom.model import STORED_TABLES, Table
 from spendloom.operators.constraints import conform
+from spendloom.operators.relational import stack
 from spendloom.session import map_concurrently
 from spendloom.sources.filesystem import Folder, escape_glob
 from spendloom.sources.local_rows import no_rows
 
 Grain = Literal["day", "month"]
 
-_UNSPLIT = "all"
-
 
 class ConcurrentWriteError(RuntimeError):
     """Another job changed the store in the meantime. Nothing was published; run the job again."""
@@ -38,8 +39,8 @@ class ConcurrentWriteError(RuntimeError):
 class Rewrite(NamedTuple):
     """A change to one table: ``change`` maps stored rows to the rows that replace them.
 
-    With ``dates``, only the periods that hold those days are read and replaced. ``change`` may be handed
-    rows of other days too and must pass them on.
+    With ``dates``, only the periods that hold those days are read and replaced. ``change`` is handed all
+    rows of those periods and must pass on those of other days.
     """
 
     table: Table
@@ -51,6 +52,14 @@ def replacement(table: Table, rows: DataFrame) -> Rewrite:
     return Rewrite(table, lambda stored: rows)
 
 
+class _Entry(NamedTuple):
+    """A table in the index. ``folders`` holds each written period's folder, or None if it was left empty."""
+
+    schema: str
+    folders: dict[str, str | None]
+    attached: str | None = None
+
+
 class Store:
     """The tables under ``root``, for any number of readers and one writing job at a time.
 
@@ -62,8 +71,9 @@ class Store:
         self.spark = spark
         self._root = Folder(spark, root)
         self._indexes = Folder(spark, self._root / "_index")
-        self._published = (None, json.dumps({"version": 0, "grain": grain, "tables": {}}))
         self._draft: dict | None = None
+        self._first_index = {"version": 0, "grain": grain}
+        self.grain: Grain = self._index()["grain"]
 
     def table_names(self) -> list[str]:
         return sorted(self._index()["tables"])
@@ -72,27 +82,29 @@ class Store:
         """Declare the absent tables, empty. An existing table is only checked against its declaration."""
         with self.atomically():
             for table in tables:
-                entry = self._draft["tables"].setdefault(table.name, {"schema": table.schema, "folders": {}})
-                if entry["schema"] != table.schema:
-                    raise ValueError(f"{table.name} exists with another schema: {entry['schema']}")
+                entry = self._entry(table)
+                if entry.schema != table.schema:
+                    raise ValueError(f"{table.name} exists with another schema: {entry.schema}")
+                self._set_entry(table, entry)
 
     def attach(self, paths: Mapping[Table, str]) -> None:
-        """Let tables start from Parquet data elsewhere, which is neither copied nor ever changed."""
+        """Let tables start from Parquet data elsewhere, which stands for every period not written since."""
         with self.atomically():
             for table, path in paths.items():
-                self._point(table, {_UNSPLIT: path})
+                self._set_entry(table, _Entry(table.schema, folders={}, attached=path))
 
     def read(self, table: Table, dates: Collection[date] | None = None) -> DataFrame:
-        """A table, or only the periods that hold ``dates``. A table without data reads as empty."""
+        """A table, or only the whole periods that hold ``dates``. A table without data reads as empty."""
         if dates is None:
             return self._read(table, lambda period: True)
         wanted = self._periods(dates)
-        return self._read(table, lambda period: period in wanted)
+        return self._read(table, lambda period: period in wanted).where(self._in_periods(wanted))
 
     def read_between(self, table: Table, start: date | None, end: date | None) -> DataFrame:
-        """The periods that overlap a date range; either bound may be open."""
-        (first,), (last,) = self._periods([start or date.min]), self._periods([end or date.max])
-        return self._read(table, lambda period: first <= period <= last)
+        """The rows of an inclusive date range, of which either bound may be open."""
+        start, end = start or date.min, end or date.max
+        overlapping = self._read(table, lambda period: self._period(start) <= period <= self._period(end))
+        return overlapping.where(f"date >= {literal(start)} AND date <= {literal(end)}")
 
     def write(self, *rewrites: Rewrite) -> None:
         """Rewrite different tables side by side. They become visible together or not at all."""
@@ -118,7 +130,7 @@ class Store:
         """Data folders that the index no longer names. Ask only while no job is writing."""
         superseded = []
         for name, entry in self._index()["tables"].items():
-            current = set(entry["folders"].values())
+            current = set(filter(None, entry["folders"].values()))
             partly_current = {folder.rpartition("/")[0] for folder in current}
             for written in self._root.matching(f"{name}/*"):
                 parts = self._root.matching(f"{written}/period=*") if written in partly_current else [written]
@@ -126,64 +138,71 @@ class Store:
         return superseded
 
     def _read(self, table: Table, is_wanted: Callable[[str], bool]) -> DataFrame:
-        paths = [
-            escape_glob(folder if ":" in folder or folder.startswith("/") else self._root / folder)
-            for period, folder in self._folders(table).items()
-            if period == _UNSPLIT or is_wanted(period)
-        ]
-        return self.spark.read.schema(table.schema).parquet(*paths) if paths else no_rows(self.spark, table)
+        def scan(*paths: str) -> DataFrame:
+            return self.spark.read.schema(table.schema).parquet(*map(escape_glob, paths))
+
+        _, folders, attached = self._entry(table)
+        paths = [self._root / folder for period, folder in folders.items() if folder and is_wanted(period)]
+        parts = [scan(*paths)] if paths else []
+        if attached:
+            parts.append(scan(attached).where(f"NOT ({self._in_periods(folders)})"))
+        return stack(parts) if parts else no_rows(self.spark, table)
 
     def _rewrite(self, rewrite: Rewrite) -> None:
         table, change, dates = rewrite
-        if dates is not None and not dates:
-            return
-        folders = self._folders(table)
-        if dates is None or _UNSPLIT in folders:
-            stored, kept = self.read(table), {}
-        else:
+        if dates is None:
+            self._set_entry(table, _Entry(table.schema, self._write_folder(table, change(self.read(table)))))
+        elif dates:
             replaced = self._periods(dates)
-            stored = self.read(table, dates)
-            kept = {period: folder for period, folder in folders.items() if period not in replaced}
-        written = self._write_folder(table, change(stored))
-        if stray := sorted(written.keys() & kept.keys()):
-            raise ValueError(f"a change to {table.name} gave rows outside its dates, in {stray}")
-        self._point(table, {**kept, **written})
+            written = self._write_folder(table, change(self.read(table, dates)))
+            if stray := sorted(written.keys() - replaced):
+                raise ValueError(f"a change to {table.name} gave rows outside its dates, in {stray}")
+            entry = self._entry(table)
+            self._set_entry(table, entry._replace(folders={**entry.folders, **dict.fromkeys(replaced), **written}))
 
     def _write_folder(self, table: Table, rows: DataFrame) -> dict[str, str]:
         folder = f"{table.name}/{uuid.uuid4().hex}"
         rows = conform(rows, table)
         if not table.is_dated:
             rows.write.parquet(self._root / folder)
-            return {_UNSPLIT: folder}
-        period = "date" if self._index()["grain"] == "day" else "trunc(date, 'month')"
+            return {"all": folder}
+        period = "date" if self.grain == "day" else "trunc(date, 'month')"
         # Rebalancing splits a large period over several tasks and gathers small ones into full files.
         clustered = rows.selectExpr("*", f"{period} AS period").hint("rebalance", "period")
         clustered.write.partitionBy("period").parquet(self._root / folder)
         return {part.rpartition("=")[2]: part for part in self._root.matching(f"{folder}/period=*")}
 
+    def _period(self, day: date) -> str:
+        return (day if self.grain == "day" else day.replace(day=1)).isoformat()
+
     def _periods(self, dates: Iterable[date]) -> set[str]:
-        by_day = self._index()["grain"] == "day"
-        return {(day if by_day else day.replace(day=1)).isoformat() for day in dates}
+        return set(map(self._period, dates))
+
+    def _in_periods(self, periods: Iterable[str]) -> str:
+        first_days = sorted(map(date.fromisoformat, periods))
+        if self.grain == "day":
+            return on_dates(first_days)
+        months = [f"date >= {first} AND date <= last_day({first})" for first in map(literal, first_days)]
+        return " OR ".join(months) or "false"
 
-    def _folders(self, table: Table) -> dict[str, str]:
-        return self._index()["tables"].get(table.name, {}).get("folders", {})
+    def _entry(self, table: Table) -> _Entry:
+        entry = self._index()["tables"].get(table.name)
+        return _Entry(**entry) if entry else _Entry(table.schema, folders={})
 
-    def _point(self, table: Table, folders: dict[str, str]) -> None:
-        self._draft["tables"][table.name] = {"schema": table.schema, "folders": folders}
+    def _set_entry(self, table: Table, entry: _Entry) -> None:
+        self._draft["tables"][table.name] = entry._asdict()
 
     def _index(self) -> dict:
         if self._draft is not None:
             return self._draft
-        latest = self._indexes.last_matching("*.json")
-        if latest != self._published[0]:
-            self._published = (latest, self._indexes.read_text(latest))
-        return json.loads(self._published[1])
+        if latest := self._indexes.last_matching("*.json"):
+            return json.loads(self._indexes.read_text(latest))
+        return {**self._first_index, "tables": {}}
 
     def _publish(self, index: dict) -> None:
         version = index["version"] + 1
-        published = (f"{version:010d}.json", json.dumps({**index, "version": version}, indent=1))
+        text = json.dumps({**index, "version": version}, indent=1, sort_keys=True)
         try:
-            self._indexes.create_text(*published)
+            self._indexes.create_text(f"{version:010d}.json", text)
         except FileExistsError as taken:
             raise ConcurrentWriteError(f"{self._root.path} was changed by another job") from taken
-        self._published = published

@@ -19,7 +19,7 @@ from tests.compare import assert_rows, rows_of
 
 
 def records_of(content: str) -> tuple[list[str], list[list[str]]]:
-    header, *records = list(filter(None, csv.reader(io.StringIO(content.removeprefix("﻿"), newline="")))) or [[]]
+    header, *records = list(filter(None, csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline="")))) or [[]]
     return header, records
 
 
@@ -55,7 +55,7 @@ def messy_files() -> dict[str, str]:
 
         return ",".join('"' + cell.replace('"', '""') + '"' if needs_quotes(cell) else cell for cell in cells)
 
-    files = {"empty.csv": "", "only header.csv": DSP_HEADER, "semicolons.csv": "date;cost\n1;2\n", "bom.csv": "﻿"}
+    files = {"empty.csv": "", "only header.csv": DSP_HEADER, "semicolons.csv": "date;cost\n1;2\n", "bom.csv": "\ufeff"}
     for number in range(60):
         header = list(DSP.cells)
         if number % 2:
@@ -67,7 +67,7 @@ def messy_files() -> dict[str, str]:
         records.insert(5, header if number % 7 == 0 else [])
         quote_all = number % 5 == 4
         text = "".join(render(cells, quote_all) + dice.choice(["\n", "\r\n"]) for cells in [header, *records])
-        text = dice.choice(["", "﻿", "\r\n"]) + (text.rstrip("\r\n") if number % 4 == 0 else text)
+        text = dice.choice(["", "\ufeff", "\r\n"]) + (text.rstrip("\r\n") if number % 4 == 0 else text)
         files[f"{dice.choice(['', 'a b/', 'k=v/'])}file+{number} [x]%20é.csv"] = text
     return files
 
@@ -93,6 +93,29 @@ def test_a_line_arrives_with_its_file_unless_it_is_stamped(spark, tmp_path):
     assert_rows(scan.lines.select("file_name", "arrived_at"), [("p.plain.csv", at(3)), ("p.stamped.csv", at(9, 5))])
 
 
+def test_a_file_with_an_unclosed_quote_is_unreadable(spark, tmp_path):
+    deliver(tmp_path, "cut.csv", DSP_HEADER, 'd,1,"never closed,2,3,4', "d,1,c,2,3,4")
+    deliver(tmp_path, "inches.csv", DSP_HEADER, 'd,1,5" banner,2,3,4')
+    scan = LandingFolder(spark, str(tmp_path)).scan(DSP, all_files, Scratch(spark))
+    assert_rows(scan.lines.select("campaign"), [('5" banner',)])
+    assert_rows(scan.unreadable, [("cut.csv", "unclosed quote", 2, at(1))])
+
+
+def test_hidden_files_are_read_only_on_request(spark, tmp_path):
+    files = {name: f'\ufeff{DSP_HEADER}\r\nd,1,"{name}\r\nb",2,3,4' for name in ("p", "_p", ".in/p", "_other")}
+    for name, content in files.items():
+        deliver(tmp_path, name, content)
+
+    def scanned(**options):
+        landing = LandingFolder(spark, str(tmp_path), **options)
+        return landing.scan(DSP, names_containing("p"), Scratch(spark)).lines.drop("arrived_at")
+
+    assert_rows(scanned(), expected_lines({"p": files["p"]}, DSP))
+    files["p 10:30"] = files.pop("_other")
+    deliver(tmp_path, "p 10:30", files["p 10:30"])
+    assert_rows(scanned(include_hidden=True), expected_lines(files, DSP))
+
+
 def test_listing_has_every_file_and_no_folder(spark, tmp_path):
     folder = tmp_path / "land [ing] é+%"
     files = {"a+b (1).CSV": "é", "empty.csv": "", "_hidden": "x", "deep/er/notes [2].txt": "abc", "x.csv.part": "ab"}

@@ -56,6 +56,14 @@ def test_a_monthly_store_keeps_its_grain_and_the_other_days_of_a_month(spark, tm
     assert_rows(costs(reopened.read(DSP.raw)), [(1, 1.0), (2, 20.0)])
 
 
+def test_attached_data_stands_for_the_days_not_written_since(spark, store, tmp_path):
+    spend(spark, (1, 1.0), (2, 2.0), (3, 3.0)).write.parquet(str(tmp_path / "export"))
+    store.attach({DSP.raw: str(tmp_path / "export")})
+    store.write(replacing_dates(DSP.raw, spend(spark, (2, 20.0)), [day(2), day(3)]))
+    assert_rows(costs(store.read(DSP.raw)), [(1, 1.0), (2, 20.0)])
+    assert [folder.name for folder in tmp_path.rglob("period=*")] == ["period=2026-01-02"]
+
+
 def test_a_job_that_stops_midway_publishes_nothing(spark, store):
     store.write(replacement(DSP.raw, spend(spark, (1, 1.0))))
     with pytest.raises(KeyboardInterrupt), store.atomically():
@@ -97,8 +105,14 @@ def test_broken_constraints_are_counted_and_stop_an_import(spark, store):
         import_tables(store, {DSP.raw: rows})
     with pytest.raises(ConstraintError, match="needs the columns cost"):
         import_tables(store, {DSP.raw: rows.drop("cost")})
+    with pytest.raises(ConstraintError, match="max_length"):
+        import_tables(store, {DSP.raw: rows}, allow_repeated_keys=True)
     assert store.table_names() == []
 
+    with pytest.warns(UserWarning, match="unique"):
+        import_tables(store, {DSP.raw: rows.where("campaign_id = 7")}, allow_repeated_keys=True)
+    assert store.read(DSP.raw).count() == 3
+
 
 def test_scratch_space_lies_in_the_shared_folder_and_removes_only_itself(spark):
     shared = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
