@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from spendloom.functions.sql import literal
-from spendloom.model import AD_METRICS, DCM, DSP, DSP_METRICS, LABELS, PAIRING_KEY, REPORT
+from spendloom.functions.sql import evaluated_once, literal
+from spendloom.model import AD_METRICS, DCM, DSP, DSP_METRICS, LABELS, PAIRING_KEY, REPORT, REPORT_VALUES
 from spendloom.operators.relational import aggregate, for_both_feeds, join_null_safe, sums
 from spendloom.operators.report import report_rows
 from spendloom.operators.upsert import any_differs, last_update, pair_by_key, updated_since
@@ -29,7 +29,7 @@ def report_drift(report: DataFrame, dcm: DataFrame, dsp: DataFrame, tolerance: f
     """The keys on which the stored report differs from a fresh one by more than a relative ``tolerance``."""
     differs = any_differs([*AD_METRICS, *DSP_METRICS], tolerance)
     status = f"CASE WHEN old IS NULL THEN 'missing' WHEN new IS NULL THEN 'obsolete' WHEN {differs} THEN 'changed' END"
-    compared = pair_by_key(report, report_rows(dcm, dsp), REPORT.key).selectExpr(
+    comparison = evaluated_once(
         *REPORT.key,
         f"{status} AS status",
         "old.ad_impressions AS stored_impressions",
@@ -37,7 +37,8 @@ def report_drift(report: DataFrame, dcm: DataFrame, dsp: DataFrame, tolerance: f
         "old.dsp_cost AS stored_cost",
         "new.dsp_cost AS fresh_cost",
     )
-    return compared.where("status IS NOT NULL")
+    paired = pair_by_key(report.selectExpr(*REPORT_VALUES), report_rows(dcm, dsp), REPORT.key)
+    return paired.selectExpr(comparison).where("status IS NOT NULL")
 
 
 def join_fanout_profile(dcm: DataFrame, dsp: DataFrame) -> DataFrame:

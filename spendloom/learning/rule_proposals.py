@@ -5,10 +5,10 @@ of a platform's campaign id. Every clue that unidentified facts carry is a candi
 just the facts with that clue. So coverage and side effects are found by grouping, however many candidates there
 are. The label comes from the first kind of evidence that speaks:
 
-``same_clue``     today's rules give it to the other facts with this clue
+``same_clue``     today's rules give it to most facts with this clue
 ``spelling``      the word is one slip away from a more common word, which has or would get that label
 ``counterpart``   the ad server shows this platform on the same campaigns, and no labelled platform facts explain it
-``stored_label``  an earlier rule set gave it to facts with this clue
+``stored_label``  an earlier rule set gave it to most facts with this clue
 ``new_word``      nothing is known, and the word itself becomes the label
 
 Appended to the rule table, a proposal can only fill in default labels at a load. One that would change an
@@ -60,7 +60,7 @@ _CLUE = ["place", "clue"]
 
 # The kinds of evidence, strongest first, each with the confidence that it gives when nothing contradicts it.
 EVIDENCE = {"same_clue": 1.0, "spelling": 0.9, "counterpart": 0.85, "stored_label": 0.8, "new_word": 0.5}
-MIN_AGREEMENT = 0.8
+MIN_AGREEMENT = 0.5
 MIN_TYPO_LENGTH = 5
 
 
@@ -76,7 +76,7 @@ def propose_rules(facts: DataFrame, stored_labels: DataFrame, rulebook: Rulebook
         [
             _evidence(clues, "same_clue", "today_label", "today_agreement"),
             _evidence(clues, "stored_label", "stored_label", "stored_agreement"),
-            _evidence(clues.where("place != 'id_block' AND today_label IS NULL"), "new_word", "initcap(clue)", "1D"),
+            _evidence(clues.where("place != 'id_block'"), "new_word", "initcap(clue)", "fact_rows / all_rows"),
         ]
     )
     evidence = stack([own_evidence, _spelling_evidence(clues, _strongest(own_evidence)), _counterpart_evidence(names)])
@@ -106,11 +106,13 @@ def _explode_clues(names: DataFrame) -> DataFrame:
 
 
 def _usual_label(source: str) -> list[str]:
-    """Over rows of one clue and ``label`` each: the most frequent label and its share of the labelled facts."""
-    labelled_rows = "IF(label IS NULL, NULL, fact_rows)"
+    """Over rows of one clue and ``label`` each: the most frequent label and its share of the facts.
+
+    Unidentified facts count against it, or a few facts labelled for another reason would speak for them all.
+    """
     return [
         f"min(IF(label IS NULL, NULL, struct(-fact_rows, label))).label AS {source}_label",
-        f"max({labelled_rows}) / sum({labelled_rows}) AS {source}_agreement",
+        f"max(IF(label IS NULL, 0, fact_rows)) / sum(fact_rows) AS {source}_agreement",
     ]
 
 
@@ -144,7 +146,8 @@ def _clues_today(names: DataFrame) -> DataFrame:
 def _clues_stored(stored_labels: DataFrame) -> DataFrame:
     defaults = sorted({literal(label) for strategy in STRATEGIES.values() for label in strategy.defaults.values()})
     names = aggregate(stored_labels, ["campaign_id", "campaign", "placement", *LABELS], "count(*) AS fact_rows")
-    labelled = _explode_clues(names).where(f"lower(trim(label)) NOT IN ('', {listed(*defaults)})")
+    real_label = f"IF(lower(trim(label)) IN ('', {listed(*defaults)}), NULL, label) AS label"
+    labelled = _explode_clues(names).selectExpr(*_CLUE, real_label, "fact_rows")
     return aggregate(aggregate(labelled, [*_CLUE, "label"], *sums(["fact_rows"])), _CLUE, *_usual_label("stored"))
 
 
@@ -167,7 +170,7 @@ def _spelling_evidence(clues: DataFrame, labels: DataFrame) -> DataFrame:
     commonest = aggregate(
         spellings.where("label IS NOT NULL"),
         ["place", "spelling"],
-        "max(struct(today_label IS NOT NULL AS is_known, all_rows, clue, label, confidence)) AS model",
+        "max(struct(evidence = 'same_clue' AS is_known, all_rows, clue, label, confidence)) AS model",
     )
     near = join_null_safe(spellings.where("fact_rows > 0"), commonest, ["place", "spelling"])
     return aggregate(near.where("model.clue != clue"), _CLUE, "max(model) AS model").selectExpr(

@@ -30,6 +30,10 @@ class Folder:
     def uri(self) -> str:
         return self._hadoop_path(self.path).toUri().toASCIIString()
 
+    def create(self) -> Folder:
+        self._files.mkdirs(self._hadoop_path(self.path))
+        return self
+
     def matching(self, glob: str) -> list[str]:
         """The names that match a glob, in ascending order."""
         return [self._name_of(status) for status in self._glob(glob)]
@@ -76,8 +80,7 @@ class TemporaryFolder(Folder):
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
         super().__init__(spark, f"{parent}/spendloom-{uuid.uuid4().hex}")
-        self._own = self._hadoop_path(self.path)
-        self._files.mkdirs(self._own)
+        self._own = self._hadoop_path(self.create().path)
         self._files.deleteOnExit(self._own)
 
     def remove(self) -> None:

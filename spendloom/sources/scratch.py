@@ -42,6 +42,7 @@ class Scratch:
         self._folder.remove()
 
     def new_path(self, purpose: str = "rows") -> str:
+        """A path that does not exist yet."""
         return self._folder / f"{purpose}-{uuid.uuid4().hex}"
 
     def materialize(self, rows: DataFrame) -> DataFrame:
