@@ -119,8 +119,9 @@ def _usual_label(source: str) -> list[str]:
 def _labelled_names(facts: DataFrame, rulebook: Rulebook) -> DataFrame:
     """Each name's totals with its labels at a load and, in ``reset``, at a reset; null where no rule gives one."""
     names = name_totals(facts, *sums(["impressions"]))
-    at_reset = resolve_labels(names, rulebook, GREATEST_LABEL).selectExpr(*names.columns, f"{struct(*LABELS)} AS reset")
-    return resolve_labels(at_reset, rulebook, FIRST_MATCH)
+    at_reset = resolve_labels(rulebook.match(names, GREATEST_LABEL), GREATEST_LABEL)
+    at_load = rulebook.match(at_reset.selectExpr(*names.columns, f"{struct(*LABELS)} AS reset"), FIRST_MATCH)
+    return resolve_labels(at_load, FIRST_MATCH)
 
 
 def _clues_today(names: DataFrame) -> DataFrame:

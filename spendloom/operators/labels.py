@@ -1,16 +1,16 @@
 """Giving facts their brand, sub-brand and platform.
 
-Labels depend only on a fact's name: its campaign and placement with their ids. A name recurs every day, so the
-rules run once per distinct name and the labels are joined back.
+Labels depend only on a fact's name: its campaign and placement with their ids. A name recurs every day and a
+campaign on all its placements, so rules run on the distinct values and the labels are joined back.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from spendloom.functions.sql import listed, literal
+from spendloom.functions.sql import evaluated_once, listed, literal
 from spendloom.model import LABELS, MATCH_FIELDS
-from spendloom.operators.relational import aggregate, join_null_safe
+from spendloom.operators.relational import aggregate, join_null_safe, spread
 from spendloom.operators.rulebook import FIRST_MATCH, Rulebook, Strategy, match_text
 
 
@@ -18,14 +18,10 @@ def name_columns(facts: DataFrame) -> list[str]:
     return [name for name in MATCH_FIELDS if name in facts.columns]
 
 
-def distinct_names(facts: DataFrame) -> DataFrame:
-    return facts.selectExpr(*name_columns(facts)).distinct()
-
-
 def name_totals(facts: DataFrame, *measures: str) -> DataFrame:
     """One row per name, and per ``feed`` if the facts have one, with ``fact_rows`` and any ``measures``."""
     feed = ["feed"] if "feed" in facts.columns else []
-    return aggregate(facts, [*feed, *name_columns(facts)], "count(*) AS fact_rows", *measures)
+    return spread(aggregate(facts, [*feed, *name_columns(facts)], "count(*) AS fact_rows", *measures))
 
 
 def candidates(kind: str) -> str:
@@ -37,18 +33,18 @@ def is_identified(kind: str, strategy: Strategy = FIRST_MATCH) -> str:
     return f"({kind} != {literal(strategy.defaults[kind])})"
 
 
-def resolve_labels(names: DataFrame, rulebook: Rulebook, strategy: Strategy) -> DataFrame:
-    """Add the three labels, each chosen on its own and null where no rule gives one.
+def resolve_labels(matched: DataFrame, strategy: Strategy) -> DataFrame:
+    """Replace ``matched`` by the three labels, each chosen on its own and null where no rule gives one.
 
     First match takes the earliest rule with a non-empty value and also adds its id as ``<label>_rule``.
     Greatest label takes the greatest value of any matching rule, even an empty one.
     """
-    matched = rulebook.match(names, strategy)
+    carried = [name for name in matched.columns if name != "matched"]
     if strategy is not FIRST_MATCH:
-        return matched.selectExpr(*names.columns, *(f"array_max(matched.{kind}) AS {kind}" for kind in LABELS))
+        return matched.selectExpr(*carried, *(f"array_max(matched.{kind}) AS {kind}" for kind in LABELS))
     winners = matched.selectExpr("*", *(f"get({candidates(kind)}, 0) AS {kind}_winner" for kind in LABELS))
     return winners.selectExpr(
-        *names.columns,
+        *carried,
         *(f"{kind}_winner.{kind}" for kind in LABELS),
         *(f"{kind}_winner.id AS {kind}_rule" for kind in LABELS),
     )
@@ -59,13 +55,14 @@ def fill_default_labels(rows: DataFrame, strategy: Strategy) -> DataFrame:
 
 
 def label_names(names: DataFrame, rulebook: Rulebook, strategy: Strategy = FIRST_MATCH) -> DataFrame:
-    """Label rows that are already one per name."""
-    return fill_default_labels(resolve_labels(names, rulebook, strategy), strategy)
+    """Label rows that are already one per name, without a join."""
+    return fill_default_labels(resolve_labels(rulebook.match(names, strategy), strategy), strategy)
 
 
 def label_facts(facts: DataFrame, rulebook: Rulebook, strategy: Strategy = FIRST_MATCH) -> DataFrame:
-    """Label any facts, one output row per input row. ``facts`` is read twice, once for its names only."""
-    return join_null_safe(facts, label_names(distinct_names(facts), rulebook, strategy), name_columns(facts))
+    """Label any facts, one output row per input row. Their name columns are read more than once."""
+    labels = fill_default_labels(resolve_labels(_matches_by_name(facts, rulebook, strategy), strategy), strategy)
+    return join_null_safe(facts, labels, name_columns(facts))
 
 
 def matching_rules(facts: DataFrame, rulebook: Rulebook, strategy: Strategy) -> DataFrame:
@@ -79,8 +76,20 @@ def matching_rules(facts: DataFrame, rulebook: Rulebook, strategy: Strategy) ->
         for fields, ids in ids_by_fields.items()
     ]
     matches = (
-        rulebook.match(distinct_names(facts), strategy)
+        _matches_by_name(facts, rulebook, strategy)
         .selectExpr(*names, "explode(matched.id) AS rule_id")
         .selectExpr("*", f"coalesce({listed(*texts, literal(''))}) AS match_text")
     )
     return join_null_safe(facts, matches, names)
+
+
+def _matches_by_name(facts: DataFrame, rulebook: Rulebook, strategy: Strategy) -> DataFrame:
+    """Each distinct name with its ``matched`` rules. Most rules see only the campaign and run once per campaign."""
+    names = facts.selectExpr(*name_columns(facts)).distinct()
+    campaign = [name for name in ("campaign_id", "campaign") if name in names.columns]
+    if len(campaign) in (0, len(names.columns)):
+        return rulebook.match(spread(names), strategy)
+    campaign_rules, other_rules = rulebook.split(campaign)
+    campaigns = campaign_rules.match(spread(facts.selectExpr(*campaign).distinct()), strategy)
+    both = join_null_safe(other_rules.match(names, strategy), campaigns.toDF(*campaign, "inherited"), campaign)
+    return both.selectExpr(*names.columns, evaluated_once("sort_array(concat(matched, inherited)) AS matched"))

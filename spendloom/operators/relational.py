@@ -28,6 +28,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out evenly ahead of costly work. Adaptive execution sizes tasks by bytes and would use too few."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def for_both_feeds(rows_of: Callable[[Feed], DataFrame], concurrently_in: SparkSession | None = None) -> DataFrame:
     """Stack one result per feed behind a ``feed`` column. Name a session if ``rows_of`` runs jobs of its own."""
     results = map_concurrently(concurrently_in, rows_of, FEEDS) if concurrently_in else map(rows_of, FEEDS)

@@ -84,6 +84,12 @@ class Rulebook:
         """The distinct, non-empty values that the rules hold for one label."""
         return sorted({rule.labels[kind] for rule in self.rules if rule.labels[kind]})
 
+    def split(self, fields: Collection[str]) -> tuple[Rulebook, Rulebook]:
+        """The rules that look at nothing but ``fields``, and the others."""
+        within = tuple(rule for rule in self.rules if rule.fields.issubset(fields))
+        beyond = tuple(rule for rule in self.rules if not rule.fields.issubset(fields))
+        return Rulebook(within), Rulebook(beyond)
+
     def match(self, rows: DataFrame, strategy: Strategy) -> DataFrame:
         """Add ``matched``: the id and labels of every rule that matches the row, smallest id first."""
         usable = [rule for rule in self.rules if rule.pattern is not None]

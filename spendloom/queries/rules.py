@@ -48,7 +48,7 @@ def classify_max_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_max_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dictionary behind a reset: each distinct name with its greatest labels, null where no rule gives one."""
     facts, rulebook = _facts_and_rules(spark, data_dir)
-    return resolve_labels(name_totals(facts), rulebook, GREATEST_LABEL)
+    return resolve_labels(rulebook.match(name_totals(facts), GREATEST_LABEL), GREATEST_LABEL)
 
 
 def classifier_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
