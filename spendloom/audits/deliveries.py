@@ -18,7 +18,7 @@ from spendloom.operators.selection import Workers
 
 def file_claims(listing: DataFrame) -> DataFrame:
     """The ``workers`` that would read each landed file, exposing files that nobody loads or that load twice."""
-    assigned = Workers.of_providers(listing, with_ad_server=True).assign(listing.selectExpr("file_name"))
+    assigned = Workers.everyone(listing).assign(listing.selectExpr("file_name"))
     return assigned.selectExpr(
         "*", "CASE size(workers) WHEN 0 THEN 'unclaimed' WHEN 1 THEN 'single' ELSE 'shared' END AS status"
     )

@@ -49,6 +49,11 @@ def last_delivered(rows: DataFrame, feed: Feed, order: Sequence[str], *measures:
     return winners.selectExpr(*feed.key, *(f"winner.{name}" for name in (*feed.metrics, *order)), *others)
 
 
+def current_facts(sound: DataFrame, feed: Feed) -> DataFrame:
+    """The facts that a batch load takes from sound files: per raw key, those of the greatest file name."""
+    return last_delivered(sound, feed, BY_NAME).selectExpr(*feed.cells)
+
+
 def drop_exact_duplicates(lines: DataFrame, feed: Feed) -> DataFrame:
     """One row per file and distinct valid line, with its first ``line_no`` and its number of ``copies``."""
     distinct = aggregate(

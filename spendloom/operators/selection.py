@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.functions.sql import array_literal, literal
 from spendloom.model import DCM
@@ -67,11 +67,16 @@ class Workers:
         self._inline = sorted(row.worker for row in sample) if len(sample) <= max_inline else None
 
     @classmethod
-    def of_providers(cls, listing: DataFrame, with_ad_server: bool = False) -> Workers:
-        names = discover_providers(listing).selectExpr("provider AS worker")
-        if with_ad_server:
-            names = names.union(listing.sparkSession.sql(f"SELECT {literal(DCM.name)}"))
-        return cls(names)
+    def ad_server(cls, spark: SparkSession) -> Workers:
+        return cls(_ad_server_name(spark))
+
+    @classmethod
+    def providers(cls, listing: DataFrame) -> Workers:
+        return cls(discover_providers(listing).selectExpr("provider AS worker"))
+
+    @classmethod
+    def everyone(cls, listing: DataFrame) -> Workers:
+        return cls(_ad_server_name(listing.sparkSession).union(discover_providers(listing).selectExpr("provider")))
 
     def select(self, rows: DataFrame) -> DataFrame:
         """The ``Selection`` of files that at least one of the workers reads."""
@@ -99,3 +104,7 @@ class Workers:
         )
         claims = join_null_safe(substrings, self.names, ["worker"])
         return aggregate(claims, ["file_name"], "array_sort(collect_list(worker)) AS workers")
+
+
+def _ad_server_name(spark: SparkSession) -> DataFrame:
+    return spark.sql(f"SELECT {literal(DCM.name)} AS worker")

@@ -6,20 +6,19 @@ tables at once. It can therefore be stopped at any point and run again.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from spendloom.functions.sql import literal
-from spendloom.model import AUDIT_COLUMNS, DCM, DSP, FEEDS, RULES, Feed
+from spendloom.model import AUDIT_COLUMNS, DCM, DSP, RULES, Feed
 from spendloom.operators.deliveries import BY_NAME, CheckedFiles, check_files, last_delivered
 from spendloom.operators.labels import label_facts
 from spendloom.operators.relational import aggregate, dates_of, stack
 from spendloom.operators.rulebook import Rulebook
 from spendloom.operators.selection import Selection, Workers, names_containing
-from spendloom.operators.upsert import change_log, stamp
 from spendloom.plans.reporting import generate_report
 from spendloom.plans.writes import upserting
 from spendloom.session import map_concurrently
@@ -50,7 +49,7 @@ def provider_load(provider: str, run_time: datetime) -> Load:
 
 
 def all_providers_load(landing: Landing, run_time: datetime) -> Load:
-    return Load(DSP, Workers.of_providers(landing.listing()).select, run_time)
+    return Load(DSP, Workers.providers(landing.listing()).select, run_time)
 
 
 def ingest_ad_server(landing: Landing, store: Store, run_time: datetime, *, strict: bool = False) -> None:
@@ -83,23 +82,9 @@ def run_loads(landing: Landing, store: Store, loads: Sequence[Load], *, strict:
     stop the job if it is ``strict``.
     """
     rulebook = Rulebook.load(store.read(RULES))
-
-    def load_feed(feed: Feed) -> None:
-        files = _check_loads(landing, [load for load in loads if load.feed is feed], scratch)
-        if strict and (first := files.rejected.orderBy("file_name", "reason").first()):
-            raise UnsoundDeliveryError(f"{first.file_name}: {first.reason}")
-        order, created_at = ("load_no", *BY_NAME, "updated_at"), "min_by(updated_at, load_no) AS created_at"
-        winners = last_delivered(files.sound, feed, order, created_at)
-        facts = scratch.materialize(winners.selectExpr(*feed.cells, *AUDIT_COLUMNS))
-        dates = dates_of(facts)
-        store.write(
-            upserting(feed.raw, facts, dates),
-            upserting(feed.classified, label_facts(facts, rulebook), dates),
-            upserting(feed.rejected, files.rejected),
-        )
-
-    with Scratch(store.spark) as scratch, store.atomically():
-        map_concurrently(store.spark, load_feed, {load.feed for load in loads})
+    loads_by_feed = [[load for load in loads if load.feed is feed] for feed in {load.feed for load in loads}]
+    with store.atomically() as draft:
+        map_concurrently(store.spark, lambda own: _load_feed(landing, draft, own, rulebook, strict), loads_by_feed)
 
 
 def scan_files(landing: Landing, feed: Feed, selection: Selection, store: Store) -> DataFrame:
@@ -115,49 +100,21 @@ def check_scan(scan: FeedScan, feed: Feed, scratch: Scratch) -> CheckedFiles:
     return CheckedFiles(sound, stack([rejected, scan.unreadable]))
 
 
-def restate_raw(lines: DataFrame, feed: Feed, store: Store, run_time: datetime) -> DataFrame:
-    """Upsert the sound files among ``lines`` into the raw table alone, and return the change log."""
-    scratch = Scratch(store.spark)
-    facts = scratch.materialize(_facts(check_files(lines, feed, scratch).sound, feed, run_time))
-    dates = dates_of(facts)
-    before = store.read(feed.raw, dates)
-    store.write(upserting(feed.raw, facts, dates))
-    return change_log(before, facts, feed.key, list(feed.metrics))
-
-
-def restate_classified(lines: DataFrame, feed: Feed, store: Store, run_time: datetime) -> DataFrame:
-    """The same for the classified table, where a known fact under new labels counts as inserted."""
-    scratch = Scratch(store.spark)
-    facts = scratch.materialize(_facts(check_files(lines, feed, scratch).sound, feed, run_time))
-    labelled = scratch.materialize(label_facts(facts, Rulebook.load(store.read(RULES))))
-    dates = dates_of(facts)
-    before = store.read(feed.classified, dates)
-    store.write(upserting(feed.classified, labelled, dates))
-    return change_log(before, labelled, feed.classified.key, list(feed.metrics))
-
-
-def ingest_all_or_nothing(landing: Landing, store: Store, run_time: datetime) -> DataFrame:
-    """Load raw rows only for workers whose files are all sound, and return each worker's outcome.
-
-    The workers of a feed are judged together in one pass, and none of them can stop another.
-    """
-    workers: Mapping[Feed, Workers] = {
-        DCM: Workers(store.spark.sql(f"SELECT {literal(DCM.name)} AS worker")),
-        DSP: Workers.of_providers(landing.listing()),
-    }
-    scratch = Scratch(store.spark)
-
-    def load(feed: Feed) -> DataFrame:
-        files = check_scan(landing.scan(feed, workers[feed].select, scratch), feed, scratch)
-        claims = scratch.materialize(_claims(files, workers[feed]))
-        passing = claims.join(claims.where("NOT is_sound").selectExpr("worker"), "worker", "left_anti")
-        loadable = files.sound.join(passing, "file_name", "left_semi")
-        store.write(upserting(feed.raw, _facts(loadable, feed, run_time), dates_of(loadable)))
-        keys = files.sound.join(passing, "file_name").selectExpr("worker", *feed.key).distinct()
-        return _outcomes(workers[feed], claims, keys)
-
-    with store.atomically():
-        return stack(map_concurrently(store.spark, load, FEEDS))
+def _load_feed(landing: Landing, store: Store, loads: Sequence[Load], rulebook: Rulebook, strict: bool) -> None:
+    feed = loads[0].feed
+    with Scratch(store.spark) as scratch:
+        files = _check_loads(landing, loads, scratch)
+        if strict and (first := files.rejected.orderBy("file_name", "reason").first()):
+            raise UnsoundDeliveryError(f"{first.file_name}: {first.reason}")
+        order, created_at = ("load_no", *BY_NAME, "updated_at"), "min_by(updated_at, load_no) AS created_at"
+        winners = last_delivered(files.sound, feed, order, created_at)
+        facts = scratch.materialize(winners.selectExpr(*feed.cells, *AUDIT_COLUMNS))
+        dates = dates_of(facts)
+        store.write(
+            upserting(feed.raw, facts, dates),
+            upserting(feed.classified, label_facts(facts, rulebook), dates),
+            upserting(feed.rejected, files.rejected),
+        )
 
 
 def _check_loads(landing: Landing, loads: Sequence[Load], scratch: Scratch) -> CheckedFiles:
@@ -172,30 +129,3 @@ def _check_loads(landing: Landing, loads: Sequence[Load], scratch: Scratch) -> C
     sound, rejected = map(stack, zip(*map_concurrently(scratch.spark, check, range(len(loads)))))
     latest = ("max(line_count) AS line_count", "max(arrived_at) AS arrived_at")
     return CheckedFiles(sound, aggregate(rejected, ["file_name", "reason"], *latest))
-
-
-def _facts(sound: DataFrame, feed: Feed, run_time: datetime) -> DataFrame:
-    return stamp(last_delivered(sound, feed, BY_NAME).selectExpr(*feed.cells), run_time)
-
-
-def _claims(files: CheckedFiles, workers: Workers) -> DataFrame:
-    """One row per worker and file that it reads."""
-    verdicts = stack(
-        [
-            files.sound.selectExpr("file_name", "true AS is_sound"),
-            files.rejected.selectExpr("file_name", "false AS is_sound"),
-        ]
-    )
-    return workers.assign(verdicts.distinct()).selectExpr("file_name", "is_sound", "explode(workers) AS worker")
-
-
-def _outcomes(workers: Workers, claims: DataFrame, loaded_keys: DataFrame) -> DataFrame:
-    return aggregate(
-        stack([workers.names, claims, loaded_keys.selectExpr("worker", "true AS is_key")]),
-        ["worker"],
-        "count(file_name) AS file_count",
-        "count_if(NOT is_sound) AS unsound_files",
-        "min(IF(is_sound, NULL, file_name)) AS first_unsound",
-        "count_if(NOT is_sound) = 0 AS loaded",
-        "count(is_key) AS loaded_keys",
-    )

@@ -47,9 +47,10 @@ def refresh_report(store: Store, run_time: datetime) -> list[date]:
 
 def relabel(store: Store, feeds: Iterable[Feed], run_time: datetime, strategy: Strategy = GREATEST_LABEL) -> None:
     """Replace the feeds' classified tables by their raw rows under today's rules. Audit times start anew."""
-    rulebook = Rulebook.load(store.read(RULES))
-    labelled = {feed: label_facts(store.read(feed.raw), rulebook, strategy) for feed in feeds}
-    store.write(*(replacement(feed.classified, stamp(facts, run_time)) for feed, facts in labelled.items()))
+    with store.atomically() as draft:
+        rulebook = Rulebook.load(draft.read(RULES))
+        labelled = {feed: label_facts(draft.read(feed.raw), rulebook, strategy) for feed in feeds}
+        draft.write(*(replacement(feed.classified, stamp(facts, run_time)) for feed, facts in labelled.items()))
 
 
 def reclassify_all(store: Store, run_time: datetime, strategy: Strategy = GREATEST_LABEL) -> None:
@@ -57,10 +58,10 @@ def reclassify_all(store: Store, run_time: datetime, strategy: Strategy = GREATE
 
     Readers see the earlier three tables until all three new ones are complete.
     """
-    with store.atomically():
-        relabel(store, FEEDS, run_time, strategy)
-        report = report_rows(store.read(DCM.classified), store.read(DSP.classified))
-        store.write(replacement(REPORT, stamp(report, run_time)))
+    with store.atomically() as draft:
+        relabel(draft, FEEDS, run_time, strategy)
+        report = report_rows(draft.read(DCM.classified), draft.read(DSP.classified))
+        draft.write(replacement(REPORT, stamp(report, run_time)))
 
 
 def export_report(store: Store, folder: str, dates: DateRange = DateRange()) -> None:

@@ -14,7 +14,7 @@ from spendloom.operators.constraints import check_constraints
 from spendloom.operators.deliveries import BY_NAME, check_files, last_delivered
 from spendloom.operators.relational import for_both_feeds, stack
 from spendloom.operators.upsert import change_log
-from spendloom.plans import ingest, maintenance, reporting
+from spendloom.plans import maintenance, reporting, restate, strict_ingest
 from spendloom.queries import TRIAL_RUN_TIME
 from spendloom.sources.database import Database
 from spendloom.sources.exports import Export
@@ -43,13 +43,13 @@ def conform_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_raw(spark: SparkSession, data_dir: str, run_time: datetime = TRIAL_RUN_TIME) -> DataFrame:
     """The change log of merging the ad server's sound files into its raw table."""
     export = Export(spark, data_dir)
-    return ingest.restate_raw(export.read(DCM.lines), DCM, export.trial_store(), run_time)
+    return restate.restate_raw(export.read(DCM.lines), DCM, export.trial_store(), run_time)
 
 
 def upsert_classified(spark: SparkSession, data_dir: str, run_time: datetime = TRIAL_RUN_TIME) -> DataFrame:
     """The change log of merging the platforms' sound files, labelled, into their classified table."""
     export = Export(spark, data_dir)
-    return ingest.restate_classified(export.read(DSP.lines), DSP, export.trial_store(), run_time)
+    return restate.restate_classified(export.read(DSP.lines), DSP, export.trial_store(), run_time)
 
 
 def upsert_report(spark: SparkSession, data_dir: str, run_time: datetime = TRIAL_RUN_TIME) -> DataFrame:
@@ -64,7 +64,7 @@ def upsert_report(spark: SparkSession, data_dir: str, run_time: datetime = TRIAL
 def ingest_all_or_nothing(spark: SparkSession, data_dir: str, run_time: datetime = TRIAL_RUN_TIME) -> DataFrame:
     """Each worker's outcome of a strict load into a new store, where one bad file stops its worker."""
     export = Export(spark, data_dir)
-    return ingest.ingest_all_or_nothing(export.landing(), export.trial_store(tables=()), run_time)
+    return strict_ingest.ingest_all_or_nothing(export.landing(), export.trial_store(tables=()), run_time)
 
 
 def generate_report(spark: SparkSession, data_dir: str, run_time: datetime = TRIAL_RUN_TIME) -> DataFrame:
@@ -96,8 +96,8 @@ def repair_interrupted_load(spark: SparkSession, data_dir: str, run_time: dateti
 def prune_superseded_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classified rows removed because their fact was loaded again under other labels."""
     store = Export(spark, data_dir).trial_store()
-    with store.atomically():
-        removed = for_both_feeds(lambda feed: maintenance.prune_superseded_labels(store, feed), concurrently_in=spark)
+    with store.atomically() as draft:
+        removed = for_both_feeds(lambda feed: maintenance.prune_superseded_labels(draft, feed), concurrently_in=spark)
     return removed.selectExpr("feed", "id", "date", "campaign_id", *LABELS, "impressions", "kept_id")
 
 

@@ -3,20 +3,20 @@
     <root>/<table>/<write id>/period=2026-03-01/part-....parquet
     <root>/_index/0000000007.json
 
-Plain Parquet cannot be updated, and overwriting a folder loses its rows if the job stops at the wrong
-moment. So a job writes the periods that it changes to a new folder, and only then points a new index at
-them. A job that stops earlier has changed nothing, and a DataFrame keeps reading the files it started with.
-The store never deletes; ``superseded_folders`` tells a retention job what is no longer needed.
+Plain Parquet cannot be updated, and overwriting a folder loses its rows if the job stops at the wrong moment. So a
+job writes the periods that it changes to a new folder, and only then points a new index at them. A job that stops
+earlier has changed nothing, and a DataFrame keeps reading the files that it started with. The store never deletes;
+``superseded_folders`` tells a retention job what is no longer needed.
 """
 
 from __future__ import annotations
 
-import json
+import copy
 import uuid
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date
-from typing import Literal, NamedTuple
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,19 +28,14 @@ from spendloom.operators.relational import stack
 from spendloom.session import map_concurrently
 from spendloom.sources.filesystem import Folder, escape_glob
 from spendloom.sources.local_rows import no_rows
-
-Grain = Literal["day", "month"]
-
-
-class ConcurrentWriteError(RuntimeError):
-    """Another job changed the store in the meantime. Nothing was published; run the job again."""
+from spendloom.sources.store_index import Entry, Grain, publish, read_index
 
 
 class Rewrite(NamedTuple):
     """A change to one table: ``change`` maps stored rows to the rows that replace them.
 
-    With ``dates``, only the periods that hold those days are read and replaced. ``change`` is handed all
-    rows of those periods and must pass on those of other days.
+    With ``dates``, only the periods that hold those days are read and replaced. ``change`` is handed all rows of
+    those periods and must pass on those of other days.
     """
 
     table: Table
@@ -52,113 +47,113 @@ def replacement(table: Table, rows: DataFrame) -> Rewrite:
     return Rewrite(table, lambda stored: rows)
 
 
-class _Entry(NamedTuple):
-    """A table in the index. ``folders`` holds each written period's folder, or None if it was left empty."""
-
-    schema: str
-    folders: dict[str, str | None]
-    attached: str | None = None
-
-
 class Store:
-    """The tables under ``root``, for any number of readers and one writing job at a time.
+    """The tables under ``root``, for any number of readers and one writing job per table at a time.
 
-    ``grain`` is the period by which a new store splits its dated tables; an existing store keeps its own.
-    Days suit large stores, and months keep a small one from becoming thousands of tiny files.
+    ``grain`` is the period by which a new store splits its dated tables; an existing store keeps its own. Days
+    suit large stores, and months keep a small one from becoming thousands of tiny files.
     """
 
     def __init__(self, spark: SparkSession, root: str, grain: Grain = "day") -> None:
         self.spark = spark
         self._root = Folder(spark, root)
-        self._indexes = Folder(spark, self._root / "_index")
-        self._draft: dict | None = None
-        self._first_index = {"version": 0, "grain": grain}
-        self.grain: Grain = self._index()["grain"]
+        self._index_folder = Folder(spark, self._root / "_index")
+        self.grain = read_index(self._index_folder, grain).grain
+        self._drafted: dict[str, Entry] | None = None
 
     def table_names(self) -> list[str]:
-        return sorted(self._index()["tables"])
+        return sorted(self._entries())
 
     def create_tables(self, tables: Iterable[Table] = STORED_TABLES) -> None:
         """Declare the absent tables, empty. An existing table is only checked against its declaration."""
-        with self.atomically():
+        with self.atomically() as draft:
             for table in tables:
-                entry = self._entry(table)
+                entry = draft._drafted.setdefault(table.name, Entry(table.schema, folders={}))
                 if entry.schema != table.schema:
                     raise ValueError(f"{table.name} exists with another schema: {entry.schema}")
-                self._set_entry(table, entry)
 
     def attach(self, paths: Mapping[Table, str]) -> None:
-        """Let tables start from Parquet data elsewhere, which stands for every period not written since."""
-        with self.atomically():
+        """Let empty tables start from Parquet data elsewhere, which stands for every period not written since."""
+        with self.atomically() as draft:
             for table, path in paths.items():
-                self._set_entry(table, _Entry(table.schema, folders={}, attached=path))
+                if draft._entry(table) != Entry(table.schema, folders={}):
+                    raise ValueError(f"{table.name} already has contents")
+                draft._drafted[table.name] = Entry(table.schema, folders={}, attached=path)
 
     def read(self, table: Table, dates: Collection[date] | None = None) -> DataFrame:
         """A table, or only the whole periods that hold ``dates``. A table without data reads as empty."""
+        entry = self._entry(table)
         if dates is None:
-            return self._read(table, lambda period: True)
-        wanted = self._periods(dates)
-        return self._read(table, lambda period: period in wanted).where(self._in_periods(wanted))
+            return self._scan(table, entry, entry.folders)
+        periods = set(map(self._period, dates))
+        needed = entry._replace(attached=None) if periods <= entry.folders.keys() else entry
+        return self._scan(table, needed, periods).where(self._in_periods(periods))
 
     def read_between(self, table: Table, start: date | None, end: date | None) -> DataFrame:
         """The rows of an inclusive date range, of which either bound may be open."""
-        start, end = start or date.min, end or date.max
-        overlapping = self._read(table, lambda period: self._period(start) <= period <= self._period(end))
-        return overlapping.where(f"date >= {literal(start)} AND date <= {literal(end)}")
+        entry, start, end = self._entry(table), start or date.min, end or date.max
+        periods = [period for period in entry.folders if self._period(start) <= period <= self._period(end)]
+        return self._scan(table, entry, periods).where(f"date >= {literal(start)} AND date <= {literal(end)}")
 
     def write(self, *rewrites: Rewrite) -> None:
         """Rewrite different tables side by side. They become visible together or not at all."""
-        with self.atomically():
-            map_concurrently(self.spark, self._rewrite, rewrites)
+        with self.atomically() as draft:
+            map_concurrently(self.spark, draft._rewrite, rewrites)
 
     @contextmanager
-    def atomically(self) -> Iterator[None]:
-        """Publish all writes of the block at its end. Reads through this object already see them."""
-        if self._draft is not None:
-            yield
+    def atomically(self) -> Iterator[Store]:
+        """A private view of the store as it is now. It sees its own writes, which are published when the block ends."""
+        if self._drafted is not None:
+            yield self
             return
-        self._draft = self._index()
-        unchanged = json.dumps(self._draft)
-        try:
-            yield
-            if json.dumps(self._draft) != unchanged:
-                self._publish(self._draft)
-        finally:
-            self._draft = None
+        base = read_index(self._index_folder, self.grain)
+        draft = copy.copy(self)
+        draft.grain, draft._drafted = base.grain, dict(base.tables)
+        yield draft
+        if changes := {name: entry for name, entry in draft._drafted.items() if entry != base.tables.get(name)}:
+            publish(self._index_folder, base, changes)
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the index no longer names. Ask only while no job is writing."""
         superseded = []
-        for name, entry in self._index()["tables"].items():
-            current = set(filter(None, entry["folders"].values()))
+        for name, entry in self._entries().items():
+            current = set(filter(None, entry.folders.values()))
             partly_current = {folder.rpartition("/")[0] for folder in current}
             for written in self._root.matching(f"{name}/*"):
                 parts = self._root.matching(f"{written}/period=*") if written in partly_current else [written]
                 superseded += [self._root / part for part in parts if part not in current]
         return superseded
 
-    def _read(self, table: Table, is_wanted: Callable[[str], bool]) -> DataFrame:
-        def scan(*paths: str) -> DataFrame:
+    def _entries(self) -> Mapping[str, Entry]:
+        if self._drafted is not None:
+            return self._drafted
+        _, self.grain, entries = read_index(self._index_folder, self.grain)
+        return entries
+
+    def _entry(self, table: Table) -> Entry:
+        return self._entries().get(table.name, Entry(table.schema, folders={}))
+
+    def _scan(self, table: Table, entry: Entry, periods: Iterable[str]) -> DataFrame:
+        def parquet(*paths: str) -> DataFrame:
             return self.spark.read.schema(table.schema).parquet(*map(escape_glob, paths))
 
-        _, folders, attached = self._entry(table)
-        paths = [self._root / folder for period, folder in folders.items() if folder and is_wanted(period)]
-        parts = [scan(*paths)] if paths else []
-        if attached:
-            parts.append(scan(attached).where(f"NOT ({self._in_periods(folders)})"))
+        paths = [self._root / folder for period in sorted(periods) if (folder := entry.folders.get(period))]
+        parts = [parquet(*paths)] if paths else []
+        if entry.attached:
+            parts.append(parquet(entry.attached).where(f"NOT ({self._in_periods(entry.folders)})"))
         return stack(parts) if parts else no_rows(self.spark, table)
 
     def _rewrite(self, rewrite: Rewrite) -> None:
         table, change, dates = rewrite
         if dates is None:
-            self._set_entry(table, _Entry(table.schema, self._write_folder(table, change(self.read(table)))))
+            self._drafted[table.name] = Entry(table.schema, self._write_folder(table, change(self.read(table))))
         elif dates:
-            replaced = self._periods(dates)
+            replaced = dict.fromkeys(map(self._period, dates))
             written = self._write_folder(table, change(self.read(table, dates)))
-            if stray := sorted(written.keys() - replaced):
+            if stray := sorted(written.keys() - replaced.keys()):
                 raise ValueError(f"a change to {table.name} gave rows outside its dates, in {stray}")
             entry = self._entry(table)
-            self._set_entry(table, entry._replace(folders={**entry.folders, **dict.fromkeys(replaced), **written}))
+            self._drafted[table.name] = entry._replace(folders={**entry.folders, **replaced, **written})
 
     def _write_folder(self, table: Table, rows: DataFrame) -> dict[str, str]:
         folder = f"{table.name}/{uuid.uuid4().hex}"
@@ -175,34 +170,9 @@ class Store:
     def _period(self, day: date) -> str:
         return (day if self.grain == "day" else day.replace(day=1)).isoformat()
 
-    def _periods(self, dates: Iterable[date]) -> set[str]:
-        return set(map(self._period, dates))
-
     def _in_periods(self, periods: Iterable[str]) -> str:
         first_days = sorted(map(date.fromisoformat, periods))
         if self.grain == "day":
             return on_dates(first_days)
         months = [f"date >= {first} AND date <= last_day({first})" for first in map(literal, first_days)]
         return " OR ".join(months) or "false"
-
-    def _entry(self, table: Table) -> _Entry:
-        entry = self._index()["tables"].get(table.name)
-        return _Entry(**entry) if entry else _Entry(table.schema, folders={})
-
-    def _set_entry(self, table: Table, entry: _Entry) -> None:
-        self._draft["tables"][table.name] = entry._asdict()
-
-    def _index(self) -> dict:
-        if self._draft is not None:
-            return self._draft
-        if latest := self._indexes.last_matching("*.json"):
-            return json.loads(self._indexes.read_text(latest))
-        return {**self._first_index, "tables": {}}
-
-    def _publish(self, index: dict) -> None:
-        version = index["version"] + 1
-        text = json.dumps({**index, "version": version}, indent=1, sort_keys=True)
-        try:
-            self._indexes.create_text(f"{version:010d}.json", text)
-        except FileExistsError as taken:
-            raise ConcurrentWriteError(f"{self._root.path} was changed by another job") from taken

@@ -1,0 +1,55 @@
+"""The store's index: numbered JSON files, of which the last names the current folders of every table."""
+
+from __future__ import annotations
+
+import json
+import threading
+from collections.abc import Mapping
+from typing import Literal, NamedTuple
+
+from spendloom.sources.filesystem import Folder
+
+Grain = Literal["day", "month"]
+
+# A local disk renames over an existing file, so threads of one application must not publish at the same instant.
+_PUBLISHING = threading.Lock()
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another job changed the same table in the meantime. Nothing was published; run the job again."""
+
+
+class Entry(NamedTuple):
+    """One table. ``folders`` holds each written period's folder, or None if the period was left empty."""
+
+    schema: str
+    folders: Mapping[str, str | None]
+    attached: str | None = None
+
+
+class Index(NamedTuple):
+    version: int
+    grain: Grain
+    tables: Mapping[str, Entry]
+
+
+def read_index(folder: Folder, grain_if_new: Grain) -> Index:
+    latest = folder.last_matching("*.json")
+    if latest is None:
+        return Index(0, grain_if_new, {})
+    index = Index(**json.loads(folder.read_text(latest)))
+    return index._replace(tables={name: Entry(**entry) for name, entry in index.tables.items()})
+
+
+def publish(folder: Folder, base: Index, changes: Mapping[str, Entry]) -> None:
+    """Add the next index, provided that the changed tables are still as they were in ``base``."""
+    with _PUBLISHING:
+        latest = read_index(folder, base.grain)
+        if latest.grain != base.grain or any(latest.tables.get(name) != base.tables.get(name) for name in changes):
+            raise ConcurrentWriteError(f"another job has changed one of {sorted(changes)}")
+        tables = {name: entry._asdict() for name, entry in {**latest.tables, **changes}.items()}
+        index = latest._replace(version=latest.version + 1, tables=tables)
+        try:
+            folder.create_text(f"{index.version:010d}.json", json.dumps(index._asdict(), indent=1, sort_keys=True))
+        except FileExistsError as taken:
+            raise ConcurrentWriteError("another job published at the same moment") from taken

@@ -51,18 +51,18 @@ FEED_READINESS = Table(
 def stream_brand_spend(platform_lines: DataFrame, store: Store, run: Run) -> StreamingQuery:
     """Maintain ``BRAND_SPEND``. Only a key's latest line counts, so a restatement withdraws what it replaces."""
 
-    def merge(lines: DataFrame, scratch: Scratch) -> None:
+    def merge(lines: DataFrame, draft: Store, scratch: Scratch) -> None:
         arrived = scratch.materialize(last_delivered(lines, DSP, _LINE_ORDER))
         dates = dates_of(arrived)
-        store.write(
+        draft.write(
             Rewrite(
                 LATEST_PLATFORM_LINES, lambda stored: last_delivered(stack([stored, arrived]), DSP, _LINE_ORDER), dates
             )
         )
-        counted = store.read(LATEST_PLATFORM_LINES, dates).where(on_dates(dates))
-        labelled = label_facts(counted, Rulebook.load(store.read(RULES)))
+        counted = draft.read(LATEST_PLATFORM_LINES, dates).where(on_dates(dates))
+        labelled = label_facts(counted, Rulebook.load(draft.read(RULES)))
         totals = aggregate(labelled, BRAND_SPEND.key, "count(*) AS key_count", *sums(DSP.metrics))
-        store.write(replacing_dates(BRAND_SPEND, totals, dates))
+        draft.write(replacing_dates(BRAND_SPEND, totals, dates))
 
     return start_merging(valid_lines(platform_lines, DSP), store, run, merge)
 
@@ -99,13 +99,13 @@ def stream_arrival_windows(
         "* EXCEPT (span)", f"{utc_day('span.start')} AS date", "span.start AS window_start", "span.end AS window_end"
     )
 
-    def merge(changed_files: DataFrame, scratch: Scratch) -> None:
+    def merge(changed_files: DataFrame, draft: Store, scratch: Scratch) -> None:
         changed = scratch.materialize(changed_files)
         dates = dates_of(changed)
-        store.write(upserting(FILE_ARRIVALS, changed, dates))
-        files = store.read(FILE_ARRIVALS, dates).where(on_dates(dates))
+        draft.write(upserting(FILE_ARRIVALS, changed, dates))
+        files = draft.read(FILE_ARRIVALS, dates).where(on_dates(dates))
         windows = aggregate(files, _WINDOW, "count(*) AS file_count", *sums(_LINE_COUNTS))
-        store.write(replacing_dates(ARRIVAL_WINDOWS, windows, dates))
+        draft.write(replacing_dates(ARRIVAL_WINDOWS, windows, dates))
 
     return start_merging(per_file, store, run, merge)
 
@@ -118,16 +118,16 @@ def stream_restatement_alerts(
     Alerts are added by key, so neither a repeated line nor a repeated batch raises one twice.
     """
 
-    def merge(lines: DataFrame, scratch: Scratch) -> None:
+    def merge(lines: DataFrame, draft: Store, scratch: Scratch) -> None:
         costs = lines.withColumnRenamed("cost", "new_cost")
         arrived = scratch.materialize(aggregate(costs, RESTATEMENT_ALERTS.key, "min(arrived_at) AS arrived_at"))
         dates = dates_of(arrived)
-        stored = store.read(DSP.raw, dates).selectExpr(*DSP.key, "cost AS stored_cost")
+        stored = draft.read(DSP.raw, dates).selectExpr(*DSP.key, "cost AS stored_cost")
         alerts = arrived.join(stored, list(DSP.key)).where(
             f"abs(new_cost - stored_cost) > greatest({min_amount}D, {min_share}D * abs(stored_cost))"
         )
         earliest = {"arrived_at": "least(old.arrived_at, new.arrived_at)"}
-        store.write(upserting(RESTATEMENT_ALERTS, alerts, dates, earliest))
+        draft.write(upserting(RESTATEMENT_ALERTS, alerts, dates, earliest))
 
     return start_merging(valid_lines(platform_lines, DSP), store, run, merge)
 
@@ -135,14 +135,14 @@ def stream_restatement_alerts(
 def stream_feed_readiness(lines: Mapping[Feed, DataFrame], store: Store, run: Run) -> StreamingQuery:
     """Maintain ``FEED_READINESS``: per day and labels, since when both feeds are in, or which one is awaited."""
 
-    def merge(both_feeds: DataFrame, scratch: Scratch) -> None:
+    def merge(both_feeds: DataFrame, draft: Store, scratch: Scratch) -> None:
         keys = scratch.materialize(aggregate(both_feeds, ["feed", *DCM.key], "min(arrived_at) AS arrived_at"))
-        sightings = label_facts(keys, Rulebook.load(store.read(RULES))).selectExpr(
+        sightings = label_facts(keys, Rulebook.load(draft.read(RULES))).selectExpr(
             *PAIRING_KEY,
             f"IF(feed = '{DCM.name}', arrived_at, NULL) AS ad_first_seen",
             f"IF(feed = '{DSP.name}', arrived_at, NULL) AS dsp_first_seen",
         )
-        store.write(Rewrite(FEED_READINESS, lambda stored: _readiness(stack([stored, sightings])), dates_of(keys)))
+        draft.write(Rewrite(FEED_READINESS, lambda stored: _readiness(stack([stored, sightings])), dates_of(keys)))
 
     return start_merging(for_both_feeds(lambda feed: valid_lines(lines[feed], feed)), store, run, merge)
 

@@ -7,12 +7,14 @@ import pytest
 
 from spendloom.model import DSP, RULES, STORED_TABLES
 from spendloom.operators.constraints import ConstraintError, check_constraints
+from spendloom.operators.upsert import stamp
 from spendloom.plans.maintenance import import_tables
 from spendloom.plans.writes import replacing_dates, upserting
 from spendloom.sources.local_rows import no_rows
 from spendloom.sources.scratch import Scratch
-from spendloom.sources.store import ConcurrentWriteError, Store, replacement
-from tests.builders import day, facts, rule, set_rules
+from spendloom.sources.store import Store, replacement
+from spendloom.sources.store_index import ConcurrentWriteError
+from tests.builders import at, day, facts, rule, set_rules
 from tests.compare import assert_rows
 
 
@@ -62,13 +64,16 @@ def test_attached_data_stands_for_the_days_not_written_since(spark, store, tmp_p
     store.write(replacing_dates(DSP.raw, spend(spark, (2, 20.0)), [day(2), day(3)]))
     assert_rows(costs(store.read(DSP.raw)), [(1, 1.0), (2, 20.0)])
     assert [folder.name for folder in tmp_path.rglob("period=*")] == ["period=2026-01-02"]
+    with pytest.raises(ValueError, match="already has contents"):
+        store.attach({DSP.raw: str(tmp_path / "export")})
 
 
 def test_a_job_that_stops_midway_publishes_nothing(spark, store):
     store.write(replacement(DSP.raw, spend(spark, (1, 1.0))))
-    with pytest.raises(KeyboardInterrupt), store.atomically():
-        store.write(replacement(DSP.raw, spend(spark, (1, 9.0))))
-        assert_rows(costs(store.read(DSP.raw)), [(1, 9.0)])
+    with pytest.raises(KeyboardInterrupt), store.atomically() as draft:
+        draft.write(replacement(DSP.raw, spend(spark, (1, 9.0))))
+        assert_rows(costs(draft.read(DSP.raw)), [(1, 9.0)])
+        assert_rows(costs(store.read(DSP.raw)), [(1, 1.0)])
         raise KeyboardInterrupt
     assert_rows(costs(store.read(DSP.raw)), [(1, 1.0)])
 
@@ -79,12 +84,27 @@ def test_rows_outside_the_declared_dates_cannot_replace_a_stored_day(spark, stor
         store.write(upserting(DSP.raw, spend(spark, (1, 9.0)), [day(2)]))
 
 
-def test_the_slower_of_two_writers_fails(spark, tmp_path):
-    slower, faster = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
-    with pytest.raises(ConcurrentWriteError), slower.atomically():
+def test_the_slower_of_two_writers_to_one_table_fails(store):
+    with pytest.raises(ConcurrentWriteError), store.atomically() as slower:
         set_rules(slower, rule(1, "slow"))
-        set_rules(faster, rule(1, "fast"))
-    assert_rows(slower.read(RULES).select("pattern"), [("fast",)])
+        set_rules(store, rule(1, "fast"))
+    assert_rows(store.read(RULES).select("pattern"), [("fast",)])
+
+
+def test_writers_to_different_tables_both_succeed(spark, store):
+    with store.atomically() as slower:
+        set_rules(slower, rule(1, "slow"))
+        store.write(replacement(DSP.raw, spend(spark, (1, 1.0))))
+    assert store.table_names() == [RULES.name, DSP.raw.name]
+
+
+def test_a_huge_day_is_written_by_several_tasks(spark, store, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"})
+    one_day = spark.range(0, 40_000, 1, 8).selectExpr(
+        "DATE '2026-01-01' AS date", "id AS campaign_id", "'x' AS campaign", *(f"id AS {name}" for name in DSP.metrics)
+    )
+    store.write(replacement(DSP.raw, stamp(one_day, at(1))))
+    assert len(store.read(DSP.raw).inputFiles()) > 4
 
 
 def test_an_import_keeps_what_is_stored(spark, store):
