@@ -5,16 +5,16 @@ Most checks total the facts per name first and label only the totals, so nothing
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from spendloom.functions.patterns import name_tokens, plain_name
+from spendloom.functions.patterns import name_tokens, plain_name, regex_match
 from spendloom.functions.sql import array_literal, evaluated_once, listed, literal, share, struct
-from spendloom.model import LABELS
-from spendloom.operators.labels import is_identified, label_facts, label_names, name_totals
+from spendloom.model import LABELS, MATCH_FIELDS
+from spendloom.operators.labels import fill_default_labels, is_identified, label_facts, label_names, name_totals
 from spendloom.operators.relational import aggregate, stack, sums
-from spendloom.operators.rulebook import FIRST_MATCH, GREATEST_LABEL, Rulebook, Strategy
+from spendloom.operators.rulebook import FIRST_MATCH, GREATEST_LABEL, Rulebook, Strategy, match_text
 
 # What the underscore-separated pieces of each kind of name stand for, by convention.
 NAMING_CONVENTION = {
@@ -96,6 +96,42 @@ def misspelled_brand_tokens(
     )
 
 
+def try_pattern(facts: DataFrame, rulebook: Rulebook, pattern: str, fields: Collection[str]) -> DataFrame:
+    """The names that a draft rule would match at a load, with the text that it sees and their labels today."""
+    names = name_totals(facts)
+    hits = names.selectExpr("*", evaluated_once(f"{match_text(fields, FIRST_MATCH, names.columns)} AS match_text"))
+    labelled = label_names(hits.where(regex_match("match_text", pattern)), rulebook)
+    return labelled.selectExpr(*hits.columns, *LABELS)
+
+
+def differing_match_texts(facts: DataFrame, rulebook: Rulebook) -> DataFrame:
+    """Per name and combination of ``fields`` that rules use, the texts that a load and a reset see, if they differ."""
+    names = name_totals(facts)
+    texts = [
+        struct(
+            f"'{'+'.join(name for name in MATCH_FIELDS if name in fields)}' AS fields",
+            f"{match_text(fields, FIRST_MATCH, names.columns)} AS load_text",
+            f"{match_text(fields, GREATEST_LABEL, names.columns)} AS reset_text",
+        )
+        for fields in dict.fromkeys([frozenset(), *(rule.fields for rule in rulebook.rules)])
+    ]
+    return names.selectExpr("*", f"inline(array({listed(*texts)}))").where("load_text != reset_text")
+
+
+def blank_labels(classified: DataFrame) -> DataFrame:
+    """The rows with an empty label or a reset's spelling of a default, showing a load's default in its place.
+
+    Such rows mean "unidentified" but do not pair with the rows that a load leaves unidentified.
+    """
+    stand_ins = {kind: listed("''", literal(GREATEST_LABEL.defaults[kind])) for kind in LABELS}
+    emptied = classified.selectExpr(
+        f"* EXCEPT ({listed(*LABELS)})",
+        f"{struct(*LABELS)} AS stored",
+        *(f"IF({kind} IN ({stand_ins[kind]}), NULL, {kind}) AS {kind}" for kind in LABELS),
+    )
+    return fill_default_labels(emptied, FIRST_MATCH).where(f"{struct(*LABELS)} != stored").drop("stored")
+
+
 def label_variants(classified: DataFrame) -> DataFrame:
     """Stored labels that differ from a more common one only in case or spaces, and so keep rows from pairing."""
     combinations = aggregate(classified, LABELS, "count(*) AS fact_rows")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from spendloom.functions.sql import literal
 from spendloom.model import STORED_TABLES, Table
-from spendloom.operators.relational import stack
+from spendloom.operators.relational import aggregate, stack
 from spendloom.sources.store import Store
 
 
@@ -27,3 +27,15 @@ def table_profiles(store: Store, tables: Iterable[Table] = STORED_TABLES) -> Dat
         )
 
     return stack(map(profile, tables))
+
+
+def day_profiles(facts: DataFrame) -> DataFrame:
+    """Per day of a stored table: its rows, how many were written more than once, and its first and last write."""
+    return aggregate(
+        facts,
+        ["date"],
+        "count(*) AS row_count",
+        "count_if(updated_at > created_at) AS rewritten_rows",
+        "min(created_at) AS first_written",
+        "max(updated_at) AS last_written",
+    )

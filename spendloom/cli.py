@@ -21,11 +21,12 @@ from spendloom.plans import ingest, maintenance, reporting
 from spendloom.queries import analytics, deliveries, learning, report, rules
 from spendloom.queries import store as store_queries
 from spendloom.session import build_session
+from spendloom.sources.database import Database
 from spendloom.sources.exports import Export
 from spendloom.sources.landing import LandingFolder
 from spendloom.sources.store import Store
-from spendloom.streaming import files, tasks
-from spendloom.streaming.batches import Run, keep_running
+from spendloom.streaming import files, monitors, tasks
+from spendloom.streaming.batches import Run, keep_running, stream_table
 
 QUERIES = {
     name: query
@@ -33,6 +34,12 @@ QUERIES = {
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if query.__module__ == module.__name__ and not name.startswith("_")
 }
+MONITORS = {
+    monitors.BRAND_SPEND.name: monitors.stream_brand_spend,
+    monitors.ARRIVAL_WINDOWS.name: monitors.stream_arrival_windows,
+    monitors.RESTATEMENT_ALERTS.name: monitors.stream_restatement_alerts,
+    monitors.FEED_READINESS.name: monitors.stream_feed_readiness,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -55,7 +62,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     init = command("init", _init, "store")
     init.add_argument("--grain", choices=["day", "month"], default="day")
-    init.add_argument("--import-from", metavar="FOLDER", help="an export with the six tables")
+    init.add_argument("--import-from", metavar="SOURCE", help="an export folder or a JDBC URL with the six tables")
 
     load = command("load", _load, "landing", "store", stamps_rows=True)
     load.add_argument("feed", choices=["dcm", "dsp", "all"], help="'all' also updates the report")
@@ -73,6 +80,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("repair", _repair, "store", stamps_rows=True)
     command("status", _status, "store")
+    show = command("show", _show, "store")
+    show.add_argument("table", help="such as dcm_rejected or rule_log")
+    show.add_argument("--where", default="true", metavar="CONDITION", help="a Spark SQL condition")
     command("superseded", _superseded, "store")
     command("rules", _rules, "store").add_argument("--changes", metavar="FILE", help="JSON lines to apply first")
 
@@ -89,7 +99,9 @@ def build_parser() -> argparse.ArgumentParser:
     command("send", _send, "queue").add_argument("task", help="dcm, dsp, dsp.<provider> or report")
     operate = command("operate", _operate, "queue", "landing", "store", "checkpoint")
     watch = command("watch", _watch, "landing", "store", "checkpoint")
-    for streaming in (operate, watch):
+    monitor = command("monitor", _monitor, "lines", "store", "checkpoint")
+    monitor.add_argument("table", choices=MONITORS)
+    for streaming in (operate, watch, monitor):
         streaming.add_argument("--every", metavar="INTERVAL", help="such as '1 minute'; by default, catch up and end")
         streaming.add_argument("--restarts", type=int, default=3, help="how often to resume after a failure")
         streaming.add_argument("--delay", type=float, default=30, help="seconds to wait before resuming")
@@ -104,9 +116,9 @@ def _init(spark: SparkSession, options: Namespace) -> None:
     """Create the stored tables that are absent."""
     store = Store(spark, options.store, options.grain)
     store.create_tables()
-    if options.import_from:
-        export = Export(spark, options.import_from)
-        maintenance.import_tables(store, {table: export.read(table) for table in STORED_TABLES})
+    if origin := options.import_from:
+        source = Database(spark, origin) if origin.startswith("jdbc:") else Export(spark, origin)
+        maintenance.import_tables(store, {table: source.read(table) for table in STORED_TABLES})
 
 
 def _load(spark: SparkSession, options: Namespace) -> None:
@@ -153,6 +165,11 @@ def _status(spark: SparkSession, options: Namespace) -> None:
     _print(table_profiles(Store(spark, options.store)))
 
 
+def _show(spark: SparkSession, options: Namespace) -> None:
+    """Print the rows of any stored table."""
+    _print(Store(spark, options.store).read_named(options.table).where(options.where))
+
+
 def _superseded(spark: SparkSession, options: Namespace) -> None:
     """Print the data folders that no table uses any longer."""
     for folder in Store(spark, options.store).superseded_folders():
@@ -196,6 +213,12 @@ def _watch(spark: SparkSession, options: Namespace) -> None:
     _stream(partial(files.stream_report, folders, Store(spark, options.store)), options)
 
 
+def _monitor(spark: SparkSession, options: Namespace) -> None:
+    """Keep a live table current as Parquet files of delivered lines arrive in the subfolders dcm and dsp."""
+    lines = {feed: stream_table(spark, f"{options.lines}/{feed.name}", feed.lines) for feed in FEEDS}
+    _stream(partial(MONITORS[options.table], lines, Store(spark, options.store)), options)
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query on an export."""
     result = QUERIES[options.name](spark, options.data)

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.audits import labels as label_audits
 from spendloom.audits import rules as rule_audits
-from spendloom.model import DCM, DSP, LABELS, RULE_CHANGES, RULES
+from spendloom.model import DCM, DSP, LABELS, MATCH_FIELDS, RULE_CHANGES, RULES
 from spendloom.operators import rule_edits
 from spendloom.operators.labels import label_facts, matching_rules, name_totals, resolve_labels
+from spendloom.operators.lines import valid_lines
+from spendloom.operators.relational import for_both_feeds
 from spendloom.operators.rulebook import FIRST_MATCH, GREATEST_LABEL, Rulebook
 from spendloom.plans.maintenance import change_rules
 from spendloom.sources.exports import Export
+from spendloom.sources.scratch import Scratch
 
 
 def apply_rule_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +33,18 @@ def validate_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_edits.validate_rules(export.read(RULES), export.read(RULE_CHANGES))
 
 
+def compose_match_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names whose fields a load and a reset join into different texts, so that a rule may match only one."""
+    return label_audits.differing_match_texts(*_facts_and_rules(spark, data_dir))
+
+
+def regex_match(
+    spark: SparkSession, data_dir: str, pattern: str = "[_-]v[0-9]+([_ -]|$)", fields: Collection[str] = ("campaign",)
+) -> DataFrame:
+    """Try a pattern out on the stored names before saving it as a rule. The default finds relaunched campaigns."""
+    return label_audits.try_pattern(*_facts_and_rules(spark, data_dir), pattern, fields)
+
+
 def match_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored fact with every rule that matches it at a reset, to explain where labels come from."""
     matches = matching_rules(*_facts_and_rules(spark, data_dir), GREATEST_LABEL)
@@ -51,6 +68,19 @@ def resolve_max_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_labels(rulebook.match(name_totals(facts), GREATEST_LABEL), GREATEST_LABEL)
 
 
+def attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that each valid delivered line would get, before it is loaded."""
+    export = Export(spark, data_dir)
+    lines = for_both_feeds(lambda feed: valid_lines(export.read(feed.lines), feed))
+    names = Scratch(spark).materialize(lines.selectExpr("feed", "file_name", "line_no", *MATCH_FIELDS))
+    return label_facts(names, Rulebook.load(export.read(RULES))).selectExpr("feed", "file_name", "line_no", *LABELS)
+
+
+def default_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classified rows that mean "unidentified" in another spelling, with a load's defaults filled in."""
+    return label_audits.blank_labels(Export(spark, data_dir).classified_facts()).selectExpr("feed", "id", *LABELS)
+
+
 def classifier_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels that a reset would change although no rule changed."""
     return label_audits.classifier_disagreement(*_facts_and_rules(spark, data_dir))

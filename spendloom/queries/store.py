@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendloom.audits.store import table_profiles
+from spendloom.audits.store import day_profiles, table_profiles
 from spendloom.functions.sql import literal
-from spendloom.model import AD_METRICS, DCM, DSP, DSP_METRICS, LABELS, REPORT, STORED_TABLES, Table
+from spendloom.model import AD_METRICS, DCM, DSP, DSP_METRICS, FEEDS, LABELS, REPORT, STORED_TABLES, Table
 from spendloom.operators.constraints import check_constraints
-from spendloom.operators.deliveries import BY_NAME, check_files, last_delivered
+from spendloom.operators.deliveries import check_files, current_facts
 from spendloom.operators.relational import for_both_feeds, stack
-from spendloom.operators.upsert import change_log
-from spendloom.plans import maintenance, reporting, restate, strict_ingest
+from spendloom.operators.upsert import change_log, stamp, upsert
+from spendloom.plans import ingest, maintenance, reporting, restate, strict_ingest
 from spendloom.queries import TRIAL_RUN_TIME
 from spendloom.sources.database import Database
 from spendloom.sources.exports import Export
@@ -34,12 +33,27 @@ def initialize_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return when_new.join(table_profiles(store), "table_name")
 
 
+def store_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import both raw tables into a new store and read back what it holds for each day."""
+    export = Export(spark, data_dir)
+    store = export.trial_store(tables=())
+    maintenance.import_tables(store, {feed.raw: export.read(feed.raw) for feed in FEEDS}, allow_repeated_keys=True)
+    return for_both_feeds(lambda feed: day_profiles(store.read(feed.raw)))
+
+
 def conform_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every constraint of the six stored tables, with the number of rows that break it."""
     export = Export(spark, data_dir)
     return stack(check_constraints(export.read(table), table) for table in STORED_TABLES)
 
 
+def stamp_audit_columns(spark: SparkSession, data_dir: str, run_time: datetime = TRIAL_RUN_TIME) -> DataFrame:
+    """The audit times that every platform key would have after a load of all sound files. Nothing is stored."""
+    export = Export(spark, data_dir)
+    delivered = current_facts(check_files(export.read(DSP.lines), DSP, Scratch(spark)).sound, DSP)
+    return upsert(export.read(DSP.raw), stamp(delivered, run_time), DSP.raw).drop("id", *DSP.metrics)
+
+
 def upsert_raw(spark: SparkSession, data_dir: str, run_time: datetime = TRIAL_RUN_TIME) -> DataFrame:
     """The change log of merging the ad server's sound files into its raw table."""
     export = Export(spark, data_dir)
@@ -61,6 +75,19 @@ def upsert_report(spark: SparkSession, data_dir: str, run_time: datetime = TRIAL
     return change_log(before, written, REPORT.key, [*AD_METRICS, *DSP_METRICS], tolerance=1e-9)
 
 
+def ingest_dsp(
+    spark: SparkSession, data_dir: str, provider: str | None = None, run_time: datetime = TRIAL_RUN_TIME
+) -> DataFrame:
+    """The platforms' raw table after loading the exported lines of one provider, or by default of all."""
+    export = Export(spark, data_dir)
+    store = export.trial_store()
+    if provider:
+        ingest.ingest_provider(export.landing(), store, run_time, provider)
+    else:
+        ingest.ingest_all_providers(export.landing(), store, run_time)
+    return store.read(DSP.raw).drop("id")
+
+
 def ingest_all_or_nothing(spark: SparkSession, data_dir: str, run_time: datetime = TRIAL_RUN_TIME) -> DataFrame:
     """Each worker's outcome of a strict load into a new store, where one bad file stops its worker."""
     export = Export(spark, data_dir)
@@ -104,12 +131,11 @@ def prune_superseded_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def jdbc_table_io(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """The platform facts as a SQL database holds them after the sound deliveries were merged in.
 
-    Without a ``database``, an in-memory Derby inside this process stands in. Only local mode can reach that one.
+    Without a ``database``, one inside this process stands in, which works only in local mode.
     """
     export = Export(spark, data_dir)
-    database = database or Database(spark, f"jdbc:derby:memory:trial_{uuid.uuid4().hex};create=true")
+    database = database or Database.in_process(spark)
     database.replace(PLATFORM_FACTS, export.read(DSP.raw))
     with Scratch(spark) as scratch:
-        files = check_files(export.read(DSP.lines), DSP, scratch)
-        database.upsert(PLATFORM_FACTS, last_delivered(files.sound, DSP, BY_NAME))
+        database.upsert(PLATFORM_FACTS, current_facts(check_files(export.read(DSP.lines), DSP, scratch).sound, DSP))
     return database.read(PLATFORM_FACTS)

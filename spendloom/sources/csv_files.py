@@ -59,7 +59,7 @@ def parse_feed_files(text: DataFrame, feed: Feed, scratch: Scratch) -> FeedScan:
     if any_needs_order is None:
         records = _records(text).where(f"record != {_usual_header(feed)}")
         lines = records.selectExpr("file_name", "arrived_at", f"inline(array({_declared_cells(feed)}))")
-        return FeedScan(lines, no_rows(scratch.spark, feed.rejected))
+        return FeedScan(lines, no_rows(scratch.spark, feed.rejected.schema))
 
     records, faults = [_single_line_records(text, layouts, feed)], [_lacking_columns(layouts.where("NOT needs_order"))]
     if any_needs_order:

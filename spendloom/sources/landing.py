@@ -65,4 +65,4 @@ class LandingTables:
         return self.inventory
 
     def scan(self, feed: Feed, selection: Selection, scratch: Scratch) -> FeedScan:
-        return FeedScan(selection(self.lines[feed]), no_rows(scratch.spark, feed.rejected))
+        return FeedScan(selection(self.lines[feed]), no_rows(scratch.spark, feed.rejected.schema))

@@ -7,7 +7,6 @@ from collections.abc import Iterable, Mapping
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from spendloom.functions.sql import listed
 from spendloom.model import Table
 
 _ARROW_TYPES = {
@@ -20,9 +19,9 @@ _ARROW_TYPES = {
 }
 
 
-def no_rows(spark: SparkSession, table: Table) -> DataFrame:
-    nulls = (f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in table.columns.items())
-    return spark.sql(f"SELECT {listed(*nulls)} WHERE false")
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so that it drops the joins with it."""
+    return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
 
 
 def local_rows(spark: SparkSession, table: Table, rows: Iterable[Mapping[str, object]]) -> DataFrame:

@@ -84,16 +84,23 @@ class Store:
         """A table, or only the whole periods that hold ``dates``. A table without data reads as empty."""
         entry = self._entry(table)
         if dates is None:
-            return self._scan(table, entry, entry.folders)
+            return self._scan(entry, entry.folders)
         periods = set(map(self._period, dates))
         needed = entry._replace(attached=None) if periods <= entry.folders.keys() else entry
-        return self._scan(table, needed, periods).where(self._in_periods(periods))
+        return self._scan(needed, periods).where(self._in_periods(periods))
+
+    def read_named(self, name: str) -> DataFrame:
+        """Any table of the store, under the schema that it was written with."""
+        entries = self._entries()
+        if name not in entries:
+            raise ValueError(f"the store has no table {name!r}, only {sorted(entries)}")
+        return self._scan(entries[name], entries[name].folders)
 
     def read_between(self, table: Table, start: date | None, end: date | None) -> DataFrame:
         """The rows of an inclusive date range, of which either bound may be open."""
         entry, start, end = self._entry(table), start or date.min, end or date.max
         periods = [period for period in entry.folders if self._period(start) <= period <= self._period(end)]
-        return self._scan(table, entry, periods).where(f"date >= {literal(start)} AND date <= {literal(end)}")
+        return self._scan(entry, periods).where(f"date >= {literal(start)} AND date <= {literal(end)}")
 
     def write(self, *rewrites: Rewrite) -> None:
         """Rewrite different tables side by side. They become visible together or not at all."""
@@ -133,15 +140,15 @@ class Store:
     def _entry(self, table: Table) -> Entry:
         return self._entries().get(table.name, Entry(table.schema, folders={}))
 
-    def _scan(self, table: Table, entry: Entry, periods: Iterable[str]) -> DataFrame:
+    def _scan(self, entry: Entry, periods: Iterable[str]) -> DataFrame:
         def parquet(*paths: str) -> DataFrame:
-            return self.spark.read.schema(table.schema).parquet(*map(escape_glob, paths))
+            return self.spark.read.schema(entry.schema).parquet(*map(escape_glob, paths))
 
         paths = [self._root / folder for period in sorted(periods) if (folder := entry.folders.get(period))]
         parts = [parquet(*paths)] if paths else []
         if entry.attached:
             parts.append(parquet(entry.attached).where(f"NOT ({self._in_periods(entry.folders)})"))
-        return stack(parts) if parts else no_rows(self.spark, table)
+        return stack(parts) if parts else no_rows(self.spark, entry.schema)
 
     def _rewrite(self, rewrite: Rewrite) -> None:
         table, change, dates = rewrite

@@ -1,4 +1,4 @@
-"""Live tables over streams of delivered lines, each in the shape of ``Feed.lines``.
+"""Live tables over streams of delivered lines, one per feed in the shape of ``Feed.lines``.
 
 These check single lines and never wait for a whole file, so they show what has been sent, loaded or not.
 """
@@ -48,11 +48,11 @@ FEED_READINESS = Table(
 )
 
 
-def stream_brand_spend(platform_lines: DataFrame, store: Store, run: Run) -> StreamingQuery:
+def stream_brand_spend(lines: Mapping[Feed, DataFrame], store: Store, run: Run) -> StreamingQuery:
     """Maintain ``BRAND_SPEND``. Only a key's latest line counts, so a restatement withdraws what it replaces."""
 
-    def merge(lines: DataFrame, draft: Store, scratch: Scratch) -> None:
-        arrived = scratch.materialize(last_delivered(lines, DSP, _LINE_ORDER))
+    def merge(batch: DataFrame, draft: Store, scratch: Scratch) -> None:
+        arrived = scratch.materialize(last_delivered(batch, DSP, _LINE_ORDER))
         dates = dates_of(arrived)
         draft.write(
             Rewrite(
@@ -64,7 +64,7 @@ def stream_brand_spend(platform_lines: DataFrame, store: Store, run: Run) -> Str
         totals = aggregate(labelled, BRAND_SPEND.key, "count(*) AS key_count", *sums(DSP.metrics))
         draft.write(replacing_dates(BRAND_SPEND, totals, dates))
 
-    return start_merging(valid_lines(platform_lines, DSP), store, run, merge)
+    return start_merging(valid_lines(lines[DSP], DSP), store, run, merge)
 
 
 def stream_arrival_windows(
@@ -111,15 +111,15 @@ def stream_arrival_windows(
 
 
 def stream_restatement_alerts(
-    platform_lines: DataFrame, store: Store, run: Run, min_amount: float = 1.0, min_share: float = 0.1
+    lines: Mapping[Feed, DataFrame], store: Store, run: Run, min_amount: float = 1.0, min_share: float = 0.1
 ) -> StreamingQuery:
     """Add a row to ``RESTATEMENT_ALERTS`` when a line moves a stored cost by more than both thresholds.
 
     Alerts are added by key, so neither a repeated line nor a repeated batch raises one twice.
     """
 
-    def merge(lines: DataFrame, draft: Store, scratch: Scratch) -> None:
-        costs = lines.withColumnRenamed("cost", "new_cost")
+    def merge(batch: DataFrame, draft: Store, scratch: Scratch) -> None:
+        costs = batch.withColumnRenamed("cost", "new_cost")
         arrived = scratch.materialize(aggregate(costs, RESTATEMENT_ALERTS.key, "min(arrived_at) AS arrived_at"))
         dates = dates_of(arrived)
         stored = draft.read(DSP.raw, dates).selectExpr(*DSP.key, "cost AS stored_cost")
@@ -129,7 +129,7 @@ def stream_restatement_alerts(
         earliest = {"arrived_at": "least(old.arrived_at, new.arrived_at)"}
         draft.write(upserting(RESTATEMENT_ALERTS, alerts, dates, earliest))
 
-    return start_merging(valid_lines(platform_lines, DSP), store, run, merge)
+    return start_merging(valid_lines(lines[DSP], DSP), store, run, merge)
 
 
 def stream_feed_readiness(lines: Mapping[Feed, DataFrame], store: Store, run: Run) -> StreamingQuery:

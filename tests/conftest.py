@@ -17,9 +17,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             # Tests run many short jobs, for which the JVM's optimizing compiler costs more than it gains.
-            "spark.driver.extraJavaOptions": (
-                f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Dderby.system.home={home}"
-            ),
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC, to catch any result that depends on the session's time zone.
             "spark.sql.session.timeZone": "Pacific/Auckland",

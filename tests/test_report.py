@@ -75,7 +75,7 @@ def test_a_missing_counterpart_can_fail_the_job(sides):
 
 
 def test_an_empty_report_is_behind_on_everything(spark, sides):
-    assert_rows(freshness(no_rows(spark, REPORT), *sides), [("fail", None, 3, 3, 2)])
+    assert_rows(freshness(no_rows(spark, REPORT.schema), *sides), [("fail", None, 3, 3, 2)])
 
 
 def test_json_objects_have_all_fields(sides, tmp_path):
@@ -111,7 +111,7 @@ def test_all_ways_to_reach_a_page_agree(spark, tiny_data):
     assert_rows(page_of(report, Page("dsp_campaign", True, "last", 7)), from_the_top)
     assert_rows(page_of(report, Page("dsp_campaign", True, last_number, 7), max_top_rows=0), from_the_top)
     assert_rows(page_of(report, Page(number=last_number + 1, size=7)), [])
-    assert_rows(page_of(no_rows(spark, REPORT), Page(number="last")), [])
+    assert_rows(page_of(no_rows(spark, REPORT.schema), Page(number="last")), [])
 
 
 @pytest.mark.parametrize("request_", [{"sort_by": "id; DROP"}, {"number": 0}, {"size": 0}])

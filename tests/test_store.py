@@ -39,7 +39,7 @@ def test_a_write_leaves_other_days_and_earlier_readers_alone(spark, store):
     store.write(replacement(DSP.raw, spend(spark, (1, 1.0), (2, 2.0), (3, 3.0))))
     earlier = store.read(DSP.raw)
     store.write(upserting(DSP.raw, spend(spark, (2, 20.0), (4, 40.0)), [day(2), day(4)]))
-    store.write(replacing_dates(DSP.raw, no_rows(spark, DSP.raw), [day(3)]))
+    store.write(replacing_dates(DSP.raw, no_rows(spark, DSP.raw.schema), [day(3)]))
 
     assert_rows(costs(store.read(DSP.raw)), [(1, 1.0), (2, 20.0), (4, 40.0)])
     assert_rows(costs(earlier), [(1, 1.0), (2, 2.0), (3, 3.0)])
