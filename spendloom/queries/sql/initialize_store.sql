@@ -7,6 +7,6 @@ WITH stored AS (
 SELECT
     table_name, 0::BIGINT AS rows_when_new, count(updated_at) AS row_count, count(DISTINCT date) AS date_count,
     min(date) AS first_date, max(date) AS last_date, max(updated_at) AS last_updated
-FROM (SELECT unnest(['dcm_raw', 'dsp_raw', 'dcm_classified', 'dsp_classified', 'report', 'classifications']) AS table_name)
+FROM unnest(['dcm_raw', 'dsp_raw', 'dcm_classified', 'dsp_classified', 'report', 'classifications']) AS t(table_name)
 LEFT JOIN stored USING (table_name)
 GROUP BY table_name

@@ -1,5 +1,7 @@
 WITH days AS (
-    SELECT campaign_id, date, sum(cost) AS cost, sum(impressions) AS impressions, 1000 * sum(cost) / sum(impressions) AS cpm
+    SELECT
+        campaign_id, date, sum(cost) AS cost, sum(impressions) AS impressions,
+        1000 * sum(cost) / sum(impressions) AS cpm
     FROM dsp_raw
     WHERE campaign_id <> 0
     GROUP BY campaign_id, date

@@ -2,7 +2,8 @@ WITH keys AS (
     SELECT
         date,
         first(cost ORDER BY arrived_at, file_name) AS at_first,
-        last(cost ORDER BY arrived_at, file_name) FILTER (arrived_at <= TIMESTAMPTZ '2026-06-01 00:00:00+00') AS at_close,
+        last(cost ORDER BY arrived_at, file_name)
+            FILTER (arrived_at <= TIMESTAMPTZ '2026-06-01 00:00:00+00') AS at_close,
         last(cost ORDER BY arrived_at, file_name) AS at_last
     FROM {sound_lines}
     WHERE feed = 'dsp'

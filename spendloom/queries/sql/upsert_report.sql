@@ -4,7 +4,8 @@ SELECT
     CASE
         WHEN kept.id IS NULL THEN 'inserted'
         WHEN list_bool_or([
-            (pair[1] IS NULL) <> (pair[2] IS NULL) OR abs(pair[1] - pair[2]) > 1e-9 * greatest(abs(pair[1]), abs(pair[2]))
+            (pair[1] IS NULL) <> (pair[2] IS NULL)
+                OR abs(pair[1] - pair[2]) > 1e-9 * greatest(abs(pair[1]), abs(pair[2]))
             FOR pair IN [
                 [fresh.ad_impressions, kept.ad_impressions], [fresh.dsp_impressions, kept.dsp_impressions],
                 [fresh.ad_clicks, kept.ad_clicks], [fresh.dsp_clicks, kept.dsp_clicks],

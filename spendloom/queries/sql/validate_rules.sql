@@ -9,13 +9,17 @@ WITH entries AS (
         SELECT 'change' AS origin, change_id AS entry_id, * FROM rule_changes WHERE change_type IN ('add', 'edit')
     )
 )
-SELECT origin, entry_id, 'no_pattern' AS problem FROM entries WHERE NOT regexp_matches(coalesce(pattern, ''), '[^\s\pZ]')
+SELECT origin, entry_id, 'no_pattern' AS problem FROM entries
+WHERE NOT regexp_matches(coalesce(pattern, ''), '[^\s\pZ]')
 UNION
-SELECT origin, entry_id, 'pattern_too_long' FROM entries WHERE length(pattern) > 256
+SELECT origin, entry_id, 'pattern_too_long' FROM entries
+WHERE length(pattern) > 256
 UNION
-SELECT origin, entry_id, 'bad_syntax' FROM entries WHERE pattern IS NOT NULL AND try(regexp_matches('', pattern)) IS NULL
+SELECT origin, entry_id, 'bad_syntax' FROM entries
+WHERE pattern IS NOT NULL AND try(regexp_matches('', pattern)) IS NULL
 UNION
-SELECT origin, entry_id, 'label_too_long' FROM entries WHERE greatest(length(brand), length(sub_brand), length(dsp)) > 25
+SELECT origin, entry_id, 'label_too_long' FROM entries
+WHERE greatest(length(brand), length(sub_brand), length(dsp)) > 25
 UNION
 SELECT entry.origin, entry.entry_id, 'duplicate'
 FROM entries AS entry JOIN entries AS rule USING (definition)

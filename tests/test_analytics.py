@@ -101,6 +101,12 @@ def test_new_days_extend_the_stored_sketches(spark, store):
     assert abs(both_days.first().placements - 9000) < 0.03 * 9000
 
 
+def test_price_percentiles_count_credits_and_ties_but_no_row_without_impressions(spark):
+    figures = [(1000.0, -2.0), (1000.0, 3.0), (500.0, 1.5), (0.5, 0.25), (0.0, 9.0), (-1.0, 9.0)]
+    rows = facts(spark, DSP, *((day(9), 1, "x", shown, 1, cost, *COLA) for shown, cost in figures))
+    assert_rows(sketches.cpm_quantiles(rows), [("BidX", day(1), 4, -2.0, 3.0, 500.0, 500.0)])
+
+
 def test_price_percentiles_are_real_prices_near_their_rank(spark, small_data):
     exact = run_sql(
         """
