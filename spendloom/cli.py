@@ -64,6 +64,8 @@ def build_parser() -> argparse.ArgumentParser:
     init.add_argument("--grain", choices=["day", "month"], default="day")
     init.add_argument("--import-from", metavar="SOURCE", help="an export folder or a JDBC URL with the six tables")
 
+    command("check", _check, "landing")
+
     load = command("load", _load, "landing", "store", stamps_rows=True)
     load.add_argument("feed", choices=["dcm", "dsp", "all"], help="'all' also updates the report")
     narrowed = load.add_mutually_exclusive_group()
@@ -121,6 +123,11 @@ def _init(spark: SparkSession, options: Namespace) -> None:
         maintenance.import_tables(store, {table: source.read(table) for table in STORED_TABLES})
 
 
+def _check(spark: SparkSession, options: Namespace) -> None:
+    """Print the files that a load would reject or that no worker reads, without loading anything."""
+    _print(ingest.landing_problems(LandingFolder(spark, options.landing)).orderBy("file_name", "reason"))
+
+
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Validate, label and upsert delivered CSV files."""
     landing, store, run_time = LandingFolder(spark, options.landing), Store(spark, options.store), options.run_time

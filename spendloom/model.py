@@ -117,7 +117,7 @@ class Feed:
 
     @cached_property
     def rejected(self) -> Table:
-        """Files that a load turned down, with the number of lines behind each reason."""
+        """Files whose latest delivery was turned down, with the number of lines behind each reason."""
         return Table(
             f"{self.name}_rejected",
             {"file_name": "string", "reason": "string", "line_count": "bigint", "arrived_at": "timestamp"},

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from spendloom.functions.sql import evaluated_once, listed, literal
+from spendloom.functions.sql import evaluated_once, listed, literal, struct
 from spendloom.model import LABELS, MATCH_FIELDS
 from spendloom.operators.relational import aggregate, join_null_safe, spread
 from spendloom.operators.rulebook import FIRST_MATCH, Rulebook, Strategy, match_text
@@ -65,6 +65,14 @@ def label_facts(facts: DataFrame, rulebook: Rulebook, strategy: Strategy = FIRST
     return join_null_safe(facts, labels, name_columns(facts))
 
 
+def mislabelled_days(classified: DataFrame, rulebook: Rulebook, strategy: Strategy) -> DataFrame:
+    """Every ``date`` within the life of a name that is stored under other labels than the rules now give it."""
+    lives = aggregate(classified, [*name_columns(classified), *LABELS], "min(date) AS first", "max(date) AS last")
+    stored = lives.selectExpr(f"* EXCEPT ({listed(*LABELS)})", f"{struct(*LABELS)} AS stored")
+    outdated = label_names(spread(stored), rulebook, strategy).where(f"{struct(*LABELS)} != stored")
+    return outdated.selectExpr("first", "last").distinct().selectExpr("explode(sequence(first, last)) AS date")
+
+
 def matching_rules(facts: DataFrame, rulebook: Rulebook, strategy: Strategy) -> DataFrame:
     """One row per fact and rule that matches it, with ``rule_id`` and the ``match_text`` that the rule saw."""
     names = name_columns(facts)

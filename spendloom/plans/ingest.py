@@ -12,15 +12,16 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from spendloom.audits.deliveries import file_claims
 from spendloom.functions.sql import literal
 from spendloom.model import AUDIT_COLUMNS, DCM, DSP, RULES, Feed
 from spendloom.operators.deliveries import BY_NAME, CheckedFiles, check_files, last_delivered
 from spendloom.operators.labels import label_facts
-from spendloom.operators.relational import aggregate, dates_of, stack
+from spendloom.operators.relational import aggregate, dates_of, for_both_feeds, stack
 from spendloom.operators.rulebook import Rulebook
 from spendloom.operators.selection import Selection, Workers, names_containing
 from spendloom.plans.reporting import generate_report
-from spendloom.plans.writes import upserting
+from spendloom.plans.writes import recording_verdicts, upserting
 from spendloom.session import map_concurrently
 from spendloom.sources.csv_files import FeedScan
 from spendloom.sources.landing import Landing
@@ -87,6 +88,20 @@ def run_loads(landing: Landing, store: Store, loads: Sequence[Load], *, strict:
         map_concurrently(store.spark, lambda own: _load_feed(landing, draft, own, rulebook, strict), loads_by_feed)
 
 
+def landing_problems(landing: Landing) -> DataFrame:
+    """A dry run of all loads: the files that would be rejected, that no worker reads or that are empty."""
+    listing = landing.listing()
+    scratch = Scratch(listing.sparkSession)
+    selections = {DCM: names_containing(DCM.name), DSP: Workers.providers(listing).select}
+    rejected = for_both_feeds(
+        lambda feed: check_scan(landing.scan(feed, selections[feed], scratch), feed, scratch).rejected,
+        concurrently_in=scratch.spark,
+    )
+    unclaimed = file_claims(listing).where("status = 'unclaimed'").selectExpr("file_name", "status AS reason")
+    empty = listing.where("size_bytes = 0").selectExpr("file_name", "'empty' AS reason")
+    return stack([rejected, unclaimed, empty])
+
+
 def scan_files(landing: Landing, feed: Feed, selection: Selection, store: Store) -> DataFrame:
     """The lines of the selected files, unchecked. Files that lack a column are recorded in ``feed.rejected``."""
     lines, unreadable = landing.scan(feed, selection, Scratch(store.spark))
@@ -113,7 +128,7 @@ def _load_feed(landing: Landing, store: Store, loads: Sequence[Load], rulebook:
         store.write(
             upserting(feed.raw, facts, dates),
             upserting(feed.classified, label_facts(facts, rulebook), dates),
-            upserting(feed.rejected, files.rejected),
+            recording_verdicts(feed, files),
         )
 
 

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from spendloom.functions.times import on_dates
 from spendloom.model import DCM, DSP, FEEDS, REPORT, RULES, Feed
 from spendloom.operators.browse import DateRange
-from spendloom.operators.labels import label_facts
+from spendloom.operators.labels import label_facts, mislabelled_days
 from spendloom.operators.relational import dates_of, for_both_feeds, stack
 from spendloom.operators.report import report_rows
 from spendloom.operators.rulebook import GREATEST_LABEL, Rulebook, Strategy
 from spendloom.operators.upsert import last_update, stamp, updated_since, upsert
+from spendloom.plans.writes import replacing_dates
 from spendloom.sources.json_files import write_report_json
 from spendloom.sources.store import Rewrite, Store, replacement
 
@@ -53,6 +54,17 @@ def relabel(store: Store, feeds: Iterable[Feed], run_time: datetime, strategy: S
         draft.write(*(replacement(feed.classified, stamp(facts, run_time)) for feed, facts in labelled.items()))
 
 
+def relabel_changed_days(
+    store: Store, feed: Feed, run_time: datetime, strategy: Strategy = GREATEST_LABEL
+) -> list[date]:
+    """Like ``relabel``, but only for the days on which some stored label is no longer right; return those days."""
+    rulebook = Rulebook.load(store.read(RULES))
+    dates = dates_of(mislabelled_days(store.read(feed.classified), rulebook, strategy))
+    labelled = label_facts(store.read(feed.raw, dates).where(on_dates(dates)), rulebook, strategy)
+    store.write(replacing_dates(feed.classified, stamp(labelled, run_time), dates))
+    return dates
+
+
 def reclassify_all(store: Store, run_time: datetime, strategy: Strategy = GREATEST_LABEL) -> None:
     """The reset: rebuild both classified tables and the report from the raw tables and today's rules.
 

@@ -1,4 +1,4 @@
-"""The two ways in which jobs change part of a stored table."""
+"""The ways in which jobs change part of a stored table."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from spendloom.functions.times import on_dates
-from spendloom.model import Table
+from spendloom.model import Feed, Table
+from spendloom.operators.deliveries import CheckedFiles
 from spendloom.operators.relational import stack
 from spendloom.operators.upsert import upsert
 from spendloom.sources.store import Rewrite
@@ -24,3 +25,9 @@ def upserting(
 def replacing_dates(table: Table, rows: DataFrame, dates: Collection[date]) -> Rewrite:
     """Make ``rows`` the only ones that the table has on ``dates``."""
     return Rewrite(table, lambda stored: stack([stored.where(f"NOT {on_dates(dates)}"), rows]), dates)
+
+
+def recording_verdicts(feed: Feed, files: CheckedFiles) -> Rewrite:
+    """Update ``feed.rejected`` for the files just checked, so that one delivered again in good order drops out."""
+    checked = stack(rows.selectExpr("file_name") for rows in files).distinct()
+    return Rewrite(feed.rejected, lambda known: stack([known.join(checked, "file_name", "left_anti"), files.rejected]))

@@ -26,6 +26,20 @@ def test_from_delivered_files_to_a_dashboard_page(spark, tmp_path, capsys):
     assert (row["row_no"], row["brand"], row["ad_clicks"], row["dsp_cost"], row["rows_found"]) == (1, "Fizz", 7, 5.0, 1)
 
 
+def test_check_names_the_files_that_would_not_load(spark, tmp_path, capsys):
+    deliver(tmp_path, "dcm.csv", DCM_HEADER, "2026-01-01,1,fizz,11,video,many,3,9")
+    deliver(tmp_path, "bidx.csv", DSP_HEADER, "2026-01-01,9,fizz_buy,140,6,2.5")
+    deliver(tmp_path, "bidx.2.csv")
+    deliver(tmp_path, "DCM_late.csv", DCM_HEADER)
+    main(["check", "--landing", str(tmp_path)])
+    problems = map(json.loads, capsys.readouterr().out.splitlines())
+    assert {each["file_name"]: each["reason"] for each in problems} == {
+        "DCM_late.csv": "unclaimed",
+        "bidx.2.csv": "empty",
+        "dcm.csv": "bad_number in impressions",
+    }
+
+
 def test_a_query_can_be_written_to_parquet(spark, tiny_data, tmp_path):
     main(["query", "discover_providers", "--data", tiny_data, "--out", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).columns == ["provider", "file_count", "size_bytes"]

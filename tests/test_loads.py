@@ -29,11 +29,13 @@ def test_a_reload_replaces_metrics_and_a_rule_change_adds_rows(folder, landing,
     deliver(folder, "bidx.csv", DSP_HEADER, "2026-01-01,7,fizz,1,1,10", "2026-01-02,7,fizz,1,1,20")
     deliver(folder, "bidx.z.csv", DSP_HEADER, "2026-01-01,7,fizz,1,1,99", "total,7,fizz,1,1,99")
     deliver(folder, "bidx.short.csv", "date,campaign_id,campaign,clicks", "2026-01-01,7,fizz,1")
+    deliver(folder, "bidx.mended.csv", DSP_HEADER, "total,7,fizz,1,1,99")
     deliver(folder, "other.csv", DSP_HEADER, "2026-01-01,8,pop,1,1,99")
     ingest.ingest_provider(landing, store, at(1), "BidX")
 
     set_rules(store, rule(1, "fizz", brand="Fizzy"))
     deliver(folder, "bidx.csv", "cost,date,campaign,campaign_id,clicks,impressions", "25,2026-1-2,fizz,7.0,1,1")
+    deliver(folder, "bidx.mended.csv", DSP_HEADER, "2026-01-02,7,fizz,1,1,25")
     ingest.ingest_provider(landing, store, at(2), "BidX")
 
     audited = ["date", "cost", "created_at", "updated_at"]
@@ -109,6 +111,19 @@ def test_a_failed_reset_leaves_the_earlier_tables(spark, store, monkeypatch):
         assert_rows(store.read(table).select("date", "brand", "created_at"), [(day(1), "Fizz", at(3))])
 
 
+def test_a_rule_change_rewrites_only_the_days_that_it_reaches(spark, store):
+    rows = [(day(number), 1, name, 1.0, 1, 1.0) for number, name in [(1, "pop"), (2, "pop"), (2, "fizz"), (3, "fizz")]]
+    store.write(replacement(DSP.raw, facts(spark, DSP, *rows)))
+    reporting.relabel(store, [DSP], at(2))
+    assert reporting.relabel_changed_days(store, DSP, at(3)) == []
+    set_rules(store, rule(1, "fizz", brand="Fizz"))
+    assert reporting.relabel_changed_days(store, DSP, at(4)) == [day(2), day(3)]
+    assert_rows(
+        store.read(DSP.classified).selectExpr("day(date)", "brand = 'Fizz'", "updated_at"),
+        [(1, False, at(2)), (2, False, at(4)), (2, True, at(4)), (3, True, at(4))],
+    )
+
+
 def test_repair_and_pruning_leave_one_current_row_per_fact(spark, store):
     def fact(campaign, cost, *labels):
         return (day(1), 7, campaign, 1.0, 1, cost, *labels)
