@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from spendloom.functions.sql import array_literal
+from spendloom.functions.sql import array_literal, literal
 
 QUOTE = '"'
 
 _QUOTED_CELL = r'(?<![^,\n])(?:"[^"]*+")++'
 
+# Spark's CSV parser reserves NUL, the byte order mark and U+FFFF for itself, and takes at most this many cells.
+_PARSER_MARKS = ("\0", "\ufeff", "\uffff")
+_PARSER_MAX_CELLS = 20_480
+
 
 def without_quoted_cells(text: str) -> str:
     """The text with each quoted cell reduced to one letter: every comma and line break left separates."""
@@ -21,6 +25,12 @@ def leaves_quote_open(line: str) -> str:
     return f"""(contains({line}, '"') AND {without_quoted_cells(line)} RLIKE '(^|,)q?"')"""
 
 
+def trips_csv_parser(record: str) -> str:
+    """Whether ``from_csv`` might lose a character of the record or fail on its width."""
+    marks = (f"contains({record}, {literal(mark)})" for mark in _PARSER_MARKS)
+    return f"({' OR '.join(marks)} OR octet_length({record}) >= {_PARSER_MAX_CELLS})"
+
+
 def occurrences(text: str, character: str) -> str:
     return f"(octet_length({text}) - octet_length(replace({text}, '{character}')))"
 

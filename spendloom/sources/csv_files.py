@@ -118,14 +118,15 @@ def _layouts(records: DataFrame, feed: Feed, *measures: str) -> DataFrame:
 
 
 def _unusual_layouts(text: DataFrame, feed: Feed) -> DataFrame:
-    """The files that are more than the declared header followed by one record per line.
+    """The files that are more than the declared header followed by one ordinary record per line.
 
     A split scan knows a header only by its text, so a file that may repeat its header needs order as well.
     """
     like_header = " AND ".join(f"contains(record, {literal(name)})" for name in feed.cells)
     needs_order = f"bool_or({csv_text.leaves_quote_open('record')}) OR count_if({like_header}) > 1"
-    layouts = _layouts(_records(_numbered(text)), feed, f"{needs_order} AS needs_order")
-    return layouts.where(f"needs_order OR header != {_usual_header(feed)}")
+    is_odd = f"bool_or({csv_text.trips_csv_parser('record')})"
+    layouts = _layouts(_records(_numbered(text)), feed, f"{needs_order} AS needs_order", f"{is_odd} AS is_odd")
+    return layouts.where(f"needs_order OR is_odd OR header != {_usual_header(feed)}")
 
 
 def _lacking_columns(layouts: DataFrame) -> DataFrame:

@@ -85,6 +85,16 @@ def test_scan_agrees_with_a_whole_file_parser_however_files_are_split(spark, tmp
     assert_rows(scan.unreadable.select("file_name"), lacking)
 
 
+def test_control_characters_and_very_wide_records_survive(spark, tmp_path):
+    # Deliberately corrupted records, made up for this test.
+    records = ['"a\0b",1', "\ufeffd,1", "a\uffffb,1", "x," * 30_000]
+    files = {f"{number}.csv": f"{DSP_HEADER}\n{record}" for number, record in enumerate(records)}
+    for name, content in files.items():
+        deliver(tmp_path, name, content)
+    scan = LandingFolder(spark, str(tmp_path)).scan(DSP, all_files, Scratch(spark))
+    assert_rows(scan.lines.drop("arrived_at"), expected_lines(files, DSP))
+
+
 def test_a_line_arrives_with_its_file_unless_it_is_stamped(spark, tmp_path):
     deliver(tmp_path, "p.plain.csv", DSP_HEADER, "d,1,c,2,3,4", arrived_at=at(3))
     deliver(tmp_path, "p.stamped.csv", f"arrived_at,{DSP_HEADER}", "2026-02-09T05:00:00Z,d,1,c,2,3,4")
