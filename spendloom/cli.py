@@ -71,6 +71,7 @@ def build_parser() -> argparse.ArgumentParser:
     narrowed = load.add_mutually_exclusive_group()
     narrowed.add_argument("--provider", help="with 'dsp': load only this platform")
     narrowed.add_argument("--pattern", help="with 'dcm' or 'dsp': load the files whose name matches this expression")
+    load.add_argument("--since", type=_utc_time, help="read only files modified after this ISO 8601 time")
     load.add_argument("--strict", action="store_true", help="let one bad file stop the load")
 
     update = command("report", _report, "store", stamps_rows=True)
@@ -130,7 +131,8 @@ def _check(spark: SparkSession, options: Namespace) -> None:
 
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Validate, label and upsert delivered CSV files."""
-    landing, store, run_time = LandingFolder(spark, options.landing), Store(spark, options.store), options.run_time
+    landing = LandingFolder(spark, options.landing, modified_after=options.since)
+    store, run_time = Store(spark, options.store), options.run_time
     feed = {feed.name: feed for feed in FEEDS}.get(options.feed)
     if (options.pattern and not feed) or (options.provider and feed is not DSP):
         raise SystemExit("--provider needs the feed 'dsp', and --pattern needs 'dcm' or 'dsp'")
@@ -192,8 +194,12 @@ def _rules(spark: SparkSession, options: Namespace) -> None:
 
 
 def _export(spark: SparkSession, options: Namespace) -> None:
-    """Write the report as JSON files."""
-    reporting.export_report(Store(spark, options.store), options.out, DateRange.parse(options.start, options.end))
+    """Write the report as JSON files, or as the table of that name in a database if --out is a JDBC URL."""
+    store, dates = Store(spark, options.store), DateRange.parse(options.start, options.end)
+    if options.out.startswith("jdbc:"):
+        Database(spark, options.out).replace(REPORT, store.read_between(REPORT, dates.start, dates.end))
+    else:
+        reporting.export_report(store, options.out, dates)
 
 
 def _view(spark: SparkSession, options: Namespace) -> None:

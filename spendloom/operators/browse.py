@@ -76,9 +76,9 @@ def search(report: DataFrame, text: str) -> DataFrame:
 def page_of(report: DataFrame, page: Page, max_top_rows: int = MAX_TOP_ROWS) -> DataFrame:
     """The rows of a page, behind ``row_no``, their place in the whole order.
 
-    A page near either end is a top-k that needs no sort. Only a page deep inside needs a distributed one.
+    An early page or the last one is a top-k that needs no sort. Only a page deep inside needs a distributed one.
     """
-    columns = list(dict.fromkeys([page.sort_by, *REPORT_KEY, *{"id"}.intersection(report.columns)]))
+    columns = [name for name in dict.fromkeys([page.sort_by, *REPORT_KEY, "id"]) if name in report.columns]
 
     def order(reverse: bool = False) -> list[Column]:
         descends = [reverse != (page.descending and name == page.sort_by) for name in columns]

@@ -45,6 +45,10 @@ def arrived_by(moment: datetime, selection: Selection) -> Selection:
     return lambda rows: selection(rows.where(f"arrived_at <= {literal(moment)}"))
 
 
+def arrived_after(moment: datetime, selection: Selection) -> Selection:
+    return lambda rows: selection(rows.where(f"arrived_at > {literal(moment)}"))
+
+
 def discover_providers(listing: DataFrame) -> DataFrame:
     """The buying platforms with files waiting: top-level names up to the first dot, but for the ad server's."""
     candidates = platform_files(listing).where("NOT contains(file_name, '/')")

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.model import DSP, Feed
 from spendloom.operators.relational import stack
-from spendloom.operators.selection import Selection
+from spendloom.operators.selection import Selection, arrived_after
 from spendloom.sources.csv_files import FeedScan, parse_feed_files, read_text
 from spendloom.sources.listing import IS_HIDDEN, hidden_files, list_files, read_lines
 from spendloom.sources.local_rows import no_rows
@@ -30,7 +31,8 @@ class LandingFolder:
     """CSV files under ``path``, or with ``folder_per_feed`` under its subfolders ``dcm`` and ``dsp``.
 
     An ``inventory``, as object stores publish one, saves listing the files. Names that start with ``_`` or ``.``
-    are by convention uploads in progress and are read only with ``include_hidden``.
+    are by convention uploads in progress and are read only with ``include_hidden``. With ``modified_after``, older
+    files are not even opened, so a daily load need not read all earlier deliveries again.
     """
 
     spark: SparkSession
@@ -38,12 +40,15 @@ class LandingFolder:
     inventory: DataFrame | None = None
     folder_per_feed: bool = False
     include_hidden: bool = False
+    modified_after: datetime | None = None
 
     def listing(self) -> DataFrame:
         return list_files(self.spark, self._folder(DSP)) if self.inventory is None else self.inventory
 
     def scan(self, feed: Feed, selection: Selection, scratch: Scratch) -> FeedScan:
         folder = self._folder(feed)
+        if self.modified_after:
+            selection = arrived_after(self.modified_after, selection)
         text = selection(read_text(self.spark, folder))
         if self.include_hidden and (hidden := selection(hidden_files(self.spark, folder))).count():
             hidden_text = read_lines(hidden, folder).selectExpr("*", "0L AS block_start")

@@ -103,6 +103,15 @@ def test_a_line_arrives_with_its_file_unless_it_is_stamped(spark, tmp_path):
     assert_rows(scan.lines.select("file_name", "arrived_at"), [("p.plain.csv", at(3)), ("p.stamped.csv", at(9, 5))])
 
 
+def test_files_of_another_name_or_age_are_never_opened(spark, tmp_path):
+    # Neither made-up archive is really compressed, so opening one would fail the scan.
+    deliver(tmp_path, "other.gz", "not compressed", arrived_at=at(5))
+    deliver(tmp_path, "p.old.gz", "not compressed", arrived_at=at(2))
+    deliver(tmp_path, "p.new.csv", DSP_HEADER, "d,1,c,2,3,4", arrived_at=at(3))
+    landing = LandingFolder(spark, str(tmp_path), modified_after=at(2))
+    assert_rows(landing.scan(DSP, names_containing("p."), Scratch(spark)).lines.select("file_name"), [("p.new.csv",)])
+
+
 def test_a_file_with_an_unclosed_quote_is_unreadable(spark, tmp_path):
     deliver(tmp_path, "cut.csv", DSP_HEADER, 'd,1,"never closed,2,3,4', "d,1,c,2,3,4")
     deliver(tmp_path, "inches.csv", DSP_HEADER, 'd,1,5" banner,2,3,4')
