@@ -19,6 +19,7 @@ _DECIMAL = r"r'^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\
 
 
 def is_blank(cell: str) -> str:
+    """Whether an id or metric cell says that it has no value."""
     return f"({cell} IS NULL OR trim({cell}) IN ({listed(*map(literal, BLANK_TOKENS))}))"
 
 

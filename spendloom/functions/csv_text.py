@@ -32,6 +32,7 @@ def trips_csv_parser(record: str) -> str:
 
 
 def occurrences(text: str, character: str) -> str:
+    """How often an ASCII character occurs in the text."""
     return f"(octet_length({text}) - octet_length(replace({text}, '{character}')))"
 
 
@@ -41,6 +42,7 @@ def without_carriage_return(record: str) -> str:
 
 
 def first_record(text: str) -> str:
+    """The text up to the first line end that is outside quotes."""
     return rf"regexp_extract({text}, r'^(?:{_QUOTED_CELL}|[^\r\n]|\r(?!\n))*+', 0)"
 
 

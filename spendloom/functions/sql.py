@@ -32,6 +32,7 @@ def array_literal(values: Iterable[object], element_type: str) -> str:
 
 
 def listed(*expressions: str) -> str:
+    """The expressions with commas between them."""
     return ", ".join(expressions)
 
 

@@ -12,23 +12,28 @@ from pyspark.sql import DataFrame
 from spendloom.functions.patterns import name_tokens, near_spellings, plain_name
 from spendloom.operators.labels import is_identified
 from spendloom.operators.relational import aggregate, join_null_safe, sums
+from spendloom.sources.scratch import Scratch
 
 # The weight of a vote by kind of cue. Every name has the "any" cue, which breaks the silence when no other is known.
 CUE_WEIGHTS = {"spelling": 4.0, "first": 1.0, "later": 0.05, "any": 0.001}
 
 
 def learn_brand_cues(labelled: DataFrame) -> DataFrame:
-    """Per cue, its most frequent ``brand`` and its ``reliability``, the smoothed share of rows that agree."""
+    """Per cue, its most frequent ``brand`` and its ``reliability``, the smoothed share of rows that agree.
+
+    The model is written down, so that its real size decides whether scoring broadcasts it.
+    """
     examples = aggregate(
         labelled.where(f"brand != '' AND {is_identified('brand')}"), ["campaign", "brand"], "count(*) AS uses"
     )
     votes = aggregate(_cues(examples, "campaign"), ["cue_kind", "cue", "brand"], *sums(["uses"]))
-    return aggregate(
+    model = aggregate(
         votes,
         ["cue_kind", "cue"],
         "min(struct(-uses, brand)).brand AS brand",
         "max(uses) / (sum(uses) + 1) AS reliability",
     )
+    return Scratch(labelled.sparkSession).materialize(model)
 
 
 def suggest_brands(facts: DataFrame, cues: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from spendloom.operators.rulebook import FIRST_MATCH, Rulebook, Strategy, match_
 
 
 def name_columns(facts: DataFrame) -> list[str]:
+    """Those of the fields that rules can see which the facts have."""
     return [name for name in MATCH_FIELDS if name in facts.columns]
 
 
@@ -30,6 +31,7 @@ def candidates(kind: str) -> str:
 
 
 def is_identified(kind: str, strategy: Strategy = FIRST_MATCH) -> str:
+    """Whether a label is anything but its default."""
     return f"({kind} != {literal(strategy.defaults[kind])})"
 
 
@@ -51,6 +53,7 @@ def resolve_labels(matched: DataFrame, strategy: Strategy) -> DataFrame:
 
 
 def fill_default_labels(rows: DataFrame, strategy: Strategy) -> DataFrame:
+    """Give the labels that are null the strategy's defaults."""
     return rows.fillna(dict(strategy.defaults))
 
 

@@ -28,6 +28,7 @@ def type_lines(lines: DataFrame, feed: Feed) -> DataFrame:
 
 
 def valid_lines(lines: DataFrame, feed: Feed) -> DataFrame:
+    """The typed lines in which no cell is unreadable, missing or too long."""
     return type_lines(lines, feed).where("problem IS NULL").drop("problem")
 
 

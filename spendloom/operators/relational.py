@@ -20,6 +20,7 @@ def aggregate(rows: DataFrame, keys: Iterable[str], *measures: str) -> DataFrame
 
 
 def sums(columns: Iterable[str], prefix: str = "") -> list[str]:
+    """Measures that sum each column under its own name."""
     return [f"sum({name}) AS {prefix}{name}" for name in columns]
 
 

@@ -104,6 +104,7 @@ class Rulebook:
 
 
 def check_rule_count(count: int) -> None:
+    """Refuse a rule table that is too large to hold in memory, rather than use a part of it."""
     if count > MAX_RULES:
         raise ValueError(f"the rule table has more than {MAX_RULES} rows; is it the right table?")
 

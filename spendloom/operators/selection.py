@@ -31,6 +31,7 @@ def platform_files(rows: DataFrame) -> DataFrame:
 
 
 def names_containing(*words: str) -> Selection:
+    """The files whose name holds one of the words, literally and in the same case."""
     tests = [f"contains(file_name, {literal(word)})" for word in words]
     return lambda rows: rows.where(" OR ".join(tests) or "false")
 
@@ -46,6 +47,7 @@ def arrived_by(moment: datetime, selection: Selection) -> Selection:
 
 
 def arrived_after(moment: datetime, selection: Selection) -> Selection:
+    """Narrow a selection to what is new since ``moment``."""
     return lambda rows: selection(rows.where(f"arrived_at > {literal(moment)}"))
 
 
@@ -98,16 +100,19 @@ class Workers:
         return assigned.selectExpr(*files.columns, "coalesce(workers, array()) AS workers")
 
     def _claims(self, files: DataFrame) -> DataFrame:
-        widths = self.names.selectExpr("collect_set(length(worker)) AS widths")
-        pieces = "transform(sequence(1, length(file_name) - width + 1), i -> substring(file_name, i, width))"
+        """Per file, the workers among those substrings that have some worker's first letter and length."""
+        shapes = self.names.selectExpr(
+            "collect_set(left(worker, 1)) AS letters", "collect_set(length(worker)) AS sizes"
+        )
+        pieces = "transform(sizes, size -> substring(file_name, start + 1, size))"
         substrings = (
-            with_totals(files.selectExpr("file_name"), widths)
-            .selectExpr("file_name", "explode(widths) AS width")
-            .where("width <= length(file_name)")
-            .selectExpr("file_name", f"explode(array_distinct({pieces})) AS worker")
+            with_totals(files.selectExpr("file_name", "posexplode(split(file_name, '')) AS (start, letter)"), shapes)
+            .where("array_contains(letters, letter)")
+            .selectExpr("file_name", f"explode({pieces}) AS worker")
         )
-        claims = join_null_safe(substrings, self.names, ["worker"])
-        return aggregate(claims, ["file_name"], "array_sort(collect_list(worker)) AS workers")
+        # Spark underestimates exploded rows. On the left of a semi join, they cannot be picked for a broadcast.
+        claims = join_null_safe(substrings, self.names, ["worker"], "left_semi")
+        return aggregate(claims, ["file_name"], "array_sort(collect_set(worker)) AS workers")
 
 
 def _ad_server_name(spark: SparkSession) -> DataFrame:

@@ -34,11 +34,13 @@ RESTATEMENT_HISTORY = Table(
 
 
 def quarantine_table(feed: Feed) -> Table:
+    """Invalid lines as they were delivered, with their problems."""
     problems = "array<struct<column_name: string, problem: string, cell_text: string>>"
     return Table(f"{feed.name}_quarantine", {**feed.lines.columns, "problems": problems}, feed.lines.key)
 
 
 def loadable_table(feed: Feed) -> Table:
+    """Valid lines with their cells typed."""
     return Table(f"{feed.name}_loadable", {**feed.lines.columns, **feed.cells}, feed.lines.key)
 
 

@@ -42,14 +42,17 @@ class Load(NamedTuple):
 
 
 def ad_server_load(run_time: datetime) -> Load:
+    """The load of every file with the ad server's name in its own."""
     return Load(DCM, names_containing(DCM.name), run_time)
 
 
 def provider_load(provider: str, run_time: datetime) -> Load:
+    """The load of every file with the provider's lower-cased name in its own."""
     return Load(DSP, names_containing(provider.lower()), run_time)
 
 
 def all_providers_load(landing: Landing, run_time: datetime) -> Load:
+    """The load of the files of every provider that the listing shows."""
     return Load(DSP, Workers.providers(landing.listing()).select, run_time)
 
 

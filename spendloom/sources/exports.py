@@ -18,6 +18,8 @@ DAILY_GRAIN_FROM_BYTES = 16 * 2**30
 
 @dataclass(frozen=True)
 class Export:
+    """Reads the exported tables under their declared schemas."""
+
     spark: SparkSession
     path: str
 

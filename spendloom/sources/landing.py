@@ -19,6 +19,8 @@ from spendloom.sources.scratch import Scratch
 
 
 class Landing(Protocol):
+    """What a load needs from the place where deliveries arrive."""
+
     def listing(self) -> DataFrame:
         """Every object where the platforms deliver: ``file_name``, ``size_bytes``, ``content_type``."""
 

@@ -44,6 +44,7 @@ class Rewrite(NamedTuple):
 
 
 def replacement(table: Table, rows: DataFrame) -> Rewrite:
+    """Make ``rows`` the whole table."""
     return Rewrite(table, lambda stored: rows)
 
 

@@ -34,6 +34,7 @@ class Index(NamedTuple):
 
 
 def read_index(folder: Folder, grain_if_new: Grain) -> Index:
+    """The latest index, or an empty one for a new store."""
     latest = folder.last_matching("*.json")
     if latest is None:
         return Index(0, grain_if_new, {})

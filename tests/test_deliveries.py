@@ -11,7 +11,7 @@ from spendloom.sources.scratch import Scratch
 from tests.builders import at, lines
 from tests.compare import assert_rows
 
-LANDED = ["old/", "old/bidx.csv", "bidx.1.csv", "bidx.2.csv", "bidxgo.csv", "a+b.csv", "aab/x", "DCM.csv", ".keep"]
+LANDED = ["old/", "🎈/bidx.bidx", "bidx.1.csv", "bidx.2.csv", "bidxgo.csv", "a+b.csv", "aab/x", "DCM.csv", ".keep"]
 
 
 @pytest.fixture
