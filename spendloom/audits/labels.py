@@ -13,8 +13,9 @@ from spendloom.functions.patterns import name_tokens, plain_name, regex_match
 from spendloom.functions.sql import array_literal, evaluated_once, listed, literal, share, struct
 from spendloom.model import LABELS, MATCH_FIELDS
 from spendloom.operators.labels import fill_default_labels, is_identified, label_facts, label_names, name_totals
-from spendloom.operators.relational import aggregate, stack, sums
+from spendloom.operators.relational import aggregate, spread, stack, sums
 from spendloom.operators.rulebook import FIRST_MATCH, GREATEST_LABEL, Rulebook, Strategy, match_text
+from spendloom.sources.scratch import Scratch
 
 # What the underscore-separated pieces of each kind of name stand for, by convention.
 NAMING_CONVENTION = {
@@ -87,11 +88,13 @@ def misspelled_brand_tokens(
         unidentified.selectExpr(f"{name_tokens('campaign')}[0] AS token", "fact_rows"), ["token"], *sums(["fact_rows"])
     )
     brands = array_literal(rulebook.values_of("brand"), "string")
-    distances = f"transform({brands}, brand -> struct(levenshtein(token, lower(brand)) AS distance, brand AS brand))"
+    # With a threshold, the comparison gives up early and answers -1.
+    measured = f"struct(levenshtein(token, lower(brand), {max_distance}) AS distance, brand AS brand)"
+    near_brands = f"filter(transform({brands}, brand -> {measured}), pair -> pair.distance >= 0)"
     return (
-        tokens.where(f"length(token) >= {min_length}")
-        .selectExpr("*", evaluated_once(f"array_min({distances}) AS nearest"))
-        .where(f"nearest.distance <= {max_distance}")
+        spread(tokens.where(f"length(token) >= {min_length}"))
+        .selectExpr("*", evaluated_once(f"array_min({near_brands}) AS nearest"))
+        .where("nearest IS NOT NULL")
         .selectExpr("token", "nearest.brand AS suggested_brand", "nearest.distance", "fact_rows")
     )
 
@@ -171,7 +174,8 @@ def _audit_names(field: str, names: DataFrame, expected: Sequence[str]) -> DataF
 
 def _label_moves(names: DataFrame, old: tuple[Rulebook, Strategy], new: tuple[Rulebook, Strategy]) -> DataFrame:
     """One row per name and ``label_kind`` on which two ways of labelling differ."""
-    before = label_names(names, *old).selectExpr(*names.columns, f"{struct(*LABELS)} AS old")
+    labelled = label_names(names, *old).selectExpr(*names.columns, f"{struct(*LABELS)} AS old")
+    before = Scratch(names.sparkSession).materialize(labelled)
     pairs = [struct(f"'{kind}' AS label_kind", f"old.{kind} AS old_label", f"{kind} AS new_label") for kind in LABELS]
     compared = label_names(before, *new).selectExpr(*names.columns, f"inline(array({listed(*pairs)}))")
     return compared.where("old_label != new_label")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from spendloom.functions.sql import array_literal, listed, literal, struct
 from spendloom.model import LABELS, Table
-from spendloom.operators.labels import candidates, name_totals
+from spendloom.operators.labels import candidates, match_names, name_totals
 from spendloom.operators.relational import aggregate, sums
 from spendloom.operators.rulebook import FIRST_MATCH, Rulebook, eligible_rules
 from spendloom.sources.local_rows import local_rows
@@ -71,7 +71,7 @@ def prune_redundant_rules(facts: DataFrame, rulebook: Rulebook) -> DataFrame:
 
 def _contests(facts: DataFrame, rulebook: Rulebook) -> DataFrame:
     """Per set of matching rules and ``label_kind``: the ``contenders`` for that label, the winner first."""
-    matched = rulebook.match(name_totals(facts, *sums(["impressions"])), FIRST_MATCH)
+    matched = match_names(name_totals(facts, *sums(["impressions"])), rulebook, FIRST_MATCH)
     rule_sets = aggregate(matched, ["matched"], *sums(["fact_rows", "impressions"]))
     contests = [
         struct(

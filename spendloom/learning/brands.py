@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from spendloom.functions.patterns import name_tokens, near_spellings, plain_name
 from spendloom.operators.labels import is_identified
-from spendloom.operators.relational import aggregate, join_null_safe, sums
+from spendloom.operators.relational import aggregate, join_null_safe, spread, sums
 from spendloom.sources.scratch import Scratch
 
 # The weight of a vote by kind of cue. Every name has the "any" cue, which breaks the silence when no other is known.
@@ -67,7 +67,8 @@ def _cues(rows: DataFrame, name: str) -> DataFrame:
         'any', array('')
     )"""
     return (
-        rows.selectExpr("*", f"{name_tokens(name)} AS words")
+        spread(rows)
+        .selectExpr("*", f"{name_tokens(name)} AS words")
         .selectExpr(*rows.columns, f"explode({cues_by_kind}) AS (cue_kind, cues)")
         .selectExpr(*rows.columns, "cue_kind", "explode(array_distinct(cues)) AS cue")
     )

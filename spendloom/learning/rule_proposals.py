@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from spendloom.functions.patterns import name_tokens, near_spellings
 from spendloom.functions.sql import listed, literal, struct
 from spendloom.model import LABELS, MATCH_FIELDS, MAX_LABEL_LENGTH
-from spendloom.operators.labels import name_totals, resolve_labels
+from spendloom.operators.labels import match_names, name_totals, resolve_labels
 from spendloom.operators.relational import aggregate, join_null_safe, stack, sums
 from spendloom.operators.rulebook import FIRST_MATCH, GREATEST_LABEL, STRATEGIES, Rulebook
 from spendloom.sources.scratch import Scratch
@@ -70,7 +70,7 @@ def propose_rules(facts: DataFrame, stored_labels: DataFrame, rulebook: Rulebook
     ``facts`` are the raw rows of both feeds and ``stored_labels`` their classified rows.
     """
     scratch = Scratch(facts.sparkSession)
-    names = scratch.materialize(_labelled_names(facts, rulebook))
+    names = _labelled_names(facts, rulebook, scratch)
     clues = scratch.materialize(_clues_today(names).join(_clues_stored(stored_labels), _CLUE, "left"))
     own_evidence = stack(
         [
@@ -116,12 +116,12 @@ def _usual_label(source: str) -> list[str]:
     ]
 
 
-def _labelled_names(facts: DataFrame, rulebook: Rulebook) -> DataFrame:
+def _labelled_names(facts: DataFrame, rulebook: Rulebook, scratch: Scratch) -> DataFrame:
     """Each name's totals with its labels at a load and, in ``reset``, at a reset; null where no rule gives one."""
     names = name_totals(facts, *sums(["impressions"]))
-    at_reset = resolve_labels(rulebook.match(names, GREATEST_LABEL), GREATEST_LABEL)
-    at_load = rulebook.match(at_reset.selectExpr(*names.columns, f"{struct(*LABELS)} AS reset"), FIRST_MATCH)
-    return resolve_labels(at_load, FIRST_MATCH)
+    at_reset = resolve_labels(match_names(names, rulebook, GREATEST_LABEL), GREATEST_LABEL)
+    names = scratch.materialize(at_reset.selectExpr(*names.columns, f"{struct(*LABELS)} AS reset"))
+    return scratch.materialize(resolve_labels(match_names(names, rulebook, FIRST_MATCH), FIRST_MATCH))
 
 
 def _clues_today(names: DataFrame) -> DataFrame:

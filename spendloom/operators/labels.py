@@ -22,7 +22,18 @@ def name_columns(facts: DataFrame) -> list[str]:
 def name_totals(facts: DataFrame, *measures: str) -> DataFrame:
     """One row per name, and per ``feed`` if the facts have one, with ``fact_rows`` and any ``measures``."""
     feed = ["feed"] if "feed" in facts.columns else []
-    return spread(aggregate(facts, [*feed, *name_columns(facts)], "count(*) AS fact_rows", *measures))
+    return aggregate(facts, [*feed, *name_columns(facts)], "count(*) AS fact_rows", *measures)
+
+
+def match_names(names: DataFrame, rulebook: Rulebook, strategy: Strategy) -> DataFrame:
+    """Add the ``matched`` rules to distinct names. Most rules see only the campaign and run once per campaign."""
+    campaign = [name for name in ("campaign_id", "campaign") if name in names.columns]
+    if campaign in ([], name_columns(names)):
+        return rulebook.match(spread(names), strategy)
+    campaign_rules, other_rules = rulebook.split(campaign)
+    campaigns = campaign_rules.match(spread(names.selectExpr(*campaign).distinct()), strategy)
+    both = join_null_safe(other_rules.match(names, strategy), campaigns.toDF(*campaign, "inherited"), campaign)
+    return both.selectExpr(*names.columns, evaluated_once("sort_array(concat(matched, inherited)) AS matched"))
 
 
 def candidates(kind: str) -> str:
@@ -58,21 +69,21 @@ def fill_default_labels(rows: DataFrame, strategy: Strategy) -> DataFrame:
 
 
 def label_names(names: DataFrame, rulebook: Rulebook, strategy: Strategy = FIRST_MATCH) -> DataFrame:
-    """Label rows that are already one per name, without a join."""
-    return fill_default_labels(resolve_labels(rulebook.match(names, strategy), strategy), strategy)
+    """Label rows that are already one per name."""
+    return fill_default_labels(resolve_labels(match_names(names, rulebook, strategy), strategy), strategy)
 
 
 def label_facts(facts: DataFrame, rulebook: Rulebook, strategy: Strategy = FIRST_MATCH) -> DataFrame:
     """Label any facts, one output row per input row. Their name columns are read more than once."""
-    labels = fill_default_labels(resolve_labels(_matches_by_name(facts, rulebook, strategy), strategy), strategy)
-    return join_null_safe(facts, labels, name_columns(facts))
+    names = name_columns(facts)
+    return join_null_safe(facts, label_names(facts.selectExpr(*names).distinct(), rulebook, strategy), names)
 
 
 def mislabelled_days(classified: DataFrame, rulebook: Rulebook, strategy: Strategy) -> DataFrame:
     """Every ``date`` within the life of a name that is stored under other labels than the rules now give it."""
     lives = aggregate(classified, [*name_columns(classified), *LABELS], "min(date) AS first", "max(date) AS last")
     stored = lives.selectExpr(f"* EXCEPT ({listed(*LABELS)})", f"{struct(*LABELS)} AS stored")
-    outdated = label_names(spread(stored), rulebook, strategy).where(f"{struct(*LABELS)} != stored")
+    outdated = label_names(stored, rulebook, strategy).where(f"{struct(*LABELS)} != stored")
     return outdated.selectExpr("first", "last").distinct().selectExpr("explode(sequence(first, last)) AS date")
 
 
@@ -87,20 +98,8 @@ def matching_rules(facts: DataFrame, rulebook: Rulebook, strategy: Strategy) ->
         for fields, ids in ids_by_fields.items()
     ]
     matches = (
-        _matches_by_name(facts, rulebook, strategy)
+        match_names(facts.selectExpr(*names).distinct(), rulebook, strategy)
         .selectExpr(*names, "explode(matched.id) AS rule_id")
         .selectExpr("*", f"coalesce({listed(*texts, literal(''))}) AS match_text")
     )
     return join_null_safe(facts, matches, names)
-
-
-def _matches_by_name(facts: DataFrame, rulebook: Rulebook, strategy: Strategy) -> DataFrame:
-    """Each distinct name with its ``matched`` rules. Most rules see only the campaign and run once per campaign."""
-    names = facts.selectExpr(*name_columns(facts)).distinct()
-    campaign = [name for name in ("campaign_id", "campaign") if name in names.columns]
-    if len(campaign) in (0, len(names.columns)):
-        return rulebook.match(spread(names), strategy)
-    campaign_rules, other_rules = rulebook.split(campaign)
-    campaigns = campaign_rules.match(spread(facts.selectExpr(*campaign).distinct()), strategy)
-    both = join_null_safe(other_rules.match(names, strategy), campaigns.toDF(*campaign, "inherited"), campaign)
-    return both.selectExpr(*names.columns, evaluated_once("sort_array(concat(matched, inherited)) AS matched"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.functions.sql import array_literal, literal
 from spendloom.model import DCM
-from spendloom.operators.relational import aggregate, join_null_safe, with_totals
+from spendloom.operators.relational import aggregate, join_null_safe, spread, with_totals
 
 Selection = Callable[[DataFrame], DataFrame]
 """Keeps the rows of some files, judging by the columns ``file_name`` and ``arrived_at``."""
@@ -106,7 +106,8 @@ class Workers:
         )
         pieces = "transform(sizes, size -> substring(file_name, start + 1, size))"
         substrings = (
-            with_totals(files.selectExpr("file_name", "posexplode(split(file_name, '')) AS (start, letter)"), shapes)
+            with_totals(spread(files.selectExpr("file_name")), shapes)
+            .selectExpr("*", "posexplode(split(file_name, '')) AS (start, letter)")
             .where("array_contains(letters, letter)")
             .selectExpr("file_name", f"explode({pieces}) AS worker")
         )

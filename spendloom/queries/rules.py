@@ -10,7 +10,7 @@ from spendloom.audits import labels as label_audits
 from spendloom.audits import rules as rule_audits
 from spendloom.model import DCM, DSP, LABELS, MATCH_FIELDS, RULE_CHANGES, RULES
 from spendloom.operators import rule_edits
-from spendloom.operators.labels import label_facts, matching_rules, name_totals, resolve_labels
+from spendloom.operators.labels import label_facts, match_names, matching_rules, name_totals, resolve_labels
 from spendloom.operators.lines import valid_lines
 from spendloom.operators.relational import for_both_feeds
 from spendloom.operators.rulebook import FIRST_MATCH, GREATEST_LABEL, Rulebook
@@ -65,7 +65,7 @@ def classify_max_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_max_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dictionary behind a reset: each distinct name with its greatest labels, null where no rule gives one."""
     facts, rulebook = _facts_and_rules(spark, data_dir)
-    return resolve_labels(rulebook.match(name_totals(facts), GREATEST_LABEL), GREATEST_LABEL)
+    return resolve_labels(match_names(name_totals(facts), rulebook, GREATEST_LABEL), GREATEST_LABEL)
 
 
 def attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,12 @@
 from __future__ import annotations
 
+import functools
 import random
 import re
 
 import pytest
 
+from spendloom.audits.labels import misspelled_brand_tokens
 from spendloom.audits.rules import prune_redundant_rules
 from spendloom.model import DCM, DSP, LABELS
 from spendloom.operators.labels import label_facts
@@ -73,6 +75,25 @@ def test_patterns(spark):
     assert brands(spark, rules, expected) == expected
 
 
+def test_misspellings_agree_with_a_plain_edit_distance_over_code_points(spark):
+    @functools.cache
+    def distance(left, right):
+        if not left or not right:
+            return len(left + right)
+        substituted = distance(left[1:], right[1:]) + (left[0] != right[0])
+        return min(substituted, distance(left[1:], right) + 1, distance(left, right[1:]) + 1)
+
+    dice = random.Random(8)
+    tokens = {"".join(dice.choices("aöз春🎈", k=dice.randint(3, 7))) for _ in range(400)}
+    known = ["Aöз春", "aöз春", "🎈🎈Öa", "ЗЗ", "春春春春春春"]
+    nearest = {token: min((distance(token, brand.lower()), brand) for brand in known) for token in tokens}
+    rules = rulebook(spark, *(rule(i, "(unusable", brand=brand) for i, brand in enumerate(known)))
+    assert_rows(
+        misspelled_brand_tokens(platform_facts(spark, *(f" {token.upper()}-x" for token in tokens)), rules),
+        [(token, brand, edits, 1) for token, (edits, brand) in nearest.items() if edits <= 2 and len(token) >= 4],
+    )
+
+
 def test_pruning_agrees_with_visiting_the_rules_one_by_one(spark):
     dice = random.Random(3)
     choices = ["x", "x", "y", "", None, "unidentified brand"]
