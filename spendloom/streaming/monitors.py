@@ -78,7 +78,8 @@ def stream_arrival_windows(
     """Maintain ``ARRIVAL_WINDOWS``: files, lines, invalid and late lines per sliding window of arrival time.
 
     A stream cannot count distinct files, so it counts lines per window and file, and each batch rolls up the
-    windows whose files changed. A window is filed under the ``date`` on which it starts.
+    windows whose files changed. Spark's state is thus a few counters per file. A window is filed under the ``date``
+    on which it starts.
     """
 
     def verdicts(feed: Feed) -> DataFrame:
