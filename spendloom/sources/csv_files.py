@@ -4,7 +4,7 @@
 file, and its multi-line mode reads each file in one task and mistakes mixed line ends. Here the files are
 scanned as splittable text and parsed with ``from_csv``. A first, cheap pass finds the files that need more:
 those with another header get their cells by position, and only those with line breaks inside quotes are
-put back into order, block by block, to rejoin their records. No file ever has to fit one task.
+put back into order, block by block, to rejoin their records. Even those stay split over many tasks.
 """
 
 from __future__ import annotations

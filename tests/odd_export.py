@@ -16,6 +16,7 @@ _FILE_NAME = "replace(file_name, 'quilmar', 'q''u[i]l+m%20ar *') AS file_name"
 def write_odd_export(source_dir: str, target_dir: Path) -> None:
     changes = {
         "classifications": "id - 3 AS id",
+        "csv_uploads": """replace(content, ',clicks,', ',"cli,cks",') || chr(10) || ' ' AS content""",
         "rule_changes": _sometimes("change_type", "upper(change_type)", "change_id"),
         "report": f"{_odd_name('ad_campaign')}, {_odd_name('dsp_campaign')}, {_sometimes('dsp_cost', 'NULL', 'id')}",
     }
