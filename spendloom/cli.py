@@ -6,7 +6,7 @@ import argparse
 import inspect
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,7 +86,7 @@ def build_parser() -> argparse.ArgumentParser:
     show = command("show", _show, "store")
     show.add_argument("table", help="such as dcm_rejected or rule_log")
     show.add_argument("--where", default="true", metavar="CONDITION", help="a Spark SQL condition")
-    command("superseded", _superseded, "store")
+    command("superseded", _superseded, "store").add_argument("--grace-hours", type=float, default=24)
     command("rules", _rules, "store").add_argument("--changes", metavar="FILE", help="JSON lines to apply first")
 
     export, view = command("export", _export, "store", "out"), command("view", _view, "store")
@@ -180,8 +180,8 @@ def _show(spark: SparkSession, options: Namespace) -> None:
 
 
 def _superseded(spark: SparkSession, options: Namespace) -> None:
-    """Print the data folders that no table uses any longer."""
-    for folder in Store(spark, options.store).superseded_folders():
+    """Print the data folders that no table has used for some time."""
+    for folder in Store(spark, options.store).superseded_folders(timedelta(hours=options.grace_hours)):
         print(folder)
 
 

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
+from datetime import datetime
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -34,9 +37,12 @@ class Folder:
         self._files.mkdirs(self._hadoop_path(self.path))
         return self
 
-    def matching(self, glob: str) -> list[str]:
-        """The names that match a glob, in ascending order."""
-        return [self._name_of(status) for status in self._glob(glob)]
+    def matching(self, glob: str, modified_by: datetime | None = None) -> list[str]:
+        """The names that match a glob, in ascending order, optionally only those unchanged since a moment."""
+        found = self._glob(glob)
+        if modified_by:
+            found = [status for status in found if status.getModificationTime() <= 1000 * modified_by.timestamp()]
+        return [self._name_of(status) for status in found]
 
     def last_matching(self, glob: str) -> str | None:
         found = self._glob(glob)
@@ -65,13 +71,13 @@ class Folder:
             self._files.delete(draft, False)
             raise FileExistsError(self / name)
 
-    def _child(self, name: str):
+    def _child(self, name: str) -> JavaObject:
         return self._hadoop_path(self / name)
 
-    def _glob(self, glob: str):
+    def _glob(self, glob: str) -> Sequence[JavaObject]:
         return self._files.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{glob}")) or []
 
-    def _name_of(self, status) -> str:
+    def _name_of(self, status: JavaObject) -> str:
         return status.getPath().toString()[len(self.path) + 1 :]
 
 

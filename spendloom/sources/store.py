@@ -15,7 +15,7 @@ import copy
 import uuid
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, datetime, timedelta, timezone
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -121,15 +121,18 @@ class Store:
         if changes := {name: entry for name, entry in draft._drafted.items() if entry != base.tables.get(name)}:
             publish(self._index_folder, base, changes)
 
-    def superseded_folders(self) -> list[str]:
-        """Data folders that the index no longer names. Ask only while no job is writing."""
+    def superseded_folders(self, grace: timedelta = timedelta(days=1)) -> list[str]:
+        """Data folders that have been out of use for longer than ``grace``, which must outlast any running job."""
+        cutoff = datetime.now(timezone.utc) - grace
+        entries = self._entries()
+        recent = [*entries.values(), *read_index(self._index_folder, self.grain, cutoff).tables.values()]
+        in_use = {folder for entry in recent for folder in entry.folders.values() if folder}
+        partly_in_use = {folder.rpartition("/")[0] for folder in in_use}
         superseded = []
-        for name, entry in self._entries().items():
-            current = set(filter(None, entry.folders.values()))
-            partly_current = {folder.rpartition("/")[0] for folder in current}
-            for written in self._root.matching(f"{name}/*"):
-                parts = self._root.matching(f"{written}/period=*") if written in partly_current else [written]
-                superseded += [self._root / part for part in parts if part not in current]
+        for name in entries:
+            for written in self._root.matching(f"{name}/*", cutoff):
+                parts = self._root.matching(f"{written}/period=*") if written in partly_in_use else [written]
+                superseded += [self._root / part for part in parts if part not in in_use]
         return superseded
 
     def _entries(self) -> Mapping[str, Entry]:

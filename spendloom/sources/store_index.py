@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import threading
 from collections.abc import Mapping
+from datetime import datetime
 from typing import Literal, NamedTuple
 
 from spendloom.sources.filesystem import Folder
@@ -33,9 +34,9 @@ class Index(NamedTuple):
     tables: Mapping[str, Entry]
 
 
-def read_index(folder: Folder, grain_if_new: Grain) -> Index:
-    """The latest index, or an empty one for a new store."""
-    latest = folder.last_matching("*.json")
+def read_index(folder: Folder, grain_if_new: Grain, as_of: datetime | None = None) -> Index:
+    """The latest index, now or ``as_of`` some moment. A new store has an empty one."""
+    latest = max(folder.matching("*.json", as_of), default=None) if as_of else folder.last_matching("*.json")
     if latest is None:
         return Index(0, grain_if_new, {})
     index = Index(**json.loads(folder.read_text(latest)))

@@ -5,25 +5,60 @@ import json
 import pytest
 
 from spendloom.cli import build_parser, main
-from tests.builders import DCM_HEADER, DSP_HEADER, at, deliver
+from spendloom.model import DCM, DSP
+from tests.builders import DCM_HEADER, DSP_HEADER, at, deliver, lines
 
 
-def test_from_delivered_files_to_a_dashboard_page(spark, tmp_path, capsys):
-    landing, store = tmp_path / "landing", ["--store", str(tmp_path / "store")]
-    deliver(landing, "dcm.csv", DCM_HEADER, "2026-01-01,1,fizz,11,video,100,3,9", "2026-01-01,1,fizz,12,banner,50,4,9")
-    deliver(landing, "bidx.csv", DSP_HEADER, "2026-01-01,9,fizz_buy,140,6,2.5")
-    form = {"change_id": 1, "change_type": "add", "pattern": "fizz", "brand": "Fizz", "use_campaign": True}
-    deliver(tmp_path, "changes.json", json.dumps({**form, "changed_at": at(1).isoformat()}))
+@pytest.fixture
+def run(spark, tmp_path, capsys):
+    """Run a command on the test's store and return the rows that it prints."""
 
-    def printed(*arguments):
-        main([*arguments, *store])
+    def printed(command, *arguments, **folders):
+        options = [f"--{option}={tmp_path / folder}" for option, folder in {"store": "store", **folders}.items()]
+        main([command, *arguments, *options])
         return [json.loads(line) for line in capsys.readouterr().out.splitlines()]
 
-    printed("init")
-    assert [each["id"] for each in printed("rules", "--changes", str(tmp_path / "changes.json"))] == [1]
-    printed("load", "all", "--landing", str(landing))
-    (row,) = printed("view", "--search", "FIZZ buy", "--start", "2026-1-1", "--page", "last")
+    return printed
+
+
+def deliver_both_feeds(ad_server_folder, platform_folder):
+    placements = ["2026-01-01,1,fizz,11,video,100,3,9", "2026-01-01,1,fizz,12,banner,50,4,9"]
+    deliver(ad_server_folder, "dcm.csv", DCM_HEADER, *placements)
+    deliver(platform_folder, "bidx.csv", DSP_HEADER, "2026-01-01,9,fizz_buy,140,6,2.5")
+
+
+def test_from_delivered_files_to_a_dashboard_page(run, tmp_path):
+    deliver_both_feeds(tmp_path / "landing", tmp_path / "landing")
+    form = {"change_id": 1, "change_type": "add", "pattern": "fizz", "brand": "Fizz", "use_campaign": True}
+    deliver(tmp_path, "changes.json", json.dumps({**form, "changed_at": at(1).isoformat()}))
+
+    run("init")
+    run("load", "all", landing="landing")
+    assert [row["brand"] for row in run("show", "report")] == ["unidentified brand"]
+    assert [row["id"] for row in run("rules", changes="changes.json")] == [1]
+    run("reset")
+    (row,) = run("view", "--search", "FIZZ buy", "--start", "2026-1-1", "--page", "last")
     assert (row["row_no"], row["brand"], row["ad_clicks"], row["dsp_cost"], row["rows_found"]) == (1, "Fizz", 7, 5.0, 1)
+    run("export", "--end", "2026-01-01", out="json")
+    assert [json.loads(path.read_text())["brand"] for path in tmp_path.glob("json/*.json")] == ["Fizz"]
+
+
+def test_watching_a_folder_and_then_loading_by_pattern(run, tmp_path):
+    deliver_both_feeds(tmp_path / "landing" / "dcm", tmp_path / "landing" / "dsp")
+    run("watch", landing="landing", checkpoint="checkpoint")
+    deliver(tmp_path / "backfill", "export 7.csv", DSP_HEADER, "2026-01-01,9,fizz_buy,140,6,4.0")
+    run("load", "dsp", "--pattern", r"^export \d", landing="backfill")
+    run("repair")
+    run("report", "--changed-days")
+    assert [row["dsp_cost"] for row in run("show", "report")] == [8.0]
+    assert {row["table_name"]: row["row_count"] for row in run("status")}["dcm_classified"] == 2
+
+
+def test_a_monitor_keeps_its_table(spark, run, tmp_path):
+    for feed, records in [(DCM, []), (DSP, ["2026-01-01|9|fizz_buy|140|6|2.5"])]:
+        lines(spark, feed, {"a": records}).write.parquet(str(tmp_path / "lines" / feed.name))
+    run("monitor", "feed_readiness", lines="lines", checkpoint="checkpoint")
+    assert [row["status"] for row in run("show", "feed_readiness")] == ["waiting_for_dcm"]
 
 
 def test_check_names_the_files_that_would_not_load(spark, tmp_path, capsys):

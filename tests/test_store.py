@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -45,7 +46,8 @@ def test_a_write_leaves_other_days_and_earlier_readers_alone(spark, store):
     assert_rows(costs(earlier), [(1, 1.0), (2, 2.0), (3, 3.0)])
     assert_rows(costs(store.read_between(DSP.raw, day(2), None)), [(2, 20.0), (4, 40.0)])
     assert set(store.read(DSP.raw, [day(1)]).inputFiles()) < set(earlier.inputFiles())
-    superseded = [Path(folder.removeprefix("file:")) for folder in store.superseded_folders()]
+    assert store.superseded_folders() == []
+    superseded = [Path(folder.removeprefix("file:")) for folder in store.superseded_folders(grace=timedelta(0))]
     (write_without_rows,) = [folder for folder in superseded if not any(folder.rglob("*.parquet"))]
     superseded.remove(write_without_rows)
     assert [folder.name for folder in superseded] == ["period=2026-01-02", "period=2026-01-03"]
