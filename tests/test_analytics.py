@@ -11,13 +11,15 @@ from spendloom.analytics import campaigns, sketches, spend
 from spendloom.model import DCM, DSP, Table
 from spendloom.operators.browse import DateRange
 from spendloom.operators.components import connected_components
+from spendloom.operators.lines import valid_lines
 from spendloom.operators.ordering import with_running_total
+from spendloom.operators.versions import restatement_versions
 from spendloom.plans.derived_tables import sketch_placements
 from spendloom.queries.analytics import approx_active_placements, approx_cpm_quantiles
 from spendloom.sources.local_rows import local_rows
 from spendloom.sources.scratch import Scratch
 from spendloom.sources.store import replacement
-from tests.builders import day, facts
+from tests.builders import day, facts, lines
 from tests.compare import assert_rows, rows_of, run_sql
 
 PAIRS = Table("pairs", {"a": "bigint", "b": "bigint"}, ("a", "b"))
@@ -72,6 +74,22 @@ def test_a_return_to_an_old_name_is_a_new_version(spark):
     )
 
 
+def test_one_idle_day_does_not_end_a_flight_but_two_do(spark):
+    shown = {1: 1.0, 3: 1.0, 4: 0.0, 6: 1.0}
+    rows = facts(spark, DSP, *((day(number), 1, "x", count, 1, 1.0) for number, count in shown.items()))
+    flights = campaigns.campaign_flights(rows.selectExpr("'dsp' AS feed", "*"))
+    assert_rows(flights.select("flight_no", "start_date", "end_date"), [(1, day(1), day(3)), (2, day(6), day(6))])
+
+
+def test_a_confirmation_opens_no_version_but_a_return_to_old_figures_does(spark):
+    costs = {"a": 5, "b": 5, "c": 7, "d": 5}
+    delivered = lines(spark, DSP, {name: [f"2026-01-01|1|x|1|1|{cost}"] * 2 for name, cost in costs.items()})
+    assert_rows(
+        restatement_versions(valid_lines(delivered, DSP), DSP).select("version_no", "file_name", "previous.cost"),
+        [(1, "a", None), (2, "c", 5.0), (3, "d", 7.0)],
+    )
+
+
 def test_placement_estimates_are_close_to_exact_counts(spark, small_data):
     exact = run_sql(
         """

@@ -6,9 +6,12 @@ from spendloom.model import DCM, DSP, REPORT, Feed
 from spendloom.operators.selection import all_files
 from spendloom.operators.upsert import stamp
 from spendloom.plans import ingest, maintenance, reporting
+from spendloom.plans.derived_tables import loadable_table, quarantine_lines, quarantine_table
+from spendloom.plans.restate import restate_raw
+from spendloom.plans.strict_ingest import ingest_all_or_nothing
 from spendloom.sources.landing import LandingFolder
 from spendloom.sources.store import replacement
-from tests.builders import DCM_HEADER, DSP_HEADER, at, day, deliver, facts, rule, set_rules
+from tests.builders import DCM_HEADER, DSP_HEADER, at, day, deliver, facts, lines, rule, set_rules
 from tests.compare import assert_rows, rows_of
 
 OLD_LABELS = ("Old", "", "")
@@ -68,6 +71,46 @@ def test_a_strict_load_writes_nothing_if_a_file_is_bad(folder, landing, store):
     assert store.table_names() == []
 
 
+def test_a_bad_file_stops_only_the_workers_that_read_it(folder, landing, store):
+    deliver(folder, "bidx.1.csv", DSP_HEADER, "2026-01-01,1,stopped,1,1,1")
+    deliver(folder, "bidx.2.csv", "date,cost", "2026-01-01,1")
+    deliver(folder, "bidxgo.csv", DSP_HEADER, "2026-01-01,2,shared,1,1,2")
+    deliver(folder, "aim.csv", DSP_HEADER, "2026-01-01,2,shared,1,1,3", "2026-01-01,3,own,1,1,4")
+    assert_rows(
+        ingest_all_or_nothing(landing, store, at(1)),
+        [
+            ("dcm", 0, 0, None, True, 0),
+            ("aim", 1, 0, None, True, 2),
+            ("bidx", 3, 1, "bidx.2.csv", False, 0),
+            ("bidxgo", 1, 0, None, True, 1),
+        ],
+    )
+    assert_rows(store.read(DSP.raw).select("campaign", "cost"), [("shared", 2.0), ("own", 4.0)])
+
+
+def test_the_change_log_describes_what_was_written(spark, store):
+    stored = [(day(1), 1, name, 1.0, 1, 1.0) for name in ("same", "other", "undelivered")]
+    store.write(replacement(DSP.raw, facts(spark, DSP, *stored)))
+    records = ["2026-01-01|1|same|1|1|1.0", "2026-01-01|1|other|1|1|2", "2026-01-02|1|new|1|1|3"]
+    assert_rows(
+        restate_raw(lines(spark, DSP, {"a": records}), DSP, store, at(2)).select("campaign", "change", "old_cost"),
+        [("same", "confirmed", 1.0), ("other", "restated", 1.0), ("new", "inserted", None)],
+    )
+    assert_rows(
+        store.read(DSP.raw).select("id", "cost", "created_at", "updated_at"),
+        [(1, 1.0, at(1), at(2)), (2, 2.0, at(1), at(2)), (3, 1.0, at(1), at(1)), (None, 3.0, at(2), at(2))],
+    )
+
+
+def test_every_line_is_either_loadable_or_quarantined_unchanged(spark, store):
+    quarantine_lines(lines(spark, DSP, {"a": ["2026-1-1|7.0|fizz|NA|1|2", "2026-1-1|7.0|fizz|NA|x|2"]}), DSP, store)
+    assert_rows(store.read(loadable_table(DSP)), [("a", 1, at(1), day(1), 7, "fizz", 0.0, 1, 2.0)])
+    problems = [{"column_name": "clicks", "problem": "bad_number", "cell_text": "x"}]
+    assert_rows(
+        store.read(quarantine_table(DSP)), [("a", 2, at(1), "2026-1-1", "7.0", "fizz", "NA", "x", "2", problems)]
+    )
+
+
 def test_a_new_kind_of_feed_needs_only_its_declaration(folder, landing, store):
     social = Feed("social", {"date": "date", "campaign": "string"}, {"likes": "bigint"})
     set_rules(store, rule(1, "fizz", brand="Fizz"))

@@ -7,7 +7,7 @@ import pytest
 from spendloom.audits.report import freshness
 from spendloom.model import DCM, DSP, REPORT
 from spendloom.operators.browse import DateRange, Page, page_of, search
-from spendloom.operators.report import report_rows
+from spendloom.operators.report import additive_report, report_rows
 from spendloom.operators.upsert import stamp
 from spendloom.sources.exports import Export
 from spendloom.sources.json_files import write_report_json
@@ -69,6 +69,11 @@ def test_plain_totals_and_zeros_for_no_counterpart(sides):
     )
 
 
+def test_the_additive_report_adds_up_to_both_feeds(sides):
+    totals = additive_report(*sides).selectExpr("sum(ad_clicks)", "sum(dsp_clicks)", "sum(dsp_cost)")
+    assert_rows(totals, [(10 + 20 + 80, 11 + 22 + 44, 50 + 70 + 90)])
+
+
 def test_a_missing_counterpart_can_fail_the_job(sides):
     with pytest.raises(Exception, match="no platform facts for lime on 2026-01-01"):
         report_rows(*sides, unmatched="error").collect()
