@@ -162,11 +162,8 @@ def _reset(spark: SparkSession, options: Namespace) -> None:
 
 def _repair(spark: SparkSession, options: Namespace) -> None:
     """Bring the classified tables up to date with the raw ones and drop superseded labellings."""
-    store = Store(spark, options.store)
-    with store.atomically() as draft:
-        for feed in FEEDS:
-            maintenance.repair_classified(draft, feed, options.run_time)
-            maintenance.prune_superseded_labels(draft, feed)
+    for feed in FEEDS:
+        maintenance.reconcile_classified(Store(spark, options.store), feed, options.run_time)
 
 
 def _status(spark: SparkSession, options: Namespace) -> None:

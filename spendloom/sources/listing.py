@@ -21,7 +21,7 @@ from spendloom.sources.filesystem import Folder
 IS_HIDDEN = r"file_name RLIKE r'(^|/)[_.]|\._COPYING_(/|$)|:'"
 
 _ENTRY = "file_name string, size_bytes bigint, arrived_at timestamp, is_folder boolean"
-_LINES_PER_BATCH = 10_000
+_ROWS_PER_BATCH = 10_000
 
 _Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -63,16 +63,14 @@ def _folder_opener(root_uri: str, recursive: bool) -> _Task:
             yield batch.filter(pc.invert(batch["is_folder"]))
             for name in batch.filter(batch["is_folder"])["file_name"].to_pylist():
                 selector = arrow_files.FileSelector(f"{root}/{name}".rstrip("/"), recursive=recursive)
-                entries = [
-                    {
-                        "file_name": entry.path[len(root) + 1 :],
-                        "size_bytes": entry.size or 0,
-                        "arrived_at": entry.mtime,
-                        "is_folder": entry.type == arrow_files.FileType.Directory,
+                for entries in itertools.batched(files.get_file_info(selector), _ROWS_PER_BATCH):
+                    columns = {
+                        "file_name": [entry.path[len(root) + 1 :] for entry in entries],
+                        "size_bytes": [entry.size or 0 for entry in entries],
+                        "arrived_at": [entry.mtime for entry in entries],
+                        "is_folder": [entry.type == arrow_files.FileType.Directory for entry in entries],
                     }
-                    for entry in files.get_file_info(selector)
-                ]
-                yield pa.RecordBatch.from_pylist(entries, batch.schema)
+                    yield pa.RecordBatch.from_pydict(columns, batch.schema)
 
     return open_folders
 
@@ -84,7 +82,7 @@ def _line_reader(root_uri: str) -> _Task:
             for index, name in enumerate(batch["file_name"].to_pylist()):
                 stream = files.open_input_stream(f"{root}/{name}")
                 with io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="\n") as text:
-                    for lines in itertools.batched((line.removesuffix("\n") for line in text), _LINES_PER_BATCH):
+                    for lines in itertools.batched((line.removesuffix("\n") for line in text), _ROWS_PER_BATCH):
                         yield batch.take([index] * len(lines)).append_column("line", pa.array(lines))
 
     return read

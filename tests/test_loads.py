@@ -187,3 +187,11 @@ def test_repair_and_pruning_leave_one_current_row_per_fact(spark, store):
     )
     assert maintenance.repair_classified(store, DSP, at(3)).isEmpty()
     assert maintenance.prune_superseded_labels(store, DSP).isEmpty()
+
+
+def test_a_superseded_row_does_not_hide_a_current_one_that_is_behind(spark, store):
+    fact, behind = ((day(1), 7, "fizz", 1.0, 1, cost) for cost in (5.0, 0.0))
+    stored = facts(spark, DSP, (*fact, *OLD_LABELS), (*behind, "Later", "", ""))
+    store.write(replacement(DSP.raw, facts(spark, DSP, fact)), replacement(DSP.classified, stored))
+    maintenance.reconcile_classified(store, DSP, at(2))
+    assert_rows(store.read(DSP.classified).select("cost"), [(5.0,)])
