@@ -1,4 +1,4 @@
-"""Merging new rows into stored ones by key. Each side has one row per key, so the join has no hot keys."""
+"""Merging new rows into stored ones by key. The new rows have distinct keys, so the join multiplies nothing."""
 
 from __future__ import annotations
 

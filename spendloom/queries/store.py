@@ -71,7 +71,7 @@ def upsert_report(spark: SparkSession, data_dir: str, run_time: datetime = TRIAL
     store = Export(spark, data_dir).trial_store()
     before = store.read(REPORT)
     reporting.generate_report(store, run_time)
-    written = store.read(REPORT).where(f"updated_at = {literal(run_time)}")
+    written = store.read(REPORT).where(f"updated_at = {literal(run_time)}").dropDuplicates(list(REPORT.key))
     return change_log(before, written, REPORT.key, [*AD_METRICS, *DSP_METRICS], tolerance=1e-9)
 
 

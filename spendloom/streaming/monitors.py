@@ -123,7 +123,7 @@ def stream_restatement_alerts(
         costs = batch.withColumnRenamed("cost", "new_cost")
         arrived = scratch.materialize(aggregate(costs, RESTATEMENT_ALERTS.key, "min(arrived_at) AS arrived_at"))
         dates = dates_of(arrived)
-        stored = draft.read(DSP.raw, dates).selectExpr(*DSP.key, "cost AS stored_cost")
+        stored = aggregate(draft.read(DSP.raw, dates), DSP.key, "max(struct(updated_at, cost)).cost AS stored_cost")
         alerts = arrived.join(stored, list(DSP.key)).where(
             f"abs(new_cost - stored_cost) > greatest({min_amount}D, {min_share}D * abs(stored_cost))"
         )

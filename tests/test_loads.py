@@ -3,6 +3,7 @@ from __future__ import annotations
 import pytest
 
 from spendloom.model import DCM, DSP, REPORT, Feed
+from spendloom.operators.rulebook import FIRST_MATCH
 from spendloom.operators.selection import all_files
 from spendloom.operators.upsert import stamp
 from spendloom.plans import ingest, maintenance, reporting
@@ -195,3 +196,12 @@ def test_a_superseded_row_does_not_hide_a_current_one_that_is_behind(spark, stor
     store.write(replacement(DSP.raw, facts(spark, DSP, fact)), replacement(DSP.classified, stored))
     maintenance.reconcile_classified(store, DSP, at(2))
     assert_rows(store.read(DSP.classified).select("cost"), [(5.0,)])
+
+
+def test_repair_does_not_multiply_imported_copies_of_a_key(spark, store):
+    labels = tuple(FIRST_MATCH.defaults.values())
+    raw = facts(spark, DSP, *((day(1), 7, "fizz", 1.0, 1, cost) for cost in (3.0, 2.0, 1.0)))
+    classified = facts(spark, DSP, *[(day(1), 7, "fizz", 1.0, 1, 0.0, *labels)] * 2)
+    store.write(replacement(DSP.raw, raw), replacement(DSP.classified, classified))
+    assert maintenance.repair_classified(store, DSP, at(2)).count() == 3
+    assert_rows(store.read(DSP.classified).select("cost"), [(1.0,), (1.0,)])
