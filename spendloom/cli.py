@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spendloom.audits.store import table_profiles
 from spendloom.model import DSP, FEEDS, REPORT, RULE_CHANGES, RULES, STORED_TABLES
 from spendloom.operators.browse import DateRange, Page, dashboard_view
+from spendloom.operators.rule_edits import validate_rules
 from spendloom.operators.rulebook import GREATEST_LABEL, STRATEGIES
 from spendloom.operators.selection import names_matching
 from spendloom.plans import ingest, maintenance, reporting
@@ -24,6 +25,7 @@ from spendloom.session import build_session
 from spendloom.sources.database import Database
 from spendloom.sources.exports import Export
 from spendloom.sources.landing import LandingFolder
+from spendloom.sources.local_rows import no_rows
 from spendloom.sources.store import Store
 from spendloom.streaming import files, monitors, tasks
 from spendloom.streaming.batches import Run, keep_running, stream_table
@@ -87,7 +89,10 @@ def build_parser() -> argparse.ArgumentParser:
     show.add_argument("table", help="such as dcm_rejected or rule_log")
     show.add_argument("--where", default="true", metavar="CONDITION", help="a Spark SQL condition")
     command("superseded", _superseded, "store").add_argument("--grace-hours", type=float, default=24)
-    command("rules", _rules, "store").add_argument("--changes", metavar="FILE", help="JSON lines to apply first")
+
+    edit = command("rules", _rules, "store")
+    edit.add_argument("--changes", metavar="FILE", help="JSON lines to apply first")
+    edit.add_argument("--check", action="store_true", help="apply nothing; print the problems of rules and changes")
 
     export, view = command("export", _export, "store", "out"), command("view", _view, "store")
     for dated in (export, view):
@@ -185,8 +190,14 @@ def _superseded(spark: SparkSession, options: Namespace) -> None:
 def _rules(spark: SparkSession, options: Namespace) -> None:
     """Print the labelling rules in order of priority."""
     store = Store(spark, options.store)
+    changes = no_rows(spark, RULE_CHANGES.schema)
+    if options.changes:
+        changes = spark.read.json(options.changes, RULE_CHANGES.schema, mode="FAILFAST")
+    if options.check:
+        _print(validate_rules(store.read(RULES), changes, posix_classes=True))
+        return
     if options.changes:
-        maintenance.change_rules(store, spark.read.json(options.changes, RULE_CHANGES.schema, mode="FAILFAST"))
+        maintenance.change_rules(store, changes)
     _print(store.read(RULES).orderBy("id"))
 
 

@@ -43,6 +43,13 @@ def test_from_delivered_files_to_a_dashboard_page(run, tmp_path):
     assert [json.loads(path.read_text())["brand"] for path in tmp_path.glob("json/*.json")] == ["Fizz"]
 
 
+def test_checking_rule_changes_applies_none(run, tmp_path):
+    form = {"change_id": 1, "change_type": "add", "pattern": "^[[:digit:]]+", "changed_at": at(1).isoformat()}
+    deliver(tmp_path, "changes.json", json.dumps(form))
+    assert [row["problem"] for row in run("rules", "--check", changes="changes.json")] == ["posix_class"]
+    assert run("rules") == []
+
+
 def test_watching_a_folder_and_then_loading_by_pattern(run, tmp_path):
     deliver_both_feeds(tmp_path / "landing" / "dcm", tmp_path / "landing" / "dsp")
     run("watch", landing="landing", checkpoint="checkpoint")
