@@ -64,10 +64,13 @@ MIN_AGREEMENT = 0.5
 MIN_TYPO_LENGTH = 5
 
 
-def propose_rules(facts: DataFrame, stored_labels: DataFrame, rulebook: Rulebook) -> DataFrame:
+def propose_rules(
+    facts: DataFrame, stored_labels: DataFrame, rulebook: Rulebook, *, safe_at_reset: bool = True
+) -> DataFrame:
     """Rules in the columns of the rule table, with their evidence and the delivery that they would label.
 
-    ``facts`` are the raw rows of both feeds and ``stored_labels`` their classified rows.
+    ``facts`` are the raw rows of both feeds and ``stored_labels`` their classified rows. A team that
+    only ever labels by first match can turn ``safe_at_reset`` off to get the withheld proposals too.
     """
     scratch = Scratch(facts.sparkSession)
     names = _labelled_names(facts, rulebook, scratch)
@@ -81,7 +84,9 @@ def propose_rules(facts: DataFrame, stored_labels: DataFrame, rulebook: Rulebook
     )
     evidence = stack([own_evidence, _spelling_evidence(clues, _strongest(own_evidence)), _counterpart_evidence(names)])
     proposals = clues.where("fact_rows > 0").join(_strongest(evidence), _CLUE)
-    return proposals.where("least_reset_label IS NULL OR label <= least_reset_label").selectExpr(
+    if safe_at_reset:
+        proposals = proposals.where("least_reset_label IS NULL OR label <= least_reset_label")
+    return proposals.selectExpr(
         f"format_string({_by_place(lambda place: literal(place.pattern))}, clue) AS pattern",
         *(f"IF({_by_place(lambda place: place.label_kind == kind)}, label, NULL) AS {kind}" for kind in LABELS),
         *(f"{_by_place(lambda place: name in place.fields)} AS use_{name}" for name in MATCH_FIELDS),
