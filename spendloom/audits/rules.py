@@ -29,7 +29,8 @@ def rule_usage(facts: DataFrame, rules: DataFrame) -> DataFrame:
         "sum(fact_rows) AS matched_rows",
         "sum(IF(place = 0, fact_rows, 0)) AS won_rows",
     )
-    usage = eligible_rules(rules).join(counts, ["rule_id", "label_kind"], "left").fillna(0)
+    eligible = eligible_rules(rules).select("rule_id", "label_kind", "label")
+    usage = eligible.join(counts, ["rule_id", "label_kind"], "left").fillna(0)
     return usage.selectExpr(
         "*", "CASE WHEN matched_rows = 0 THEN 'unused' WHEN won_rows = 0 THEN 'shadowed' ELSE 'active' END AS status"
     )

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 
 from spendloom.functions.sql import literal
-from spendloom.model import STORED_TABLES, Table
-from spendloom.operators.relational import aggregate, stack
+from spendloom.model import FEEDS, REPORT, STORED_TABLES, Table
+from spendloom.operators.relational import aggregate, stack, sums
 from spendloom.sources.store import Store
 
 
@@ -39,3 +39,17 @@ def day_profiles(facts: DataFrame) -> DataFrame:
         "min(created_at) AS first_written",
         "max(updated_at) AS last_written",
     )
+
+
+def control_totals(read: Callable[[Table], DataFrame]) -> DataFrame:
+    """Per day of the fact tables and the report: rows, impressions, clicks, cost and the last update."""
+    tables = {table.name: read(table) for feed in FEEDS for table in (feed.raw, feed.classified)}
+    renamed = {"ad_impressions": "impressions", "ad_clicks": "clicks", "dsp_cost": "cost"}
+    tables[REPORT.name] = read(REPORT).withColumnsRenamed(renamed)
+    return aggregate(
+        stack(rows.selectExpr(f"{literal(name)} AS table_name", "*") for name, rows in tables.items()),
+        ["table_name", "date"],
+        "count(*) AS row_count",
+        *sums(renamed.values()),
+        "max(updated_at) AS last_updated",
+    )

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import argparse
-import inspect
+import json
+import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta, timezone
@@ -13,14 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from spendloom.audits.store import table_profiles
-from spendloom.model import DSP, FEEDS, REPORT, RULE_CHANGES, RULES, STORED_TABLES
+from spendloom.model import DCM, DSP, FEEDS, REPORT, RULE_CHANGES, RULES, STORED_TABLES, Feed
 from spendloom.operators.browse import DateRange, Page, dashboard_view
 from spendloom.operators.rule_edits import validate_rules
 from spendloom.operators.rulebook import GREATEST_LABEL, STRATEGIES
-from spendloom.operators.selection import names_matching
-from spendloom.plans import ingest, maintenance, reporting
-from spendloom.queries import analytics, deliveries, learning, report, rules
-from spendloom.queries import store as store_queries
+from spendloom.operators.selection import arrived_after, names_matching
+from spendloom.plans import backfill, incremental, ingest, maintenance, reporting
+from spendloom.queries.catalog import QUERIES, run_query
 from spendloom.session import build_session
 from spendloom.sources.database import Database
 from spendloom.sources.exports import Export
@@ -30,12 +30,6 @@ from spendloom.sources.store import Store
 from spendloom.streaming import files, monitors, tasks
 from spendloom.streaming.batches import Run, keep_running, stream_table
 
-QUERIES = {
-    name: query
-    for module in (deliveries, store_queries, rules, report, analytics, learning)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and not name.startswith("_")
-}
 MONITORS = {
     monitors.BRAND_SPEND.name: monitors.stream_brand_spend,
     monitors.ARRIVAL_WINDOWS.name: monitors.stream_arrival_windows,
@@ -63,8 +57,8 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     init = command("init", _init, "store")
-    init.add_argument("--grain", choices=["day", "month"], default="day")
     init.add_argument("--import-from", metavar="SOURCE", help="an export folder or a JDBC URL with the six tables")
+    init.add_argument("--lenient", action="store_true", help="record broken constraints and import all rows anyway")
 
     command("check", _check, "landing")
 
@@ -76,8 +70,11 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument("--since", type=_utc_time, help="read only files modified after this ISO 8601 time")
     load.add_argument("--strict", action="store_true", help="let one bad file stop the load")
 
+    command("update", _update, "landing", "store", stamps_rows=True)
+    command("backfill", _backfill, "uploads", "store", stamps_rows=True)
+
     update = command("report", _report, "store", stamps_rows=True)
-    update.add_argument("--changed-days", action="store_true", help="only days with newer facts; implies --prune")
+    update.add_argument("--changed-days", action="store_true", help="only days loaded since; implies --prune")
     update.add_argument("--prune", action="store_true", help="drop rows that the facts no longer give")
 
     reset = command("reset", _reset, "store", stamps_rows=True)
@@ -114,19 +111,23 @@ def build_parser() -> argparse.ArgumentParser:
         streaming.add_argument("--restarts", type=int, default=3, help="how often to resume after a failure")
         streaming.add_argument("--delay", type=float, default=30, help="seconds to wait before resuming")
 
-    query = command("query", _query, "data")
+    query = command("query", _query)
     query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help=", ".join(sorted(QUERIES)))
-    query.add_argument("--out", metavar="FOLDER", help="write Parquet to this new folder instead of printing")
+    query.add_argument("--data", "--store", required=True, metavar="FOLDER", help="an export or a store")
+    query.add_argument("--out", metavar="FOLDER", help="write all rows as Parquet to this new folder")
+    for printing in (show, query):
+        printing.add_argument("--limit", type=int, default=1000, help="the most rows to print")
     return parser
 
 
 def _init(spark: SparkSession, options: Namespace) -> None:
     """Create the stored tables that are absent."""
-    store = Store(spark, options.store, options.grain)
+    store = Store(spark, options.store)
     store.create_tables()
     if origin := options.import_from:
         source = Database(spark, origin) if origin.startswith("jdbc:") else Export(spark, origin)
-        maintenance.import_tables(store, {table: source.read(table) for table in STORED_TABLES})
+        contents = {table: source.read(table) for table in STORED_TABLES}
+        maintenance.import_tables(store, contents, strict=not options.lenient)
 
 
 def _check(spark: SparkSession, options: Namespace) -> None:
@@ -135,20 +136,37 @@ def _check(spark: SparkSession, options: Namespace) -> None:
 
 
 def _load(spark: SparkSession, options: Namespace) -> None:
-    """Validate, label and upsert delivered CSV files."""
-    landing = LandingFolder(spark, options.landing, modified_after=options.since)
-    store, run_time = Store(spark, options.store), options.run_time
-    feed = {feed.name: feed for feed in FEEDS}.get(options.feed)
-    if (options.pattern and not feed) or (options.provider and feed is not DSP):
+    """Validate, label and upsert delivered CSV files, and print how many were loaded and rejected."""
+    landing, store, run_time = LandingFolder(spark, options.landing), Store(spark, options.store), options.run_time
+    feeds = [feed for feed in FEEDS if options.feed in (feed.name, "all")]
+    if (options.pattern and len(feeds) > 1) or (options.provider and feeds != [DSP]):
         raise SystemExit("--provider needs the feed 'dsp', and --pattern needs 'dcm' or 'dsp'")
-    if options.pattern:
-        load = ingest.Load(feed, names_matching(options.pattern), run_time)
-        ingest.run_loads(landing, store, [load], strict=options.strict)
-    elif options.provider:
-        ingest.ingest_provider(landing, store, run_time, options.provider, strict=options.strict)
-    else:
-        jobs = {"dcm": ingest.ingest_ad_server, "dsp": ingest.ingest_all_providers, "all": ingest.deliveries_to_report}
-        jobs[options.feed](landing, store, run_time, strict=options.strict)
+
+    def load_of(feed: Feed) -> ingest.Load:
+        if options.pattern:
+            return ingest.Load(feed, names_matching(options.pattern), run_time)
+        if options.provider:
+            return ingest.provider_load(options.provider, run_time)
+        return ingest.ad_server_load(run_time) if feed is DCM else ingest.all_providers_load(landing, run_time)
+
+    loads = list(map(load_of, feeds))
+    if options.since:
+        loads = [load._replace(selection=arrived_after(options.since, load.selection)) for load in loads]
+    counts = ingest.run_loads(landing, store, loads, strict=options.strict)
+    if options.feed == "all":
+        reporting.report_written_days(store, run_time)
+    _print_counts(counts)
+
+
+def _update(spark: SparkSession, options: Namespace) -> None:
+    """Load only new and replaced files, and report the days that they change."""
+    landing, store = LandingFolder(spark, options.landing), Store(spark, options.store)
+    _print_counts(incremental.ingest_incremental(landing, store, options.run_time).files)
+
+
+def _backfill(spark: SparkSession, options: Namespace) -> None:
+    """Load a folder of hand-made CSV files; the table upload_receipts tells what became of each."""
+    _print_counts(backfill.backfill_uploads(options.uploads, Store(spark, options.store), options.run_time))
 
 
 def _report(spark: SparkSession, options: Namespace) -> None:
@@ -178,7 +196,7 @@ def _status(spark: SparkSession, options: Namespace) -> None:
 
 def _show(spark: SparkSession, options: Namespace) -> None:
     """Print the rows of any stored table."""
-    _print(Store(spark, options.store).read_named(options.table).where(options.where))
+    _print(Store(spark, options.store).read_named(options.table).where(options.where), options.limit)
 
 
 def _superseded(spark: SparkSession, options: Namespace) -> None:
@@ -213,8 +231,9 @@ def _export(spark: SparkSession, options: Namespace) -> None:
 def _view(spark: SparkSession, options: Namespace) -> None:
     """Print one page of the report."""
     page = Page(options.sort_by, options.descending, options.page, options.page_size)
-    stored = Store(spark, options.store).read(REPORT)
-    _print(dashboard_view(stored, DateRange.parse(options.start, options.end), options.search, page).orderBy("row_no"))
+    store, dates = Store(spark, options.store), DateRange.parse(options.start, options.end)
+    days_in_range = store.read_between(REPORT, dates.start, dates.end)
+    _print(dashboard_view(store.read(REPORT), dates, options.search, page, days_in_range).orderBy("row_no"))
 
 
 def _send(spark: SparkSession, options: Namespace) -> None:
@@ -229,9 +248,8 @@ def _operate(spark: SparkSession, options: Namespace) -> None:
 
 
 def _watch(spark: SparkSession, options: Namespace) -> None:
-    """Keep tables and report current as files arrive in the landing folder's subfolders dcm and dsp."""
-    folders = {feed: f"{options.landing}/{feed.name}" for feed in FEEDS}
-    _stream(partial(files.stream_report, folders, Store(spark, options.store)), options)
+    """Keep tables and report current as files arrive in the landing folder or are replaced there."""
+    _stream(partial(files.watch, LandingFolder(spark, options.landing), Store(spark, options.store)), options)
 
 
 def _monitor(spark: SparkSession, options: Namespace) -> None:
@@ -241,22 +259,33 @@ def _monitor(spark: SparkSession, options: Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
-    """Run a ready-made query on an export."""
-    result = QUERIES[options.name](spark, options.data)
+    """Run a ready-made query on an export or a store."""
+    result = run_query(spark, options.data, options.name)
     if options.out:
         result.write.parquet(options.out)
     else:
-        _print(result)
+        _print(result, options.limit)
 
 
 def _stream(job: Callable[[Run], StreamingQuery], options: Namespace) -> None:
     keep_running(partial(job, Run(options.checkpoint, options.every)), options.restarts, options.delay)
 
 
-def _print(rows: DataFrame) -> None:
-    """Print rows as JSON lines, one partition at a time."""
-    for (line,) in rows.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false'))").toLocalIterator():
-        print(line)
+def _print(rows: DataFrame, limit: int | None = None) -> None:
+    """Print rows as JSON lines, one partition at a time, and say so if ``limit`` cuts them short."""
+    lines = rows.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false'))")
+    for printed, (line,) in enumerate(lines.toLocalIterator() if limit is None else lines.take(limit + 1)):
+        if printed == limit:
+            print(f"there are more than {limit} rows; raise --limit to see them", file=sys.stderr)
+        else:
+            print(line)
+
+
+def _print_counts(counts: ingest.FileCounts | backfill.BackfillCounts) -> None:
+    """Print a load's file counts, and end with an error if it had files but could load none."""
+    print(json.dumps(counts._asdict()))
+    if counts.rejected and not counts.loaded:
+        raise SystemExit("every file was rejected")
 
 
 def _utc_time(text: str) -> datetime:

@@ -36,6 +36,11 @@ def occurrences(text: str, character: str) -> str:
     return f"(octet_length({text}) - octet_length(replace({text}, '{character}')))"
 
 
+def count_cell_quotes(line: str) -> str:
+    """The quotes in a line that can open or close a cell. Those between other characters, as in ``5" ad``, cannot."""
+    return occurrences(rf"""regexp_replace({line}, r'(?<=[^,"])"++(?!,|\r?\z)', '')""", QUOTE)
+
+
 def without_carriage_return(record: str) -> str:
     """A record that was cut at its line feed, without the first half of a CRLF."""
     return f"IF(endswith({record}, chr(13)), left({record}, length({record}) - 1), {record})"

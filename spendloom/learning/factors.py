@@ -6,76 +6,38 @@ difference by one factor per label. Cells are sufficient statistics, so the fact
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from spendloom.model import Table
 from spendloom.operators.relational import aggregate, join_null_safe, stack
-from spendloom.sources.local_rows import local_rows
 from spendloom.sources.scratch import Scratch
 
-MAX_LOCAL_CELLS = 100_000
 
-_FACTORS = Table(
-    "factors",
-    {"label_kind": "string", "label": "string", "factor": "double", "actual": "double"},
-    key=("label_kind", "label"),
-)
-
-
-def fit_factors(
-    cells: DataFrame,
-    kinds: Sequence[str],
-    passes: int,
-    scratch: Scratch,
-    prior: float = 0.0,
-    max_local_cells: int = MAX_LOCAL_CELLS,
-) -> DataFrame:
+def fit_factors(cells: DataFrame, kinds: Sequence[str], passes: int, scratch: Scratch, prior: float = 0.0) -> DataFrame:
     """One row per ``label_kind`` and ``label``, with its ``factor`` and ``actual`` total.
 
     A pass takes the kinds in turn and sets each label's factor so that its fitted total equals the actual one.
-    A ``prior`` is added to both totals and pulls thinly observed labels towards 1. Up to ``max_local_cells``
-    cells are fitted in memory, which saves a shuffle per kind and pass; more are fitted on the cluster.
+    A ``prior`` is added to both totals and pulls thinly observed labels towards 1. The cells are written once;
+    a step writes only the factors of one kind.
     """
-    sample = cells.limit(max_local_cells + 1).toArrow()
-    if sample.num_rows > max_local_cells:
-        return _fit_on_cluster(cells, kinds, passes, prior, scratch)
-    table = sample.to_pandas().assign(**{f"{kind}_factor": 1.0 for kind in kinds})
+    cells, factors = scratch.materialize(cells), {}
     for kind in list(kinds) * passes:
-        others = table[["expected", *_other_factors(kind, kinds)]].prod(axis="columns")
-        actual, fitted = (values.groupby(table[kind]).transform("sum") for values in (table["actual"], others))
-        table[f"{kind}_factor"] = (actual + prior) / (fitted + prior)
-    factors = (
-        {"label_kind": kind, "label": label, "factor": factor, "actual": actual}
-        for kind in kinds
-        for label, factor, actual in table.groupby(kind).agg({f"{kind}_factor": "first", "actual": "sum"}).itertuples()
-    )
-    return local_rows(cells.sparkSession, _FACTORS, factors)
+        fitted = _with_product(cells, {other: table for other, table in factors.items() if other != kind})
+        ratio = f"(sum(actual) + {prior}D) / (sum(expected * factor) + {prior}D) AS factor"
+        labels = aggregate(fitted, [kind], ratio, "sum(actual) AS actual")
+        factors[kind] = scratch.materialize(labels.withColumnRenamed(kind, "label"))
+    return stack(table.selectExpr(f"'{kind}' AS label_kind", "*") for kind, table in factors.items())
 
 
 def apply_factors(rows: DataFrame, factors: DataFrame, kinds: Sequence[str]) -> DataFrame:
     """Add ``factor``, the product of the factors of a row's labels. An unseen label counts as 1."""
-    columns = rows.columns
-    for kind in kinds:
-        of_kind = factors.where(f"label_kind = '{kind}'").selectExpr(f"label AS {kind}", f"factor AS {kind}_factor")
-        rows = join_null_safe(rows, of_kind, [kind], "left")
-    return rows.selectExpr(*columns, " * ".join(f"coalesce({kind}_factor, 1)" for kind in kinds) + " AS factor")
-
+    return _with_product(rows, {kind: factors.where(f"label_kind = '{kind}'") for kind in kinds})
 
-def _other_factors(kind: str, kinds: Sequence[str]) -> list[str]:
-    return [f"{other}_factor" for other in kinds if other != kind]
 
-
-def _fit_on_cluster(cells: DataFrame, kinds: Sequence[str], passes: int, prior: float, scratch: Scratch) -> DataFrame:
-    cells = cells.selectExpr("*", *(f"1D AS {kind}_factor" for kind in kinds))
-    for kind in list(kinds) * passes:
-        others = " * ".join(["expected", *_other_factors(kind, kinds)])
-        factors = aggregate(cells, [kind], f"(sum(actual) + {prior}D) / (sum({others}) + {prior}D) AS {kind}_factor")
-        cells = scratch.materialize(join_null_safe(cells.drop(f"{kind}_factor"), factors, [kind]))
-    return stack(
-        aggregate(cells, [kind], f"max({kind}_factor) AS factor", "sum(actual) AS actual").selectExpr(
-            f"'{kind}' AS label_kind", f"{kind} AS label", "factor", "actual"
-        )
-        for kind in kinds
-    )
+def _with_product(rows: DataFrame, factors: Mapping[str, DataFrame]) -> DataFrame:
+    columns = rows.columns
+    for kind, table in factors.items():
+        rows = join_null_safe(rows, table.selectExpr(f"label AS {kind}", f"factor AS {kind}_factor"), [kind], "left")
+    product = " * ".join(["1D", *(f"coalesce({kind}_factor, 1)" for kind in factors)])
+    return rows.selectExpr(*columns, f"{product} AS factor")

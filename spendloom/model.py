@@ -8,7 +8,7 @@ both with a brand, a sub-brand and a platform, and the report pairs them on the
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 LABELS = ("brand", "sub_brand", "dsp")
@@ -24,18 +24,35 @@ MAX_PATTERN_LENGTH = 256
 LABEL_COLUMNS = dict.fromkeys(LABELS, "string")
 AUDIT_COLUMNS = {"created_at": "timestamp", "updated_at": "timestamp"}
 RULE_DEFINITION = {"pattern": "string", **LABEL_COLUMNS, **dict.fromkeys(RULE_FLAGS, "boolean")}
+# The delivery that a raw row's metrics came from, and whether its key was stored before any stream brought it.
+ORIGIN_COLUMNS = {"file_name": "string", "version_no": "int", "arrived_at": "timestamp", "was_stored": "boolean"}
 _LABEL_LENGTHS = dict.fromkeys(LABELS, MAX_LABEL_LENGTH)
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A declared table. ``columns`` maps names to SQL types; only ``optional`` ones may be null."""
+    """A declared table. ``columns`` maps names to SQL types; only ``optional`` ones may be null.
+
+    A store also keeps the ``bookkeeping`` columns, which are read through ``as_stored``. A table that is
+    ``switched_with`` another shares its pointer, so that a job which writes both changes both or neither.
+    """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...]
     optional: tuple[str, ...] = ()
     max_lengths: Mapping[str, int] = field(default_factory=dict)
+    bookkeeping: Mapping[str, str] = field(default_factory=dict)
+    switched_with: Table | None = None
+
+    @cached_property
+    def as_stored(self) -> Table:
+        columns, optional = {**self.columns, **self.bookkeeping}, (*self.optional, *self.bookkeeping)
+        return replace(self, columns=columns, optional=optional, bookkeeping={}) if self.bookkeeping else self
+
+    @property
+    def pointer(self) -> str:
+        return (self.switched_with or self).name
 
     @property
     def schema(self) -> str:
@@ -95,13 +112,14 @@ class Feed:
 
     @cached_property
     def raw(self) -> Table:
-        """One row per raw key. Only imported rows have an ``id``; loads identify rows by their key."""
+        """One row per raw key. A load gives each row an ``id``; imported rows may come without."""
         return Table(
             f"{self.name}_raw",
             {"id": "bigint", **self.cells, **AUDIT_COLUMNS},
             key=self.key,
             optional=("id",),
             max_lengths=dict.fromkeys(self.names, MAX_NAME_LENGTH),
+            bookkeeping=ORIGIN_COLUMNS,
         )
 
     @cached_property
@@ -124,6 +142,17 @@ class Feed:
             key=("file_name", "reason"),
         )
 
+    @cached_property
+    def manifest(self) -> Table:
+        """Every delivery that incremental loads and streams have handled. Only a rejected one has ``reasons``."""
+        delivery = {"file_name": "string", "version_no": "int", "arrived_at": "timestamp", "size_bytes": "bigint"}
+        return Table(
+            f"{self.name}_manifest",
+            {**delivery, "reasons": "array<string>"},
+            key=("file_name", "version_no"),
+            optional=("reasons",),
+        )
+
 
 DCM = Feed(
     "dcm",

@@ -97,15 +97,17 @@ def page_of(report: DataFrame, page: Page, max_top_rows: int = MAX_TOP_ROWS) ->
     return on_page.selectExpr("CAST(running_total AS BIGINT) AS row_no", *report.columns)
 
 
-def dashboard_view(report: DataFrame, dates: DateRange, text: str, page: Page) -> DataFrame:
-    """A page of the rows in range that match the search, with both counts and the whole report's freshness."""
-    found = f"({dates.condition}) AND ({_search_condition(text)})"
-    totals = report.selectExpr(
-        f"count_if({dates.condition}) AS rows_in_range",
-        f"count_if({found}) AS rows_found",
-        "max(updated_at) AS last_update",
-    )
-    return with_totals(page_of(report.where(found), page).selectExpr("row_no", *REPORT_VALUES), totals)
+def dashboard_view(
+    report: DataFrame, dates: DateRange, text: str, page: Page, days_in_range: DataFrame | None = None
+) -> DataFrame:
+    """A page of the rows in range that match the search, with both counts and the whole report's freshness.
+
+    Outside the range only ``updated_at`` is read. ``days_in_range`` is a part of the report that holds the range.
+    """
+    in_range = filter_dates(report if days_in_range is None else days_in_range, dates)
+    counts = in_range.selectExpr("count(*) AS rows_in_range", f"count_if({_search_condition(text)}) AS rows_found")
+    rows = page_of(search(in_range, text), page).selectExpr("row_no", *REPORT_VALUES)
+    return with_totals(with_totals(rows, counts), report.selectExpr("max(updated_at) AS last_update"))
 
 
 def _parse_day(text: str | None) -> date | None:

@@ -28,17 +28,20 @@ class CheckedFiles(NamedTuple):
     rejected: DataFrame
 
 
-def check_files(lines: DataFrame, feed: Feed, scratch: Scratch) -> CheckedFiles:
-    """Validate every file. The lines are read once, so what is loaded is what was validated."""
-    condensed = scratch.materialize(_condense(lines, feed))
-    rejected = scratch.materialize(_rejections(condensed))
-    sound = condensed.join(rejected.selectExpr("file_name"), "file_name", "left_anti")
+def check_files(lines: DataFrame, feed: Feed, scratch: Scratch, delivery: Sequence[str] = BY_NAME) -> CheckedFiles:
+    """Validate every file. The lines are read once, so what is loaded is what was validated.
+
+    ``delivery`` names the columns that tell files apart, for lines that hold several states of one file.
+    """
+    condensed = scratch.materialize(_condense(lines, feed, delivery))
+    rejected = scratch.materialize(_rejections(condensed, delivery))
+    sound = condensed.join(rejected.selectExpr(*delivery), list(delivery), "left_anti")
     return CheckedFiles(sound.drop("problem", "line_count"), rejected)
 
 
 def sound_lines(lines: DataFrame, feed: Feed, scratch: Scratch) -> DataFrame:
     """The typed lines of the sound files, repeats included."""
-    rejected = scratch.materialize(_rejections(_condense(lines, feed)).selectExpr("file_name"))
+    rejected = scratch.materialize(_rejections(_condense(lines, feed, BY_NAME), BY_NAME).selectExpr("file_name"))
     return valid_lines(lines.join(rejected, "file_name", "left_anti"), feed)
 
 
@@ -68,12 +71,12 @@ def sum_split_keys(lines: DataFrame, feed: Feed) -> DataFrame:
     return aggregate(distinct, ["file_name", *feed.key], *sums(feed.metrics), "count(*) AS merged_lines")
 
 
-def _condense(lines: DataFrame, feed: Feed) -> DataFrame:
+def _condense(lines: DataFrame, feed: Feed, delivery: Sequence[str]) -> DataFrame:
     """One row per file, raw key and problem. Extremes that differ reveal a conflict without a second shuffle."""
     conflict = " OR ".join(f"min({name}) != max({name})" for name in feed.metrics)
     keys = aggregate(
         type_lines(lines, feed),
-        ["file_name", "problem", *feed.key],
+        [*delivery, "problem", *feed.key],
         *(f"min({name}) AS {name}" for name in feed.metrics),
         "min(arrived_at) AS first_arrived_at",
         "max(arrived_at) AS arrived_at",
@@ -85,10 +88,10 @@ def _condense(lines: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def _rejections(condensed: DataFrame) -> DataFrame:
+def _rejections(condensed: DataFrame, delivery: Sequence[str]) -> DataFrame:
     return aggregate(
         condensed.where("problem IS NOT NULL").withColumnRenamed("problem", "reason"),
-        ["file_name", "reason"],
+        [*delivery, "reason"],
         "sum(line_count) AS line_count",
         "max(arrived_at) AS arrived_at",
     )

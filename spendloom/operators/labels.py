@@ -12,6 +12,7 @@ from spendloom.functions.sql import evaluated_once, listed, literal, struct
 from spendloom.model import LABELS, MATCH_FIELDS
 from spendloom.operators.relational import aggregate, join_null_safe, spread
 from spendloom.operators.rulebook import FIRST_MATCH, Rulebook, Strategy, match_text
+from spendloom.sources.scratch import Scratch
 
 
 def name_columns(facts: DataFrame) -> list[str]:
@@ -73,10 +74,11 @@ def label_names(names: DataFrame, rulebook: Rulebook, strategy: Strategy = FIRST
     return fill_default_labels(resolve_labels(match_names(names, rulebook, strategy), strategy), strategy)
 
 
-def label_facts(facts: DataFrame, rulebook: Rulebook, strategy: Strategy = FIRST_MATCH) -> DataFrame:
-    """Label any facts, one output row per input row. Their name columns are read more than once."""
-    names = name_columns(facts)
-    return join_null_safe(facts, label_names(facts.selectExpr(*names).distinct(), rulebook, strategy), names)
+def label_facts(
+    facts: DataFrame, rulebook: Rulebook, strategy: Strategy = FIRST_MATCH, scratch: Scratch | None = None
+) -> DataFrame:
+    """Label any facts, one output row per input row. They are read twice: for their names, and for the join."""
+    return join_null_safe(facts, label_names(_distinct_names(facts, scratch), rulebook, strategy), name_columns(facts))
 
 
 def mislabelled_days(classified: DataFrame, rulebook: Rulebook, strategy: Strategy) -> DataFrame:
@@ -98,8 +100,14 @@ def matching_rules(facts: DataFrame, rulebook: Rulebook, strategy: Strategy) ->
         for fields, ids in ids_by_fields.items()
     ]
     matches = (
-        match_names(facts.selectExpr(*names).distinct(), rulebook, strategy)
+        match_names(_distinct_names(facts), rulebook, strategy)
         .selectExpr(*names, "explode(matched.id) AS rule_id")
         .selectExpr("*", f"coalesce({listed(*texts, literal(''))}) AS match_text")
     )
     return join_null_safe(facts, matches, names)
+
+
+def _distinct_names(facts: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+    """Names with placements are written down, because ``match_names`` reads them twice."""
+    names = facts.selectExpr(*name_columns(facts)).distinct()
+    return (scratch or Scratch(facts.sparkSession)).materialize(names) if "placement" in names.columns else names

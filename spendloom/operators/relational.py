@@ -29,9 +29,13 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out evenly ahead of costly work. Adaptive execution sizes tasks by bytes and would use too few."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(shuffle_width(rows.sparkSession))
 
 
 def for_both_feeds(rows_of: Callable[[Feed], DataFrame], concurrently_in: SparkSession | None = None) -> DataFrame:

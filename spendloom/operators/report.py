@@ -13,21 +13,21 @@ from __future__ import annotations
 from typing import Literal
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from spendloom.functions.sql import share
 from spendloom.model import AD_METRICS, DCM, DSP, DSP_METRICS, LABELS, PAIRING_KEY, REPORT_KEY, Feed
-from spendloom.operators.relational import aggregate, join_null_safe, stack, sums
+from spendloom.operators.relational import aggregate, join_null_safe, shuffle_width, stack, sums
+from spendloom.sources.scratch import Scratch
 
 Unmatched = Literal["null", "zero", "error"]
 
 CAMPAIGNS_PER_SLICE = 100
-MAX_SLICED_GROUPS = 10_000
 
 
 def report_rows(
     dcm: DataFrame,
     dsp: DataFrame,
+    scratch: Scratch | None = None,
     *,
     fanout: bool = True,
     unmatched: Unmatched = "null",
@@ -39,7 +39,7 @@ def report_rows(
     Platform facts without a counterpart are dropped. Ad-server facts without one get null platform columns,
     or zeros, or fail the job, as ``unmatched`` says. ``ad_reach`` is a plain sum, not unique reach.
     """
-    paired = pair_campaigns(dcm, dsp, campaigns_per_slice)
+    paired = pair_campaigns(dcm, dsp, scratch, campaigns_per_slice)
     if unmatched == "error":
         complaint = "concat('no platform facts for ', ad_campaign, ' on ', date)"
         paired = paired.where(f"assert_true(dsp_rows IS NOT NULL, {complaint}) IS NULL")
@@ -84,32 +84,39 @@ def campaign_totals(facts: DataFrame, feed: Feed, prefix: str) -> DataFrame:
     )
 
 
-def pair_campaigns(dcm: DataFrame, dsp: DataFrame, campaigns_per_slice: int = CAMPAIGNS_PER_SLICE) -> DataFrame:
+def pair_campaigns(
+    dcm: DataFrame, dsp: DataFrame, scratch: Scratch | None = None, campaigns_per_slice: int = CAMPAIGNS_PER_SLICE
+) -> DataFrame:
     """Left-join the ad server's campaign totals to the platforms' on date and labels.
 
-    A crowded group, typically the unidentified one, can yield far more rows than it reads, which adaptive
-    execution does not notice. So its platform campaigns are salted into slices and its ad campaigns are sent to
-    every slice. Only the most crowded groups are listed, to bound the broadcast; the rest join unsalted.
+    A crowded group, typically the unidentified one, can yield far more rows than it reads. So both its sides are
+    salted into slices, such that two slices give about ``campaigns_per_slice ** 2`` pairs, and each slice is sent to
+    all of the other side's. Adaptive execution sizes tasks by their input, so the join's width is fixed.
     """
-    crowded = F.broadcast(
-        aggregate(dsp, PAIRING_KEY, f"ceil(count(*) / {campaigns_per_slice}) AS slices")
-        .where("slices > 1")
-        .orderBy(F.desc("slices"), *PAIRING_KEY)
-        .limit(MAX_SLICED_GROUPS)
-    )
-    ad_side = (
-        campaign_totals(dcm, DCM, "ad_")
-        .join(crowded, list(PAIRING_KEY), "left")
-        .selectExpr("*", "explode(sequence(0L, coalesce(slices, 1) - 1)) AS slice")
-    )
-    platform_side = (
-        campaign_totals(dsp, DSP, "dsp_")
-        .join(crowded, list(PAIRING_KEY), "left")
-        .selectExpr("* EXCEPT (slices)", "pmod(xxhash64(dsp_campaign_id, dsp_campaign), coalesce(slices, 1)) AS slice")
-    )
-    paired = ad_side.join(platform_side, [*PAIRING_KEY, "slice"], "left")
+    sides = stack([campaign_totals(dcm, DCM, "ad_"), campaign_totals(dsp, DSP, "dsp_")])
+    totals, tasks = (scratch or Scratch(dcm.sparkSession)).materialize(sides), shuffle_width(dcm.sparkSession)
+    cell = [*PAIRING_KEY, "ad_slice", "dsp_slice"]
+
+    def slice_count(own: str, other: str) -> str:
+        pairs_in_a_stripe = f"count({own}_rows) * least(count({other}_rows), {campaigns_per_slice})"
+        return f"ceil({pairs_in_a_stripe} / {campaigns_per_slice**2}) AS {own}_slices"
+
+    groups = aggregate(totals, PAIRING_KEY, slice_count("ad", "dsp"), slice_count("dsp", "ad"))
+    crowded = groups.where("ad_slices * dsp_slices > 1")
+
+    def sliced(own: str, other: str) -> DataFrame:
+        columns = [*PAIRING_KEY, *(name for name in totals.columns if name.startswith(f"{own}_"))]
+        return join_null_safe(totals.where(f"{own}_rows IS NOT NULL"), crowded, PAIRING_KEY, "left").selectExpr(
+            *columns,
+            f"ad_slices IS NULL AS {own}_is_whole",
+            f"pmod(xxhash64({own}_campaign_id, {own}_campaign), coalesce({own}_slices, 1)) AS {own}_slice",
+            f"explode(sequence(0L, coalesce({other}_slices, 1) - 1)) AS {other}_slice",
+        )
+
+    ad_side, platform_side = (sliced(*pair).repartition(tasks, *cell) for pair in (("ad", "dsp"), ("dsp", "ad")))
     # A sliced group always has platform facts, so a slice that happens to be empty is no unmatched row.
-    return paired.where("dsp_rows IS NOT NULL OR slices IS NULL").drop("slice", "slices")
+    paired = ad_side.join(platform_side.hint("merge"), cell, "left").where("dsp_rows IS NOT NULL OR ad_is_whole")
+    return paired.drop("ad_slice", "dsp_slice", "ad_is_whole", "dsp_is_whole")
 
 
 def fold_text(facts: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from spendloom.functions.patterns import is_regex, regex_match
 from spendloom.functions.sql import array_literal, evaluated_once, listed, literal
-from spendloom.model import LABELS, MATCH_FIELDS, RULE_DEFINITION
+from spendloom.model import LABELS, MATCH_FIELDS, RULE_DEFINITION, RULE_FLAGS
 
 MAX_RULES = 20_000
 
@@ -122,6 +122,7 @@ def match_text(fields: Collection[str], strategy: Strategy, columns: Collection[
 
 
 def eligible_rules(rules: DataFrame) -> DataFrame:
-    """One row per rule and ``label_kind`` that it can decide at a load, with its ``label``."""
-    labels = rules.selectExpr("id AS rule_id", *LABELS).unpivot("rule_id", list(LABELS), "label_kind", "label")
-    return labels.where("label != ''")
+    """One row per rule and ``label_kind`` that it can decide at a load, with the ``place`` at which it is tried."""
+    labels = rules.unpivot(["id", "pattern", *RULE_FLAGS], list(LABELS), "label_kind", "label").where("label != ''")
+    place = "row_number() OVER (PARTITION BY label_kind ORDER BY id) AS place"
+    return labels.selectExpr("label_kind", place, "id AS rule_id", "label", "pattern", *RULE_FLAGS)

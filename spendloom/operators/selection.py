@@ -41,11 +41,6 @@ def names_matching(pattern: str) -> Selection:
     return lambda rows: rows.where(f"file_name RLIKE {literal(pattern)}")
 
 
-def arrived_by(moment: datetime, selection: Selection) -> Selection:
-    """Narrow a selection to what had arrived by ``moment``, so that a delayed task does what it would have done."""
-    return lambda rows: selection(rows.where(f"arrived_at <= {literal(moment)}"))
-
-
 def arrived_after(moment: datetime, selection: Selection) -> Selection:
     """Narrow a selection to what is new since ``moment``."""
     return lambda rows: selection(rows.where(f"arrived_at > {literal(moment)}"))

@@ -47,39 +47,37 @@ def any_differs(metrics: Sequence[str], tolerance: float) -> str:
 
 
 def upsert(
-    stored: DataFrame,
-    incoming: DataFrame,
-    table: Table,
-    resolve: Mapping[str, str] | None = None,
-    *,
-    keep_others: bool = True,
+    stored: DataFrame, incoming: DataFrame, table: Table, resolve: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """The incoming keys with their values replacing stored ones, and the other stored rows if ``keep_others``.
+    """The incoming keys with their values replacing stored ones, and the other stored rows."""
+    return merged_rows(pair_by_key(stored, incoming, table.key), table, resolve)
 
-    A known key keeps its ``created_at`` and every column that ``incoming`` lacks. ``resolve`` gives other
+
+def merged_rows(pairs: DataFrame, table: Table, resolve: Mapping[str, str] | None = None) -> DataFrame:
+    """One row of the table per pair: the new one if there is one, and if it ``wins`` where pairs have that column.
+
+    A known key keeps its ``created_at`` and every column that the new rows lack. ``resolve`` gives other
     expressions over ``old`` and ``new`` for single columns.
     """
     overrides = {"created_at": "coalesce(old.created_at, new.created_at)", **(resolve or {})}
+    delivered, wins = pairs.schema["new"].dataType.names, "wins" if "wins" in pairs.columns else "new IS NOT NULL"
 
     def value(name: str) -> str:
         if name in table.key:
             return name
-        usual = f"IF(new IS NULL, old.{name}, new.{name})" if name in incoming.columns else f"old.{name}"
+        usual = f"IF({wins}, new.{name}, old.{name})" if name in delivered else f"old.{name}"
         return f"{overrides.get(name, usual)} AS {name}"
 
-    paired = pair_by_key(stored, incoming, table.key, "full" if keep_others else "left")
-    return paired.selectExpr(*map(value, table.columns))
+    return pairs.selectExpr(*map(value, table.columns))
 
 
-def change_log(
-    stored: DataFrame, incoming: DataFrame, key: Sequence[str], metrics: Sequence[str], tolerance: float = 0.0
-) -> DataFrame:
-    """What upserting stamped rows does to each of their keys: ``inserted``, ``restated`` or ``confirmed``.
+def change_log(pairs: DataFrame, key: Sequence[str], metrics: Sequence[str], tolerance: float = 0.0) -> DataFrame:
+    """What merging pairs does to each delivered key: ``inserted``, ``restated`` or ``confirmed``.
 
     Metrics that are sums need a relative ``tolerance``, because their last digits depend on the order of adding.
     """
     restated = any_differs(metrics, tolerance)
-    return pair_by_key(stored, incoming, key, "left").selectExpr(
+    return pairs.where("new IS NOT NULL").selectExpr(
         *key,
         *(f"new.{name}" for name in metrics),
         f"CASE WHEN old IS NULL THEN 'inserted' WHEN {restated} THEN 'restated' ELSE 'confirmed' END AS change",

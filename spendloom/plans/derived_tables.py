@@ -8,14 +8,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from spendloom.analytics.sketches import PLACEMENT_SKETCHES, daily_placement_sketches
-from spendloom.functions.times import on_dates
 from spendloom.model import DCM, DSP, Feed, Table
 from spendloom.operators.deliveries import sound_lines
 from spendloom.operators.lines import invalid_lines, valid_lines
 from spendloom.operators.versions import restatement_versions
-from spendloom.plans.writes import replacing_dates
 from spendloom.sources.scratch import Scratch
-from spendloom.sources.store import Store, replacement
+from spendloom.sources.store import Rewrite, Store, replacement
 
 RESTATEMENT_HISTORY = Table(
     "dsp_history",
@@ -61,8 +59,4 @@ def record_restatements(platform_lines: DataFrame, store: Store) -> None:
 
 def sketch_placements(store: Store, dates: Collection[date] | None = None) -> None:
     """Summarize the active placements of every day, or only of ``dates`` after new days were loaded."""
-    sketches = daily_placement_sketches(store.read(DCM.classified, dates))
-    if dates is None:
-        store.write(replacement(PLACEMENT_SKETCHES, sketches))
-    else:
-        store.write(replacing_dates(PLACEMENT_SKETCHES, sketches.where(on_dates(dates)), dates))
+    store.write(Rewrite(PLACEMENT_SKETCHES, daily_placement_sketches(store.read(DCM.classified, dates)), dates))

@@ -1,25 +1,25 @@
-"""Loading deliveries into the store.
+"""Loading all selected deliveries into the store.
 
-Every job validates before it writes, rewrites only the periods that its rows fall in, and publishes all its
-tables at once. It can therefore be stopped at any point and run again.
+Every job validates before it writes, rewrites only the days that its rows fall on, and switches its tables only
+when all are written. It can therefore be stopped at any point and run again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from spendloom.audits.deliveries import file_claims
-from spendloom.functions.sql import literal
-from spendloom.model import AUDIT_COLUMNS, DCM, DSP, RULES, Feed
+from spendloom.functions.sql import listed, literal
+from spendloom.model import DCM, DSP, RULES, Feed
 from spendloom.operators.deliveries import BY_NAME, CheckedFiles, check_files, last_delivered
-from spendloom.operators.labels import label_facts
-from spendloom.operators.relational import aggregate, dates_of, for_both_feeds, stack
+from spendloom.operators.relational import aggregate, for_both_feeds, stack
 from spendloom.operators.rulebook import Rulebook
 from spendloom.operators.selection import Selection, Workers, names_containing
+from spendloom.plans.facts import Facts, overrule
 from spendloom.plans.reporting import generate_report
 from spendloom.plans.writes import recording_verdicts, upserting
 from spendloom.session import map_concurrently
@@ -28,17 +28,46 @@ from spendloom.sources.landing import Landing
 from spendloom.sources.scratch import Scratch
 from spendloom.sources.store import Store
 
+# Loads that see the same lines of a file share one delivery, which is validated once.
+_DELIVERY = ("file_name", "first_load", "last_load")
+
 
 class UnsoundDeliveryError(ValueError):
     """A strict load met a bad file and wrote nothing."""
 
 
 class Load(NamedTuple):
-    """One worker's run: which files it reads as which feed, and the time that it stamps on their rows."""
+    """One worker's run: which files it reads as which feed, and the time that it stamps on their rows.
+
+    With ``as_of`` it sees only what had arrived by then, so that a delayed task does what it would have done.
+    """
 
     feed: Feed
     selection: Selection
     run_time: datetime
+    as_of: datetime | None = None
+
+    def in_time(self, rows: DataFrame) -> DataFrame:
+        return rows.where(f"arrived_at <= {literal(self.as_of)}") if self.as_of else rows
+
+    def select(self, files: DataFrame) -> DataFrame:
+        return self.selection(self.in_time(files))
+
+
+class FileCounts(NamedTuple):
+    """How many of the selected files a job has loaded, and how many it has rejected."""
+
+    loaded: int = 0
+    rejected: int = 0
+
+    @classmethod
+    def of(cls, files: DataFrame, rejected: DataFrame) -> FileCounts:
+        both = stack([files.select("file_name"), rejected.selectExpr("file_name AS bad")])
+        return cls(*both.selectExpr("count(file_name) - count(DISTINCT bad)", "count(DISTINCT bad)").first())
+
+    @classmethod
+    def total(cls, counts: Iterable[FileCounts]) -> FileCounts:
+        return cls(*map(sum, zip(*counts)))
 
 
 def ad_server_load(run_time: datetime) -> Load:
@@ -56,43 +85,47 @@ def all_providers_load(landing: Landing, run_time: datetime) -> Load:
     return Load(DSP, Workers.providers(landing.listing()).select, run_time)
 
 
-def ingest_ad_server(landing: Landing, store: Store, run_time: datetime, *, strict: bool = False) -> None:
+def ingest_ad_server(landing: Landing, store: Store, run_time: datetime, *, strict: bool = False) -> FileCounts:
     """Load every file with ``dcm`` in its name."""
-    run_loads(landing, store, [ad_server_load(run_time)], strict=strict)
+    return run_loads(landing, store, [ad_server_load(run_time)], strict=strict)
 
 
-def ingest_provider(landing: Landing, store: Store, run_time: datetime, provider: str, *, strict: bool = False) -> None:
+def ingest_provider(
+    landing: Landing, store: Store, run_time: datetime, provider: str, *, strict: bool = False
+) -> FileCounts:
     """Load one platform's files. Its name only selects them; labels always come from the rules."""
-    run_loads(landing, store, [provider_load(provider, run_time)], strict=strict)
+    return run_loads(landing, store, [provider_load(provider, run_time)], strict=strict)
 
 
-def ingest_all_providers(landing: Landing, store: Store, run_time: datetime, *, strict: bool = False) -> None:
+def ingest_all_providers(landing: Landing, store: Store, run_time: datetime, *, strict: bool = False) -> FileCounts:
     """Discover the platforms from the listing and load all their files in one job."""
-    run_loads(landing, store, [all_providers_load(landing, run_time)], strict=strict)
+    return run_loads(landing, store, [all_providers_load(landing, run_time)], strict=strict)
 
 
-def deliveries_to_report(landing: Landing, store: Store, run_time: datetime, *, strict: bool = False) -> None:
+def deliveries_to_report(landing: Landing, store: Store, run_time: datetime, *, strict: bool = False) -> FileCounts:
     """The whole chain: create the store if need be, load both feeds side by side, then update the report."""
     store.create_tables()
-    run_loads(landing, store, [ad_server_load(run_time), all_providers_load(landing, run_time)], strict=strict)
+    counts = run_loads(landing, store, [ad_server_load(run_time), all_providers_load(landing, run_time)], strict=strict)
     generate_report(store, run_time, prune=True)
+    return counts
 
 
-def run_loads(landing: Landing, store: Store, loads: Sequence[Load], *, strict: bool = False) -> None:
+def run_loads(landing: Landing, store: Store, loads: Sequence[Load], *, strict: bool = False) -> FileCounts:
     """Upsert the selected sound files into the raw and classified tables, under the store's current rules.
 
-    The outcome is that of running the loads one after another, but each table is rewritten only once. Within a
-    load the greatest file name wins a key. Other files are recorded with their reasons in ``Feed.rejected``, or
-    stop the job if it is ``strict``.
+    The outcome is that of running the loads one after another, but each file is read and each table rewritten only
+    once. Within a load the greatest file name wins a key. Other files are recorded with their reasons in
+    ``Feed.rejected``, or stop the job if it is ``strict``.
     """
     rulebook = Rulebook.load(store.read(RULES))
-    loads_by_feed = [[load for load in loads if load.feed is feed] for feed in {load.feed for load in loads}]
-    with store.atomically() as draft:
-        map_concurrently(store.spark, lambda own: _load_feed(landing, draft, own, rulebook, strict), loads_by_feed)
+    by_feed = [[load for load in loads if load.feed is feed] for feed in {load.feed for load in loads}]
+    with store.staging() as draft:
+        counts = map_concurrently(store.spark, lambda own: _load_feed(landing, draft, own, rulebook, strict), by_feed)
+    return FileCounts.total(counts)
 
 
 def landing_problems(landing: Landing) -> DataFrame:
-    """A dry run of all loads: the files that would be rejected, that no worker reads or that are empty."""
+    """A dry run of all loads: the files that would be rejected, and those that no worker reads."""
     listing = landing.listing()
     scratch = Scratch(listing.sparkSession)
     selections = {DCM: names_containing(DCM.name), DSP: Workers.providers(listing).select}
@@ -101,49 +134,61 @@ def landing_problems(landing: Landing) -> DataFrame:
         concurrently_in=scratch.spark,
     )
     unclaimed = file_claims(listing).where("status = 'unclaimed'").selectExpr("file_name", "status AS reason")
-    empty = listing.where("size_bytes = 0").selectExpr("file_name", "'empty' AS reason")
-    return stack([rejected, unclaimed, empty])
+    return stack([rejected, unclaimed])
 
 
 def scan_files(landing: Landing, feed: Feed, selection: Selection, store: Store) -> DataFrame:
-    """The lines of the selected files, unchecked. Files that lack a column are recorded in ``feed.rejected``."""
-    lines, unreadable = landing.scan(feed, selection, Scratch(store.spark))
-    store.write(upserting(feed.rejected, unreadable))
-    return lines
+    """The lines of the selected files, unchecked. Files that cannot be read are recorded in ``feed.rejected``."""
+    scan = landing.scan(feed, selection, Scratch(store.spark))
+    store.write(upserting(feed.rejected, scan.unreadable))
+    return scan.lines
 
 
-def check_scan(scan: FeedScan, feed: Feed, scratch: Scratch) -> CheckedFiles:
+def check_scan(scan: FeedScan, feed: Feed, scratch: Scratch, delivery: Sequence[str] = BY_NAME) -> CheckedFiles:
     """Validate the files of a scan, counting the unreadable ones among the rejected."""
-    sound, rejected = check_files(scan.lines, feed, scratch)
+    sound, rejected = check_files(scan.lines, feed, scratch, delivery)
     return CheckedFiles(sound, stack([rejected, scan.unreadable]))
 
 
-def _load_feed(landing: Landing, store: Store, loads: Sequence[Load], rulebook: Rulebook, strict: bool) -> None:
+def _load_feed(landing: Landing, store: Store, loads: Sequence[Load], rulebook: Rulebook, strict: bool) -> FileCounts:
     feed = loads[0].feed
     with Scratch(store.spark) as scratch:
-        files = _check_loads(landing, loads, scratch)
-        if strict and (first := files.rejected.orderBy("file_name", "reason").first()):
+        scan = _scan_once(landing, loads, scratch)
+        sound, faults = check_scan(scan, feed, scratch, _DELIVERY)
+        rejected = aggregate(faults, feed.rejected.key, "max(line_count) AS line_count", "max(arrived_at) AS arrived_at")
+        if strict and (first := rejected.orderBy("file_name", "reason").first()):
             raise UnsoundDeliveryError(f"{first.file_name}: {first.reason}")
-        order, created_at = ("load_no", *BY_NAME, "updated_at"), "min_by(updated_at, load_no) AS created_at"
-        winners = last_delivered(files.sound, feed, order, created_at)
-        facts = scratch.materialize(winners.selectExpr(*feed.cells, *AUDIT_COLUMNS))
-        dates = dates_of(facts)
-        store.write(
-            upserting(feed.raw, facts, dates),
-            upserting(feed.classified, label_facts(facts, rulebook), dates),
-            recording_verdicts(feed, files),
-        )
-
-
-def _check_loads(landing: Landing, loads: Sequence[Load], scratch: Scratch) -> CheckedFiles:
-    """The files of several loads of one feed. Sound rows carry their ``load_no`` and its time as ``updated_at``."""
-
-    def check(load_no: int) -> CheckedFiles:
-        feed, selection, run_time = loads[load_no]
-        sound, rejected = check_scan(landing.scan(feed, selection, scratch), feed, scratch)
-        origin = (f"{load_no} AS load_no", f"{literal(run_time)} AS updated_at")
-        return CheckedFiles(sound.selectExpr("*", *origin), rejected)
-
-    sound, rejected = map(stack, zip(*map_concurrently(scratch.spark, check, range(len(loads)))))
-    latest = ("max(line_count) AS line_count", "max(arrived_at) AS arrived_at")
-    return CheckedFiles(sound, aggregate(rejected, ["file_name", "reason"], *latest))
+
+        def write_facts() -> None:
+            run_times = f"array({listed(*(literal(load.run_time) for load in loads))})"
+            winners = last_delivered(sound, feed, ("last_load", *BY_NAME, "arrived_at"), "min(first_load) AS first_load")
+            stamped = winners.selectExpr(
+                "* EXCEPT (first_load, last_load)",
+                "int(NULL) AS version_no",
+                "true AS was_stored",
+                f"{run_times}[first_load] AS created_at",
+                f"{run_times}[last_load] AS updated_at",
+            )
+            overrule(store, feed, Facts.number(stamped, feed.key, scratch), rulebook, scratch)
+
+        def write_verdicts() -> FileCounts:
+            store.write(recording_verdicts(feed, scan.files, rejected))
+            return FileCounts.of(scan.files, rejected)
+
+        return map_concurrently(store.spark, lambda step: step(), (write_facts, write_verdicts))[1]
+
+
+def _scan_once(landing: Landing, loads: Sequence[Load], scratch: Scratch) -> FeedScan:
+    """The files of several loads of one feed. Each line has the ``_DELIVERY`` that it belongs to."""
+    feed, deliveries = loads[0].feed, landing.deliveries(loads[0].feed)
+    if len(loads) == 1:
+        scan = landing.read(feed, loads[0].select(deliveries), scratch)
+        return scan._replace(lines=loads[0].in_time(scan.lines).selectExpr("*", "0 AS first_load", "0 AS last_load"))
+    listing = scratch.materialize(deliveries)
+    scan = landing.read(feed, stack(load.select(listing) for load in loads).distinct(), scratch)
+    arrivals = scratch.materialize(scan.lines.select("file_name", "arrived_at").distinct())
+    seen = stack(load.select(arrivals).selectExpr("*", f"{place} AS load_no") for place, load in enumerate(loads))
+    views = aggregate(seen, ["file_name", "load_no"], "max(arrived_at) AS seen_until")
+    distinct = aggregate(views, ["file_name", "seen_until"], "min(load_no) AS first_load", "max(load_no) AS last_load")
+    lines = scan.lines.join(scratch.materialize(distinct), "file_name").where("arrived_at <= seen_until")
+    return scan._replace(lines=lines.drop("seen_until"))

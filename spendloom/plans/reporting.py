@@ -1,4 +1,8 @@
-"""Jobs that build, refresh and export the stored report."""
+"""Jobs that build, refresh and export the stored report.
+
+The report notes which write of each classified day it was computed from. A day that has been written since is out
+of date, whatever times its rows carry.
+"""
 
 from __future__ import annotations
 
@@ -7,18 +11,22 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from spendloom.functions.times import on_dates
-from spendloom.model import DCM, DSP, FEEDS, REPORT, RULES, Feed
+from spendloom.model import AD_METRICS, DSP_METRICS, FEEDS, REPORT, RULES, Feed
 from spendloom.operators.browse import DateRange
+from spendloom.operators.deliveries import last_delivered
 from spendloom.operators.labels import label_facts, mislabelled_days
-from spendloom.operators.relational import dates_of, for_both_feeds, stack
+from spendloom.operators.relational import dates_of, for_both_feeds
 from spendloom.operators.report import report_rows
 from spendloom.operators.rulebook import GREATEST_LABEL, Rulebook, Strategy
-from spendloom.operators.upsert import last_update, stamp, updated_since, upsert
+from spendloom.operators.upsert import change_log, last_update, merged_rows, pair_by_key, stamp, updated_since
 from spendloom.plans.writes import replacing_dates
+from spendloom.session import map_concurrently
 from spendloom.sources.json_files import write_report_json
+from spendloom.sources.scratch import Scratch
 from spendloom.sources.store import Rewrite, Store, replacement
 
+Sources = dict[str, list[str | None]]
+
 
 def generate_report(
     store: Store, run_time: datetime, dates: Collection[date] | None = None, *, prune: bool = False
@@ -28,54 +36,99 @@ def generate_report(
     Stored rows that the facts no longer give stay, unless ``prune`` is set. Without it, a row stored before its
     platform data came outlives the paired row and counts its ad metrics a second time.
     """
-    in_scope = "true" if dates is None else on_dates(dates)
-    fresh = report_rows(*(store.read(feed.classified, dates).where(in_scope) for feed in FEEDS))
+    if dates is None or dates:
+        with Scratch(store.spark) as scratch:
+            sources, pairs = report_sources(store), _report_pairs(store, run_time, dates, prune, scratch)
+            _write_report(store, merged_rows(pairs, REPORT), sources, dates)
+
 
-    def merge(stored: DataFrame) -> DataFrame:
-        merged = upsert(stored.where(in_scope), stamp(fresh, run_time), REPORT, keep_others=not prune)
-        return stack([merged, stored.where(f"NOT {in_scope}")])
+def restate_report(store: Store, run_time: datetime) -> DataFrame:
+    """Like ``generate_report`` for all days, and return the change log."""
+    scratch, sources = Scratch(store.spark), report_sources(store)
+    pairs = scratch.materialize(_report_pairs(store, run_time, None, False, scratch))
+    _write_report(store, merged_rows(pairs, REPORT), sources)
+    return change_log(pairs, REPORT.key, [*AD_METRICS, *DSP_METRICS], tolerance=1e-9)
 
-    store.write(Rewrite(REPORT, merge, dates))
+
+def report_written_days(store: Store, run_time: datetime) -> list[date]:
+    """Recompute the days whose facts were written since they were last reported, and return those days."""
+    dates = _written_days(store)
+    generate_report(store, run_time, dates, prune=True)
+    return dates
 
 
 def refresh_report(store: Store, run_time: datetime) -> list[date]:
-    """Recompute only the days with facts newer than the report, drop their obsolete rows, and return those days."""
+    """The same, and also for days with facts stamped later than the report, as imported tables may have."""
     reported = last_update(store.read(REPORT))
-    dates = dates_of(for_both_feeds(lambda feed: updated_since(store.read(feed.classified), reported)))
+    newer = dates_of(for_both_feeds(lambda feed: updated_since(store.read(feed.classified), reported)))
+    dates = sorted({*newer, *_written_days(store)})
     generate_report(store, run_time, dates, prune=True)
     return dates
 
 
+def report_sources(store: Store) -> Sources:
+    """Per day, the current write of each classified table."""
+    writes = [store.write_ids(feed.classified) for feed in FEEDS]
+    return {day: [ids.get(day) for ids in writes] for day in set().union(*writes)}
+
+
 def relabel(store: Store, feeds: Iterable[Feed], run_time: datetime, strategy: Strategy = GREATEST_LABEL) -> None:
     """Replace the feeds' classified tables by their raw rows under today's rules. Audit times start anew."""
-    with store.atomically() as draft:
-        rulebook = Rulebook.load(draft.read(RULES))
-        labelled = {feed: label_facts(draft.read(feed.raw), rulebook, strategy) for feed in feeds}
-        draft.write(*(replacement(feed.classified, stamp(facts, run_time)) for feed, facts in labelled.items()))
+    rulebook = Rulebook.load(store.read(RULES))
+    with Scratch(store.spark) as scratch, store.staging() as draft:
+
+        def replace(feed: Feed) -> None:
+            labelled = label_facts(draft.read(feed.raw), rulebook, strategy, scratch)
+            draft.write(replacement(feed.classified, stamp(labelled, run_time)))
+
+        map_concurrently(store.spark, replace, feeds)
 
 
 def relabel_changed_days(
     store: Store, feed: Feed, run_time: datetime, strategy: Strategy = GREATEST_LABEL
 ) -> list[date]:
-    """Like ``relabel``, but only for the days on which some stored label is no longer right; return those days."""
+    """Label each fact's latest classified row anew, on the days where a label is out of date; return those days."""
     rulebook = Rulebook.load(store.read(RULES))
     dates = dates_of(mislabelled_days(store.read(feed.classified), rulebook, strategy))
-    labelled = label_facts(store.read(feed.raw, dates).where(on_dates(dates)), rulebook, strategy)
-    store.write(replacing_dates(feed.classified, stamp(labelled, run_time), dates))
+    with Scratch(store.spark) as scratch:
+        latest = last_delivered(store.read(feed.classified, dates), feed, ("updated_at", "id"))
+        labelled = label_facts(latest, rulebook, strategy, scratch)
+        store.write(replacing_dates(feed.classified, stamp(labelled, run_time), dates))
     return dates
 
 
 def reclassify_all(store: Store, run_time: datetime, strategy: Strategy = GREATEST_LABEL) -> None:
     """The reset: rebuild both classified tables and the report from the raw tables and today's rules.
 
-    Readers see the earlier three tables until all three new ones are complete.
+    No table is switched until all three new ones are complete.
     """
-    with store.atomically() as draft:
+    with Scratch(store.spark) as scratch, store.staging() as draft:
         relabel(draft, FEEDS, run_time, strategy)
-        report = report_rows(draft.read(DCM.classified), draft.read(DSP.classified))
-        draft.write(replacement(REPORT, stamp(report, run_time)))
+        report = report_rows(*(draft.read(feed.classified) for feed in FEEDS), scratch)
+        _write_report(draft, stamp(report, run_time), report_sources(draft))
 
 
 def export_report(store: Store, folder: str, dates: DateRange = DateRange()) -> None:
     """Write the report's rows within ``dates`` to a new folder of JSON files."""
     write_report_json(store.read_between(REPORT, dates.start, dates.end), folder)
+
+
+def _report_pairs(
+    store: Store, run_time: datetime, dates: Collection[date] | None, prune: bool, scratch: Scratch
+) -> DataFrame:
+    fresh = report_rows(*(store.read(feed.classified, dates) for feed in FEEDS), scratch)
+    return pair_by_key(store.read(REPORT, dates), stamp(fresh, run_time), REPORT.key, "left" if prune else "full")
+
+
+def _write_report(store: Store, rows: DataFrame, sources: Sources, dates: Collection[date] | None = None) -> None:
+    if dates is not None:
+        recomputed = {day: sources.get(day) for day in map(date.isoformat, dates)}
+        sources = {**store.notes(REPORT).get("sources", {}), **recomputed}
+    with store.staging() as draft:
+        draft.write(Rewrite(REPORT, rows, dates))
+        draft.annotate(REPORT, sources=sources)
+
+
+def _written_days(store: Store) -> list[date]:
+    current, reported = report_sources(store), store.notes(REPORT).get("sources", {})
+    return sorted(date.fromisoformat(day) for day in {*current, *reported} if current.get(day) != reported.get(day))

@@ -7,12 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from spendloom.model import RULES, Feed, Table
-from spendloom.operators.deliveries import check_files, current_facts
+from spendloom.operators.deliveries import BY_NAME, check_files, last_delivered
 from spendloom.operators.labels import label_facts
-from spendloom.operators.relational import dates_of
 from spendloom.operators.rulebook import Rulebook
 from spendloom.operators.upsert import change_log, stamp
-from spendloom.plans.writes import upserting
+from spendloom.plans.facts import Facts, write_pairs
 from spendloom.sources.scratch import Scratch
 from spendloom.sources.store import Store
 
@@ -20,21 +19,23 @@ from spendloom.sources.store import Store
 def restate_raw(lines: DataFrame, feed: Feed, store: Store, run_time: datetime) -> DataFrame:
     """Upsert the sound files among ``lines`` into the raw table alone, and return the change log."""
     scratch = Scratch(store.spark)
-    facts = scratch.materialize(current_facts(check_files(lines, feed, scratch).sound, feed))
-    return _upsert_with_log(stamp(facts, run_time), feed, feed.raw, store)
+    return _upsert_with_log(_facts(lines, feed, run_time, scratch), feed, feed.raw, store, scratch)
 
 
 def restate_classified(lines: DataFrame, feed: Feed, store: Store, run_time: datetime) -> DataFrame:
     """The same for the classified table, where a known fact under new labels counts as inserted."""
     scratch = Scratch(store.spark)
-    facts = scratch.materialize(current_facts(check_files(lines, feed, scratch).sound, feed))
-    labelled = scratch.materialize(label_facts(facts, Rulebook.load(store.read(RULES))))
-    return _upsert_with_log(stamp(labelled, run_time), feed, feed.classified, store)
+    rows, dates = _facts(lines, feed, run_time, scratch)
+    labelled = label_facts(rows, Rulebook.load(store.read(RULES)), scratch=scratch)
+    return _upsert_with_log(Facts(labelled, dates), feed, feed.classified, store, scratch)
 
 
-def _upsert_with_log(rows: DataFrame, feed: Feed, table: Table, store: Store) -> DataFrame:
-    dates = dates_of(rows)
-    with store.atomically() as draft:
-        before = draft.read(table, dates)
-        draft.write(upserting(table, rows, dates))
-    return change_log(before, rows, table.key, list(feed.metrics))
+def _facts(lines: DataFrame, feed: Feed, run_time: datetime, scratch: Scratch) -> Facts:
+    winners = last_delivered(check_files(lines, feed, scratch).sound, feed, (*BY_NAME, "arrived_at"))
+    return Facts.number(stamp(winners, run_time), feed.key, scratch)
+
+
+def _upsert_with_log(facts: Facts, feed: Feed, table: Table, store: Store, scratch: Scratch) -> DataFrame:
+    pairs = scratch.materialize(facts.paired_with(store, table))
+    write_pairs(store, table, pairs, facts.dates)
+    return change_log(pairs, table.key, list(feed.metrics))

@@ -7,12 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from spendloom.model import DCM, FEEDS, Feed
-from spendloom.operators.deliveries import CheckedFiles, current_facts
-from spendloom.operators.relational import aggregate, dates_of, join_null_safe, stack
+from spendloom.operators.deliveries import BY_NAME, CheckedFiles, last_delivered
+from spendloom.operators.relational import aggregate, join_null_safe, stack
 from spendloom.operators.selection import Workers
 from spendloom.operators.upsert import stamp
+from spendloom.plans.facts import Facts, upsert_facts
 from spendloom.plans.ingest import check_scan
-from spendloom.plans.writes import upserting
 from spendloom.session import map_concurrently
 from spendloom.sources.landing import Landing
 from spendloom.sources.scratch import Scratch
@@ -24,7 +24,7 @@ def ingest_all_or_nothing(landing: Landing, store: Store, run_time: datetime) ->
 
     The files of all workers of a feed are validated in one pass, before any of them writes.
     """
-    with store.atomically() as draft:
+    with store.staging() as draft:
         return stack(map_concurrently(store.spark, lambda feed: _load_workers(landing, feed, draft, run_time), FEEDS))
 
 
@@ -37,7 +37,8 @@ def _load_workers(landing: Landing, feed: Feed, store: Store, run_time: datetime
     passing = join_null_safe(claims, stopped, ["worker"], "left_anti")
 
     loadable = files.sound.join(passing, "file_name", "left_semi")
-    store.write(upserting(feed.raw, stamp(current_facts(loadable, feed), run_time), dates_of(loadable)))
+    winners = stamp(last_delivered(loadable, feed, (*BY_NAME, "arrived_at")), run_time)
+    upsert_facts(store, feed.raw, Facts.number(winners, feed.key, scratch))
     loaded_keys = files.sound.join(passing, "file_name").selectExpr("worker", *feed.key).distinct()
     return _outcomes(workers, claims, loaded_keys)
 

@@ -7,9 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from spendloom.functions.times import on_dates
 from spendloom.model import Feed, Table
-from spendloom.operators.deliveries import CheckedFiles
 from spendloom.operators.relational import stack
 from spendloom.operators.upsert import upsert
 from spendloom.sources.store import Rewrite
@@ -19,15 +17,18 @@ def upserting(
     table: Table, rows: DataFrame, dates: Collection[date] | None = None, resolve: Mapping[str, str] | None = None
 ) -> Rewrite:
     """Merge ``rows``, which all lie on ``dates``, into the table by key."""
-    return Rewrite(table, lambda stored: upsert(stored, rows, table, resolve), dates)
+    return Rewrite(table, lambda stored: upsert(stored, rows, table.as_stored, resolve), dates)
 
 
 def replacing_dates(table: Table, rows: DataFrame, dates: Collection[date]) -> Rewrite:
     """Make ``rows`` the only ones that the table has on ``dates``."""
-    return Rewrite(table, lambda stored: stack([stored.where(f"NOT {on_dates(dates)}"), rows]), dates)
+    return Rewrite(table, rows, dates)
 
 
-def recording_verdicts(feed: Feed, files: CheckedFiles) -> Rewrite:
-    """Update ``feed.rejected`` for the files just checked, so that one delivered again in good order drops out."""
-    checked = stack(rows.selectExpr("file_name") for rows in files).distinct()
-    return Rewrite(feed.rejected, lambda known: stack([known.join(checked, "file_name", "left_anti"), files.rejected]))
+def recording_verdicts(feed: Feed, checked: DataFrame, rejected: DataFrame) -> Rewrite:
+    """Update ``feed.rejected`` for the files just ``checked``, so that one delivered again in good order drops out."""
+
+    def update(known: DataFrame) -> DataFrame:
+        return stack([known.join(checked, "file_name", "left_anti"), rejected]).hint("rebalance")
+
+    return Rewrite(feed.rejected, update)

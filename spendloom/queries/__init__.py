@@ -1,6 +1,6 @@
-"""Ready-made queries over an export, a folder that holds each table as ``<name>.parquet``.
+"""Ready-made queries over an export, a folder that holds each table as ``<name>.parquet``, or over a store.
 
-Each takes ``(spark, data_dir)`` and returns a DataFrame; further parameters have defaults. The export is never
+Each takes ``(spark, data_dir)`` and returns a DataFrame; further parameters have defaults. The input is never
 changed: a query that writes does so in a trial store that starts from it. Where plain SQL can state a result,
 ``sql/<query>.sql`` does.
 """

@@ -67,7 +67,7 @@ def quarantine_bad_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the lines into loadable and quarantined ones, and name every offending cell."""
     export = Export(spark, data_dir)
     store = export.trial_store(tables=())
-    with store.atomically() as draft:
+    with store.staging() as draft:
         map_concurrently(spark, lambda feed: quarantine_lines(export.read(feed.lines), feed, draft), FEEDS)
     return for_both_feeds(lambda feed: bad_cells(store.read(quarantine_table(feed))))
 

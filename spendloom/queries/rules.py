@@ -10,6 +10,7 @@ from spendloom.audits import labels as label_audits
 from spendloom.audits import rules as rule_audits
 from spendloom.model import DCM, DSP, LABELS, MATCH_FIELDS, RULE_CHANGES, RULES
 from spendloom.operators import rule_edits
+from spendloom.operators import rulebook as rule_lists
 from spendloom.operators.labels import label_facts, match_names, matching_rules, name_totals, resolve_labels
 from spendloom.operators.lines import valid_lines
 from spendloom.operators.relational import for_both_feeds
@@ -33,6 +34,11 @@ def validate_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_edits.validate_rules(export.read(RULES), export.read(RULE_CHANGES))
 
 
+def eligible_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each of the three labels, the rules that a load tries, in the order in which it tries them."""
+    return rule_lists.eligible_rules(Export(spark, data_dir).read(RULES))
+
+
 def compose_match_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names whose fields a load and a reset join into different texts, so that a rule may match only one."""
     return label_audits.differing_match_texts(*_facts_and_rules(spark, data_dir))

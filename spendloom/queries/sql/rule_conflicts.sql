@@ -1,6 +1,6 @@
 WITH claims AS (
     SELECT name, rule_id, label_kind, label
-    FROM {matches_under(classifications)} JOIN {eligible_rules} USING (rule_id)
+    FROM {matches_under(classifications)} JOIN {rule_labels} USING (rule_id)
     WHERE occasion = 'load'
 )
 SELECT

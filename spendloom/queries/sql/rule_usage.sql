@@ -10,5 +10,5 @@ SELECT
         rule_id = CASE label_kind WHEN 'brand' THEN brand_rule WHEN 'sub_brand' THEN sub_brand_rule ELSE dsp_rule END
     ) AS won_rows,
     CASE WHEN matched_rows = 0 THEN 'unused' WHEN won_rows = 0 THEN 'shadowed' ELSE 'active' END AS status
-FROM {eligible_rules} LEFT JOIN hits USING (rule_id)
+FROM {rule_labels} LEFT JOIN hits USING (rule_id)
 GROUP BY rule_id, label_kind, label

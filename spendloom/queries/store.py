@@ -6,13 +6,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendloom.audits.store import day_profiles, table_profiles
-from spendloom.functions.sql import literal
-from spendloom.model import AD_METRICS, DCM, DSP, DSP_METRICS, FEEDS, LABELS, REPORT, STORED_TABLES, Table
+from spendloom.audits import store as audits
+from spendloom.model import DCM, DSP, FEEDS, LABELS, REPORT, STORED_TABLES, Table
 from spendloom.operators.constraints import check_constraints
 from spendloom.operators.deliveries import check_files, current_facts
 from spendloom.operators.relational import for_both_feeds, stack
-from spendloom.operators.upsert import change_log, stamp, upsert
+from spendloom.operators.upsert import stamp, upsert
 from spendloom.plans import ingest, maintenance, reporting, restate, strict_ingest
 from spendloom.queries import TRIAL_RUN_TIME
 from spendloom.sources.database import Database
@@ -27,18 +26,23 @@ def initialize_store(spark: SparkSession, data_dir: str) -> DataFrame:
     export = Export(spark, data_dir)
     store = export.trial_store(tables=())
     store.create_tables()
-    when_new = table_profiles(store).selectExpr("table_name", "row_count AS rows_when_new")
-    maintenance.import_tables(store, {table: export.read(table) for table in STORED_TABLES}, allow_repeated_keys=True)
+    when_new = audits.table_profiles(store).selectExpr("table_name", "row_count AS rows_when_new")
+    maintenance.import_tables(store, {table: export.read(table) for table in STORED_TABLES}, strict=False)
     store.create_tables()
-    return when_new.join(table_profiles(store), "table_name")
+    return when_new.join(audits.table_profiles(store), "table_name")
 
 
 def store_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import both raw tables into a new store and read back what it holds for each day."""
     export = Export(spark, data_dir)
     store = export.trial_store(tables=())
-    maintenance.import_tables(store, {feed.raw: export.read(feed.raw) for feed in FEEDS}, allow_repeated_keys=True)
-    return for_both_feeds(lambda feed: day_profiles(store.read(feed.raw)))
+    maintenance.import_tables(store, {feed.raw: export.read(feed.raw) for feed in FEEDS}, strict=False)
+    return for_both_feeds(lambda feed: audits.day_profiles(store.read(feed.raw)))
+
+
+def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily rows, impressions, clicks and cost of each fact table and the report, for reconciling them after loads."""
+    return audits.control_totals(Export(spark, data_dir).read)
 
 
 def conform_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,11 +72,7 @@ def upsert_classified(spark: SparkSession, data_dir: str, run_time: datetime = T
 
 def upsert_report(spark: SparkSession, data_dir: str, run_time: datetime = TRIAL_RUN_TIME) -> DataFrame:
     """The change log of recomputing the report and merging it into the stored one."""
-    store = Export(spark, data_dir).trial_store()
-    before = store.read(REPORT)
-    reporting.generate_report(store, run_time)
-    written = store.read(REPORT).where(f"updated_at = {literal(run_time)}").dropDuplicates(list(REPORT.key))
-    return change_log(before, written, REPORT.key, [*AD_METRICS, *DSP_METRICS], tolerance=1e-9)
+    return reporting.restate_report(Export(spark, data_dir).trial_store(), run_time)
 
 
 def ingest_dsp(
@@ -123,7 +123,7 @@ def repair_interrupted_load(spark: SparkSession, data_dir: str, run_time: dateti
 def prune_superseded_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classified rows removed because their fact was loaded again under other labels."""
     store = Export(spark, data_dir).trial_store()
-    with store.atomically() as draft:
+    with store.staging() as draft:
         removed = for_both_feeds(lambda feed: maintenance.prune_superseded_labels(draft, feed), concurrently_in=spark)
     return removed.selectExpr("feed", "id", "date", "campaign_id", *LABELS, "impressions", "kept_id")
 

@@ -1,4 +1,4 @@
-"""Delivered CSV files, read by header name against a feed's declared schema, in batch or as a stream.
+"""Delivered CSV files, read by header name against a feed's declared schema.
 
 ``spark.read.csv`` binds columns by position, so one scan would silently swap the columns of a reordered
 file, and its multi-line mode reads each file in one task and mistakes mixed line ends. Here the files are
@@ -9,6 +9,7 @@ put back into order, block by block, to rejoin their records. Even those stay sp
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,66 +22,60 @@ from spendloom.sources.filesystem import Folder, escape_glob
 from spendloom.sources.local_rows import no_rows
 from spendloom.sources.scratch import Scratch
 
-ARRIVAL_COLUMN = "arrived_at"
-
 
 class FeedScan(NamedTuple):
-    """The ``lines`` of the readable files, and the ``unreadable`` files in the shape of ``Feed.rejected``.
+    """The names of all ``files``, the ``lines`` of the readable ones, and the others as in ``Feed.rejected``.
 
     A line has ``file_name``, ``arrived_at`` and the feed's cells as text.
     """
 
+    files: DataFrame
     lines: DataFrame
     unreadable: DataFrame
 
 
-def read_text(spark: SparkSession, folder: str) -> DataFrame:
-    """The text lines of the visible files under a folder. A filter on ``file_name`` skips files unopened."""
-    root = Folder(spark, folder).path
-    return _with_origin(spark.read.text(escape_glob(root), lineSep="\n", recursiveFileLookup=True), root)
-
-
-def stream_text(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The same lines as a stream of whole files, oldest first."""
-    root = Folder(spark, folder).path
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d")
-    return _with_origin(reader.text(escape_glob(root), lineSep="\n", recursiveFileLookup=True), root)
+def read_text(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+    """The text lines of the named files under a folder, with their origin."""
+    if not names:
+        return no_rows(spark, "file_name string, arrived_at timestamp, block_start bigint, line string")
+    root, path = Folder(spark, folder), "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+    return spark.read.text([escape_glob(root / name) for name in names], lineSep="\n").selectExpr(
+        f"substring({path}, {len(root.path) + 2}) AS file_name",
+        "_metadata.file_modification_time AS arrived_at",
+        "_metadata.file_block_start AS block_start",
+        "value AS line",
+    )
 
 
-def parse_feed_files(text: DataFrame, feed: Feed, scratch: Scratch) -> FeedScan:
-    """Turn the text lines of whole files into feed lines.
+def parse_feed_files(
+    files: DataFrame, text: DataFrame, feed: Feed, scratch: Scratch, arrival_column: str | None = None
+) -> FeedScan:
+    """Turn the ``text`` lines of whole ``files`` into feed lines. A file without text may come with a ``reason``.
 
     Of a repeated header name the first counts, other columns are ignored, and empty or absent cells are null.
-    A file that lacks one of the feed's columns gives no lines. A line arrived when its file was last
-    modified, unless the sender stamped it with an ISO 8601 time in an ``arrived_at`` column.
+    A file that is empty or lacks one of the feed's columns is unreadable. A line arrived with its file, unless it
+    has an ISO 8601 time in the ``arrival_column``.
     """
-    layouts = scratch.materialize(_unusual_layouts(text, feed))
+    all_layouts = scratch.materialize(_first_look(text, feed, arrival_column))
+    layouts = all_layouts.where(f"needs_order OR is_odd OR header != {_usual_header(feed)}")
+    without_text = files.join(all_layouts, "file_name", "left_anti").fillna({"reason": "empty"})
+    faults = [without_text.selectExpr("*", "0L AS line_count")]
     any_needs_order = layouts.selectExpr("bool_or(needs_order)").first()[0]
     if any_needs_order is None:
-        records = _records(text).where(f"record != {_usual_header(feed)}")
-        lines = records.selectExpr("file_name", "arrived_at", f"inline(array({_declared_cells(feed)}))")
-        return FeedScan(lines, no_rows(scratch.spark, feed.rejected.schema))
-
-    records, faults = [_single_line_records(text, layouts, feed)], [_lacking_columns(layouts.where("NOT needs_order"))]
-    if any_needs_order:
-        in_order = _numbered(text).join(layouts.where("needs_order"), "file_name", "left_semi")
-        rejoined, unclosed = _rejoined_records(in_order, scratch)
-        headers = _layouts(rejoined, feed, "min(position) AS header_position")
-        located = join_null_safe(rejoined, headers.drop("arrived_at"), ["file_name"])
-        records.append(located.where("position > header_position AND size(missing) = 0"))
-        faults += [_lacking_columns(headers), unclosed.selectExpr("*", "'unclosed quote' AS reason")]
-    unreadable = stack(files.selectExpr(*feed.rejected.columns) for files in faults)
-    return FeedScan(stack(_bind_cells(part, feed) for part in records), unreadable)
-
-
-def _with_origin(text: DataFrame, root: str) -> DataFrame:
-    path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-    return text.selectExpr(
-        f"substring({path}, {len(root) + 2}) AS file_name",
-        "_metadata.file_modification_time AS arrived_at",
-        "_metadata.file_block_start AS block_start",
-        "value AS line",
-    )
+        usual = _records(text).where(f"record != {_usual_header(feed)}")
+        lines = usual.selectExpr("file_name", "arrived_at", f"inline(array({_declared_cells(feed)}))")
+    else:
+        records = [_single_line_records(text, layouts, feed)]
+        faults.append(_lacking_columns(layouts.where("NOT needs_order")))
+        if any_needs_order:
+            in_order = _numbered(text).join(layouts.where("needs_order"), "file_name", "left_semi")
+            rejoined, unclosed = _rejoined_records(in_order, scratch)
+            headers = _layouts(rejoined, feed, arrival_column, "min(position) AS header_position")
+            located = join_null_safe(rejoined, headers.drop("arrived_at"), ["file_name"])
+            records.append(located.where("position > header_position AND size(missing) = 0"))
+            faults += [_lacking_columns(headers), unclosed.selectExpr("*", "'unclosed quote' AS reason")]
+        lines = stack(_bind_cells(part, feed) for part in records)
+    return FeedScan(files.select("file_name"), lines, stack(part.selectExpr(*feed.rejected.columns) for part in faults))
 
 
 def _numbered(text: DataFrame) -> DataFrame:
@@ -100,7 +95,7 @@ def _declared_cells(feed: Feed) -> str:
     return f"""from_csv(record, '{feed.csv_schema}', map('escape', '"'))"""
 
 
-def _layouts(records: DataFrame, feed: Feed, *measures: str) -> DataFrame:
+def _layouts(records: DataFrame, feed: Feed, arrival_column: str | None, *measures: str) -> DataFrame:
     """Per file: its ``header``, the feed's columns ``missing`` from it and the ``positions`` of the others."""
     files = aggregate(
         records,
@@ -113,20 +108,20 @@ def _layouts(records: DataFrame, feed: Feed, *measures: str) -> DataFrame:
     return files.selectExpr("*", evaluated_once(f"{csv_text.split_record('header')} AS names")).selectExpr(
         "* EXCEPT (names)",
         f"{csv_text.absent_names('names', feed.cells)} AS missing",
-        f"{csv_text.name_positions('names', [*feed.cells, ARRIVAL_COLUMN])} AS positions",
+        f"{csv_text.name_positions('names', filter(None, [*feed.cells, arrival_column]))} AS positions",
     )
 
 
-def _unusual_layouts(text: DataFrame, feed: Feed) -> DataFrame:
-    """The files that are more than the declared header followed by one ordinary record per line.
+def _first_look(text: DataFrame, feed: Feed, arrival_column: str | None) -> DataFrame:
+    """Each file's layout, and whether it has anything but one ordinary record per line.
 
     A split scan knows a header only by its text, so a file that may repeat its header needs order as well.
     """
     like_header = " AND ".join(f"contains(record, {literal(name)})" for name in feed.cells)
     needs_order = f"bool_or({csv_text.leaves_quote_open('record')}) OR count_if({like_header}) > 1"
     is_odd = f"bool_or({csv_text.trips_csv_parser('record')})"
-    layouts = _layouts(_records(_numbered(text)), feed, f"{needs_order} AS needs_order", f"{is_odd} AS is_odd")
-    return layouts.where(f"needs_order OR is_odd OR header != {_usual_header(feed)}")
+    findings = (f"{needs_order} AS needs_order", f"{is_odd} AS is_odd")
+    return _layouts(_records(_numbered(text)), feed, arrival_column, *findings)
 
 
 def _lacking_columns(layouts: DataFrame) -> DataFrame:
@@ -150,7 +145,7 @@ def _rejoined_records(numbered: DataFrame, scratch: Scratch) -> tuple[DataFrame,
     """
     in_block = "OVER (PARTITION BY file_name, block_start ORDER BY position ROWS UNBOUNDED PRECEDING)"
     lines = scratch.materialize(
-        numbered.selectExpr("*", f"{csv_text.occurrences('line', csv_text.QUOTE)} AS quotes")
+        numbered.selectExpr("*", f"{csv_text.count_cell_quotes('line')} AS quotes")
         .selectExpr("*", f"(sum(quotes) {in_block} - quotes) % 2 AS parity")
         .selectExpr("*", f"sum(1 - parity) {in_block} AS if_outside", f"sum(parity) {in_block} AS if_inside")
     )
@@ -181,7 +176,7 @@ def _rejoined_records(numbered: DataFrame, scratch: Scratch) -> tuple[DataFrame,
 def _bind_cells(records: DataFrame, feed: Feed) -> DataFrame:
     """Parse records by their file's ``positions``, or by the declared schema where there are none."""
     located = struct(*(f"nullif(get(cells, positions[{i}]), '') AS {name}" for i, name in enumerate(feed.cells)))
-    stamp = f"try_cast(get(cells, positions[{len(feed.cells)}]) AS TIMESTAMP)"
+    stamp = f"try_cast(get(cells, get(positions, {len(feed.cells)})) AS TIMESTAMP)"
     return records.selectExpr(
         "*", f"IF(positions IS NULL, NULL, {csv_text.split_record('record')}) AS cells"
     ).selectExpr(

@@ -1,30 +1,33 @@
-"""An export: a read-only folder that holds each table as ``<name>.parquet``."""
+"""The input of a query: a folder that holds each table as ``<name>.parquet``, or a store. It is only read."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendloom.model import DCM, FEEDS, LANDING_FILES, STORED_TABLES, Table
+from spendloom.model import FEEDS, LANDING_FILES, STORED_TABLES, Table
 from spendloom.operators.relational import for_both_feeds
 from spendloom.sources.filesystem import Folder, escape_glob
 from spendloom.sources.landing import LandingTables
 from spendloom.sources.scratch import Scratch
 from spendloom.sources.store import Store
 
-DAILY_GRAIN_FROM_BYTES = 16 * 2**30
-
 
 @dataclass(frozen=True)
 class Export:
-    """Reads the exported tables under their declared schemas."""
+    """Reads the tables at ``path`` under their declared schemas. A store there is read as it is now."""
 
     spark: SparkSession
     path: str
 
     def read(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(escape_glob(f"{self.path}/{table.name}.parquet"))
+        if not self._store:
+            return self.spark.read.schema(table.schema).parquet(escape_glob(f"{self.path}/{table.name}.parquet"))
+        if table not in STORED_TABLES:
+            raise ValueError(f"a store does not keep {table.name}; this query needs an export")
+        return self._store.read(table)
 
     def raw_facts(self) -> DataFrame:
         """Both raw tables behind a ``feed`` column."""
@@ -38,12 +41,12 @@ class Export:
         return LandingTables(self.read(LANDING_FILES), {feed: self.read(feed.lines) for feed in FEEDS})
 
     def trial_store(self, tables: tuple[Table, ...] = STORED_TABLES) -> Store:
-        """A store in scratch space that starts from the exported ``tables``, for trying a job out.
-
-        It is split by day if the ad server's tables, which are the largest, are big enough to fill daily files.
-        """
-        folder = Folder(self.spark, self.path)
-        grain = "day" if folder.size_of(f"{DCM.name}_*.parquet") >= DAILY_GRAIN_FROM_BYTES else "month"
-        store = Store(self.spark, Scratch(self.spark).new_path("store"), grain)
-        store.attach({table: folder / f"{table.name}.parquet" for table in tables})
-        return store
+        """A store in scratch space that starts from these ``tables``, for trying a job out."""
+        folder, trial = Folder(self.spark, self.path), Store(self.spark, Scratch(self.spark).new_path("store"))
+        trial.attach({table: self._store or folder / f"{table.name}.parquet" for table in tables})
+        return trial
+
+    @cached_property
+    def _store(self) -> Store | None:
+        store = Store(self.spark, self.path)
+        return store if store.table_names() else None

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
 from datetime import datetime
 
 from py4j.java_gateway import JavaObject
@@ -20,7 +19,7 @@ class Folder:
     """A folder on local disk, HDFS or an object store. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._jvm = spark.sparkContext._jvm
+        self._gateway, self._jvm = spark.sparkContext._gateway, spark.sparkContext._jvm
         self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         given = self._hadoop_path(str(path))
         self._files = given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -39,47 +38,44 @@ class Folder:
 
     def matching(self, glob: str, modified_by: datetime | None = None) -> list[str]:
         """The names that match a glob, in ascending order, optionally only those unchanged since a moment."""
-        found = self._glob(glob)
+        found = self._files.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{glob}")) or []
         if modified_by:
             found = [status for status in found if status.getModificationTime() <= 1000 * modified_by.timestamp()]
-        return [self._name_of(status) for status in found]
+        return [status.getPath().toString()[len(self.path) + 1 :] for status in found]
 
-    def last_matching(self, glob: str) -> str | None:
-        found = self._glob(glob)
-        return self._name_of(found[len(found) - 1]) if found else None
-
-    def size_of(self, glob: str) -> int:
-        """The bytes in the files and folders that match a glob."""
-        return sum(self._files.getContentSummary(status.getPath()).getLength() for status in self._glob(glob))
-
-    def read_text(self, name: str) -> str:
-        stream = self._files.open(self._child(name))
+    def read_text(self, name: str) -> str | None:
+        """A small file's text, or None if there is no such file."""
+        if not self._files.exists(path := self._child(name)):
+            return None
+        stream = self._without_checksums.open(path)
         try:
-            return bytes(self._jvm.org.apache.hadoop.io.IOUtils.readFullyToByteArray(stream)).decode()
+            return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Make a new file appear whole or not at all."""
+    def replace_text(self, name: str, text: str) -> None:
+        """Write a small file aside and rename it over any earlier one, so that readers get one or the other whole."""
         draft, final = self._child(f".{uuid.uuid4().hex}.draft"), self._child(name)
-        stream = self._files.create(draft, False)
+        stream = self._without_checksums.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(final) or not self._files.rename(draft, final):
-            self._files.delete(draft, False)
-            raise FileExistsError(self / name)
+        if not self._without_checksums.rename(draft, final):
+            rename = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename")
+            overwrite = self._gateway.new_array(rename, 1)
+            overwrite[0] = rename.OVERWRITE
+            contexts = getattr(self._jvm, "org.apache.hadoop.fs.FileContext")
+            contexts.getFileContext(final.toUri(), self._files.getConf()).rename(draft, final, overwrite)
+
+    @property
+    def _without_checksums(self) -> JavaObject:
+        """On a local disk a checksum is a second file, which could not be renamed in the same instant."""
+        return self._files.getRawFileSystem() if self.path.startswith("file:") else self._files
 
     def _child(self, name: str) -> JavaObject:
         return self._hadoop_path(self / name)
 
-    def _glob(self, glob: str) -> Sequence[JavaObject]:
-        return self._files.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{glob}")) or []
-
-    def _name_of(self, status: JavaObject) -> str:
-        return status.getPath().toString()[len(self.path) + 1 :]
-
 
 class TemporaryFolder(Folder):
     """A new, uniquely named folder inside ``parent``. It is removed when the application ends, or earlier."""

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import datetime
 from typing import Protocol
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.model import DSP, Feed
-from spendloom.operators.relational import stack
-from spendloom.operators.selection import Selection, arrived_after
+from spendloom.operators.relational import aggregate, stack
+from spendloom.operators.selection import Selection
 from spendloom.sources.csv_files import FeedScan, parse_feed_files, read_text
-from spendloom.sources.listing import IS_HIDDEN, hidden_files, list_files, read_lines
+from spendloom.sources.listing import list_deliveries, list_files
 from spendloom.sources.local_rows import no_rows
+from spendloom.sources.odd_files import HAS_ODD_NAME, inspect_files, read_lines
 from spendloom.sources.scratch import Scratch
 
 
@@ -24,45 +25,55 @@ class Landing(Protocol):
     def listing(self) -> DataFrame:
         """Every object where the platforms deliver: ``file_name``, ``size_bytes``, ``content_type``."""
 
+    def deliveries(self, feed: Feed) -> DataFrame:
+        """One row per file that a load of ``feed`` can select, with ``file_name`` and ``arrived_at``."""
+
+    def read(self, feed: Feed, deliveries: DataFrame, scratch: Scratch) -> FeedScan:
+        """Some of the ``deliveries``, read as files of ``feed``."""
+
     def scan(self, feed: Feed, selection: Selection, scratch: Scratch) -> FeedScan:
-        """The selected files, read as deliveries of ``feed``."""
+        """The selected files. No other is opened."""
+        return self.read(feed, selection(self.deliveries(feed)), scratch)
 
 
 @dataclass(frozen=True)
-class LandingFolder:
+class LandingFolder(Landing):
     """CSV files under ``path``, or with ``folder_per_feed`` under its subfolders ``dcm`` and ``dsp``.
 
-    An ``inventory``, as object stores publish one, saves listing the files. Names that start with ``_`` or ``.``
-    are by convention uploads in progress and are read only with ``include_hidden``. With ``modified_after``, older
-    files are not even opened, so a daily load need not read all earlier deliveries again.
+    Every selected file is read or reported as unreadable, whatever its name, and none stops the others. Providers
+    are discovered from the ``inventory``, if one is given. A line arrives when its file was last modified, unless
+    senders are trusted to give an ISO 8601 time in the ``arrival_column``.
     """
 
     spark: SparkSession
     path: str
     inventory: DataFrame | None = None
     folder_per_feed: bool = False
-    include_hidden: bool = False
-    modified_after: datetime | None = None
+    arrival_column: str | None = None
+
+    def folder_of(self, feed: Feed) -> str:
+        return f"{self.path}/{feed.name}" if self.folder_per_feed else self.path
 
     def listing(self) -> DataFrame:
-        return list_files(self.spark, self._folder(DSP)) if self.inventory is None else self.inventory
+        return list_files(self.spark, self.folder_of(DSP)) if self.inventory is None else self.inventory
 
-    def scan(self, feed: Feed, selection: Selection, scratch: Scratch) -> FeedScan:
-        folder = self._folder(feed)
-        if self.modified_after:
-            selection = arrived_after(self.modified_after, selection)
-        text = selection(read_text(self.spark, folder))
-        if self.include_hidden and (hidden := selection(hidden_files(self.spark, folder))).count():
-            hidden_text = read_lines(hidden, folder).selectExpr("*", "0L AS block_start")
-            text = stack([text.where(f"NOT {IS_HIDDEN}"), hidden_text])
-        return parse_feed_files(text, feed, scratch)
-
-    def _folder(self, feed: Feed) -> str:
-        return f"{self.path}/{feed.name}" if self.folder_per_feed else self.path
+    def deliveries(self, feed: Feed) -> DataFrame:
+        return list_deliveries(self.spark, self.folder_of(feed))
+
+    def read(self, feed: Feed, deliveries: DataFrame, scratch: Scratch) -> FeedScan:
+        # Spark plans any file scan from a list of paths, so fetching them costs no more than the scan itself.
+        listed = deliveries.selectExpr("file_name", "size_bytes", "arrived_at", f"{HAS_ODD_NAME} AS is_odd").toArrow()
+        files, folder = self.spark.createDataFrame(listed), self.folder_of(feed)
+        usual_names = listed["file_name"].filter(pc.invert(listed["is_odd"])).to_pylist()
+        text, inspected = read_text(self.spark, folder, usual_names), files.selectExpr("*", "string(NULL) AS reason")
+        if len(usual_names) < len(listed):
+            odd = scratch.materialize(inspect_files(files.where("is_odd"), folder))
+            text, inspected = stack([text, read_lines(odd, folder)]), stack([files.where("NOT is_odd"), odd])
+        return parse_feed_files(inspected, text, feed, scratch, self.arrival_column)
 
 
 @dataclass(frozen=True)
-class LandingTables:
+class LandingTables(Landing):
     """Deliveries that a collector has already cut into lines, one table of ``Feed.lines`` per feed."""
 
     inventory: DataFrame
@@ -71,5 +82,10 @@ class LandingTables:
     def listing(self) -> DataFrame:
         return self.inventory
 
-    def scan(self, feed: Feed, selection: Selection, scratch: Scratch) -> FeedScan:
-        return FeedScan(selection(self.lines[feed]), no_rows(scratch.spark, feed.rejected.schema))
+    def deliveries(self, feed: Feed) -> DataFrame:
+        return aggregate(self.lines[feed], ["file_name"], "min(arrived_at) AS arrived_at")
+
+    def read(self, feed: Feed, deliveries: DataFrame, scratch: Scratch) -> FeedScan:
+        files = scratch.materialize(deliveries.select("file_name"))
+        lines = self.lines[feed].join(files, "file_name", "left_semi")
+        return FeedScan(files, lines, no_rows(scratch.spark, feed.rejected.schema))

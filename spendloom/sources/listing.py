@@ -1,88 +1,71 @@
 """Every file under a folder, including those that Spark's own file sources pass over.
 
-Spark leaves out empty files and hidden names, which are just what an operator wants to see in a manifest. So
-tasks list the folder with Arrow: one reads the top level, and its subfolders are spread over the rest.
+Spark leaves out empty files and hidden names, which are just what an operator wants to see in a manifest. So tasks
+list the folder with Arrow. One task names the top level's entries, and the rest is spread over the cluster by name:
+the subfolders, and on a mounted disk also the look-up of each file's size and time.
 """
 
 from __future__ import annotations
 
-import io
 import itertools
+import os
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.fs as arrow_files
 from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.sources.filesystem import Folder
 
-# Names that Spark takes for markers or uploads in progress, and those that Hadoop cannot open.
-IS_HIDDEN = r"file_name RLIKE r'(^|/)[_.]|\._COPYING_(/|$)|:'"
-
-_ENTRY = "file_name string, size_bytes bigint, arrived_at timestamp, is_folder boolean"
+_ENTRY = "file_name string, size_bytes bigint, arrived_at timestamp"
 _ROWS_PER_BATCH = 10_000
 
-_Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def list_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file at any depth: its relative ``file_name``, ``size_bytes``, and last change as ``arrived_at``."""
+    name_top_level, look_up = _listing_tasks(Folder(spark, folder).uri)
+    root = spark.sql("SELECT '' AS file_name, bigint(NULL) AS size_bytes, timestamp(NULL) AS arrived_at")
+    spread = root.mapInArrow(name_top_level, _ENTRY).repartition(spark.sparkContext.defaultParallelism, "file_name")
+    return spread.mapInArrow(look_up, _ENTRY).where("size_bytes IS NOT NULL")
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file at any depth: ``file_name`` relative to the folder, ``size_bytes``, ``content_type``."""
+    """The same files with ``file_name``, ``size_bytes`` and ``content_type``."""
     is_csv = r"file_name RLIKE r'(?i)\.csv\z'"
-    return _files(spark, Folder(spark, folder).uri).selectExpr(
+    return list_deliveries(spark, folder).selectExpr(
         "file_name", "size_bytes", f"IF({is_csv}, 'text/csv', 'application/octet-stream') AS content_type"
     )
 
 
-def hidden_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` and ``arrived_at`` of the files that Spark's readers would not read."""
-    return _files(spark, Folder(spark, folder).uri).where(IS_HIDDEN).selectExpr("file_name", "arrived_at")
-
-
-def read_lines(files: DataFrame, folder: str) -> DataFrame:
-    """One row per text ``line`` of such files, each file read in order by one task."""
-    spark = files.sparkSession
-    spread = files.repartition(spark.sparkContext.defaultParallelism, "file_name")
-    reader = _line_reader(Folder(spark, folder).uri)
-    return spread.mapInArrow(reader, "file_name string, arrived_at timestamp, line string")
+def _listing_tasks(root_uri: str) -> tuple[Task, Task]:
+    """Both steps of a listing. An entry without a size is a folder or has yet to be looked up."""
 
+    def as_batches(entries, root, schema):
+        for part in itertools.batched(entries, _ROWS_PER_BATCH):
+            rows = [(entry.path[len(root) + 1 :], entry.size, entry.mtime) for entry in part]
+            yield pa.record_batch(list(map(list, zip(*rows))), schema=schema)
 
-def _files(spark: SparkSession, root_uri: str) -> DataFrame:
-    root = spark.sql("SELECT '' AS file_name, 0L AS size_bytes, timestamp(NULL) AS arrived_at, true AS is_folder")
-    top_level = root.mapInArrow(_folder_opener(root_uri, recursive=False), _ENTRY)
-    spread = top_level.repartition(spark.sparkContext.defaultParallelism, "file_name")
-    return spread.mapInArrow(_folder_opener(root_uri, recursive=True), _ENTRY).where("NOT is_folder")
-
-
-def _folder_opener(root_uri: str, recursive: bool) -> _Task:
-    """A task that passes files on and replaces each folder by its entries."""
-
-    def open_folders(batches):
+    def name_top_level(batches):
         files, root = arrow_files.FileSystem.from_uri(root_uri)
         for batch in batches:
-            yield batch.filter(pc.invert(batch["is_folder"]))
-            for name in batch.filter(batch["is_folder"])["file_name"].to_pylist():
-                selector = arrow_files.FileSelector(f"{root}/{name}".rstrip("/"), recursive=recursive)
-                for entries in itertools.batched(files.get_file_info(selector), _ROWS_PER_BATCH):
-                    columns = {
-                        "file_name": [entry.path[len(root) + 1 :] for entry in entries],
-                        "size_bytes": [entry.size or 0 for entry in entries],
-                        "arrived_at": [entry.mtime for entry in entries],
-                        "is_folder": [entry.type == arrow_files.FileType.Directory for entry in entries],
-                    }
-                    yield pa.RecordBatch.from_pydict(columns, batch.schema)
-
-    return open_folders
-
-
-def _line_reader(root_uri: str) -> _Task:
-    def read(batches):
+            if isinstance(files, arrow_files.LocalFileSystem):
+                entries = (arrow_files.FileInfo(entry.path) for entry in os.scandir(root))
+            else:
+                entries = files.get_file_info(arrow_files.FileSelector(root))
+            yield from as_batches(entries, root, batch.schema)
+
+    def look_up(batches):
         files, root = arrow_files.FileSystem.from_uri(root_uri)
         for batch in batches:
-            for index, name in enumerate(batch["file_name"].to_pylist()):
-                stream = files.open_input_stream(f"{root}/{name}")
-                with io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="\n") as text:
-                    for lines in itertools.batched((line.removesuffix("\n") for line in text), _ROWS_PER_BATCH):
-                        yield batch.take([index] * len(lines)).append_column("line", pa.array(lines))
-
-    return read
+            yield batch
+            names = batch.filter(batch["size_bytes"].is_null())["file_name"].to_pylist()
+            entries = files.get_file_info([f"{root}/{name}" for name in names])
+            yield from as_batches(entries, root, batch.schema)
+            for entry in entries:
+                if entry.type == arrow_files.FileType.Directory:
+                    below = files.get_file_info(arrow_files.FileSelector(entry.path, recursive=True))
+                    yield from as_batches(below, root, batch.schema)
+
+    return name_top_level, look_up

@@ -6,7 +6,6 @@ before it broadcasts the table.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +14,13 @@ from spendloom.sources.filesystem import TemporaryFolder, escape_glob
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder in ``spark.checkpoint.dir``. Only a single machine may do without that setting."""
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if configured:
+    """The folder in ``spark.checkpoint.dir``, or where that is unset the warehouse, if executors can share it."""
+    if configured := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
         return configured
-    if spark.sparkContext.master.startswith("local"):
-        return tempfile.gettempdir()
-    raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+    warehouse = Folder(spark, spark.conf.get("spark.sql.warehouse.dir")).path
+    if warehouse.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return warehouse
 
 
 class Scratch:

@@ -1,22 +1,22 @@
-"""The stored tables: Parquet folders that are written once, and an index that names the current ones.
+"""The stored tables: Parquet folders that are written once, and a small pointer file that names the current ones.
 
-    <root>/<table>/<write id>/period=2026-03-01/part-....parquet
-    <root>/_index/0000000007.json
+    <root>/<table>/<write id>/day=2026-03-01/part-....parquet
+    <root>/_current/<table>.json
 
-Plain Parquet cannot be updated, and overwriting a folder loses its rows if the job stops at the wrong moment. So a
-job writes the periods that it changes to a new folder, and only then points a new index at them. A job that stops
-earlier has changed nothing, and a DataFrame keeps reading the files that it started with. The store never deletes;
-``superseded_folders`` tells a retention job what is no longer needed.
+Overwriting a Parquet folder loses its rows if the job stops at the wrong moment. So a job writes the days that it
+changes aside, and only then switches the table's pointer. A table may have one writer at a time; nothing enforces
+that. Tables are switched one after another, so every job is written such that running it again completes it.
 """
 
 from __future__ import annotations
 
 import copy
+import json
 import uuid
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,162 +28,192 @@ from spendloom.operators.relational import stack
 from spendloom.session import map_concurrently
 from spendloom.sources.filesystem import Folder, escape_glob
 from spendloom.sources.local_rows import no_rows
-from spendloom.sources.store_index import Entry, Grain, publish, read_index
 
+MAX_APPENDED_FOLDERS = 30
 
-class Rewrite(NamedTuple):
-    """A change to one table: ``change`` maps stored rows to the rows that replace them.
 
-    With ``dates``, only the periods that hold those days are read and replaced. ``change`` is handed all rows of
-    those periods and must pass on those of other days.
-    """
+class Entry(NamedTuple):
+    """A table's pointer. ``folders`` holds each written day's folder, or None if the day was left empty."""
+
+    schema: str
+    folders: Mapping[str, str | None] = {}
+    attached: str | None = None
+    notes: Mapping[str, Any] = {}
+
+
+class Rewrite(NamedTuple):
+    """The rows that replace a table, or only its ``dates``; or a function from the stored rows to those."""
 
     table: Table
-    change: Callable[[DataFrame], DataFrame]
+    change: DataFrame | Callable[[DataFrame], DataFrame]
     dates: Collection[date] | None = None
 
 
+class Append(NamedTuple):
+    """Rows to add to an undated table such as a log. Its folders are merged once they are many."""
+
+    table: Table
+    rows: DataFrame
+
+
 def replacement(table: Table, rows: DataFrame) -> Rewrite:
     """Make ``rows`` the whole table."""
-    return Rewrite(table, lambda stored: rows)
+    return Rewrite(table, rows)
 
 
 class Store:
-    """The tables under ``root``, for any number of readers and one writing job per table at a time.
+    """The tables under ``root``."""
 
-    ``grain`` is the period by which a new store splits its dated tables; an existing store keeps its own. Days
-    suit large stores, and months keep a small one from becoming thousands of tiny files.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, grain: Grain = "day") -> None:
+    def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self._root = Folder(spark, root)
-        self._index_folder = Folder(spark, self._root / "_index")
-        self.grain = read_index(self._index_folder, grain).grain
-        self._drafted: dict[str, Entry] | None = None
+        self.root = Folder(spark, root)
+        self._pointers = Folder(spark, self.root / "_current")
+        self._staged: dict[str, dict[str, Entry]] | None = None
 
     def table_names(self) -> list[str]:
         return sorted(self._entries())
 
     def create_tables(self, tables: Iterable[Table] = STORED_TABLES) -> None:
         """Declare the absent tables, empty. An existing table is only checked against its declaration."""
-        with self.atomically() as draft:
+        with self.staging() as draft:
             for table in tables:
-                entry = draft._drafted.setdefault(table.name, Entry(table.schema, folders={}))
-                if entry.schema != table.schema:
+                if (entry := draft._pointer(table.pointer).get(table.name)) is None:
+                    draft._stage(table, draft._entry(table))
+                elif entry.schema != table.as_stored.schema:
                     raise ValueError(f"{table.name} exists with another schema: {entry.schema}")
 
-    def attach(self, paths: Mapping[Table, str]) -> None:
-        """Let empty tables start from Parquet data elsewhere, which stands for every period not written since."""
-        with self.atomically() as draft:
-            for table, path in paths.items():
-                if draft._entry(table) != Entry(table.schema, folders={}):
+    def attach(self, sources: Mapping[Table, str | Store]) -> None:
+        """Let empty tables start from Parquet data or another store, which stands for every day not written since."""
+        with self.staging() as draft:
+            for table, source in sources.items():
+                if (entry := draft._entry(table)).folders or entry.attached:
                     raise ValueError(f"{table.name} already has contents")
-                draft._drafted[table.name] = Entry(table.schema, folders={}, attached=path)
+                if isinstance(source, Store):
+                    entry = source._entry(table)
+                    folders = {day: folder and source._path(folder) for day, folder in entry.folders.items()}
+                    draft._stage(table, entry._replace(folders=folders))
+                else:
+                    draft._stage(table, entry._replace(attached=source))
 
     def read(self, table: Table, dates: Collection[date] | None = None) -> DataFrame:
-        """A table, or only the whole periods that hold ``dates``. A table without data reads as empty."""
+        """A table, or only its ``dates``. A table without data reads as empty."""
         entry = self._entry(table)
         if dates is None:
-            return self._scan(entry, entry.folders)
-        periods = set(map(self._period, dates))
-        needed = entry._replace(attached=None) if periods <= entry.folders.keys() else entry
-        return self._scan(needed, periods).where(self._in_periods(periods))
+            return self._scan(table.schema, entry, entry.folders)
+        days = set(map(date.isoformat, dates))
+        needed = entry._replace(attached=None) if days <= entry.folders.keys() else entry
+        return self._scan(table.schema, needed, days).where(on_dates(dates))
 
     def read_named(self, name: str) -> DataFrame:
         """Any table of the store, under the schema that it was written with."""
         entries = self._entries()
         if name not in entries:
             raise ValueError(f"the store has no table {name!r}, only {sorted(entries)}")
-        return self._scan(entries[name], entries[name].folders)
+        return self._scan(entries[name].schema, entries[name], entries[name].folders)
 
     def read_between(self, table: Table, start: date | None, end: date | None) -> DataFrame:
         """The rows of an inclusive date range, of which either bound may be open."""
         entry, start, end = self._entry(table), start or date.min, end or date.max
-        periods = [period for period in entry.folders if self._period(start) <= period <= self._period(end)]
-        return self._scan(entry, periods).where(f"date >= {literal(start)} AND date <= {literal(end)}")
+        days = [day for day in entry.folders if start.isoformat() <= day <= end.isoformat()]
+        return self._scan(table.schema, entry, days).where(f"date >= {literal(start)} AND date <= {literal(end)}")
 
-    def write(self, *rewrites: Rewrite) -> None:
-        """Rewrite different tables side by side. They become visible together or not at all."""
-        with self.atomically() as draft:
-            map_concurrently(self.spark, draft._rewrite, rewrites)
+    def write(self, *changes: Rewrite | Append) -> None:
+        """Write different tables aside at the same time; once all are complete, switch them in the order given."""
+        with self.staging() as draft:
+            for change, entry in zip(changes, map_concurrently(self.spark, draft._write_aside, changes)):
+                draft._stage(change.table, entry)
 
     @contextmanager
-    def atomically(self) -> Iterator[Store]:
-        """A private view of the store as it is now. It sees its own writes, which are published when the block ends."""
-        if self._drafted is not None:
+    def staging(self) -> Iterator[Store]:
+        """A view that sees its own writes, and switches their tables, in order, only if the block succeeds."""
+        if self._staged is not None:
             yield self
             return
-        base = read_index(self._index_folder, self.grain)
         draft = copy.copy(self)
-        draft.grain, draft._drafted = base.grain, dict(base.tables)
+        draft._staged = {}
         yield draft
-        if changes := {name: entry for name, entry in draft._drafted.items() if entry != base.tables.get(name)}:
-            publish(self._index_folder, base, changes)
+        for pointer in draft._staged:
+            entries = {name: entry._asdict() for name, entry in draft._pointer(pointer).items()}
+            self._pointers.replace_text(f"{pointer}.json", json.dumps(entries, indent=1, sort_keys=True))
+
+    def write_ids(self, table: Table) -> dict[str, str]:
+        """For each day written, as ISO text, a token that changes whenever the day's rows are replaced."""
+        return {day: folder.split("/")[-2] if folder else "" for day, folder in self._entry(table).folders.items()}
+
+    def notes(self, table: Table) -> Mapping[str, Any]:
+        """What the table's last writer noted about its contents."""
+        return self._entry(table).notes
+
+    def annotate(self, table: Table, **notes: Any) -> None:
+        """Keep small JSON values with the table until it is next written."""
+        with self.staging() as draft:
+            draft._stage(table, draft._entry(table)._replace(notes=notes))
 
     def superseded_folders(self, grace: timedelta = timedelta(days=1)) -> list[str]:
-        """Data folders that have been out of use for longer than ``grace``, which must outlast any running job."""
+        """Data folders that were replaced more than ``grace`` ago, which must outlast any running job."""
         cutoff = datetime.now(timezone.utc) - grace
-        entries = self._entries()
-        recent = [*entries.values(), *read_index(self._index_folder, self.grain, cutoff).tables.values()]
-        in_use = {folder for entry in recent for folder in entry.folders.values() if folder}
-        partly_in_use = {folder.rpartition("/")[0] for folder in in_use}
-        superseded = []
-        for name in entries:
-            for written in self._root.matching(f"{name}/*", cutoff):
-                parts = self._root.matching(f"{written}/period=*") if written in partly_in_use else [written]
-                superseded += [self._root / part for part in parts if part not in in_use]
+        idle_tables, superseded = self._entries(cutoff), []
+        for name, entry in self._entries().items():
+            old_writes, in_use = set(self.root.matching(f"{name}/*", cutoff)), set(entry.folders.values())
+            for written in sorted(old_writes):
+                for part in self.root.matching(f"{written}/day=*") or [written]:
+                    successor = (entry.folders.get(part.rpartition("=")[2]) or "").rpartition("/")[0]
+                    if part not in in_use and (name in idle_tables or successor in old_writes):
+                        superseded.append(self.root / part)
         return superseded
 
-    def _entries(self) -> Mapping[str, Entry]:
-        if self._drafted is not None:
-            return self._drafted
-        _, self.grain, entries = read_index(self._index_folder, self.grain)
-        return entries
+    def _pointer(self, pointer: str) -> dict[str, Entry]:
+        switched = json.loads(self._pointers.read_text(f"{pointer}.json") or "{}")
+        return {name: Entry(**entry) for name, entry in switched.items()} | (self._staged or {}).get(pointer, {})
+
+    def _entries(self, switched_by: datetime | None = None) -> dict[str, Entry]:
+        pointers = (self._pointer(file.removesuffix(".json")) for file in self._pointers.matching("*.json", switched_by))
+        return {name: entry for entries in pointers for name, entry in entries.items()}
 
     def _entry(self, table: Table) -> Entry:
-        return self._entries().get(table.name, Entry(table.schema, folders={}))
+        return self._pointer(table.pointer).get(table.name, Entry(table.as_stored.schema))
+
+    def _stage(self, table: Table, entry: Entry) -> None:
+        self._staged.setdefault(table.pointer, {})[table.name] = entry
 
-    def _scan(self, entry: Entry, periods: Iterable[str]) -> DataFrame:
+    def _path(self, folder: str) -> str:
+        """Folders are relative to the root, but for those of another store, which are URIs."""
+        return folder if ":" in folder else self.root / folder
+
+    def _scan(self, schema: str, entry: Entry, days: Iterable[str]) -> DataFrame:
         def parquet(*paths: str) -> DataFrame:
-            return self.spark.read.schema(entry.schema).parquet(*map(escape_glob, paths))
+            return self.spark.read.schema(schema).parquet(*map(escape_glob, paths))
 
-        paths = [self._root / folder for period in sorted(periods) if (folder := entry.folders.get(period))]
+        paths = [self._path(folder) for day in sorted(days) if (folder := entry.folders.get(day))]
         parts = [parquet(*paths)] if paths else []
         if entry.attached:
-            parts.append(parquet(entry.attached).where(f"NOT ({self._in_periods(entry.folders)})"))
-        return stack(parts) if parts else no_rows(self.spark, entry.schema)
-
-    def _rewrite(self, rewrite: Rewrite) -> None:
-        table, change, dates = rewrite
+            parts.append(parquet(entry.attached).where(f"NOT {on_dates(map(date.fromisoformat, entry.folders))}"))
+        return stack(parts) if parts else no_rows(self.spark, schema)
+
+    def _write_aside(self, change: Rewrite | Append) -> Entry:
+        table = change.table.as_stored
+        entry = self._entry(table)._replace(schema=table.schema, notes={})
+        if isinstance(change, Append):
+            if entry.attached or len(entry.folders) >= MAX_APPENDED_FOLDERS:
+                return self._write_aside(replacement(table, stack([self.read(table), change.rows]).hint("rebalance")))
+            return entry._replace(folders={**entry.folders, **self._write_folder(table, change.rows)})
+        _, rows, dates = change
+        if dates is not None and not dates:
+            return self._entry(table)
+        written = self._write_folder(table, rows if isinstance(rows, DataFrame) else rows(self.read(table, dates)))
         if dates is None:
-            self._drafted[table.name] = Entry(table.schema, self._write_folder(table, change(self.read(table))))
-        elif dates:
-            replaced = dict.fromkeys(map(self._period, dates))
-            written = self._write_folder(table, change(self.read(table, dates)))
-            if stray := sorted(written.keys() - replaced.keys()):
-                raise ValueError(f"a change to {table.name} gave rows outside its dates, in {stray}")
-            entry = self._entry(table)
-            self._drafted[table.name] = entry._replace(folders={**entry.folders, **replaced, **written})
+            return Entry(table.schema, written)
+        replaced = dict.fromkeys(map(date.isoformat, dates))
+        if stray := sorted(written.keys() - replaced.keys()):
+            raise ValueError(f"a change to {table.name} gave rows outside its dates, on {stray}")
+        return entry._replace(folders={**entry.folders, **replaced, **written})
 
     def _write_folder(self, table: Table, rows: DataFrame) -> dict[str, str]:
-        folder = f"{table.name}/{uuid.uuid4().hex}"
-        rows = conform(rows, table)
+        write_id = uuid.uuid4().hex
+        folder, rows = f"{table.name}/{write_id}", conform(rows, table)
         if not table.is_dated:
-            rows.write.parquet(self._root / folder)
-            return {"all": folder}
-        period = "date" if self.grain == "day" else "trunc(date, 'month')"
-        # Rebalancing splits a large period over several tasks and gathers small ones into full files.
-        clustered = rows.selectExpr("*", f"{period} AS period").hint("rebalance", "period")
-        clustered.write.partitionBy("period").parquet(self._root / folder)
-        return {part.rpartition("=")[2]: part for part in self._root.matching(f"{folder}/period=*")}
-
-    def _period(self, day: date) -> str:
-        return (day if self.grain == "day" else day.replace(day=1)).isoformat()
-
-    def _in_periods(self, periods: Iterable[str]) -> str:
-        first_days = sorted(map(date.fromisoformat, periods))
-        if self.grain == "day":
-            return on_dates(first_days)
-        months = [f"date >= {first} AND date <= last_day({first})" for first in map(literal, first_days)]
-        return " OR ".join(months) or "false"
+            rows.write.parquet(self.root / folder)
+            return {write_id: folder}
+        # Rebalancing splits a large day over several tasks and gathers small ones into full files.
+        rows.selectExpr("*", "date AS day").hint("rebalance", "day").write.partitionBy("day").parquet(self.root / folder)
+        return {part.rpartition("=")[2]: part for part in self.root.matching(f"{folder}/day=*")}

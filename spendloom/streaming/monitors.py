@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from spendloom.functions.times import days_late, on_dates, utc_day
+from spendloom.functions.times import days_late, utc_day
 from spendloom.model import DCM, DSP, LABEL_COLUMNS, PAIRING_KEY, RULES, Feed, Table
 from spendloom.operators.deliveries import last_delivered
 from spendloom.operators.labels import label_facts
@@ -18,9 +18,10 @@ from spendloom.operators.lines import type_lines, valid_lines
 from spendloom.operators.relational import aggregate, dates_of, for_both_feeds, stack, sums
 from spendloom.operators.rulebook import Rulebook
 from spendloom.plans.writes import replacing_dates, upserting
+from spendloom.sources.local_rows import no_rows
 from spendloom.sources.scratch import Scratch
-from spendloom.sources.store import Rewrite, Store
-from spendloom.streaming.batches import Run, start_merging
+from spendloom.sources.store import Rewrite, Store, replacement
+from spendloom.streaming.batches import Run, start, start_merging
 
 _LINE_ORDER = ("arrived_at", "file_name", "line_no")
 _LINE_COUNTS = {"line_count": "bigint", "invalid_lines": "bigint", "late_lines": "bigint"}
@@ -33,7 +34,11 @@ BRAND_SPEND = Table(
     {"date": "date", "brand": "string", "dsp": "string", "key_count": "bigint", **DSP.metrics},
     key=("date", "brand", "dsp"),
 )
-FILE_ARRIVALS = Table("file_arrivals", {**_WINDOW, "file_name": "string", **_LINE_COUNTS}, (*_WINDOW, "file_name"))
+FILE_ARRIVALS = Table(
+    "file_arrivals",
+    {**_WINDOW, "file_name": "string", "batch_id": "bigint", **_LINE_COUNTS},
+    key=(*_WINDOW, "file_name", "batch_id"),
+)
 ARRIVAL_WINDOWS = Table("arrival_windows", {**_WINDOW, "file_count": "bigint", **_LINE_COUNTS}, tuple(_WINDOW))
 RESTATEMENT_ALERTS = Table(
     "restatement_alerts",
@@ -59,7 +64,7 @@ def stream_brand_spend(lines: Mapping[Feed, DataFrame], store: Store, run: Run)
                 LATEST_PLATFORM_LINES, lambda stored: last_delivered(stack([stored, arrived]), DSP, _LINE_ORDER), dates
             )
         )
-        counted = draft.read(LATEST_PLATFORM_LINES, dates).where(on_dates(dates))
+        counted = draft.read(LATEST_PLATFORM_LINES, dates)
         labelled = label_facts(counted, Rulebook.load(draft.read(RULES)))
         totals = aggregate(labelled, BRAND_SPEND.key, "count(*) AS key_count", *sums(DSP.metrics))
         draft.write(replacing_dates(BRAND_SPEND, totals, dates))
@@ -77,9 +82,9 @@ def stream_arrival_windows(
 ) -> StreamingQuery:
     """Maintain ``ARRIVAL_WINDOWS``: files, lines, invalid and late lines per sliding window of arrival time.
 
-    A stream cannot count distinct files, so it counts lines per window and file, and each batch rolls up the
-    windows whose files changed. Spark's state is thus a few counters per file. A window is filed under the ``date``
-    on which it starts.
+    The job has no Spark state. Each batch files its own counts per window and file in ``FILE_ARRIVALS``, under the
+    ``date`` on which the window starts, and rolls up those dates. A repeated batch replaces its own counts, and a
+    new checkpoint, which reads all lines again, starts both tables afresh.
     """
 
     def verdicts(feed: Feed) -> DataFrame:
@@ -90,25 +95,26 @@ def stream_arrival_windows(
             f"problem IS NULL AND {days_late('arrived_at')} > {late_after_days} AS is_late",
         )
 
-    per_file = aggregate(
-        for_both_feeds(verdicts).selectExpr("*", f"window(arrived_at, '{length}', '{slide}') AS span"),
-        ["feed", "span", "file_name"],
-        "count(*) AS line_count",
-        "count_if(is_invalid) AS invalid_lines",
-        "count_if(is_late) AS late_lines",
-    ).selectExpr(
-        "* EXCEPT (span)", f"{utc_day('span.start')} AS date", "span.start AS window_start", "span.end AS window_end"
-    )
-
-    def merge(changed_files: DataFrame, draft: Store, scratch: Scratch) -> None:
-        changed = scratch.materialize(changed_files)
-        dates = dates_of(changed)
-        draft.write(upserting(FILE_ARRIVALS, changed, dates))
-        files = draft.read(FILE_ARRIVALS, dates).where(on_dates(dates))
-        windows = aggregate(files, _WINDOW, "count(*) AS file_count", *sums(_LINE_COUNTS))
-        draft.write(replacing_dates(ARRIVAL_WINDOWS, windows, dates))
-
-    return start_merging(per_file, store, run, merge)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        per_file = aggregate(
+            batch.selectExpr("*", f"window(arrived_at, '{length}', '{slide}') AS span"),
+            ["feed", "span", "file_name"],
+            "count(*) AS line_count",
+            "count_if(is_invalid) AS invalid_lines",
+            "count_if(is_late) AS late_lines",
+        )
+        window = (f"{utc_day('span.start')} AS date", "span.start AS window_start", "span.end AS window_end")
+        with Scratch(store.spark) as scratch, store.staging() as draft:
+            if batch_id == 0:
+                draft.write(*(replacement(t, no_rows(store.spark, t.schema)) for t in (FILE_ARRIVALS, ARRIVAL_WINDOWS)))
+            counts = scratch.materialize(per_file.selectExpr("* EXCEPT (span)", *window, f"{batch_id}L AS batch_id"))
+            dates = dates_of(counts)
+            draft.write(upserting(FILE_ARRIVALS, counts, dates))
+            totals = ("count(DISTINCT file_name) AS file_count", *sums(_LINE_COUNTS))
+            windows = aggregate(draft.read(FILE_ARRIVALS, dates), _WINDOW, *totals)
+            draft.write(replacing_dates(ARRIVAL_WINDOWS, windows, dates))
+
+    return start(for_both_feeds(verdicts), run, handle)
 
 
 def stream_restatement_alerts(

@@ -21,14 +21,14 @@ def run(spark, tmp_path, capsys):
     return printed
 
 
-def deliver_both_feeds(ad_server_folder, platform_folder):
+def deliver_both_feeds(folder):
     placements = ["2026-01-01,1,fizz,11,video,100,3,9", "2026-01-01,1,fizz,12,banner,50,4,9"]
-    deliver(ad_server_folder, "dcm.csv", DCM_HEADER, *placements)
-    deliver(platform_folder, "bidx.csv", DSP_HEADER, "2026-01-01,9,fizz_buy,140,6,2.5")
+    deliver(folder, "dcm.csv", DCM_HEADER, *placements)
+    deliver(folder, "bidx.csv", DSP_HEADER, "2026-01-01,9,fizz_buy,140,6,2.5")
 
 
 def test_from_delivered_files_to_a_dashboard_page(run, tmp_path):
-    deliver_both_feeds(tmp_path / "landing", tmp_path / "landing")
+    deliver_both_feeds(tmp_path / "landing")
     form = {"change_id": 1, "change_type": "add", "pattern": "fizz", "brand": "Fizz", "use_campaign": True}
     deliver(tmp_path, "changes.json", json.dumps({**form, "changed_at": at(1).isoformat()}))
 
@@ -43,6 +43,20 @@ def test_from_delivered_files_to_a_dashboard_page(run, tmp_path):
     assert [json.loads(path.read_text())["brand"] for path in tmp_path.glob("json/*.json")] == ["Fizz"]
 
 
+def test_a_load_tells_its_counts_and_its_rows_can_be_queried_by_their_ids(run, tmp_path):
+    deliver_both_feeds(tmp_path / "landing")
+    deliver(tmp_path / "landing", "zap.csv", DSP_HEADER, "total,9,fizz_buy,140,6,2.5")
+    assert run("load", "all", landing="landing") == [{"loaded": 2, "rejected": 1}]
+    ids = {(row["feed"], row["id"]) for row in run("query", "classify_first_match")}
+    assert len(ids) == 3 and all(row_id > 0 for _, row_id in ids)
+
+    assert run("update", landing="landing") == [{"loaded": 2, "rejected": 1}]
+    assert {(row["feed"], row["id"]) for row in run("query", "classify_first_match")} == ids
+    assert len(run("query", "control_totals", "--limit", "2")) == 2
+    with pytest.raises(SystemExit, match="every file was rejected"):
+        run("load", "dsp", "--provider", "zap", landing="landing")
+
+
 def test_checking_rule_changes_applies_none(run, tmp_path):
     form = {"change_id": 1, "change_type": "add", "pattern": "^[[:digit:]]+", "changed_at": at(1).isoformat()}
     deliver(tmp_path, "changes.json", json.dumps(form))
@@ -51,7 +65,7 @@ def test_checking_rule_changes_applies_none(run, tmp_path):
 
 
 def test_watching_a_folder_and_then_loading_by_pattern(run, tmp_path):
-    deliver_both_feeds(tmp_path / "landing" / "dcm", tmp_path / "landing" / "dsp")
+    deliver_both_feeds(tmp_path / "landing")
     run("watch", landing="landing", checkpoint="checkpoint")
     deliver(tmp_path / "backfill", "export 7.csv", DSP_HEADER, "2026-01-01,9,fizz_buy,140,6,4.0")
     run("load", "dsp", "--pattern", r"^export \d", landing="backfill")

@@ -8,8 +8,9 @@ import pytest
 
 from spendloom.audits.deliveries import csv_layouts
 from spendloom.model import CSV_UPLOADS, DCM, DSP
-from spendloom.operators.selection import all_files, names_containing
+from spendloom.operators.selection import all_files, arrived_after, names_containing
 from spendloom.queries.deliveries import check_csv_layouts
+from spendloom.sources import odd_files
 from spendloom.sources.exports import Export
 from spendloom.sources.landing import LandingFolder
 from spendloom.sources.local_rows import local_rows
@@ -72,16 +73,20 @@ def messy_files() -> dict[str, str]:
     return files
 
 
-def test_scan_agrees_with_a_whole_file_parser_however_files_are_split(spark, tmp_path, configure, messy_files):
-    folder = tmp_path / "land [ing] é"
+@pytest.mark.parametrize("prefix", ["", "_hidden/"])
+def test_scan_agrees_with_a_whole_file_parser_however_files_are_split(
+    spark, tmp_path, configure, monkeypatch, messy_files, prefix
+):
+    folder, messy_files = tmp_path / "land [ing] é", {prefix + name: text for name, text in messy_files.items()}
     for name, content in messy_files.items():
         deliver(folder, name, content)
     configure({"spark.sql.files.maxPartitionBytes": "150", "spark.sql.files.maxPartitionNum": "8"})
+    monkeypatch.setattr(odd_files, "BLOCK_BYTES", 37)
     scan = LandingFolder(spark, str(folder)).scan(DSP, all_files, Scratch(spark))
 
     assert_rows(scan.lines.drop("arrived_at"), expected_lines(messy_files, DSP))
     headers = {name: records_of(content)[0] for name, content in messy_files.items()}
-    lacking = [(name,) for name, header in headers.items() if header and not set(DSP.cells) <= set(header)]
+    lacking = [(name,) for name, header in headers.items() if not set(DSP.cells) <= set(header)]
     assert_rows(scan.unreadable.select("file_name"), lacking)
 
 
@@ -95,21 +100,26 @@ def test_control_characters_and_very_wide_records_survive(spark, tmp_path):
     assert_rows(scan.lines.drop("arrived_at"), expected_lines(files, DSP))
 
 
-def test_a_line_arrives_with_its_file_unless_it_is_stamped(spark, tmp_path):
+@pytest.mark.parametrize("column, arrival", [(None, at(1)), ("arrived_at", at(9, 5))])
+def test_a_sender_s_arrival_time_counts_only_on_request(spark, tmp_path, column, arrival):
     deliver(tmp_path, "p.plain.csv", DSP_HEADER, "d,1,c,2,3,4", arrived_at=at(3))
     deliver(tmp_path, "p.stamped.csv", f"arrived_at,{DSP_HEADER}", "2026-02-09T05:00:00Z,d,1,c,2,3,4")
-    deliver(tmp_path, "other.csv", DSP_HEADER, "d,1,c,2,3,4")
-    scan = LandingFolder(spark, str(tmp_path)).scan(DSP, names_containing("p."), Scratch(spark))
-    assert_rows(scan.lines.select("file_name", "arrived_at"), [("p.plain.csv", at(3)), ("p.stamped.csv", at(9, 5))])
+    scan = LandingFolder(spark, str(tmp_path), arrival_column=column).scan(DSP, all_files, Scratch(spark))
+    assert_rows(scan.lines.select("file_name", "arrived_at"), [("p.plain.csv", at(3)), ("p.stamped.csv", arrival)])
 
 
 def test_files_of_another_name_or_age_are_never_opened(spark, tmp_path):
-    # Neither made-up archive is really compressed, so opening one would fail the scan.
-    deliver(tmp_path, "other.gz", "not compressed", arrived_at=at(5))
-    deliver(tmp_path, "p.old.gz", "not compressed", arrived_at=at(2))
-    deliver(tmp_path, "p.new.csv", DSP_HEADER, "d,1,c,2,3,4", arrived_at=at(3))
-    landing = LandingFolder(spark, str(tmp_path), modified_after=at(2))
-    assert_rows(landing.scan(DSP, names_containing("p."), Scratch(spark)).lines.select("file_name"), [("p.new.csv",)])
+    for name, arrival in {"other.csv": at(5), "p.old.csv": at(2), "p.new.csv": at(3)}.items():
+        deliver(tmp_path, name, DSP_HEADER, "d,1,c,2,3,4", arrived_at=arrival)
+    scan = LandingFolder(spark, str(tmp_path)).scan(DSP, arrived_after(at(2), names_containing("p.")), Scratch(spark))
+    assert [path.rpartition("/")[2] for path in scan.lines.inputFiles()] == ["p.new.csv"]
+    assert_rows(scan.lines.select("file_name"), [("p.new.csv",)])
+
+
+def test_inch_marks_do_not_open_a_quote_in_a_file_with_quoted_line_breaks(spark, tmp_path):
+    deliver(tmp_path, "tv.csv", DSP_HEADER, 'd,1,tv 32" a,2,3,4', 'd,1,"two\nlines",2,3,4', 'd,1,tv 40" b,2,3,4')
+    scan = LandingFolder(spark, str(tmp_path)).scan(DSP, all_files, Scratch(spark))
+    assert_rows(scan.lines.select("campaign", "cost"), [('tv 32" a', "4"), ("two\nlines", "4"), ('tv 40" b', "4")])
 
 
 def test_a_file_with_an_unclosed_quote_is_unreadable(spark, tmp_path):
@@ -120,21 +130,6 @@ def test_a_file_with_an_unclosed_quote_is_unreadable(spark, tmp_path):
     assert_rows(scan.unreadable, [("cut.csv", "unclosed quote", 2, at(1))])
 
 
-def test_hidden_files_are_read_only_on_request(spark, tmp_path):
-    files = {name: f'\ufeff{DSP_HEADER}\r\nd,1,"{name}\r\nb",2,3,4' for name in ("p", "_p", ".in/p", "_other")}
-    for name, content in files.items():
-        deliver(tmp_path, name, content)
-
-    def scanned(**options):
-        landing = LandingFolder(spark, str(tmp_path), **options)
-        return landing.scan(DSP, names_containing("p"), Scratch(spark)).lines.drop("arrived_at")
-
-    assert_rows(scanned(), expected_lines({"p": files["p"]}, DSP))
-    files["p 10:30"] = files.pop("_other")
-    deliver(tmp_path, "p 10:30", files["p 10:30"])
-    assert_rows(scanned(include_hidden=True), expected_lines(files, DSP))
-
-
 def test_listing_has_every_file_and_no_folder(spark, tmp_path):
     folder = tmp_path / "land [ing] é+%"
     files = {"a+b (1).CSV": "é", "empty.csv": "", "_hidden": "x", "deep/er/notes [2].txt": "abc", "x.csv.part": "ab"}

@@ -6,14 +6,15 @@ from spendloom.model import DCM, DSP, REPORT, Feed
 from spendloom.operators.rulebook import FIRST_MATCH
 from spendloom.operators.selection import all_files
 from spendloom.operators.upsert import stamp
-from spendloom.plans import ingest, maintenance, reporting
+from spendloom.plans import backfill, incremental, ingest, maintenance, reporting
 from spendloom.plans.derived_tables import loadable_table, quarantine_lines, quarantine_table
 from spendloom.plans.restate import restate_raw
 from spendloom.plans.strict_ingest import ingest_all_or_nothing
 from spendloom.sources.landing import LandingFolder
-from spendloom.sources.store import replacement
+from spendloom.sources.store import Store, replacement
 from tests.builders import DCM_HEADER, DSP_HEADER, at, day, deliver, facts, lines, rule, set_rules
 from tests.compare import assert_rows, rows_of
+from tests.odd_names import ODD_NAMES, UNREADABLE, deliver_under_odd_names
 
 OLD_LABELS = ("Old", "", "")
 
@@ -64,6 +65,89 @@ def test_loads_that_share_a_rewrite_act_as_if_run_in_turn(folder, landing, store
     )
 
 
+def test_no_name_loses_a_file_or_stops_the_others(folder, landing, store):
+    deliver_under_odd_names(folder)
+    assert ingest.ingest_ad_server(landing, store, at(1)) == (len(ODD_NAMES), len(UNREADABLE))
+    assert_rows(store.read(DCM.raw.as_stored).select("campaign", "file_name"), zip(ODD_NAMES, ODD_NAMES))
+    assert_rows(store.read(DCM.rejected).select("file_name", "reason"), UNREADABLE.items())
+
+
+def test_ids_are_unique_survive_restatements_and_depend_on_neither_order_nor_reruns(spark, folder, landing, tmp_path):
+    records = [f"2026-01-0{1 + number % 2},{number},fizz,1,1,1" for number in range(5_000)]
+
+    def ids_after(store, *delivered):
+        deliver(folder, "aim.csv", DSP_HEADER, *delivered)
+        ingest.ingest_provider(landing, store, at(1), "aim")
+        return [dict(rows_of(store.read(table), "campaign_id", "id")) for table in (DSP.raw, DSP.classified)]
+
+    once, twice = (Store(spark, str(tmp_path / name)) for name in ("once", "twice"))
+    first = ids_after(once, *records[:3_000])
+    assert ids_after(twice, *reversed(records[:3_000])) == first == ids_after(twice, *records[:3_000])
+    final = ids_after(once, *(record + "0" for record in records))
+    assert ids_after(twice, *reversed(records)) == final
+    for before, after in zip(first, final):
+        assert before.items() <= after.items() and len(set(after.values())) == 5_000
+        assert 0 < min(before.values()) and max(before.values()) < min(after[key] for key in after.keys() - before)
+
+
+def test_an_incremental_load_opens_only_new_and_replaced_files(folder, landing, store):
+    deliver(folder, "dcm.csv", DCM_HEADER, "2026-01-01,1,fizz,1,p,1,3,1", "2026-01-02,1,fizz,1,p,1,4,1")
+    deliver(folder, "bidx.b.csv", DSP_HEADER, "2026-01-01,7,fizz,1,1,10")
+    deliver(folder, "bidx.c.csv", DSP_HEADER, "total,7,fizz,1,1,10")
+    assert incremental.ingest_incremental(landing, store, at(2)) == ((2, 1), {day(1): 2, day(2): 1}, {})
+
+    # Same name, size and time: if this file were opened again, its 99 would show.
+    deliver(folder, "bidx.b.csv", DSP_HEADER, "2026-01-01,7,fizz,1,1,99")
+    deliver(folder, "bidx.a.csv", DSP_HEADER, "2026-01-01,7,fizz,1,1,55", arrived_at=at(3))
+    deliver(folder, "bidx.c.csv", DSP_HEADER, "2026-01-02,7,fizz,1,1,20", arrived_at=at(3))
+    assert incremental.ingest_incremental(landing, store, at(4)) == ((2, 0), {day(2): 1}, {})
+    assert incremental.ingest_incremental(landing, store, at(5)) == ((0, 0), {}, {})
+    assert_rows(store.read(REPORT).select("ad_clicks", "dsp_cost", "updated_at"), [(3, 10.0, at(2)), (4, 20.0, at(4))])
+    assert_rows(
+        store.read(DSP.manifest).where("file_name = 'bidx.c.csv'").select("version_no", "reasons"),
+        [(1, ["bad_date in date"]), (2, None)],
+    )
+
+
+def test_days_loaded_late_or_before_a_stop_are_still_reported(folder, landing, store, monkeypatch):
+    deliver(folder, "dcm_1.csv", DCM_HEADER, "2026-01-01,1,fizz,1,p,1,3,1")
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        broken.setattr(incremental, "report_written_days", lambda *arguments: 1 / 0)
+        incremental.ingest_incremental(landing, store, at(5))
+    incremental.ingest_incremental(landing, store, at(5))
+    assert_rows(store.read(REPORT).select("ad_clicks"), [(3,)])
+
+    deliver(folder, "dcm_2.csv", DCM_HEADER, "2026-01-01,1,fizz,1,p,1,9,1")
+    ingest.ingest_ad_server(landing, store, at(2))
+    assert reporting.refresh_report(store, at(6)) == [day(1)]
+    assert_rows(store.read(REPORT).select("ad_clicks"), [(9,)])
+
+
+def test_every_upload_gets_a_receipt(spark, folder, store):
+    store.write(replacement(DSP.raw, facts(spark, DSP, (day(1), 1, "known", 1.0, 1, 1.0))))
+    deliver(folder, "aim.1.csv", DSP_HEADER, "2026-01-01,1,known,1,1,2", "2026-01-01,2,shared,1,1,3")
+    deliver(folder, "aim.2.csv.gz", DSP_HEADER, *["2026-01-01,2,shared,1,1,4"] * 2)
+    deliver(folder, "aim.3.csv", DSP_HEADER, "2026-01-01,3,twice,1,1,1", "2026-01-01,3,twice,1,1,2")
+    deliver(folder, "aim.4.csv", DSP_HEADER, "2026-01-01,3,twice,1,1,1", "2026-01-01,3,twice,1,1,2", "total")
+    deliver(folder, "_aim dcm 10:30.csv", DCM_HEADER)
+    deliver(folder, "dcm.csv")
+    deliver(folder, "DCM.csv", DCM_HEADER)
+    assert backfill.backfill_uploads(str(folder), store, at(2)) == (3, 3, 1)
+    assert_rows(
+        store.read(backfill.RECEIPTS),
+        [
+            ("aim.1.csv", "dsp", "loaded", 0, 1, 1),
+            ("aim.2.csv.gz", "dsp", "loaded", 1, 0, 0),
+            ("aim.3.csv", "dsp", "conflicting_keys", 0, 0, 0),
+            ("aim.4.csv", "dsp", "invalid_lines", 0, 0, 0),
+            ("_aim dcm 10:30.csv", "dcm", "loaded", 0, 0, 0),
+            ("dcm.csv", "dcm", "missing_columns", 0, 0, 0),
+            ("DCM.csv", None, "unclaimed", 0, 0, 0),
+        ],
+    )
+    assert_rows(store.read(DSP.classified).select("campaign", "cost"), [("known", 2.0), ("shared", 4.0)])
+
+
 def test_a_strict_load_writes_nothing_if_a_file_is_bad(folder, landing, store):
     deliver(folder, "dcm_1.csv", DCM_HEADER, "2026-01-01,1,fizz,1,video,1,1,1")
     deliver(folder, "dcm_2.csv", DCM_HEADER, "2026-01-01,1,fizz,1,video,1,1,1", "2026-01-01,1,fizz,1,video,2,1,1")
@@ -98,8 +182,8 @@ def test_the_change_log_describes_what_was_written(spark, store):
         [("same", "confirmed", 1.0), ("other", "restated", 1.0), ("new", "inserted", None)],
     )
     assert_rows(
-        store.read(DSP.raw).select("id", "cost", "created_at", "updated_at"),
-        [(1, 1.0, at(1), at(2)), (2, 2.0, at(1), at(2)), (3, 1.0, at(1), at(1)), (None, 3.0, at(2), at(2))],
+        store.read(DSP.raw).selectExpr("IF(id > 3, 4, id)", "cost", "created_at", "updated_at"),
+        [(1, 1.0, at(1), at(2)), (2, 2.0, at(1), at(2)), (3, 1.0, at(1), at(1)), (4, 3.0, at(2), at(2))],
     )
 
 
@@ -133,7 +217,9 @@ def test_an_unpaired_report_row_outlives_late_platform_data_until_it_is_pruned(s
 
     assert_rows(report(), [(day(1), None, at(2), at(3)), (day(2), None, at(2), at(2)), (day(2), 5.0, at(3), at(3))])
     store.write(replacement(DSP.classified, stamp(late, at(4))))
+    untouched = store.read(REPORT, [day(1)]).inputFiles()
     assert reporting.refresh_report(store, at(5)) == [day(2)]
+    assert store.read(REPORT, [day(1)]).inputFiles() == untouched
     assert reporting.refresh_report(store, at(6)) == []
     assert_rows(report(), [(day(1), None, at(2), at(3)), (day(2), 5.0, at(3), at(5))])
 

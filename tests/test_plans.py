@@ -7,8 +7,10 @@ import re
 import pytest
 
 from spendloom.analytics.spend import allocate_cost
+from spendloom.model import DCM
 from spendloom.operators.labels import label_facts
 from spendloom.queries import analytics, deliveries, report, rules
+from spendloom.sources.exports import Export
 from tests.builders import rule, rulebook
 from tests.compare import plan_of
 
@@ -60,8 +62,15 @@ def test_typing_lines_generates_no_method_too_large_for_the_jit_compiler(spark,
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
 
 
-def test_date_bounds_reach_the_scan(spark, tiny_data):
-    assert "GreaterThanOrEqual(date,2026-01-10)" in plan_of(report.dashboard_view(spark, tiny_data))
+def test_date_bounds_reach_every_dashboard_scan_that_reads_text(spark, tiny_data):
+    scans = re.findall(r"Location: .*\n(.*\n)?ReadSchema: (.*)", plan_of(report.dashboard_view(spark, tiny_data)))
+    unbounded = {columns for filters, columns in scans if "GreaterThanOrEqual(date,2026-01-10)" not in filters}
+    assert len(scans) >= 3 and unbounded == {"struct<updated_at:timestamp>"}
+
+
+def test_labelling_leaves_one_scan_of_the_facts_after_that_for_their_names(spark, tiny_data):
+    labelled = label_facts(Export(spark, tiny_data).read(DCM.raw), rulebook(spark, rule(1, "a", brand="A")))
+    assert plan_of(labelled).count("dcm_raw.parquet") == 1
 
 
 def test_heavy_campaigns_read_one_column(spark, tiny_data):

@@ -58,6 +58,22 @@ def test_slicing_a_crowded_group_changes_nothing(spark):
     assert_rows(report_rows(dcm, dsp, campaigns_per_slice=1), whole)
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+@pytest.mark.parametrize("ad_campaigns, platform_campaigns", [(1_000, 1_000), (20_000, 50), (50, 20_000)])
+def test_no_task_makes_over_a_quarter_of_a_crowded_group(
+    spark, configure, ad_campaigns, platform_campaigns, broadcast_limit
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    shared = ["DATE '2026-01-01' AS date", *(f"'x' AS {name}" for name in ("brand", "sub_brand", "dsp", "campaign"))]
+    dcm, dsp = (
+        spark.range(count).selectExpr(*shared, *(f"id AS {name}" for name in ("campaign_id", *feed.metrics)))
+        for feed, count in ((DCM, ad_campaigns), (DSP, platform_campaigns))
+    )
+    tasks = report_rows(dcm, dsp).selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    rows_per_task = [count for _, count in tasks.collect()]
+    assert sum(rows_per_task) == ad_campaigns * platform_campaigns >= 4 * max(rows_per_task)
+
+
 def test_plain_totals_and_zeros_for_no_counterpart(sides):
     assert_rows(
         report_rows(*sides, fanout=False, unmatched="zero").select(FIGURES),

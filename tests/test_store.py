@@ -9,12 +9,13 @@ import pytest
 from spendloom.model import DSP, RULES, STORED_TABLES
 from spendloom.operators.constraints import ConstraintError, check_constraints
 from spendloom.operators.upsert import stamp
-from spendloom.plans.maintenance import import_tables
+from spendloom.plans.maintenance import IMPORT_FINDINGS, import_tables
 from spendloom.plans.writes import replacing_dates, upserting
-from spendloom.sources.local_rows import no_rows
+from spendloom.sources import store as store_module
+from spendloom.sources.exports import Export
+from spendloom.sources.local_rows import local_rows, no_rows
 from spendloom.sources.scratch import Scratch
-from spendloom.sources.store import Store, replacement
-from spendloom.sources.store_index import ConcurrentWriteError
+from spendloom.sources.store import Append, replacement
 from tests.builders import at, day, facts, rule, set_rules
 from tests.compare import assert_rows
 
@@ -50,14 +51,36 @@ def test_a_write_leaves_other_days_and_earlier_readers_alone(spark, store):
     superseded = [Path(folder.removeprefix("file:")) for folder in store.superseded_folders(grace=timedelta(0))]
     (write_without_rows,) = [folder for folder in superseded if not any(folder.rglob("*.parquet"))]
     superseded.remove(write_without_rows)
-    assert [folder.name for folder in superseded] == ["period=2026-01-02", "period=2026-01-03"]
+    assert [folder.name for folder in superseded] == ["day=2026-01-02", "day=2026-01-03"]
 
 
-def test_a_monthly_store_keeps_its_grain_and_the_other_days_of_a_month(spark, tmp_path):
-    Store(spark, str(tmp_path), "month").write(replacement(DSP.raw, spend(spark, (1, 1.0), (2, 2.0))))
-    reopened = Store(spark, str(tmp_path))
-    reopened.write(replacing_dates(DSP.raw, spend(spark, (2, 20.0)), [day(2)]))
-    assert_rows(costs(reopened.read(DSP.raw)), [(1, 1.0), (2, 20.0)])
+def test_a_table_has_one_pointer_however_often_it_is_written(store):
+    for number in range(3):
+        set_rules(store, rule(number, "fizz"))
+    assert [path.name for path in Path(store.root.path.removeprefix("file:"), "_current").iterdir()] == [
+        "classifications.json"
+    ]
+
+
+def test_appending_rewrites_nothing_until_the_folders_are_many(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_APPENDED_FOLDERS", 2)
+    files = []
+    for number in range(3):
+        store.write(Append(RULES, local_rows(spark, RULES, [rule(number, "fizz")]).coalesce(1)))
+        files.append(set(store.read(RULES).inputFiles()))
+    assert files[0] < files[1] and len(files[2]) == 1
+    assert_rows(store.read(RULES).select("id"), [(0,), (1,), (2,)])
+
+
+def test_a_trial_on_a_store_leaves_the_store_alone(spark, store):
+    store.write(replacement(DSP.raw, spend(spark, (1, 1.0), (2, 2.0))))
+    live = Export(spark, store.root.path)
+    trial = live.trial_store()
+    trial.write(replacing_dates(DSP.raw, spend(spark, (2, 20.0)), [day(2)]))
+    assert_rows(costs(trial.read(DSP.raw)), [(1, 1.0), (2, 20.0)])
+    assert_rows(costs(live.read(DSP.raw)), [(1, 1.0), (2, 2.0)])
+    with pytest.raises(ValueError, match="needs an export"):
+        live.read(DSP.lines)
 
 
 def test_attached_data_stands_for_the_days_not_written_since(spark, store, tmp_path):
@@ -65,14 +88,14 @@ def test_attached_data_stands_for_the_days_not_written_since(spark, store, tmp_p
     store.attach({DSP.raw: str(tmp_path / "export")})
     store.write(replacing_dates(DSP.raw, spend(spark, (2, 20.0)), [day(2), day(3)]))
     assert_rows(costs(store.read(DSP.raw)), [(1, 1.0), (2, 20.0)])
-    assert [folder.name for folder in tmp_path.rglob("period=*")] == ["period=2026-01-02"]
+    assert [folder.name for folder in tmp_path.rglob("day=*")] == ["day=2026-01-02"]
     with pytest.raises(ValueError, match="already has contents"):
         store.attach({DSP.raw: str(tmp_path / "export")})
 
 
 def test_a_job_that_stops_midway_publishes_nothing(spark, store):
     store.write(replacement(DSP.raw, spend(spark, (1, 1.0))))
-    with pytest.raises(KeyboardInterrupt), store.atomically() as draft:
+    with pytest.raises(KeyboardInterrupt), store.staging() as draft:
         draft.write(replacement(DSP.raw, spend(spark, (1, 9.0))))
         assert_rows(costs(draft.read(DSP.raw)), [(1, 9.0)])
         assert_rows(costs(store.read(DSP.raw)), [(1, 1.0)])
@@ -86,15 +109,8 @@ def test_rows_outside_the_declared_dates_cannot_replace_a_stored_day(spark, stor
         store.write(upserting(DSP.raw, spend(spark, (1, 9.0)), [day(2)]))
 
 
-def test_the_slower_of_two_writers_to_one_table_fails(store):
-    with pytest.raises(ConcurrentWriteError), store.atomically() as slower:
-        set_rules(slower, rule(1, "slow"))
-        set_rules(store, rule(1, "fast"))
-    assert_rows(store.read(RULES).select("pattern"), [("fast",)])
-
-
 def test_writers_to_different_tables_both_succeed(spark, store):
-    with store.atomically() as slower:
+    with store.staging() as slower:
         set_rules(slower, rule(1, "slow"))
         store.write(replacement(DSP.raw, spend(spark, (1, 1.0))))
     assert store.table_names() == [RULES.name, DSP.raw.name]
@@ -127,13 +143,15 @@ def test_broken_constraints_are_counted_and_stop_an_import(spark, store):
         import_tables(store, {DSP.raw: rows})
     with pytest.raises(ConstraintError, match="needs the columns cost"):
         import_tables(store, {DSP.raw: rows.drop("cost")})
-    with pytest.raises(ConstraintError, match="max_length"):
-        import_tables(store, {DSP.raw: rows}, allow_repeated_keys=True)
     assert store.table_names() == []
 
-    with pytest.warns(UserWarning, match="unique"):
-        import_tables(store, {DSP.raw: rows.where("campaign_id = 7")}, allow_repeated_keys=True)
-    assert store.read(DSP.raw).count() == 3
+    rules = local_rows(spark, RULES, [rule(1, "twice"), rule(2, "twice")])
+    import_tables(store, {DSP.raw: rows, RULES: rules}, strict=False)
+    assert (store.read(DSP.raw).count(), store.read(RULES).count()) == (4, 2)
+    assert_rows(
+        store.read(IMPORT_FINDINGS).drop("column_names"),
+        [("dsp_raw", "required", 1), ("dsp_raw", "max_length", 1), ("dsp_raw", "unique", 2), (RULES.name, "unique", 1)],
+    )
 
 
 def test_scratch_space_lies_in_the_shared_folder_and_removes_only_itself(spark):
