@@ -155,14 +155,15 @@ def _load_feed(landing: Landing, store: Store, loads: Sequence[Load], rulebook:
     with Scratch(store.spark) as scratch:
         scan = _scan_once(landing, loads, scratch)
         sound, faults = check_scan(scan, feed, scratch, _DELIVERY)
-        rejected = aggregate(faults, feed.rejected.key, "max(line_count) AS line_count", "max(arrived_at) AS arrived_at")
+        latest = ("max(line_count) AS line_count", "max(arrived_at) AS arrived_at")
+        rejected = aggregate(faults, feed.rejected.key, *latest)
         if strict and (first := rejected.orderBy("file_name", "reason").first()):
             raise UnsoundDeliveryError(f"{first.file_name}: {first.reason}")
 
         def write_facts() -> None:
             run_times = f"array({listed(*(literal(load.run_time) for load in loads))})"
-            winners = last_delivered(sound, feed, ("last_load", *BY_NAME, "arrived_at"), "min(first_load) AS first_load")
-            stamped = winners.selectExpr(
+            order = ("last_load", *BY_NAME, "arrived_at")
+            stamped = last_delivered(sound, feed, order, "min(first_load) AS first_load").selectExpr(
                 "* EXCEPT (first_load, last_load)",
                 "int(NULL) AS version_no",
                 "true AS was_stored",

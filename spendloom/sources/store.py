@@ -167,8 +167,8 @@ class Store:
         return {name: Entry(**entry) for name, entry in switched.items()} | (self._staged or {}).get(pointer, {})
 
     def _entries(self, switched_by: datetime | None = None) -> dict[str, Entry]:
-        pointers = (self._pointer(file.removesuffix(".json")) for file in self._pointers.matching("*.json", switched_by))
-        return {name: entry for entries in pointers for name, entry in entries.items()}
+        pointers = (file.removesuffix(".json") for file in self._pointers.matching("*.json", switched_by))
+        return {name: entry for pointer in pointers for name, entry in self._pointer(pointer).items()}
 
     def _entry(self, table: Table) -> Entry:
         return self._pointer(table.pointer).get(table.name, Entry(table.as_stored.schema))
@@ -215,5 +215,6 @@ class Store:
             rows.write.parquet(self.root / folder)
             return {write_id: folder}
         # Rebalancing splits a large day over several tasks and gathers small ones into full files.
-        rows.selectExpr("*", "date AS day").hint("rebalance", "day").write.partitionBy("day").parquet(self.root / folder)
+        clustered = rows.selectExpr("*", "date AS day").hint("rebalance", "day")
+        clustered.write.partitionBy("day").parquet(self.root / folder)
         return {part.rpartition("=")[2]: part for part in self.root.matching(f"{folder}/day=*")}
