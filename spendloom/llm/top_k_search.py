@@ -23,6 +23,8 @@ from spendloom.llm.arrays import expand
 from spendloom.operators.relational import aggregate
 from spendloom.sources.scratch import Scratch
 
+MAX_SCORE = 9 * 10**18
+
 _QUERIES_AT_ONCE = 512
 _MAX_BLOCKS_AT_ONCE = 32
 _NO_SCORE = np.iinfo(np.int64).min
@@ -31,11 +33,11 @@ _NO_SCORE = np.iinfo(np.int64).min
 def quantise(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """Turn ``vec_id`` and ``embedding`` into ``vec_id`` and a ``vector`` of ``floor(scale * x)``.
 
-    Rows are left out whose id or embedding is null, which hold a null or non-finite component, or whose vector is
-    so long (``2 ** 31`` or more) that its scores might not fit 64 bits. A repeated id keeps its least vector.
+    Rows are left out whose id or embedding is null, or which hold a component that is null, not finite or too large
+    for 64 bits. A repeated id keeps its least vector.
     """
     scaled = embeddings.selectExpr("bigint(vec_id) AS vec_id", f"transform(embedding, x -> {scale} * double(x)) AS v")
-    usable = scaled.where("vec_id IS NOT NULL AND aggregate(v, 0D, (sum, x) -> sum + x * x) < pow(2, 62)")
+    usable = scaled.where("vec_id IS NOT NULL AND forall(v, x -> abs(x) < pow(2, 63))")
     return aggregate(usable, ["vec_id"], "min(transform(v, x -> floor(x))) AS vector")
 
 
@@ -45,8 +47,9 @@ def top_k_search(
     """Each query's ``k`` best candidates, or all if there are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both sides are as ``quantise`` gives them; other columns are ignored. The score is the inner product, for which
-    the shorter vector is filled up with zeros. Ties go to the smaller id, and a query never finds its own id. If
-    either side is empty, so is the result. A task holds about ``task_rows`` rows of each side.
+    the shorter vector is filled up with zeros; one too large for 64 bits stops at ``MAX_SCORE``. Ties go to the
+    smaller id, and a query never finds its own id. If either side is empty, so is the result. A task holds about
+    ``task_rows`` rows of each side.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -90,7 +93,8 @@ class BlockIndex:
     def bounds(self, queries: np.ndarray) -> np.ndarray:
         """Per query and block, a score that no vector in the block exceeds, with room for rounding."""
         reach = np.abs(queries) @ np.maximum(self.maxima, -self.minima).T
-        return np.maximum(queries, 0) @ self.maxima.T + np.minimum(queries, 0) @ self.minima.T + reach // 2**32
+        most = np.maximum(queries, 0) @ self.maxima.T + np.minimum(queries, 0) @ self.minima.T
+        return np.maximum(most + reach // 2**32, -MAX_SCORE)
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
         """The best scores per query, their places in ``ids``, and the number of blocks that had to be scored.
@@ -122,10 +126,18 @@ class BlockIndex:
         order = np.argsort(visits)
         for together in np.split(order, np.flatnonzero(np.diff(visits[order])) + 1):
             forward = self.forward[visits[together[0]]]
-            scores[together, : len(forward)] = queries[together // blocks.shape[1]] @ forward.T
+            scores[together, : len(forward)] = _products(queries[together // blocks.shape[1]], forward)
         return scores.reshape(len(queries), -1)
 
 
+def _products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Whole numbers wrap around when they overflow, so doubles tell where that has happened."""
+    if queries.dtype == float:
+        return queries @ vectors.T
+    rough = queries.astype(float) @ vectors.T
+    return np.where(np.abs(rough) < MAX_SCORE, queries @ vectors.T, np.where(rough > 0, MAX_SCORE, -MAX_SCORE))
+
+
 def _beats(scores: np.ndarray, places: np.ndarray, other_scores: np.ndarray, other_places: np.ndarray) -> np.ndarray:
     return (scores > other_scores) | ((scores == other_scores) & (places < other_places))
 
@@ -161,4 +173,5 @@ def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     lengths = pc.list_value_length(vectors).to_numpy()
     matrix = np.zeros((len(lengths), max(lengths.max(), 1)), np.int64)
     matrix[expand(lengths)] = pc.list_flatten(vectors).to_numpy()
-    return matrix.astype(float) if np.square(matrix).sum(axis=1).max() < 2**53 else matrix
+    doubles = matrix.astype(float)
+    return doubles if np.square(doubles).sum(axis=1).max() < 2**52 else matrix

@@ -5,7 +5,7 @@ import math
 import numpy as np
 
 from spendloom.llm import queries
-from spendloom.llm.top_k_search import BlockIndex, quantise, top_k_search
+from spendloom.llm.top_k_search import MAX_SCORE, BlockIndex, quantise, top_k_search
 from tests.compare import assert_matches_sql, assert_rows
 
 EMBEDDINGS = "vec_id bigint, embedding array<double>"
@@ -14,7 +14,8 @@ EMBEDDINGS = "vec_id bigint, embedding array<double>"
 def plain_search(vectors: dict[int, list[int]], k: int) -> list[tuple]:
     found = []
     for query, own in vectors.items():
-        scored = [(-sum(x * y for x, y in zip(own, other)), key) for key, other in vectors.items() if key != query]
+        products = {key: sum(x * y for x, y in zip(own, other)) for key, other in vectors.items() if key != query}
+        scored = [(-max(-MAX_SCORE, min(product, MAX_SCORE)), key) for key, product in products.items()]
         found += [(query, rank, key, -score) for rank, (score, key) in enumerate(sorted(scored)[:k], 1)]
     return found
 
@@ -41,6 +42,7 @@ def test_most_blocks_are_skipped_when_neighbouring_ids_are_alike():
 
 def test_odd_vectors_take_no_part_or_a_stated_one(spark):
     usable = [(1, [1.0, -0.001]), (2, [0.5]), (3, []), (4, [4e6 + 1 / 256, 4e6]), (5, [4e6 + 1 / 256, -3.0, 1.0])]
+    usable += [(11, [1e12, 1.0]), (12, [-1e12])]
     unusable = [(6, None), (7, [1.0, None]), (8, [math.nan]), (9, [-math.inf]), (10, [1e30]), (None, [1.0])]
     rows = spark.createDataFrame([*usable, *unusable, (2, [0.5]), (2, [0.9])], EMBEDDINGS)
     vectors = quantise(rows.selectExpr("*", "0 AS v", "0 AS vector")).selectExpr("*", "0 AS score", "0 AS shard")
