@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.llm.batches import map_texts, text_of
-from spendloom.llm.pii.rules import Span, base_spans, in_order, is_plausible
+from spendloom.llm.pii.rules import Span, base_spans, in_order, plausible_parts
 from spendloom.llm.pii.tagger import Tagger
 
 _SPANS_TYPE = "array<struct<kind string, start int, end int, learnt boolean>>"
@@ -53,7 +53,8 @@ def _spans(texts: pa.Array, tagger: Tagger) -> list[tuple[list[Span], set[Span]]
         covered = bytearray(len(text))
         for _, start, end in base:
             covered[start:end] = b"\x01" * (end - start)
-        found.append((base, {s for s in tagged if not all(covered[s.start : s.end]) and is_plausible(text, s)}))
+        learnt = (part for span in tagged for part in plausible_parts(text, span))
+        found.append((base, {span for span in learnt if not all(covered[span.start : span.end])}))
     return found
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import string
+from itertools import accumulate
 from random import Random
 
 from pyspark.sql import DataFrame
@@ -47,8 +48,8 @@ def bootstrap_examples(
 ) -> list[Example]:
     """Examples in the corpus's own language, from a short passage of each of at most ``max_passages`` documents.
 
-    The passages are labelled by the base patterns. In ``n_planted`` more examples, a made-up identifier or a decoy
-    stands between words of the passages, which teaches the tagger the spellings that the patterns lack.
+    The passages are labelled by the base patterns. In ``n_planted`` more examples, one or two made-up identifiers
+    or decoys stand between words of the passages, to teach the tagger the spellings that the patterns lack.
     """
     ticket = F.xxhash64("doc_id", "text", F.lit(seed))
     start = 1 + F.pmod(ticket, F.greatest(F.length(text_of()) - _PASSAGE_CHARS, F.lit(1)))
@@ -73,16 +74,18 @@ def made_up(pattern: str, random: Random) -> str:
 
 
 def _planted(words: list[str], random: Random) -> Example:
-    kind = random.choice((*KINDS, None, None))
-    item = made_up(random.choice(FORMATS[kind] if kind else DECOYS), random)
-    item = item.capitalize() if random.random() < 0.15 else item
+    kinds = random.choices((*KINDS, None, None), k=1 + (random.random() < 0.25))
+    items = [made_up(random.choice(FORMATS[kind] if kind else DECOYS), random) for kind in kinds]
+    planted = " ".join(item.capitalize() if random.random() < 0.15 else item for item in items)
     first = random.randrange(len(words) + 1)
     context = words[first : first + 16]
     if len(context) < 16 or random.random() < 0.2:
         context = [made_up(random.choice(("W", "W", "W", "W,", "W.", "at")), random) for _ in range(16)]
     opening, closing = random.choice(((" ", " "),) * 6 + ((" ", ". "), (": ", ", "), (" (", ") "), (" <", "> ")))
     closing = random.choice((closing,) * 8 + ("\n", f"{random.choice('!#*$&;') * random.randint(1, 3)} "))
-    room = max(EXAMPLE_CHARS - 2 - len(item), 0)
+    room = max(EXAMPLE_CHARS - 2 - len(planted), 0)
     before = (" ".join(context[:8]) + opening)[::-1][: random.randint(0, room)][::-1]
     after = (closing + " ".join(context[8:]))[: room - len(before)]
-    return before + item + after, [Span(kind, len(before), len(before) + len(item))] if kind else []
+    starts = accumulate((len(item) + 1 for item in items), initial=len(before))
+    spans = [Span(kind, start, start + len(item)) for kind, item, start in zip(kinds, items, starts) if kind]
+    return before + planted + after, spans

@@ -11,6 +11,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# The most of its memory that a cell can keep per step. Memory that fades cannot drift, so the network behaves in a
+# long window as it did on short examples, and a window's margin holds nearly all context that matters.
+_MAX_KEEP = 0.93
+
 
 @dataclass(frozen=True)
 class BiLstm:
@@ -88,6 +92,7 @@ class BiLstm:
         logistic += 1
         logistic *= 0.5
         memory *= gates[:, size : 2 * size]
+        memory *= _MAX_KEEP
         memory += np.multiply(gates[:, :size], gates[:, 3 * size :], out=hidden)
         np.tanh(memory, out=hidden)
         hidden *= gates[:, 2 * size : 3 * size]
@@ -96,11 +101,11 @@ class BiLstm:
         """The gradient of each step's gates before their activation."""
         write, keep, show, candidate = np.split(gates, 4, axis=2)
         shown = np.tanh(memory[1:])
-        into_memory = show * (1 - shown * shown)
+        into_memory, kept = show * (1 - shown * shown), _MAX_KEEP * keep
         of_gates = np.stack(
             [
                 2 * write * (1 - write) * candidate,
-                2 * keep * (1 - keep) * memory[:-1],
+                2 * keep * (1 - keep) * _MAX_KEEP * memory[:-1],
                 2 * show * (1 - show) * shown,
                 write * (1 - candidate * candidate),
             ],
@@ -114,5 +119,5 @@ class BiLstm:
             of_gates[time, :, :2] *= total_memory[:, None]
             of_gates[time, :, 2] *= total_hidden
             of_gates[time, :, 3] *= total_memory
-            later_hidden, later_memory = recurrent @ of_gates[time].reshape(gates.shape[1:]), total_memory * keep[time]
+            later_hidden, later_memory = recurrent @ of_gates[time].reshape(gates.shape[1:]), total_memory * kept[time]
         return of_gates.reshape(gates.shape)

@@ -20,6 +20,7 @@ _NUMBER_PATTERNS = {
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
 
+_WORD = re.compile(r"\S+")
 _DOT = r"(?:\.| ?[\[(]dot[\])] ?)"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _SHAPES = {
@@ -57,7 +58,15 @@ def base_spans(text: str) -> list[Span]:
 def card_shaped_spans(text: str) -> list[Span]:
     """Numbers that look like card numbers, whatever their check digit."""
     found = (Span("card", *match.span()) for match in _NUMBER_PATTERNS["card"].finditer(text))
-    return [span for span in found if is_plausible(text, span)]
+    return [part for span in found for part in plausible_parts(text, span)]
+
+
+def plausible_parts(text: str, span: Span) -> list[Span]:
+    """The span if it is plausible, or else those of its words that are, as when two numbers were taken for one."""
+    if is_plausible(text, span):
+        return [span]
+    words = (Span(span.kind, *word.span()) for word in _WORD.finditer(text, span.start, span.end))
+    return [word for word in words if is_plausible(text, word)]
 
 
 def is_plausible(text: str, span: Span) -> bool:
