@@ -8,6 +8,7 @@ step takes the maximum over the pieces that end there and stores its backpointer
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 
@@ -17,6 +18,7 @@ from spendloom.llm.pieces.vocabulary import UNKNOWN, Vocabulary
 
 _NO_PIECE = -1
 _UNKNOWN_PENALTY = 10
+_LEAST_WORDS_IN_STEP = 8
 
 
 @dataclass(frozen=True)
@@ -90,6 +92,10 @@ class Segmenter:
         """Per character: the last piece of the best path that ends there, and where the piece before it ends."""
         best, pieces, backpointers = (np.zeros(len(lattice), kind) for kind in (np.float64, np.int32, np.int64))
         for step, ends in enumerate(longest_first(starts, lengths)):
+            if len(ends) < _LEAST_WORDS_IN_STEP and step > 4 * lattice.shape[1]:
+                parts, places = expand(np.maximum(lengths - step, 0))
+                self._finish_singly(lattice, starts[parts] + step + places, (best, pieces, backpointers))
+                break
             options = lattice[ends, : step + 1]
             words, extents = np.nonzero(options != _NO_PIECE)
             offered, before, follows = options[words, extents], ends[words] - extents - 1, extents < step
@@ -102,5 +108,17 @@ class Segmenter:
             best[ends], pieces[ends], backpointers[ends] = paths[winners], options[winners], ends - winners[1] - 1
         return pieces, backpointers
 
+    def _finish_singly(self, lattice: np.ndarray, ends: np.ndarray, paths: tuple[np.ndarray, ...]) -> None:
+        """The same steps for the rest of a few very long words, where arrays would cost more than they save."""
+        best, pieces, backpointers = paths
+        transition = cache(lambda left, right: np.sum(self._transitions(np.array([left]), np.array([right]))))
+        for end in ends.tolist():
+            best[end], size, pieces[end] = max(
+                (self.scores[piece] + best[end - size] + transition(pieces[end - size], piece), size, piece)
+                for size, piece in enumerate(lattice[end].tolist(), 1)
+                if piece != _NO_PIECE
+            )
+            backpointers[end] = end - size
+
     def _transitions(self, left: np.ndarray, right: np.ndarray) -> np.ndarray | float:
         return np.where(self.merges.stay_apart(left, right), 0, -np.inf) if self.merges else 0.0

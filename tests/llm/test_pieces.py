@@ -48,6 +48,11 @@ def test_any_jumble_of_pieces_and_spaces_gives_the_library_s_ids(vocabulary, lib
     assert PieceEncoder.of(vocabulary)(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
+def test_words_of_any_length_give_the_library_s_ids(vocabulary, library):
+    texts = ["a" * 100_001, " " * 5_003 + "x", "".join(Random(0).choices("acgt", k=20_000)), "short words"]
+    assert PieceEncoder.of(vocabulary)(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
 def test_any_ids_decode_as_in_the_library(vocabulary, library):
     random = Random(0)
     lists = [random.choices(range(size), k=random.randrange(8)) for size in (300, 32_000) for _ in range(2_000)]
