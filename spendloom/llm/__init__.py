@@ -1,7 +1,8 @@
 """Preparing text for training language models: filtering, deduplication, redaction, mixing and tokenizing.
 
 Operators take *documents*, a DataFrame with ``doc_id`` and ``text``. Those that add columns keep all others, and
-replace any that has the name of one of theirs. A *word* is a run of characters other than ASCII white space.
+replace any that has the name of one of theirs. A text of any length is processed whole, so a task needs memory in
+proportion to the longest. A *word* is a run of characters other than ASCII white space.
 """
 
 import sys

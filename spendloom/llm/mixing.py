@@ -35,7 +35,8 @@ def plan_mix(docs: DataFrame, weights: Weights, scale: float = 1.0, max_copies:
     Each row gives ``doc_id``, ``source``, ``size`` (its words), ``source_size``, ``target``, ``copies``, ``taken``
     (copies times size) and the ``key`` that ``apply_mix`` needs. The result depends on the rows and ``seed`` alone.
     Null is a source like any other. Null and empty texts have size 0 and get their source's whole copies only. Rows
-    equal in id, text and source are rounded together. An empty table gives an empty plan.
+    equal in id, text and source are rounded together, null ids included. However long a text is, it is taken whole
+    or not at all. Other columns are ignored, and an empty table gives an empty plan.
     """
     steps = Steps(docs.sparkSession)
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint")
@@ -57,7 +58,7 @@ def plan_mix(docs: DataFrame, weights: Weights, scale: float = 1.0, max_copies:
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each row of ``docs``, unchanged, as many times as ``plan`` says."""
+    """Each row of ``docs`` with all its columns, whatever their names, as many times as ``plan`` says."""
     key, copies = unused_name(docs, "key"), unused_name(docs, "copies")
     taken = plan.where("copies > 0").select("key", "copies").distinct().toDF(key, copies)
     counted = docs.join(lookup_side(Steps(docs.sparkSession).materialize(taken)), _key() == F.col(key))

@@ -28,7 +28,9 @@ def extract_main_text(pages: DataFrame, group_pages: int = 32) -> DataFrame:
     """Turn ``page_id``, ``url`` and ``html`` into ``page_id``, ``url`` and ``text``, one row for each row.
 
     The text is the article's blocks in page order, one per line, with character references decoded and white space
-    collapsed. It is empty for null or empty HTML. Other columns are ignored, and an empty table gives an empty one.
+    collapsed. It is empty for null or empty HTML, and never cut short. Ids may be null, other columns are ignored,
+    and an empty table gives an empty one.
+
     Copies and repeated rows count once towards what is constant. A page without a host, like the only page of a
     host, is judged by its own markup. At most three times ``group_pages`` pages are in memory together.
     """

@@ -33,7 +33,8 @@ def encode_pieces(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Null and empty texts have no ids and count as restored. A text is not restored if the model's normalisation
     changes it, if it holds the word mark U+2581, or if it has unknown characters and the model no byte pieces.
-    Rows are independent, so ids, repeats and the size of the table play no part.
+    Long texts are encoded whole. Rows are independent, so repeated ones get the same ids and an empty table stays
+    empty. Columns with the two names are replaced.
     """
     encoder, decoder = PieceEncoder.of(vocabulary), PieceDecoder.of(vocabulary)
 

@@ -90,7 +90,7 @@ class QualityClassifier:
     def score(self) -> Column:
         """The probability of label 1, which depends on the row's text and metadata alone.
 
-        A null text is scored as an empty one, and null is a metadata value like any other.
+        A null text is scored as an empty one, a long one whole, and null is a metadata value like any other.
         """
         machine = self.machine
 
@@ -100,7 +100,7 @@ class QualityClassifier:
         return map_texts(probabilities, "double", text_of(), _metadata_buckets(self.metadata))
 
     def keep(self, docs: DataFrame, min_score: float) -> DataFrame:
-        """The rows that score ``min_score`` or more, unchanged, repeated ones included."""
+        """The rows that score ``min_score`` or more, with all their columns and repeats; of no rows, none."""
         return docs.where(self.score >= min_score)
 
 

@@ -114,7 +114,8 @@ def judge_documents(docs: DataFrame, rules: Sequence[Rule] = RULES, min_probabil
     """Each row's ``doc_id``, statistics and verdict under a model fitted to ``docs``, from one pass over the texts.
 
     Null and empty texts have no words and fail. Repeated rows each count and each get a row, and a null id stays.
-    A probability equal to ``min_probability`` is enough. An empty table gives an empty result.
+    Long texts are counted whole, and a probability equal to ``min_probability`` is enough. Other columns are
+    ignored, and an empty table gives an empty result.
     """
     counted = with_text_statistics(docs.select("doc_id", "text")).drop("text")
     statistics = Scratch(docs.sparkSession).materialize(counted)

@@ -53,6 +53,7 @@ class TokenCounter:
         return hashlib.sha256(f"{library.__name__} {library.__version__}\n".encode() + self.vocabulary).hexdigest()
 
     def __reduce__(self) -> tuple:
+        """Travel to a task without the loaded encoder."""
         return type(self), (self.vocabulary, self.is_sentencepiece)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
@@ -116,8 +117,8 @@ def count_tokens(docs: DataFrame, counter: TokenCounter, cache_folder: str) -> D
     """Each row's ``doc_id``, ``n_bytes``, ``n_tokens`` and ``was_cached``. New counts are added to the cache.
 
     Content is normalised only in ways that a count cannot notice: null is the empty text, which has no tokens,
-    and broken UTF-8 is mended. Every row gets a row, whether its id is null or repeated, and other columns are
-    ignored. An empty table gives an empty result and leaves the cache as it is.
+    and broken UTF-8 is mended. A text of any length is counted whole. Every row gets a row, whether its id is null
+    or repeated, and other columns are ignored. An empty table gives an empty result and leaves the cache as it is.
     """
     steps, cache = Steps(docs.sparkSession), CountCache(docs.sparkSession, cache_folder, counter)
     texts = docs.select(document_key().alias("key"), text_of().alias("text"))
