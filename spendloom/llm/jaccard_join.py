@@ -9,6 +9,8 @@
 
 Every candidate pair is verified, in exactly one tile; there is no cap on a bucket. A group of ``m`` different near
 copies has links in proportion to ``m ** 2``, and counting them takes as many steps, but spread over many tiles.
+Deduplication needs no counts. It first unites such a group through tiles of neighbouring blocks, and then skips the
+pairs within it, which takes steps in proportion to ``m``.
 """
 
 from __future__ import annotations
@@ -25,7 +27,11 @@ from spendloom.llm.batches import map_texts, text_of
 from spendloom.llm.minhash import SKETCH_TYPE, Banding, jaccard_matrix, sketch
 from spendloom.llm.steps import Steps, document_key, lookup_side, unused_name
 from spendloom.operators.components import connected_components
-from spendloom.operators.relational import aggregate, join_null_safe
+from spendloom.operators.relational import aggregate, join_null_safe, shuffle_width
+
+# The blocks of a home ``h`` that a node can visit.
+_ALL_BLOCKS = "sequence(0L, h.n_blocks - 1)"
+_NEIGHBOURING_BLOCKS = "filter(sequence(place - 1, place + 1), i -> i >= 0 AND i < h.n_blocks)"
 
 
 @dataclass(frozen=True)
@@ -56,7 +62,8 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
     and empty texts have none and link to nothing. Repeated rows each get a row and are linked to each other. Other
     columns are ignored, and an empty table gives an empty result.
     """
-    return _classes(docs, similarity).selectExpr("key.doc_id", "first.doc_id AS class_id", "n_links")
+    classes = _classes(docs, similarity, count_links=True)
+    return classes.selectExpr("key.doc_id", "first.doc_id AS class_id", "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -65,15 +72,15 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Among rows with the same id and text, a hash of the other columns chooses.
     """
     key, place = unused_name(docs, "key"), unused_name(docs, "place")
-    firsts = _classes(docs, similarity).where("key = first").select(F.col("key").alias(key)).distinct()
-    stored = Steps(docs.sparkSession).materialize(firsts)
+    firsts = _classes(docs, similarity, count_links=False).where("key = first")
+    stored = Steps(docs.sparkSession).materialize(firsts.select(F.col("key").alias(key)).distinct())
     kept = docs.withColumn(key, document_key()).join(lookup_side(stored), key, "left_semi")
     among_repeats = Window.partitionBy(key).orderBy(F.xxhash64(F.to_json(F.struct(docs.drop("text")["*"]))))
     return kept.withColumn(place, F.row_number().over(among_repeats)).where(F.col(place) == 1).drop(key, place)
 
 
-def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's ``key``, the ``first`` key of its class, and ``n_links``."""
+def _classes(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """Each row's ``key``, the ``first`` key of its class, and ``n_links``, which may be short unless counted."""
     texts = docs.select(document_key().alias("key"), text_of().alias("text"))
     sketched = map_texts(partial(sketch, width=similarity.width, banding=similarity.banding), SKETCH_TYPE, texts.text)
     with Steps(docs.sparkSession) as steps:
@@ -87,8 +94,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
                 "any_value(bands) AS bands",
             )
         )
-        routes = steps.materialize(_routes(nodes, similarity, steps))
-        verified = steps.materialize(_verify(texts, routes, similarity))
+        verified = _verify_candidates(texts, nodes, similarity, count_links, steps)
         roots = connected_components(verified.select("node", "local_class"), steps)
         links = aggregate(verified, ["node"], "sum(n_links) AS n_links")
         linked = nodes.join(links, "node", "left").join(roots, "node", "left")
@@ -101,37 +107,67 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         return Steps(docs.sparkSession).materialize(result)
 
 
-def _routes(nodes: DataFrame, similarity: Similarity, steps: Steps) -> DataFrame:
-    """For each node with a candidate: its own ``block``, and the blocks that it ``visits``, its own included.
+def _verify_candidates(
+    texts: DataFrame, nodes: DataFrame, similarity: Similarity, count_links: bool, steps: Steps
+) -> DataFrame:
+    """Per tile and linked node: ``n_links`` and a node that names its ``local_class``.
 
-    A node's *home* is named after its largest bucket, and is cut into as many blocks as its size needs. The members
-    of a bucket have their homes in buckets at least as large, so a bucket sees few homes: never more than the
-    square root of the number of band hashes.
+    A node's *home* is named after its largest bucket. The members of a bucket have their homes in buckets at least
+    as large, so a bucket sees few homes: never more than the square root of the number of band hashes.
     """
     hashed = nodes.selectExpr("node", "explode(bands) AS band")
     buckets = aggregate(hashed, ["band"], "count(*) AS size", "max(xxhash64(node)) AS home").where("size > 1")
     members = steps.materialize(hashed.join(lookup_side(steps.materialize(buckets)), "band"))
-    largest = aggregate(members, ["node"], "max(struct(size, home)).home AS home")
-    housed = steps.materialize(largest.join(nodes.drop("bands"), "node"))
-    load = f"sum(greatest(n_grams, {similarity.block_grams // similarity.block_nodes}))"
-    homes = aggregate(housed, ["home"], f"ceil({load} / {similarity.block_grams}) AS n_blocks")
-    placed = steps.materialize(join_null_safe(housed, homes, ["home"]))
-    memberships = members.select("band", "node")
+    load = f"greatest(n_grams, {similarity.block_grams // similarity.block_nodes}) / {similarity.block_grams} AS load"
+    homes = aggregate(members, ["node"], "max(struct(size, home)).home AS home")
+    housed = steps.materialize(homes.join(nodes.selectExpr("node", "key", "copies", load, "false AS united"), "node"))
+
+    def verify(placed: DataFrame, blocks_visited: str) -> DataFrame:
+        routes = steps.materialize(_routes(members.select("band", "node"), placed, blocks_visited))
+        return steps.materialize(_verify(texts, routes, similarity))
+
+    placed = steps.materialize(_placed(housed))
+    crowds = placed.where("n_blocks > 3")
+    if count_links or crowds.isEmpty():
+        return verify(placed, _ALL_BLOCKS)
+    early = verify(crowds, _NEIGHBOURING_BLOCKS)
+    rehoused = _with_united_homes(housed, connected_components(early.select("node", "local_class"), steps))
+    return early.union(verify(steps.materialize(_placed(steps.materialize(rehoused))), _ALL_BLOCKS))
+
+
+def _placed(housed: DataFrame) -> DataFrame:
+    """Cut each home into as many blocks as its load needs, and give each node the ``place`` of its own."""
+    sizes = aggregate(housed, ["home"], "ceil(sum(load)) AS n_blocks")
+    return join_null_safe(housed, sizes, ["home"]).selectExpr("*", "pmod(xxhash64(node, home), n_blocks) AS place")
+
+
+def _with_united_homes(housed: DataFrame, roots: DataFrame) -> DataFrame:
+    """Give each class that fills a block a home of its own, within which nothing is left to verify."""
+    rooted = housed.join(roots, "node")
+    large = aggregate(rooted, ["root"], "sum(load) AS total").where("total > 1")
+    united = join_null_safe(rooted.select("node", "root"), large, ["root"], "left_semi")
+    return housed.join(united, "node", "left").withColumns(
+        {"home": F.expr("IF(root IS NULL, home, xxhash64(root, 'united'))"), "united": F.expr("root IS NOT NULL")}
+    )
+
+
+def _routes(memberships: DataFrame, placed: DataFrame, blocks_visited: str) -> DataFrame:
+    """For each node: its own ``block``, and the blocks that it ``visits`` in the homes that its buckets see."""
     seen = aggregate(memberships.join(placed, "node"), ["band"], "collect_set(struct(home, n_blocks)) AS homes")
     reached = aggregate(
         join_null_safe(memberships, seen, ["band"]), ["node"], "array_distinct(flatten(collect_list(homes))) AS homes"
     )
+    unverified = "filter(homes, h -> NOT (united AND h.home = home))"
     return placed.join(reached, "node").selectExpr(
         "key",
         "node",
         "copies",
-        "xxhash64(home, pmod(xxhash64(node, home), n_blocks)) AS block",
-        "flatten(transform(homes, h -> transform(sequence(0L, h.n_blocks - 1), i -> xxhash64(h.home, i)))) AS visits",
+        "xxhash64(home, place) AS block",
+        f"flatten(transform({unverified}, h -> transform({blocks_visited}, i -> xxhash64(h.home, i)))) AS visits",
     )
 
 
 def _verify(texts: DataFrame, routes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per tile and linked node: ``n_links`` and a node that names its ``local_class``."""
     travellers = texts.join(lookup_side(routes), "key").dropDuplicates(["key"])
     visitors = travellers.withColumn("visit", F.explode("visits")).selectExpr(
         "least(block, visit) AS low", "greatest(block, visit) AS high", "block", "node", "copies", "text"
@@ -142,8 +178,7 @@ def _verify(texts: DataFrame, routes: DataFrame, similarity: Similarity) -> Data
         return _verify_tile(tile, threshold, width)
 
     # A tile costs more than its bytes suggest, so the number of tasks is fixed instead of left to adaptive execution.
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tiles = visitors.repartition(tasks, "low", "high").groupBy("low", "high")
+    tiles = visitors.repartition(shuffle_width(texts.sparkSession), "low", "high").groupBy("low", "high")
     return tiles.applyInArrow(verify, "node binary, n_links bigint, local_class binary")
 
 

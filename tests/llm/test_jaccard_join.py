@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from spendloom.llm import jaccard_join as join_module
 from spendloom.llm import queries
 from spendloom.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_join
 from spendloom.llm.minhash import Banding
@@ -57,6 +58,24 @@ def test_a_crowd_a_chain_and_the_threshold_itself_across_many_tiles(spark, confi
     assert_rows(jaccard_join(documents(spark, rows), Similarity(block_nodes=16)), plain_join(rows))
 
 
+def test_deduplicating_a_crowd_skips_most_of_its_pairs_and_loses_no_class(spark, monkeypatch):
+    base, verify, visits = prose(200, 1), join_module._verify, []
+
+    def counting(texts, routes, similarity):
+        visits.append(routes.selectExpr("sum(size(visits))").first()[0])
+        return verify(texts, routes, similarity)
+
+    monkeypatch.setattr(join_module, "_verify", counting)
+    crowd = [with_word_changed(base, place % 200, f"new{place}") for place in range(400)]
+    tail = words_of(prose(90, 2))
+    fringe = [" ".join([base, *tail[:45]]), " ".join([base, *tail]), f"{base} {prose(60, 3)}"]
+    rows = list(enumerate(crowd + fringe))
+    kept = drop_near_duplicates(documents(spark, rows), Similarity(block_nodes=4))
+    assert_rows(rows_of(kept, "doc_id"), [(0,), (402,)])
+    all_blocks_visiting_all = len(rows) * len(rows) / 4
+    assert len(visits) == 2 and sum(visits) < all_blocks_visiting_all / 3
+
+
 def test_odd_rows_are_joined_and_one_of_each_class_stays(odd_docs):
     assert_rows(jaccard_join(odd_docs), plain_join(ODD_ROWS))
     assert_rows(drop_near_duplicates(odd_docs), set(rows_of(odd_docs)))
