@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from spendloom.llm.batches import map_texts, text_of
 from spendloom.llm.minhash import SKETCH_TYPE, Banding, jaccard_matrix, sketch
-from spendloom.llm.steps import Steps, document_key, lookup_side, unused_name
+from spendloom.llm.steps import Steps, document_key, unused_name
 from spendloom.operators.components import connected_components
 from spendloom.operators.relational import aggregate, join_null_safe, shuffle_width
 
@@ -74,7 +74,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     key, place = unused_name(docs, "key"), unused_name(docs, "place")
     firsts = _classes(docs, similarity, count_links=False).where("key = first")
     stored = Steps(docs.sparkSession).materialize(firsts.select(F.col("key").alias(key)).distinct())
-    kept = docs.withColumn(key, document_key()).join(lookup_side(stored), key, "left_semi")
+    kept = docs.withColumn(key, document_key()).join(stored.hint("shuffle_hash"), key, "left_semi")
     among_repeats = Window.partitionBy(key).orderBy(F.xxhash64(F.to_json(F.struct(docs.drop("text")["*"]))))
     return kept.withColumn(place, F.row_number().over(among_repeats)).where(F.col(place) == 1).drop(key, place)
 
@@ -117,7 +117,7 @@ def _verify_candidates(
     """
     hashed = nodes.selectExpr("node", "explode(bands) AS band")
     buckets = aggregate(hashed, ["band"], "count(*) AS size", "max(xxhash64(node)) AS home").where("size > 1")
-    members = steps.materialize(hashed.join(lookup_side(steps.materialize(buckets)), "band"))
+    members = steps.materialize(hashed.join(steps.materialize(buckets).hint("shuffle_hash"), "band"))
     load = f"greatest(n_grams, {similarity.block_grams // similarity.block_nodes}) / {similarity.block_grams} AS load"
     homes = aggregate(members, ["node"], "max(struct(size, home)).home AS home")
     housed = steps.materialize(homes.join(nodes.selectExpr("node", "key", "copies", load, "false AS united"), "node"))
@@ -168,7 +168,7 @@ def _routes(memberships: DataFrame, placed: DataFrame, blocks_visited: str) -> D
 
 
 def _verify(texts: DataFrame, routes: DataFrame, similarity: Similarity) -> DataFrame:
-    travellers = texts.join(lookup_side(routes), "key").dropDuplicates(["key"])
+    travellers = texts.join(routes.hint("shuffle_hash"), "key").dropDuplicates(["key"])
     visitors = travellers.withColumn("visit", F.explode("visits")).selectExpr(
         "least(block, visit) AS low", "greatest(block, visit) AS high", "block", "node", "copies", "text"
     )
