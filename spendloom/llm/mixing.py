@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.llm.steps import Steps, document_key, lookup_side, unused_name
+from spendloom.llm.steps import Steps, document_key, unused_name
 from spendloom.llm.words import WORD_PATTERN
 from spendloom.operators.ordering import with_running_total
 from spendloom.operators.relational import aggregate, join_null_safe, stack
@@ -61,7 +61,7 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each row of ``docs`` with all its columns, whatever their names, as many times as ``plan`` says."""
     key, copies = unused_name(docs, "key"), unused_name(docs, "copies")
     taken = plan.where("copies > 0").select("key", "copies").distinct().toDF(key, copies)
-    counted = docs.join(lookup_side(Steps(docs.sparkSession).materialize(taken)), _key() == F.col(key))
+    counted = docs.join(Steps(docs.sparkSession).materialize(taken).hint("shuffle_hash"), _key() == F.col(key))
     return counted.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(key, copies)
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from spendloom.llm.anchors import FRAGMENTS_TYPE, MIN_WIDTH, fragments_of
 from spendloom.llm.arrays import bytes_of, expand, run_starts
 from spendloom.llm.batches import map_texts
-from spendloom.llm.steps import Steps, document_key, lookup_side, unused_name
+from spendloom.llm.steps import Steps, document_key, unused_name
 from spendloom.llm.suffix_arrays import equal_windows, shared_entries
 from spendloom.operators.relational import aggregate
 
@@ -50,7 +50,7 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 200, shard_byte
     texts = docs.select(document_key().alias("key"), data.alias("data")).where(F.length("data") >= min_bytes)
     digest, spans = unused_name(docs, "digest"), unused_name(docs, "spans")
     found = _repeated_spans(texts, min_bytes, shard_bytes).toDF(digest, spans)
-    marked = docs.withColumn(digest, _digest(data)).join(lookup_side(found), digest, "left")
+    marked = docs.withColumn(digest, _digest(data)).join(found.hint("shuffle_hash"), digest, "left")
     removed = F.coalesce(spans, F.array())
     return marked.withColumns({"kept": _bytes_outside(data, removed), "removed": removed}).drop(digest, spans)
 
@@ -84,11 +84,11 @@ def _suspect_fragments(texts: DataFrame, distinct: DataFrame, width: int, shard_
         cuts, ["anchor"], "sum(1 + int(recurs)) AS uses", f"2 * sum(n_windows + {width}) > {shard_bytes} AS scattered"
     )
     shared = steps.materialize(anchors.where("uses > 1").drop("uses"))
-    suspects = cuts.join(lookup_side(shared), "anchor")
+    suspects = cuts.join(shared.hint("shuffle_hash"), "anchor")
     per_text = aggregate(suspects, ["text_no"], "collect_list(struct(anchor, scattered, start, n_windows)) AS cuts")
     wanted = steps.materialize(per_text.join(distinct.select("text_no", "key", "digest", "copied"), "text_no"))
     cut_out = f"substring(data, c.start + 1, c.n_windows + {width - 1}) AS bytes"
-    fragments = texts.join(lookup_side(wanted), "key").selectExpr(
+    fragments = texts.join(wanted.hint("shuffle_hash"), "key").selectExpr(
         "digest", "copied", f"inline(transform(cuts, c -> struct(c.anchor, c.scattered, c.start, {cut_out})))"
     )
     return fragments.withColumn("fragment", _digest(F.col("bytes")))
