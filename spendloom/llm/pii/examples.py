@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from spendloom.llm.batches import text_of
 from spendloom.llm.pii.rules import KINDS, Span, base_spans, card_shaped_spans
 from spendloom.llm.pii.tagger import EXAMPLE_CHARS, Example
+from spendloom.llm.steps import hash_sample
 
 # Ways to write each kind, most of which the base patterns miss, and things that only look like personal data.
 # In a format, 9 is a digit, N a number up to 255, W a word, T a top-level domain and H a hexadecimal string.
@@ -39,7 +40,8 @@ _PASSAGE_CHARS = 160
 
 def annotated_examples(annotated: DataFrame, max_examples: int = 5_000) -> list[Example]:
     """At most ``max_examples`` rows of ``text`` and ``spans`` (kind, start, end), chosen by a hash of the text."""
-    rows = annotated.select(text_of().alias("text"), "spans").orderBy(F.xxhash64("text", "spans")).take(max_examples)
+    examples = annotated.select(text_of().alias("text"), "spans")
+    rows = hash_sample(examples, F.xxhash64("text", "spans"), max_examples).collect()
     return [(row.text, [Span(span.kind, span.start, span.end) for span in row.spans or ()]) for row in rows]
 
 
@@ -54,7 +56,7 @@ def bootstrap_examples(
     ticket = F.xxhash64("doc_id", "text", F.lit(seed))
     start = 1 + F.pmod(ticket, F.greatest(F.length(text_of()) - _PASSAGE_CHARS, F.lit(1)))
     drawn = docs.select(ticket.alias("ticket"), F.substring(text_of(), start, _PASSAGE_CHARS).alias("passage"))
-    passages = [row.passage for row in drawn.orderBy("ticket").take(max_passages)]
+    passages = [row.passage for row in hash_sample(drawn, drawn.ticket, max_passages).collect()]
     words = [word for passage in passages for word in passage.split(" ") if not re.search("[0-9@]", word)]
     random = Random(seed)
     found = [(passage, [*card_shaped_spans(passage), *base_spans(passage)]) for passage in passages]

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from spendloom.llm.arrays import expand, lists_of, offsets_of, structs_of
 from spendloom.llm.batches import map_texts, text_of
 from spendloom.llm.factorisation_machine import FactorisationMachine, SparseRows
+from spendloom.llm.steps import hash_sample
 from spendloom.llm.text_stats import text_statistics
 from spendloom.llm.words import Words
 
@@ -72,7 +73,7 @@ class QualityClassifier:
         """
         known = labels.where("label IS NOT NULL").groupBy("doc_id").agg(F.avg("label").alias("label"))
         present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
-        chosen = present.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(max_examples)
+        chosen = hash_sample(present, F.xxhash64("doc_id", F.lit(seed)), max_examples)
         inputs = docs.select("doc_id", text_of().alias("text"), _metadata_buckets(metadata).alias("buckets"))
         features = map_texts(_feature_lists, "features array<int>, values array<float>", inputs.text, inputs.buckets)
         examples = inputs.join(F.broadcast(chosen), "doc_id").select("doc_id", "label", features.alias("row"))

@@ -41,6 +41,16 @@ def lookup_side(narrow: DataFrame) -> DataFrame:
     return narrow if size <= limit else narrow.hint("shuffle_hash")
 
 
+def hash_sample(rows: DataFrame, ticket: Column, limit: int) -> DataFrame:
+    """The ``limit`` rows with the least ``ticket``, a 64-bit hash.
+
+    Rows with no real chance are filtered out first. Otherwise every task would send ``limit`` rows to be merged.
+    """
+    share = (2 * limit + 100) / max(rows.count(), 1)
+    contenders = rows.where(ticket < int((2 * share - 1) * 2**63)) if share < 1 else rows
+    return contenders.orderBy(ticket).limit(limit)
+
+
 def unused_name(rows: DataFrame, wanted: str) -> str:
     """A name for a working column that ``rows`` does not have."""
     taken = {name.lower() for name in rows.columns}
