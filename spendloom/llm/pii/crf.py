@@ -38,9 +38,15 @@ def loss_and_gradients(
 
 def best_gains(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """The most that each position can add to a path by being inside a span. Tags are the second axis."""
-    relative = transitions - transitions[OUTSIDE, OUTSIDE]
-    entering = np.maximum(relative[1:, 1:].max(axis=0), relative[OUTSIDE, 1:] + relative[1:, OUTSIDE].max())
-    return (scores + entering[:, None]).max(axis=1)
+    return (scores + _entering(transitions)).max(axis=1)
+
+
+def margin_gradient(scores: np.ndarray, transitions: np.ndarray, tags: np.ndarray) -> np.ndarray:
+    """The gradient of a logistic loss that pushes ``best_gains`` below zero wherever the true tag is ``OUTSIDE``.
+
+    The likelihood alone is content with high scores for tags that no path can reach, which leave all text contested.
+    """
+    return (tags[:, None] == OUTSIDE) * (0.5 + 0.5 * np.tanh(0.5 * (scores + _entering(transitions))))
 
 
 def contested(gains: np.ndarray) -> np.ndarray:
@@ -66,3 +72,9 @@ def viterbi(scores: np.ndarray, transitions: np.ndarray, starts: np.ndarray) ->
         chosen = (best[places] + transitions.T[following[: len(places)]]).argmax(axis=1)
         tags[places] = following[: len(places)] = chosen
     return tags
+
+
+def _entering(transitions: np.ndarray) -> np.ndarray:
+    """The most that moving into each tag can add. A move from ``OUTSIDE`` is charged for the way back as well."""
+    relative = transitions - transitions[OUTSIDE, OUTSIDE]
+    return np.maximum(relative[1:, 1:].max(axis=0), relative[OUTSIDE, 1:] + relative[1:, OUTSIDE].max())[:, None]

@@ -11,6 +11,7 @@ from spendloom.llm.batches import map_texts, text_of
 from spendloom.llm.pii.rules import Span, base_spans, in_order, plausible_parts
 from spendloom.llm.pii.tagger import Tagger
 
+_SLICE_BYTES = 2**21
 _SPANS_TYPE = "array<struct<kind string, start int, end int, learnt boolean>>"
 _ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "learnt": pa.bool_()}))
 
@@ -28,7 +29,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
         rows = [[(*span, span in added) for span in in_order([*base, *added])] for base, added in found]
         return pa.array(rows, _ARROW_SPANS)
 
-    return docs.withColumn("spans", map_texts(find, _SPANS_TYPE, text_of()))
+    return docs.withColumn("spans", map_texts(find, _SPANS_TYPE, text_of(), slice_bytes=_SLICE_BYTES))
 
 
 def redact(docs: DataFrame, tagger: Tagger) -> DataFrame:
@@ -41,7 +42,8 @@ def redact(docs: DataFrame, tagger: Tagger) -> DataFrame:
         found = zip(texts.to_pylist(), _spans(texts, tagger))
         return pa.array([_redacted(text, in_order([*base, *added])) for text, (base, added) in found], pa.string())
 
-    return docs.withColumn("text", F.when(F.col("text").isNotNull(), map_texts(replace, "string", text_of())))
+    redacted = map_texts(replace, "string", text_of(), slice_bytes=_SLICE_BYTES)
+    return docs.withColumn("text", F.when(F.col("text").isNotNull(), redacted))
 
 
 def _spans(texts: pa.Array, tagger: Tagger) -> list[tuple[list[Span], set[Span]]]:

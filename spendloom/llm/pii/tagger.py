@@ -14,7 +14,7 @@ import numpy as np
 
 from spendloom.llm.adam import minimise
 from spendloom.llm.arrays import expand, offsets_of, run_starts
-from spendloom.llm.pii.crf import OUTSIDE, best_gains, contested, loss_and_gradients, viterbi
+from spendloom.llm.pii.crf import OUTSIDE, best_gains, contested, loss_and_gradients, margin_gradient, viterbi
 from spendloom.llm.pii.lstm import BiLstm
 from spendloom.llm.pii.rules import KINDS, Span
 
@@ -26,6 +26,7 @@ EXAMPLE_CHARS = 80
 
 _WINDOWS_AT_ONCE = 768
 _BATCH_EXAMPLES = 32
+_MARGIN_WEIGHT = 0.1
 _BARRIER = -1e4
 
 # Characters that the network tells apart. Other letters are read as x or X, digits as 0, and all else as ~.
@@ -70,8 +71,9 @@ class Tagger:
             batch = random.integers(len(crops), size=_BATCH_EXAMPLES)
             state[..., random.random(_BATCH_EXAMPLES) < 0.15] = 0
             scores, backward = network.trace(symbols[:, batch], state)
-            _, of_scores, of_moves = loss_and_gradients(scores, np.where(_ALLOWED, learnt, -np.inf), tags[:, batch])
-            found = (*backward(of_scores), of_moves)
+            judged = (scores, np.where(_ALLOWED, learnt, -np.inf), tags[:, batch])
+            _, of_scores, of_moves = loss_and_gradients(*judged)
+            found = (*backward(of_scores + _MARGIN_WEIGHT * margin_gradient(*judged)), of_moves)
             norm = sum(float(np.square(part).sum()) for part in found) ** 0.5
             return [part / max(norm, 1.0) for part in found]
 
