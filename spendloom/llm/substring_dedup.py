@@ -69,10 +69,9 @@ def _repeated_spans(texts: DataFrame, width: int, shard_bytes: int) -> DataFrame
         fragments = steps.materialize(_suspect_fragments(texts, distinct, width, shard_bytes, steps))
         stretches = steps.materialize(_repeated_windows(fragments, width, shard_bytes, steps))
         covered = fragments.where("NOT copied").join(stretches, "fragment")
-        parts = aggregate(
-            covered, ["digest"], f"collect_set((start + first AS start, start + last + {width} AS end)) AS spans"
-        )
-        partly = parts.select("digest", _merged(F.sort_array("spans")))
+        span = f"(start + first AS start, start + last + {width} AS end)"
+        parts = aggregate(covered, ["digest"], f"sort_array(collect_set({span})) AS spans")
+        partly = parts.select("digest", _merged(parts.spans))
         wholly = distinct.where("copied").selectExpr("digest", "array((0 AS start, size AS end)) AS spans")
         return Steps(texts.sparkSession).materialize(wholly.union(partly))
 
