@@ -7,10 +7,11 @@
    candidate of its own. Two blocks meet in a *tile*, which verifies their pairs on the full n-gram sets.
 4. A tile returns a link count and a local class per node. Connected components join the local classes.
 
-Every candidate pair is verified, in exactly one tile; there is no cap on a bucket. A group of ``m`` different near
-copies has links in proportion to ``m ** 2``, and counting them takes as many steps, but spread over many tiles.
-Deduplication needs no counts. It first unites such a group through tiles of neighbouring blocks, and then skips the
-pairs within it, which takes steps in proportion to ``m``.
+There is no cap on a bucket, and no candidate pair goes undecided. But a *crowd* of different near copies, which fills
+many blocks, is first *united* in linear work, and the pairs within its united part then need no tile:
+
+- The join compares each member with the crowd's centre. Those close to it are provably all linked to each other.
+- Deduplication needs no counts, so it unites whatever the tiles of neighbouring blocks connect.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendloom.llm.batches import map_texts, text_of
-from spendloom.llm.minhash import SKETCH_TYPE, Banding, jaccard_matrix, sketch
+from spendloom.llm.minhash import SKETCH_TYPE, Banding, assured_similarities, jaccard_matrix, sketch
 from spendloom.llm.steps import Steps, document_key, unused_name
 from spendloom.operators.components import connected_components
 from spendloom.operators.relational import aggregate, join_null_safe, shuffle_width
@@ -33,6 +34,9 @@ from spendloom.operators.relational import aggregate, join_null_safe, shuffle_wi
 _ALL_BLOCKS = "sequence(0L, h.n_blocks - 1)"
 _NEIGHBOURING_BLOCKS = "filter(sequence(place - 1, place + 1), i -> i >= 0 AND i < h.n_blocks)"
 
+# The members whose majority defines a crowd's centre. A poor centre costs time, but cannot change the result.
+_WITNESSES = 9
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -121,18 +125,25 @@ def _verify_candidates(
     load = f"greatest(n_grams, {similarity.block_grams // similarity.block_nodes}) / {similarity.block_grams} AS load"
     homes = aggregate(members, ["node"], "max(struct(size, home)).home AS home")
     housed = steps.materialize(homes.join(nodes.selectExpr("node", "key", "copies", load, "false AS united"), "node"))
+    memberships = members.select("band", "node")
 
     def verify(placed: DataFrame, blocks_visited: str) -> DataFrame:
-        routes = steps.materialize(_routes(members.select("band", "node"), placed, blocks_visited))
+        routes = steps.materialize(_routes(memberships, placed, blocks_visited))
         return steps.materialize(_verify(texts, routes, similarity))
 
     placed = steps.materialize(_placed(housed))
     crowds = placed.where("n_blocks > 3")
-    if count_links or crowds.isEmpty():
+    if crowds.isEmpty():
         return verify(placed, _ALL_BLOCKS)
-    early = verify(crowds, _NEIGHBOURING_BLOCKS)
-    rehoused = _with_united_homes(housed, connected_components(early.select("node", "local_class"), steps))
-    return early.union(verify(steps.materialize(_placed(steps.materialize(rehoused))), _ALL_BLOCKS))
+    if count_links:
+        gathered = steps.materialize(housed.drop("home").join(_chief_homes(memberships, crowds), "node"))
+        early = _cliques(texts, steps.materialize(_placed(gathered)), similarity, steps)
+        united = early.selectExpr("node", "local_class AS root")
+    else:
+        early = verify(crowds, _NEIGHBOURING_BLOCKS)
+        united = _large_classes(housed, connected_components(early.select("node", "local_class"), steps))
+    rehoused = steps.materialize(_with_united_homes(housed, united))
+    return early.union(verify(steps.materialize(_placed(rehoused)), _ALL_BLOCKS))
 
 
 def _placed(housed: DataFrame) -> DataFrame:
@@ -141,11 +152,49 @@ def _placed(housed: DataFrame) -> DataFrame:
     return join_null_safe(housed, sizes, ["home"]).selectExpr("*", "pmod(xxhash64(node, home), n_blocks) AS place")
 
 
-def _with_united_homes(housed: DataFrame, roots: DataFrame) -> DataFrame:
-    """Give each class that fills a block a home of its own, within which nothing is left to verify."""
+def _chief_homes(memberships: DataFrame, crowds: DataFrame) -> DataFrame:
+    """One crowd has several homes. Each bucket names the largest that it sees, and a node follows most of its own."""
+    named = aggregate(memberships.join(crowds, "node"), ["band"], "max(struct(n_blocks, home)).home AS home")
+    votes = aggregate(join_null_safe(memberships, named, ["band"]), ["node", "home"], "count(*) AS votes")
+    return aggregate(votes, ["node"], "max(struct(votes, home)).home AS home")
+
+
+def _cliques(texts: DataFrame, crowds: DataFrame, similarity: Similarity, steps: Steps) -> DataFrame:
+    """The members close to each crowd's centre, with their ``n_links`` among themselves and a ``local_class``.
+
+    The witnesses visit every block of their crowd, so that all blocks arrive at the same centre.
+    """
+    seated = crowds.selectExpr("node", "home", f"pmod(xxhash64(node), {_WITNESSES}) AS seat")
+    witnesses = aggregate(seated, ["home", "seat"], "min(node) AS node").drop("home")
+    routes = crowds.join(witnesses, "node", "left").withColumn("is_witness", F.col("seat").isNotNull())
+    visitors = _with_texts(routes, texts).selectExpr(
+        "*", "explode(IF(is_witness, sequence(0L, n_blocks - 1), array(place))) AS visit"
+    )
+    threshold, width = similarity.threshold, similarity.width
+
+    def close_to_centre(block: pa.Table) -> pa.Table:
+        assured = assured_similarities(block["text"].combine_chunks(), block["is_witness"].to_numpy(), width)
+        return block.select(["node", "home", "copies"]).filter((assured >= threshold) & block["resides"].to_numpy())
+
+    blocks = visitors.selectExpr("home", "visit", "visit = place AS resides", "is_witness", "node", "copies", "text")
+    close = steps.materialize(
+        blocks.groupBy("home", "visit").applyInArrow(close_to_centre, "node binary, home bigint, copies bigint")
+    )
+    cliques = aggregate(close, ["home"], "sum(copies) AS total", "min(node) AS local_class")
+    return steps.materialize(
+        join_null_safe(close, cliques, ["home"]).selectExpr("node", "total - copies AS n_links", "local_class")
+    )
+
+
+def _large_classes(housed: DataFrame, roots: DataFrame) -> DataFrame:
+    """The ``node`` and ``root`` of the members of each class that fills a block."""
     rooted = housed.join(roots, "node")
     large = aggregate(rooted, ["root"], "sum(load) AS total").where("total > 1")
-    united = join_null_safe(rooted.select("node", "root"), large, ["root"], "left_semi")
+    return join_null_safe(rooted.select("node", "root"), large, ["root"], "left_semi")
+
+
+def _with_united_homes(housed: DataFrame, united: DataFrame) -> DataFrame:
+    """Give the ``united`` nodes of each ``root`` a home of their own, within which nothing is left to verify."""
     return housed.join(united, "node", "left").withColumns(
         {"home": F.expr("IF(root IS NULL, home, xxhash64(root, 'united'))"), "united": F.expr("root IS NOT NULL")}
     )
@@ -167,8 +216,12 @@ def _routes(memberships: DataFrame, placed: DataFrame, blocks_visited: str) -> D
     )
 
 
+def _with_texts(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    return texts.join(nodes.hint("shuffle_hash"), "key").dropDuplicates(["key"])
+
+
 def _verify(texts: DataFrame, routes: DataFrame, similarity: Similarity) -> DataFrame:
-    travellers = texts.join(routes.hint("shuffle_hash"), "key").dropDuplicates(["key"])
+    travellers = _with_texts(routes.where("size(visits) > 0"), texts)
     visitors = travellers.withColumn("visit", F.explode("visits")).selectExpr(
         "least(block, visit) AS low", "greatest(block, visit) AS high", "block", "node", "copies", "text"
     )

@@ -89,3 +89,18 @@ def jaccard_matrix(texts: pa.Array, width: int) -> np.ndarray:
         common += (incidence @ incidence.T).astype(np.int32)
     np.fill_diagonal(common, sizes)
     return common / (np.add.outer(sizes, sizes, dtype=np.int32) - common)
+
+
+def assured_similarities(texts: pa.Array, is_witness: np.ndarray, width: int) -> np.ndarray:
+    """A number for each text with words, such that any two texts are at least as similar as the lesser of theirs.
+
+    The centre is the set of the ``c`` n-grams that most witnesses have. Two texts that lack ``m1`` and ``m2`` of
+    them and add ``a1`` and ``a2`` others have a similarity of at least ``(c - m1 - m2) / (c + a1 + a2)``, which lies
+    between the values of ``(c - 2 m) / (c + 2 a)`` for each. That holds across calls with the same witnesses.
+    """
+    owners, grams = gram_sets(texts, width)
+    distinct, votes = np.unique(grams[is_witness[owners]], return_counts=True)
+    centre = distinct[2 * votes > is_witness.sum()]
+    is_central = np.isin(grams, centre)
+    kept, added = (np.bincount(owners[chosen], minlength=len(texts)) for chosen in (is_central, ~is_central))
+    return (2 * kept - len(centre)) / (len(centre) + 2 * added)

@@ -1,13 +1,16 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from spendloom.llm import jaccard_join as join_module
 from spendloom.llm import queries
 from spendloom.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_join
-from spendloom.llm.minhash import Banding
+from spendloom.llm.minhash import Banding, assured_similarities, jaccard_matrix
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_word_changed, words_of
 
@@ -35,6 +38,25 @@ def plain_join(rows: list[tuple]) -> list[tuple]:
     return result
 
 
+def with_words_changed(text: str, count: int, random: Random) -> str:
+    for place in random.sample(range(len(words_of(text))), count):
+        text = with_word_changed(text, place, f"new{random.randrange(3)}")
+    return text
+
+
+@pytest.fixture
+def visits(monkeypatch) -> list[int]:
+    """For each round of tiles, how many texts were sent to one."""
+    verify, counts = join_module._verify, []
+
+    def counting(texts, routes, similarity):
+        counts.append(routes.selectExpr("sum(size(visits))").first()[0])
+        return verify(texts, routes, similarity)
+
+    monkeypatch.setattr(join_module, "_verify", counting)
+    return counts
+
+
 @pytest.mark.parametrize("threshold, recall", [(0.8, 0.9999), (0.5, 0.99), (0.95, 0.9)])
 def test_the_banding_has_just_enough_bands_for_the_recall(threshold, recall):
     banding = Banding.for_recall(threshold, recall, 192)
@@ -58,14 +80,26 @@ def test_a_crowd_a_chain_and_the_threshold_itself_across_many_tiles(spark, confi
     assert_rows(jaccard_join(documents(spark, rows), Similarity(block_nodes=16)), plain_join(rows))
 
 
-def test_deduplicating_a_crowd_skips_most_of_its_pairs_and_loses_no_class(spark, monkeypatch):
-    base, verify, visits = prose(200, 1), join_module._verify, []
+@pytest.mark.parametrize("n_witnesses", [0, 1, 2, 9])
+def test_no_pair_is_less_similar_than_assured(n_witnesses):
+    random = Random(0)
+    texts = pa.array([*(with_words_changed(prose(60, 1), 1 + place % 4, random) for place in range(80)), "other"])
+    assured = assured_similarities(texts, np.arange(len(texts)) < n_witnesses, 5)
+    assert (jaccard_matrix(texts, 5) >= np.minimum.outer(assured, assured)).all()
 
-    def counting(texts, routes, similarity):
-        visits.append(routes.selectExpr("sum(size(visits))").first()[0])
-        return verify(texts, routes, similarity)
 
-    monkeypatch.setattr(join_module, "_verify", counting)
+def test_the_links_in_a_tight_crowd_are_counted_without_comparing_its_pairs(spark, visits):
+    base, random = prose(200, 1), Random(0)
+    crowd = [with_word_changed(base, place, f"new{place}") for place in range(200)]
+    fringe = [with_words_changed(base, count, random) for count in (3, 4, 5)]
+    rows = list(enumerate(crowd + crowd[:20] + fringe))
+    assert_rows(jaccard_join(documents(spark, rows), Similarity(block_nodes=8)), plain_join(rows))
+    all_visiting_the_fringe = len(rows) * len(fringe)
+    assert sum(visits) < all_visiting_the_fringe + len(rows)
+
+
+def test_deduplicating_a_crowd_skips_most_of_its_pairs_and_loses_no_class(spark, visits):
+    base = prose(200, 1)
     crowd = [with_word_changed(base, place % 200, f"new{place}") for place in range(400)]
     tail = words_of(prose(90, 2))
     fringe = [" ".join([base, *tail[:45]]), " ".join([base, *tail]), f"{base} {prose(60, 3)}"]
