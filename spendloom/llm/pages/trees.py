@@ -34,15 +34,19 @@ _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
     "newsletter subscribe signup login search comment comments replies".split()
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A name such as has-sidebar or tag-social says what an element has or is about, not what it is.
+_QUALIFIER = re.compile(r"(?:has|with|without|no|tag|category)[-_]")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
 @dataclass(eq=False)
 class Block:
-    """An element with its children, or a run of text. Blocks with equal labels can stand for each other."""
+    """An element with its children, or a run of text. Its ``label`` is its tag and what it is called, less digits."""
 
     tag: str
     label: str
+    classes: str = ""
+    numbered_names: tuple[str, ...] = ()
     children: list[Block] = field(default_factory=list)
     text: str = ""
     link_chars: int = 0
@@ -93,7 +97,8 @@ class _TreeBuilder(HTMLParser):
             return
         if tag in ("html", "body"):
             return
-        names, hidden = _describe(dict(attrs)) if attrs else ([], False)
+        attributes = dict(attrs)
+        names, hidden = _describe(attributes) if attrs else ([], False)
         is_block = tag in _BLOCK_TAGS
         inline_advert = not is_block and not _ADVERT_WORDS.isdisjoint(names)
         while is_block and (self._open[-1].tag == "p" or self._open[-1].tag in _ALSO_ENDS.get(tag, ())):
@@ -101,7 +106,7 @@ class _TreeBuilder(HTMLParser):
         if self._open[-1].silent or tag in _SILENT_TAGS or hidden or inline_advert:
             self._push(Block(tag, tag, silent=True))
         elif is_block:
-            self._start_block(tag, names)
+            self._start_block(tag, names, attributes)
         elif tag == "a":
             self._in_link = True
 
@@ -129,10 +134,12 @@ class _TreeBuilder(HTMLParser):
             self._pop()
         self._end_text()
 
-    def _start_block(self, tag: str, names: list[str]) -> None:
+    def _start_block(self, tag: str, names: list[str], attributes: dict[str, str | None]) -> None:
         self._end_text()
         label = " ".join(["p" if tag in PARAGRAPH_TAGS else tag, *names[:2]])
-        block = Block(tag, label, furniture=tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(names))
+        numbered = tuple(name for name in _names(attributes) if any(map(str.isdigit, name))) if attributes else ()
+        furniture = tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(names)
+        block = Block(tag, label, attributes.get("class") or "", numbered, furniture=furniture)
         if len(self._open) <= MAX_DEPTH:
             self._open[-1].children.append(block)
         else:
@@ -158,9 +165,13 @@ class _TreeBuilder(HTMLParser):
             self._pieces, self._link_chars = [], 0
 
 
+def _names(attributes: dict[str, str | None]) -> list[str]:
+    return " ".join(filter(None, map(attributes.get, ("class", "id", "role")))).split()
+
+
 def _describe(attributes: dict[str, str | None]) -> tuple[list[str], bool]:
     """The words of an element's class, id and role, and whether it is hidden."""
-    naming = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
+    naming = " ".join(name for name in _names(attributes) if not _QUALIFIER.match(name))
     hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style") or ""))
     return [word.lower() for word in _NAME_WORD.findall(naming)], hidden
 
@@ -181,7 +192,7 @@ def _prune(block: Block, in_article: bool) -> None:
 
 
 def _wraps_story(block: Block) -> bool:
-    """Whether a form, or an element with a name such as ``has-sidebar``, is really the frame of the whole page."""
+    """Whether a form, or an element with a name such as ``sidebar-left``, is really the frame of the whole page."""
     if block.tag in _FURNITURE_TAGS and block.tag != "form" or "header" in block.label:
         return False
     tags = {inner.tag for inner in block.walk()}

@@ -3,6 +3,9 @@
 Pages are aligned with a growing template by simple tree matching (Yang, 1991; Zhai and Liu, 2005). Siblings of the
 same shape, such as an article's paragraphs, share one *slot*. Text that nearly all pages have in the same slot
 belongs to the template. The content is the rest of the text in the region where the pages differ most.
+
+Reader comments and teasers vary too. Where no markup names them, they show as *posts*: containers that repeat within
+a page, nearly all of them signed with a link or a short line such as a name or a date.
 """
 
 from __future__ import annotations
@@ -16,6 +19,13 @@ from spendloom.llm.pages.trees import PARAGRAPH_TAGS, TEXT, Block, Page
 CONSTANT_SHARE = 0.8
 LINK_SHARE = 0.7
 REGION_SHARE = 0.6
+POST_WEIGHT = 0.1
+SIGNATURE_CHARS = 40
+
+_LAYOUT_TAGS = ("div", "tr", "td")
+_POST_TAGS = ("div", "section", "article", "li")
+_SUBHEADING_TAGS = ("h2", "h3")
+_STORY_TAGS = frozenset(("h1", *_SUBHEADING_TAGS, "ul", "ol", "table", "figure"))
 
 
 @dataclass(eq=False)
@@ -30,7 +40,15 @@ class Slot:
     pages_with: Counter[str] = field(default_factory=Counter)
     n_chars: int = 0
     link_chars: int = 0
-    varying_chars: int = 0
+    n_blocks: int = 0
+    n_repeated: int = 0
+    n_signed: int = 0
+    in_post: bool = False
+    varying_chars: float = 0
+
+    @property
+    def holds_posts(self) -> bool:
+        return self.n_signed >= max(2, CONSTANT_SHARE * self.n_repeated)
 
     def is_template(self, text: str) -> bool:
         """Whether a text is constant here, or the slot is a menu. Two articles may well share a paragraph."""
@@ -46,23 +64,40 @@ class Wrapper:
         self._shape_numbers: dict[tuple, int] = {}
         self._shapes: dict[Block, int] = {}
         self._slots: dict[Block, Slot] = {}
+        witnesses = _without_copies(pages)
+        self._constant_names = _constant_names(witnesses)
         for page in pages:
             self._number_shapes(page.root)
             self._align(self._root, page.root)
-        witnesses = _without_copies(pages)
         for page in witnesses:
             self._count_texts(page.root.texts())
+            self._count_posts(page.root)
         for page in witnesses:
-            self._count_varying(page.root)
+            self._count_varying(page.root, in_post=False)
 
     def extract(self, page: Page) -> str:
         """The content of a page, one block per line."""
         main = self._heaviest(_outermost([page.root], "main")) or [page.root]
         region = self._heaviest(_outermost(main, "article")) or self._narrowed(main)
-        return "\n".join(run.text for block in region for run in self._content(block))
+        runs = [run for block in region for run in self._content(block)]
+        return "\n".join(run.text for run in self._without_closing_posts(runs, page))
+
+    def _without_closing_posts(self, runs: list[Block], page: Page) -> list[Block]:
+        """Posts that follow a story go, together with their heading. After a mere headline they are the content."""
+        if not runs or not self._slots[runs[-1]].in_post:
+            return runs
+        headings = {run for block in page.root.walk() if block.tag in _SUBHEADING_TAGS for run in block.texts()}
+        ends = [end for end, run in enumerate(runs, 1) if not self._slots[run].in_post and run not in headings]
+        return runs[: ends[-1]] if len(ends) > 1 else runs
+
+    def _label(self, block: Block) -> str:
+        """Blocks with equal labels can stand for each other: ``post-7`` and ``post-8``, not ``col-4`` and ``col-8``."""
+        if not block.numbered_names:
+            return block.label
+        return " ".join([block.label, *(name for name in block.numbered_names if name in self._constant_names)])
 
     def _number_shapes(self, block: Block) -> int:
-        shape = (block.label, *dict.fromkeys(map(self._number_shapes, block.children)))
+        shape = (self._label(block), *dict.fromkeys(map(self._number_shapes, block.children)))
         number = self._shapes[block] = self._shape_numbers.setdefault(shape, len(self._shape_numbers))
         return number
 
@@ -81,7 +116,9 @@ class Wrapper:
 
     def _match(self, slot: Slot, block: Block) -> int:
         """Simple tree matching: the most nodes that can be paired while keeping parents and the order of siblings."""
-        return 1 + self._match_table(slot.children, self._kinds(block))[0][0] if slot.label == block.label else 0
+        if slot.label != self._label(block):
+            return 0
+        return 1 + self._match_table(slot.children, self._kinds(block))[0][0]
 
     def _match_table(self, slots: list[Slot], blocks: list[Block]) -> list[list[int]]:
         """At ``[i][j]``, the best matching of the slots from ``i`` on with the blocks from ``j`` on."""
@@ -106,7 +143,7 @@ class Wrapper:
                 else:
                     merged.append(slots[i])
                 i += 1
-            merged.append(partner or Slot(block.label, in_prose=parent.label in ("p", "h1")))
+            merged.append(partner or Slot(self._label(block), in_prose=parent.label in ("p", "h1")))
             partners[self._shapes[block]] = merged[-1]
         parent.children = merged + slots[i:]
         return partners
@@ -120,10 +157,22 @@ class Wrapper:
         for slot, text in {(self._slots[run], run.text) for run in runs}:
             slot.pages_with[text] += 1
 
-    def _count_varying(self, block: Block) -> int:
+    def _count_posts(self, root: Block) -> None:
+        for block in root.walk():
+            if containers := [child for child in block.children if child.tag in _POST_TAGS]:
+                uses = Counter(self._slots[child] for child in containers)
+                for child in containers:
+                    if uses[slot := self._slots[child]] > 1:
+                        slot.n_repeated += 1
+                        slot.n_signed += _is_signed(child)
+
+    def _count_varying(self, block: Block, in_post: bool) -> float:
         slot = self._slots[block]
-        own = len(block.text) if block.text and not slot.is_template(block.text) else 0
-        chars = own + sum(map(self._count_varying, block.children))
+        slot.in_post = in_post or slot.holds_posts
+        chars = sum(self._count_varying(child, slot.in_post) for child in block.children)
+        if block.text and not slot.is_template(block.text):
+            chars = len(block.text) * (POST_WEIGHT if in_post else 1)
+        slot.n_blocks += 1
         slot.varying_chars += chars
         return chars
 
@@ -136,21 +185,57 @@ class Wrapper:
         return [block for block in blocks if self._slots[block] is best]
 
     def _narrowed(self, region: list[Block]) -> list[Block]:
-        """Descend while one container has most of the varying text, and keep the headlines passed on the way."""
-        headlines = []
+        """Descend while some containers hold the story, and keep a headline and its lead if they stand before."""
+        leads = []
         while True:
-            children = [child for block in region for child in block.children if self._content(child)]
-            heaviest = self._heaviest(children)
-            if not heaviest or heaviest[0].tag in (TEXT, "h1") or any(c.tag in PARAGRAPH_TAGS for c in children):
-                return headlines + region
-            if heaviest[0].label not in ("div", "tr", "td"):
-                heaviest = [child for child in children if child.label == heaviest[0].label]
-            if self._varying_chars(heaviest) < REGION_SHARE * self._varying_chars(children):
-                return headlines + region
-            headlines += _outermost(children[: children.index(heaviest[0])], "h1")
-            region = heaviest
-
-    def _varying_chars(self, blocks: Iterable[Block]) -> int:
+            parents = {child: block for block in region for child in block.children if self._content(child)}
+            children = list(parents)
+            titled = [child for child in children if any(map(self._content, _outermost([child], "h1")))]
+            if not (story := self._headed_story(titled, parents) or self._dominant_story(children)):
+                return leads + region
+            passed = (child for child in titled if children.index(child) < children.index(story[0]))
+            leads += [block for child in passed for block in _lead(child)]
+            region = story
+
+    def _headed_story(self, titled: list[Block], parents: dict[Block, Block]) -> list[Block]:
+        """The one container with a headline, unless prose of a like length follows it."""
+        if len(titled) != 1:
+            return []
+        children = list(parents)
+        story = self._with_sequels(titled, children)
+        later = set(children[children.index(titled[0]) :]).difference(story)
+        rival = max((self._prose_chars(child, parents[child]) for child in later), default=0)
+        return story if self._prose_chars(titled[0], parents[titled[0]]) > 2 * rival else []
+
+    def _dominant_story(self, children: list[Block]) -> list[Block]:
+        """The containers with most of the varying text, unless paragraphs stand beside them."""
+        heaviest = self._heaviest(children)
+        if not heaviest or heaviest[0].tag in (TEXT, "h1") or any(child.tag in PARAGRAPH_TAGS for child in children):
+            return []
+        story = self._with_sequels(heaviest, children)
+        return story if self._varying_chars(story) >= REGION_SHARE * self._varying_chars(children) else []
+
+    def _with_sequels(self, parts: list[Block], siblings: list[Block]) -> list[Block]:
+        """Add the siblings of the same tag and class. Bare layout elements must also open with a subheading."""
+        model, chosen = parts[0], set(parts)
+
+        def is_sequel(block: Block) -> bool:
+            if (block.tag, block.classes) != (model.tag, model.classes):
+                return False
+            has_subheading = block.children[0].tag in _SUBHEADING_TAGS and self._content(block.children[0])
+            return bool(block.classes or block.tag not in _LAYOUT_TAGS or block.label == model.label and has_subheading)
+
+        return [block for block in siblings if block in chosen or is_sequel(block)]
+
+    def _prose_chars(self, block: Block, parent: Block) -> float:
+        """The usual length of the longest series of paragraphs in a block, or of the one that it belongs to."""
+        if block.tag == "h1":
+            return 0
+        if all(child.tag == TEXT for child in block.children):
+            return self._slots[block].varying_chars / max(self._slots[parent].n_blocks, 1)
+        return max(self._prose_chars(child, block) for child in self._kinds(block))
+
+    def _varying_chars(self, blocks: Iterable[Block]) -> float:
         return sum(slot.varying_chars for slot in {self._slots[block] for block in blocks})
 
 
@@ -158,6 +243,31 @@ def _outermost(blocks: Iterable[Block], tag: str) -> list[Block]:
     return [found for b in blocks if b.children for found in ([b] if b.tag == tag else _outermost(b.children, tag))]
 
 
+def _lead(block: Block) -> list[Block]:
+    """The headlines in a block, and the plain paragraphs around them."""
+    if block.tag == "h1" or block.label == "p":
+        return [block]
+    return [found for child in block.children for found in _lead(child)]
+
+
+def _is_signed(block: Block) -> bool:
+    """Whether a block of several parts opens or ends with a link, or with a short line and is no section of a story."""
+    runs = block.texts()
+    if len(runs) < 2 or all(child.tag == TEXT for child in block.children):
+        return False
+    edges = (runs[0], runs[-1])
+    if any(run.link_chars > LINK_SHARE * len(run.text) for run in edges):
+        return True
+    is_section = any(inner.tag in _STORY_TAGS for inner in block.walk())
+    return not is_section and any(len(run.text) <= SIGNATURE_CHARS for run in edges)
+
+
+def _constant_names(pages: Sequence[Page]) -> set[str]:
+    """The classes and ids with digits that most pages have, and that therefore belong to the template."""
+    uses = Counter(name for page in pages for name in {name for b in page.root.walk() for name in b.numbered_names})
+    return {name for name, count in uses.items() if count >= 2 and 2 * count > len(pages)}
+
+
 def _without_copies(pages: Iterable[Page]) -> list[Page]:
     """Leave out pages with the title and most of the text of an earlier one; they would make content look constant."""
     originals, seen = [], {}

@@ -37,6 +37,44 @@ def unmarked_page(lines: list[str], teaser: str = "") -> str:
     )
 
 
+# Layouts whose markup says nothing about its parts, all of which vary from page to page.
+LAYOUTS = {
+    "numbered classes": "<div class=c1><p>{advert}</div><h1>{title}</h1><div class=c2>{body}</div>"
+    "<div class=c3><p>{imprint}</div>",
+    "numbered pages": "<div>{advert}</div><div class=post-{number}><h1>{title}</h1>{body}<div>The end</div></div>",
+    "long comments": "<div>{advert}</div><div><h1>{title}</h1>{body}</div><div><h3>Replies</h3>{signed}</div>",
+    "comments without names": "<div><h1>{title}</h1>{body}</div><div>{unsigned}</div><div>{imprint}</div>",
+    "comments after a separate headline": "<h1>{title}</h1><div class=a>{body}</div><div class=b>{signed}</div>",
+    "comments in the article": "<article><h1>{title}</h1>{body}<div>{signed}</div></article>",
+    "teasers": "<div>{teasers}</div><div><h2>{title}</h2>{body}</div>",
+    "a stray notice": "<p>{advert}<div><h1>{title}</h1>{body}</div><p>{imprint}",
+    "a table": "<table><tr><td>{advert}<tr><td>{teasers}<td><h1>{title}</h1>{body}<tr><td>{signed}</table>",
+    "a lead": "<div class=a><h1>{title}</h1>{first}</div><div class=b>{rest}</div><div>{imprint}</div>",
+    "sections": "<h1>{title}</h1><section id=one>{first}</section><section id=two>{rest}</section><div>{advert}</div>",
+    "an advert between parts": "<div class=a><h1>{title}</h1>{first}</div><div>{advert}</div><div class=a>{rest}</div>",
+}
+
+
+def laid_out(layout: str, number: int) -> tuple[str, str]:
+    """A page in one of the ``LAYOUTS``, and its story."""
+    lines = [" ".join(prose(40, 100 * number + part).split()) for part in range(4 + number % 3)]
+    replies = [prose(30, 100 * number + part) for part in range(10, 10 + 5 * number)]
+    paragraphs = [f"<p>{line}</p>" for line in lines]
+    page = layout.format(
+        number=number,
+        title=f"Story {number}",
+        body="".join(paragraphs),
+        first=paragraphs[0],
+        rest="".join(paragraphs[1:]),
+        advert=prose(12, 100 * number + 98),
+        imprint=prose(12, 100 * number + 99),
+        signed="".join(f"<div><b>{reply[-9:]} wrote</b><p>{reply}</p></div>" for reply in replies),
+        unsigned="".join(f"<div><p>{reply}</p></div>" for reply in replies),
+        teasers="".join(f"<div><h3><a href=x>{reply[-30:]}</a></h3><p>{reply}</p></div>" for reply in replies),
+    )
+    return f"<title>Story {number}</title>{page}", "\n".join([f"Story {number}", *lines])
+
+
 def test_the_query_gives_each_sample_page_s_article(spark, small_data):
     expected = []
     for key, url, page in rows_of(pq.read_table(f"{small_data}/pages.parquet"), "page_id", "url", "html"):
@@ -52,6 +90,18 @@ def test_alignment_alone_tells_template_from_content():
     assert extracted(pages[0])[0].endswith("All rights reserved.")
 
 
+@pytest.mark.parametrize("numbers", [range(8), range(3, 5)], ids=["eight pages", "two pages"])
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_the_story_is_found_among_other_text_that_varies(layout, numbers):
+    pages, stories = zip(*(laid_out(LAYOUTS[layout], number) for number in numbers))
+    assert extracted(*pages) == list(stories)
+
+
+def test_a_page_of_nothing_but_posts_keeps_them():
+    page = "<h1>Thread</h1><div><b>one</b><p>a question</p></div><div><b>two</b><p>an answer</p></div>"
+    assert extracted(page) == ["Thread\none\na question\ntwo\nan answer"]
+
+
 def test_copies_of_a_page_do_not_make_its_content_constant():
     pages = [unmarked_page(story(number)) for number in [0] * 30 + [1, 2, 3]]
     assert extracted(*pages)[0] == "\n".join(story(0))
@@ -69,10 +119,14 @@ def test_copies_of_a_page_do_not_make_its_content_constant():
         ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table></article>", "a\nb\nc\nd\ne"),
         ("<article><p><a href=x>a linked paragraph</a><p>same<p>same</article>", "a linked paragraph\nsame\nsame"),
         ("<div class=cookie-notice>c</div><article></article><footer>f</footer>", ""),
+        ("<div class='post tag-social no-ads'><h2>T</h2><p>a</div>", "T\na"),
+        ("<div><h1>T</h1><p>a rather long opening</div><div><h2>S</h2><p>b</div>", "T\na rather long opening\nS\nb"),
+        ("<article><h1>T</h1><p>a<ul><li>b<ul><li>c</ul><li>d<ul><li>e</ul></ul></article>", "T\na\nb\nc\nd\ne"),
+        ("<article><h1>T</h1><p>a<div>b<br>c</div><div>d<br>e</div></article>", "T\na\nb\nc\nd\ne"),
         ("</div><![odd]>plain text", "plain text"),
         ("<div>" * 5_000 + "deep<nav>menu</nav>", "deep"),
     ],
-    ids=range(11),
+    ids=range(15),
 )
 def test_a_single_page_is_judged_by_its_markup(page, text):
     assert extracted(page) == [text]
