@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import sys
 
 import pytest
 from pyspark.sql import SparkSession
@@ -8,6 +9,15 @@ from pyspark.sql import SparkSession
 from spendloom.session import build_session
 from spendloom.sources.store import Store
 
+# Tests run many short jobs. For those the optimizing compiler costs more than it gains, and so does the default way of
+# starting the process with which Hadoop sets the permissions of each local file.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=1g",
+    "-XX:+UseParallelGC",
+    *(["-Djdk.lang.Process.launchMechanism=VFORK"] if sys.platform == "linux" else []),
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -16,8 +26,7 @@ def spark(tmp_path_factory) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # Tests run many short jobs, for which the JVM's optimizing compiler costs more than it gains.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC, to catch any result that depends on the session's time zone.
             "spark.sql.session.timeZone": "Pacific/Auckland",
