@@ -18,6 +18,8 @@ STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebu
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A small delivery still touches many days, and one task should not have to write all their files in turn.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
