@@ -4,10 +4,11 @@ import os
 import sys
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from spendloom.session import build_session
 from spendloom.sources.store import Store
+from tests.compare import plan_of
 
 # Tests run many short jobs. For those the optimizing compiler costs more than it gains, and so does the default way of
 # starting the process with which Hadoop sets the permissions of each local file.
@@ -55,6 +56,19 @@ def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store [1]"))
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plan of each table that is written during the test, which a job's result no longer shows."""
+    write, plans = DataFrameWriter.parquet, []
+
+    def recording(writer: DataFrameWriter, *args, **options) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

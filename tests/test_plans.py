@@ -9,7 +9,7 @@ import pytest
 from spendloom.analytics.spend import allocate_cost
 from spendloom.model import DCM
 from spendloom.operators.labels import label_facts
-from spendloom.queries import analytics, deliveries, report, rules
+from spendloom.queries import analytics, deliveries, report, rules, store
 from spendloom.sources.exports import Export
 from tests.builders import rule, rulebook
 from tests.compare import plan_of
@@ -73,6 +73,13 @@ def test_labelling_leaves_one_scan_of_the_facts_after_that_for_their_names(spark
     assert plan_of(labelled).count("dcm_raw.parquet") == 1
 
 
+@pytest.mark.parametrize("job", [store.ingest_dsp, store.reclassify_all])
+def test_no_write_of_a_job_pairs_all_rows_or_moves_them_through_one_task(spark, tiny_data, written_plans, job):
+    job(spark, tiny_data)
+    assert len(written_plans) >= 3
+    assert not re.findall("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|SinglePartition", "".join(written_plans))
+
+
 def test_heavy_campaigns_read_one_column(spark, tiny_data):
     plan = plan_of(deliveries.heavy_campaigns(spark, tiny_data))
     assert plan.count("ReadSchema") == plan.count("ReadSchema: struct<campaign_id:string>") > 0
