@@ -91,7 +91,7 @@ class Wrapper:
         return runs[: ends[-1]] if len(ends) > 1 else runs
 
     def _label(self, block: Block) -> str:
-        """Blocks with equal labels can stand for each other: ``post-7`` and ``post-8``, not ``col-4`` and ``col-8``."""
+        """Blocks with equal labels can be aligned: ``post-7`` and ``post-8``, but not ``col-4`` and ``col-8``."""
         if not block.numbered_names:
             return block.label
         return " ".join([block.label, *(name for name in block.numbered_names if name in self._constant_names)])
@@ -193,18 +193,16 @@ class Wrapper:
             titled = [child for child in children if any(map(self._content, _outermost([child], "h1")))]
             if not (story := self._headed_story(titled, parents) or self._dominant_story(children)):
                 return leads + region
-            passed = (child for child in titled if children.index(child) < children.index(story[0]))
-            leads += [block for child in passed for block in _lead(child)]
+            passed = set(children[: children.index(story[0])])
+            leads += [block for child in titled if child in passed for block in _lead(child)]
             region = story
 
     def _headed_story(self, titled: list[Block], parents: dict[Block, Block]) -> list[Block]:
-        """The one container with a headline, unless prose of a like length follows it."""
+        """The one container with a headline, unless prose of a like length stands beside it."""
         if len(titled) != 1:
             return []
-        children = list(parents)
-        story = self._with_sequels(titled, children)
-        later = set(children[children.index(titled[0]) :]).difference(story)
-        rival = max((self._prose_chars(child, parents[child]) for child in later), default=0)
+        story = self._with_sequels(titled, list(parents))
+        rival = max((self._prose_chars(child, parents[child]) for child in parents.keys() - story), default=0)
         return story if self._prose_chars(titled[0], parents[titled[0]]) > 2 * rival else []
 
     def _dominant_story(self, children: list[Block]) -> list[Block]:

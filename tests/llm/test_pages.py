@@ -123,10 +123,11 @@ def test_copies_of_a_page_do_not_make_its_content_constant():
         ("<div><h1>T</h1><p>a rather long opening</div><div><h2>S</h2><p>b</div>", "T\na rather long opening\nS\nb"),
         ("<article><h1>T</h1><p>a<ul><li>b<ul><li>c</ul><li>d<ul><li>e</ul></ul></article>", "T\na\nb\nc\nd\ne"),
         ("<article><h1>T</h1><p>a<div>b<br>c</div><div>d<br>e</div></article>", "T\na\nb\nc\nd\ne"),
+        ("<div><p>a story without a headline</div><div><h1>Box</h1><p>b</div>", "a story without a headline"),
         ("</div><![odd]>plain text", "plain text"),
         ("<div>" * 5_000 + "deep<nav>menu</nav>", "deep"),
     ],
-    ids=range(15),
+    ids=range(16),
 )
 def test_a_single_page_is_judged_by_its_markup(page, text):
     assert extracted(page) == [text]
