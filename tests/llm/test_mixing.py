@@ -71,6 +71,12 @@ def test_named_weights_leave_other_sources_out_and_reshare_what_is_capped(spark)
     assert_rows(rows_of(plan, "doc_id", "target", "copies"), [(1, 6.0, 3), (2, 20.0, 2), (3, 0.0, 0)])
 
 
+def test_no_step_of_a_mix_leaves_the_jvm(odd_docs, written_plans):
+    result_plan = plan_of(apply_mix(odd_docs, plan_mix(odd_docs, (1, 2, 3))))
+    assert len(written_plans) >= 5
+    assert not [step for step in ("Python", "Pandas", "InArrow") if step in "".join([*written_plans, result_plan])]
+
+
 def test_odd_rows_are_planned_and_copied_unchanged(odd_docs):
     plan = plan_mix(odd_docs, (1, 2, 3))
     rows = plan.toArrow().to_pylist()
