@@ -21,6 +21,9 @@ QUERIES = (
     queries.nearest_vectors,
     queries.piece_ids,
     queries.repeated_substrings,
+    queries.phrase_collocations,
+    queries.benchmark_matches,
+    queries.near_copy_components,
 )
 
 

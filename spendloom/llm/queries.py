@@ -1,4 +1,4 @@
-"""Ready-made corpus queries over a folder of ``documents``, ``labels``, ``pages`` and ``embeddings`` in Parquet.
+"""Ready-made queries over a folder of ``documents``, ``labels``, ``pages``, ``embeddings`` and ``benchmark``.
 
 Each takes ``(spark, data_dir)`` and applies one operator to a whole table. Tokenizer files are looked up in
 ``tokenizer_dir``, or else in the folder that the environment variable ``TOKENIZER_DIR`` names.
@@ -11,7 +11,9 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendloom.llm.collocations import mine_collocations
 from spendloom.llm.jaccard_join import jaccard_join
+from spendloom.llm.lexical_search import search_documents
 from spendloom.llm.mixing import plan_mix
 from spendloom.llm.pages.extraction import extract_main_text
 from spendloom.llm.pieces.coding import encode_pieces
@@ -22,6 +24,7 @@ from spendloom.llm.pii.rules import KINDS
 from spendloom.llm.pii.tagger import Tagger
 from spendloom.llm.quality_classifier import QualityClassifier
 from spendloom.llm.quality_rules import judge_documents
+from spendloom.llm.simhash import simhash_components
 from spendloom.llm.substring_dedup import remove_repeated_substrings
 from spendloom.llm.token_counts import TokenCounter, count_tokens
 from spendloom.llm.top_k_search import quantise, top_k_search
@@ -52,6 +55,68 @@ FROM scored
 QUALIFY rank <= 5
 """
 
+# What ``phrase_collocations`` returns, likewise.
+PHRASE_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]'
+    )), '[^\x20\x09]+') AS words
+    FROM documents
+), counts AS (
+    SELECT lang, words, count(*) AS f
+    FROM (
+        SELECT lang, unnest([words[i : i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS words
+        FROM pieces, range(1, 5) AS widths(width)
+    )
+    GROUP BY ALL
+), candidates AS (
+    SELECT lang, words, array_to_string(words, ' ') AS phrase, f AS a FROM counts WHERE len(words) > 1 AND f >= 30
+), scored AS (
+    SELECT c.lang, phrase, a, head.f AS l, tail.f AS r, (2000000 * a::HUGEINT // (l + r))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM candidates) c
+    JOIN counts head ON head.lang = c.lang AND head.words = c.words[:k]
+    JOIN counts tail ON tail.lang = c.lang AND tail.words = c.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored s JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+WHERE NOT EXISTS (
+    FROM candidates longer
+    WHERE longer.lang = s.lang AND longer.phrase != s.phrase AND 100 * longer.a >= 80 * s.a
+        AND contains(' ' || longer.phrase || ' ', ' ' || s.phrase || ' ')
+)
+QUALIFY rank <= 2000
+"""
+
+# What ``benchmark_matches`` returns, likewise.
+BENCHMARK_MATCHES_SQL = r"""
+WITH terms AS (
+    SELECT is_item, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+    )) AS term
+    FROM (
+        SELECT false AS is_item, doc_id AS id, text FROM documents
+        UNION ALL SELECT DISTINCT true, item_id, text FROM benchmark
+    )
+), postings AS (
+    SELECT id AS doc_id, term, count(*) AS tf,
+        sum(count(*)) OVER (PARTITION BY id) AS n, count(*) OVER (PARTITION BY term) AS df
+    FROM terms WHERE NOT is_item GROUP BY id, term
+), impacts AS (
+    SELECT doc_id, term, floor(1000 * ln((2 * n_docs + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * tf // (1000 * tf + 12 * (75 + 25 * n * n_docs // total))) AS impact
+    FROM postings, (SELECT count(DISTINCT doc_id) AS n_docs, sum(tf) AS total FROM postings)
+), scored AS (
+    SELECT id AS item_id, doc_id, sum(impact)::BIGINT AS score
+    FROM terms JOIN impacts USING (term) WHERE is_item GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scored WHERE score > 0
+QUALIFY rank <= 20
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(escape_glob(f"{data_dir}/{name}.parquet"))
@@ -152,3 +217,19 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
         "bigint(size(removed)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two to four words that occur at least 30 times."""
+    return mine_collocations(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the 20 documents that BM25 ranks highest, which are the likeliest to leak it."""
+    return search_documents(read_table(spark, data_dir, "benchmark"), read_table(spark, data_dir, "documents"))
+
+
+def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash, and the smallest id that it reaches in steps of at most three differing bits."""
+    components = simhash_components(read_table(spark, data_dir, "documents"))
+    return components.selectExpr("doc_id", "lpad(lower(hex(fingerprint)), 16, '0') AS fingerprint", "component_id")
