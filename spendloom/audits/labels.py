@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from spendloom.functions.patterns import name_tokens, plain_name, regex_match
 from spendloom.functions.sql import array_literal, evaluated_once, listed, literal, share, struct
-from spendloom.model import LABELS, MATCH_FIELDS
+from spendloom.model import LABELS
 from spendloom.operators.labels import fill_default_labels, is_identified, label_facts, label_names, name_totals
 from spendloom.operators.relational import aggregate, spread, stack, sums
 from spendloom.operators.rulebook import FIRST_MATCH, GREATEST_LABEL, Rulebook, Strategy, match_text
@@ -112,11 +112,11 @@ def differing_match_texts(facts: DataFrame, rulebook: Rulebook) -> DataFrame:
     names = name_totals(facts)
     texts = [
         struct(
-            f"'{'+'.join(name for name in MATCH_FIELDS if name in fields)}' AS fields",
+            f"'{'+'.join(fields)}' AS fields",
             f"{match_text(fields, FIRST_MATCH, names.columns)} AS load_text",
             f"{match_text(fields, GREATEST_LABEL, names.columns)} AS reset_text",
         )
-        for fields in dict.fromkeys([frozenset(), *(rule.fields for rule in rulebook.rules)])
+        for fields in dict.fromkeys([(), *rulebook.field_sets()])
     ]
     return names.selectExpr("*", f"inline(array({listed(*texts)}))").where("load_text != reset_text")
 

@@ -16,6 +16,7 @@ from spendloom.sources.local_rows import local_rows
 from spendloom.sources.scratch import Scratch
 
 _VERDICTS = Table("rule_verdicts", {"rule_id": "bigint", "kept": "boolean", "changed_rows": "bigint"}, ("rule_id",))
+_DROPPED = {"kept": False, "changed_rows": 0}
 
 
 def rule_usage(facts: DataFrame, rules: DataFrame) -> DataFrame:
@@ -60,14 +61,12 @@ def prune_redundant_rules(facts: DataFrame, rulebook: Rulebook) -> DataFrame:
     """
     with Scratch(facts.sparkSession) as scratch:
         contests = scratch.materialize(_contests(facts, rulebook).drop("impressions"))
-        kept = {rule.id for rule in rulebook.rules}
+        kept = None
         while (changed_rows := _rows_changed_by_removal(contests, kept)).keys() != kept:
             kept = set(changed_rows)
-    verdicts = (
-        {"rule_id": rule.id, "kept": rule.id in kept, "changed_rows": changed_rows.get(rule.id, 0)}
-        for rule in rulebook.rules
-    )
-    return local_rows(facts.sparkSession, _VERDICTS, verdicts)
+    needed = ({"rule_id": rule_id, "kept": True, "changed_rows": rows} for rule_id, rows in changed_rows.items())
+    verdicts = local_rows(facts.sparkSession, _VERDICTS, needed)
+    return rulebook.rules.selectExpr("id AS rule_id").join(verdicts, "rule_id", "left").fillna(_DROPPED)
 
 
 def _contests(facts: DataFrame, rulebook: Rulebook) -> DataFrame:
@@ -87,9 +86,10 @@ def _contests(facts: DataFrame, rulebook: Rulebook) -> DataFrame:
     ).where("size(contenders) > 0")
 
 
-def _rows_changed_by_removal(contests: DataFrame, kept: set[int]) -> dict[int, int]:
+def _rows_changed_by_removal(contests: DataFrame, kept: set[int] | None) -> dict[int, int]:
     """Per winning rule, the facts that the next kept contender, or else the default, would label differently."""
-    heirs = f"filter(contenders, (rule, i) -> i > 0 AND array_contains({array_literal(kept, 'bigint')}, rule.id))"
+    is_kept = "true" if kept is None else f"array_contains({array_literal(kept, 'bigint')}, rule.id)"
+    heirs = f"filter(contenders, (rule, i) -> i > 0 AND {is_kept})"
     changed = contests.where(f"contenders[0].label != coalesce(get({heirs}, 0).label, default_label)")
     # A fact counts once for a rule even if the rule decides several of its labels.
     once = changed.selectExpr("contenders[0].id AS rule_id", "rule_set", "fact_rows").distinct()

@@ -16,12 +16,22 @@ def is_regex(pattern: str) -> str:
     return f"(try_reflect('java.util.regex.Pattern', 'compile', {pattern}) IS NOT NULL)"
 
 
+def search_pattern(pattern: str) -> str:
+    """A rule's pattern as it is run. A leading ``.*`` changes nothing but makes every miss quadratic, so it goes."""
+    return IGNORE_CASE + _LEADING_WILDCARD.sub("", pattern)
+
+
 def regex_match(text: str, pattern: str) -> str:
-    """Whether a constant pattern is found in ``text``.
+    """Whether a constant pattern is found in ``text``."""
+    return f"{text} RLIKE {literal(search_pattern(pattern))}"
+
+
+def case_folded(text: str) -> str:
+    """A form, never shorter, that all characters share which a pattern takes for the same letter.
 
-    A leading ``.*`` changes nothing in a search but makes every miss quadratic, so it is left out.
+    It takes both conversions, and Catalyst drops the inner one unless another function stands between them.
     """
-    return f"{text} RLIKE {literal(IGNORE_CASE + _LEADING_WILDCARD.sub('', pattern))}"
+    return f"upper(replace(lower(replace({text}, 'İ', 'i')), 'ς', 'σ'))"
 
 
 def plain_name(name: str) -> str:

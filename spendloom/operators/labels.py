@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from spendloom.functions.sql import evaluated_once, listed, literal, struct
+from spendloom.functions.sql import evaluated_once, literal, struct
 from spendloom.model import LABELS, MATCH_FIELDS
-from spendloom.operators.relational import aggregate, join_null_safe, spread
-from spendloom.operators.rulebook import FIRST_MATCH, Rulebook, Strategy, match_text
+from spendloom.operators.relational import aggregate, join_null_safe, shuffle_width
+from spendloom.operators.rulebook import FIRST_MATCH, Rulebook, Strategy
 from spendloom.sources.scratch import Scratch
 
 
@@ -30,9 +30,9 @@ def match_names(names: DataFrame, rulebook: Rulebook, strategy: Strategy) -> Dat
     """Add the ``matched`` rules to distinct names. Most rules see only the campaign and run once per campaign."""
     campaign = [name for name in ("campaign_id", "campaign") if name in names.columns]
     if campaign in ([], name_columns(names)):
-        return rulebook.match(spread(names), strategy)
+        return rulebook.match(_dealt_out(names), strategy)
     campaign_rules, other_rules = rulebook.split(campaign)
-    campaigns = campaign_rules.match(spread(names.selectExpr(*campaign).distinct()), strategy)
+    campaigns = campaign_rules.match(_dealt_out(names.selectExpr(*campaign).distinct()), strategy)
     both = join_null_safe(other_rules.match(names, strategy), campaigns.toDF(*campaign, "inherited"), campaign)
     return both.selectExpr(*names.columns, evaluated_once("sort_array(concat(matched, inherited)) AS matched"))
 
@@ -92,19 +92,12 @@ def mislabelled_days(classified: DataFrame, rulebook: Rulebook, strategy: Strate
 def matching_rules(facts: DataFrame, rulebook: Rulebook, strategy: Strategy) -> DataFrame:
     """One row per fact and rule that matches it, with ``rule_id`` and the ``match_text`` that the rule saw."""
     names = name_columns(facts)
-    ids_by_fields: dict[frozenset[str], list[str]] = {}
-    for rule in rulebook.rules:
-        ids_by_fields.setdefault(rule.fields, []).append(f"{rule.id}L")
-    texts = [
-        f"IF(rule_id IN ({listed(*ids)}), {match_text(fields, strategy, names)}, NULL)"
-        for fields, ids in ids_by_fields.items()
-    ]
-    matches = (
-        match_names(_distinct_names(facts), rulebook, strategy)
-        .selectExpr(*names, "explode(matched.id) AS rule_id")
-        .selectExpr("*", f"coalesce({listed(*texts, literal(''))}) AS match_text")
-    )
-    return join_null_safe(facts, matches, names)
+    return join_null_safe(facts, rulebook.matching_pairs(facts.select(*names).distinct(), strategy), names)
+
+
+def _dealt_out(names: DataFrame) -> DataFrame:
+    """Spread rows ahead of matching, in such a way that gathering their matches needs no further shuffle."""
+    return names.repartition(shuffle_width(names.sparkSession), *name_columns(names) or names.columns)
 
 
 def _distinct_names(facts: DataFrame, scratch: Scratch | None = None) -> DataFrame:

@@ -1,24 +1,37 @@
-"""The labelling rules, compiled into one Spark expression.
+"""The labelling rules as an inverted index from short texts to the rules that require them.
 
-Rules are written by hand and do not grow with the facts. Joining them to the facts would pair every fact with
-every rule and compile a pattern for each pair. As constants in the plan, each is compiled once per task and
-matching is a plain projection.
+Nearly every pattern contains some plain text without which it cannot match. A rule is filed under the rarest *gram*
+of that text, a name is joined to the index on its own grams, and only the rules that it meets there are run. Patterns
+that require no text are filed under the empty gram, which every name has. So the work per name depends on how many
+rules come close to it, not on how many there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections import Counter
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-
-from spendloom.functions.patterns import is_regex, regex_match
-from spendloom.functions.sql import array_literal, evaluated_once, listed, literal
-from spendloom.model import LABELS, MATCH_FIELDS, RULE_DEFINITION, RULE_FLAGS
-
-MAX_RULES = 20_000
-
-_MATCHED_RULE = "struct<id: bigint, brand: string, sub_brand: string, dsp: string>"
+from pyspark.sql import functions as F
+
+from spendloom.functions.patterns import case_folded, is_regex, search_pattern
+from spendloom.functions.required_literals import required_literals
+from spendloom.functions.sql import listed, literal, struct
+from spendloom.model import LABEL_COLUMNS, LABELS, MATCH_FIELDS, RULE_DEFINITION, RULE_FLAGS, Table
+from spendloom.operators.relational import aggregate
+from spendloom.sources.local_rows import local_rows
+from spendloom.sources.paging import fetch_pages, gather_pages
+from spendloom.sources.scratch import Scratch
+
+GRAM_WIDTHS = (0, 1, 2, 4, 8)
+
+_INDEX = Table(
+    "rule_index",
+    {"probe": "bigint", "width": "bigint", "gram": "string", "pattern": "string", "id": "bigint", **LABEL_COLUMNS},
+    key=("probe", "gram", "id"),
+)
 
 
 @dataclass(frozen=True, eq=False)
@@ -47,66 +60,109 @@ GREATEST_LABEL = Strategy(
 STRATEGIES = {strategy.name: strategy for strategy in (FIRST_MATCH, GREATEST_LABEL)}
 
 
-@dataclass(frozen=True)
-class Rule:
-    """``pattern`` is None if the stored one is null or malformed; such a rule matches nothing."""
+class Probe(NamedTuple):
+    """One way to look a name up in the index: by the grams of one ``width`` in the text of some ``fields``."""
+
+    fields: tuple[str, ...]
+    width: int
+
+    @property
+    def number(self) -> int:
+        return sum(1 << MATCH_FIELDS.index(name) for name in self.fields) + (self.width << len(MATCH_FIELDS))
+
 
-    id: int
-    pattern: str | None
-    fields: frozenset[str]
-    labels: Mapping[str, str | None]
+# Every name is looked up in this way, which has one gram, so that a name that meets no rule keeps a row.
+_BLANK_PROBE = Probe((), 0)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Rulebook:
-    """All rules, smallest id first."""
+    """The rule table, its index, and the few dozen ``probes`` at most that the index needs."""
 
-    rules: tuple[Rule, ...]
+    rules: DataFrame
+    index: DataFrame
+    probes: frozenset[Probe]
 
     @classmethod
-    def load(cls, rules: DataFrame) -> Rulebook:
-        checked = rules.selectExpr("id", *RULE_DEFINITION, f"{is_regex('pattern')} AS compiles")
-        rows = checked.orderBy("id").limit(MAX_RULES + 1).collect()
-        check_rule_count(len(rows))
-        return cls(
-            tuple(
-                Rule(
-                    id=row.id,
-                    pattern=row.pattern if row.compiles else None,
-                    fields=frozenset(name for name in MATCH_FIELDS if row[f"use_{name}"]),
-                    labels={kind: row[kind] for kind in LABELS},
-                )
-                for row in rows
-            )
+    def load(cls, rules: DataFrame, scratch: Scratch | None = None) -> Rulebook:
+        """Index any number of rules, a page at a time. Those with a null or malformed pattern match nothing."""
+        usable, probes = rules.where(is_regex("pattern")).select("id", *RULE_DEFINITION), set()
+
+        def index_pages() -> Iterator[DataFrame]:
+            for page in fetch_pages(usable):
+                entries = _index_entries(page.to_pylist())
+                probes.update(probe for probe, _ in entries)
+                yield local_rows(rules.sparkSession, _INDEX, (row for _, row in entries))
+
+        index = gather_pages(index_pages(), scratch).selectExpr(
+            "probe AS rule_probe",
+            f"left({case_folded('gram')}, int(width)) AS rule_gram",
+            "pattern AS rule_pattern",
+            f"{struct('id', *LABELS)} AS rule",
         )
+        return cls(rules, index, frozenset(probes))
 
     def values_of(self, kind: str) -> list[str]:
         """The distinct, non-empty values that the rules hold for one label."""
-        return sorted({rule.labels[kind] for rule in self.rules if rule.labels[kind]})
+        return sorted(row[kind] for row in self.rules.where(f"{kind} != ''").select(kind).distinct().collect())
+
+    def field_sets(self) -> list[tuple[str, ...]]:
+        """The combinations of fields that the rules flag."""
+        return sorted({_flagged_fields(flags) for flags in self.rules.select(*RULE_FLAGS).distinct().collect()})
 
     def split(self, fields: Collection[str]) -> tuple[Rulebook, Rulebook]:
         """The rules that look at nothing but ``fields``, and the others."""
-        within = tuple(rule for rule in self.rules if rule.fields.issubset(fields))
-        beyond = tuple(rule for rule in self.rules if not rule.fields.issubset(fields))
-        return Rulebook(within), Rulebook(beyond)
+        within = frozenset(probe for probe in self.probes if set(probe.fields).issubset(fields))
+        return self._narrowed(within), self._narrowed(self.probes - within)
 
     def match(self, rows: DataFrame, strategy: Strategy) -> DataFrame:
-        """Add ``matched``: the id and labels of every rule that matches the row, smallest id first."""
-        usable = [rule for rule in self.rules if rule.pattern is not None]
-        texts = {fields: f"text_{i}" for i, fields in enumerate(dict.fromkeys(rule.fields for rule in usable))}
-        hits = listed(*(regex_match(texts[rule.fields], rule.pattern) for rule in usable))
-        outcomes = array_literal(({"id": rule.id, **rule.labels} for rule in usable), _MATCHED_RULE)
-        matched = f"array_compact(zip_with(array({hits}), {outcomes}, (hit, rule) -> IF(hit, rule, NULL)))"
-        composed = [f"{match_text(fields, strategy, rows.columns)} AS {name}" for fields, name in texts.items()]
-        return rows.selectExpr("*", *composed).selectExpr(
-            *rows.columns, evaluated_once(f"{matched if usable else outcomes} AS matched")
+        """Add to distinct rows ``matched``: the id and labels of every rule that matches, smallest id first."""
+        return aggregate(self._hits(rows, strategy), rows.columns, "sort_array(collect_set(rule)) AS matched")
+
+    def matching_pairs(self, rows: DataFrame, strategy: Strategy) -> DataFrame:
+        """Each of the distinct rows once per rule that matches it, with ``rule_id`` and the ``match_text`` it saw."""
+        per_text = aggregate(self._hits(rows, strategy), [*rows.columns, "probed_text"], "collect_set(rule.id) AS ids")
+        return per_text.selectExpr(*rows.columns, "explode(ids) AS rule_id", "probed_text AS match_text")
+
+    def _narrowed(self, probes: frozenset[Probe]) -> Rulebook:
+        return Rulebook(self.rules, self.index.where(F.col("rule_probe").isin([each.number for each in probes])), probes)
+
+    def _hits(self, rows: DataFrame, strategy: Strategy) -> DataFrame:
+        """Each row at least once, and with every matching ``rule`` that is filed under one of its grams.
+
+        Spark underestimates exploded rows. On the left of an outer join, they cannot be picked for a broadcast.
+        """
+        texts = {probe: match_text(probe.fields, strategy, rows.columns) for probe in {_BLANK_PROBE, *self.probes}}
+        probes = (f"({probe.number}L AS n, {probe.width} AS w, {texts[probe]} AS t)" for probe in sorted(texts))
+        starts = "sequence(1, IF(gram_width = 0, 1, greatest(length(folded_text) - gram_width + 1, 1)))"
+        grams = (
+            rows.selectExpr("*", f"inline(array({listed(*probes)})) AS (probe, gram_width, probed_text)")
+            .selectExpr("*", f"{case_folded('probed_text')} AS folded_text")
+            .selectExpr("*", f"explode({starts}) AS gram_start")
         )
+        meets = "probe = rule_probe AND substring(folded_text, gram_start, gram_width) <=> rule_gram"
+        met = grams.join(self.index, F.expr(f"{meets} AND regexp_like(probed_text, rule_pattern)"), "left")
+        return met.where(f"rule IS NOT NULL OR probe = {_BLANK_PROBE.number}")
+
+
+def _flagged_fields(rule: Mapping[str, object]) -> tuple[str, ...]:
+    return tuple(name for name in MATCH_FIELDS if rule[f"use_{name}"])
+
+
+def _index_entries(rules: Sequence[dict]) -> list[tuple[Probe, dict]]:
+    """File each rule under one gram of each text that it may require: the widest, and of those the least common."""
 
+    def grams_of(text: str) -> list[str]:
+        width = max(width for width in GRAM_WIDTHS if width <= len(text))
+        return [text[start : start + width] for start in range(len(text) - width + 1)]
 
-def check_rule_count(count: int) -> None:
-    """Refuse a rule table that is too large to hold in memory, rather than use a part of it."""
-    if count > MAX_RULES:
-        raise ValueError(f"the rule table has more than {MAX_RULES} rows; is it the right table?")
+    choices = [(rule, grams_of(text)) for rule in rules for text in sorted(required_literals(rule["pattern"]))]
+    demand, entries = Counter(gram.lower() for _, grams in choices for gram in grams), []
+    for rule, grams in choices:
+        gram = min(grams, key=lambda gram: demand[gram.lower()])
+        probe, pattern = Probe(_flagged_fields(rule), len(gram)), search_pattern(rule["pattern"])
+        entries.append((probe, {**rule, "probe": probe.number, "width": probe.width, "gram": gram, "pattern": pattern}))
+    return entries
 
 
 def field_text(name: str, strategy: Strategy, columns: Collection[str]) -> str:

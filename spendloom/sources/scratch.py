@@ -7,6 +7,7 @@ before it broadcasts the table.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,6 +47,11 @@ class Scratch:
 
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and return them without their lineage."""
+        return self.materialize_all([rows])
+
+    def materialize_all(self, parts: Iterable[DataFrame]) -> DataFrame:
+        """Compute one or more parts in turn into a single table, whose plan does not grow with their number."""
         path = self.new_path()
-        rows.write.parquet(path)
+        for rows in parts:
+            rows.write.parquet(path, mode="append")
         return self.spark.read.schema(rows.schema).parquet(escape_glob(path))
