@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
 from spendloom.functions.sql import evaluated_once, literal
 from spendloom.model import AD_METRICS, DCM, DSP, DSP_METRICS, LABELS, PAIRING_KEY, REPORT, REPORT_VALUES
 from spendloom.operators.relational import aggregate, for_both_feeds, join_null_safe, sums
 from spendloom.operators.report import report_rows
-from spendloom.operators.upsert import any_differs, last_update, pair_by_key, updated_since
+from spendloom.operators.upsert import any_differs, pair_by_key, updated_since
 from spendloom.sources.scratch import Scratch
 
 
-def freshness(report: DataFrame, dcm: DataFrame, dsp: DataFrame) -> DataFrame:
-    """One row: when the report was last updated, and how many facts and days it has fallen behind since."""
-    moment = last_update(report)
+def freshness(moment: datetime | None, dcm: DataFrame, dsp: DataFrame) -> DataFrame:
+    """One row: the ``moment`` of the report's last update, and how many facts and days it has fallen behind since."""
     newer = for_both_feeds(lambda feed: updated_since({DCM: dcm, DSP: dsp}[feed], moment).selectExpr("date"))
     return newer.selectExpr(
         f"{literal('success' if moment else 'fail')} AS status",

@@ -27,7 +27,8 @@ def to_day(cell: str, other_formats: Sequence[str] = ()) -> str:
     """A real day written year-month-day, or in one of ``other_formats`` (Spark datetime patterns)."""
     usual = f"IF({cell} RLIKE {_DAY}, try_cast({cell} AS DATE), NULL)"
     others = [f"try_to_date({cell}, {literal(pattern)})" for pattern in other_formats]
-    return f"coalesce({listed(usual, *others)})"
+    from_year_one = (f"IF({day} >= DATE '0001-01-01', {day}, NULL)" for day in others)
+    return f"coalesce({listed(usual, *from_year_one)})"
 
 
 def to_double(cell: str) -> str:

@@ -11,14 +11,22 @@ EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 _NEEDS_ESCAPING = re.compile(r"['\\]|\$\{|[^ -~]")
 
 
+def to_micros(moment: datetime) -> int:
+    """Microseconds since 1970. A naive time is taken as UTC."""
+    return (moment.replace(tzinfo=moment.tzinfo or timezone.utc) - EPOCH) // timedelta(microseconds=1)
+
+
+def from_micros(micros: int | None) -> datetime | None:
+    return None if micros is None else EPOCH + timedelta(microseconds=micros)
+
+
 def literal(value: str | date | datetime) -> str:
     """A constant that means the same under any session setting. A naive time is taken as UTC.
 
     Text that would need escaping is given as bytes, so no pattern or file name can be read as SQL.
     """
     if isinstance(value, datetime):
-        moment = value if value.tzinfo else value.replace(tzinfo=timezone.utc)
-        return f"timestamp_micros({(moment - EPOCH) // timedelta(microseconds=1)}L)"
+        return f"timestamp_micros({to_micros(value)}L)"
     if isinstance(value, date):
         return f"DATE '{value.isoformat()}'"
     if _NEEDS_ESCAPING.search(value):

@@ -25,7 +25,15 @@ LABEL_COLUMNS = dict.fromkeys(LABELS, "string")
 AUDIT_COLUMNS = {"created_at": "timestamp", "updated_at": "timestamp"}
 RULE_DEFINITION = {"pattern": "string", **LABEL_COLUMNS, **dict.fromkeys(RULE_FLAGS, "boolean")}
 # The delivery that a raw row's metrics came from, and whether its key was stored before any stream brought it.
-ORIGIN_COLUMNS = {"file_name": "string", "version_no": "int", "arrived_at": "timestamp", "was_stored": "boolean"}
+ORIGIN_COLUMNS = {
+    "file_name": "string",
+    "version_no": "int",
+    "arrived_at": "timestamp",
+    "was_stored": "boolean",
+    "folder": "string",
+}
+# What tells deliveries apart: a file that is replaced under a fixed name is a new delivery.
+DELIVERY_COLUMNS = {"file_name": "string", "size_bytes": "bigint", "arrived_at": "timestamp"}
 _LABEL_LENGTHS = dict.fromkeys(LABELS, MAX_LABEL_LENGTH)
 
 
@@ -34,7 +42,8 @@ class Table:
     """A declared table. ``columns`` maps names to SQL types; only ``optional`` ones may be null.
 
     A store also keeps the ``bookkeeping`` columns, which are read through ``as_stored``. A table that is
-    ``switched_with`` another shares its pointer, so that a job which writes both changes both or neither.
+    ``switched_with`` another shares its pointer, so that a job which writes both changes both or neither. One that
+    ``records_work`` tells later jobs what is left to do, and so is switched after the tables that hold the work.
     """
 
     name: str
@@ -44,6 +53,7 @@ class Table:
     max_lengths: Mapping[str, int] = field(default_factory=dict)
     bookkeeping: Mapping[str, str] = field(default_factory=dict)
     switched_with: Table | None = None
+    records_work: bool = False
 
     @cached_property
     def as_stored(self) -> Table:
@@ -140,19 +150,26 @@ class Feed:
             f"{self.name}_rejected",
             {"file_name": "string", "reason": "string", "line_count": "bigint", "arrived_at": "timestamp"},
             key=("file_name", "reason"),
+            records_work=True,
         )
 
     @cached_property
     def manifest(self) -> Table:
-        """Every delivery that incremental loads and streams have handled. Only a rejected one has ``reasons``."""
-        delivery = {"file_name": "string", "version_no": "int", "arrived_at": "timestamp", "size_bytes": "bigint"}
+        """Every delivery from the landing area so far, with its ``dates`` if loaded and its ``reasons`` if not."""
         return Table(
             f"{self.name}_manifest",
-            {**delivery, "reasons": "array<string>"},
+            {**DELIVERY_COLUMNS, "version_no": "int", "reasons": "array<string>", "dates": "array<date>"},
             key=("file_name", "version_no"),
-            optional=("reasons",),
+            optional=("size_bytes", "reasons", "dates"),
+            records_work=True,
         )
 
+    @cached_property
+    def withdrawn(self) -> Table:
+        """Deliveries that were taken back out of the store. No load reads them again."""
+        columns = {**DELIVERY_COLUMNS, "withdrawn_at": "timestamp"}
+        return Table(f"{self.name}_withdrawn", columns, key=tuple(DELIVERY_COLUMNS), optional=("size_bytes",))
+
 
 DCM = Feed(
     "dcm",
@@ -220,6 +237,7 @@ LANDING_FILES = Table(
     key=("file_name",),
     optional=("content_type",),
 )
+DELIVERIES = Table("deliveries", DELIVERY_COLUMNS, key=("file_name",))
 CSV_UPLOADS = Table("csv_uploads", {"file_name": "string", "content": "string"}, key=("file_name",))
 TASK_QUEUE = Table(
     "task_queue", {"message_id": "bigint", "body": "string", "sent_at": "timestamp"}, key=("message_id",)

@@ -3,21 +3,16 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from spendloom.functions.sql import listed, literal
 from spendloom.model import REPORT_KEY, REPORT_VALUES
-from spendloom.operators.ordering import with_running_total
-from spendloom.operators.relational import with_totals
-from spendloom.sources.scratch import Scratch
-
-MAX_TOP_ROWS = 10_000
+from spendloom.operators.rank_selection import Order, ordered_slice
 
 _DAY = re.compile(r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})")
 _FITS_NUMBER_OR_DATE = re.compile(r"[0-9.eE-]+")
@@ -73,41 +68,28 @@ def search(report: DataFrame, text: str) -> DataFrame:
     return report.where(_search_condition(text))
 
 
-def page_of(report: DataFrame, page: Page, max_top_rows: int = MAX_TOP_ROWS) -> DataFrame:
-    """The rows of a page, behind ``row_no``, their place in the whole order.
+def page_of(report: DataFrame, page: Page, total: int | None = None) -> DataFrame:
+    """The rows of a page, behind ``row_no``, their place in the whole order. A known ``total`` saves a count.
 
-    An early page or the last one is a top-k that needs no sort. Only a page deep inside needs a distributed one.
+    At any depth the page is a top-k behind a boundary row, so the report is neither sorted nor copied.
     """
-    columns = [name for name in dict.fromkeys([page.sort_by, *REPORT_KEY, "id"]) if name in report.columns]
+    columns = [name for name in dict.fromkeys([page.sort_by, *REPORT_KEY, *report.columns]) if name in report.columns]
+    if page.number == "last":
+        total = report.count() if total is None else total
+    pages_before = max(total - 1, 0) // page.size if page.number == "last" else page.number - 1
+    return ordered_slice(report, Order(columns, page.descending), pages_before * page.size, page.size, total)
 
-    def order(reverse: bool = False) -> list[Column]:
-        descends = [reverse != (page.descending and name == page.sort_by) for name in columns]
-        return [F.desc(name) if down else F.asc(name) for name, down in zip(columns, descends)]
 
-    if page.number == "last":
-        total = report.count()
-        tail = _numbered_slice(report, order(reverse=True), 0, (total - 1) % page.size + 1)
-        return tail.selectExpr(f"{total}L + 1 - place AS row_no", *report.columns)
-    skipped = (page.number - 1) * page.size
-    if skipped + page.size <= max_top_rows:
-        head = _numbered_slice(report, order(), skipped, page.size)
-        return head.selectExpr(f"{skipped}L + place AS row_no", *report.columns)
-    numbered, _ = with_running_total(report, order(), "1", Scratch(report.sparkSession))
-    on_page = numbered.where(f"running_total BETWEEN {skipped + 1} AND {skipped + page.size}")
-    return on_page.selectExpr("CAST(running_total AS BIGINT) AS row_no", *report.columns)
-
-
-def dashboard_view(
-    report: DataFrame, dates: DateRange, text: str, page: Page, days_in_range: DataFrame | None = None
-) -> DataFrame:
-    """A page of the rows in range that match the search, with both counts and the whole report's freshness.
-
-    Outside the range only ``updated_at`` is read. ``days_in_range`` is a part of the report that holds the range.
-    """
-    in_range = filter_dates(report if days_in_range is None else days_in_range, dates)
-    counts = in_range.selectExpr("count(*) AS rows_in_range", f"count_if({_search_condition(text)}) AS rows_found")
-    rows = page_of(search(in_range, text), page).selectExpr("row_no", *REPORT_VALUES)
-    return with_totals(with_totals(rows, counts), report.selectExpr("max(updated_at) AS last_update"))
+def dashboard_view(report: DataFrame, dates: DateRange, text: str, page: Page, updated: datetime | None) -> DataFrame:
+    """A page of the rows in range that match the search, with both counts and when the report was last ``updated``."""
+    in_range = filter_dates(report, dates).selectExpr(*REPORT_VALUES)
+    rows_in_range, rows_found = in_range.selectExpr("count(*)", f"count_if({_search_condition(text)})").first()
+    return page_of(search(in_range, text), page, rows_found).selectExpr(
+        "*",
+        f"{rows_in_range}L AS rows_in_range",
+        f"{rows_found}L AS rows_found",
+        f"timestamp({literal(updated) if updated else 'NULL'}) AS last_update",
+    )
 
 
 def _parse_day(text: str | None) -> date | None:
@@ -135,9 +117,3 @@ def _shown(name: str) -> str:
         return text
     written_out = f"regexp_replace(CAST(try_cast({name} AS DECIMAL(38, 10)) AS STRING), '(?<![.])0+$', '')"
     return f"IF(abs({name}) BETWEEN 1e7 AND 1e21, {written_out}, {text})"
-
-
-def _numbered_slice(rows: DataFrame, order: Sequence[Column], skipped: int, size: int) -> DataFrame:
-    """``size`` rows of the order with their ``place`` among themselves; the window sees only those rows."""
-    taken = rows.orderBy(*order).offset(skipped).limit(size)
-    return taken.withColumn("place", F.row_number().over(Window.orderBy(*order)))

@@ -28,20 +28,24 @@ class CheckedFiles(NamedTuple):
     rejected: DataFrame
 
 
-def check_files(lines: DataFrame, feed: Feed, scratch: Scratch, delivery: Sequence[str] = BY_NAME) -> CheckedFiles:
-    """Validate every file. The lines are read once, so what is loaded is what was validated.
+def check_files(lines: DataFrame, feed: Feed, scratch: Scratch) -> CheckedFiles:
+    """Validate every file. The lines are read once, so what is loaded is what was validated."""
+    return judge_files(scratch.materialize(condense(lines, feed)), scratch)
+
+
+def judge_files(condensed: DataFrame, scratch: Scratch, delivery: Sequence[str] = BY_NAME) -> CheckedFiles:
+    """Part a written table of ``condense``d lines into the sound files and the others.
 
     ``delivery`` names the columns that tell files apart, for lines that hold several states of one file.
     """
-    condensed = scratch.materialize(_condense(lines, feed, delivery))
     rejected = scratch.materialize(_rejections(condensed, delivery))
-    sound = condensed.join(rejected.selectExpr(*delivery), list(delivery), "left_anti")
+    sound = condensed.where("problem IS NULL").join(rejected.selectExpr(*delivery), list(delivery), "left_anti")
     return CheckedFiles(sound.drop("problem", "line_count"), rejected)
 
 
 def sound_lines(lines: DataFrame, feed: Feed, scratch: Scratch) -> DataFrame:
     """The typed lines of the sound files, repeats included."""
-    rejected = scratch.materialize(_rejections(_condense(lines, feed, BY_NAME), BY_NAME).selectExpr("file_name"))
+    rejected = scratch.materialize(_rejections(condense(lines, feed), BY_NAME).selectExpr("file_name"))
     return valid_lines(lines.join(rejected, "file_name", "left_anti"), feed)
 
 
@@ -71,7 +75,7 @@ def sum_split_keys(lines: DataFrame, feed: Feed) -> DataFrame:
     return aggregate(distinct, ["file_name", *feed.key], *sums(feed.metrics), "count(*) AS merged_lines")
 
 
-def _condense(lines: DataFrame, feed: Feed, delivery: Sequence[str]) -> DataFrame:
+def condense(lines: DataFrame, feed: Feed, delivery: Sequence[str] = BY_NAME) -> DataFrame:
     """One row per file, raw key and problem. Extremes that differ reveal a conflict without a second shuffle."""
     conflict = " OR ".join(f"min({name}) != max({name})" for name in feed.metrics)
     keys = aggregate(

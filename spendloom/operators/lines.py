@@ -27,6 +27,11 @@ def type_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     return lines.selectExpr("*", f"CASE {' '.join(faults)} END AS problem")
 
 
+def line_problems(feed: Feed) -> list[str]:
+    """Every ``problem`` that a single line can have."""
+    return [f"{fault} in {name}" for name in feed.cells for _, fault in _faults(name, feed)]
+
+
 def valid_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """The typed lines in which no cell is unreadable, missing or too long."""
     return type_lines(lines, feed).where("problem IS NULL").drop("problem")

@@ -41,9 +41,14 @@ def names_matching(pattern: str) -> Selection:
     return lambda rows: rows.where(f"file_name RLIKE {literal(pattern)}")
 
 
+def names_among(*names: str) -> Selection:
+    """The files with exactly one of these names."""
+    return lambda rows: rows.where(f"array_contains({array_literal(names, 'string')}, file_name)")
+
+
 def arrived_after(moment: datetime, selection: Selection) -> Selection:
     """Narrow a selection to what is new since ``moment``."""
-    return lambda rows: selection(rows.where(f"arrived_at > {literal(moment)}"))
+    return lambda rows: selection(rows).where(f"arrived_at > {literal(moment)}")
 
 
 def discover_providers(listing: DataFrame) -> DataFrame:

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from spendloom.functions.sql import EPOCH, differs, literal, struct
+from spendloom.functions.sql import differs, from_micros, literal, struct
 from spendloom.model import AUDIT_COLUMNS, Table
 from spendloom.operators.relational import join_null_safe
 
@@ -20,8 +20,7 @@ def stamp(rows: DataFrame, run_time: datetime) -> DataFrame:
 
 def last_update(rows: DataFrame) -> datetime | None:
     """The greatest ``updated_at`` in UTC, or None without rows."""
-    micros = rows.selectExpr("unix_micros(max(updated_at))").first()[0]
-    return None if micros is None else EPOCH + timedelta(microseconds=micros)
+    return from_micros(rows.selectExpr("unix_micros(max(updated_at))").first()[0])
 
 
 def updated_since(rows: DataFrame, moment: datetime | None) -> DataFrame:

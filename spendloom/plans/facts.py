@@ -1,5 +1,8 @@
 """Merging delivered facts into the raw and classified tables, with one join per table.
 
+A Bloom filter of the delivered keys reduces the stored side first, so only the stored rows that a delivery may touch
+pass through that join.
+
 Every stored fact has an id, which never changes. The facts of a load are numbered by their keys alone, and a new
 row's id is its number on top of the table's greatest id. So the same load on the same table gives the same ids.
 """
@@ -7,22 +10,24 @@ row's id is its number on top of the table's greatest id. So the same load on th
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
 from spendloom.functions.sql import listed, struct
 from spendloom.functions.times import on_dates
 from spendloom.model import Feed, Table
+from spendloom.operators.key_filter import may_hold_key
 from spendloom.operators.labels import label_facts
-from spendloom.operators.relational import aggregate, dates_of
+from spendloom.operators.relational import aggregate
 from spendloom.operators.rulebook import Rulebook
 from spendloom.operators.upsert import merged_rows, pair_by_key
 from spendloom.session import map_concurrently
 from spendloom.sources.scratch import Scratch
-from spendloom.sources.store import Rewrite, Store
+from spendloom.sources.store import Patch, Store
 
 # Facts are numbered in this many interleaved sequences, so that no task has to number them all.
 ID_LANES = 4096
@@ -33,21 +38,42 @@ _CREATED_AT = "IF({was_stored}, coalesce(old.created_at, new.created_at), least(
 
 
 class Facts(NamedTuple):
-    """Delivered ``rows``, one per key and each with a ``serial``, and the ``dates`` that they lie on."""
+    """Delivered ``rows``, one per key and each with a ``serial``, and the ``dates`` that they lie on.
+
+    ``touched`` is true for every stored row with one of their keys, and for few others.
+    """
 
     rows: DataFrame
     dates: Sequence[date]
+    touched: Column
 
     @classmethod
     def number(cls, rows: DataFrame, key: Sequence[str], scratch: Scratch) -> Facts:
         laned = rows.selectExpr("*", f"pmod(xxhash64({listed(*key)}), {ID_LANES}) AS lane")
         place = f"bigint(row_number() OVER (PARTITION BY lane ORDER BY {listed(*key)}))"
-        numbered = scratch.materialize(laned.selectExpr("* EXCEPT (lane)", f"{place} * {ID_LANES} - lane AS serial"))
-        return cls(numbered, dates_of(numbered))
+        return cls.of(laned.selectExpr("* EXCEPT (lane)", f"{place} * {ID_LANES} - lane AS serial"), key, scratch)
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: Sequence[str], scratch: Scratch) -> Facts:
+        """Write rows down as they are. Their count only sizes the filter, so a task that runs twice does no harm."""
+        seen = Observation()
+        written = scratch.materialize(rows.observe(seen, F.expr("collect_set(date) AS dates"), F.expr("count(*) AS n")))
+        return cls(written, sorted(seen.get["dates"]), may_hold_key(written, key, seen.get["n"]))
+
+    def labelled(self, rulebook: Rulebook, scratch: Scratch) -> Facts:
+        return self._replace(rows=label_facts(self.rows, rulebook, scratch=scratch))
+
+    def candidates_in(self, store: Store, table: Table) -> DataFrame:
+        """The stored rows that these facts may touch."""
+        return store.read(table.as_stored, self.dates).where(self.touched)
+
+    def patch(self, table: Table, rows: DataFrame) -> Patch:
+        """Put ``rows`` in the place of the table's candidates."""
+        return Patch(table, rows, self.dates, self.touched)
 
     def paired_with(self, store: Store, table: Table) -> DataFrame:
-        """These rows and the table's on the same dates, as ``pair_by_key`` gives them."""
-        return pair_by_key(store.read(table.as_stored, self.dates), self.rows, table.key)
+        """These rows and the table's candidates, as ``pair_by_key`` gives them."""
+        return pair_by_key(self.candidates_in(store, table), self.rows, table.key)
 
 
 class Contest(NamedTuple):
@@ -59,29 +85,26 @@ class Contest(NamedTuple):
 
 
 def write_pairs(
-    store: Store, table: Table, pairs: DataFrame, dates: Collection[date], resolve: Mapping[str, str] | None = None
+    store: Store, table: Table, facts: Facts, pairs: DataFrame, resolve: Mapping[str, str] | None = None
 ) -> None:
-    """Replace the table's ``dates`` by the ``merged_rows`` of ``pairs``, giving ids to the new ones."""
-    if not dates:
+    """Replace the facts' candidates by the ``merged_rows`` of their ``pairs``, giving ids to the new ones."""
+    if not facts.dates:
         return
     with store.staging() as draft:
-        last_id = draft.notes(table).get("last_id") or _greatest_id(draft.read(table))
-        ids = {"id": f"coalesce(old.id, {last_id}L + new.serial)"}
-        draft.write(Rewrite(table, merged_rows(pairs, table.as_stored, {**ids, **(resolve or {})}), dates))
-        draft.annotate(table, last_id=max(last_id, _greatest_id(draft.read(table, dates))))
+        ids = {"id": f"coalesce(old.id, {draft.last_id(table)}L + new.serial)"}
+        draft.write(facts.patch(table, merged_rows(pairs, table.as_stored, {**ids, **(resolve or {})})))
 
 
 def upsert_facts(store: Store, table: Table, facts: Facts, resolve: Mapping[str, str] | None = None) -> None:
     """Let the facts replace whatever one table holds under their keys."""
-    write_pairs(store, table, facts.paired_with(store, table), facts.dates, resolve)
+    write_pairs(store, table, facts, facts.paired_with(store, table), resolve)
 
 
 def overrule(store: Store, feed: Feed, facts: Facts, rulebook: Rulebook, scratch: Scratch) -> None:
     """Upsert the facts into the feed's raw table and, labelled, into its classified one."""
 
     def write(table: Table) -> None:
-        rows = facts.rows if table is feed.raw else label_facts(facts.rows, rulebook, scratch=scratch)
-        upsert_facts(store, table, Facts(rows, facts.dates))
+        upsert_facts(store, table, facts if table is feed.raw else facts.labelled(rulebook, scratch))
 
     map_concurrently(store.spark, write, (feed.raw, feed.classified))
 
@@ -91,29 +114,27 @@ def contest(
 ) -> Contest:
     """Like ``overrule``, but a stored row stays if its origin is greater in the columns ``precedence``.
 
-    A raw row remembers its origin, so the outcome does not depend on how files fall into runs.
+    A raw row remembers its origin, so the outcome does not depend on how files fall into runs. Origins rank only
+    within one ``folder``: figures from any other, such as a backfill's, always give way.
     """
     old, new = (struct("0", *(f"{side}.{name}" for name in precedence)) for side in ("old", "new"))
-    judged = facts.paired_with(store, feed.raw).selectExpr("*", f"new IS NOT NULL AND {new} >= {old} AS wins")
+    wins = f"new IS NOT NULL AND (NOT new.folder <=> old.folder OR {new} >= {old})"
+    judged = facts.paired_with(store, feed.raw).selectExpr("*", f"{wins} AS wins")
     pairs = scratch.materialize(judged.selectExpr("*", f"{_WAS_STORED} AS was_stored"))
     changed = pairs.where("wins OR NOT was_stored AND new.created_at < old.created_at")
     days = aggregate(changed, ["date"], "count_if(old IS NULL) AS inserted", "count_if(wins) AS written").collect()
-    dates = [day.date for day in days]
+    dates = sorted(day.date for day in days)
 
     def write(table: Table) -> None:
         if table is feed.raw:
             resolve = {"was_stored": "was_stored", "created_at": _CREATED_AT.format(was_stored="was_stored")}
-            write_pairs(store, table, pairs.where(on_dates(dates)), dates, resolve)
+            write_pairs(store, table, facts._replace(dates=dates), pairs.where(on_dates(dates)), resolve)
         else:
             values = (f"IF(wins, new.{name}, old.{name}) AS {name}" for name in (*feed.metrics, "updated_at"))
             rows = changed.selectExpr(*feed.key, *values, "new.created_at", "new.serial", "was_stored")
-            labelled = Facts(label_facts(rows, rulebook, scratch=scratch), dates)
+            labelled = Facts(rows, dates, facts.touched).labelled(rulebook, scratch)
             upsert_facts(store, table, labelled, {"created_at": _CREATED_AT.format(was_stored="new.was_stored")})
 
     map_concurrently(store.spark, write, (feed.raw, feed.classified) if dates else ())
     inserted = Counter({day.date: day.inserted for day in days})
     return Contest(pairs, +inserted, Counter({day.date: day.written for day in days}) - inserted)
-
-
-def _greatest_id(rows: DataFrame) -> int:
-    return rows.selectExpr("greatest(max(id), 0)").first()[0]

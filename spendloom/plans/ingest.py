@@ -1,30 +1,33 @@
 """Loading all selected deliveries into the store.
 
-Every job validates before it writes, rewrites only the days that its rows fall on, and switches its tables only
-when all are written. It can therefore be stopped at any point and run again.
+Every job validates its files page by page, then merges them all at once into the days that their rows fall on, and
+switches its tables only when all are written. It can therefore be stopped at any point and run again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from spendloom.audits.deliveries import file_claims
 from spendloom.functions.sql import listed, literal
-from spendloom.model import DCM, DSP, RULES, Feed
-from spendloom.operators.deliveries import BY_NAME, CheckedFiles, check_files, last_delivered
+from spendloom.model import DCM, DELIVERY_COLUMNS, DSP, RULES, Feed
+from spendloom.operators.deliveries import BY_NAME, last_delivered
 from spendloom.operators.relational import aggregate, for_both_feeds, stack
 from spendloom.operators.rulebook import Rulebook
-from spendloom.operators.selection import Selection, Workers, names_containing
+from spendloom.operators.selection import Selection, names_containing
 from spendloom.plans.facts import Facts, overrule
+from spendloom.plans.manifest import manifest_rows, not_withdrawn, with_versions
 from spendloom.plans.reporting import generate_report
+from spendloom.plans.validation import FileCounts, check_deliveries
 from spendloom.plans.writes import recording_verdicts, upserting
 from spendloom.session import map_concurrently
-from spendloom.sources.csv_files import FeedScan
 from spendloom.sources.landing import Landing
+from spendloom.sources.paging import settled
 from spendloom.sources.scratch import Scratch
 from spendloom.sources.store import Store
 
@@ -51,23 +54,7 @@ class Load(NamedTuple):
         return rows.where(f"arrived_at <= {literal(self.as_of)}") if self.as_of else rows
 
     def select(self, files: DataFrame) -> DataFrame:
-        return self.selection(self.in_time(files))
-
-
-class FileCounts(NamedTuple):
-    """How many of the selected files a job has loaded, and how many it has rejected."""
-
-    loaded: int = 0
-    rejected: int = 0
-
-    @classmethod
-    def of(cls, files: DataFrame, rejected: DataFrame) -> FileCounts:
-        both = stack([files.select("file_name"), rejected.selectExpr("file_name AS bad")])
-        return cls(*both.selectExpr("count(file_name) - count(DISTINCT bad)", "count(DISTINCT bad)").first())
-
-    @classmethod
-    def total(cls, counts: Iterable[FileCounts]) -> FileCounts:
-        return cls(*map(sum, zip(*counts)))
+        return self.in_time(self.selection(files))
 
 
 def ad_server_load(run_time: datetime) -> Load:
@@ -82,7 +69,7 @@ def provider_load(provider: str, run_time: datetime) -> Load:
 
 def all_providers_load(landing: Landing, run_time: datetime) -> Load:
     """The load of the files of every provider that the listing shows."""
-    return Load(DSP, Workers.providers(landing.listing()).select, run_time)
+    return Load(DSP, landing.worker_selections[DSP], run_time)
 
 
 def ingest_ad_server(landing: Landing, store: Store, run_time: datetime, *, strict: bool = False) -> FileCounts:
@@ -115,23 +102,26 @@ def run_loads(landing: Landing, store: Store, loads: Sequence[Load], *, strict:
 
     The outcome is that of running the loads one after another, but each file is read and each table rewritten only
     once. Within a load the greatest file name wins a key. Other files are recorded with their reasons in
-    ``Feed.rejected``, or stop the job if it is ``strict``.
+    ``Feed.rejected``, or stop the job if it is ``strict``. All enter the manifest. Withdrawn deliveries are left out.
     """
-    rulebook = Rulebook.load(store.read(RULES))
     by_feed = [[load for load in loads if load.feed is feed] for feed in {load.feed for load in loads}]
-    with store.staging() as draft:
-        counts = map_concurrently(store.spark, lambda own: _load_feed(landing, draft, own, rulebook, strict), by_feed)
-    return FileCounts.total(counts)
+    with Scratch(store.spark) as scratch, store.staging() as draft:
+        rulebook = Rulebook.load(store.read(RULES), scratch)
+        listings = landing.deliveries_by_feed([own[0].feed for own in by_feed], scratch)
+
+        def load(own: Sequence[Load]) -> FileCounts:
+            return _load_feed(landing, listings[own[0].feed], draft, own, rulebook, strict)
+
+        return FileCounts.total(map_concurrently(store.spark, load, by_feed))
 
 
 def landing_problems(landing: Landing) -> DataFrame:
     """A dry run of all loads: the files that would be rejected, and those that no worker reads."""
     listing = landing.listing()
     scratch = Scratch(listing.sparkSession)
-    selections = {DCM: names_containing(DCM.name), DSP: Workers.providers(listing).select}
+    selected = landing.select(landing.worker_selections, scratch)
     rejected = for_both_feeds(
-        lambda feed: check_scan(landing.scan(feed, selections[feed], scratch), feed, scratch).rejected,
-        concurrently_in=scratch.spark,
+        lambda feed: check_deliveries(landing, feed, selected[feed], scratch).rejected, concurrently_in=scratch.spark
     )
     unclaimed = file_claims(listing).where("status = 'unclaimed'").selectExpr("file_name", "status AS reason")
     return stack([rejected, unclaimed])
@@ -144,17 +134,16 @@ def scan_files(landing: Landing, feed: Feed, selection: Selection, store: Store)
     return scan.lines
 
 
-def check_scan(scan: FeedScan, feed: Feed, scratch: Scratch, delivery: Sequence[str] = BY_NAME) -> CheckedFiles:
-    """Validate the files of a scan, counting the unreadable ones among the rejected."""
-    sound, rejected = check_files(scan.lines, feed, scratch, delivery)
-    return CheckedFiles(sound, stack([rejected, scan.unreadable]))
-
-
-def _load_feed(landing: Landing, store: Store, loads: Sequence[Load], rulebook: Rulebook, strict: bool) -> FileCounts:
+def _load_feed(
+    landing: Landing, listing: DataFrame, store: Store, loads: Sequence[Load], rulebook: Rulebook, strict: bool
+) -> FileCounts:
     feed = loads[0].feed
     with Scratch(store.spark) as scratch:
-        scan = _scan_once(landing, loads, scratch)
-        sound, faults = check_scan(scan, feed, scratch, _DELIVERY)
+        selected = (load.select(listing).selectExpr("*", f"{place} AS load_no") for place, load in enumerate(loads))
+        claims = settled(not_withdrawn(stack(selected), feed, store), scratch, landing.files_per_page)
+        files = claims.select(*DELIVERY_COLUMNS).distinct() if len(loads) > 1 else claims.drop("load_no")
+        as_seen = partial(_as_seen_by, loads, claims, scratch)
+        sound, faults = check_deliveries(landing, feed, files, scratch, as_seen, _DELIVERY)
         latest = ("max(line_count) AS line_count", "max(arrived_at) AS arrived_at")
         rejected = aggregate(faults, feed.rejected.key, *latest)
         if strict and (first := rejected.orderBy("file_name", "reason").first()):
@@ -170,26 +159,24 @@ def _load_feed(landing: Landing, store: Store, loads: Sequence[Load], rulebook:
                 f"{run_times}[first_load] AS created_at",
                 f"{run_times}[last_load] AS updated_at",
             )
-            overrule(store, feed, Facts.number(stamped, feed.key, scratch), rulebook, scratch)
+            facts = Facts.number(landing.with_folder(stamped, feed), feed.key, scratch)
+            overrule(store, feed, facts, rulebook, scratch)
 
-        def write_verdicts() -> FileCounts:
-            store.write(recording_verdicts(feed, scan.files, rejected))
-            return FileCounts.of(scan.files, rejected)
+        def write_records() -> FileCounts:
+            handled = manifest_rows(with_versions(files, feed, store), sound, rejected)
+            store.write(recording_verdicts(feed, files, rejected), upserting(feed.manifest, handled))
+            return FileCounts.of(files, rejected)
 
-        return map_concurrently(store.spark, lambda step: step(), (write_facts, write_verdicts))[1]
+        return map_concurrently(store.spark, lambda step: step(), (write_facts, write_records))[1]
 
 
-def _scan_once(landing: Landing, loads: Sequence[Load], scratch: Scratch) -> FeedScan:
-    """The files of several loads of one feed. Each line has the ``_DELIVERY`` that it belongs to."""
-    feed, deliveries = loads[0].feed, landing.deliveries(loads[0].feed)
+def _as_seen_by(loads: Sequence[Load], claims: DataFrame, scratch: Scratch, lines: DataFrame) -> DataFrame:
+    """Give the lines of whole files each ``_DELIVERY`` that they belong to."""
     if len(loads) == 1:
-        scan = landing.read(feed, loads[0].select(deliveries), scratch)
-        return scan._replace(lines=loads[0].in_time(scan.lines).selectExpr("*", "0 AS first_load", "0 AS last_load"))
-    listing = scratch.materialize(deliveries)
-    scan = landing.read(feed, stack(load.select(listing) for load in loads).distinct(), scratch)
-    arrivals = scratch.materialize(scan.lines.select("file_name", "arrived_at").distinct())
-    seen = stack(load.select(arrivals).selectExpr("*", f"{place} AS load_no") for place, load in enumerate(loads))
+        return loads[0].in_time(lines).selectExpr("*", "0 AS first_load", "0 AS last_load")
+    arrivals = scratch.materialize(lines.select("file_name", "arrived_at").distinct())
+    claimed = arrivals.join(claims.select("file_name", "load_no"), "file_name")
+    seen = stack(load.in_time(claimed.where(f"load_no = {place}")) for place, load in enumerate(loads))
     views = aggregate(seen, ["file_name", "load_no"], "max(arrived_at) AS seen_until")
     distinct = aggregate(views, ["file_name", "seen_until"], "min(load_no) AS first_load", "max(load_no) AS last_load")
-    lines = scan.lines.join(scratch.materialize(distinct), "file_name").where("arrived_at <= seen_until")
-    return scan._replace(lines=lines.drop("seen_until"))
+    return lines.join(scratch.materialize(distinct), "file_name").where("arrived_at <= seen_until").drop("seen_until")

@@ -18,7 +18,7 @@ from spendloom.operators.labels import label_facts, mislabelled_days
 from spendloom.operators.relational import dates_of, for_both_feeds
 from spendloom.operators.report import report_rows
 from spendloom.operators.rulebook import GREATEST_LABEL, Rulebook, Strategy
-from spendloom.operators.upsert import change_log, last_update, merged_rows, pair_by_key, stamp, updated_since
+from spendloom.operators.upsert import change_log, merged_rows, pair_by_key, stamp
 from spendloom.plans.writes import replacing_dates
 from spendloom.session import map_concurrently
 from spendloom.sources.json_files import write_report_json
@@ -59,8 +59,8 @@ def report_written_days(store: Store, run_time: datetime) -> list[date]:
 
 def refresh_report(store: Store, run_time: datetime) -> list[date]:
     """The same, and also for days with facts stamped later than the report, as imported tables may have."""
-    reported = last_update(store.read(REPORT))
-    newer = dates_of(for_both_feeds(lambda feed: updated_since(store.read(feed.classified), reported)))
+    reported = store.last_update(REPORT)
+    newer = dates_of(for_both_feeds(lambda feed: store.read_updated_since(feed.classified, reported)))
     dates = sorted({*newer, *_written_days(store)})
     generate_report(store, run_time, dates, prune=True)
     return dates
@@ -74,8 +74,8 @@ def report_sources(store: Store) -> Sources:
 
 def relabel(store: Store, feeds: Iterable[Feed], run_time: datetime, strategy: Strategy = GREATEST_LABEL) -> None:
     """Replace the feeds' classified tables by their raw rows under today's rules. Audit times start anew."""
-    rulebook = Rulebook.load(store.read(RULES))
     with Scratch(store.spark) as scratch, store.staging() as draft:
+        rulebook = Rulebook.load(store.read(RULES), scratch)
 
         def replace(feed: Feed) -> None:
             labelled = label_facts(draft.read(feed.raw), rulebook, strategy, scratch)
@@ -88,9 +88,9 @@ def relabel_changed_days(
     store: Store, feed: Feed, run_time: datetime, strategy: Strategy = GREATEST_LABEL
 ) -> list[date]:
     """Label each fact's latest classified row anew, on the days where a label is out of date; return those days."""
-    rulebook = Rulebook.load(store.read(RULES))
-    dates = dates_of(mislabelled_days(store.read(feed.classified), rulebook, strategy))
     with Scratch(store.spark) as scratch:
+        rulebook = Rulebook.load(store.read(RULES), scratch)
+        dates = dates_of(mislabelled_days(store.read(feed.classified), rulebook, strategy))
         latest = last_delivered(store.read(feed.classified, dates), feed, ("updated_at", "id"))
         labelled = label_facts(latest, rulebook, strategy, scratch)
         store.write(replacing_dates(feed.classified, stamp(labelled, run_time), dates))

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 
 from spendloom.model import RULES, Feed, Table
 from spendloom.operators.deliveries import BY_NAME, check_files, last_delivered
-from spendloom.operators.labels import label_facts
 from spendloom.operators.rulebook import Rulebook
 from spendloom.operators.upsert import change_log, stamp
 from spendloom.plans.facts import Facts, write_pairs
@@ -25,9 +24,8 @@ def restate_raw(lines: DataFrame, feed: Feed, store: Store, run_time: datetime)
 def restate_classified(lines: DataFrame, feed: Feed, store: Store, run_time: datetime) -> DataFrame:
     """The same for the classified table, where a known fact under new labels counts as inserted."""
     scratch = Scratch(store.spark)
-    rows, dates = _facts(lines, feed, run_time, scratch)
-    labelled = label_facts(rows, Rulebook.load(store.read(RULES)), scratch=scratch)
-    return _upsert_with_log(Facts(labelled, dates), feed, feed.classified, store, scratch)
+    labelled = _facts(lines, feed, run_time, scratch).labelled(Rulebook.load(store.read(RULES), scratch), scratch)
+    return _upsert_with_log(labelled, feed, feed.classified, store, scratch)
 
 
 def _facts(lines: DataFrame, feed: Feed, run_time: datetime, scratch: Scratch) -> Facts:
@@ -37,5 +35,5 @@ def _facts(lines: DataFrame, feed: Feed, run_time: datetime, scratch: Scratch) -
 
 def _upsert_with_log(facts: Facts, feed: Feed, table: Table, store: Store, scratch: Scratch) -> DataFrame:
     pairs = scratch.materialize(facts.paired_with(store, table))
-    write_pairs(store, table, pairs, facts.dates)
+    write_pairs(store, table, facts, pairs)
     return change_log(pairs, table.key, list(feed.metrics))

@@ -12,7 +12,8 @@ from spendloom.operators.relational import aggregate, join_null_safe, stack
 from spendloom.operators.selection import Workers
 from spendloom.operators.upsert import stamp
 from spendloom.plans.facts import Facts, upsert_facts
-from spendloom.plans.ingest import check_scan
+from spendloom.plans.manifest import not_withdrawn
+from spendloom.plans.validation import check_deliveries
 from spendloom.session import map_concurrently
 from spendloom.sources.landing import Landing
 from spendloom.sources.scratch import Scratch
@@ -29,16 +30,17 @@ def ingest_all_or_nothing(landing: Landing, store: Store, run_time: datetime) ->
 
 
 def _load_workers(landing: Landing, feed: Feed, store: Store, run_time: datetime) -> DataFrame:
-    workers = Workers.ad_server(store.spark) if feed is DCM else Workers.providers(landing.listing())
     scratch = Scratch(store.spark)
-    files = check_scan(landing.scan(feed, workers.select, scratch), feed, scratch)
+    workers = Workers.ad_server(store.spark) if feed is DCM else Workers.providers(landing.listing(scratch))
+    selected = not_withdrawn(workers.select(landing.deliveries(feed, scratch)), feed, store)
+    files = check_deliveries(landing, feed, selected, scratch)
     claims = scratch.materialize(_claims(files, workers))
     stopped = claims.where("NOT is_sound").selectExpr("worker").distinct()
     passing = join_null_safe(claims, stopped, ["worker"], "left_anti")
 
     loadable = files.sound.join(passing, "file_name", "left_semi")
     winners = stamp(last_delivered(loadable, feed, (*BY_NAME, "arrived_at")), run_time)
-    upsert_facts(store, feed.raw, Facts.number(winners, feed.key, scratch))
+    upsert_facts(store, feed.raw, Facts.number(landing.with_folder(winners, feed), feed.key, scratch))
     loaded_keys = files.sound.join(passing, "file_name").selectExpr("worker", *feed.key).distinct()
     return _outcomes(workers, claims, loaded_keys)
 

@@ -98,7 +98,9 @@ def dashboard_view(
     page: Page = Page("dsp_cost", descending=True, number=2),
 ) -> DataFrame:
     """One dashboard request: date range, search, sort and page, with row counts and the report's freshness."""
-    return browse.dashboard_view(Export(spark, data_dir).read(REPORT), dates, text, page)
+    export = Export(spark, data_dir)
+    report = export.read_covering(REPORT, dates.start, dates.end)
+    return browse.dashboard_view(report, dates, text, page, export.last_update(REPORT))
 
 
 def export_report_json(
@@ -112,7 +114,9 @@ def export_report_json(
 
 def last_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fresh the stored report is, and whether facts have been loaded since."""
-    return audits.freshness(Export(spark, data_dir).read(REPORT), *_classified(spark, data_dir))
+    export = Export(spark, data_dir)
+    moment = export.last_update(REPORT)
+    return audits.freshness(moment, *(export.read_updated_since(feed.classified, moment) for feed in FEEDS))
 
 
 def report_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from spendloom.functions import csv_text
 from spendloom.functions.sql import evaluated_once, literal, struct
@@ -24,22 +24,21 @@ from spendloom.sources.scratch import Scratch
 
 
 class FeedScan(NamedTuple):
-    """The names of all ``files``, the ``lines`` of the readable ones, and the others as in ``Feed.rejected``.
+    """The ``lines`` of the readable files, and the other files as in ``Feed.rejected``.
 
     A line has ``file_name``, ``arrived_at`` and the feed's cells as text.
     """
 
-    files: DataFrame
     lines: DataFrame
     unreadable: DataFrame
 
 
-def read_text(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+def read_text(root: Folder, names: Sequence[str]) -> DataFrame:
     """The text lines of the named files under a folder, with their origin."""
     if not names:
-        return no_rows(spark, "file_name string, arrived_at timestamp, block_start bigint, line string")
-    root, path = Folder(spark, folder), "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-    return spark.read.text([escape_glob(root / name) for name in names], lineSep="\n").selectExpr(
+        return no_rows(root.spark, "file_name string, arrived_at timestamp, block_start bigint, line string")
+    path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+    return root.spark.read.text([escape_glob(root / name) for name in names], lineSep="\n").selectExpr(
         f"substring({path}, {len(root.path) + 2}) AS file_name",
         "_metadata.file_modification_time AS arrived_at",
         "_metadata.file_block_start AS block_start",
@@ -75,7 +74,7 @@ def parse_feed_files(
             records.append(located.where("position > header_position AND size(missing) = 0"))
             faults += [_lacking_columns(headers), unclosed.selectExpr("*", "'unclosed quote' AS reason")]
         lines = stack(_bind_cells(part, feed) for part in records)
-    return FeedScan(files.select("file_name"), lines, stack(part.selectExpr(*feed.rejected.columns) for part in faults))
+    return FeedScan(lines, stack(part.selectExpr(*feed.rejected.columns) for part in faults))
 
 
 def _numbered(text: DataFrame) -> DataFrame:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.model import FEEDS, LANDING_FILES, STORED_TABLES, Table
 from spendloom.operators.relational import for_both_feeds
+from spendloom.operators.upsert import last_update, updated_since
 from spendloom.sources.filesystem import Folder, escape_glob
 from spendloom.sources.landing import LandingTables
 from spendloom.sources.scratch import Scratch
@@ -29,6 +31,19 @@ class Export:
             raise ValueError(f"a store does not keep {table.name}; this query needs an export")
         return self._store.read(table)
 
+    def read_covering(self, table: Table, start: date | None, end: date | None) -> DataFrame:
+        """At least the rows of an inclusive date range. A store opens only those days."""
+        return self._store.read_between(table, start, end) if self._store else self.read(table)
+
+    def read_updated_since(self, table: Table, moment: datetime | None) -> DataFrame:
+        if self._store:
+            return self._store.read_updated_since(table, moment)
+        return updated_since(self.read(table), moment)
+
+    def last_update(self, table: Table) -> datetime | None:
+        """A store knows this from its writes, whereas an export has to be read."""
+        return self._store.last_update(table) if self._store else last_update(self.read(table))
+
     def raw_facts(self) -> DataFrame:
         """Both raw tables behind a ``feed`` column."""
         return for_both_feeds(lambda feed: self.read(feed.raw))

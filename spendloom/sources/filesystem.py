@@ -4,25 +4,33 @@ from __future__ import annotations
 
 import re
 import uuid
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+from spendloom.functions.sql import EPOCH
+
 
 def escape_glob(path: str) -> str:
     """Spark's readers take every path as a glob; this makes one stand for itself."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def hadoop_settings(spark: SparkSession) -> JavaObject:
+    """The settings and credentials that Spark's own readers use: the cluster's, and over them the session's."""
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
 class Folder:
-    """A folder on local disk, HDFS or an object store. Names are relative to it."""
+    """A folder on local disk, HDFS or an object store, opened with the session's settings. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._gateway, self._jvm = spark.sparkContext._gateway, spark.sparkContext._jvm
         self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         given = self._hadoop_path(str(path))
-        self._files = given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self.spark, self._files = spark, given.getFileSystem(hadoop_settings(spark))
         self.path: str = self._files.makeQualified(given).toString().rstrip("/")
 
     def __truediv__(self, name: str) -> str:
@@ -30,10 +38,14 @@ class Folder:
 
     @property
     def uri(self) -> str:
-        return self._hadoop_path(self.path).toUri().toASCIIString()
+        return self._child("").toUri().toString().rstrip("/")
+
+    def unmounted(self) -> Folder:
+        """The same existing folder at its address behind any ``viewfs`` mount."""
+        return Folder(self.spark, self._files.resolvePath(self._child("")).toString())
 
     def create(self) -> Folder:
-        self._files.mkdirs(self._hadoop_path(self.path))
+        self._files.mkdirs(self._child(""))
         return self
 
     def matching(self, glob: str, modified_by: datetime | None = None) -> list[str]:
@@ -53,6 +65,31 @@ class Folder:
         finally:
             stream.close()
 
+    def first_bytes(self, name: str, count: int) -> bytes:
+        stream = self._without_checksums.open(self._child(name))
+        try:
+            return bytes(stream.readNBytes(count))
+        finally:
+            stream.close()
+
+    def status(self, name: str) -> tuple[int, datetime] | None:
+        """A file's size and time of last change, or None if there is no such file."""
+        try:
+            status = self._files.getFileStatus(self._child(name))
+        except Py4JJavaError:
+            if self._files.exists(self._child(name)):
+                raise
+            return None
+        changed = EPOCH + timedelta(milliseconds=status.getModificationTime())
+        return None if status.isDirectory() else (status.getLen(), changed)
+
+    def move(self, name: str, new_name: str) -> bool:
+        """Rename a file, unless that would replace another one. Return whether it has moved."""
+        old, new = self._child(name), self._child(new_name)
+        # A local checksum file cannot be named after a file with a colon.
+        files = self._without_checksums if ":" in name else self._files
+        return not files.exists(new) and files.mkdirs(new.getParent()) and files.rename(old, new)
+
     def replace_text(self, name: str, text: str) -> None:
         """Write a small file aside and rename it over any earlier one, so that readers get one or the other whole."""
         draft, final = self._child(f".{uuid.uuid4().hex}.draft"), self._child(name)

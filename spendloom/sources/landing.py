@@ -2,47 +2,92 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched
 from typing import Protocol
 
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from spendloom.model import DSP, Feed
+from spendloom.functions.sql import literal
+from spendloom.model import DCM, DELIVERIES, DELIVERY_COLUMNS, DSP, Feed
 from spendloom.operators.relational import aggregate, stack
-from spendloom.operators.selection import Selection
+from spendloom.operators.selection import Selection, Workers, names_containing
+from spendloom.session import map_concurrently
 from spendloom.sources.csv_files import FeedScan, parse_feed_files, read_text
-from spendloom.sources.listing import list_deliveries, list_files
-from spendloom.sources.local_rows import no_rows
-from spendloom.sources.odd_files import HAS_ODD_NAME, inspect_files, read_lines
+from spendloom.sources.filesystem import Folder
+from spendloom.sources.listing import list_deliveries, with_content_types
+from spendloom.sources.local_rows import local_rows, no_rows
+from spendloom.sources.odd_files import HAS_ODD_NAME, read_odd_files
+from spendloom.sources.paging import ROWS_PER_PAGE, fetch_pages
 from spendloom.sources.scratch import Scratch
 
+_LOOKUPS_PER_THREAD = 64
+
 
 class Landing(Protocol):
-    """What a load needs from the place where deliveries arrive."""
+    """What a load needs from the place where deliveries arrive.
+
+    Providers are discovered from the ``inventory``, if there is one. ``date_formats`` are the Spark datetime
+    patterns that the senders use besides year-month-day.
+    """
+
+    inventory: DataFrame | None
+    date_formats: Sequence[str] = ()
+    files_per_page: int = ROWS_PER_PAGE
+
+    def address(self, feed: Feed) -> str:
+        """Where the feed's files lie. File names rank only against those from the same address."""
+
+    def deliveries(self, feed: Feed, scratch: Scratch | None = None) -> DataFrame:
+        """One row of ``DELIVERIES`` per file that a load of ``feed`` can select."""
+
+    def pages(self, feed: Feed, deliveries: DataFrame) -> Iterator[FeedScan]:
+        """Some of the ``deliveries`` as files of ``feed``, in one or more scans. Each lasts until the next is taken."""
+
+    @property
+    def worker_selections(self) -> dict[Feed, Selection]:
+        """How to pick the ad server's files and every provider's from all ``deliveries``."""
 
-    def listing(self) -> DataFrame:
+        def provider_files(deliveries: DataFrame) -> DataFrame:
+            return Workers.providers(deliveries if self.inventory is None else self.inventory).select(deliveries)
+
+        return {DCM: names_containing(DCM.name), DSP: provider_files}
+
+    def listing(self, scratch: Scratch | None = None) -> DataFrame:
         """Every object where the platforms deliver: ``file_name``, ``size_bytes``, ``content_type``."""
+        return with_content_types(self.deliveries(DSP, scratch)) if self.inventory is None else self.inventory
 
-    def deliveries(self, feed: Feed) -> DataFrame:
-        """One row per file that a load of ``feed`` can select, with ``file_name`` and ``arrived_at``."""
+    def deliveries_by_feed(self, feeds: Collection[Feed], scratch: Scratch) -> dict[Feed, DataFrame]:
+        """Each feed's ``deliveries``. Feeds that share a folder share one listing."""
+        feed_at = {self.address(feed): feed for feed in feeds}
+        listings = {address: self.deliveries(feed, scratch) for address, feed in feed_at.items()}
+        return {feed: listings[self.address(feed)] for feed in feeds}
 
-    def read(self, feed: Feed, deliveries: DataFrame, scratch: Scratch) -> FeedScan:
-        """Some of the ``deliveries``, read as files of ``feed``."""
+    def select(self, selections: Mapping[Feed, Selection], scratch: Scratch) -> dict[Feed, DataFrame]:
+        return {feed: selections[feed](files) for feed, files in self.deliveries_by_feed(selections, scratch).items()}
 
     def scan(self, feed: Feed, selection: Selection, scratch: Scratch) -> FeedScan:
-        """The selected files. No other is opened."""
-        return self.read(feed, selection(self.deliveries(feed)), scratch)
+        """All selected files, gathered page by page into one table. No other file is opened."""
+        pages = self.pages(feed, selection(self.deliveries(feed, scratch)))
+        both = scratch.materialize_all(map(stack, pages))
+        lines = both.where("reason IS NULL").select("file_name", "arrived_at", *feed.cells)
+        return FeedScan(lines, both.where("reason IS NOT NULL").select(*feed.rejected.columns))
+
+    def with_folder(self, facts: DataFrame, feed: Feed) -> DataFrame:
+        """Mark facts as coming from here."""
+        return facts.selectExpr("*", f"{literal(self.address(feed))} AS folder")
 
 
 @dataclass(frozen=True)
 class LandingFolder(Landing):
     """CSV files under ``path``, or with ``folder_per_feed`` under its subfolders ``dcm`` and ``dsp``.
 
-    Every selected file is read or reported as unreadable, whatever its name, and none stops the others. Providers
-    are discovered from the ``inventory``, if one is given. A line arrives when its file was last modified, unless
-    senders are trusted to give an ISO 8601 time in the ``arrival_column``.
+    The path can be any that the session can open. Every selected file is read or reported as unreadable, whatever
+    its name, and none stops the others. Files are listed and opened ``files_per_page`` at a time, because Spark plans
+    a scan from a list of paths in memory. A line arrives when its file was last modified, unless senders are trusted
+    to give an ISO 8601 time in the ``arrival_column``.
     """
 
     spark: SparkSession
@@ -50,26 +95,44 @@ class LandingFolder(Landing):
     inventory: DataFrame | None = None
     folder_per_feed: bool = False
     arrival_column: str | None = None
+    date_formats: Sequence[str] = ()
+    files_per_page: int = ROWS_PER_PAGE
 
     def folder_of(self, feed: Feed) -> str:
         return f"{self.path}/{feed.name}" if self.folder_per_feed else self.path
 
-    def listing(self) -> DataFrame:
-        return list_files(self.spark, self.folder_of(DSP)) if self.inventory is None else self.inventory
+    def address(self, feed: Feed) -> str:
+        return self.root(feed).path
+
+    def root(self, feed: Feed) -> Folder:
+        return Folder(self.spark, self.folder_of(feed)).unmounted()
+
+    def deliveries(self, feed: Feed, scratch: Scratch | None = None) -> DataFrame:
+        return list_deliveries(self.spark, self.root(feed) / "", scratch, self.files_per_page)
+
+    def look_up(self, feed: Feed, names: Sequence[str]) -> DataFrame:
+        """The ``deliveries`` that now lie under a page of names, found without listing the folder."""
+        root = self.root(feed)
+
+        def found(some: Sequence[str]) -> list[tuple]:
+            return [(name, *status) for name in some if (status := root.status(name))]
 
-    def deliveries(self, feed: Feed) -> DataFrame:
-        return list_deliveries(self.spark, self.folder_of(feed))
+        parts = map_concurrently(self.spark, found, batched(names, _LOOKUPS_PER_THREAD))
+        return local_rows(self.spark, DELIVERIES, (dict(zip(DELIVERY_COLUMNS, row)) for part in parts for row in part))
 
-    def read(self, feed: Feed, deliveries: DataFrame, scratch: Scratch) -> FeedScan:
-        # Spark plans any file scan from a list of paths, so fetching them costs no more than the scan itself.
-        listed = deliveries.selectExpr("file_name", "size_bytes", "arrived_at", f"{HAS_ODD_NAME} AS is_odd").toArrow()
-        files, folder = self.spark.createDataFrame(listed), self.folder_of(feed)
-        usual_names = listed["file_name"].filter(pc.invert(listed["is_odd"])).to_pylist()
-        text, inspected = read_text(self.spark, folder, usual_names), files.selectExpr("*", "string(NULL) AS reason")
-        if len(usual_names) < len(listed):
-            odd = scratch.materialize(inspect_files(files.where("is_odd"), folder))
-            text, inspected = stack([text, read_lines(odd, folder)]), stack([files.where("NOT is_odd"), odd])
-        return parse_feed_files(inspected, text, feed, scratch, self.arrival_column)
+    def pages(self, feed: Feed, deliveries: DataFrame) -> Iterator[FeedScan]:
+        """A delivery that has been ``moved_to`` another name is read from there, under its own."""
+        root, moved_to = self.root(feed), "moved_to" if "moved_to" in deliveries.columns else "string(NULL)"
+        is_odd = f"{HAS_ODD_NAME} OR {moved_to} IS NOT NULL AS is_odd"
+        marked = deliveries.selectExpr(*DELIVERY_COLUMNS, f"{moved_to} AS moved_to", is_odd)
+        for page in fetch_pages(marked, self.files_per_page):
+            usual = page.filter(pc.invert(page["is_odd"])).select(list(DELIVERY_COLUMNS))
+            files = self.spark.createDataFrame(usual).selectExpr("*", "string(NULL) AS reason")
+            text = read_text(root, usual["file_name"].to_pylist())
+            if odd := page.filter(page["is_odd"]).to_pylist():
+                files, text = map(stack, zip((files, text), read_odd_files(root, odd)))
+            with Scratch(self.spark) as scratch:
+                yield parse_feed_files(files, text, feed, scratch, self.arrival_column)
 
 
 @dataclass(frozen=True)
@@ -79,13 +142,12 @@ class LandingTables(Landing):
     inventory: DataFrame
     lines: Mapping[Feed, DataFrame]
 
-    def listing(self) -> DataFrame:
-        return self.inventory
+    def address(self, feed: Feed) -> str:
+        return feed.lines.name
 
-    def deliveries(self, feed: Feed) -> DataFrame:
-        return aggregate(self.lines[feed], ["file_name"], "min(arrived_at) AS arrived_at")
+    def deliveries(self, feed: Feed, scratch: Scratch | None = None) -> DataFrame:
+        return aggregate(self.lines[feed], ["file_name"], "bigint(NULL) AS size_bytes", "min(arrived_at) AS arrived_at")
 
-    def read(self, feed: Feed, deliveries: DataFrame, scratch: Scratch) -> FeedScan:
-        files = scratch.materialize(deliveries.select("file_name"))
-        lines = self.lines[feed].join(files, "file_name", "left_semi")
-        return FeedScan(files, lines, no_rows(scratch.spark, feed.rejected.schema))
+    def pages(self, feed: Feed, deliveries: DataFrame) -> Iterator[FeedScan]:
+        lines = self.lines[feed].join(deliveries.select("file_name"), "file_name", "left_semi")
+        yield FeedScan(lines, no_rows(lines.sparkSession, feed.rejected.schema))

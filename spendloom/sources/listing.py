@@ -1,71 +1,65 @@
-"""Every file under a folder, including those that Spark's own file sources pass over.
+"""Every file under a folder, at any address that the session can open.
 
-Spark leaves out empty files and hidden names, which are just what an operator wants to see in a manifest. So tasks
-list the folder with Arrow. One task names the top level's entries, and the rest is spread over the cluster by name:
-the subfolders, and on a mounted disk also the look-up of each file's size and time.
+Spark's file index holds a whole listing in memory, and leaves out the empty files and hidden names that an operator
+wants to see. So the folder is walked with Hadoop's paged listings instead, and each page becomes rows of a table.
+That loop, ``FolderWalk.java``, runs inside Spark's JVM, because from Python it would take several calls per file.
 """
 
 from __future__ import annotations
 
-import itertools
-import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import cache
+from importlib.resources import files
 
-import pyarrow as pa
-import pyarrow.fs as arrow_files
+from py4j.java_gateway import JavaGateway, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-from spendloom.sources.filesystem import Folder
+from spendloom.model import DELIVERIES
+from spendloom.sources.filesystem import hadoop_settings
+from spendloom.sources.paging import ROWS_PER_PAGE, gather_pages
+from spendloom.sources.scratch import Scratch
 
-_ENTRY = "file_name string, size_bytes bigint, arrived_at timestamp"
-_ROWS_PER_BATCH = 10_000
 
-Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
-
-
-def list_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+def list_deliveries(
+    spark: SparkSession, folder: str, scratch: Scratch | None = None, page_rows: int = ROWS_PER_PAGE
+) -> DataFrame:
     """One row per file at any depth: its relative ``file_name``, ``size_bytes``, and last change as ``arrived_at``."""
-    name_top_level, look_up = _listing_tasks(Folder(spark, folder).uri)
-    root = spark.sql("SELECT '' AS file_name, bigint(NULL) AS size_bytes, timestamp(NULL) AS arrived_at")
-    spread = root.mapInArrow(name_top_level, _ENTRY).repartition(spark.sparkContext.defaultParallelism, "file_name")
-    return spread.mapInArrow(look_up, _ENTRY).where("size_bytes IS NOT NULL")
+    return gather_pages(_pages(spark, folder, page_rows), scratch)
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The same files with ``file_name``, ``size_bytes`` and ``content_type``."""
+def with_content_types(deliveries: DataFrame) -> DataFrame:
+    """A manifest of files: ``file_name``, ``size_bytes`` and ``content_type``."""
     is_csv = r"file_name RLIKE r'(?i)\.csv\z'"
-    return list_deliveries(spark, folder).selectExpr(
+    return deliveries.selectExpr(
         "file_name", "size_bytes", f"IF({is_csv}, 'text/csv', 'application/octet-stream') AS content_type"
     )
 
 
-def _listing_tasks(root_uri: str) -> tuple[Task, Task]:
-    """Both steps of a listing. An entry without a size is a folder or has yet to be looked up."""
-
-    def as_batches(entries, root, schema):
-        for part in itertools.batched(entries, _ROWS_PER_BATCH):
-            rows = [(entry.path[len(root) + 1 :], entry.size, entry.mtime) for entry in part]
-            yield pa.record_batch(list(map(list, zip(*rows))), schema=schema)
-
-    def name_top_level(batches):
-        files, root = arrow_files.FileSystem.from_uri(root_uri)
-        for batch in batches:
-            if isinstance(files, arrow_files.LocalFileSystem):
-                entries = (arrow_files.FileInfo(entry.path) for entry in os.scandir(root))
-            else:
-                entries = files.get_file_info(arrow_files.FileSelector(root))
-            yield from as_batches(entries, root, batch.schema)
-
-    def look_up(batches):
-        files, root = arrow_files.FileSystem.from_uri(root_uri)
-        for batch in batches:
-            yield batch
-            names = batch.filter(batch["size_bytes"].is_null())["file_name"].to_pylist()
-            entries = files.get_file_info([f"{root}/{name}" for name in names])
-            yield from as_batches(entries, root, batch.schema)
-            for entry in entries:
-                if entry.type == arrow_files.FileType.Directory:
-                    below = files.get_file_info(arrow_files.FileSelector(entry.path, recursive=True))
-                    yield from as_batches(below, root, batch.schema)
-
-    return name_top_level, look_up
+def folder_digest(spark: SparkSession, folder: str) -> int:
+    """A number that changes when a file is added, replaced or removed. It takes no Spark job and writes nothing."""
+    return _walk(spark, folder).digest()
+
+
+def _pages(spark: SparkSession, folder: str, page_rows: int) -> Iterator[DataFrame]:
+    schema = getattr(spark._jvm, "org.apache.spark.sql.types.StructType").fromDDL(DELIVERIES.schema)
+    walk = _walk(spark, folder)
+    page = walk.nextPage(page_rows)
+    while True:
+        yield DataFrame(spark._jsparkSession.createDataFrame(page, schema), spark)
+        if (page := walk.nextPage(page_rows)).isEmpty():
+            return
+
+
+def _walk(spark: SparkSession, folder: str) -> JavaObject:
+    gateway = spark.sparkContext._gateway
+    arguments = gateway.new_array(getattr(gateway.jvm, "java.lang.Object"), 2)
+    arguments[0], arguments[1] = hadoop_settings(spark), getattr(gateway.jvm, "org.apache.hadoop.fs.Path")(folder)
+    return _walk_constructor(gateway).newInstance(arguments)
+
+
+@cache
+def _walk_constructor(gateway: JavaGateway) -> JavaObject:
+    """Spark's own Java compiler builds the class, so there is no jar to build or to ship."""
+    compiler = getattr(gateway.jvm, "org.codehaus.janino.SimpleCompiler")()
+    compiler.cook(files(__package__).joinpath("FolderWalk.java").read_text(encoding="utf-8"))
+    return compiler.getClassLoader().loadClass("FolderWalk").getConstructors()[0]

@@ -1,91 +1,95 @@
-"""Files whose name would mislead Spark's text source, read by their content instead.
+"""Files whose name would mislead Spark's text source, read under an alias that fits their content.
 
-Spark skips hidden names, cannot open one with a colon, and fails the whole scan if a name promises an archive that
-the file is not. Tasks read these few files with Arrow: plain ones in blocks, archives from start to end.
+Spark skips hidden names, cannot open a local one with a colon, and fails the whole scan if a name promises an archive
+that the file is not. So each such file is mounted under a plain name, in a ``viewfs`` table that exists only in the
+options of one scan. Nothing is copied, and Spark reads the files with the session's own settings, plain ones in splits.
 """
 
 from __future__ import annotations
 
-import io
+import posixpath
+from collections.abc import Sequence
+from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.compute as pc
-import pyarrow.fs as arrow_files
 from pyspark.sql import DataFrame
 
-from spendloom.operators.relational import spread
+from spendloom.model import DELIVERY_COLUMNS, Table
+from spendloom.session import map_concurrently
 from spendloom.sources.filesystem import Folder
+from spendloom.sources.local_rows import local_rows
 
 _ARCHIVE_SUFFIX = r"(?i)\.(gz|gzip|bz2|zstd?|deflate|lz4|snappy)\z"
 HAS_ODD_NAME = rf"(file_name RLIKE r'(^|/)[_.]|\._COPYING_(/|\z)|:' OR file_name RLIKE r'{_ARCHIVE_SUFFIX}')"
 
-BLOCK_BYTES = 2**25
-
-# The first bytes of gzip, bzip2 and Zstandard files.
-_CODECS = {b"\x1f\x8b\x08": "gzip", b"BZh": "bz2", b"\x28\xb5\x2f": "zstd"}
-
-
-def inspect_files(files: DataFrame, folder: str) -> DataFrame:
-    """Add each file's ``codec``, null for plain text, and the ``reason`` why it cannot be read, if there is one."""
-    root_uri, block_bytes = Folder(files.sparkSession, folder).uri, BLOCK_BYTES
-
-    def inspect(batches):
-        storage, root = arrow_files.FileSystem.from_uri(root_uri)
-
-        def read_through(path, codec):
-            with storage.open_input_stream(path, compression=codec) as stream:
-                while stream.read_buffer(block_bytes).size:
-                    pass
-
-        def verdict(path):
-            with storage.open_input_file(path) as file:
-                codec = _CODECS.get(file.read(3))
+# A task holds an archive whole to test it. A larger one is not tested, and stops the load if it is broken.
+MAX_TESTED_BYTES = 2**28
+
+# The first bytes of gzip, bzip2 and Zstandard files, and the suffixes by which Spark knows them.
+_SUFFIXES = {b"\x1f\x8b\x08": ".gz", b"BZh": ".bz2", b"\x28\xb5\x2f": ".zst"}
+_CODECS = {".gz": "gzip", ".bz2": "bz2", ".zst": "zstd"}
+
+_MOUNT = "spendloom-aliases"
+_MOUNT_OPTIONS = {
+    "fs.viewfs.impl.disable.cache": "true",
+    "fs.viewfs.enable.inner.cache": "false",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+_INSPECTED = Table("odd_files", {**DELIVERY_COLUMNS, "alias": "string", "reason": "string"}, key=("file_name",))
+
+
+def read_odd_files(root: Folder, page: Sequence[dict]) -> tuple[DataFrame, DataFrame]:
+    """A page of deliveries, each with the ``reason`` why it cannot be read, if any; and the others' text lines.
+
+    A delivery lies under its ``file_name``, unless it has been ``moved_to`` another.
+    """
+    files = map_concurrently(root.spark, lambda numbered: _mounted(root, *numbered), enumerate(page))
+    archives = [file for file in files if "." in file["alias"] and file["size_bytes"] <= MAX_TESTED_BYTES]
+    broken = _broken_aliases(_scan(root, archives, "binaryFile")) if archives else set()
+    for file in files:
+        if file["alias"] in broken:
+            file["reason"] = "broken archive"
+        elif file["file_name"].endswith("._COPYING_"):
+            file["reason"] = "upload in progress"
+    inspected = local_rows(root.spark, _INSPECTED, files)
+    text = _scan(root, [file for file in files if "reason" not in file], "text").selectExpr(
+        "_metadata.file_name AS alias", "_metadata.file_block_start AS block_start", "value AS line"
+    )
+    # The join must keep each block's lines in order, and a page of names is small.
+    named = text.join(inspected.hint("broadcast"), "alias")
+    return inspected.drop("alias"), named.select("file_name", "arrived_at", "block_start", "line")
+
+
+def _mounted(root: Folder, number: int, file: dict) -> dict:
+    subfolder, name = posixpath.split(file.get("moved_to") or file["file_name"])
+    parent = Folder(root.spark, root / subfolder).unmounted()
+    suffix = _SUFFIXES.get(parent.first_bytes(name, 3), "")
+    return {**file, "alias": f"{number}{suffix}", "uri": f"{parent.uri}/{quote(name)}"}
+
+
+def _scan(root: Folder, files: Sequence[dict], file_format: str) -> DataFrame:
+    links = {f"fs.viewfs.mounttable.{_MOUNT}.link./{file['alias']}": file["uri"] for file in files}
+    paths = [f"viewfs://{_MOUNT}/{file['alias']}" for file in files]
+    return root.spark.read.load(paths, file_format, lineSep="\n", **_MOUNT_OPTIONS, **links)
+
+
+def _broken_aliases(archives: DataFrame) -> set[str]:
+    """Unpack each archive once for a trial, because Spark's reader can only fail or silently stop short."""
+    codecs = _CODECS
+
+    def keep_broken(batches):
+        def is_broken(alias, content):
             try:
-                if codec:
-                    read_through(path, codec)
+                with pa.input_stream(content.as_buffer(), codecs[posixpath.splitext(alias)[1]]) as stream:
+                    while stream.read_buffer(2**24).size:
+                        pass
             except OSError:
-                # If the bytes themselves cannot be read either, the fault is not the sender's and the task fails.
-                read_through(path, None)
-                return codec, "broken archive"
-            return codec, "upload in progress" if path.endswith("._COPYING_") else None
+                return True
+            return False
 
         for batch in filter(len, batches):
-            verdicts = zip(*(verdict(f"{root}/{name}") for name in batch["file_name"].to_pylist()))
-            codecs, reasons = (pa.array(column, pa.string()) for column in verdicts)
-            yield batch.append_column("codec", codecs).append_column("reason", reasons)
-
-    return spread(files).mapInArrow(inspect, f"{files.schema.toDDL()}, codec string, reason string")
-
-
-def read_lines(inspected: DataFrame, folder: str) -> DataFrame:
-    """One row per ``line`` of readable files, in order within each ``block_start``."""
-    root_uri, block_bytes = Folder(inspected.sparkSession, folder).uri, BLOCK_BYTES
-
-    def read(batches):
-        storage, root = arrow_files.FileSystem.from_uri(root_uri)
-
-        def blocks(file_name, codec, block_start):
-            """A block ends with the line that its last byte reaches, and the next one skips what is left of that."""
-            path = f"{root}/{file_name}"
-            source = storage.open_input_stream(path, compression=codec) if codec else storage.open_input_file(path)
-            with io.BufferedReader(source) as stream:
-                skipped = 0
-                if block_start:
-                    stream.seek(block_start)
-                    skipped = len(stream.readline())
-                while skipped <= block_bytes and (data := stream.read(block_bytes - skipped) + stream.readline()):
-                    yield block_start, data.decode("utf-8" if block_start else "utf-8-sig", "replace")
-                    if not codec:
-                        return
-                    block_start += len(data)
-
-        for batch in batches:
-            for row, block in enumerate(batch.select(["file_name", "codec", "block_start"]).to_pylist()):
-                for start, text in blocks(**block):
-                    lines = pc.split_pattern(pa.array([text.removesuffix("\n")]), "\n").flatten()
-                    origin = batch.select(["file_name", "arrived_at"]).take(pa.repeat(row, len(lines)))
-                    yield origin.append_column("block_start", pa.repeat(start, len(lines))).append_column("line", lines)
-
-    starts = f"sequence(0L, IF(codec IS NULL, size_bytes, 0L), {block_bytes})"
-    split = inspected.where("reason IS NULL").selectExpr("*", f"explode({starts}) AS block_start")
-    return spread(split).mapInArrow(read, "file_name string, arrived_at timestamp, block_start bigint, line string")
+            yield batch.select(["alias"]).filter(list(map(is_broken, batch["alias"].to_pylist(), batch["content"])))
+
+    contents = archives.selectExpr("_metadata.file_name AS alias", "content")
+    return {row.alias for row in contents.mapInArrow(keep_broken, "alias string").collect()}

@@ -4,8 +4,12 @@
     <root>/_current/<table>.json
 
 Overwriting a Parquet folder loses its rows if the job stops at the wrong moment. So a job writes the days that it
-changes aside, and only then switches the table's pointer. A table may have one writer at a time; nothing enforces
-that. Tables are switched one after another, so every job is written such that running it again completes it.
+changes aside, and only then switches the table's pointer. A table may have one writer at a time, and a job that finds
+its pointer moved by another gives up. Tables are switched one after another, so every job is written such that
+running it again completes it.
+
+A write observes the greatest id and update time of the rows that pass through it, and the pointer keeps them. So new
+ids and a table's freshness need no scan.
 """
 
 from __future__ import annotations
@@ -16,29 +20,50 @@ import uuid
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
+from functools import lru_cache
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from spendloom.functions.sql import literal
+from spendloom.functions.sql import from_micros, literal, to_micros
 from spendloom.functions.times import on_dates
 from spendloom.model import STORED_TABLES, Table
 from spendloom.operators.constraints import conform
 from spendloom.operators.relational import stack
+from spendloom.operators.upsert import last_update, updated_since
 from spendloom.session import map_concurrently
 from spendloom.sources.filesystem import Folder, escape_glob
 from spendloom.sources.local_rows import no_rows
 
 MAX_APPENDED_FOLDERS = 30
+FULL_FILE_BYTES = 2**23
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another job has changed a table since this one read it. This one has switched nothing, and can be run again."""
 
 
 class Entry(NamedTuple):
-    """A table's pointer. ``folders`` holds each written day's folder, or None if the day was left empty."""
+    """A table's pointer. ``folders`` holds each written day's folder, or None if the day was left empty.
+
+    ``updated`` has for each folder a time, in microseconds, after which none of its rows was updated, and whether one
+    is known to have been updated just then. No id in the table has ever exceeded ``last_id``, if that is known.
+    """
 
     schema: str
     folders: Mapping[str, str | None] = {}
     attached: str | None = None
     notes: Mapping[str, Any] = {}
+    updated: Mapping[str, tuple[int, bool]] = {}
+    last_id: int | None = None
+
+    def overlaid(self, written: Entry) -> Entry:
+        """The pointer after a write has added or replaced some folders."""
+        updated = {day: bound for day, bound in self.updated.items() if day not in written.folders}
+        last_id = None if None in (self.last_id, written.last_id) else max(self.last_id, written.last_id)
+        folders = {**self.folders, **written.folders}
+        return Entry(written.schema, folders, self.attached, {}, {**updated, **written.updated}, last_id)
 
 
 class Rewrite(NamedTuple):
@@ -49,6 +74,18 @@ class Rewrite(NamedTuple):
     dates: Collection[date] | None = None
 
 
+class Patch(NamedTuple):
+    """The rows that take the place of those stored rows on ``dates`` for which ``replaces`` is true.
+
+    The days' other rows go straight from their old files to the new ones. Only small files are gathered on the way.
+    """
+
+    table: Table
+    rows: DataFrame
+    dates: Collection[date]
+    replaces: Column
+
+
 class Append(NamedTuple):
     """Rows to add to an undated table such as a log. Its folders are merged once they are many."""
 
@@ -69,17 +106,21 @@ class Store:
         self.root = Folder(spark, root)
         self._pointers = Folder(spark, self.root / "_current")
         self._staged: dict[str, dict[str, Entry]] | None = None
+        self._seen: dict[str, str | None] = {}
+        self._switched_last: set[str] = set()
+        # Folders never change, so a job that reads the same days several times lists their files once.
+        self._parquet = lru_cache(maxsize=8)(self._read_parquet)
 
     def table_names(self) -> list[str]:
         return sorted(self._entries())
 
     def create_tables(self, tables: Iterable[Table] = STORED_TABLES) -> None:
-        """Declare the absent tables, empty. An existing table is only checked against its declaration."""
+        """Declare the absent tables, empty. An existing table must match its declaration but for bookkeeping."""
         with self.staging() as draft:
             for table in tables:
                 if (entry := draft._pointer(table.pointer).get(table.name)) is None:
                     draft._stage(table, draft._entry(table))
-                elif entry.schema != table.as_stored.schema:
+                elif not (entry.schema.startswith(table.schema) and table.as_stored.schema.startswith(entry.schema)):
                     raise ValueError(f"{table.name} exists with another schema: {entry.schema}")
 
     def attach(self, sources: Mapping[Table, str | Store]) -> None:
@@ -93,16 +134,14 @@ class Store:
                     folders = {day: folder and source._path(folder) for day, folder in entry.folders.items()}
                     draft._stage(table, entry._replace(folders=folders))
                 else:
-                    draft._stage(table, entry._replace(attached=source))
+                    draft._stage(table, entry._replace(attached=source, last_id=None))
 
     def read(self, table: Table, dates: Collection[date] | None = None) -> DataFrame:
         """A table, or only its ``dates``. A table without data reads as empty."""
+        if dates is not None:
+            return self._read_dates(table, dates)
         entry = self._entry(table)
-        if dates is None:
-            return self._scan(table.schema, entry, entry.folders)
-        days = set(map(date.isoformat, dates))
-        needed = entry._replace(attached=None) if days <= entry.folders.keys() else entry
-        return self._scan(table.schema, needed, days).where(on_dates(dates))
+        return self._scan(table.schema, entry, entry.folders)
 
     def read_named(self, name: str) -> DataFrame:
         """Any table of the store, under the schema that it was written with."""
@@ -117,7 +156,27 @@ class Store:
         days = [day for day in entry.folders if start.isoformat() <= day <= end.isoformat()]
         return self._scan(table.schema, entry, days).where(f"date >= {literal(start)} AND date <= {literal(end)}")
 
-    def write(self, *changes: Rewrite | Append) -> None:
+    def read_updated_since(self, table: Table, moment: datetime | None) -> DataFrame:
+        """The rows updated after ``moment``. Days whose write saw no such row are not opened."""
+        entry = self._entry(table)
+        older = {day for day, (bound, _) in entry.updated.items() if moment and bound <= to_micros(moment)}
+        return updated_since(self._scan(table.schema, entry, entry.folders.keys() - older), moment)
+
+    def last_update(self, table: Table) -> datetime | None:
+        """The greatest ``updated_at``. Files are read only if they are attached, or if the latest row has gone."""
+        seen = (bound for bound, is_reached in self._entry(table).updated.values() if is_reached)
+        known = from_micros(max(seen, default=None))
+        return last_update(self.read_updated_since(table, known)) or known
+
+    def last_id(self, table: Table) -> int:
+        """A number from zero up that no id of the table has exceeded. Rows that no write has seen are read once."""
+        with self.staging() as draft:
+            if (entry := draft._entry(table)).last_id is None:
+                entry = entry._replace(last_id=draft.read(table).selectExpr("greatest(max(id), 0)").first()[0])
+                draft._stage(table, entry)
+        return entry.last_id
+
+    def write(self, *changes: Rewrite | Patch | Append) -> None:
         """Write different tables aside at the same time; once all are complete, switch them in the order given."""
         with self.staging() as draft:
             for change, entry in zip(changes, map_concurrently(self.spark, draft._write_aside, changes)):
@@ -130,9 +189,11 @@ class Store:
             yield self
             return
         draft = copy.copy(self)
-        draft._staged = {}
+        draft._staged, draft._seen, draft._switched_last = {}, {}, set()
         yield draft
-        for pointer in draft._staged:
+        if moved := [pointer for pointer in draft._staged if draft._switched(pointer) != self._switched(pointer)]:
+            raise ConcurrentWriteError(f"another job has written {', '.join(moved)} meanwhile; run this one again")
+        for pointer in sorted(draft._staged, key=lambda pointer: pointer in draft._switched_last):
             entries = {name: entry._asdict() for name, entry in draft._pointer(pointer).items()}
             self._pointers.replace_text(f"{pointer}.json", json.dumps(entries, indent=1, sort_keys=True))
 
@@ -162,8 +223,16 @@ class Store:
                         superseded.append(self.root / part)
         return superseded
 
+    def _switched(self, pointer: str) -> str | None:
+        """A pointer file's text. A staging view keeps to the text that it read first."""
+        if self._staged is None:
+            return self._pointers.read_text(f"{pointer}.json")
+        if pointer not in self._seen:
+            self._seen.setdefault(pointer, self._pointers.read_text(f"{pointer}.json"))
+        return self._seen[pointer]
+
     def _pointer(self, pointer: str) -> dict[str, Entry]:
-        switched = json.loads(self._pointers.read_text(f"{pointer}.json") or "{}")
+        switched = json.loads(self._switched(pointer) or "{}")
         return {name: Entry(**entry) for name, entry in switched.items()} | (self._staged or {}).get(pointer, {})
 
     def _entries(self, switched_by: datetime | None = None) -> dict[str, Entry]:
@@ -175,46 +244,80 @@ class Store:
 
     def _stage(self, table: Table, entry: Entry) -> None:
         self._staged.setdefault(table.pointer, {})[table.name] = entry
+        if table.records_work:
+            self._switched_last.add(table.pointer)
 
     def _path(self, folder: str) -> str:
         """Folders are relative to the root, but for those of another store, which are URIs."""
         return folder if ":" in folder else self.root / folder
 
-    def _scan(self, schema: str, entry: Entry, days: Iterable[str]) -> DataFrame:
-        def parquet(*paths: str) -> DataFrame:
-            return self.spark.read.schema(schema).parquet(*map(escape_glob, paths))
+    def _read_parquet(self, schema: str, *paths: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*map(escape_glob, paths))
 
+    def _read_dates(self, table: Table, dates: Collection[date], files: str = "true") -> DataFrame:
+        entry, days = self._entry(table), set(map(date.isoformat, dates))
+        needed = entry._replace(attached=None) if days <= entry.folders.keys() else entry
+        return self._scan(table.schema, needed, days, files).where(on_dates(dates))
+
+    def _scan(self, schema: str, entry: Entry, days: Iterable[str], files: str = "true") -> DataFrame:
+        """The rows of some days and all attached ones, from the files whose ``_metadata`` meets a condition."""
         paths = [self._path(folder) for day in sorted(days) if (folder := entry.folders.get(day))]
-        parts = [parquet(*paths)] if paths else []
+        parts = [self._parquet(schema, *paths).where(files)] if paths else []
         if entry.attached:
-            parts.append(parquet(entry.attached).where(f"NOT {on_dates(map(date.fromisoformat, entry.folders))}"))
+            written_since = on_dates(map(date.fromisoformat, entry.folders))
+            parts.append(self._parquet(schema, entry.attached).where(f"{files} AND NOT {written_since}"))
         return stack(parts) if parts else no_rows(self.spark, schema)
 
-    def _write_aside(self, change: Rewrite | Append) -> Entry:
+    def _write_aside(self, change: Rewrite | Patch | Append) -> Entry:
         table = change.table.as_stored
-        entry = self._entry(table)._replace(schema=table.schema, notes={})
+        entry = self._entry(table)
         if isinstance(change, Append):
             if entry.attached or len(entry.folders) >= MAX_APPENDED_FOLDERS:
-                return self._write_aside(replacement(table, stack([self.read(table), change.rows]).hint("rebalance")))
-            return entry._replace(folders={**entry.folders, **self._write_folder(table, change.rows)})
-        _, rows, dates = change
+                return self._write_folder(table, stack([self.read(table), change.rows]).hint("rebalance"))
+            return entry.overlaid(self._write_folder(table, change.rows))
+        _, rows, dates = change[:3]
         if dates is not None and not dates:
-            return self._entry(table)
-        written = self._write_folder(table, rows if isinstance(rows, DataFrame) else rows(self.read(table, dates)))
+            return entry
+        if isinstance(change, Patch):
+            small, full = (
+                self._read_dates(table, dates, f"_metadata.file_size {sign} {FULL_FILE_BYTES}").where(~change.replaces)
+                for sign in ("<", ">=")
+            )
+            written = self._write_folder(table, conform(rows, table).union(small), in_full_files=full)
+        else:
+            written = self._write_folder(table, rows if isinstance(rows, DataFrame) else rows(self.read(table, dates)))
         if dates is None:
-            return Entry(table.schema, written)
+            return written
         replaced = dict.fromkeys(map(date.isoformat, dates))
-        if stray := sorted(written.keys() - replaced.keys()):
+        if stray := sorted(written.folders.keys() - replaced.keys()):
             raise ValueError(f"a change to {table.name} gave rows outside its dates, on {stray}")
-        return entry._replace(folders={**entry.folders, **replaced, **written})
+        return entry.overlaid(written._replace(folders={**replaced, **written.folders}))
 
-    def _write_folder(self, table: Table, rows: DataFrame) -> dict[str, str]:
-        write_id = uuid.uuid4().hex
+    def _write_folder(self, table: Table, rows: DataFrame, in_full_files: DataFrame | None = None) -> Entry:
+        """Write rows to a new folder, and return the pointer of a table that has only these."""
+        write_id, observation = uuid.uuid4().hex, Observation()
         folder, rows = f"{table.name}/{write_id}", conform(rows, table)
-        if not table.is_dated:
-            rows.write.parquet(self.root / folder)
-            return {write_id: folder}
-        # Rebalancing splits a large day over several tasks and gathers small ones into full files.
-        clustered = rows.selectExpr("*", "date AS day").hint("rebalance", "day")
-        clustered.write.partitionBy("day").parquet(self.root / folder)
-        return {part.rpartition("=")[2]: part for part in self.root.matching(f"{folder}/day=*")}
+        if table.is_dated:
+            # Rebalancing splits a large day over several tasks and gathers small ones into full files.
+            clustered = stack(filter(None, [rows.hint("rebalance", "date"), in_full_files]))
+            observed = clustered.observe(observation, *_write_metrics(table, "date"))
+            observed.selectExpr("*", "date AS day").write.partitionBy("day").parquet(self.root / folder)
+            folders = {part.rpartition("=")[2]: part for part in self.root.matching(f"{folder}/day=*")}
+        else:
+            rows.observe(observation, *_write_metrics(table, literal(write_id))).write.parquet(self.root / folder)
+            folders = {write_id: folder}
+        seen = observation.get
+        updated = {day: (seen["latest"], seen["all_at_once"] or day == seen["latest_in"]) for day in folders}
+        return Entry(table.schema, folders, updated={} if seen["latest"] is None else updated, last_id=seen["last_id"])
+
+
+def _write_metrics(table: Table, folder_key: str) -> list[Column]:
+    """Only extremes are observed, which a task that runs twice cannot distort."""
+    micros = "unix_micros(updated_at)" if "updated_at" in table.columns else "bigint(NULL)"
+    metrics = {
+        "last_id": "greatest(max(id), 0)" if "id" in table.columns else "bigint(NULL)",
+        "latest": f"max({micros})",
+        "latest_in": f"string(max_by({folder_key}, {micros}))",
+        "all_at_once": f"min({micros}) = max({micros}) AND min({micros} IS NOT NULL)",
+    }
+    return [F.expr(metric).alias(name) for name, metric in metrics.items()]

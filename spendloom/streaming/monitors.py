@@ -65,7 +65,7 @@ def stream_brand_spend(lines: Mapping[Feed, DataFrame], store: Store, run: Run)
             )
         )
         counted = draft.read(LATEST_PLATFORM_LINES, dates)
-        labelled = label_facts(counted, Rulebook.load(draft.read(RULES)))
+        labelled = label_facts(counted, Rulebook.load(draft.read(RULES), scratch))
         totals = aggregate(labelled, BRAND_SPEND.key, "count(*) AS key_count", *sums(DSP.metrics))
         draft.write(replacing_dates(BRAND_SPEND, totals, dates))
 
@@ -144,7 +144,7 @@ def stream_feed_readiness(lines: Mapping[Feed, DataFrame], store: Store, run: Ru
 
     def merge(both_feeds: DataFrame, draft: Store, scratch: Scratch) -> None:
         keys = scratch.materialize(aggregate(both_feeds, ["feed", *DCM.key], "min(arrived_at) AS arrived_at"))
-        sightings = label_facts(keys, Rulebook.load(draft.read(RULES))).selectExpr(
+        sightings = label_facts(keys, Rulebook.load(draft.read(RULES), scratch), scratch=scratch).selectExpr(
             *PAIRING_KEY,
             f"IF(feed = '{DCM.name}', arrived_at, NULL) AS ad_first_seen",
             f"IF(feed = '{DSP.name}', arrived_at, NULL) AS dsp_first_seen",

@@ -10,7 +10,6 @@ from spendloom.audits.deliveries import csv_layouts
 from spendloom.model import CSV_UPLOADS, DCM, DSP
 from spendloom.operators.selection import all_files, arrived_after, names_containing
 from spendloom.queries.deliveries import check_csv_layouts
-from spendloom.sources import odd_files
 from spendloom.sources.exports import Export
 from spendloom.sources.landing import LandingFolder
 from spendloom.sources.local_rows import local_rows
@@ -74,14 +73,11 @@ def messy_files() -> dict[str, str]:
 
 
 @pytest.mark.parametrize("prefix", ["", "_hidden/"])
-def test_scan_agrees_with_a_whole_file_parser_however_files_are_split(
-    spark, tmp_path, configure, monkeypatch, messy_files, prefix
-):
+def test_scan_agrees_with_a_whole_file_parser_however_files_are_split(spark, tmp_path, configure, messy_files, prefix):
     folder, messy_files = tmp_path / "land [ing] é", {prefix + name: text for name, text in messy_files.items()}
     for name, content in messy_files.items():
         deliver(folder, name, content)
     configure({"spark.sql.files.maxPartitionBytes": "150", "spark.sql.files.maxPartitionNum": "8"})
-    monkeypatch.setattr(odd_files, "BLOCK_BYTES", 37)
     scan = LandingFolder(spark, str(folder)).scan(DSP, all_files, Scratch(spark))
 
     assert_rows(scan.lines.drop("arrived_at"), expected_lines(messy_files, DSP))
@@ -111,7 +107,9 @@ def test_a_sender_s_arrival_time_counts_only_on_request(spark, tmp_path, column,
 def test_files_of_another_name_or_age_are_never_opened(spark, tmp_path):
     for name, arrival in {"other.csv": at(5), "p.old.csv": at(2), "p.new.csv": at(3)}.items():
         deliver(tmp_path, name, DSP_HEADER, "d,1,c,2,3,4", arrived_at=arrival)
-    scan = LandingFolder(spark, str(tmp_path)).scan(DSP, arrived_after(at(2), names_containing("p.")), Scratch(spark))
+    landing = LandingFolder(spark, str(tmp_path))
+    pages = landing.pages(DSP, arrived_after(at(2), names_containing("p."))(landing.deliveries(DSP)))
+    scan = next(pages)
     assert [path.rpartition("/")[2] for path in scan.lines.inputFiles()] == ["p.new.csv"]
     assert_rows(scan.lines.select("file_name"), [("p.new.csv",)])
 

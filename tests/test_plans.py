@@ -53,7 +53,7 @@ def test_a_hot_group_is_split_when_cost_is_allocated(lopsided_facts):
 def test_each_rule_is_evaluated_once_even_under_a_filter_on_its_label(spark, lopsided_facts):
     unlabelled = lopsided_facts.drop("brand", "sub_brand", "dsp")
     labelled = label_facts(unlabelled, rulebook(spark, rule(1, "needle", brand="Found", dsp="Found")))
-    assert plan_of(labelled.where("brand = 'Found' AND dsp = 'Found'")).count("needle") == 1
+    assert plan_of(labelled.where("brand = 'Found' AND dsp = 'Found'")).count("RLIKE(") == 1
 
 
 def test_typing_lines_generates_no_method_too_large_for_the_jit_compiler(spark, tiny_data, configure):
@@ -62,10 +62,9 @@ def test_typing_lines_generates_no_method_too_large_for_the_jit_compiler(spark,
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
 
 
-def test_date_bounds_reach_every_dashboard_scan_that_reads_text(spark, tiny_data):
+def test_date_bounds_reach_every_dashboard_scan(spark, tiny_data):
     scans = re.findall(r"Location: .*\n(.*\n)?ReadSchema: (.*)", plan_of(report.dashboard_view(spark, tiny_data)))
-    unbounded = {columns for filters, columns in scans if "GreaterThanOrEqual(date,2026-01-10)" not in filters}
-    assert len(scans) >= 3 and unbounded == {"struct<updated_at:timestamp>"}
+    assert scans and all("GreaterThanOrEqual(date,2026-01-10)" in filters for filters, _ in scans)
 
 
 def test_labelling_leaves_one_scan_of_the_facts_after_that_for_their_names(spark, tiny_data):

@@ -8,7 +8,7 @@ from spendloom.audits.report import freshness
 from spendloom.model import DCM, DSP, REPORT
 from spendloom.operators.browse import DateRange, Page, page_of, search
 from spendloom.operators.report import additive_report, report_rows
-from spendloom.operators.upsert import stamp
+from spendloom.operators.upsert import last_update, stamp
 from spendloom.sources.exports import Export
 from spendloom.sources.json_files import write_report_json
 from spendloom.sources.local_rows import local_rows, no_rows
@@ -96,7 +96,7 @@ def test_a_missing_counterpart_can_fail_the_job(sides):
 
 
 def test_an_empty_report_is_behind_on_everything(spark, sides):
-    assert_rows(freshness(no_rows(spark, REPORT.schema), *sides), [("fail", None, 3, 3, 2)])
+    assert_rows(freshness(last_update(no_rows(spark, REPORT.schema)), *sides), [("fail", None, 3, 3, 2)])
 
 
 def test_json_objects_have_all_fields(sides, tmp_path):
@@ -130,7 +130,8 @@ def test_all_ways_to_reach_a_page_agree(spark, tiny_data):
     from_the_top = rows_of(page_of(report, Page("dsp_campaign", True, last_number, 7)))
     assert 0 < len(from_the_top) <= 7
     assert_rows(page_of(report, Page("dsp_campaign", True, "last", 7)), from_the_top)
-    assert_rows(page_of(report, Page("dsp_campaign", True, last_number, 7), max_top_rows=0), from_the_top)
+    fully_sorted = rows_of(report.orderBy(report.dsp_campaign.desc(), *REPORT.key))
+    assert_rows([row[1:] for row in from_the_top], fully_sorted[7 * (last_number - 1) :])
     assert_rows(page_of(report, Page(number=last_number + 1, size=7)), [])
     assert_rows(page_of(no_rows(spark, REPORT.schema), Page(number="last")), [])
 

@@ -1,21 +1,24 @@
 from __future__ import annotations
 
+import random
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
-from spendloom.model import DSP, RULES, STORED_TABLES
+from spendloom.model import DCM, DSP, REPORT, RULES, STORED_TABLES
 from spendloom.operators.constraints import ConstraintError, check_constraints
 from spendloom.operators.upsert import stamp
 from spendloom.plans.maintenance import IMPORT_FINDINGS, import_tables
+from spendloom.plans.reporting import generate_report
 from spendloom.plans.writes import replacing_dates, upserting
+from spendloom.queries.report import last_update
 from spendloom.sources import store as store_module
 from spendloom.sources.exports import Export
 from spendloom.sources.local_rows import local_rows, no_rows
 from spendloom.sources.scratch import Scratch
-from spendloom.sources.store import Append, replacement
+from spendloom.sources.store import Append, ConcurrentWriteError, Store, replacement
 from tests.builders import at, day, facts, rule, set_rules
 from tests.compare import assert_rows
 
@@ -116,6 +119,60 @@ def test_writers_to_different_tables_both_succeed(spark, store):
     assert store.table_names() == [RULES.name, DSP.raw.name]
 
 
+def test_the_slower_of_two_writers_to_one_table_gives_up(spark, store):
+    with pytest.raises(ConcurrentWriteError, match="dsp_raw"), store.staging() as slower:
+        set_rules(slower, rule(1, "slow"))
+        slower.write(upserting(DSP.raw, spend(spark, (1, 1.0)), [day(1)]))
+        store.write(upserting(DSP.raw, spend(spark, (2, 2.0)), [day(2)]))
+    assert store.table_names() == [DSP.raw.name]
+    assert_rows(costs(store.read(DSP.raw)), [(2, 2.0)])
+
+
+def test_freshness_and_new_ids_need_no_data_file(spark, store, monkeypatch):
+    ad_rows = facts(spark, DCM, *((day(number), 1, "fizz", 1, "p", 1.0, 1, 1.0, "", "", "") for number in (1, 2, 3)))
+    store.write(replacement(DCM.classified, ad_rows))
+    generate_report(store, at(2))
+    generate_report(store, at(3), [day(2)])
+    opened, read_parquet = [], Store._read_parquet
+
+    def recording(self, schema, *paths):
+        opened.extend(path.rpartition("/")[2] for path in paths)
+        return read_parquet(self, schema, *paths)
+
+    monkeypatch.setattr(Store, "_read_parquet", recording)
+    assert_rows(last_update(spark, store.root.path), [("success", at(3), 0, 0, 0)])
+    assert Store(spark, store.root.path).last_id(DCM.classified) == 3 and opened == []
+
+    store.write(replacing_dates(DCM.classified, stamp(ad_rows.where("id = 1"), at(4)), [day(1), day(3)]))
+    assert_rows(last_update(spark, store.root.path), [("success", at(3), 1, 0, 1)])
+    assert store.last_id(DCM.classified) == 3 and opened == ["day=2026-01-01"]
+
+
+def test_the_last_update_stays_exact_when_the_latest_rows_are_replaced_by_older_ones(spark, store, tmp_path):
+    dice, times = random.Random(5), {number: 4 + number for number in range(1, 5)}
+
+    def stamped(times):
+        rows = spend(spark, *((number, float(time)) for number, time in times.items()))
+        moment = "make_timestamp(2026, 2, int(cost), 0, 0, 0, 'UTC')"
+        return rows.selectExpr("* EXCEPT (updated_at)", f"{moment} AS updated_at")
+
+    assert store.last_update(REPORT) is None
+    stamped(times).write.parquet(str(tmp_path / "export"))
+    store.attach({DSP.raw: str(tmp_path / "export")})
+    for _ in range(8):
+        days = {max(times, key=times.get, default=1), dice.randint(1, 4), dice.randint(1, 4)}
+        written = {number: dice.randint(1, 20) for number in days if dice.random() < 0.8}
+        store.write(replacing_dates(DSP.raw, stamped(written), list(map(day, days))))
+        times = {number: time for number, time in times.items() if number not in days} | written
+        assert store.last_update(DSP.raw) == at(max(times.values()))
+
+
+def test_a_store_from_before_a_bookkeeping_column_was_added_stays_usable(spark, store):
+    store.write(replacement(replace(DSP.raw, bookkeeping={"file_name": "string"}), spend(spark, (1, 1.0))))
+    store.create_tables()
+    assert_rows(store.read(DSP.raw.as_stored).select("cost", "folder"), [(1.0, None)])
+
+
 def test_a_huge_day_is_written_by_several_tasks(spark, store, configure):
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"})
     one_day = spark.range(0, 40_000, 1, 8).selectExpr(
