@@ -18,14 +18,16 @@ from spendloom.model import DCM, DSP, FEEDS, REPORT, RULE_CHANGES, RULES, STORED
 from spendloom.operators.browse import DateRange, Page, dashboard_view
 from spendloom.operators.rule_edits import validate_rules
 from spendloom.operators.rulebook import GREATEST_LABEL, STRATEGIES
-from spendloom.operators.selection import arrived_after, names_matching
-from spendloom.plans import backfill, incremental, ingest, maintenance, reporting
+from spendloom.operators.selection import arrived_after, names_among, names_matching
+from spendloom.plans import backfill, drain, incremental, ingest, maintenance, reporting, withdrawal
+from spendloom.plans.validation import FileCounts
 from spendloom.queries.catalog import QUERIES, run_query
 from spendloom.session import build_session
 from spendloom.sources.database import Database
 from spendloom.sources.exports import Export
 from spendloom.sources.landing import LandingFolder
 from spendloom.sources.local_rows import no_rows
+from spendloom.sources.paging import ROWS_PER_PAGE
 from spendloom.sources.store import Store
 from spendloom.streaming import files, monitors, tasks
 from spendloom.streaming.batches import Run, keep_running, stream_table
@@ -52,6 +54,11 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(command=action)
         for path in paths:
             added.add_argument(f"--{path}", required=True, metavar="FOLDER")
+        if "landing" in paths or "uploads" in paths:
+            spelling = "a further spelling of dates, as a Spark pattern such as MM/dd/yyyy; can be repeated"
+            added.add_argument("--date-format", action="append", default=[], metavar="PATTERN", help=spelling)
+        if "landing" in paths:
+            added.add_argument("--files-per-page", type=int, default=ROWS_PER_PAGE, help="files opened at a time")
         if stamps_rows:
             added.add_argument("--run-time", type=_utc_time, default=datetime.now(timezone.utc), help="ISO 8601")
         return added
@@ -71,7 +78,14 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument("--strict", action="store_true", help="let one bad file stop the load")
 
     command("update", _update, "landing", "store", stamps_rows=True)
+    command("retry", _retry, "landing", "store", stamps_rows=True)
     command("backfill", _backfill, "uploads", "store", stamps_rows=True)
+    draining = command("drain", _drain, "landing", "store", stamps_rows=True)
+
+    withdraw = command("withdraw", _withdraw, "landing", "store", stamps_rows=True)
+    chosen = withdraw.add_mutually_exclusive_group(required=True)
+    chosen.add_argument("--file", action="append", metavar="NAME", help="a loaded file's relative name; can be repeated")
+    chosen.add_argument("--pattern", help="withdraw the loaded files whose name matches this expression")
 
     update = command("report", _report, "store", stamps_rows=True)
     update.add_argument("--changed-days", action="store_true", help="only days loaded since; implies --prune")
@@ -115,7 +129,7 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help=", ".join(sorted(QUERIES)))
     query.add_argument("--data", "--store", required=True, metavar="FOLDER", help="an export or a store")
     query.add_argument("--out", metavar="FOLDER", help="write all rows as Parquet to this new folder")
-    for printing in (show, query):
+    for printing in (show, query, draining, withdraw):
         printing.add_argument("--limit", type=int, default=1000, help="the most rows to print")
     return parser
 
@@ -132,12 +146,12 @@ def _init(spark: SparkSession, options: Namespace) -> None:
 
 def _check(spark: SparkSession, options: Namespace) -> None:
     """Print the files that a load would reject or that no worker reads, without loading anything."""
-    _print(ingest.landing_problems(LandingFolder(spark, options.landing)).orderBy("file_name", "reason"))
+    _print(ingest.landing_problems(_landing(spark, options)).orderBy("file_name", "reason"))
 
 
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Validate, label and upsert delivered CSV files, and print how many were loaded and rejected."""
-    landing, store, run_time = LandingFolder(spark, options.landing), Store(spark, options.store), options.run_time
+    landing, store, run_time = _landing(spark, options), Store(spark, options.store), options.run_time
     feeds = [feed for feed in FEEDS if options.feed in (feed.name, "all")]
     if (options.pattern and len(feeds) > 1) or (options.provider and feeds != [DSP]):
         raise SystemExit("--provider needs the feed 'dsp', and --pattern needs 'dcm' or 'dsp'")
@@ -160,13 +174,35 @@ def _load(spark: SparkSession, options: Namespace) -> None:
 
 def _update(spark: SparkSession, options: Namespace) -> None:
     """Load only new and replaced files, and report the days that they change."""
-    landing, store = LandingFolder(spark, options.landing), Store(spark, options.store)
+    landing, store = _landing(spark, options), Store(spark, options.store)
     _print_counts(incremental.ingest_incremental(landing, store, options.run_time).files)
 
 
+def _retry(spark: SparkSession, options: Namespace) -> None:
+    """Validate only the rejected files again, usually with --date-format, and load those that are now sound."""
+    landing, store = _landing(spark, options), Store(spark, options.store)
+    _print_counts(incremental.retry_rejected(landing, store, options.run_time).files)
+
+
+def _drain(spark: SparkSession, options: Namespace) -> None:
+    """Load a bucket's files, move the loaded ones to its archive, and print what became of each other than old ones."""
+    store = Store(spark, options.store)
+    outcomes = drain.drain_bucket(options.landing, store, options.run_time, options.date_format, options.files_per_page)
+    reporting.report_written_days(store, options.run_time)
+    _print(outcomes.where("outcome != 'old'").orderBy("file_name"), options.limit)
+
+
+def _withdraw(spark: SparkSession, options: Namespace) -> None:
+    """Take loaded files back out of the tables and the report, and print the keys restored or deleted."""
+    landing, store = _landing(spark, options), Store(spark, options.store)
+    selection = names_among(*options.file) if options.file else names_matching(options.pattern)
+    _print(withdrawal.withdraw_deliveries(landing, store, options.run_time, selection), options.limit)
+
+
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Load a folder of hand-made CSV files; the table upload_receipts tells what became of each."""
-    _print_counts(backfill.backfill_uploads(options.uploads, Store(spark, options.store), options.run_time))
+    store = Store(spark, options.store)
+    _print_counts(backfill.backfill_uploads(options.uploads, store, options.run_time, options.date_format))
 
 
 def _report(spark: SparkSession, options: Namespace) -> None:
@@ -232,8 +268,8 @@ def _view(spark: SparkSession, options: Namespace) -> None:
     """Print one page of the report."""
     page = Page(options.sort_by, options.descending, options.page, options.page_size)
     store, dates = Store(spark, options.store), DateRange.parse(options.start, options.end)
-    days_in_range = store.read_between(REPORT, dates.start, dates.end)
-    _print(dashboard_view(store.read(REPORT), dates, options.search, page, days_in_range).orderBy("row_no"))
+    report = store.read_between(REPORT, dates.start, dates.end)
+    _print(dashboard_view(report, dates, options.search, page, store.last_update(REPORT)).orderBy("row_no"))
 
 
 def _send(spark: SparkSession, options: Namespace) -> None:
@@ -243,13 +279,13 @@ def _send(spark: SparkSession, options: Namespace) -> None:
 
 def _operate(spark: SparkSession, options: Namespace) -> None:
     """Run the worker, which takes tasks from the queue."""
-    landing, store = LandingFolder(spark, options.landing), Store(spark, options.store)
+    landing, store = _landing(spark, options), Store(spark, options.store)
     _stream(partial(tasks.operate, options.queue, landing, store), options)
 
 
 def _watch(spark: SparkSession, options: Namespace) -> None:
     """Keep tables and report current as files arrive in the landing folder or are replaced there."""
-    _stream(partial(files.watch, LandingFolder(spark, options.landing), Store(spark, options.store)), options)
+    _stream(partial(files.watch, _landing(spark, options), Store(spark, options.store)), options)
 
 
 def _monitor(spark: SparkSession, options: Namespace) -> None:
@@ -267,6 +303,11 @@ def _query(spark: SparkSession, options: Namespace) -> None:
         _print(result, options.limit)
 
 
+def _landing(spark: SparkSession, options: Namespace) -> LandingFolder:
+    formats, page = options.date_format, options.files_per_page
+    return LandingFolder(spark, options.landing, date_formats=formats, files_per_page=page)
+
+
 def _stream(job: Callable[[Run], StreamingQuery], options: Namespace) -> None:
     keep_running(partial(job, Run(options.checkpoint, options.every)), options.restarts, options.delay)
 
@@ -281,7 +322,7 @@ def _print(rows: DataFrame, limit: int | None = None) -> None:
             print(line)
 
 
-def _print_counts(counts: ingest.FileCounts | backfill.BackfillCounts) -> None:
+def _print_counts(counts: FileCounts | backfill.BackfillCounts) -> None:
     """Print a load's file counts, and end with an error if it had files but could load none."""
     print(json.dumps(counts._asdict()))
     if counts.rejected and not counts.loaded:

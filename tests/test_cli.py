@@ -50,6 +50,9 @@ def test_a_load_tells_its_counts_and_its_rows_can_be_queried_by_their_ids(run, t
     ids = {(row["feed"], row["id"]) for row in run("query", "classify_first_match")}
     assert len(ids) == 3 and all(row_id > 0 for _, row_id in ids)
 
+    assert run("update", landing="landing") == [{"loaded": 0, "rejected": 0}]
+    for delivered in (tmp_path / "landing").iterdir():
+        delivered.touch()
     assert run("update", landing="landing") == [{"loaded": 2, "rejected": 1}]
     assert {(row["feed"], row["id"]) for row in run("query", "classify_first_match")} == ids
     assert len(run("query", "control_totals", "--limit", "2")) == 2
@@ -57,6 +60,16 @@ def test_a_load_tells_its_counts_and_its_rows_can_be_queried_by_their_ids(run, t
         run("load", "dsp", "--provider", "zap", landing="landing")
 
 
+def test_retrying_with_another_date_spelling_withdrawing_and_draining(run, tmp_path):
+    deliver(tmp_path / "landing", "bidx.1.csv", DSP_HEADER, "01/02/2026,9,fizz,1,1,1")
+    deliver(tmp_path / "landing", "bidx.2.csv", DSP_HEADER, "2026-01-02,9,fizz,1,1,2")
+    spelling = ("--date-format", "MM/dd/yyyy")
+    assert [row["outcome"] for row in run("drain", landing="landing")] == ["rejected", "archived"]
+    assert run("retry", *spelling, landing="landing") == [{"loaded": 1, "rejected": 0}]
+    (row,) = run("withdraw", "--file", "bidx.2.csv", *spelling, landing="landing")
+    assert (row["change"], row["restored_file"], row["cost"]) == ("restored", "bidx.1.csv", 1.0)
+
+
 def test_checking_rule_changes_applies_none(run, tmp_path):
     form = {"change_id": 1, "change_type": "add", "pattern": "^[[:digit:]]+", "changed_at": at(1).isoformat()}
     deliver(tmp_path, "changes.json", json.dumps(form))
