@@ -1,15 +1,19 @@
-"""A page as a tree of block elements and runs of text, without what its own markup calls furniture."""
+"""A page as a tree of block elements and runs of text, without those whose tag calls them furniture.
+
+Trees may be of any depth, so nothing here or in the wrapper recurses.
+"""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
+from spendloom.llm.pages.names import ADVERT_WORDS, Naming, Suspicion, read_names
+
 TEXT = "#text"
-MAX_DEPTH = 100
 
 # HTML elements by the part that they play.
 PARAGRAPH_TAGS = frozenset("p h2 h3 h4 h5 h6 pre blockquote".split())
@@ -19,6 +23,8 @@ _CONTAINER_TAGS = frozenset(
     "ul ol li dl dt dd table caption thead tbody tfoot tr td th".split()
 )
 _BLOCK_TAGS = PARAGRAPH_TAGS | _FURNITURE_TAGS | _CONTAINER_TAGS
+STORY_TAGS = frozenset("h1 h2 h3 ul ol table figure".split())
+_TELLING_TAGS = STORY_TAGS | {"main", "article", "p"}
 _SILENT_TAGS = frozenset(
     "title script style noscript template svg canvas iframe object video audio button select textarea".split()
 )
@@ -26,32 +32,32 @@ _VOID_TAGS = frozenset("area base br col embed hr img input link meta param sour
 _ALSO_ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th")}
 _ALSO_ENDS |= {"td": ("td", "th"), "th": ("td", "th")}
 
-# Words in a class, id or role that mark adverts, and those that mark other furniture.
-_ADVERT_WORDS = frozenset("ad ads advert adverts advertisement advertising sponsor sponsored promo".split())
-_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
-    "nav navbar navigation menu breadcrumb breadcrumbs pagination header masthead banner footer contentinfo copyright "
-    "sidebar aside complementary widget related share sharing social notice cookie cookies consent popup modal "
-    "newsletter subscribe signup login search comment comments replies".split()
-)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# A name such as has-sidebar or tag-social says what an element has or is about, not what it is.
-_QUALIFIER = re.compile(r"(?:has|with|without|no|tag|category)[-_]")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_UNNAMED = Naming((), (), Suspicion.NONE)
 
 
 @dataclass(eq=False)
 class Block:
-    """An element with its children, or a run of text. Its ``label`` is its tag and what it is called, less digits."""
+    """An element with its children, or a run of text. Its ``label`` is its tag and what it is called, less digits.
+
+    ``holds`` has the tags that tell of a story among its own and those below it.
+    """
 
     tag: str
     label: str
     classes: str = ""
     numbered_names: tuple[str, ...] = ()
+    suspicion: Suspicion = Suspicion.NONE
     children: list[Block] = field(default_factory=list)
     text: str = ""
     link_chars: int = 0
-    furniture: bool = False
     silent: bool = False
+    holds: frozenset[str] = frozenset()
+
+    @property
+    def frames_story(self) -> bool:
+        """Whether this is the frame of the whole page, though it may be a form or be called ``sidebar-left``."""
+        return "header" not in self.label and ("main" in self.holds or {"h1", "p"} <= self.holds)
 
     def walk(self) -> Iterator[Block]:
         """This block and all below it, in page order."""
@@ -76,10 +82,42 @@ def parse_page(html: str) -> Page:
     builder = _TreeBuilder()
     builder.feed(html)
     builder.close()
-    _prune(builder.root, in_article=False)
+    prune(builder.root, _is_furniture_by_tag)
     return Page("".join(builder.title), builder.root)
 
 
+def prune(root: Block, is_furniture: Callable[[Block], bool]) -> None:
+    """Drop furniture and elements without text. An article's own header leaves its headline behind."""
+    elements = [(root, False)]
+    for block, in_article in elements:
+        kept = []
+        for child in block.children:
+            if not is_furniture(child):
+                kept.append(child)
+            elif in_article and "header" in child.label:
+                kept += outermost([child], "h1")
+        block.children = kept
+        elements += [(child, in_article or child.tag in ("main", "article")) for child in kept if child.children]
+    for block, _ in reversed(elements):
+        block.children = [child for child in block.children if child.text or child.children]
+        _note_held_tags(block)
+
+
+def outermost(blocks: list[Block], tag: str) -> list[Block]:
+    """The elements with a tag that are or lie in ``blocks``, but not in each other."""
+    found, waiting = [], blocks[::-1]
+    while waiting:
+        if (block := waiting.pop()).tag == tag:
+            found.append(block)
+        elif tag in block.holds:
+            waiting += reversed(block.children)
+    return found
+
+
+def _note_held_tags(block: Block) -> None:
+    block.holds = (_TELLING_TAGS & {block.tag}).union(*(child.holds for child in block.children))
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
@@ -98,15 +136,16 @@ class _TreeBuilder(HTMLParser):
         if tag in ("html", "body"):
             return
         attributes = dict(attrs)
-        names, hidden = _describe(attributes) if attrs else ([], False)
+        names = [attributes.get(name) or "" for name in ("class", "id", "role")]
+        naming, hidden = (read_names(*names) if any(names) else _UNNAMED), bool(attrs) and _is_hidden(attributes)
         is_block = tag in _BLOCK_TAGS
-        inline_advert = not is_block and not _ADVERT_WORDS.isdisjoint(names)
+        inline_advert = not is_block and not ADVERT_WORDS.isdisjoint(naming.words) and naming.suspicion > Suspicion.WEAK
         while is_block and (self._open[-1].tag == "p" or self._open[-1].tag in _ALSO_ENDS.get(tag, ())):
             self._pop()
         if self._open[-1].silent or tag in _SILENT_TAGS or hidden or inline_advert:
             self._push(Block(tag, tag, silent=True))
         elif is_block:
-            self._start_block(tag, names, attributes)
+            self._start_block(tag, names[0], naming)
         elif tag == "a":
             self._in_link = True
 
@@ -134,17 +173,11 @@ class _TreeBuilder(HTMLParser):
             self._pop()
         self._end_text()
 
-    def _start_block(self, tag: str, names: list[str], attributes: dict[str, str | None]) -> None:
+    def _start_block(self, tag: str, classes: str, naming: Naming) -> None:
         self._end_text()
-        label = " ".join(["p" if tag in PARAGRAPH_TAGS else tag, *names[:2]])
-        numbered = tuple(name for name in _names(attributes) if any(map(str.isdigit, name))) if attributes else ()
-        furniture = tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(names)
-        block = Block(tag, label, attributes.get("class") or "", numbered, furniture=furniture)
-        if len(self._open) <= MAX_DEPTH:
-            self._open[-1].children.append(block)
-        else:
-            # As in browsers, the content of very deep elements goes to an ancestor.
-            block.children, block.silent = self._open[-1].children, block.furniture
+        label = " ".join(["p" if tag in PARAGRAPH_TAGS else tag, *naming.words[:2]])
+        block = Block(tag, label, classes, naming.numbered_names, naming.suspicion)
+        self._open[-1].children.append(block)
         self._push(block)
 
     def _push(self, block: Block) -> None:
@@ -155,6 +188,7 @@ class _TreeBuilder(HTMLParser):
         if not self._open[-1].silent:
             self._end_text()
             self._in_link = False
+            _note_held_tags(self._open[-1])
         self._open_tags[self._open[-1].tag] -= 1
         return self._open.pop()
 
@@ -165,35 +199,9 @@ class _TreeBuilder(HTMLParser):
             self._pieces, self._link_chars = [], 0
 
 
-def _names(attributes: dict[str, str | None]) -> list[str]:
-    return " ".join(filter(None, map(attributes.get, ("class", "id", "role")))).split()
+def _is_hidden(attributes: dict[str, str | None]) -> bool:
+    return "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style") or ""))
 
 
-def _describe(attributes: dict[str, str | None]) -> tuple[list[str], bool]:
-    """The words of an element's class, id and role, and whether it is hidden."""
-    naming = " ".join(name for name in _names(attributes) if not _QUALIFIER.match(name))
-    hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style") or ""))
-    return [word.lower() for word in _NAME_WORD.findall(naming)], hidden
-
-
-def _prune(block: Block, in_article: bool) -> None:
-    """Drop furniture and elements without text. An article's own header leaves its headline behind."""
-    kept = []
-    for child in block.children:
-        if child.furniture and not _wraps_story(child):
-            if in_article and "header" in child.label:
-                kept += [inner for inner in child.walk() if inner.tag == "h1"]
-            continue
-        if child.children:
-            _prune(child, in_article or child.tag in ("main", "article"))
-        if child.text or child.children:
-            kept.append(child)
-    block.children = kept
-
-
-def _wraps_story(block: Block) -> bool:
-    """Whether a form, or an element with a name such as ``sidebar-left``, is really the frame of the whole page."""
-    if block.tag in _FURNITURE_TAGS and block.tag != "form" or "header" in block.label:
-        return False
-    tags = {inner.tag for inner in block.walk()}
-    return "main" in tags or {"h1", "p"} <= tags
+def _is_furniture_by_tag(block: Block) -> bool:
+    return block.tag in _FURNITURE_TAGS and not (block.tag == "form" and block.frames_story)

@@ -6,6 +6,9 @@ belongs to the template. The content is the rest of the text in the region where
 
 Reader comments and teasers vary too. Where no markup names them, they show as *posts*: containers that repeat within
 a page, nearly all of them signed with a link or a short line such as a name or a date.
+
+Elements with a suspect class or id are aligned like all others, and then judged by what their slot holds across the
+site. A doubtful name removes only a slot without prose, and a plain one spares the slot that has the story.
 """
 
 from __future__ import annotations
@@ -13,11 +16,17 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
+from itertools import pairwise
 
-from spendloom.llm.pages.trees import PARAGRAPH_TAGS, TEXT, Block, Page
+from spendloom.llm.pages.matching import Matcher
+from spendloom.llm.pages.names import Suspicion
+from spendloom.llm.pages.trees import PARAGRAPH_TAGS, STORY_TAGS, TEXT, Block, Page, outermost, prune
 
 CONSTANT_SHARE = 0.8
+COPY_SHARE = 0.9
 LINK_SHARE = 0.7
+PROSE_SHARE = 0.5
 REGION_SHARE = 0.6
 POST_WEIGHT = 0.1
 SIGNATURE_CHARS = 40
@@ -25,17 +34,45 @@ SIGNATURE_CHARS = 40
 _LAYOUT_TAGS = ("div", "tr", "td")
 _POST_TAGS = ("div", "section", "article", "li")
 _SUBHEADING_TAGS = ("h2", "h3")
-_STORY_TAGS = frozenset(("h1", *_SUBHEADING_TAGS, "ul", "ol", "table", "figure"))
+
+
+@dataclass(frozen=True, eq=False)
+class Shape:
+    """What blocks with equal labels and the same shapes of children have in common."""
+
+    label: str
+    children: tuple[Shape, ...]
 
 
 @dataclass(eq=False)
 class Slot:
-    """A node of the template, and what the pages that count have put into it."""
+    """A node of the template, with the slots that the children of each shape seen there have taken."""
 
     label: str
     in_prose: bool = False
     children: list[Slot] = field(default_factory=list)
-    alignments: dict[int, dict[int, Slot]] = field(default_factory=dict)
+    alignments: dict[Shape, dict[Shape, Slot]] = field(default_factory=dict)
+
+    def take(self, shape: Shape, matcher: Matcher) -> dict[Shape, Slot]:
+        """Give each child of a shape its partner in the best matching, or a new slot at that place."""
+        if shape not in self.alignments:
+            places, merged, done = matcher.partners(self, shape), [], 0
+            self.alignments[shape] = {}
+            for j, child in enumerate(shape.children):
+                if j in places:
+                    merged += self.children[done : (done := places[j] + 1)]
+                else:
+                    merged.append(Slot(child.label, in_prose=self.label.partition(" ")[0] in ("p", "h1")))
+                self.alignments[shape][child] = merged[-1]
+            self.children = merged + self.children[done:]
+        return self.alignments[shape]
+
+
+@dataclass(eq=False)
+class Usage:
+    """What the pages that count have put into one slot. The last three sums include all slots below it."""
+
+    in_prose: bool
     n_pages: int = 0
     pages_with: Counter[str] = field(default_factory=Counter)
     n_chars: int = 0
@@ -44,41 +81,49 @@ class Slot:
     n_repeated: int = 0
     n_signed: int = 0
     in_post: bool = False
+    all_chars: int = 0
     varying_chars: float = 0
+    prose_chars: int = 0
 
     @property
     def holds_posts(self) -> bool:
         return self.n_signed >= max(2, CONSTANT_SHARE * self.n_repeated)
 
     def is_template(self, text: str) -> bool:
-        """Whether a text is constant here, or the slot is a menu. Two articles may well share a paragraph."""
-        constant = self.pages_with[text] >= max(3 if self.in_prose else 2, CONSTANT_SHARE * self.n_pages)
-        return constant or (not self.in_prose and self.link_chars > LINK_SHARE * self.n_chars)
+        """Whether a text is constant here, or the slot is a menu."""
+        return text in self._constants or (not self.in_prose and self.link_chars > LINK_SHARE * self.n_chars)
+
+    @cached_property
+    def _constants(self) -> set[str]:
+        """Two articles may well share a paragraph, and versions of one article share most of theirs."""
+        least = max(3 if self.in_prose else 2, CONSTANT_SHARE * self.n_pages)
+        texts = {text for text, count in self.pages_with.items() if count >= least}
+        shared = sum(len(text) * self.pages_with[text] for text in texts)
+        are_versions = self.in_prose and 1 < len(texts) < len(self.pages_with) and 2 * shared > self.n_chars
+        return set() if are_versions else texts
 
 
 class Wrapper:
-    """Induced from some pages of one site, to extract from those pages."""
+    """Induced from some pages of one site, to extract from those pages. It prunes their trees."""
 
     def __init__(self, pages: Sequence[Page]) -> None:
-        self._root = Slot("body")
-        self._shape_numbers: dict[tuple, int] = {}
-        self._shapes: dict[Block, int] = {}
-        self._slots: dict[Block, Slot] = {}
         witnesses = _without_copies(pages)
-        self._constant_names = _constant_names(witnesses)
+        self._constant_names, self._shapes = _constant_names(witnesses), {}
+        template, aligned = Slot("body"), {}
         for page in pages:
-            self._number_shapes(page.root)
-            self._align(self._root, page.root)
-        for page in witnesses:
-            self._count_texts(page.root.texts())
-            self._count_posts(page.root)
-        for page in witnesses:
-            self._count_varying(page.root, in_post=False)
+            aligned |= self._align(template, page.root)
+        self._count(witnesses, aligned)
+        if any(block.suspicion for block in aligned):
+            self._undisputed = sum((self._undisputed_prose(page.root) for page in witnesses), Counter())
+            for page in pages:
+                prune(page.root, self._is_furniture)
+            self._count(witnesses, aligned)
 
     def extract(self, page: Page) -> str:
         """The content of a page, one block per line."""
-        main = self._heaviest(_outermost([page.root], "main")) or [page.root]
-        region = self._heaviest(_outermost(main, "article")) or self._narrowed(main)
+        main = self._heaviest(outermost([page.root], "main")) or [page.root]
+        articles = self._heaviest(outermost(main, "article"))
+        region = _headline_before(articles, main) + articles if articles else self._narrowed(main)
         runs = [run for block in region for run in self._content(block)]
         return "\n".join(run.text for run in self._without_closing_posts(runs, page))
 
@@ -96,57 +141,45 @@ class Wrapper:
             return block.label
         return " ".join([block.label, *(name for name in block.numbered_names if name in self._constant_names)])
 
-    def _number_shapes(self, block: Block) -> int:
-        shape = (self._label(block), *dict.fromkeys(map(self._number_shapes, block.children)))
-        number = self._shapes[block] = self._shape_numbers.setdefault(shape, len(self._shape_numbers))
-        return number
-
-    def _kinds(self, block: Block) -> list[Block]:
-        """One child of each shape, in the order in which the shapes first appear."""
-        return list({self._shapes[child]: child for child in block.children}.values())
-
-    def _align(self, slot: Slot, block: Block) -> None:
-        self._slots[block] = slot
-        if block.children:
-            shape = self._shapes[block]
-            if shape not in slot.alignments:
-                slot.alignments[shape] = self._extend(slot, self._kinds(block))
-            for child in block.children:
-                self._align(slot.alignments[shape][self._shapes[child]], child)
-
-    def _match(self, slot: Slot, block: Block) -> int:
-        """Simple tree matching: the most nodes that can be paired while keeping parents and the order of siblings."""
-        if slot.label != self._label(block):
-            return 0
-        return 1 + self._match_table(slot.children, self._kinds(block))[0][0]
-
-    def _match_table(self, slots: list[Slot], blocks: list[Block]) -> list[list[int]]:
-        """At ``[i][j]``, the best matching of the slots from ``i`` on with the blocks from ``j`` on."""
-        table = [[0] * (len(blocks) + 1) for _ in range(len(slots) + 1)]
-        for i in reversed(range(len(slots))):
-            for j in reversed(range(len(blocks))):
-                paired = table[i + 1][j + 1] + self._match(slots[i], blocks[j])
-                table[i][j] = max(table[i + 1][j], table[i][j + 1], paired)
-        return table
-
-    def _extend(self, parent: Slot, blocks: list[Block]) -> dict[int, Slot]:
-        """Give each block its partner in the best matching, or a new slot at that place."""
-        slots, table = parent.children, self._match_table(parent.children, blocks)
-        merged, partners, i = [], {}, 0
-        for j, block in enumerate(blocks):
-            partner = None
-            while partner is None and table[i][j]:
-                if 0 < self._match(slots[i], block) == table[i][j] - table[i + 1][j + 1]:
-                    partner = slots[i]
-                elif table[i][j] == table[i][j + 1]:
-                    break
-                else:
-                    merged.append(slots[i])
-                i += 1
-            merged.append(partner or Slot(self._label(block), in_prose=parent.label in ("p", "h1")))
-            partners[self._shapes[block]] = merged[-1]
-        parent.children = merged + slots[i:]
-        return partners
+    def _align(self, template: Slot, root: Block) -> dict[Block, Slot]:
+        """The slot of each block of a page. The template grows by what it lacks."""
+        blocks, shapes, slots, matcher = list(root.walk()), {}, {root: template}, Matcher()
+        for block in reversed(blocks):
+            outline = (self._label(block), tuple(dict.fromkeys(map(shapes.get, block.children))))
+            shapes[block] = self._shapes.get(outline) or self._shapes.setdefault(outline, Shape(*outline))
+        for block in blocks:
+            if block.children:
+                partners = slots[block].take(shapes[block], matcher)
+                slots.update((child, partners[shapes[child]]) for child in block.children)
+        return slots
+
+    def _count(self, witnesses: Sequence[Page], aligned: dict[Block, Slot]) -> None:
+        usages = {slot: Usage(slot.in_prose) for slot in set(aligned.values())}
+        self._slots = {block: usages[slot] for block, slot in aligned.items()}
+        pages = [list(page.root.walk()) for page in witnesses]
+        for blocks in pages:
+            self._count_texts([block for block in blocks if block.text])
+            self._count_posts(blocks)
+        for blocks in pages:
+            self._count_varying(blocks)
+
+    def _undisputed_prose(self, root: Block) -> Counter[bool]:
+        """The length of the varying prose that no name speaks against, inside articles and outside."""
+        lengths, waiting = Counter(), [(root, False)]
+        for block, in_article in waiting:
+            in_article |= block.tag == "article"
+            lengths[in_article] += self._own_prose(block)
+            waiting += [(child, in_article) for child in block.children if child.suspicion <= Suspicion.WEAK]
+        return lengths
+
+    def _is_furniture(self, block: Block) -> bool:
+        if not block.suspicion or block.frames_story:
+            return False
+        slot = self._slots[block]
+        if block.suspicion is Suspicion.WEAK:
+            return block.tag not in (*PARAGRAPH_TAGS, "h1") and slot.prose_chars < PROSE_SHARE * slot.all_chars
+        has_story = not self._undisputed[True] and slot.prose_chars > self._undisputed[False]
+        return block.suspicion is Suspicion.CERTAIN or not has_story
 
     def _count_texts(self, runs: list[Block]) -> None:
         for run in runs:
@@ -157,27 +190,44 @@ class Wrapper:
         for slot, text in {(self._slots[run], run.text) for run in runs}:
             slot.pages_with[text] += 1
 
-    def _count_posts(self, root: Block) -> None:
-        for block in root.walk():
-            if containers := [child for child in block.children if child.tag in _POST_TAGS]:
+    def _count_posts(self, blocks: list[Block]) -> None:
+        edges: dict[Block, tuple[Block, Block]] = {}
+        for block in reversed(blocks):
+            children = block.children
+            edges[block] = (edges[children[0]][0], edges[children[-1]][1]) if children else (block, block)
+            if containers := [child for child in children if child.tag in _POST_TAGS]:
                 uses = Counter(self._slots[child] for child in containers)
                 for child in containers:
                     if uses[slot := self._slots[child]] > 1:
                         slot.n_repeated += 1
-                        slot.n_signed += _is_signed(child)
+                        slot.n_signed += _is_signed(child, *edges[child])
 
-    def _count_varying(self, block: Block, in_post: bool) -> float:
-        slot = self._slots[block]
-        slot.in_post = in_post or slot.holds_posts
-        chars = sum(self._count_varying(child, slot.in_post) for child in block.children)
-        if block.text and not slot.is_template(block.text):
-            chars = len(block.text) * (POST_WEIGHT if in_post else 1)
-        slot.n_blocks += 1
-        slot.varying_chars += chars
-        return chars
+    def _count_varying(self, blocks: list[Block]) -> None:
+        for block in blocks:
+            for child in block.children:
+                self._slots[child].in_post = self._slots[block].in_post or self._slots[child].holds_posts
+        sums: dict[Block, tuple] = {}
+        for block in reversed(blocks):
+            slot, size = self._slots[block], len(block.text)
+            varying = size * (POST_WEIGHT if slot.in_post else 1) if size and not slot.is_template(block.text) else 0
+            own = (size, varying, self._own_prose(block))
+            sums[block] = size, varying, prose = tuple(map(sum, zip(own, *map(sums.pop, block.children))))
+            slot.n_blocks += 1
+            slot.all_chars += size
+            slot.varying_chars += varying
+            slot.prose_chars += prose
+
+    def _own_prose(self, block: Block) -> int:
+        """The length of a paragraph's varying text, unless it is part of a post."""
+        if block.tag not in PARAGRAPH_TAGS or self._slots[block].in_post:
+            return 0
+        return sum(len(run.text) - run.link_chars for run in block.children if self._is_content(run))
+
+    def _is_content(self, run: Block) -> bool:
+        return bool(run.text) and not self._slots[run].is_template(run.text)
 
     def _content(self, block: Block) -> list[Block]:
-        return [run for run in block.texts() if not self._slots[run].is_template(run.text)]
+        return list(filter(self._is_content, block.walk()))
 
     def _heaviest(self, blocks: list[Block]) -> list[Block]:
         """Those of the blocks that are in the slot with the most varying text across the site."""
@@ -186,24 +236,43 @@ class Wrapper:
 
     def _narrowed(self, region: list[Block]) -> list[Block]:
         """Descend while some containers hold the story, and keep a headline and its lead if they stand before."""
-        leads = []
+        leads, (filled, headed, prose) = [], self._outline(region)
         while True:
-            parents = {child: block for block in region for child in block.children if self._content(child)}
-            children = list(parents)
-            titled = [child for child in children if any(map(self._content, _outermost([child], "h1")))]
-            if not (story := self._headed_story(titled, parents) or self._dominant_story(children)):
+            children = [child for block in region for child in block.children if child in filled]
+            titled = [child for child in children if child in headed]
+            if not (story := self._headed_story(titled, children, prose) or self._dominant_story(children)):
                 return leads + region
             passed = set(children[: children.index(story[0])])
             leads += [block for child in titled if child in passed for block in _lead(child)]
             region = story
 
-    def _headed_story(self, titled: list[Block], parents: dict[Block, Block]) -> list[Block]:
+    def _outline(self, region: list[Block]) -> tuple[set[Block], set[Block], dict[Block, float]]:
+        """The blocks with content, those with a headline, and the usual length of each one's longest paragraph series.
+
+        For a paragraph that is the series which it belongs to.
+        """
+        filled, headed, prose = set(), set(), {}
+        for block in reversed([inner for top in region for inner in top.walk()]):
+            if self._is_content(block) or not filled.isdisjoint(block.children):
+                filled.add(block)
+                if block.tag == "h1" or not headed.isdisjoint(block.children):
+                    headed.add(block)
+            for child in block.children:
+                if child.tag == "h1":
+                    prose[child] = 0
+                elif all(inner.tag == TEXT for inner in child.children):
+                    prose[child] = self._slots[child].varying_chars / max(self._slots[block].n_blocks, 1)
+                else:
+                    prose[child] = max(map(prose.get, child.children))
+        return filled, headed, prose
+
+    def _headed_story(self, titled: list[Block], children: list[Block], prose: dict[Block, float]) -> list[Block]:
         """The one container with a headline, unless prose of a like length stands beside it."""
         if len(titled) != 1:
             return []
-        story = self._with_sequels(titled, list(parents))
-        rival = max((self._prose_chars(child, parents[child]) for child in parents.keys() - story), default=0)
-        return story if self._prose_chars(titled[0], parents[titled[0]]) > 2 * rival else []
+        story = self._with_sequels(titled, children)
+        rival = max(map(prose.get, set(children).difference(story)), default=0)
+        return story if prose[titled[0]] > 2 * rival else []
 
     def _dominant_story(self, children: list[Block]) -> list[Block]:
         """The containers with most of the varying text, unless paragraphs stand beside them."""
@@ -225,39 +294,36 @@ class Wrapper:
 
         return [block for block in siblings if block in chosen or is_sequel(block)]
 
-    def _prose_chars(self, block: Block, parent: Block) -> float:
-        """The usual length of the longest series of paragraphs in a block, or of the one that it belongs to."""
-        if block.tag == "h1":
-            return 0
-        if all(child.tag == TEXT for child in block.children):
-            return self._slots[block].varying_chars / max(self._slots[parent].n_blocks, 1)
-        return max(self._prose_chars(child, block) for child in self._kinds(block))
-
     def _varying_chars(self, blocks: Iterable[Block]) -> float:
         return sum(slot.varying_chars for slot in {self._slots[block] for block in blocks})
 
 
-def _outermost(blocks: Iterable[Block], tag: str) -> list[Block]:
-    return [found for b in blocks if b.children for found in ([b] if b.tag == tag else _outermost(b.children, tag))]
+def _headline_before(articles: list[Block], region: list[Block]) -> list[Block]:
+    """The headline that stands right before an article without one."""
+    if "h1" in articles[0].holds:
+        return []
+    neighbours = (pair for top in region for block in top.walk() for pair in pairwise(block.children))
+    return [before for before, block in neighbours if block is articles[0] and before.tag == "h1"]
 
 
 def _lead(block: Block) -> list[Block]:
     """The headlines in a block, and the plain paragraphs around them."""
-    if block.tag == "h1" or block.label == "p":
-        return [block]
-    return [found for child in block.children for found in _lead(child)]
+    found, waiting = [], [block]
+    while waiting:
+        if (block := waiting.pop()).tag == "h1" or block.label == "p":
+            found.append(block)
+        else:
+            waiting += reversed(block.children)
+    return found
 
 
-def _is_signed(block: Block) -> bool:
+def _is_signed(block: Block, first: Block, last: Block) -> bool:
     """Whether a block of several parts opens or ends with a link, or with a short line and is no section of a story."""
-    runs = block.texts()
-    if len(runs) < 2 or all(child.tag == TEXT for child in block.children):
+    if first is last or all(child.tag == TEXT for child in block.children):
         return False
-    edges = (runs[0], runs[-1])
-    if any(run.link_chars > LINK_SHARE * len(run.text) for run in edges):
+    if any(run.link_chars > LINK_SHARE * len(run.text) for run in (first, last)):
         return True
-    is_section = any(inner.tag in _STORY_TAGS for inner in block.walk())
-    return not is_section and any(len(run.text) <= SIGNATURE_CHARS for run in edges)
+    return block.holds.isdisjoint(STORY_TAGS) and any(len(run.text) <= SIGNATURE_CHARS for run in (first, last))
 
 
 def _constant_names(pages: Sequence[Page]) -> set[str]:
@@ -267,12 +333,22 @@ def _constant_names(pages: Sequence[Page]) -> set[str]:
 
 
 def _without_copies(pages: Iterable[Page]) -> list[Page]:
-    """Leave out pages with the title and most of the text of an earlier one; they would make content look constant."""
-    originals, seen = [], {}
+    """Leave out the pages that would make content look constant.
+
+    A copy has nearly all its paragraphs from an earlier page, or under the same title most of its text.
+    """
+    originals: list[tuple[Page, set[str]]] = []
     for page in pages:
-        texts = {run.text for run in page.root.texts()}
-        earlier, size = seen.setdefault(page.title, []), sum(map(len, texts))
-        if not any(2 * sum(map(len, texts & other)) > size for other in earlier):
-            earlier.append(texts)
-            originals.append(page)
-    return originals
+        runs = [(block.tag, run.text) for block in page.root.walk() for run in block.children if run.text]
+        texts = {text for _, text in runs}
+        body = {text for tag, text in runs if tag == "p"} or {text for tag, text in runs if tag != "h1"}
+        if not any(
+            _share(body, known) > COPY_SHARE or page.title == earlier.title and _share(texts, known) > 0.5
+            for earlier, known in originals
+        ):
+            originals.append((page, texts))
+    return [page for page, _ in originals]
+
+
+def _share(texts: set[str], known: set[str]) -> float:
+    return (shared := sum(map(len, texts & known))) and shared / sum(map(len, texts))

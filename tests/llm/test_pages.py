@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import html
 import re
+import sys
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 
 from spendloom.llm import queries
 from spendloom.llm.pages.extraction import extract_main_text
-from spendloom.llm.pages.trees import parse_page
+from spendloom.llm.pages.matching import Matcher
+from spendloom.llm.pages.trees import Block, parse_page
 from spendloom.llm.pages.wrappers import Wrapper
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import prose
@@ -53,6 +56,20 @@ LAYOUTS = {
     "sections": "<h1>{title}</h1><section id=one>{first}</section><section id=two>{rest}</section><div>{advert}</div>",
     "an advert between parts": "<div class=a><h1>{title}</h1>{first}</div><div>{advert}</div><div class=a>{rest}</div>",
 }
+# Layouts in which a part of the story has a name that furniture might have too.
+LAYOUTS |= {
+    "a wrap": "<div class=content-sidebar-wrap><article><h2>{title}</h2>{body}</article><div class=sidebar><p>{advert}",
+    "a state": "<h1>{title}</h1><article class='post comments-open'>{body}</article><div id=comments>{unsigned}</div>",
+    "widgets": "<article><h1>{title}</h1><div class=widget-container>{first}</div><div class=widget-container>{rest}",
+    "a widget beside prose": "<article><h1>{title}</h1><div class=widget-container>{first}</div>{rest}</article>",
+    "named sections": "<article><h1>{title}</h1><section id=related-work>{first}</section>"
+    "<section id=binary-search>{rest}</section><section id=related-reading>{teasers}</section></article>",
+    "a named heading": "<article><h2 id=social-impact>{title}</h2>{body}<div class=social-share><p>{advert}</article>",
+    "an anchor": "<article><h2><span id=Ad_hoc_networks>{title}</span></h2>{body}<span class=ad>{advert}</span>",
+    "a misnamed column": "<div class=notice>{advert}</div><h1>{title}</h1><div class=sidebar-right>{body}</div>",
+    "named furniture with more text": "<article><h1>{title}</h1>{body}<div class=ad-leaderboard><p>{advert}</div>"
+    "<div class=comments>{unsigned}</div></article><div class=sidebar>{unsigned}</div>",
+}
 
 
 def laid_out(layout: str, number: int) -> tuple[str, str]:
@@ -97,6 +114,59 @@ def test_the_story_is_found_among_other_text_that_varies(layout, numbers):
     assert extracted(*pages) == list(stories)
 
 
+def test_matching_equals_the_plain_recurrence():
+    random = Random(0)
+
+    def tree(depth: int) -> Block:
+        children = [tree(depth - 1) for _ in range(random.randrange(6 * bool(depth) or 1))]
+        return Block("div", random.choice("aab" if depth < 3 else "a"), children=children)
+
+    def plain(left: Block, right: Block) -> int:
+        table = [[0] * (len(right.children) + 1) for _ in range(len(left.children) + 1)]
+        for i, one in enumerate(left.children):
+            for j, other in enumerate(right.children):
+                table[i + 1][j + 1] = max(table[i][j + 1], table[i + 1][j], table[i][j] + plain(one, other))
+        return 1 + table[-1][-1] if left.label == right.label else 0
+
+    for left, right in ((tree(3), tree(3)) for _ in range(200)):
+        places = sorted(Matcher().partners(left, right).items())
+        assert [i for _, i in places] == sorted({i for _, i in places})
+        paired = sum(plain(left.children[i], right.children[j]) for j, i in places)
+        assert Matcher().size(left, right) == plain(left, right) == 1 + paired
+
+
+def steps_to_extract(pages: list[str]) -> int:
+    steps = []
+    sys.setprofile(lambda *event: steps.append(None))
+    try:
+        extracted(*pages)
+    finally:
+        sys.setprofile(None)
+    return len(steps)
+
+
+@pytest.mark.parametrize("part", ["<div class={name}><p>{name} {page}</div>", "<div class={name}>"], ids=["wide", "deep"])
+def test_twice_the_elements_take_about_twice_the_work(part):
+    def site(size: int) -> list[str]:
+        names = [["".join(Random(n + page).choices("bcfghjk", k=8)) for n in range(size)] for page in range(3)]
+        return ["".join(part.format(name=name, page=page) for name in names[page]) + f"<p>{page}" for page in range(3)]
+
+    assert steps_to_extract(site(1_000)) < 2.2 * steps_to_extract(site(500))
+
+
+@pytest.mark.parametrize("frame", ["<form><article>{}</article></form>", "<div class=sidebar-left>{}", "{}"])
+def test_an_article_of_any_depth_is_whole(frame):
+    pages = ["<div>" * 5_000 + frame.format(f"<h1>T{n}</h1><p>a{n}</p><nav>menu</nav>") for n in range(2)]
+    assert extracted(*pages) == ["T0\na0", "T1\na1"]
+
+
+@pytest.mark.parametrize("ending", ["", "<p>A postscript in version {}, which is long enough to tell it from a copy."])
+def test_one_body_under_different_titles_is_not_taken_for_the_template(ending):
+    body = "".join(f"<p>{line}" for line in story(2)[1:])
+    pages = [f"<title>T{n}</title><article><h1>T{n}</h1>{body}{ending.format(n)}</article>" for n in range(3)]
+    assert extracted(*pages) == [f"T{n}{body}{ending.format(n)}".replace("<p>", "\n") for n in range(3)]
+
+
 def test_a_page_of_nothing_but_posts_keeps_them():
     page = "<h1>Thread</h1><div><b>one</b><p>a question</p></div><div><b>two</b><p>an answer</p></div>"
     assert extracted(page) == ["Thread\none\na question\ntwo\nan answer"]
