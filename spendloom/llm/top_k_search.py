@@ -4,41 +4,45 @@ Vectors are stored in blocks of neighbouring ids. A block has its own forward in
 greatest and least value in it. From those a query sums the most that each dimension can add, scores blocks in
 descending order of that bound, and stops at the first one that cannot beat its k-th result.
 
-Blocks are grouped into shards and queries into batches. Each task searches one shard for one batch, so neither
-side has to fit on one machine, and only ``k`` rows per query and shard are merged.
+The candidates are shuffled once, into ranges of ids. The queries visit them in batches of bounded size, so neither
+side has to fit on one machine. A task carries each query's k-th result from one shard of its range to the next, and
+only ``k`` rows per query and task are merged.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.llm.arrays import expand
-from spendloom.operators.relational import aggregate
+from spendloom.llm.ranking import top_rows
+from spendloom.operators.relational import aggregate, shuffle_width
+from spendloom.sources.paging import fetch_pages
 from spendloom.sources.scratch import Scratch
 
-MAX_SCORE = 9 * 10**18
-
 _QUERIES_AT_ONCE = 512
 _MAX_BLOCKS_AT_ONCE = 32
-_NO_SCORE = np.iinfo(np.int64).min
+# ``overflow`` is the sign of a score that 64 bits cannot hold, and otherwise zero.
+_HITS = "query_id bigint, vec_id bigint, score bigint, overflow bigint"
 
 
 def quantise(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """Turn ``vec_id`` and ``embedding`` into ``vec_id`` and a ``vector`` of ``floor(scale * x)``.
 
-    Rows are left out whose id or embedding is null, or which hold a component that is null, not finite or too large
-    for 64 bits. A repeated id keeps its least vector.
+    Rows are left out whose id or embedding is null, or which hold a component that is null or not finite. One that
+    is too large for 64 bits raises an error. A repeated id keeps its least vector.
     """
-    scaled = embeddings.selectExpr("bigint(vec_id) AS vec_id", f"transform(embedding, x -> {scale} * double(x)) AS v")
-    usable = scaled.where("vec_id IS NOT NULL AND forall(v, x -> abs(x) < pow(2, 63))")
-    return aggregate(usable, ["vec_id"], "min(transform(v, x -> floor(x))) AS vector")
+    usable = embeddings.where("vec_id IS NOT NULL AND forall(embedding, x -> abs(double(x)) < double('Infinity'))")
+    scaled, refusal = f"{scale} * double(x)", "raise_error('a component of vector ' || vec_id || ' exceeds 64 bits')"
+    component = f"IF({scaled} >= -pow(2, 63) AND {scaled} < pow(2, 63), floor({scaled}), {refusal})"
+    vectors = usable.selectExpr("bigint(vec_id) AS vec_id", f"transform(embedding, x -> {component}) AS vector")
+    return aggregate(vectors, ["vec_id"], "min(vector) AS vector")
 
 
 def top_k_search(
@@ -46,37 +50,33 @@ def top_k_search(
 ) -> DataFrame:
     """Each query's ``k`` best candidates, or all if there are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    Both sides are as ``quantise`` gives them; other columns are ignored. The score is the inner product, for which
-    the shorter vector is filled up with zeros; one too large for 64 bits stops at ``MAX_SCORE``. Ties go to the
-    smaller id, and a query never finds its own id. If either side is empty, so is the result. A task holds about
-    ``task_rows`` rows of each side.
+    Both sides are as ``quantise`` gives them; other columns are ignored. The score is the exact inner product, for
+    which the shorter vector is filled up with zeros. A result whose score exceeds 64 bits raises an error. Ties go
+    to the smaller id, and a query never finds its own id. If either side is empty, so is the result. A task holds at
+    most ``task_rows`` rows of each side, and keeps very long vectors apart so that they pad no others.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    scratch = Scratch(queries.sparkSession)
-    queries, candidates = (scratch.materialize(side.select("vec_id", "vector")) for side in (queries, candidates))
-    n_batches, n_shards = (max(1, math.ceil(side.count() / task_rows)) for side in (queries, candidates))
-    asked = queries.selectExpr(
-        "*", f"explode(sequence(0L, {n_shards - 1})) AS shard", f"pmod(xxhash64(vec_id), {n_batches}) AS batch"
-    )
-    stored = candidates.selectExpr(
-        "*",
-        f"pmod(xxhash64(vec_id DIV {block_rows}), {n_shards}) AS shard",
-        f"explode(sequence(0L, {n_batches - 1})) AS batch",
-    )
-
-    def search(batch: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search_shard(batch, shard, k, block_rows)
-
-    cells = asked.groupBy("shard", "batch").cogroup(stored.groupBy("shard", "batch"))
-    found = cells.applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    spark, order = queries.sparkSession, [F.desc("overflow"), F.desc("score"), F.asc("vec_id")]
+    refusal = "raise_error('the score of vectors ' || query_id || ' and ' || vec_id || ' exceeds 64 bits')"
+    with Scratch(spark) as scratch:
+        ranged = candidates.select("vec_id", "vector").repartitionByRange(shuffle_width(spark), "vec_id")
+        stored = scratch.materialize(ranged.sortWithinPartitions("vec_id"))
+
+        def search(batch: pa.Table) -> DataFrame:
+            in_range = partial(_search_range, batch=batch, k=k, block_rows=block_rows, shard_rows=task_rows)
+            best = top_rows(stored.mapInArrow(in_range, _HITS), "query_id", order, k)
+            return best.selectExpr("query_id", "rank", "vec_id", f"IF(overflow = 0, score, {refusal}) AS score")
+
+        return Scratch(spark).materialize_all(map(search, fetch_pages(queries.select("vec_id", "vector"), task_rows)))
 
 
 @dataclass(frozen=True)
 class BlockIndex:
-    """Vectors in ascending order of id, cut into blocks, with each block's extremes per dimension."""
+    """Vectors in ascending order of id, cut into blocks, with each block's extremes per dimension.
+
+    Vectors and scores are doubles where those are exact, and otherwise Python's integers. No score is minus infinity.
+    """
 
     ids: np.ndarray
     forward: list[np.ndarray]
@@ -92,86 +92,96 @@ class BlockIndex:
 
     def bounds(self, queries: np.ndarray) -> np.ndarray:
         """Per query and block, a score that no vector in the block exceeds, with room for rounding."""
-        reach = np.abs(queries) @ np.maximum(self.maxima, -self.minima).T
-        most = np.maximum(queries, 0) @ self.maxima.T + np.minimum(queries, 0) @ self.minima.T
-        return np.maximum(most + reach // 2**32, -MAX_SCORE)
+        queries, maxima, minima = queries.astype(float), *(a.T[: queries.shape[1]] for a in (self.maxima, self.minima))
+        reach = np.abs(queries) @ np.maximum(maxima, -minima)
+        return np.maximum(queries, 0) @ maxima + np.minimum(queries, 0) @ minima + reach // 2**32
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """The best scores per query, their places in ``ids``, and the number of blocks that had to be scored.
+    def search(
+        self, query_ids: np.ndarray, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, int]:
+        """Improve each query's best ``scores`` and ``ids`` so far. Also return the number of blocks that were scored.
 
         Queries advance together, by one block at first and then by more, so that those which are due at the same
         block share one matrix product.
         """
+        queries = queries[:, : self.maxima.shape[1]]
         block_rows, bounds = len(self.forward[0]), self.bounds(queries)
         agenda = np.argsort(-bounds, axis=1, kind="stable")
-        scores, places = np.full((len(queries), k), _NO_SCORE), np.zeros((len(queries), k), np.int64)
+        scores, ids = scores.astype(np.result_type(scores, queries, self.forward[0])), ids.copy()
         live, done, n_scored = np.arange(len(queries)), 0, 0
         while done < len(self.forward):
             due = agenda[live, done]
-            live = live[_beats(bounds[live, due], due * block_rows, scores[live, -1], places[live, -1])]
+            live = live[_beats(bounds[live, due], self.ids[due * block_rows], scores[live, -1], ids[live, -1])]
             if not len(live):
                 break
             blocks = agenda[live, done : done + min(max(done, 1), _MAX_BLOCKS_AT_ONCE)]
-            new_places = (blocks[:, :, None] * block_rows + np.arange(block_rows)).reshape(len(live), -1)
-            new_scores = self._score(queries[live], blocks)
-            new_scores[self.ids.take(new_places, mode="clip") == query_ids[live, None]] = _NO_SCORE
-            scores[live], places[live] = _best(scores[live], places[live], new_scores, new_places)
+            places = (blocks[:, :, None] * block_rows + np.arange(block_rows)).reshape(len(live), -1)
+            new_scores, new_ids = self._score(queries[live], blocks), self.ids.take(places, mode="clip")
+            new_scores[new_ids == query_ids[live, None]] = -np.inf
+            scores[live], ids[live] = _best(scores[live], ids[live], new_scores, new_ids)
             done, n_scored = done + blocks.shape[1], n_scored + blocks.size
-        return scores, places, n_scored
+        return scores, ids, n_scored
 
     def _score(self, queries: np.ndarray, blocks: np.ndarray) -> np.ndarray:
         """The scores of each query against all rows of its ``blocks``."""
         visits = blocks.ravel()
-        scores = np.full((len(visits), len(self.forward[0])), _NO_SCORE)
+        scores = np.full((len(visits), len(self.forward[0])), -np.inf, np.result_type(queries, self.forward[0]))
         order = np.argsort(visits)
         for together in np.split(order, np.flatnonzero(np.diff(visits[order])) + 1):
-            forward = self.forward[visits[together[0]]]
+            forward = self.forward[visits[together[0]]][:, : queries.shape[1]]
             scores[together, : len(forward)] = _products(queries[together // blocks.shape[1]], forward)
         return scores.reshape(len(queries), -1)
 
 
+def no_results(n_queries: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The scores and ids from which a search starts."""
+    return np.full((n_queries, k), -np.inf), np.full((n_queries, k), np.iinfo(np.int64).min)
+
+
 def _products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Whole numbers wrap around when they overflow, so doubles tell where that has happened."""
-    if queries.dtype == float:
-        return queries @ vectors.T
-    rough = queries.astype(float) @ vectors.T
-    return np.where(np.abs(rough) < MAX_SCORE, queries @ vectors.T, np.where(rough > 0, MAX_SCORE, -MAX_SCORE))
+    if queries.dtype != vectors.dtype:
+        queries, vectors = (side.astype(np.int64).astype(object) for side in (queries, vectors))
+    return queries @ vectors.T
 
 
-def _beats(scores: np.ndarray, places: np.ndarray, other_scores: np.ndarray, other_places: np.ndarray) -> np.ndarray:
-    return (scores > other_scores) | ((scores == other_scores) & (places < other_places))
+def _beats(scores: np.ndarray, ids: np.ndarray, other_scores: np.ndarray, other_ids: np.ndarray) -> np.ndarray:
+    return (scores > other_scores) | ((scores == other_scores) & (ids < other_ids))
 
 
-def _best(
-    scores: np.ndarray, places: np.ndarray, new_scores: np.ndarray, new_places: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+def _best(scores: np.ndarray, ids: np.ndarray, new_scores: np.ndarray, new_ids: np.ndarray) -> list[np.ndarray]:
     """Merge new results into each row's best ones."""
-    entering = _beats(new_scores, new_places, scores[:, -1:], places[:, -1:])
+    entering = _beats(new_scores, new_ids, scores[:, -1:], ids[:, -1:])
     rows = np.concatenate([np.repeat(np.arange(len(scores)), scores.shape[1]), entering.nonzero()[0]])
-    all_scores, all_places = np.append(scores, new_scores[entering]), np.append(places, new_places[entering])
-    order = np.lexsort((all_places, ~all_scores, rows))
+    all_scores, all_ids = np.append(scores, new_scores[entering]), np.append(ids, new_ids[entering])
+    order = np.lexsort((all_ids, -all_scores, rows))
     best = order[rows[order].searchsorted(np.arange(len(scores)))[:, None] + np.arange(scores.shape[1])]
-    return all_scores[best], all_places[best]
-
-
-def _search_shard(batch: pa.Table, shard: pa.Table, k: int, block_rows: int) -> pa.Table:
-    found = [np.zeros((3, 0), np.int64)]
-    if len(batch) and len(shard):
-        vectors = _matrix(pa.chunked_array([*batch["vector"].chunks, *shard["vector"].chunks]))
-        query_ids, queries = batch["vec_id"].to_numpy(), vectors[: len(batch)]
-        index = BlockIndex.build(shard["vec_id"].to_numpy(), vectors[len(batch) :], block_rows)
-        for first in range(0, len(queries), _QUERIES_AT_ONCE):
-            rows = slice(first, first + _QUERIES_AT_ONCE)
-            scores, places, _ = index.search(query_ids[rows], queries[rows], min(k, len(shard)))
-            hits = scores != _NO_SCORE
-            found.append(np.stack([query_ids[rows][hits.nonzero()[0]], index.ids[places[hits]], scores[hits]]))
-    return pa.table(list(np.concatenate(found, axis=1)), ["query_id", "vec_id", "score"])
-
-
-def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    """Vectors as rows. They are doubles, which multiply faster, if those hold every inner product exactly."""
-    lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(lengths), max(lengths.max(), 1)), np.int64)
-    matrix[expand(lengths)] = pc.list_flatten(vectors).to_numpy()
-    doubles = matrix.astype(float)
-    return doubles if np.square(doubles).sum(axis=1).max() < 2**52 else matrix
+    return [all_scores[best], all_ids[best]]
+
+
+def _search_range(
+    stored: Iterator[pa.RecordBatch], batch: pa.Table, k: int, block_rows: int, shard_rows: int
+) -> Iterator[pa.RecordBatch]:
+    asked = [matrix for rows in batch.to_batches() for matrix in _matrices(rows, _QUERIES_AT_ONCE)]
+    best = [no_results(len(query_ids), k) for query_ids, _ in asked]
+    for shard in (matrix for rows in stored for matrix in _matrices(rows, shard_rows)):
+        index = BlockIndex.build(*shard, block_rows)
+        best = [index.search(*queries, *so_far)[:2] for queries, so_far in zip(asked, best)]
+    for (query_ids, _), (scores, ids) in zip(asked, best):
+        hits = scores != -np.inf
+        overflow = (scores[hits] >= 2**63).astype(np.int64) - (scores[hits] < -(2**63))
+        fitting = np.where(overflow, 0, scores[hits]).astype(np.int64)
+        yield pa.record_batch(
+            {"query_id": query_ids[hits.nonzero()[0]], "vec_id": ids[hits], "score": fitting, "overflow": overflow}
+        )
+
+
+def _matrices(rows: pa.RecordBatch, max_rows: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids and vectors in parts whose lengths differ by less than a factor of two."""
+    lengths = rows["vector"].value_lengths().to_numpy()
+    classes = np.frexp(lengths)[1]
+    for alike in (np.flatnonzero(classes == each) for each in np.unique(classes)):
+        for part in np.split(alike, range(max_rows, len(alike), max_rows)):
+            matrix = np.zeros((len(part), max(lengths[part].max(), 1)), np.int64)
+            matrix[expand(lengths[part])] = rows["vector"].take(part).flatten().to_numpy()
+            is_small = np.square(matrix, dtype=float).sum(axis=1).max() < 2**52
+            yield rows["vec_id"].to_numpy()[part], matrix.astype(float if is_small else object)

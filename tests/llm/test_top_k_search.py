@@ -1,12 +1,14 @@
 from __future__ import annotations
 
 import math
+import re
 
 import numpy as np
+import pytest
 
 from spendloom.llm import queries
-from spendloom.llm.top_k_search import MAX_SCORE, BlockIndex, quantise, top_k_search
-from tests.compare import assert_matches_sql, assert_rows
+from spendloom.llm.top_k_search import BlockIndex, no_results, quantise, top_k_search
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 
 EMBEDDINGS = "vec_id bigint, embedding array<double>"
 
@@ -15,7 +17,7 @@ def plain_search(vectors: dict[int, list[int]], k: int) -> list[tuple]:
     found = []
     for query, own in vectors.items():
         products = {key: sum(x * y for x, y in zip(own, other)) for key, other in vectors.items() if key != query}
-        scored = [(-max(-MAX_SCORE, min(product, MAX_SCORE)), key) for key, product in products.items()]
+        scored = [(-product, key) for key, product in products.items()]
         found += [(query, rank, key, -score) for rank, (score, key) in enumerate(sorted(scored)[:k], 1)]
     return found
 
@@ -34,16 +36,40 @@ def test_most_blocks_are_skipped_when_neighbouring_ids_are_alike():
     random = np.random.default_rng(0)
     vectors = np.repeat(random.integers(-99, 99, (100, 16)), 32, axis=0) + random.integers(-3, 4, (3_200, 16)) * 1.0
     ids = np.arange(3_200)
-    scores, _, n_scored = BlockIndex.build(ids, vectors, 32).search(ids[::50], vectors[::50], 5)
+    scores, found, n_scored = BlockIndex.build(ids, vectors, 32).search(ids[::50], vectors[::50], *no_results(64, 5))
     everything = np.where(ids[::50, None] == ids, -np.inf, vectors[::50] @ vectors.T)
     assert np.array_equal(scores, -np.sort(-everything)[:, :5])
     assert n_scored < 0.05 * 64 * 100
+    assert BlockIndex.build(ids + 3_200, vectors // 2, 32).search(ids[::50], vectors[::50], scores, found)[2] == 0
+
+
+def test_scores_are_exact_over_the_whole_range_of_64_bits_and_refused_beyond(spark):
+    def search(query, candidates, k):
+        sides = ([(0, query)], enumerate(candidates, 1))
+        return top_k_search(*(spark.createDataFrame(rows, "vec_id bigint, vector array<bigint>") for rows in sides), k)
+
+    query = [1, 2**62, 2**62]
+    candidates = [[2**63 - 2], [2**63 - 1], [7, 2**62, -(2**62)], [-(2**63)], [1 - 2**63], [-1, -1, -1]]
+    expected = [row for row in plain_search(dict(enumerate([query, *candidates])), 5) if row[0] == 0]
+    assert [row[3] for row in expected] == [2**63 - 1, 2**63 - 2, 7, 1 - 2**63, -(2**63)]
+    assert sorted(rows_of(search(query, candidates, 5))) == expected
+    for too_large in ((candidates, 6), ([[0, 1, 1]], 1)):
+        with pytest.raises(Exception, match="the score of vectors 0 and . exceeds 64 bits"):
+            search(query, *too_large)
+    with pytest.raises(Exception, match="a component of vector 3 exceeds 64 bits"):
+        quantise(spark.createDataFrame([(3, [1e30])], EMBEDDINGS)).collect()
+
+
+def test_each_side_is_shuffled_once_however_many_batches_of_queries_there_are(spark, written_plans):
+    table = spark.range(90).selectExpr("id AS vec_id", "array(id % 7, id % 5) AS vector")
+    assert top_k_search(table, table, 2, task_rows=30).count() == 180
+    assert len(re.findall(r"\) Exchange\nInput .*vector", "".join(written_plans))) == 2
 
 
 def test_odd_vectors_take_no_part_or_a_stated_one(spark):
     usable = [(1, [1.0, -0.001]), (2, [0.5]), (3, []), (4, [4e6 + 1 / 256, 4e6]), (5, [4e6 + 1 / 256, -3.0, 1.0])]
-    usable += [(11, [1e12, 1.0]), (12, [-1e12])]
-    unusable = [(6, None), (7, [1.0, None]), (8, [math.nan]), (9, [-math.inf]), (10, [1e30]), (None, [1.0])]
+    usable += [(11, [0.25] * 200_000), (12, [-0.5] * 150_000)]
+    unusable = [(6, None), (7, [1.0, None]), (8, [math.nan]), (9, [-math.inf]), (None, [1.0])]
     rows = spark.createDataFrame([*usable, *unusable, (2, [0.5]), (2, [0.9])], EMBEDDINGS)
     vectors = quantise(rows.selectExpr("*", "0 AS v", "0 AS vector")).selectExpr("*", "0 AS score", "0 AS shard")
     expected = plain_search({key: [math.floor(256 * x) for x in values] for key, values in usable}, 9)
