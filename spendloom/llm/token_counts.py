@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from spendloom.llm.arrays import bytes_of, distinct_parts, row_sums
 from spendloom.llm.batches import map_texts, slices, text_of
 from spendloom.llm.steps import Steps, document_key, lookup_side
-from spendloom.operators.relational import aggregate, join_null_safe
+from spendloom.operators.relational import aggregate, join_null_safe, stack
 from spendloom.sources.filesystem import Folder, escape_glob
 
 _SLICE_BYTES = 2**24
@@ -125,20 +125,28 @@ def count_tokens(docs: DataFrame, counter: TokenCounter, cache_folder: str) -> D
     digests = steps.materialize(
         texts.selectExpr("key", "unhex(sha2(text, 256)) AS digest", "bigint(octet_length(text)) AS n_bytes")
     )
-    distinct = aggregate(digests, ["digest"], "min(key) AS key")
+    keys = aggregate(digests, ["digest", "key"], "count(*) > 1 AS is_repeated")
+    distinct = aggregate(keys, ["digest"], "min(struct(is_repeated, key)) AS source").select("digest", "source.*")
     stored = aggregate(cache.read(), ["digest"], "min(n_tokens) AS n_tokens")
     looked_up = steps.materialize(distinct.join(stored, "digest", "left"))
-    misses = steps.materialize(looked_up.where("n_tokens IS NULL").select("key", "digest"))
+    misses = steps.materialize(looked_up.where("n_tokens IS NULL").drop("n_tokens"))
     counts = looked_up.where("n_tokens IS NOT NULL").selectExpr("digest", "n_tokens", "true AS was_cached")
-    if not misses.isEmpty():
+    if missed := _missed_texts(texts, misses):
         n_tokens = map_texts(counter, "bigint", F.col("text"), slice_bytes=_SLICE_BYTES)
-        encoded = texts.join(lookup_side(misses), "key").select("digest", n_tokens.alias("n_tokens"))
-        new = steps.materialize(encoded.distinct())
+        new = steps.materialize(stack(missed).select("digest", n_tokens.alias("n_tokens")))
         cache.append(new)
         counts = counts.unionByName(new.withColumn("was_cached", F.lit(False)))
     return join_null_safe(digests, counts, ["digest"]).select("key.doc_id", "n_bytes", "n_tokens", "was_cached")
 
 
+def _missed_texts(texts: DataFrame, misses: DataFrame) -> list[DataFrame]:
+    """One row per missed ``digest`` with its ``text``. Only repeated rows need a second shuffle for that."""
+    n_single, n_repeated = misses.selectExpr("count_if(NOT is_repeated)", "count_if(is_repeated)").first()
+    missed = texts.join(lookup_side(misses), "key")
+    single, repeated = missed.where("NOT is_repeated"), missed.where("is_repeated").dropDuplicates(["digest"])
+    return [rows for rows, count in ((single, n_single), (repeated, n_repeated)) if count]
+
+
 def _spaces_after_words(data: np.ndarray) -> np.ndarray:
     """The spaces that follow visible ASCII or a character from U+00C0 to U+07FF, none of which is white space."""
     after_word = (data[1:-1] > 0x20) & (data[1:-1] < 0x7F) | (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)

@@ -7,7 +7,7 @@ import pytest
 import sentencepiece
 import tokenizers
 
-from spendloom.llm import queries
+from spendloom.llm import queries, token_counts
 from spendloom.llm.token_counts import CountCache, TokenCounter, count_tokens
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import ODD_ROWS, documents
@@ -61,6 +61,18 @@ def test_a_later_run_encodes_only_what_the_cache_lacks(spark, counter, tmp_path,
     assert second.read().count() == 3
 
 
+def test_repeated_rows_reach_the_tokenizer_once(spark, counter, tmp_path, monkeypatch):
+    encoded, map_texts = spark.sparkContext.accumulator(0), token_counts.map_texts
+
+    def counting(compute, *arguments, **options):
+        return map_texts(lambda texts: encoded.add(len(texts)) or compute(texts), *arguments, **options)
+
+    monkeypatch.setattr(token_counts, "map_texts", counting)
+    docs = documents(spark, [(None, "over and over")] * 5_000 + [(1, "twice"), (1, "twice"), (2, "twice"), (3, "once")])
+    assert count_tokens(docs, counter, str(tmp_path)).count() == 5_004
+    assert encoded.value == 3
+
+
 def test_another_tokenizer_does_not_see_the_entries(spark, counter, tmp_path):
     docs = documents(spark, [(1, "12345")])
     count_tokens(docs, counter, str(tmp_path))
