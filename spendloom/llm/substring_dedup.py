@@ -4,11 +4,11 @@ Comparing each shard with every other would take time in the square of the corpu
 
 1. Each distinct text is cut into fragments (see ``anchors``). Only a fragment whose anchor occurs again can hold
    a repeated window; no other has to move.
-2. The distinct fragments of one anchor go to one shard. Its suffix array and common prefixes tell exactly which
-   windows are equal.
-3. An anchor that is too frequent for one shard is *scattered* over all of them. Each shard hands on one entry per
-   distinct window of such fragments, as sorted runs of 128-bit digests, and the runs are merged across shards by
-   binary search, one range of digests per task.
+2. The distinct fragments of one anchor go to one *group* of shards. Each shard's suffix array and common prefixes
+   give its distinct windows in order, and the group's shards are merged by binary search on the windows' bytes.
+3. An anchor that is too frequent for one group is *scattered* over all of them. Each group hands on one entry per
+   distinct window of such fragments, as sorted runs of 128-bit digests, and these runs are merged by binary search
+   as well, one range of digests per task.
 4. The repeated windows are traced back to their texts, and the bytes that they cover are cut out.
 """
 
@@ -30,7 +30,8 @@ from spendloom.llm.steps import Steps, document_key, unused_name
 from spendloom.llm.suffix_arrays import equal_windows, shared_entries
 from spendloom.operators.relational import aggregate
 
-SHARD_BYTES = 2**19
+SHARD_BYTES = 2**17
+SHARDS_PER_GROUP = 4
 
 _ENTRY = np.dtype([("key", "S16"), ("fragment", "V16"), ("window", "<i4"), ("repeated", "?")])
 _STRETCH_TYPE = "fragment binary, first int, last int"
@@ -41,15 +42,16 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 200, shard_byte
 
     A byte goes if it lies in a string of ``min_bytes`` bytes that also starts at any other place of the input, in
     the same text or another; every occurrence goes. Matches never cross texts, and a cut may split a character.
-    A null text counts as empty. Copies and repeated rows remove each other, and ids play no part. An empty table
-    gives an empty result. ``shard_bytes`` sets the size of a suffix array, and does not change the result.
+    A null text counts as empty, and a very long one is searched whole, its fragments spread over many shards. Copies
+    and repeated rows remove each other, and ids play no part. Input columns named ``kept`` or ``removed`` are
+    replaced. An empty table gives an empty result. ``shard_bytes`` sets the size of a suffix array, not the result.
     """
     if min_bytes < MIN_WIDTH:
         raise ValueError(f"min_bytes must be at least {MIN_WIDTH}")
     data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     texts = docs.select(document_key().alias("key"), data.alias("data")).where(F.length("data") >= min_bytes)
     digest, spans = unused_name(docs, "digest"), unused_name(docs, "spans")
-    found = _repeated_spans(texts, min_bytes, shard_bytes).toDF(digest, spans)
+    found = _repeated_spans(texts, min_bytes, SHARDS_PER_GROUP * shard_bytes).toDF(digest, spans)
     marked = docs.withColumn(digest, _digest(data)).join(found.hint("shuffle_hash"), digest, "left")
     removed = F.coalesce(spans, F.array())
     return marked.withColumns({"kept": _bytes_outside(data, removed), "removed": removed}).drop(digest, spans)
@@ -59,15 +61,15 @@ def _digest(data: Column) -> Column:
     return F.unhex(F.substring(F.sha2(data, 256), 1, 32))
 
 
-def _repeated_spans(texts: DataFrame, width: int, shard_bytes: int) -> DataFrame:
+def _repeated_spans(texts: DataFrame, width: int, group_bytes: int) -> DataFrame:
     """The ``digest`` and removed ``spans`` of each distinct text that loses something."""
     cuts = map_texts(lambda batch: fragments_of(batch, width), FRAGMENTS_TYPE, F.col("data"))
     cut = texts.select("key", _digest(texts.data).alias("digest"), F.length("data").alias("size"), cuts.alias("cuts"))
     grouped = aggregate(cut, ["digest", "size"], "min(key) AS key", "count(*) > 1 AS copied", "any_value(cuts) AS cuts")
     with Steps(texts.sparkSession) as steps:
         distinct = steps.materialize(grouped.withColumn("text_no", F.monotonically_increasing_id()))
-        fragments = steps.materialize(_suspect_fragments(texts, distinct, width, shard_bytes, steps))
-        stretches = steps.materialize(_repeated_windows(fragments, width, shard_bytes, steps))
+        fragments = steps.materialize(_suspect_fragments(texts, distinct, width, group_bytes, steps))
+        stretches = steps.materialize(_repeated_windows(fragments, width, group_bytes, steps))
         covered = fragments.where("NOT copied").join(stretches, "fragment")
         span = f"(start + first AS start, start + last + {width} AS end)"
         parts = aggregate(covered, ["digest"], f"sort_array(collect_set({span})) AS spans")
@@ -76,11 +78,11 @@ def _repeated_spans(texts: DataFrame, width: int, shard_bytes: int) -> DataFrame
         return Steps(texts.sparkSession).materialize(wholly.union(partly))
 
 
-def _suspect_fragments(texts: DataFrame, distinct: DataFrame, width: int, shard_bytes: int, steps: Steps) -> DataFrame:
+def _suspect_fragments(texts: DataFrame, distinct: DataFrame, width: int, group_bytes: int, steps: Steps) -> DataFrame:
     """The fragments whose anchor occurs again, with their ``bytes`` and the digest of those as ``fragment``."""
     cuts = distinct.selectExpr("text_no", "inline(cuts)")
     anchors = aggregate(
-        cuts, ["anchor"], "sum(1 + int(recurs)) AS uses", f"2 * sum(n_windows + {width}) > {shard_bytes} AS scattered"
+        cuts, ["anchor"], "sum(1 + int(recurs)) AS uses", f"2 * sum(n_windows + {width}) > {group_bytes} AS scattered"
     )
     shared = steps.materialize(anchors.where("uses > 1").drop("uses"))
     suspects = cuts.join(shared.hint("shuffle_hash"), "anchor")
@@ -93,7 +95,7 @@ def _suspect_fragments(texts: DataFrame, distinct: DataFrame, width: int, shard_
     return fragments.withColumn("fragment", _digest(F.col("bytes")))
 
 
-def _repeated_windows(fragments: DataFrame, width: int, shard_bytes: int, steps: Steps) -> DataFrame:
+def _repeated_windows(fragments: DataFrame, width: int, group_bytes: int, steps: Steps) -> DataFrame:
     """Stretches of repeated windows: the ``fragment``, and its ``first`` and ``last`` window in the stretch."""
     distinct = steps.materialize(
         aggregate(fragments, ["fragment", "anchor", "scattered", "bytes"], "count(*) > 1 AS copied")
@@ -101,28 +103,29 @@ def _repeated_windows(fragments: DataFrame, width: int, shard_bytes: int, steps:
     n_bytes, n_scattered = distinct.selectExpr(
         "nvl(sum(length(bytes)), 0)", f"nvl(sum(length(bytes) - {width - 1}) FILTER (WHERE scattered), 0)"
     ).first()
-    n_shards, n_ranges = (max(1, math.ceil(size / shard_bytes)) for size in (n_bytes, 2 * n_scattered))
+    n_groups, n_ranges = (max(1, math.ceil(size / group_bytes)) for size in (n_bytes, 2 * n_scattered))
 
-    def search(shard: pa.Table) -> pa.Table:
-        return _search_shard(shard, width, n_ranges)
+    def search(group: pa.Table) -> pa.Table:
+        return _search_group(group, width, n_ranges)
 
-    shard = F.expr(f"pmod(IF(scattered, xxhash64(fragment), xxhash64(anchor)), {n_shards})")
-    shards = distinct.withColumn("shard", shard).groupBy("shard")
-    searched = steps.materialize(shards.applyInArrow(search, f"{_STRETCH_TYPE}, key_range bigint, run binary"))
+    group = F.expr(f"pmod(IF(scattered, xxhash64(fragment), xxhash64(anchor)), {n_groups})")
+    groups = distinct.withColumn("group", group).groupBy("group")
+    searched = steps.materialize(groups.applyInArrow(search, f"{_STRETCH_TYPE}, key_range bigint, run binary"))
     runs = searched.where("run IS NOT NULL").select("key_range", "run")
-    across_shards = runs.groupBy("key_range").applyInArrow(_merge_runs, _STRETCH_TYPE)
-    return searched.where("run IS NULL").select("fragment", "first", "last").union(across_shards)
+    across_groups = runs.groupBy("key_range").applyInArrow(_merge_runs, _STRETCH_TYPE)
+    return searched.where("run IS NULL").select("fragment", "first", "last").union(across_groups)
 
 
-def _search_shard(shard: pa.Table, width: int, n_ranges: int) -> pa.Table:
-    """Rows for the stretches that repeat within the shard, and rows for the runs of its scattered windows."""
-    data, offsets = bytes_of(shard["bytes"].combine_chunks())
-    names = bytes_of(shard["fragment"].combine_chunks())[0].view("V16")
+def _search_group(group: pa.Table, width: int, n_ranges: int) -> pa.Table:
+    """Rows for the stretches that repeat within the group, and rows for the runs of its scattered windows."""
+    data, offsets = bytes_of(group["bytes"].combine_chunks())
+    names = bytes_of(group["fragment"].combine_chunks())[0].view("V16")
     owners, windows = expand(np.diff(offsets) - width + 1)
     starts = offsets[owners] + windows
-    kinds = equal_windows(data, starts, width)
-    repeated = (np.bincount(kinds)[kinds] > 1) | shard["copied"].to_numpy()[owners]
-    scattered = np.flatnonzero(shard["scattered"].to_numpy()[owners])
+    cuts = np.unique(offsets[offsets.searchsorted(np.linspace(0, len(data), SHARDS_PER_GROUP + 1))])
+    kinds = equal_windows(data, starts, width, cuts)
+    repeated = (np.bincount(kinds)[kinds] > 1) | group["copied"].to_numpy()[owners]
+    scattered = np.flatnonzero(group["scattered"].to_numpy()[owners])
     sent = scattered[np.unique(kinds[scattered], return_index=True)[1]]
     view = memoryview(data)
     keys = [xxhash.xxh3_128_digest(view[start : start + width]) for start in starts[sent].tolist()]

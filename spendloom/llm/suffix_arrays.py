@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 
@@ -58,10 +59,47 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, ranks: np.ndarray, limi
     return prefixes
 
 
-def equal_windows(data: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
-    """A number for each window of ``width`` bytes at ``starts``, the same for two exactly if they are equal."""
-    order, ranks = suffix_array(data)
-    return np.cumsum(common_prefixes(data, order, ranks, width) < width)[ranks[starts]]
+def equal_windows(data: np.ndarray, starts: np.ndarray, width: int, cuts: Iterable[int]) -> np.ndarray:
+    """A number for each window of ``width`` bytes at ascending ``starts``, the same for two exactly if they are equal.
+
+    Each shard of ``data`` between two ``cuts``, which no window crosses, gets a suffix array of its own. That gives
+    its distinct windows in order, and those are merged into the earlier shards' by binary search.
+    """
+    words, merged, names = eight_bytes(data, ">"), starts[:0], np.empty_like(starts)
+    for first, end in pairwise(cuts):
+        shard, own = data[first:end], slice(*starts.searchsorted([first, end]))
+        order, ranks = suffix_array(shard)
+        kinds = np.cumsum(common_prefixes(shard, order, ranks, width) < width)[ranks[starts[own] - first]]
+        _, examples, members = np.unique(kinds, return_index=True, return_inverse=True)
+        run = starts[own][examples]
+        places, found = _locate(words, merged, run, width)
+        run[found] = merged[places[found]]
+        names[own], merged = run[members], np.insert(merged, places[~found], run[~found])
+    return names
+
+
+def _locate(words: np.ndarray, ordered: np.ndarray, sought: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each sought window belongs among distinct ``ordered`` ones, and whether it is there. All search in step."""
+    heads = words[ordered]
+    low, high = (heads.searchsorted(words[sought], side) for side in ("left", "right"))
+    found, live = np.zeros(len(sought), bool), np.arange(len(sought))
+    while len(live := live[low[live] < high[live]]):
+        middle = (low[live] + high[live]) // 2
+        signs = _compare(words, sought[live], ordered[middle], width)
+        found[live] = signs == 0
+        low[live], high[live] = np.where(signs < 0, low[live], middle + signs), np.where(signs > 0, high[live], middle)
+    return low, found
+
+
+def _compare(words: np.ndarray, left: np.ndarray, right: np.ndarray, width: int) -> np.ndarray:
+    """-1, 0 or 1 for each pair of windows of at least eight bytes."""
+    signs, pairs = np.zeros(len(left), np.int8), np.arange(len(left))
+    for depth in (*range(0, width - 8, 8), width - 8):
+        ours, theirs = words[depth:][left], words[depth:][right]
+        if (differ := ours != theirs).any():
+            signs[pairs[differ]] = np.where(ours[differ] < theirs[differ], -1, 1)
+            pairs, left, right = pairs[~differ], left[~differ], right[~differ]
+    return signs
 
 
 def shared_entries(runs: Iterable[np.ndarray]) -> Iterator[np.ndarray]:

@@ -11,7 +11,7 @@ import pytest
 
 from spendloom.llm import queries
 from spendloom.llm.substring_dedup import remove_repeated_substrings
-from spendloom.llm.suffix_arrays import common_prefixes, shared_entries, suffix_array
+from spendloom.llm.suffix_arrays import common_prefixes, equal_windows, shared_entries, suffix_array
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import ODD_ROWS, documents, prose
 
@@ -49,6 +49,16 @@ def test_suffixes_and_common_prefixes_equal_a_plain_sort(alphabet):
         assert common_prefixes(data, order, ranks, 50).tolist() == [min(length, 50) for length in shared]
 
 
+@pytest.mark.parametrize("width", [8, 13, 24])
+def test_merged_shards_tell_equal_windows_by_their_bytes(width):
+    text = bytes(Random(width).choices(b"\x00a\xff", (12, 1, 1), k=3_000))
+    cuts = [0, 700, 705, 1_900, 3_000]
+    starts = np.array([start for first, end in zip(cuts, cuts[1:]) for start in range(first, end - width + 1)])
+    names = equal_windows(np.frombuffer(text, np.uint8), starts, width, cuts).tolist()
+    windows = [text[start : start + width] for start in starts]
+    assert len(set(names)) == len(set(windows)) == len(set(zip(names, windows))) < len(starts)
+
+
 def test_merging_reports_exactly_the_keys_that_several_runs_have():
     random, layout = Random(0), [("key", "i8"), ("run", "i8")]
     runs = [[(key, run) for key in sorted(random.sample(range(900), random.randint(1, 60)))] for run in range(25)]
@@ -72,13 +82,13 @@ def test_borders_overlaps_and_a_passage_scattered_over_many_shards(spark, config
     edges = [f"<{exact}>", f"[{exact}]", f"<{short[:199]}>", f"[{short[:199]}]", short[:100], short[100:], short]
     overlaps = ["z" * 200, "y" * 201, "<" + "abc" * 68 + ">", "é" + passage * 2, "ĩ" + passage * 2]
     rows = list(enumerate(crowd + edges + overlaps))
-    assert_removes_plainly(documents(spark, rows), rows, 200, shard_bytes=2_000)
+    assert_removes_plainly(documents(spark, rows), rows, 200, shard_bytes=500)
 
 
 def test_random_texts_over_two_letters(spark):
     random = Random(3)
     rows = [(key, "".join(random.choices("ab", (4, 1), k=random.randrange(300)))) for key in range(150)]
-    assert_removes_plainly(documents(spark, rows), rows, 25, shard_bytes=3_000)
+    assert_removes_plainly(documents(spark, rows), rows, 25, shard_bytes=750)
 
 
 def test_odd_rows_and_an_empty_table(odd_docs, no_docs):
