@@ -29,10 +29,11 @@ from spendloom.llm.steps import Steps
 from spendloom.llm.terms import Terms, term_alphabet
 from spendloom.operators.relational import aggregate
 
-BLOCK_BYTES = 2**22
+BLOCK_BYTES = 3 * 2**20
 UNKNOWN_LANGUAGE = "und"
 
 _ALPHABET = term_alphabet(gaps=rb"[\x20\x09]", breaks=rb"[.,;:!?\x0A-\x0D]")
+_BATCH_BYTES = 2**24
 _ROW_OVERHEAD_BYTES = 16
 _TAG_BITS = 32
 
@@ -49,7 +50,7 @@ def frequent_phrases(docs: DataFrame, min_count: int, max_words: int, block_byte
     """
     if min_count < 1 or max_words < 1:
         raise ValueError("a phrase needs at least one word and one occurrence")
-    with Steps(docs.sparkSession) as steps:
+    with Steps(docs.sparkSession, _BATCH_BYTES) as steps:
         texts = steps.materialize(_in_blocks(docs, block_bytes))
         n_partitions = texts.selectExpr("nvl(sum(size), 0)").first()[0] // block_bytes + 1
         passes = _Passes(min_count, max_words, n_partitions)
@@ -61,7 +62,7 @@ def frequent_phrases(docs: DataFrame, min_count: int, max_words: int, block_byte
             counters.withColumn("mass", F.expr("sum(mass) OVER (PARTITION BY partition)"))
             .selectExpr("*", "explode(array(0, 1)) AS turn")
             .sortWithinPartitions("partition", "turn")
-            .mapInArrow(passes.find_survivors, "block bigint, slots binary")
+            .mapInArrow(passes.find_survivors, "block bigint, partition bigint, tags binary")
         )
         blocks = texts.drop("size").groupBy("block").cogroup(survivors.groupBy("block"))
         partial = blocks.applyInArrow(
@@ -119,7 +120,7 @@ class _Passes:
             return [run[name][0].as_py() for name in ("partition", "mass", "turn")]
 
         turns = groupby(_runs(counters, "partition", "turn"), heading)
-        for (partition, mass, _), runs in turns:
+        for (_, mass, _), runs in turns:
             stream = ((_values(run["tags"], np.uint32), _values(run["counts"], self._count_type)) for run in runs)
             survivors = pa.array(summarise(stream, capacity_for(mass, self.min_count)).reaching(self.min_count))
             for run in next(turns)[1]:
@@ -127,12 +128,14 @@ class _Passes:
                 tags = data.view(np.uint32)
                 survives = pc.is_in(tags, survivors).to_numpy(zero_copy_only=False)
                 sizes = row_sums(survives, offsets // tags.itemsize)
-                slots = _packed(tags[survives] | np.uint64(partition << _TAG_BITS), offsets_of(sizes))
-                yield pa.record_batch({"block": run["block"], "slots": slots}).filter(sizes > 0)
+                answers = _packed(tags[survives], offsets_of(sizes))
+                yield run.select(["block", "partition"]).append_column("tags", answers).filter(sizes > 0)
 
     def count_survivors(self, block: pa.Table, answers: pa.Table) -> pa.Table:
         grams = _Grams.of(block["lang"].combine_chunks(), block["text"].combine_chunks())
-        survivors = pa.array(_values(answers["slots"].combine_chunks(), np.uint64))
+        data, offsets = bytes_of(answers["tags"].combine_chunks())
+        tags, partitions = data.view(np.uint32), answers["partition"].to_numpy().astype(np.uint64)
+        survivors = pa.array(np.repeat(partitions, np.diff(offsets) // tags.itemsize) << _TAG_BITS | tags)
         counted = [grams.count(np.arange(len(grams.room)), 0)]
         for width, (starts, slots) in enumerate(grams.slots(self.max_words, self.n_partitions), 1):
             counted.append(grams.count(starts[pc.is_in(slots, survivors).to_numpy(zero_copy_only=False)], width))

@@ -2,30 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.sources.scratch import Scratch
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Steps(Scratch):
     """Scratch space that lets go of a step's shuffle files as soon as the step's table is written."""
 
+    def __init__(self, spark: SparkSession, batch_bytes: int | None = None) -> None:
+        """``batch_bytes`` limits what a step hands to a Python function at a time."""
+        super().__init__(spark)
+        self._settings = {_RELEASE_SHUFFLES: "true", **({_BATCH_BYTES: str(batch_bytes)} if batch_bytes else {})}
+
     def materialize(self, rows: DataFrame) -> DataFrame:
-        before = self.spark.conf.get(_RELEASE_SHUFFLES)
-        self.spark.conf.set(_RELEASE_SHUFFLES, "true")
+        before = self._configure(self._settings)
         try:
             return super().materialize(rows)
         finally:
-            self.spark.conf.set(_RELEASE_SHUFFLES, before)
+            self._configure(before)
+
+    def _configure(self, settings: dict[str, str]) -> dict[str, str]:
+        before = {name: self.spark.conf.get(name) for name in settings}
+        for name, value in settings.items():
+            self.spark.conf.set(name, value)
+        return before
 
 
 def document_key() -> Column:
     """A join key that is never null, tells apart texts that share an id, and sorts by id with null last.
 
-    Copies of a text have different keys, so a join on it has no hot key.
+    Copies of a text have different keys. Only rows that repeat both id and text share one, however many they are.
     """
     doc_id = F.col("doc_id")
     return F.struct(doc_id.isNull().alias("anonymous"), doc_id.alias("doc_id"), F.xxhash64("text").alias("text_hash"))
