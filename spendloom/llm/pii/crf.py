@@ -74,6 +74,23 @@ def viterbi(scores: np.ndarray, transitions: np.ndarray, starts: np.ndarray) ->
     return tags
 
 
+def marginals(scores: np.ndarray, transitions: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The probability of each tag at each position, for sequences as in ``viterbi``."""
+    emitted, moves = np.exp(np.pad(scores.astype(float), ((0, 0), (1, 0)))), np.exp(transitions, dtype=float)
+    ends = np.append(starts[1:], len(scores))[: len(starts)]
+    steps = list(longest_first(starts, ends - starts))[1:]
+    forward, backward = emitted * moves[OUTSIDE], np.tile(moves[:, OUTSIDE], (len(scores), 1))
+    for places in steps:
+        forward[places] = _normalised(forward[places - 1]) @ moves * emitted[places]
+    for places in reversed(steps):
+        backward[places - 1] = _normalised(backward[places] * emitted[places]) @ moves.T
+    return _normalised(forward * backward)
+
+
+def _normalised(weights: np.ndarray) -> np.ndarray:
+    return weights / weights.sum(axis=1, keepdims=True)
+
+
 def _entering(transitions: np.ndarray) -> np.ndarray:
     """The most that moving into each tag can add. A move from ``OUTSIDE`` is charged for the way back as well."""
     relative = transitions - transitions[OUTSIDE, OUTSIDE]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.llm.batches import map_texts, text_of
-from spendloom.llm.pii.rules import Span, base_spans, in_order, plausible_parts
+from spendloom.llm.pii.rules import Span, base_spans, in_order
 from spendloom.llm.pii.tagger import Tagger
 
 _SLICE_BYTES = 2**21
@@ -19,9 +19,10 @@ _ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "en
 def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """Add ``spans``: ``kind``, ``start`` and ``end`` in code points, and whether the span is ``learnt``.
 
-    Spans are ordered by start and then kind, and may overlap. All base spans are there. A span of the tagger is
-    added if it has the shape of its kind and covers something that no base span does. Null and empty texts have no
-    spans. Rows are independent, so ids, repeats and the size of the table play no part.
+    Spans are ordered by start and then kind, and may overlap. All base spans are there. A span of the tagger, of any
+    kind that it has learnt, is added if it covers something that no base span does. Null and empty texts have no
+    spans, and a very long one is read whole, in windows. An input column named ``spans`` is replaced. Rows are
+    independent, so ids, repeats and the size of the table play no part.
     """
 
     def find(texts: pa.Array) -> pa.Array:
@@ -55,8 +56,7 @@ def _spans(texts: pa.Array, tagger: Tagger) -> list[tuple[list[Span], set[Span]]
         covered = bytearray(len(text))
         for _, start, end in base:
             covered[start:end] = b"\x01" * (end - start)
-        learnt = (part for span in tagged for part in plausible_parts(text, span))
-        found.append((base, {span for span in learnt if not all(covered[span.start : span.end])}))
+        found.append((base, {span for span in tagged if not all(covered[span.start : span.end])}))
     return found
 
 

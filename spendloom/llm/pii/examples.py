@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.llm.batches import text_of
-from spendloom.llm.pii.rules import KINDS, Span, base_spans, card_shaped_spans
+from spendloom.llm.pii.rules import KINDS, Span, base_spans
 from spendloom.llm.pii.tagger import EXAMPLE_CHARS, Example
 from spendloom.llm.steps import hash_sample
 
@@ -36,6 +36,8 @@ DECOYS = ("N", "9999", "9999-99-99", "99/99/9999", "99:99:99", "9.9", "9.99.9",
 DECOYS += ("@W", "W.W.T", "(W)", "W-W", "W99", "N%", "(9999)", "9999-9999")
 
 _PASSAGE_CHARS = 160
+# A mistyped card number fails the base pattern's check, yet must not teach the tagger that such numbers are harmless.
+_CARD_SHAPED = re.compile(r"\b(?:[0-9]{14,19}|[0-9]{4}([ .-])[0-9]{4,6}\1[0-9]{4,5}(?:\1[0-9]{4})?)\b")
 
 
 def annotated_examples(annotated: DataFrame, max_examples: int = 5_000) -> list[Example]:
@@ -59,8 +61,7 @@ def bootstrap_examples(
     passages = [row.passage for row in hash_sample(drawn, drawn.ticket, max_passages).collect()]
     words = [word for passage in passages for word in passage.split(" ") if not re.search("[0-9@]", word)]
     random = Random(seed)
-    found = [(passage, [*card_shaped_spans(passage), *base_spans(passage)]) for passage in passages]
-    return found + [_planted(words, random) for _ in range(n_planted)]
+    return [*map(_labelled, passages), *(_planted(words, random) for _ in range(n_planted))]
 
 
 def made_up(pattern: str, random: Random) -> str:
@@ -75,9 +76,16 @@ def made_up(pattern: str, random: Random) -> str:
     return "".join(makers[char]() if char in makers else char for char in pattern)
 
 
+def _labelled(passage: str) -> Example:
+    return passage, [*(Span("card", *found.span()) for found in _CARD_SHAPED.finditer(passage)), *base_spans(passage)]
+
+
 def _planted(words: list[str], random: Random) -> Example:
-    kinds = random.choices((*KINDS, None, None), k=1 + (random.random() < 0.25))
-    items = [made_up(random.choice(FORMATS[kind] if kind else DECOYS), random) for kind in kinds]
+    kinds = random.choices((*KINDS, None, None), k=1 + (random.random() < 0.2))
+    formats = [random.choice(FORMATS[kind] if kind else DECOYS) for kind in kinds]
+    if len(kinds) == 1 and random.random() < 0.3:
+        kinds, formats = 2 * kinds, 2 * formats
+    items = [made_up(each, random) for each in formats]
     planted = " ".join(item.capitalize() if random.random() < 0.15 else item for item in items)
     first = random.randrange(len(words) + 1)
     context = words[first : first + 16]

@@ -1,7 +1,4 @@
-"""The base patterns, whose matches always count, and the looser shapes that a learnt span must have.
-
-The patterns are written so that no text makes them take more than linear time.
-"""
+"""The base patterns, whose matches always count. No text makes them take more than linear time."""
 
 from __future__ import annotations
 
@@ -20,16 +17,6 @@ _NUMBER_PATTERNS = {
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
 
-_WORD = re.compile(r"\S+")
-_DOT = r"(?:\.| ?[\[(]dot[\])] ?)"
-_OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
-_SHAPES = {
-    "email": re.compile(rf"[\w%+-]++(?:{_DOT}[\w%+-]++)*+(?:@| ?[\[(]at[\])] ?)[\w-]++(?:{_DOT}[\w-]++)++"),
-    "ip": re.compile(rf"{_OCTET}(?:(?:\.|\[\.\]){_OCTET}){{3}}"),
-    "card": re.compile(r"[0-9]{14,19}|[0-9]{4}([ .-])[0-9]{4,6}\1[0-9]{4,5}(?:\1[0-9]{4})?"),
-    "phone": re.compile(r"(?![0-9]+$)[+(]?[0-9](?:[ ()./-]{0,2}[0-9]){9,14}"),
-}
-
 
 class Span(NamedTuple):
     """Code points from ``start`` up to, but without, ``end``."""
@@ -39,9 +26,13 @@ class Span(NamedTuple):
     end: int
 
 
+def kind_order(kind: str) -> tuple[int, str]:
+    """The base kinds as in ``KINDS``, then all others by name."""
+    return (*KINDS, kind).index(kind), kind
+
+
 def in_order(spans: Iterable[Span]) -> list[Span]:
-    """By start, then by kind as in ``KINDS``."""
-    return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
+    return sorted(spans, key=lambda span: (span.start, kind_order(span.kind), span.end))
 
 
 def base_spans(text: str) -> list[Span]:
@@ -55,29 +46,6 @@ def base_spans(text: str) -> list[Span]:
     return in_order([*_emails(text), *numbers])
 
 
-def card_shaped_spans(text: str) -> list[Span]:
-    """Numbers that look like card numbers, whatever their check digit."""
-    found = (Span("card", *match.span()) for match in _NUMBER_PATTERNS["card"].finditer(text))
-    return [part for span in found for part in plausible_parts(text, span)]
-
-
-def plausible_parts(text: str, span: Span) -> list[Span]:
-    """The span if it is plausible, or else those of its words that are, as when two numbers were taken for one."""
-    if is_plausible(text, span):
-        return [span]
-    words = (Span(span.kind, *word.span()) for word in _WORD.finditer(text, span.start, span.end))
-    return [word for word in words if is_plausible(text, word)]
-
-
-def is_plausible(text: str, span: Span) -> bool:
-    """Whether a span has the shape of its kind and is not cut out of a longer word or number."""
-    found = text[span.start : span.end]
-    neighbours = text[max(span.start - 1, 0) : span.start] + text[span.end : span.end + 1]
-    if any(map(str.isalnum, neighbours)) or not _SHAPES[span.kind].fullmatch(found):
-        return False
-    return span.kind != "card" or sum(map(str.isdigit, found)) >= 14
-
-
 def passes_luhn(digits: list[int]) -> bool:
     return (sum(digits[::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])) % 10 == 0
 

@@ -2,6 +2,7 @@
 
 The network reads every character of a text, in overlapping windows. A character takes its scores from the window
 in which it has context on both sides, and the scores are then decoded as one sequence, so a span may cross windows.
+It stands if the CRF is confident of it. The kinds of span are those of the training labels.
 """
 
 from __future__ import annotations
@@ -14,15 +15,16 @@ import numpy as np
 
 from spendloom.llm.adam import minimise
 from spendloom.llm.arrays import expand, offsets_of, run_starts
-from spendloom.llm.pii.crf import OUTSIDE, best_gains, contested, loss_and_gradients, margin_gradient, viterbi
+from spendloom.llm.pii.crf import OUTSIDE, best_gains, contested, loss_and_gradients, margin_gradient, marginals, viterbi
 from spendloom.llm.pii.lstm import BiLstm
-from spendloom.llm.pii.rules import KINDS, Span
+from spendloom.llm.pii.rules import Span, kind_order
 
 Example = tuple[str, Sequence[Span]]
 
 MARGIN = 32
 STRIDE = 448
 EXAMPLE_CHARS = 80
+MIN_CONFIDENCE = 0.9
 
 _WINDOWS_AT_ONCE = 768
 _BATCH_EXAMPLES = 32
@@ -33,10 +35,6 @@ _BARRIER = -1e4
 _ALPHABET = "\n 0xXadot" + string.punctuation
 _PADDING = 0
 
-# After OUTSIDE, each kind has a tag for its first character and one for the others, which must follow their own kind.
-_TAGS = np.arange(1 + 2 * len(KINDS))
-_ALLOWED = (_TAGS % 2 == 1) | (_TAGS == OUTSIDE) | ((_TAGS[:, None] + 1) // 2 == (_TAGS + 1) // 2)
-
 
 def _symbol(char: str) -> int:
     if char in _ALPHABET:
@@ -51,8 +49,12 @@ _SYMBOLS = np.array([_symbol(chr(code)) for code in range(0x2E81)], np.uint8)
 
 @dataclass(frozen=True)
 class Tagger:
+    """A span's confidence is the mean probability, over its characters, of lying inside some span."""
+
+    kinds: tuple[str, ...]
     network: BiLstm
     transitions: np.ndarray
+    min_confidence: float = MIN_CONFIDENCE
 
     @classmethod
     def train(cls, examples: Sequence[Example], hidden: int = 12, steps: int = 600, seed: int = 0) -> Tagger:
@@ -62,26 +64,28 @@ class Tagger:
         are much longer than the examples.
         """
         random = np.random.default_rng(seed)
-        crops = [crop for example in (*examples, (" ", ())) for crop in _crops(*example, random)]
+        kinds = tuple(sorted({span.kind for _, spans in examples for span in spans}, key=kind_order))
+        allowed = _allowed_moves(max(len(kinds), 1))
+        crops = [crop for example in (*examples, (" ", ())) for crop in _crops(*example, kinds, random)]
         symbols, tags = np.stack(crops, axis=2)
-        network = BiLstm.untrained(len(_ALPHABET), len(_TAGS) - 1, width=7, hidden=hidden, random=random)
-        learnt, state = np.zeros(_ALLOWED.shape, np.float32), network.blank_state(_BATCH_EXAMPLES)
+        network = BiLstm.untrained(len(_ALPHABET), len(allowed) - 1, width=7, hidden=hidden, random=random)
+        learnt, state = np.zeros(allowed.shape, np.float32), network.blank_state(_BATCH_EXAMPLES)
 
         def gradients() -> list[np.ndarray]:
             batch = random.integers(len(crops), size=_BATCH_EXAMPLES)
             state[..., random.random(_BATCH_EXAMPLES) < 0.15] = 0
             scores, backward = network.trace(symbols[:, batch], state)
-            judged = (scores, np.where(_ALLOWED, learnt, -np.inf), tags[:, batch])
+            judged = (scores, np.where(allowed, learnt, -np.inf), tags[:, batch])
             _, of_scores, of_moves = loss_and_gradients(*judged)
             found = (*backward(of_scores + _MARGIN_WEIGHT * margin_gradient(*judged)), of_moves)
             norm = sum(float(np.square(part).sum()) for part in found) ** 0.5
             return [part / max(norm, 1.0) for part in found]
 
         minimise((*network.parameters, learnt), gradients, steps, rate=0.03)
-        return cls(network, np.where(_ALLOWED, learnt, -np.inf))
+        return cls(kinds, network, np.where(allowed, learnt, -np.inf))
 
     def tag(self, texts: Sequence[str]) -> list[list[Span]]:
-        """The spans of the best tag sequence through each whole text."""
+        """The confident spans of the best tag sequence through each whole text."""
         lengths = np.array([len(text) for text in texts])
         window_counts = lengths // STRIDE + 1
         windows, text_starts = _windows(texts, window_counts), STRIDE * offsets_of(window_counts)
@@ -91,10 +95,10 @@ class Tagger:
             in_text[start:end] = False
         places = np.flatnonzero(contested(np.where(in_text, gains, _BARRIER)) & in_text)
         spans: list[list[Span]] = [[] for _ in texts]
-        if len(places):
+        if len(places) and self.kinds:
             for kind, start, end in self._decode(windows, places):
                 text = text_starts.searchsorted(start, "right") - 1
-                spans[text].append(Span(KINDS[kind], int(start - text_starts[text]), int(end - text_starts[text])))
+                spans[text].append(Span(self.kinds[kind], *(int(edge - text_starts[text]) for edge in (start, end))))
         return spans
 
     def _scores(self, windows: np.ndarray) -> Iterator[np.ndarray]:
@@ -105,11 +109,20 @@ class Tagger:
         """Kind, start and end of the spans at the contested ``places``, whose scores were not kept to save memory."""
         needed, rows = np.unique(places // STRIDE, return_inverse=True)
         scores = np.concatenate(list(self._scores(windows[needed])), axis=2)[places % STRIDE, :, rows]
-        tags = viterbi(scores, self.transitions, np.flatnonzero(run_starts(places - np.arange(len(places)))))
+        stretches = np.flatnonzero(run_starts(places - np.arange(len(places))))
+        tags = viterbi(scores, self.transitions, stretches)
         opens = tags % 2 == 1
         continues = (tags != OUTSIDE) & ~opens
-        closes = (tags != OUTSIDE) & ~np.roll(continues, -1)
-        return zip(tags[opens] // 2, places[opens], places[closes] + 1)
+        firsts, lasts = np.flatnonzero(opens), np.flatnonzero((tags != OUTSIDE) & ~np.roll(continues, -1))
+        inside = np.append(0, np.cumsum(1 - marginals(scores, self.transitions, stretches)[:, OUTSIDE]))
+        sure = inside[lasts + 1] - inside[firsts] >= self.min_confidence * (lasts + 1 - firsts)
+        return zip(tags[firsts[sure]] // 2, places[firsts[sure]], places[lasts[sure]] + 1)
+
+
+def _allowed_moves(n_kinds: int) -> np.ndarray:
+    """After ``OUTSIDE``, each kind has a tag for its first character and one for the others, which must follow it."""
+    tags = np.arange(1 + 2 * n_kinds)
+    return (tags % 2 == 1) | (tags == OUTSIDE) | ((tags[:, None] + 1) // 2 == (tags + 1) // 2)
 
 
 def _symbols_of(text: str) -> np.ndarray:
@@ -126,17 +139,17 @@ def _windows(texts: Sequence[str], window_counts: np.ndarray) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(symbols, STRIDE + 2 * MARGIN)[offsets[owners] + places * STRIDE]
 
 
-def _crops(text: str, spans: Sequence[Span], random: np.random.Generator) -> Iterator[np.ndarray]:
+def _crops(text: str, spans: Sequence[Span], kinds: Sequence[str], random: np.random.Generator) -> Iterator[np.ndarray]:
     """Symbols and tags in padded parts of ``EXAMPLE_CHARS``, cut between spans where possible."""
-    labelled = np.stack([_symbols_of(text), np.zeros(len(text), np.uint8)])
+    labelled = np.stack([_symbols_of(text), np.zeros(len(text), np.int16)])
     for kind, start, end in spans:
-        labelled[1, start:end] = 2 * KINDS.index(kind) + 2
+        labelled[1, start:end] = 2 * kinds.index(kind) + 2
         labelled[1, start:end][:1] -= 1
     start = 0
     while start < len(text):
         end = min(start + EXAMPLE_CHARS - 2, len(text))
         end = min((span.start for span in spans if start < span.start < end < span.end), default=end)
-        crop, lead = np.zeros((2, EXAMPLE_CHARS), np.uint8), random.integers(1, EXAMPLE_CHARS - (end - start))
+        crop, lead = np.zeros((2, EXAMPLE_CHARS), np.int32), random.integers(1, EXAMPLE_CHARS - (end - start))
         crop[:, lead : lead + end - start] = labelled[:, start:end]
         yield crop
         start = end
