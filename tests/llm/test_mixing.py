@@ -1,9 +1,11 @@
 from __future__ import annotations
 
+import struct
 from collections import Counter, defaultdict
 from fractions import Fraction
 
 import pytest
+import xxhash
 
 from spendloom.llm import mixing, queries
 from spendloom.llm.mixing import apply_mix, plan_mix
@@ -57,6 +59,31 @@ def test_a_deep_tree_keeps_the_mass_and_favours_no_size(spark, monkeypatch):
         assert sum(row["copies"] for row in plan if row["size"] == size) / 2_000 == pytest.approx(1.3, abs=0.04)
 
 
+def test_the_copies_equal_a_plain_replay_of_the_duels(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "FAN_IN", 4)
+    plan = plan_mix(documents(spark, [(key, "w " * (1 + key % 9)) for key in range(60)]), (1,), scale=1.375)
+    rows = plan.selectExpr("pmod(xxhash64(key, 0, 'node'), 15)", "xxhash64(key, 0)", "doc_id", "size").collect()
+    sizes = {doc_id: size for _, _, doc_id, size in rows}
+    masses, entrants = {doc_id: 0.375 * size for doc_id, size in sizes.items()}, [row[:3] for row in rows]
+    for depth in range(3):
+        holders = {}
+        for node, ticket, rival in sorted(entrants):
+            _, holder = holders.setdefault(node, (ticket, rival))
+            if holder == rival:
+                continue
+            total = masses[holder] + masses[rival]
+            if_losing, if_winning = max(total - sizes[rival], 0), min(total, sizes[holder])
+            bits = xxhash.xxh64_intdigest(struct.pack("<i", depth), xxhash.xxh64_intdigest(struct.pack("<q", ticket), 42))
+            wins = bits / 2**64 * (if_winning - if_losing) < masses[holder] - if_losing
+            masses[holder] = if_winning if wins else if_losing
+            masses[rival] = total - masses[holder]
+            if masses[holder] == sizes[holder] if wins else masses[rival] < sizes[rival]:
+                holders[node] = (ticket, rival)
+        entrants = [(node // 4, *holder) for node, holder in holders.items()]
+    assert sum(0 < masses[key] < sizes[key] for key in sizes) <= 1
+    assert dict(rows_of(plan, "doc_id", "copies")) == {key: 1 + (2 * masses[key] >= sizes[key]) for key in sizes}
+
+
 def test_reruns_agree_however_the_rows_are_dealt_and_seeds_differ(spark, configure):
     docs = documents(spark, [(key, "w " * (1 + key % 7), f"s{key % 2}") for key in range(60)])
     first = sorted(rows_of(plan_mix(docs, (1, 2)), "doc_id", "copies"))

@@ -9,7 +9,7 @@ import pytest
 from spendloom.llm import queries
 from spendloom.llm.factorisation_machine import FactorisationMachine, SparseRows
 from spendloom.llm.quality_classifier import QualityClassifier
-from tests.compare import plan_of, rows_of
+from tests.compare import assert_rows, plan_of, rows_of
 from tests.llm.corpora import ODD_ROWS, documents, prose
 
 ROWS = SparseRows(np.array([0, 2, 3, 1, 3]), np.array([1.0, 0.5, -2.0, 1.5, 1.0]), np.array([0, 3, 3, 5]))
@@ -63,6 +63,18 @@ def test_the_query_is_right_on_held_out_documents(spark, small_data, sample_text
     assert "Exchange" not in plan_of(scores) and plan_of(scores, "simple").count("ArrowEvalPython") == 1
 
 
+def test_held_out_labels_languages_and_sources_move_no_score(spark, tiny_data, tmp_path):
+    docs, labels = (queries.read_table(spark, tiny_data, name) for name in ("documents", "labels"))
+    flipped = labels.selectExpr("doc_id", "IF(crc32(string(doc_id)) % 5 = 0, 1 - quality, quality) AS quality")
+    # These columns give the label away on purpose.
+    telltale = docs.join(labels, "doc_id", "left").selectExpr(
+        "doc_id", "text", "string(quality) AS lang", "string(quality) AS source", "n_chars"
+    )
+    for name, rows in {"labels": flipped, "documents": telltale}.items():
+        rows.repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert_rows(queries.quality_scores(spark, str(tmp_path)), rows_of(queries.quality_scores(spark, tiny_data)))
+
+
 def test_odd_rows_and_labels_give_every_row_a_score(spark, odd_docs):
     given = [(1, 0), (4, 1), (4, 1), (5, 1), (5, 0), (-6, 1), (7, 0), (8, None), (None, 1), (404, 0)]
     classifier = QualityClassifier.fit(odd_docs, spark.createDataFrame(given, "doc_id bigint, label int"), ["lang"])

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 from collections import Counter
 from random import Random
 
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from spendloom.llm import queries
-from spendloom.llm.quality_rules import ABSTAIN, LabelModel, Rule, expectation_maximisation, judge_documents
+from spendloom.llm.quality_rules import ABSTAIN, BAD, RULES, LabelModel, Rule, expectation_maximisation, judge_documents
 from spendloom.llm.text_stats import text_statistics
 from spendloom.llm.words import Words
 from tests.compare import assert_rows, rows_of
@@ -66,6 +67,25 @@ def test_the_query_counts_exactly_and_agrees_with_unseen_labels(spark, small_dat
         assert verdicts.count(label) >= 0.95 * len(verdicts) > 0
 
 
+def test_the_verdicts_equal_plain_expectation_maximisation_over_single_documents(spark, tiny_data):
+    judged = judge_documents(queries.read_table(spark, tiny_data, "documents"))
+    rows = judged.select("quality_probability", "kept", "base_failed", *(rule.vote for rule in RULES)).collect()
+    ballots, priors = [list(enumerate(row[3:])) for row in rows], ((4, 4, 2), (0.1, 7.9, 2))
+
+    def likelihoods(memberships: list[float], prior: tuple) -> list[float]:
+        size, tally = sum(memberships) + sum(prior), Counter()
+        for membership, ballot in zip(memberships, ballots):
+            tally.update(dict.fromkeys(ballot, membership))
+        return [size * math.prod((tally[cast] + prior[cast[1]]) / size for cast in ballot) for ballot in ballots]
+
+    good = [float(BAD not in row[3:]) for row in rows]
+    for _ in range(500):
+        if_bad, if_good = likelihoods([1 - share for share in good], priors[0]), likelihoods(good, priors[1])
+        good = [pro / (pro + contra) for pro, contra in zip(if_good, if_bad)]
+    assert [row.quality_probability for row in rows] == pytest.approx(good, abs=1e-4)
+    assert [row.kept for row in rows] == [share >= 0.5 and not row.base_failed for share, row in zip(good, rows)]
+
+
 def test_odd_rows_each_get_a_verdict(odd_docs, no_docs):
     expected = [(key, *plain_counts(text), len(words_of(text)) >= 20) for key, text, _ in ODD_ROWS]
     assert_rows(rows_of(judge_documents(odd_docs), "doc_id", *BASE, "kept"), expected)
