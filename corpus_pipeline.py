@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus's tables, and works on all
 that the stage before it kept. All stages but the last return the columns that they were given, whatever those are
-called. An empty table gives an empty table.
+called, and take texts of any length whole. They need ``doc_id``, ``text``, ``source`` and ``n_chars``, any of which
+may be null. An empty table gives an empty table.
 """
 
 from __future__ import annotations
@@ -55,8 +56,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply ``STAGES`` to ``documents``. Each stage is written to the shared folder and read again by the next."""
-    steps, docs = Steps(spark), read_table(spark, sf_dir, "documents")
+    """Apply ``STAGES`` to ``documents``. Each stage is written to the shared folder and read again by the next.
+
+    A stage's table is removed as soon as the next one is complete.
+    """
+    written, docs = Steps(spark), read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = steps.materialize(stage(spark, docs, sf_dir))
+        with written:
+            written = Steps(spark)
+            docs = written.materialize(stage(spark, docs, sf_dir))
     return docs
