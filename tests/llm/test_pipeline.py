@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 
 from sentencepiece import SentencePieceProcessor
 
@@ -49,6 +50,18 @@ def test_odd_rows_pass_through_every_stage(spark, odd_docs, tiny_data):
     assert encoded and all(row["round_trip"] for row in encoded)
 
 
+def test_a_stage_s_table_is_removed_once_the_next_is_written(spark, tiny_data, monkeypatch):
+    inputs = []
+
+    def stage(spark, docs, data_dir):
+        inputs.append(Path(docs.inputFiles()[0].removeprefix("file:")))
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("unchanged", stage)] * 3)
+    assert corpus_pipeline.run(spark, tiny_data).count() == queries.read_table(spark, tiny_data, "documents").count()
+    assert [path.exists() for path in inputs] == [True, False, False]
+
+
 def test_an_empty_corpus_gives_no_rows(spark, tiny_data, tmp_path):
     for name in ("documents", "labels"):
         queries.read_table(spark, tiny_data, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
