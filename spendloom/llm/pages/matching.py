@@ -56,7 +56,7 @@ class Matcher:
 
 
 def _equal_labels(left: Node, right: Node) -> Iterator[tuple[int, int]]:
-    """The places of children that can be paired, ascending on the right and for each of those descending on the left."""
+    """The places of children that can be paired: ascending on the right, and for each descending on the left."""
     places = defaultdict(list)
     for i, child in enumerate(left.children):
         places[child.label].append(i)

@@ -15,7 +15,15 @@ import numpy as np
 
 from spendloom.llm.adam import minimise
 from spendloom.llm.arrays import expand, offsets_of, run_starts
-from spendloom.llm.pii.crf import OUTSIDE, best_gains, contested, loss_and_gradients, margin_gradient, marginals, viterbi
+from spendloom.llm.pii.crf import (
+    OUTSIDE,
+    best_gains,
+    contested,
+    loss_and_gradients,
+    margin_gradient,
+    marginals,
+    viterbi,
+)
 from spendloom.llm.pii.lstm import BiLstm
 from spendloom.llm.pii.rules import Span, kind_order
 

@@ -92,8 +92,8 @@ def spanning_links(fingerprints: DataFrame, simhash: SimHash, steps: Steps) -> D
     entries = fingerprints.select("fingerprint", F.explode(F.lit(first_masks).cast("array<bigint>")).alias("mask"))
     while True:
         entries = entries.selectExpr("*", "fingerprint & mask AS value")
-        varying = "bit_or(fingerprint) ^ bit_and(fingerprint) AS varying"
-        buckets = aggregate(entries, _BUCKET, "count(*) AS size", "min(fingerprint) AS least", varying).where("size > 1")
+        traits = ("min(fingerprint) AS least", "bit_or(fingerprint) ^ bit_and(fingerprint) AS varying")
+        buckets = aggregate(entries, _BUCKET, "count(*) AS size", *traits).where("size > 1")
         masks = f"IF(size > {limit} AND bit_count(varying) >= {n_blocks}, {_masks('varying', n_blocks)}, NULL)"
         members = steps.materialize(join_null_safe(entries, buckets.selectExpr("*", f"{masks} AS masks"), _BUCKET))
 

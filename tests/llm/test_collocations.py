@@ -106,7 +106,8 @@ def test_odd_rows_and_empty_tables(odd_docs, no_docs):
     expected = plain_collocations([(None, text) for _, text, _ in ODD_ROWS], mining)
     clashing = odd_docs.selectExpr("*", "1 AS block", "'x' AS phrase", "2 AS rank")
     assert_rows(rows_of(mine_collocations(clashing, mining)), expected)
-    assert rows_of(mine_collocations(no_docs)) == rows_of(mine_collocations(odd_docs.where("doc_id IN (1, 2, 3)"))) == []
+    for without_words in (no_docs, odd_docs.where("doc_id IN (1, 2, 3)")):
+        assert rows_of(mine_collocations(without_words)) == []
 
 
 def test_the_query_matches_its_sql(spark, small_data):

@@ -73,7 +73,8 @@ def test_the_copies_equal_a_plain_replay_of_the_duels(spark, monkeypatch):
                 continue
             total = masses[holder] + masses[rival]
             if_losing, if_winning = max(total - sizes[rival], 0), min(total, sizes[holder])
-            bits = xxhash.xxh64_intdigest(struct.pack("<i", depth), xxhash.xxh64_intdigest(struct.pack("<q", ticket), 42))
+            seed = xxhash.xxh64_intdigest(struct.pack("<q", ticket), 42)
+            bits = xxhash.xxh64_intdigest(struct.pack("<i", depth), seed)
             wins = bits / 2**64 * (if_winning - if_losing) < masses[holder] - if_losing
             masses[holder] = if_winning if wins else if_losing
             masses[rival] = total - masses[holder]

@@ -145,7 +145,7 @@ def steps_to_extract(pages: list[str]) -> int:
     return len(steps)
 
 
-@pytest.mark.parametrize("part", ["<div class={name}><p>{name} {page}</div>", "<div class={name}>"], ids=["wide", "deep"])
+@pytest.mark.parametrize("part", ["<div class={name}><p>{name}{page}</div>", "<div class={name}>"])
 def test_twice_the_elements_take_about_twice_the_work(part):
     def site(size: int) -> list[str]:
         names = [["".join(Random(n + page).choices("bcfghjk", k=8)) for n in range(size)] for page in range(3)]
