@@ -7,10 +7,15 @@
    candidate of its own. Two blocks meet in a *tile*, which verifies their pairs on the full n-gram sets.
 4. A tile returns a link count and a local class per node. Connected components join the local classes.
 
-There is no cap on a bucket, and no candidate pair goes undecided. But a *crowd* of different near copies, which fills
-many blocks, is first *united* in linear work, and the pairs within its united part then need no tile:
-
-- The join compares each member with the crowd's centre. Those close to it are provably all linked to each other.
+There is no cap on a bucket, and no candidate pair goes undecided. But a *crowd* of different, similar texts, which
+fills several blocks, is first reduced in linear work:
+
+- An n-gram that only one text has is in no intersection. Texts of equal size that differ only in such n-grams are
+  *twins*: they are equally similar to every other text, so one of them stands for all, linked or not.
+- A text with too many such n-grams to be linked even to a twin is *aloof*. It has too few left to share with any
+  text of its own size or more, so no two aloof texts are linked, and they need no tile.
+- Of what is left, the join compares each member with the crowd's centre. Those close to it are provably all linked
+  to each other. They are *united*, and the pairs among them need no tile.
 - Deduplication needs no counts, so it unites whatever the tiles of neighbouring blocks connect.
 """
 
@@ -18,6 +23,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendloom.llm.batches import map_texts, text_of
-from spendloom.llm.minhash import SKETCH_TYPE, Banding, assured_similarities, jaccard_matrix, sketch
+from spendloom.llm.minhash import SKETCH_TYPE, Banding, assured_similarities, gram_lists, jaccard_matrix, sketch
 from spendloom.llm.steps import Steps, document_key, unused_name
 from spendloom.operators.components import connected_components
 from spendloom.operators.relational import aggregate, join_null_safe, shuffle_width
@@ -63,8 +69,9 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
 
     ``n_links`` counts the other rows that it is linked to, copies included. ``class_id`` is the smallest id that
     a chain of links reaches, and null only if all those ids are. A text shorter than an n-gram is one n-gram. Null
-    and empty texts have none and link to nothing. Repeated rows each get a row and are linked to each other. Other
-    columns are ignored, and an empty table gives an empty result.
+    and empty texts have none and link to nothing, and very long ones are compared whole, each as a block of its own.
+    Repeated rows each get a row and are linked to each other. Other columns are ignored, and an empty table gives an
+    empty result.
     """
     classes = _classes(docs, similarity, count_links=True)
     return classes.selectExpr("key.doc_id", "first.doc_id AS class_id", "n_links")
@@ -78,9 +85,10 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     key, place = unused_name(docs, "key"), unused_name(docs, "place")
     firsts = _classes(docs, similarity, count_links=False).where("key = first")
     stored = Steps(docs.sparkSession).materialize(firsts.select(F.col("key").alias(key)).distinct())
-    kept = docs.withColumn(key, document_key()).join(stored.hint("shuffle_hash"), key, "left_semi")
     among_repeats = Window.partitionBy(key).orderBy(F.xxhash64(F.to_json(F.struct(docs.drop("text")["*"]))))
-    return kept.withColumn(place, F.row_number().over(among_repeats)).where(F.col(place) == 1).drop(key, place)
+    # Spark keeps only each task's first row of a key ahead of this window, so repeated rows make no hot key.
+    single = docs.withColumn(key, document_key()).withColumn(place, F.row_number().over(among_repeats))
+    return single.where(F.col(place) == 1).join(stored.hint("shuffle_hash"), key, "left_semi").drop(key, place)
 
 
 def _classes(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
@@ -111,27 +119,93 @@ def _classes(docs: DataFrame, similarity: Similarity, count_links: bool) -> Data
         return Steps(docs.sparkSession).materialize(result)
 
 
-def _verify_candidates(
-    texts: DataFrame, nodes: DataFrame, similarity: Similarity, count_links: bool, steps: Steps
-) -> DataFrame:
-    """Per tile and linked node: ``n_links`` and a node that names its ``local_class``.
+class _Housing(NamedTuple):
+    """The nodes that have candidates: their ``band``s, their homes, and their places there.
 
     A node's *home* is named after its largest bucket. The members of a bucket have their homes in buckets at least
     as large, so a bucket sees few homes: never more than the square root of the number of band hashes.
     """
+
+    memberships: DataFrame
+    housed: DataFrame
+    placed: DataFrame
+
+    @classmethod
+    def of(cls, hashed: DataFrame, nodes: DataFrame, steps: Steps) -> _Housing:
+        buckets = aggregate(hashed, ["band"], "count(*) AS size", "max(xxhash64(node)) AS home").where("size > 1")
+        members = steps.materialize(hashed.join(steps.materialize(buckets).hint("shuffle_hash"), "band"))
+        homes = aggregate(members, ["node"], "max(struct(size, home)).home AS home")
+        apart = {"home": F.xxhash64("home", "aloof"), "united": F.lit(False)}
+        housed = steps.materialize(homes.join(nodes, "node").withColumns(apart))
+        return cls(members.select("band", "node"), housed, steps.materialize(_placed(housed)))
+
+    def candidates_of(self, nodes: DataFrame) -> DataFrame:
+        """The nodes that share a bucket with one of ``nodes``, these included."""
+        bands = self.memberships.join(nodes, "node", "left_semi").select("band").distinct()
+        return join_null_safe(self.memberships, bands, ["band"], "left_semi").select("node").distinct()
+
+
+def _verify_candidates(
+    texts: DataFrame, nodes: DataFrame, similarity: Similarity, count_links: bool, steps: Steps
+) -> DataFrame:
+    """Rows for each linked ``node``: a share of its ``n_links``, and a node that names a ``local_class`` of it."""
+    lightest, heaviest = similarity.block_grams // similarity.block_nodes, similarity.block_grams
+    load = f"least(greatest(n_grams, {lightest}), {heaviest}) / {heaviest} AS load"
     hashed = nodes.selectExpr("node", "explode(bands) AS band")
-    buckets = aggregate(hashed, ["band"], "count(*) AS size", "max(xxhash64(node)) AS home").where("size > 1")
-    members = steps.materialize(hashed.join(steps.materialize(buckets).hint("shuffle_hash"), "band"))
-    load = f"greatest(n_grams, {similarity.block_grams // similarity.block_nodes}) / {similarity.block_grams} AS load"
-    homes = aggregate(members, ["node"], "max(struct(size, home)).home AS home")
-    housed = steps.materialize(homes.join(nodes.selectExpr("node", "key", "copies", load, "false AS united"), "node"))
-    memberships = members.select("band", "node")
+    housing = _Housing.of(hashed, nodes.selectExpr("node", "key", "copies", load, "false AS aloof"), steps)
+    fetched = texts.join(housing.housed.select("key", "node").hint("shuffle_hash"), "key")
+    texts = steps.materialize(fetched.select("node", "text").dropDuplicates(["node"]))
+
+    crowded = housing.placed.where("n_blocks > 1")
+    if crowded.isEmpty():
+        return _verify_housed(texts, housing, similarity, count_links, steps)
+    twins = steps.materialize(_twins(texts, housing, crowded, similarity, steps))
+    merged = housing.memberships.join(twins, "node", "left").selectExpr("nvl(proxy, node) AS node", "band").distinct()
+    proxies = housing.housed.join(twins, "node", "left").selectExpr(
+        "node", "nvl(all_copies, copies) AS copies", "load", "twins_are_linked <=> false AS aloof"
+    )
+    verified = _verify_housed(texts, _Housing.of(merged, proxies, steps), similarity, count_links, steps)
+
+    of_proxies = aggregate(verified, ["node"], "sum(n_links) AS outward").withColumnRenamed("node", "proxy")
+    linked = join_null_safe(twins, of_proxies, ["proxy"], "left").where("inward > 0 OR outward > 0")
+    return verified.union(linked.selectExpr("node", "inward + IF(node = proxy, 0, nvl(outward, 0))", "proxy"))
+
+
+def _twins(texts: DataFrame, housing: _Housing, crowded: DataFrame, similarity: Similarity, steps: Steps) -> DataFrame:
+    """Each ``node`` in or near a crowd: the ``proxy`` of its twins, ``all_copies`` of them, and its links ``inward``.
+
+    The n-grams are counted over all candidates of these nodes. A digest of a node's shared n-grams is that of all
+    its n-grams with the private ones taken out again, so no frequent n-gram is ever joined back.
+    """
+    near = steps.materialize(housing.candidates_of(crowded))
+    listed = map_texts(partial(gram_lists, width=similarity.width), "array<bigint>", F.col("text"))
+    sets = steps.materialize(_with_texts(housing.candidates_of(near), texts).select("node", listed.alias("grams")))
+    grams = sets.selectExpr("node", "explode(grams) AS gram", "false AS is_private")
+    private = aggregate(grams, ["gram"], "min(node) AS node", "count(*) = 1 AS is_private").where("is_private")
+    profiles = aggregate(
+        grams.unionByName(private),
+        ["node"],
+        "count_if(NOT is_private) AS size",
+        "count_if(is_private) AS n_private",
+        "struct(bit_xor(gram) AS low, bit_xor(xxhash64(gram)) AS high) AS shared",
+    )
+    members = steps.materialize(profiles.join(near, "node").join(housing.housed.select("node", "copies"), "node"))
+    profile = ["size", "n_private", "shared"]
+    groups = aggregate(members, profile, "min(node) AS proxy", "sum(copies) AS all_copies")
+    are_linked = f"(size - n_private) / (size + n_private) >= {similarity.threshold}D"
+    linking = (f"{are_linked} AS twins_are_linked", f"IF({are_linked}, all_copies - copies, 0) AS inward")
+    return join_null_safe(members, groups, profile).selectExpr("node", "proxy", "all_copies", *linking)
+
+
+def _verify_housed(
+    texts: DataFrame, housing: _Housing, similarity: Similarity, count_links: bool, steps: Steps
+) -> DataFrame:
+    memberships, housed, placed = housing
 
     def verify(placed: DataFrame, blocks_visited: str) -> DataFrame:
         routes = steps.materialize(_routes(memberships, placed, blocks_visited))
         return steps.materialize(_verify(texts, routes, similarity))
 
-    placed = steps.materialize(_placed(housed))
     crowds = placed.where("n_blocks > 3")
     if crowds.isEmpty():
         return verify(placed, _ALL_BLOCKS)
@@ -195,20 +269,18 @@ def _large_classes(housed: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _with_united_homes(housed: DataFrame, united: DataFrame) -> DataFrame:
     """Give the ``united`` nodes of each ``root`` a home of their own, within which nothing is left to verify."""
-    return housed.join(united, "node", "left").withColumns(
-        {"home": F.expr("IF(root IS NULL, home, xxhash64(root, 'united'))"), "united": F.expr("root IS NOT NULL")}
-    )
+    moves, home = F.col("root").isNotNull(), F.expr("IF(root IS NULL, home, xxhash64(root, 'united'))")
+    rehoused = {"home": home, "united": moves, "aloof": F.col("aloof") & ~moves}
+    return housed.join(united, "node", "left").withColumns(rehoused)
 
 
 def _routes(memberships: DataFrame, placed: DataFrame, blocks_visited: str) -> DataFrame:
     """For each node: its own ``block``, and the blocks that it ``visits`` in the homes that its buckets see."""
-    seen = aggregate(memberships.join(placed, "node"), ["band"], "collect_set(struct(home, n_blocks)) AS homes")
-    reached = aggregate(
-        join_null_safe(memberships, seen, ["band"]), ["node"], "array_distinct(flatten(collect_list(homes))) AS homes"
-    )
-    unverified = "filter(homes, h -> NOT (united AND h.home = home))"
+    seen = aggregate(memberships.join(placed, "node"), ["band"], "collect_set(struct(home, n_blocks, aloof)) AS homes")
+    sightings = join_null_safe(memberships, seen, ["band"]).selectExpr("node", "explode(homes) AS sighting")
+    reached = aggregate(sightings, ["node"], "collect_set(sighting) AS homes")
+    unverified = "filter(homes, h -> NOT (united AND h.home = home OR aloof AND h.aloof))"
     return placed.join(reached, "node").selectExpr(
-        "key",
         "node",
         "copies",
         "xxhash64(home, place) AS block",
@@ -217,7 +289,7 @@ def _routes(memberships: DataFrame, placed: DataFrame, blocks_visited: str) -> D
 
 
 def _with_texts(nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    return texts.join(nodes.hint("shuffle_hash"), "key").dropDuplicates(["key"])
+    return texts.join(nodes.hint("shuffle_hash"), "node")
 
 
 def _verify(texts: DataFrame, routes: DataFrame, similarity: Similarity) -> DataFrame:

@@ -56,6 +56,12 @@ def gram_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return owners[~surplus], grams[~surplus]
 
 
+def gram_lists(texts: pa.Array, width: int) -> pa.Array:
+    """Each text's set as a list of signed numbers."""
+    owners, grams = gram_sets(texts, width)
+    return lists_of(grams.astype(np.int64), offsets_of(np.bincount(owners, minlength=len(texts))))
+
+
 def sketch(texts: pa.Array, width: int, banding: Banding) -> pa.Array:
     """Each text's set as ``SKETCH_TYPE``: a 128-bit digest, its size, and its band hashes unless it is empty."""
     owners, grams = gram_sets(texts, width)

@@ -50,7 +50,7 @@ def visits(monkeypatch) -> list[int]:
     verify, counts = join_module._verify, []
 
     def counting(texts, routes, similarity):
-        counts.append(routes.selectExpr("sum(size(visits))").first()[0])
+        counts.append(routes.selectExpr("nvl(sum(size(visits)), 0)").first()[0])
         return verify(texts, routes, similarity)
 
     monkeypatch.setattr(join_module, "_verify", counting)
@@ -110,6 +110,39 @@ def test_deduplicating_a_crowd_skips_most_of_its_pairs_and_loses_no_class(spark,
     assert len(visits) == 2 and sum(visits) < all_blocks_visiting_all / 3
 
 
+def one_word_changed(number: int) -> str:
+    return with_word_changed(prose(60, 1), number % 60, f"new{number}")
+
+
+def boilerplate_with_own_words(number: int) -> str:
+    return f"{prose(60, 1)} {prose(10, 100 + number)}"
+
+
+@pytest.mark.parametrize(
+    ("operator", "member"), [(jaccard_join, one_word_changed), (drop_near_duplicates, boilerplate_with_own_words)]
+)
+def test_twice_a_loose_crowd_sends_about_twice_the_texts_at_most(spark, visits, operator, member):
+    totals = []
+    for size in (6_000, 12_000):
+        operator(documents(spark, enumerate(map(member, range(size)))))
+        totals.append(sum(visits) - sum(totals))
+    assert totals[0] < 6_000 and totals[1] <= 2.5 * totals[0]
+
+
+def test_twins_have_the_links_of_their_proxy_whether_or_not_they_are_linked_to_each_other(spark):
+    unlinked = [f"{prose(60, 2)} own{number} {prose(9, number)}" for number in range(40)]
+    texts = [*map(one_word_changed, range(150)), *map(boilerplate_with_own_words, range(60)), prose(60, 1), *unlinked]
+    rows = list(enumerate(texts + texts[::7]))
+    assert_rows(jaccard_join(documents(spark, rows), Similarity(block_nodes=16)), plain_join(rows))
+
+
+def test_very_long_near_copies_are_compared_whole_and_sent_only_to_each_other(spark, visits):
+    long = prose(30_000, 1)
+    rows = list(enumerate([long, with_word_changed(long, 9, "other"), f"{long} {prose(9_000, 2)}"]))
+    assert_rows(jaccard_join(documents(spark, rows), Similarity(block_grams=1_000, block_nodes=10)), plain_join(rows))
+    assert sum(visits) <= 9
+
+
 def test_odd_rows_are_joined_and_one_of_each_class_stays(odd_docs):
     assert_rows(jaccard_join(odd_docs), plain_join(ODD_ROWS))
     assert_rows(drop_near_duplicates(odd_docs), set(rows_of(odd_docs)))
