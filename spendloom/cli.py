@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spendloom.audits.store import table_profiles
 from spendloom.model import DCM, DSP, FEEDS, REPORT, RULE_CHANGES, RULES, STORED_TABLES, Feed
 from spendloom.operators.browse import DateRange, Page, dashboard_view
+from spendloom.operators.deliveries import BY_ARRIVAL, BY_NAME
 from spendloom.operators.rule_edits import validate_rules
 from spendloom.operators.rulebook import GREATEST_LABEL, STRATEGIES
 from spendloom.operators.selection import arrived_after, names_among, names_matching
@@ -84,8 +85,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     withdraw = command("withdraw", _withdraw, "landing", "store", stamps_rows=True)
     chosen = withdraw.add_mutually_exclusive_group(required=True)
-    chosen.add_argument("--file", action="append", metavar="NAME", help="a loaded file's relative name; can be repeated")
+    chosen.add_argument("--file", action="append", metavar="NAME", help="a loaded file's name; can be repeated")
     chosen.add_argument("--pattern", help="withdraw the loaded files whose name matches this expression")
+    withdraw.add_argument("--by-arrival", action="store_true", help="restore from the latest file, as 'watch' would")
 
     update = command("report", _report, "store", stamps_rows=True)
     update.add_argument("--changed-days", action="store_true", help="only days loaded since; implies --prune")
@@ -196,7 +198,8 @@ def _withdraw(spark: SparkSession, options: Namespace) -> None:
     """Take loaded files back out of the tables and the report, and print the keys restored or deleted."""
     landing, store = _landing(spark, options), Store(spark, options.store)
     selection = names_among(*options.file) if options.file else names_matching(options.pattern)
-    _print(withdrawal.withdraw_deliveries(landing, store, options.run_time, selection), options.limit)
+    precedence = BY_ARRIVAL if options.by_arrival else BY_NAME
+    _print(withdrawal.withdraw_deliveries(landing, store, options.run_time, selection, precedence), options.limit)
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:

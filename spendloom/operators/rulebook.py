@@ -125,7 +125,8 @@ class Rulebook:
         return per_text.selectExpr(*rows.columns, "explode(ids) AS rule_id", "probed_text AS match_text")
 
     def _narrowed(self, probes: frozenset[Probe]) -> Rulebook:
-        return Rulebook(self.rules, self.index.where(F.col("rule_probe").isin([each.number for each in probes])), probes)
+        numbers = [probe.number for probe in probes]
+        return Rulebook(self.rules, self.index.where(F.col("rule_probe").isin(numbers)), probes)
 
     def _hits(self, rows: DataFrame, strategy: Strategy) -> DataFrame:
         """Each row at least once, and with every matching ``rule`` that is filed under one of its grams.

@@ -6,6 +6,7 @@ from the other loaded files, of which only those are opened that the manifest sh
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -59,7 +60,9 @@ class _Undoing(NamedTuple):
         )
 
 
-def withdraw_deliveries(landing: Landing, store: Store, run_time: datetime, selection: Selection) -> DataFrame:
+def withdraw_deliveries(
+    landing: Landing, store: Store, run_time: datetime, selection: Selection, precedence: Sequence[str] = BY_NAME
+) -> DataFrame:
     """Undo the loaded files that ``selection`` picks from the manifest, and return a row for each key that they won.
 
     Such a key is ``restored`` from the greatest other loaded file that holds it, which may have been archived since,
@@ -67,6 +70,7 @@ def withdraw_deliveries(landing: Landing, store: Store, run_time: datetime, sele
     The report is recomputed for the days affected. The deliveries are recorded in ``Feed.withdrawn``, so no load
     brings them back, whereas a corrected file under the same name loads as usual.
 
+    The ``precedence`` among files should be that of the loads: ``BY_NAME``, or ``BY_ARRIVAL`` after a stream.
     The raw tables tell what is left to undo and are switched last, so a stopped job is completed by running it again.
     """
     results = Scratch(store.spark)
@@ -75,7 +79,8 @@ def withdraw_deliveries(landing: Landing, store: Store, run_time: datetime, sele
 
         def plan(feed: Feed) -> _Undoing:
             won = _record_withdrawal(landing, draft, feed, run_time, selection, scratch)
-            heirs = _displaced_figures(landing, listings[feed], draft, feed, won, scratch)
+            displaced = _displaced_figures(landing, listings[feed], draft, feed, won, scratch)
+            heirs = last_delivered(displaced, feed, list(dict.fromkeys([*precedence, *_ORIGIN])))
             pairs = pair_by_key(won.rows, heirs, feed.key).where("old IS NOT NULL")
             return _Undoing(feed, won._replace(rows=results.materialize(pairs)))
 
@@ -103,7 +108,7 @@ def _record_withdrawal(
 def _displaced_figures(
     landing: Landing, listing: DataFrame, store: Store, feed: Feed, won: Facts, scratch: Scratch
 ) -> DataFrame:
-    """For the ``won`` keys, and a few more, the figures of the greatest loaded file that is not withdrawn."""
+    """For the ``won`` keys, and a few more, the figures of every loaded file that is not withdrawn."""
     standing = not_withdrawn(latest_deliveries(store.read(feed.manifest)).where("reasons IS NULL"), feed, store)
     days = array_literal((day.isoformat() for day in won.dates), "date")
     in_place = listing.selectExpr(*DELIVERY_COLUMNS, "true AS in_place")
@@ -117,5 +122,4 @@ def _displaced_figures(
     sound, rejected = check_deliveries(landing, feed, files, scratch)
     if unsound := rejected.first():
         raise LostDeliveryError(f"{unsound.file_name} was loaded but now gives {unsound.reason}; name its date format")
-    versioned = sound.where(won.touched).join(files.select("file_name", "version_no"), "file_name")
-    return last_delivered(versioned, feed, _ORIGIN)
+    return sound.where(won.touched).join(files.select("file_name", "version_no"), "file_name")

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+import string
 import uuid
 from datetime import datetime, timedelta
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -38,7 +40,7 @@ class Folder:
 
     @property
     def uri(self) -> str:
-        return self._child("").toUri().toString().rstrip("/")
+        return quote(self._child("").toUri().toString().rstrip("/"), safe=string.punctuation)
 
     def unmounted(self) -> Folder:
         """The same existing folder at its address behind any ``viewfs`` mount."""

@@ -23,7 +23,7 @@ _ARCHIVE_SUFFIX = r"(?i)\.(gz|gzip|bz2|zstd?|deflate|lz4|snappy)\z"
 HAS_ODD_NAME = rf"(file_name RLIKE r'(^|/)[_.]|\._COPYING_(/|\z)|:' OR file_name RLIKE r'{_ARCHIVE_SUFFIX}')"
 
 # A task holds an archive whole to test it. A larger one is not tested, and stops the load if it is broken.
-MAX_TESTED_BYTES = 2**28
+MAX_TESTED_BYTES = 2**27
 
 # The first bytes of gzip, bzip2 and Zstandard files, and the suffixes by which Spark knows them.
 _SUFFIXES = {b"\x1f\x8b\x08": ".gz", b"BZh": ".bz2", b"\x28\xb5\x2f": ".zst"}

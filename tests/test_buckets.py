@@ -58,8 +58,8 @@ def test_every_kind_of_load_reads_odd_names_on_a_mount(spark, folder, address, s
     }
     jobs[job]()
     assert_rows(store.read(DCM.raw.as_stored).select("campaign", "file_name"), zip(ODD_NAMES, ODD_NAMES))
-    record = store.read(backfill.RECEIPTS).where("outcome != 'loaded'") if job == "backfill" else store.read(DCM.rejected)
-    assert_rows(record.select("file_name"), zip(UNREADABLE))
+    table, is_rejected = (backfill.RECEIPTS, "outcome != 'loaded'") if job == "backfill" else (DCM.rejected, "true")
+    assert_rows(store.read(table).where(is_rejected).select("file_name"), zip(UNREADABLE))
 
 
 def test_archives_are_known_by_their_content(spark, folder, address):

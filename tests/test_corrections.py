@@ -7,6 +7,7 @@ from dataclasses import replace
 import pytest
 
 from spendloom.model import AUDIT_COLUMNS, DCM, DSP, REPORT
+from spendloom.operators.deliveries import BY_ARRIVAL
 from spendloom.operators.selection import names_among, names_matching
 from spendloom.plans import backfill, drain, incremental, ingest
 from spendloom.plans.withdrawal import LostDeliveryError, withdraw_deliveries
@@ -156,6 +157,7 @@ def test_a_stopped_withdrawal_is_completed_by_running_it_again(landing, wrongly_
 def test_displaced_figures_are_found_in_the_archive_and_never_guessed(folder, landing, store):
     deliver_sound_files(folder)
     deliver_wrong_files(folder)
+    deliver(folder, "aim.0.csv", DSP_HEADER, "2026-01-01,1,fizz,1,1,5", arrived_at=at(1, 9))
     drain.drain_bucket(str(folder), store, at(1))
     (archived,) = folder.glob("archive/aim.1.csv*")
     mislaid = archived.rename(folder / "archive/mislaid")
@@ -163,8 +165,8 @@ def test_displaced_figures_are_found_in_the_archive_and_never_guessed(folder, la
         withdraw_deliveries(landing, store, at(2), names_matching("_fix"))
     assert store.read(DSP.withdrawn).isEmpty()
     mislaid.rename(archived)
-    withdraw_deliveries(landing, store, at(2), names_matching("_fix"))
+    withdraw_deliveries(landing, store, at(2), names_matching("_fix"), BY_ARRIVAL)
     assert_rows(
         store.read(DSP.raw.as_stored).select("cost", "file_name"),
-        [(10.0, "aim.1.csv"), (11.0, "aim.1.csv"), (90.0, "aim.9.csv")],
+        [(5.0, "aim.0.csv"), (11.0, "aim.1.csv"), (90.0, "aim.9.csv")],
     )

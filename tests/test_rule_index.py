@@ -54,8 +54,9 @@ def test_characters_that_a_pattern_takes_for_one_letter_fold_alike(spark):
         return f"int(java_method('java.lang.Character', '{method}', {code}))"
 
     letters = spark.range(0x1F000).selectExpr("int(id) AS code").where("code NOT BETWEEN 55296 AND 57343")
-    pairs = letters.selectExpr("code", f"{java('toLowerCase', java('toUpperCase', 'code'))} AS base").where("code != base")
-    texts = spark.createDataFrame([(chr(code), chr(base)) for code, base in pairs.collect()], "one string, other string")
+    pairs = letters.selectExpr("code", f"{java('toLowerCase', java('toUpperCase', 'code'))} AS base")
+    unequal = [(chr(code), chr(base)) for code, base in pairs.where("code != base").collect()]
+    texts = spark.createDataFrame(unequal, "one string, other string")
     assert texts.count() > 1_000
     in_words = texts.selectExpr("concat('a', one, 'b') AS one", "other")
     assert in_words.where(f"{case_folded('one')} != concat('A', {case_folded('other')}, 'B')").collect() == []
@@ -91,7 +92,7 @@ def test_25_000_rules_give_the_matches_of_all_pairs_from_few_candidates(spark, m
 
 
 def test_25_000_rules_can_be_edited(spark, many_rules):
-    changes = [change(1, "add", pattern="^brand0_", brand="Any"), change(2, "add", pattern="new"), change(3, "delete", 5)]
-    rules, log = apply_rule_changes(many_rules, local_rows(spark, RULE_CHANGES, changes))
+    adds = [change(1, "add", pattern="^brand0_", brand="Any"), change(2, "add", pattern="new")]
+    rules, log = apply_rule_changes(many_rules, local_rows(spark, RULE_CHANGES, [*adds, change(3, "delete", 5)]))
     assert_rows(log.select("rule_id", "refusal"), [(None, "duplicate"), (25_000, None), (5, None)])
     assert_rows(rules.selectExpr("count(*)", "count(DISTINCT id)", "count_if(id = 5)"), [(25_000, 25_000, 0)])

@@ -34,7 +34,7 @@ def large_day(spark):
 @pytest.mark.parametrize(("max_words", "most_others"), [(key_filter.MAX_WORDS, 0.01), (16, 1)])
 def test_the_key_filter_passes_every_key_and_few_other_rows(spark, monkeypatch, max_words, most_others):
     monkeypatch.setattr(key_filter, "MAX_WORDS", max_words)
-    rows = spark.range(200_000).selectExpr("id", "IF(id % 3 = 0, NULL, string(id % 7)) AS name", "id % 10 = 0 AS is_key")
+    rows = spark.range(200_000).selectExpr("id", "nullif(string(id % 7), '0') AS name", "id % 10 = 0 AS is_key")
     passed = rows.where(may_hold_key(rows.where("is_key"), ["id", "name"], 20_000))
     keys, others = passed.selectExpr("count_if(is_key)", "count_if(NOT is_key)").first()
     assert keys == 20_000 and others <= most_others * 180_000
