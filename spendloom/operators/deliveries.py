@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spendloom.functions.sql import struct
 from spendloom.model import Feed
@@ -36,10 +37,14 @@ def check_files(lines: DataFrame, feed: Feed, scratch: Scratch) -> CheckedFiles:
 def judge_files(condensed: DataFrame, scratch: Scratch, delivery: Sequence[str] = BY_NAME) -> CheckedFiles:
     """Part a written table of ``condense``d lines into the sound files and the others.
 
-    ``delivery`` names the columns that tell files apart, for lines that hold several states of one file.
+    ``delivery`` names the columns that tell files apart, for lines that hold several states of one file. A problem
+    without values in them concerns all states.
     """
     rejected = scratch.materialize(_rejections(condensed, delivery))
-    sound = condensed.where("problem IS NULL").join(rejected.selectExpr(*delivery), list(delivery), "left_anti")
+    faults = rejected.selectExpr(*(f"{name} AS bad_{name}" for name in delivery))
+    same_state = (f"nvl({name} = bad_{name}, true)" for name in delivery if name not in BY_NAME)
+    concerns = F.expr(" AND ".join(["file_name = bad_file_name", *same_state]))
+    sound = condensed.join(faults, concerns, "left_anti")
     return CheckedFiles(sound.drop("problem", "line_count"), rejected)
 
 

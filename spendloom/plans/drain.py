@@ -17,6 +17,7 @@ from spendloom.operators.relational import aggregate, dates_of, for_both_feeds
 from spendloom.plans.incremental import load_new_deliveries
 from spendloom.plans.manifest import history_of, latest_deliveries
 from spendloom.session import map_concurrently
+from spendloom.sources.filesystem import is_as_listed
 from spendloom.sources.landing import LandingFolder
 from spendloom.sources.paging import ROWS_PER_PAGE, fetch_pages, settled
 from spendloom.sources.scratch import Scratch
@@ -72,7 +73,7 @@ def _archive(bucket: LandingFolder, deliveries: DataFrame, suffix: str) -> None:
     root = bucket.root(DCM)
 
     def move(file: dict) -> None:
-        if root.status(file["file_name"]) == (file["size_bytes"], file["arrived_at"]):
+        if is_as_listed(root.status(file["file_name"]), file["size_bytes"], file["arrived_at"]):
             root.move(file["file_name"], ARCHIVE + file["file_name"] + suffix)
 
     for page in fetch_pages(deliveries, bucket.files_per_page):

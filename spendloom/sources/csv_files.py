@@ -12,7 +12,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from spendloom.functions import csv_text
 from spendloom.functions.sql import evaluated_once, literal, struct
@@ -55,18 +56,19 @@ def parse_feed_files(
     A file that is empty or lacks one of the feed's columns is unreadable. A line arrived with its file, unless it
     has an ISO 8601 time in the ``arrival_column``.
     """
-    all_layouts = scratch.materialize(_first_look(text, feed, arrival_column))
-    layouts = all_layouts.where(f"needs_order OR is_odd OR header != {_usual_header(feed)}")
+    is_unusual, seen = f"needs_order OR is_odd OR header != {_usual_header(feed)}", Observation()
+    any_needs_order = F.expr(f"max(IF({is_unusual}, needs_order, NULL)) AS any_needs_order")
+    all_layouts = scratch.materialize(_first_look(text, feed, arrival_column).observe(seen, any_needs_order))
+    layouts = all_layouts.where(is_unusual)
     without_text = files.join(all_layouts, "file_name", "left_anti").fillna({"reason": "empty"})
     faults = [without_text.selectExpr("*", "0L AS line_count")]
-    any_needs_order = layouts.selectExpr("bool_or(needs_order)").first()[0]
-    if any_needs_order is None:
+    if seen.get["any_needs_order"] is None:
         usual = _records(text).where(f"record != {_usual_header(feed)}")
         lines = usual.selectExpr("file_name", "arrived_at", f"inline(array({_declared_cells(feed)}))")
     else:
         records = [_single_line_records(text, layouts, feed)]
         faults.append(_lacking_columns(layouts.where("NOT needs_order")))
-        if any_needs_order:
+        if seen.get["any_needs_order"]:
             in_order = _numbered(text).join(layouts.where("needs_order"), "file_name", "left_semi")
             rejoined, unclosed = _rejoined_records(in_order, scratch)
             headers = _layouts(rejoined, feed, arrival_column, "min(position) AS header_position")

@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 import string
 import uuid
+from collections.abc import Sequence
 from datetime import datetime, timedelta
+from itertools import batched
 from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
@@ -13,6 +15,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from spendloom.functions.sql import EPOCH
+from spendloom.session import map_concurrently
+
+_LOOKUPS_PER_THREAD = 256
 
 
 def escape_glob(path: str) -> str:
@@ -20,6 +25,11 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def is_as_listed(status: tuple[int, datetime] | None, size: int, changed: datetime) -> bool:
+    """Whether a file's status is what a listing showed. Some object stores give a single file's time in seconds."""
+    return status in ((size, changed), (size, changed.replace(microsecond=0)))
+
+
 def hadoop_settings(spark: SparkSession) -> JavaObject:
     """The settings and credentials that Spark's own readers use: the cluster's, and over them the session's."""
     return spark._jsparkSession.sessionState().newHadoopConf()
@@ -85,6 +95,10 @@ class Folder:
         changed = EPOCH + timedelta(milliseconds=status.getModificationTime())
         return None if status.isDirectory() else (status.getLen(), changed)
 
+    def statuses(self, names: Sequence[str]) -> list[tuple[int, datetime] | None]:
+        parts = batched(names, _LOOKUPS_PER_THREAD)
+        return sum(map_concurrently(self.spark, lambda part: list(map(self.status, part)), parts), [])
+
     def move(self, name: str, new_name: str) -> bool:
         """Rename a file, unless that would replace another one. Return whether it has moved."""
         old, new = self._child(name), self._child(new_name)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import batched
 from typing import Protocol
 
 import pyarrow.compute as pc
@@ -14,17 +13,14 @@ from spendloom.functions.sql import literal
 from spendloom.model import DCM, DELIVERIES, DELIVERY_COLUMNS, DSP, Feed
 from spendloom.operators.relational import aggregate, stack
 from spendloom.operators.selection import Selection, Workers, names_containing
-from spendloom.session import map_concurrently
 from spendloom.sources.csv_files import FeedScan, parse_feed_files, read_text
-from spendloom.sources.filesystem import Folder
+from spendloom.sources.filesystem import Folder, is_as_listed
 from spendloom.sources.listing import list_deliveries, with_content_types
 from spendloom.sources.local_rows import local_rows, no_rows
 from spendloom.sources.odd_files import HAS_ODD_NAME, read_odd_files
-from spendloom.sources.paging import ROWS_PER_PAGE, fetch_pages
+from spendloom.sources.paging import ROWS_PER_PAGE, fetch_pages, settled
 from spendloom.sources.scratch import Scratch
 
-_LOOKUPS_PER_THREAD = 64
-
 
 class Landing(Protocol):
     """What a load needs from the place where deliveries arrive.
@@ -72,8 +68,9 @@ class Landing(Protocol):
         """All selected files, gathered page by page into one table. No other file is opened."""
         pages = self.pages(feed, selection(self.deliveries(feed, scratch)))
         both = scratch.materialize_all(map(stack, pages))
-        lines = both.where("reason IS NULL").select("file_name", "arrived_at", *feed.cells)
-        return FeedScan(lines, both.where("reason IS NOT NULL").select(*feed.rejected.columns))
+        unreadable = settled(both.where("reason IS NOT NULL").select(*feed.rejected.columns), scratch)
+        lines = both.select("file_name", "arrived_at", *feed.cells).join(unreadable, "file_name", "left_anti")
+        return FeedScan(lines, unreadable)
 
     def with_folder(self, facts: DataFrame, feed: Feed) -> DataFrame:
         """Mark facts as coming from here."""
@@ -112,16 +109,15 @@ class LandingFolder(Landing):
 
     def look_up(self, feed: Feed, names: Sequence[str]) -> DataFrame:
         """The ``deliveries`` that now lie under a page of names, found without listing the folder."""
-        root = self.root(feed)
-
-        def found(some: Sequence[str]) -> list[tuple]:
-            return [(name, *status) for name in some if (status := root.status(name))]
-
-        parts = map_concurrently(self.spark, found, batched(names, _LOOKUPS_PER_THREAD))
-        return local_rows(self.spark, DELIVERIES, (dict(zip(DELIVERY_COLUMNS, row)) for part in parts for row in part))
+        found = ((name, *status) for name, status in zip(names, self.root(feed).statuses(names)) if status)
+        return local_rows(self.spark, DELIVERIES, (dict(zip(DELIVERY_COLUMNS, row)) for row in found))
 
     def pages(self, feed: Feed, deliveries: DataFrame) -> Iterator[FeedScan]:
-        """A delivery that has been ``moved_to`` another name is read from there, under its own."""
+        """A delivery that has been ``moved_to`` another name is read from there, under its own.
+
+        A file that its sender replaces meanwhile may be read in parts of both versions. So each page is looked up
+        again afterwards, and a further scan reports such files as unreadable. The next load takes the new version.
+        """
         root, moved_to = self.root(feed), "moved_to" if "moved_to" in deliveries.columns else "string(NULL)"
         is_odd = f"{HAS_ODD_NAME} OR {moved_to} IS NOT NULL AS is_odd"
         marked = deliveries.selectExpr(*DELIVERY_COLUMNS, f"{moved_to} AS moved_to", is_odd)
@@ -132,7 +128,9 @@ class LandingFolder(Landing):
             if odd := page.filter(page["is_odd"]).to_pylist():
                 files, text = map(stack, zip((files, text), read_odd_files(root, odd)))
             with Scratch(self.spark) as scratch:
-                yield parse_feed_files(files, text, feed, scratch, self.arrival_column)
+                yield (scan := parse_feed_files(files, text, feed, scratch, self.arrival_column))
+            if replaced := _replaced(root, page.filter(page["moved_to"].is_null()).to_pylist()):
+                yield FeedScan(scan.lines.limit(0), local_rows(self.spark, feed.rejected, replaced))
 
 
 @dataclass(frozen=True)
@@ -151,3 +149,13 @@ class LandingTables(Landing):
     def pages(self, feed: Feed, deliveries: DataFrame) -> Iterator[FeedScan]:
         lines = self.lines[feed].join(deliveries.select("file_name"), "file_name", "left_semi")
         yield FeedScan(lines, no_rows(lines.sparkSession, feed.rejected.schema))
+
+
+def _replaced(root: Folder, deliveries: Sequence[dict]) -> list[dict]:
+    """Rejections of the deliveries that no longer lie under their names."""
+    statuses = root.statuses([file["file_name"] for file in deliveries])
+    return [
+        {**file, "reason": "replaced while being read", "line_count": 0}
+        for file, status in zip(deliveries, statuses)
+        if not is_as_listed(status, file["size_bytes"], file["arrived_at"])
+    ]

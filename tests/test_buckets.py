@@ -12,7 +12,8 @@ import pytest
 
 from spendloom.model import DCM, DSP, FEEDS
 from spendloom.operators.selection import all_files
-from spendloom.plans import backfill, drain, incremental, ingest
+from spendloom.plans import backfill, drain, incremental, ingest, withdrawal
+from spendloom.plans.manifest import unhandled
 from spendloom.sources import landing as landing_module
 from spendloom.sources import listing
 from spendloom.sources.filesystem import Folder
@@ -118,6 +119,34 @@ def test_the_size_of_a_page_changes_no_table_and_no_id(spark, folder, address, t
         assert len(list((tmp_path / "paged" / table.name).iterdir())) == 1
 
 
+@pytest.mark.parametrize("job", [ingest.ingest_all_providers, incremental.ingest_incremental])
+def test_a_file_replaced_while_it_is_read_waits_for_the_next_load(spark, folder, address, store, monkeypatch, job):
+    landing, parse = LandingFolder(spark, address), landing_module.parse_feed_files
+    deliver(folder, "aim.csv", DSP_HEADER, "2026-01-01,7,old,1,1,10")
+    deliver(folder, "zap.csv", DSP_HEADER, "2026-01-01,7,steady,1,1,30")
+
+    def parse_while_a_sender_is_at_work(*arguments):
+        scan = parse(*arguments)
+        deliver(folder, "aim.csv", DSP_HEADER, "2026-01-01,7,new,1,1,20", "2026-01-01,8,new,1,1,21", arrived_at=at(2))
+        return scan
+
+    with monkeypatch.context() as racing:
+        racing.setattr(landing_module, "parse_feed_files", parse_while_a_sender_is_at_work)
+        job(landing, store, at(3))
+    assert_rows(store.read(DSP.raw).select("cost"), [(30.0,)])
+    assert_rows(store.read(DSP.rejected).select("file_name", "reason"), [("aim.csv", "replaced while being read")])
+    assert_rows(unhandled(landing.deliveries(DSP), DSP, store).select("file_name", "version_no"), [("aim.csv", 2)])
+
+
+def test_every_job_can_run_on_an_empty_bucket(spark, address, store):
+    landing = LandingFolder(spark, address)
+    assert ingest.deliveries_to_report(landing, store, at(1)) == (0, 0)
+    assert backfill.backfill_uploads(address, store, at(1)) == (0, 0, 0)
+    assert incremental.retry_rejected(landing, store, at(1)) == ((0, 0), {}, {})
+    assert drain.drain_bucket(address, store, at(1)).isEmpty()
+    assert withdrawal.withdraw_deliveries(landing, store, at(1), all_files).isEmpty()
+
+
 def fill_bucket(folder: Path) -> None:
     deliver(folder, "dcm 06:00.csv", DCM_HEADER, "2026-01-01,1,fizz,1,p,1,3,1")
     deliver(folder, "bidx.csv", DSP_HEADER, "2026-01-01,7,shared,1,1,10", "2026-01-01,8,own,1,1,20")
