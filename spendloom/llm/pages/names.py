@@ -42,6 +42,7 @@ class Naming(NamedTuple):
     words: tuple[str, ...]
     numbered_names: tuple[str, ...]
     suspicion: Suspicion
+    suspect_by_id_only: bool = False
 
 
 def read_names(classes: str, identifier: str, role: str) -> Naming:
@@ -49,10 +50,12 @@ def read_names(classes: str, identifier: str, role: str) -> Naming:
     sources = ((classes, False), (identifier, True), (role, False))
     names = [(name, is_id) for text, is_id in sources for name in text.split()]
     telling = [(_words(name), is_id) for name, is_id in names if not _QUALIFIER.search(name)]
+    suspicions = [(_suspicion(set(words), is_id), is_id) for words, is_id in telling]
     return Naming(
         tuple(word for words, _ in telling for word in words),
         tuple(name for name, _ in names if any(map(str.isdigit, name))),
-        max((_suspicion(set(words), is_id) for words, is_id in telling), default=Suspicion.NONE),
+        max((suspicion for suspicion, _ in suspicions), default=Suspicion.NONE),
+        all(is_id for suspicion, is_id in suspicions if suspicion),
     )
 
 

@@ -48,6 +48,7 @@ class Block:
     classes: str = ""
     numbered_names: tuple[str, ...] = ()
     suspicion: Suspicion = Suspicion.NONE
+    suspect_by_id_only: bool = False
     children: list[Block] = field(default_factory=list)
     text: str = ""
     link_chars: int = 0
@@ -176,7 +177,7 @@ class _TreeBuilder(HTMLParser):
     def _start_block(self, tag: str, classes: str, naming: Naming) -> None:
         self._end_text()
         label = " ".join(["p" if tag in PARAGRAPH_TAGS else tag, *naming.words[:2]])
-        block = Block(tag, label, classes, naming.numbered_names, naming.suspicion)
+        block = Block(tag, label, classes, naming.numbered_names, naming.suspicion, naming.suspect_by_id_only)
         self._open[-1].children.append(block)
         self._push(block)
 

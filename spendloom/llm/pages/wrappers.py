@@ -8,7 +8,8 @@ Reader comments and teasers vary too. Where no markup names them, they show as *
 a page, nearly all of them signed with a link or a short line such as a name or a date.
 
 Elements with a suspect class or id are aligned like all others, and then judged by what their slot holds across the
-site. A doubtful name removes only a slot without prose, and a plain one spares the slot that has the story.
+site. A doubtful name removes only a slot without prose, and a plain one spares the slot that has the story. An id
+that few pages have is always doubtful: furniture recurs, whereas one article may have a section on cookies.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
-from itertools import pairwise
+from itertools import takewhile
 
 from spendloom.llm.pages.matching import Matcher
 from spendloom.llm.pages.names import Suspicion
@@ -27,6 +28,7 @@ CONSTANT_SHARE = 0.8
 COPY_SHARE = 0.9
 LINK_SHARE = 0.7
 PROSE_SHARE = 0.5
+RARE_SHARE = 0.25
 REGION_SHARE = 0.6
 POST_WEIGHT = 0.1
 SIGNATURE_CHARS = 40
@@ -114,6 +116,7 @@ class Wrapper:
             aligned |= self._align(template, page.root)
         self._count(witnesses, aligned)
         if any(block.suspicion for block in aligned):
+            self._few_pages = RARE_SHARE * len(witnesses)
             self._undisputed = sum((self._undisputed_prose(page.root) for page in witnesses), Counter())
             for page in pages:
                 prune(page.root, self._is_furniture)
@@ -123,10 +126,19 @@ class Wrapper:
         """The content of a page, one block per line."""
         main = self._heaviest(outermost([page.root], "main")) or [page.root]
         articles = self._heaviest(outermost(main, "article"))
-        region = _headline_before(articles, main) + articles if articles else self._narrowed(main)
+        region = self._headline_before(articles[0], main) + articles if articles else self._narrowed(main)
         runs = [run for block in region for run in self._content(block)]
         return "\n".join(run.text for run in self._without_closing_posts(runs, page))
 
+    def _headline_before(self, article: Block, region: list[Block]) -> list[Block]:
+        """For an article without a headline: the one that is the last content before it, if it is one."""
+        if "h1" in article.holds:
+            return []
+        earlier = list(takewhile(lambda block: block is not article, (b for top in region for b in top.walk())))
+        last = next(filter(self._is_content, reversed(earlier)), None)
+        headlines = [block for block in earlier if block.tag == "h1" and "article" not in block.holds]
+        return [block for block in headlines[-1:] if last in block.texts()]
+
     def _without_closing_posts(self, runs: list[Block], page: Page) -> list[Block]:
         """Posts that follow a story go, together with their heading. After a mere headline they are the content."""
         if not runs or not self._slots[runs[-1]].in_post:
@@ -176,7 +188,7 @@ class Wrapper:
         if not block.suspicion or block.frames_story:
             return False
         slot = self._slots[block]
-        if block.suspicion is Suspicion.WEAK:
+        if block.suspicion is Suspicion.WEAK or block.suspect_by_id_only and slot.n_blocks <= self._few_pages:
             return block.tag not in (*PARAGRAPH_TAGS, "h1") and slot.prose_chars < PROSE_SHARE * slot.all_chars
         has_story = not self._undisputed[True] and slot.prose_chars > self._undisputed[False]
         return block.suspicion is Suspicion.CERTAIN or not has_story
@@ -298,14 +310,6 @@ class Wrapper:
         return sum(slot.varying_chars for slot in {self._slots[block] for block in blocks})
 
 
-def _headline_before(articles: list[Block], region: list[Block]) -> list[Block]:
-    """The headline that stands right before an article without one."""
-    if "h1" in articles[0].holds:
-        return []
-    neighbours = (pair for top in region for block in top.walk() for pair in pairwise(block.children))
-    return [before for before, block in neighbours if block is articles[0] and before.tag == "h1"]
-
-
 def _lead(block: Block) -> list[Block]:
     """The headlines in a block, and the plain paragraphs around them."""
     found, waiting = [], [block]

@@ -60,6 +60,7 @@ LAYOUTS = {
 LAYOUTS |= {
     "a wrap": "<div class=content-sidebar-wrap><article><h2>{title}</h2>{body}</article><div class=sidebar><p>{advert}",
     "a state": "<h1>{title}</h1><article class='post comments-open'>{body}</article><div id=comments>{unsigned}</div>",
+    "a title bar": "<div>{advert}</div><div class=title><h1>{title}</h1></div><div><article>{body}</article></div>",
     "widgets": "<article><h1>{title}</h1><div class=widget-container>{first}</div><div class=widget-container>{rest}",
     "a widget beside prose": "<article><h1>{title}</h1><div class=widget-container>{first}</div>{rest}</article>",
     "named sections": "<article><h1>{title}</h1><section id=related-work>{first}</section>"
@@ -167,6 +168,15 @@ def test_one_body_under_different_titles_is_not_taken_for_the_template(ending):
     assert extracted(*pages) == [f"T{n}{body}{ending.format(n)}".replace("<p>", "\n") for n in range(3)]
 
 
+def test_an_id_that_one_page_has_is_an_anchor_and_one_that_all_have_is_furniture():
+    def page(number: int, name: str) -> str:
+        section = f"<section id={name}><h2>Part {number}</h2><p>On {name} {number}</section>"
+        return f"<title>{number}</title><article><p>{story(number)[1]}{section}</article>"
+
+    assert extracted(page(0, "cookies"), *(page(n, "other") for n in range(1, 8)))[0].endswith("Part 0\nOn cookies 0")
+    assert extracted(*(page(number, "cookies") for number in range(8)))[0] == story(0)[1]
+
+
 def test_a_page_of_nothing_but_posts_keeps_them():
     page = "<h1>Thread</h1><div><b>one</b><p>a question</p></div><div><b>two</b><p>an answer</p></div>"
     assert extracted(page) == ["Thread\none\na question\ntwo\nan answer"]
