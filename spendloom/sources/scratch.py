@@ -11,7 +11,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendloom.sources.filesystem import TemporaryFolder, escape_glob
+from spendloom.sources.filesystem import Folder, TemporaryFolder, escape_glob
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -17,7 +17,7 @@ from spendloom.queries.report import last_update
 from spendloom.sources import store as store_module
 from spendloom.sources.exports import Export
 from spendloom.sources.local_rows import local_rows, no_rows
-from spendloom.sources.scratch import Scratch
+from spendloom.sources.scratch import Scratch, shared_folder
 from spendloom.sources.store import Append, ConcurrentWriteError, Store, replacement
 from tests.builders import at, day, facts, rule, set_rules
 from tests.compare import assert_rows
@@ -217,3 +217,12 @@ def test_scratch_space_lies_in_the_shared_folder_and_removes_only_itself(spark):
         own = Path(scratch.materialize(spark.range(1)).inputFiles()[0].removeprefix("file:")).parents[1]
         assert own.exists() and shared.parent in own.parents
     assert shared.exists() and not own.exists()
+
+
+def test_without_a_checkpoint_folder_only_a_single_machine_may_use_a_local_warehouse(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(type(spark.conf), "get", lambda _, name, *default: {"spark.sql.warehouse.dir": "/w"}.get(name))
+    assert shared_folder(spark) == "file:/w"
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(ValueError, match="set spark.checkpoint.dir"):
+        shared_folder(spark)
