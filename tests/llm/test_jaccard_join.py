@@ -115,6 +115,10 @@ def one_word_changed(number: int) -> str:
 
 
 def boilerplate_with_own_words(number: int) -> str:
+    return " ".join([prose(60, 1), *(f"own{number}-{place}" for place in range(10))])
+
+
+def boilerplate_with_common_words(number: int) -> str:
     return f"{prose(60, 1)} {prose(10, 100 + number)}"
 
 
@@ -129,9 +133,14 @@ def test_twice_a_loose_crowd_sends_about_twice_the_texts_at_most(spark, visits,
     assert totals[0] < 6_000 and totals[1] <= 2.5 * totals[0]
 
 
+def test_boilerplate_whose_endings_often_start_alike_is_mostly_sent_nowhere(spark, visits):
+    drop_near_duplicates(documents(spark, enumerate(map(boilerplate_with_common_words, range(12_000)))))
+    assert sum(visits) < 12_000 / 6
+
+
 def test_twins_have_the_links_of_their_proxy_whether_or_not_they_are_linked_to_each_other(spark):
     unlinked = [f"{prose(60, 2)} own{number} {prose(9, number)}" for number in range(40)]
-    texts = [*map(one_word_changed, range(150)), *map(boilerplate_with_own_words, range(60)), prose(60, 1), *unlinked]
+    texts = [*map(one_word_changed, range(150)), *map(boilerplate_with_common_words, range(60)), prose(60, 1), *unlinked]
     rows = list(enumerate(texts + texts[::7]))
     assert_rows(jaccard_join(documents(spark, rows), Similarity(block_nodes=16)), plain_join(rows))
 
