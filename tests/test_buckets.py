@@ -79,6 +79,17 @@ def test_archives_are_known_by_their_content(spark, folder, address):
     assert scan.lines.isEmpty()
 
 
+def test_a_wide_and_deep_tree_and_a_folder_of_mounts_are_listed_whole(spark, folder, address):
+    names = [f"{n % 70}/{n % 3}:/" * (n % 4) + f"{n}.csv" for n in range(600)]
+    for name in names:
+        deliver(folder, name, name)
+    assert_rows(listing.list_deliveries(spark, address, page_rows=250), [(name, len(name), at(1)) for name in names])
+    of_mounts = LandingFolder(spark, address.removesuffix("in"))
+    assert_rows(of_mounts.listing().select("file_name"), [(f"in/{name}",) for name in names])
+    with pytest.raises(Exception, match="FileNotFound"):
+        LandingFolder(spark, f"{address}/misspelt").listing()
+
+
 def test_the_digest_tells_every_change_of_a_folder(spark, folder, address):
     digests = [listing.folder_digest(spark, address)]
     for name, text, arrival in [("a", "1", at(1)), ("a", "1", at(2)), ("a", "12", at(2)), ("sub/_b", "", at(2))]:
