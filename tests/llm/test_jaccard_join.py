@@ -140,7 +140,8 @@ def test_boilerplate_whose_endings_often_start_alike_is_mostly_sent_nowhere(spar
 
 def test_twins_have_the_links_of_their_proxy_whether_or_not_they_are_linked_to_each_other(spark):
     unlinked = [f"{prose(60, 2)} own{number} {prose(9, number)}" for number in range(40)]
-    texts = [*map(one_word_changed, range(150)), *map(boilerplate_with_common_words, range(60)), prose(60, 1), *unlinked]
+    texts = [*map(one_word_changed, range(150)), *map(boilerplate_with_common_words, range(60)), prose(60, 1)]
+    texts += unlinked
     rows = list(enumerate(texts + texts[::7]))
     assert_rows(jaccard_join(documents(spark, rows), Similarity(block_nodes=16)), plain_join(rows))
 
