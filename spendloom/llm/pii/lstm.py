@@ -1,7 +1,7 @@
 """A bidirectional LSTM over symbols that gives a score per position and tag.
 
 Arrays are laid out as time, direction, feature, sequence. Both directions and all sequences take each step in one
-matrix product.
+matrix product. Activations are softsign (Glorot and Bengio, 2010), because tanh is slow on some processors.
 """
 
 from __future__ import annotations
@@ -40,20 +40,25 @@ class BiLstm:
         """The hidden state and the memory before anything has been read."""
         return np.zeros((2, 2, self.output.shape[2], n_sequences), self.cell.dtype)
 
-    def scores(self, symbols: np.ndarray) -> np.ndarray:
-        """Scores by time, tag and sequence, for symbols by time and sequence. Only one step's state is kept."""
+    def scores(self, symbols: np.ndarray, margin: int = 0) -> np.ndarray:
+        """Scores by time, tag and sequence, for symbols by time and sequence. Only one step's state is kept.
+
+        The first and last ``margin`` symbols are context and get no scores, so each direction skips one end.
+        """
         (length, count), width = symbols.shape, len(self.embedding)
         inputs, gates = (np.ones((2, size, count), self.cell.dtype) for size in self.cell.shape[:0:-1])
         hidden = inputs[:, width:-1]
         hidden[:], memory = self.blank_state(count)
-        scores = np.tile(self.bias, (length, 1, count))
-        for time in range(length):
+        halves = np.empty((length - 2 * margin, 2, len(self.bias), count), self.cell.dtype)
+        for time in range(length - margin):
             self.embedding.take(symbols[time], axis=1, out=inputs[0, :width], mode="clip")
             self.embedding.take(symbols[~time], axis=1, out=inputs[1, :width], mode="clip")
             self._step(inputs, gates, memory, hidden)
-            forward, backward = self.output @ hidden
-            scores[time] += forward
-            scores[~time] += backward
+            if time >= margin:
+                np.matmul(self.output, hidden, out=halves[time - margin])
+        scores = halves[:, 0]
+        scores += halves[::-1, 1]
+        scores += self.bias
         return scores
 
     def trace(self, symbols: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, Callable[[np.ndarray], tuple]]:
@@ -85,29 +90,31 @@ class BiLstm:
         return halves[:, 0] + halves[::-1, 1] + self.bias, gradients
 
     def _step(self, inputs: np.ndarray, gates: np.ndarray, memory: np.ndarray, hidden: np.ndarray) -> None:
-        """Fill ``gates`` and ``hidden`` and update ``memory``. A gate is a logistic function, taken from tanh."""
+        """Fill ``gates`` and ``hidden`` and update ``memory``.
+
+        A gate is squashed like the candidate and raised by one, so it lies between 0 and 2 and counts half. The hidden
+        state is left at twice its value, which makes up for how slowly softsign rises.
+        """
         size = memory.shape[1]
-        np.tanh(np.matmul(self.cell, inputs, out=gates), out=gates)
-        logistic = gates[:, : 3 * size]
-        logistic += 1
-        logistic *= 0.5
+        _squash(self.cell @ inputs, gates)[:, : 3 * size] += 1
         memory *= gates[:, size : 2 * size]
         memory *= _MAX_KEEP
         memory += np.multiply(gates[:, :size], gates[:, 3 * size :], out=hidden)
-        np.tanh(memory, out=hidden)
+        memory *= 0.5
+        _squash(memory, hidden)
         hidden *= gates[:, 2 * size : 3 * size]
 
     def _through_time(self, gates: np.ndarray, memory: np.ndarray, of_hidden: np.ndarray) -> np.ndarray:
         """The gradient of each step's gates before their activation."""
         write, keep, show, candidate = np.split(gates, 4, axis=2)
-        shown = np.tanh(memory[1:])
-        into_memory, kept = show * (1 - shown * shown), _MAX_KEEP * keep
+        shown = _squash(memory[1:], np.empty_like(memory[1:]))
+        into_memory, kept = show * _slope(shown), _MAX_KEEP * keep / 2
         of_gates = np.stack(
             [
-                2 * write * (1 - write) * candidate,
-                2 * keep * (1 - keep) * _MAX_KEEP * memory[:-1],
-                2 * show * (1 - show) * shown,
-                write * (1 - candidate * candidate),
+                _slope(write - 1) / 2 * candidate,
+                _slope(keep - 1) / 2 * _MAX_KEEP * memory[:-1],
+                _slope(show - 1) * shown,
+                write / 2 * _slope(candidate),
             ],
             axis=2,
         )
@@ -121,3 +128,14 @@ class BiLstm:
             of_gates[time, :, 3] *= total_memory
             later_hidden, later_memory = recurrent @ of_gates[time].reshape(gates.shape[1:]), total_memory * kept[time]
         return of_gates.reshape(gates.shape)
+
+
+def _squash(values: np.ndarray, out: np.ndarray) -> np.ndarray:
+    np.abs(values, out=out)
+    out += 1
+    return np.divide(values, out, out=out)
+
+
+def _slope(squashed: np.ndarray) -> np.ndarray:
+    """The derivative of ``_squash``, from its result."""
+    return np.square(1 - np.abs(squashed))

@@ -111,7 +111,7 @@ class Tagger:
 
     def _scores(self, windows: np.ndarray) -> Iterator[np.ndarray]:
         for part in np.array_split(windows, -(-len(windows) // _WINDOWS_AT_ONCE)):
-            yield self.network.scores(part.T.astype(np.intp, order="C"))[MARGIN:-MARGIN]
+            yield self.network.scores(part.T.astype(np.intp, order="C"), MARGIN)
 
     def _decode(self, windows: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """Kind, start and end of the spans at the contested ``places``, whose scores were not kept to save memory."""
