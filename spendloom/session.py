@@ -14,7 +14,14 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
 
-STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load generates more classes than Spark keeps by default, so each batch of a stream would compile all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Jobs add no classes of their own, and with isolation each compilation looks many class names up over the network.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
