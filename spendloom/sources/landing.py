@@ -125,9 +125,9 @@ class LandingFolder(Landing):
             usual = page.filter(pc.invert(page["is_odd"])).select(list(DELIVERY_COLUMNS))
             files = self.spark.createDataFrame(usual).selectExpr("*", "string(NULL) AS reason")
             text = read_text(root, usual["file_name"].to_pylist())
-            if odd := page.filter(page["is_odd"]).to_pylist():
-                files, text = map(stack, zip((files, text), read_odd_files(root, odd)))
             with Scratch(self.spark) as scratch:
+                if odd := page.filter(page["is_odd"]).to_pylist():
+                    files, text = map(stack, zip((files, text), read_odd_files(root, odd, scratch)))
                 yield (scan := parse_feed_files(files, text, feed, scratch, self.arrival_column))
             if replaced := _replaced(root, page.filter(page["moved_to"].is_null()).to_pylist()):
                 yield FeedScan(scan.lines.limit(0), local_rows(self.spark, feed.rejected, replaced))

@@ -1,8 +1,8 @@
-"""Files whose name would mislead Spark's text source, read under an alias that fits their content.
+"""Files whose name would mislead Spark's text source, read under a plain alias.
 
 Spark skips hidden names, cannot open a local one with a colon, and fails the whole scan if a name promises an archive
-that the file is not. So each such file is mounted under a plain name, in a ``viewfs`` table that exists only in the
-options of one scan. Nothing is copied, and Spark reads the files with the session's own settings, plain ones in splits.
+that the file is not. So each such file is mounted under a number, in a ``viewfs`` table that exists only in the options
+of one scan. Spark reads the files in splits with the session's own settings, and their content tells which to unpack.
 """
 
 from __future__ import annotations
@@ -11,24 +11,18 @@ import posixpath
 from collections.abc import Sequence
 from urllib.parse import quote
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from spendloom.model import DELIVERY_COLUMNS, Table
 from spendloom.session import map_concurrently
+from spendloom.sources.archives import CODECS, SIGNATURE_BYTES, Archive, unpack
 from spendloom.sources.filesystem import Folder
 from spendloom.sources.local_rows import local_rows
+from spendloom.sources.scratch import Scratch
 
 _ARCHIVE_SUFFIX = r"(?i)\.(gz|gzip|bz2|zstd?|deflate|lz4|snappy)\z"
 HAS_ODD_NAME = rf"(file_name RLIKE r'(^|/)[_.]|\._COPYING_(/|\z)|:' OR file_name RLIKE r'{_ARCHIVE_SUFFIX}')"
 
-# A task holds an archive whole to test it. A larger one is not tested, and stops the load if it is broken.
-MAX_TESTED_BYTES = 2**27
-
-# The first bytes of gzip, bzip2 and Zstandard files, and the suffixes by which Spark knows them.
-_SUFFIXES = {b"\x1f\x8b\x08": ".gz", b"BZh": ".bz2", b"\x28\xb5\x2f": ".zst"}
-_CODECS = {".gz": "gzip", ".bz2": "bz2", ".zst": "zstd"}
-
 _MOUNT = "spendloom-aliases"
 _MOUNT_OPTIONS = {
     "fs.viewfs.impl.disable.cache": "true",
@@ -39,57 +33,35 @@ _MOUNT_OPTIONS = {
 _INSPECTED = Table("odd_files", {**DELIVERY_COLUMNS, "alias": "string", "reason": "string"}, key=("file_name",))
 
 
-def read_odd_files(root: Folder, page: Sequence[dict]) -> tuple[DataFrame, DataFrame]:
+def read_odd_files(root: Folder, page: Sequence[dict], scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """A page of deliveries, each with the ``reason`` why it cannot be read, if any; and the others' text lines.
 
     A delivery lies under its ``file_name``, unless it has been ``moved_to`` another.
     """
     files = map_concurrently(root.spark, lambda numbered: _mounted(root, *numbered), enumerate(page))
-    archives = [file for file in files if "." in file["alias"] and file["size_bytes"] <= MAX_TESTED_BYTES]
-    broken = _broken_aliases(_scan(root, archives, "binaryFile")) if archives else set()
-    for file in files:
-        if file["alias"] in broken:
-            file["reason"] = "broken archive"
-        elif file["file_name"].endswith("._COPYING_"):
-            file["reason"] = "upload in progress"
-    inspected = local_rows(root.spark, _INSPECTED, files)
-    text = _scan(root, [file for file in files if "reason" not in file], "text").selectExpr(
-        "_metadata.file_name AS alias", "_metadata.file_block_start AS block_start", "value AS line"
-    )
+    reasons = {file["alias"]: "upload in progress" for file in files if file["file_name"].endswith("._COPYING_")}
+    complete = [file for file in files if file["alias"] not in reasons]
+    text = _scan(root, [file for file in complete if not file["codec"]])
+    if packed := [file for file in complete if file["codec"]]:
+        archives = {file["alias"]: Archive(file["codec"], file["size_bytes"]) for file in packed}
+        unpacked, broken = unpack(_scan(root, packed), archives, scratch)
+        text, reasons = text.union(unpacked), reasons | dict.fromkeys(broken, "broken archive")
+    inspected = local_rows(root.spark, _INSPECTED, ({**file, "reason": reasons.get(file["alias"])} for file in files))
     # The join must keep each block's lines in order, and a page of names is small.
-    named = text.join(inspected.hint("broadcast"), "alias")
+    named = text.join(inspected.where("reason IS NULL").hint("broadcast"), "alias")
     return inspected.drop("alias"), named.select("file_name", "arrived_at", "block_start", "line")
 
 
 def _mounted(root: Folder, number: int, file: dict) -> dict:
     subfolder, name = posixpath.split(file.get("moved_to") or file["file_name"])
     parent = Folder(root.spark, root / subfolder).unmounted()
-    suffix = _SUFFIXES.get(parent.first_bytes(name, 3), "")
-    return {**file, "alias": f"{number}{suffix}", "uri": f"{parent.uri}/{quote(name)}"}
+    codec = CODECS.get(parent.first_bytes(name, SIGNATURE_BYTES))
+    return {**file, "alias": str(number), "codec": codec, "uri": f"{parent.uri}/{quote(name)}"}
 
 
-def _scan(root: Folder, files: Sequence[dict], file_format: str) -> DataFrame:
+def _scan(root: Folder, files: Sequence[dict]) -> DataFrame:
     links = {f"fs.viewfs.mounttable.{_MOUNT}.link./{file['alias']}": file["uri"] for file in files}
     paths = [f"viewfs://{_MOUNT}/{file['alias']}" for file in files]
-    return root.spark.read.load(paths, file_format, lineSep="\n", **_MOUNT_OPTIONS, **links)
-
-
-def _broken_aliases(archives: DataFrame) -> set[str]:
-    """Unpack each archive once for a trial, because Spark's reader can only fail or silently stop short."""
-    codecs = _CODECS
-
-    def keep_broken(batches):
-        def is_broken(alias, content):
-            try:
-                with pa.input_stream(content.as_buffer(), codecs[posixpath.splitext(alias)[1]]) as stream:
-                    while stream.read_buffer(2**24).size:
-                        pass
-            except OSError:
-                return True
-            return False
-
-        for batch in filter(len, batches):
-            yield batch.select(["alias"]).filter(list(map(is_broken, batch["alias"].to_pylist(), batch["content"])))
-
-    contents = archives.selectExpr("_metadata.file_name AS alias", "content")
-    return {row.alias for row in contents.mapInArrow(keep_broken, "alias string").collect()}
+    return root.spark.read.load(paths, "text", lineSep="\n", **_MOUNT_OPTIONS, **links).selectExpr(
+        "_metadata.file_name AS alias", "_metadata.file_block_start AS block_start", "value AS line"
+    )
