@@ -1,14 +1,19 @@
 """Files whose name would mislead Spark's text source, read under a plain alias.
 
 Spark skips hidden names, cannot open a local one with a colon, and fails the whole scan if a name promises an archive
-that the file is not. So each such file is mounted under a number, in a ``viewfs`` table that exists only in the options
-of one scan. Spark reads the files in splits with the session's own settings, and their content tells which to unpack.
+that the file is not. So each such file is read through a ``viewfs`` mount, at a path that ends in a plain number:
+
+    viewfs://spendloom-aliases/<scheme>/@<authority>/<percent-encoded path>/<alias>
+
+Spark reads the files in splits with the session's own settings, and their content tells which to unpack.
 """
 
 from __future__ import annotations
 
 import posixpath
+import re
 from collections.abc import Sequence
+from functools import cache
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
@@ -24,6 +29,9 @@ _ARCHIVE_SUFFIX = r"(?i)\.(gz|gzip|bz2|zstd?|deflate|lz4|snappy)\z"
 HAS_ODD_NAME = rf"(file_name RLIKE r'(^|/)[_.]|\._COPYING_(/|\z)|:' OR file_name RLIKE r'{_ARCHIVE_SUFFIX}')"
 
 _MOUNT = "spendloom-aliases"
+# Hadoop builds the mount table anew for every file that it opens, so one pattern serves all of them. It is a setting of
+# the session, because a scan would turn it to lower case along with its options.
+_MOUNT_LINK = (f"fs.viewfs.mounttable.{_MOUNT}.linkRegex.^/([^/]+)/@([^/]*)/([^/]+)/[0-9]+$", "$1://$2/$3")
 _MOUNT_OPTIONS = {
     "fs.viewfs.impl.disable.cache": "true",
     "fs.viewfs.enable.inner.cache": "false",
@@ -38,7 +46,7 @@ def read_odd_files(root: Folder, page: Sequence[dict], scratch: Scratch) -> tupl
 
     A delivery lies under its ``file_name``, unless it has been ``moved_to`` another.
     """
-    files = map_concurrently(root.spark, lambda numbered: _mounted(root, *numbered), enumerate(page))
+    files = _mounted(root, page)
     reasons = {file["alias"]: "upload in progress" for file in files if file["file_name"].endswith("._COPYING_")}
     complete = [file for file in files if file["alias"] not in reasons]
     text = _scan(root, [file for file in complete if not file["codec"]])
@@ -52,16 +60,29 @@ def read_odd_files(root: Folder, page: Sequence[dict], scratch: Scratch) -> tupl
     return inspected.drop("alias"), named.select("file_name", "arrived_at", "block_start", "line")
 
 
-def _mounted(root: Folder, number: int, file: dict) -> dict:
-    subfolder, name = posixpath.split(file.get("moved_to") or file["file_name"])
-    parent = Folder(root.spark, root / subfolder).unmounted()
-    codec = CODECS.get(parent.first_bytes(name, SIGNATURE_BYTES))
-    return {**file, "alias": str(number), "codec": codec, "uri": f"{parent.uri}/{quote(name)}"}
+def _mounted(root: Folder, page: Sequence[dict]) -> list[dict]:
+    """Add to each delivery its ``alias``, its ``path`` on the mount, and its ``codec`` if it is an archive."""
+
+    @cache
+    def folder_at(subfolder: str) -> Folder:
+        return Folder(root.spark, root / subfolder).unmounted()
+
+    def mount(alias: int, file: dict) -> dict:
+        subfolder, name = posixpath.split(file.get("moved_to") or file["file_name"])
+        parent = folder_at(subfolder)
+        codec = CODECS.get(parent.first_bytes(name, SIGNATURE_BYTES))
+        return {**file, "alias": str(alias), "path": _mounted_path(parent / name, alias), "codec": codec}
+
+    return map_concurrently(root.spark, lambda numbered: mount(*numbered), enumerate(page))
+
+
+def _mounted_path(address: str, alias: int) -> str:
+    scheme, authority, path = re.fullmatch("(?s)([^:]+):(?://([^/]*))?/(.+)", address).groups("")
+    return f"viewfs://{_MOUNT}/{scheme}/@{authority}/{quote(path, safe='')}/{alias}"
 
 
 def _scan(root: Folder, files: Sequence[dict]) -> DataFrame:
-    links = {f"fs.viewfs.mounttable.{_MOUNT}.link./{file['alias']}": file["uri"] for file in files}
-    paths = [f"viewfs://{_MOUNT}/{file['alias']}" for file in files]
-    return root.spark.read.load(paths, "text", lineSep="\n", **_MOUNT_OPTIONS, **links).selectExpr(
+    root.spark.conf.set(*_MOUNT_LINK)
+    return root.spark.read.load([file["path"] for file in files], "text", lineSep="\n", **_MOUNT_OPTIONS).selectExpr(
         "_metadata.file_name AS alias", "_metadata.file_block_start AS block_start", "value AS line"
     )

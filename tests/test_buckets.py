@@ -18,6 +18,7 @@ from spendloom.sources import landing as landing_module
 from spendloom.sources import listing
 from spendloom.sources.filesystem import Folder
 from spendloom.sources.landing import LandingFolder
+from spendloom.sources.odd_files import read_odd_files
 from spendloom.sources.paging import fetch_pages
 from spendloom.sources.scratch import Scratch
 from spendloom.sources.store import Store
@@ -79,6 +80,17 @@ def test_archives_are_known_by_their_content(spark, folder, address):
     assert scan.lines.isEmpty()
 
 
+def test_hundreds_of_odd_names_are_read_through_one_link(spark, folder, address):
+    names = [f"{n % 3}=$1/_{n} 06:00 é%2F+[#?]*.csv.gz" for n in range(800)]
+    for number, name in enumerate(names):
+        deliver(folder, name, name)
+        if number % 2:
+            (folder / name).write_bytes(gzip.compress(name.encode()))
+    landing = LandingFolder(spark, address)
+    _, text = read_odd_files(landing.root(DSP), landing.deliveries(DSP).toArrow().to_pylist(), Scratch(spark))
+    assert_rows(text.select("file_name", "line"), zip(names, names))
+
+
 def test_a_wide_and_deep_tree_and_a_folder_of_mounts_are_listed_whole(spark, folder, address):
     names = [f"{n % 70}/{n % 3}:/" * (n % 4) + f"{n}.csv" for n in range(600)]
     for name in names:
