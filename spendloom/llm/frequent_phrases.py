@@ -12,6 +12,7 @@ with the corpus, so they are neither broadcast nor collected.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby, pairwise
@@ -32,6 +33,11 @@ from spendloom.operators.relational import aggregate
 BLOCK_BYTES = 3 * 2**20
 UNKNOWN_LANGUAGE = "und"
 
+# A block sends a row to every partition. So partitions first grow in size, as far as a summary's memory allows, and
+# only then in number.
+AMPLE_PARTITIONS = 1024
+MAX_BLOCKS_PER_PARTITION = 32
+
 _ALPHABET = term_alphabet(gaps=rb"[\x20\x09]", breaks=rb"[.,;:!?\x0A-\x0D]")
 _BATCH_BYTES = 2**24
 _ROW_OVERHEAD_BYTES = 16
@@ -52,8 +58,8 @@ def frequent_phrases(docs: DataFrame, min_count: int, max_words: int, block_byte
         raise ValueError("a phrase needs at least one word and one occurrence")
     with Steps(docs.sparkSession, _BATCH_BYTES) as steps:
         texts = steps.materialize(_in_blocks(docs, block_bytes))
-        n_partitions = texts.selectExpr("nvl(sum(size), 0)").first()[0] // block_bytes + 1
-        passes = _Passes(min_count, max_words, n_partitions)
+        n_blocks = texts.selectExpr("nvl(sum(size), 0)").first()[0] // block_bytes + 1
+        passes = _Passes(min_count, max_words, partitions_for(n_blocks))
         counters = texts.drop("size").mapInArrow(
             passes.count_tags, "partition bigint, block bigint, mass bigint, tags binary, counts binary"
         )
@@ -73,6 +79,11 @@ def frequent_phrases(docs: DataFrame, min_count: int, max_words: int, block_byte
         return Steps(docs.sparkSession).materialize(totals.selectExpr("lang", "phrase", n_words, "occurrences"))
 
 
+def partitions_for(n_blocks: int) -> int:
+    """The number of hash partitions for a corpus of so many blocks. It changes the cost but not the result."""
+    return max(min(n_blocks, AMPLE_PARTITIONS), math.ceil(n_blocks / MAX_BLOCKS_PER_PARTITION))
+
+
 def _in_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     """Give runs of neighbouring rows a ``block``. Copies are spread like any other rows."""
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -48,7 +48,19 @@ def capacity_for(mass: int, threshold: int) -> int:
 def summarise(counters: Iterable[tuple[np.ndarray, np.ndarray]], capacity: int) -> Summary:
     """Merge a stream of keys with exact partial counts, working on at most twice the capacity at a time."""
     total = Summary(np.zeros(0, np.uint32), np.zeros(0, np.int64))
-    for keys, counts in counters:
-        for first in range(0, len(keys), capacity):
-            total = total.merge(Summary(keys[first : first + capacity], counts[first : first + capacity]), capacity)
+    for load in _in_loads(counters, capacity):
+        total = total.merge(Summary(*map(np.concatenate, zip(*load))), capacity)
     return total
+
+
+def _in_loads(counters: Iterable[tuple[np.ndarray, np.ndarray]], size: int) -> Iterator[list[tuple]]:
+    """Regroup a stream into loads of ``size`` counters. A merge sorts the whole summary, however little it adds."""
+    load, room = [], size
+    for keys, counts in counters:
+        while len(keys) >= room:
+            yield [*load, (keys[:room], counts[:room])]
+            keys, counts, load, room = keys[room:], counts[room:], [], size
+        load.append((keys, counts))
+        room -= len(keys)
+    if room < size:
+        yield load

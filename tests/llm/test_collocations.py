@@ -7,9 +7,10 @@ from random import Random
 import numpy as np
 import pytest
 
+from spendloom.llm import frequent_phrases as phrases_module
 from spendloom.llm import queries
 from spendloom.llm.collocations import Mining, mine_collocations, rank_collocations
-from spendloom.llm.frequent_phrases import frequent_phrases
+from spendloom.llm.frequent_phrases import frequent_phrases, partitions_for
 from spendloom.llm.misra_gries import Summary, capacity_for, summarise
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.llm.corpora import ODD_ROWS, prose
@@ -71,6 +72,30 @@ def test_every_frequent_key_survives_any_tree_of_merges(seed):
     assert {key for key, count in true.items() if count >= threshold} <= set(summary.reaching(threshold))
 
 
+@pytest.mark.parametrize("n_parts", [1, 7, 5000])
+def test_the_merges_do_not_depend_on_how_a_stream_is_cut(monkeypatch, n_parts):
+    keys, capacity = np.random.default_rng(0).zipf(1.1, 10_500).astype(np.uint32), 1000
+    whole, loads, merge = summarise([(keys, np.ones_like(keys))], capacity), [], Summary.merge
+
+    def measuring(total: Summary, load: Summary, capacity: int) -> Summary:
+        loads.append(len(load.keys))
+        return merge(total, load, capacity)
+
+    monkeypatch.setattr(Summary, "merge", measuring)
+    cut = summarise(((part, np.ones_like(part)) for part in np.array_split(keys, n_parts)), capacity)
+    assert loads == [1000] * 10 + [500]
+    assert all(map(np.array_equal, cut, whole))
+
+
+def test_partitions_grow_in_size_before_they_grow_in_number_and_change_no_count(spark, monkeypatch):
+    assert [partitions_for(n_blocks) for n_blocks in (1, 200, 10_000, 320_001)] == [1, 200, 1024, 10_001]
+    monkeypatch.setattr(phrases_module, "AMPLE_PARTITIONS", 1)
+    rows = babble(9)
+    found = frequent_phrases(spark.createDataFrame(rows, "lang string, text string"), 5, 3, block_bytes=500)
+    expected = [(lang, " ".join(words), len(words), n) for (lang, words), n in plain_counts(rows, 3).items() if n >= 5]
+    assert_rows(found, expected)
+
+
 def test_few_rare_keys_survive_and_too_small_a_summary_says_so():
     keys = np.random.default_rng(0).zipf(1.1, 100_000).astype(np.uint32)
     stream, frequent = [(keys, np.ones(len(keys), np.uint8))], (np.unique(keys, return_counts=True)[1] >= 30).sum()
