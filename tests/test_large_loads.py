@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from spendloom.model import DSP
 from spendloom.operators.labels import label_facts
-from spendloom.operators.upsert import stamp
+from spendloom.operators.selection import names_among
+from spendloom.operators.upsert import pair_by_key, pair_in_key_order, stamp
 from spendloom.plans import facts as facts_module
-from spendloom.plans.facts import Facts
+from spendloom.plans.facts import Facts, upsert_facts
+from spendloom.plans.incremental import load_new_deliveries
+from spendloom.plans.ingest import ingest_all_providers
+from spendloom.plans.withdrawal import withdraw_deliveries
+from spendloom.sources.landing import LandingFolder
 from spendloom.sources.scratch import Scratch
-from tests.builders import at, rule, rulebook
-from tests.compare import assert_rows, plan_of
+from spendloom.sources.store import Store
+from tests.builders import DSP_HEADER, at, deliver, rule, rulebook
+from tests.compare import assert_rows, plan_of, rows_of
 
 
 @pytest.fixture
@@ -31,6 +39,10 @@ def bought(spark, first: int, last: int):
     return stamp(rows, at(1))
 
 
+def shuffles(plan: str) -> int:
+    return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
+
+
 def test_the_key_filter_of_a_large_load_holds_only_its_light_days(spark, scratch, monkeypatch):
     sizes, build = [], facts_module.may_hold_key
 
@@ -50,3 +62,43 @@ def test_the_key_filter_of_a_large_load_holds_only_its_light_days(spark, scratch
 def test_facts_are_not_broadcast_to_their_labels(spark, scratch):
     labelled = label_facts(scratch.materialize(bought(spark, 1, 50_000)), rulebook(spark, rule(1, "x", brand="X")))
     assert "BuildLeft" not in plan_of(labelled)
+
+
+def test_a_large_load_is_merged_and_written_with_one_shuffle(spark, store, scratch, written_plans):
+    for first in (1, 100_001):
+        upsert_facts(store, DSP.raw, Facts.number(bought(spark, first, first + 299_999), DSP.key, scratch))
+    into_empty_table, into_stored_days = written_plans[1::2]
+
+    # The second shuffle gathers only the untouched rows of small files.
+    assert (shuffles(into_empty_table), shuffles(into_stored_days)) == (1, 2)
+    assert_rows(store.read(DSP.raw).selectExpr("count(*)", "count(DISTINCT id)"), [(400_000, 400_000)])
+
+
+@pytest.mark.parametrize("min_tasks", [0, 11])
+def test_pairing_in_order_equals_the_join_even_for_null_and_repeated_stored_keys(spark, min_tasks):
+    stored = spark.sql("VALUES (1, 'a', 1), (1, 'a', 2), (1, 'A', 3), (NULL, 'a', 4), (2, NULL, NULL), (2, NULL, 6)")
+    incoming = spark.sql("VALUES (1, 'a', 7), (1, 'a ', 8), (NULL, 'a', NULL), (0, 'a', 9), (2, '', 10)")
+    key = ["col1", "col2"]
+    in_order, joined = pair_in_key_order(stored, incoming, key, min_tasks), pair_by_key(stored, incoming, key)
+    assert_rows(in_order, rows_of(joined))
+
+
+def test_loads_streams_and_withdrawals_leave_the_same_tables_when_they_count_as_large(spark, tmp_path, monkeypatch):
+    stores = {limit: Store(spark, str(tmp_path / f"store{limit}")) for limit in (1, 1000)}
+    folder = tmp_path / "landing"
+    landing = LandingFolder(spark, str(folder))
+
+    def run(job) -> None:
+        for limit, store in stores.items():
+            monkeypatch.setattr(facts_module, "MAX_FILTERED_KEYS", limit)
+            job(store)
+        for table in (DSP.raw.as_stored, DSP.classified):
+            assert_rows(stores[1].read(table), rows_of(stores[1000].read(table)))
+
+    deliver(folder, "a.csv", DSP_HEADER, *(f"2026-01-0{1 + n % 3},{n},x,1,1,1" for n in range(9)))
+    run(lambda store: ingest_all_providers(landing, store, at(2)))
+    later = (f"2026-01-0{1 + n % 3},{n},x,2,2,2" for n in (0, 1, 4, 10))
+    deliver(folder, "b.csv", DSP_HEADER, *later, arrived_at=at(3))
+    run(lambda store: load_new_deliveries(landing, store, {DSP: landing.deliveries(DSP)}, run_time=None))
+    run(lambda store: withdraw_deliveries(landing, store, at(4), names_among("b.csv")))
+    assert_rows(stores[1].read(DSP.raw).select("campaign_id", "cost"), [(n, 1.0) for n in range(9)])
