@@ -28,6 +28,13 @@ def scratch(spark):
         yield folder
 
 
+@pytest.fixture
+def landing(spark, tmp_path):
+    for name, cost in (("a.csv", 1), ("b.csv", 2)):
+        deliver(tmp_path / "landing", name, DSP_HEADER, f"2026-01-01,1,x,1,1,{cost}")
+    return LandingFolder(spark, str(tmp_path / "landing"))
+
+
 def bought(spark, first: int, last: int):
     """Campaigns ``first`` to ``last``: every hundredth on the first of January, and the others on the second."""
     rows = spark.range(first, last + 1).selectExpr(
@@ -43,6 +50,10 @@ def shuffles(plan: str) -> int:
     return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
 
 
+def numbering_shuffles(plans: list[str]) -> list[int]:
+    return [shuffles(plan) for plan in plans if "row_number()" in plan]
+
+
 def test_the_key_filter_of_a_large_load_holds_only_its_light_days(spark, scratch, monkeypatch):
     sizes, build = [], facts_module.may_hold_key
 
@@ -102,3 +113,10 @@ def test_loads_streams_and_withdrawals_leave_the_same_tables_when_they_count_as_
     run(lambda store: load_new_deliveries(landing, store, {DSP: landing.deliveries(DSP)}, run_time=None))
     run(lambda store: withdraw_deliveries(landing, store, at(4), names_among("b.csv")))
     assert_rows(stores[1].read(DSP.raw).select("campaign_id", "cost"), [(n, 1.0) for n in range(9)])
+
+
+@pytest.mark.parametrize("run_time", [at(2), None], ids=["scheduled", "streamed"])
+def test_new_deliveries_are_ranked_and_numbered_in_one_shuffle(store, landing, written_plans, run_time):
+    load_new_deliveries(landing, store, {DSP: landing.deliveries(DSP)}, run_time)
+    assert numbering_shuffles(written_plans) == [1]
+    assert_rows(store.read(DSP.raw).select("cost"), [(2.0,)])
