@@ -13,7 +13,7 @@ from spendloom.operators.upsert import pair_by_key, pair_in_key_order, stamp
 from spendloom.plans import facts as facts_module
 from spendloom.plans.facts import Facts, upsert_facts
 from spendloom.plans.incremental import load_new_deliveries
-from spendloom.plans.ingest import ingest_all_providers
+from spendloom.plans.ingest import all_providers_load, ingest_all_providers, provider_load, run_loads
 from spendloom.plans.withdrawal import withdraw_deliveries
 from spendloom.sources.landing import LandingFolder
 from spendloom.sources.scratch import Scratch
@@ -120,3 +120,9 @@ def test_new_deliveries_are_ranked_and_numbered_in_one_shuffle(store, landing, w
     load_new_deliveries(landing, store, {DSP: landing.deliveries(DSP)}, run_time)
     assert numbering_shuffles(written_plans) == [1]
     assert_rows(store.read(DSP.raw).select("cost"), [(2.0,)])
+
+
+def test_queued_loads_are_ranked_and_numbered_in_one_shuffle(store, landing, written_plans):
+    run_loads(landing, store, [all_providers_load(landing, at(2)), provider_load("a", at(3))])
+    assert numbering_shuffles(written_plans) == [1]
+    assert_rows(store.read(DSP.raw).select("cost", "created_at", "updated_at"), [(1.0, at(2), at(3))])
