@@ -126,3 +126,10 @@ def test_queued_loads_are_ranked_and_numbered_in_one_shuffle(store, landing, wri
     run_loads(landing, store, [all_providers_load(landing, at(2)), provider_load("a", at(3))])
     assert numbering_shuffles(written_plans) == [1]
     assert_rows(store.read(DSP.raw).select("cost", "created_at", "updated_at"), [(1.0, at(2), at(3))])
+
+
+def test_the_origin_of_a_fact_stays_out_of_the_classified_merge(store, landing, written_plans):
+    for run_time in (at(2), at(3)):
+        ingest_all_providers(landing, store, run_time)
+    merge = [plan for plan in written_plans if "serial" in plan and "sub_brand" in plan][-1]
+    assert not re.search("ReadSchema: .*(file_name|folder)", merge)
