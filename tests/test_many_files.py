@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 import pytest
 from py4j.java_gateway import JavaMember
 
+from spendloom.sources.csv_files import read_text
 from spendloom.sources.filesystem import Folder
 from tests.builders import DSP_HEADER, at, deliver
 
@@ -31,8 +34,27 @@ def jvm_calls(monkeypatch) -> list[str]:
     return calls
 
 
+def listing_tasks(spark, plan_scan) -> int:
+    """The tasks that planning a scan takes in a session with Spark's default for them."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    spark.conf.unset("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        plan_scan()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = (stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds)
+    return sum(tracker.getStageInfo(stage).numTasks for stage in stages)
+
+
 def test_files_are_looked_up_in_batches(spark, tmp_path, names, jvm_calls):
     (tmp_path / "folder").mkdir()
     found = Folder(spark, str(tmp_path)).statuses(["absent", *names, "folder"])
     assert found == [None, *[(len(DSP_HEADER), at(1))] * N_FILES, None]
     assert len(jvm_calls) < N_FILES / 4
+
+
+def test_delivered_files_share_their_listing_tasks(spark, tmp_path, names):
+    assert 0 < listing_tasks(spark, lambda: read_text(Folder(spark, str(tmp_path)), names)) < N_FILES / 2
