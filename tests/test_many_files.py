@@ -7,8 +7,10 @@ import uuid
 import pytest
 from py4j.java_gateway import JavaMember
 
+from spendloom.model import Table
 from spendloom.sources.csv_files import read_text
 from spendloom.sources.filesystem import Folder
+from spendloom.sources.store import replacement
 from tests.builders import DSP_HEADER, at, deliver
 
 N_FILES = 600
@@ -58,3 +60,9 @@ def test_files_are_looked_up_in_batches(spark, tmp_path, names, jvm_calls):
 
 def test_delivered_files_share_their_listing_tasks(spark, tmp_path, names):
     assert 0 < listing_tasks(spark, lambda: read_text(Folder(spark, str(tmp_path)), names)) < N_FILES / 2
+
+
+def test_stored_days_share_their_listing_tasks(spark, store):
+    days = Table("days", {"date": "date"}, key=("date",))
+    store.write(replacement(days, spark.range(150).selectExpr("date_from_unix_date(int(id)) AS date")))
+    assert 0 < listing_tasks(spark, lambda: store.read(days)) < 150
