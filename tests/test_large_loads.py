@@ -11,6 +11,7 @@ from spendloom.operators.labels import label_facts
 from spendloom.operators.selection import names_among
 from spendloom.operators.upsert import pair_by_key, pair_in_key_order, stamp
 from spendloom.plans import facts as facts_module
+from spendloom.plans.backfill import backfill_uploads
 from spendloom.plans.facts import Facts, upsert_facts
 from spendloom.plans.incremental import load_new_deliveries
 from spendloom.plans.ingest import all_providers_load, ingest_all_providers, provider_load, run_loads
@@ -133,3 +134,9 @@ def test_the_origin_of_a_fact_stays_out_of_the_classified_merge(store, landing,
         ingest_all_providers(landing, store, run_time)
     merge = [plan for plan in written_plans if "serial" in plan and "sub_brand" in plan][-1]
     assert not re.search("ReadSchema: .*(file_name|folder)", merge)
+
+
+def test_uploads_are_ranked_and_numbered_in_one_shuffle(store, landing, written_plans):
+    backfill_uploads(landing.path, store, at(2))
+    assert max(numbering_shuffles(written_plans)) == 1
+    assert_rows(store.read(DSP.raw).select("cost"), [(2.0,)])

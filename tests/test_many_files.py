@@ -10,6 +10,8 @@ from py4j.java_gateway import JavaMember
 from spendloom.model import Table
 from spendloom.sources.csv_files import read_text
 from spendloom.sources.filesystem import Folder
+from spendloom.sources.odd_files import read_odd_files
+from spendloom.sources.scratch import Scratch
 from spendloom.sources.store import replacement
 from tests.builders import DSP_HEADER, at, deliver
 
@@ -66,3 +68,11 @@ def test_stored_days_share_their_listing_tasks(spark, store):
     days = Table("days", {"date": "date"}, key=("date",))
     store.write(replacement(days, spark.range(150).selectExpr("date_from_unix_date(int(id)) AS date")))
     assert 0 < listing_tasks(spark, lambda: store.read(days)) < 150
+
+
+def test_oddly_named_files_share_their_listing_tasks(spark, tmp_path):
+    page = [{"file_name": f"_{n}.csv", "size_bytes": len(DSP_HEADER), "arrived_at": at(1)} for n in range(150)]
+    for file in page:
+        deliver(tmp_path, file["file_name"], DSP_HEADER)
+    with Scratch(spark) as scratch:
+        assert 0 < listing_tasks(spark, lambda: read_odd_files(Folder(spark, str(tmp_path)), page, scratch)) < 150
