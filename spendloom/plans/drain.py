@@ -16,7 +16,7 @@ from spendloom.model import DCM, DELIVERY_COLUMNS, Feed
 from spendloom.operators.relational import aggregate, dates_of, for_both_feeds
 from spendloom.plans.incremental import load_new_deliveries
 from spendloom.plans.manifest import history_of, latest_deliveries
-from spendloom.session import map_concurrently
+from spendloom.session import map_in_batches
 from spendloom.sources.filesystem import is_as_listed
 from spendloom.sources.landing import LandingFolder
 from spendloom.sources.paging import ROWS_PER_PAGE, fetch_pages, settled
@@ -77,7 +77,7 @@ def _archive(bucket: LandingFolder, deliveries: DataFrame, suffix: str) -> None:
             root.move(file["file_name"], ARCHIVE + file["file_name"] + suffix)
 
     for page in fetch_pages(deliveries, bucket.files_per_page):
-        map_concurrently(bucket.spark, move, page.to_pylist())
+        map_in_batches(bucket.spark, move, page.to_pylist())
 
 
 def _won_rows(store: Store, feed: Feed, loaded: DataFrame) -> DataFrame:

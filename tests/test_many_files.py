@@ -7,9 +7,11 @@ import uuid
 import pytest
 from py4j.java_gateway import JavaMember
 
-from spendloom.model import Table
+from spendloom.model import DSP, Table
+from spendloom.plans import drain
 from spendloom.sources.csv_files import read_text
 from spendloom.sources.filesystem import Folder
+from spendloom.sources.landing import LandingFolder
 from spendloom.sources.odd_files import read_odd_files
 from spendloom.sources.scratch import Scratch
 from spendloom.sources.store import replacement
@@ -76,3 +78,10 @@ def test_oddly_named_files_share_their_listing_tasks(spark, tmp_path):
         deliver(tmp_path, file["file_name"], DSP_HEADER)
     with Scratch(spark) as scratch:
         assert 0 < listing_tasks(spark, lambda: read_odd_files(Folder(spark, str(tmp_path)), page, scratch)) < 150
+
+
+def test_archiving_a_file_takes_one_call_to_check_it_and_one_to_move_it(spark, tmp_path, names, jvm_calls):
+    bucket = LandingFolder(spark, str(tmp_path))
+    drain._archive(bucket, bucket.deliveries(DSP), "_done")
+    assert {path.name for path in (tmp_path / "archive").iterdir()} == {f"{name}_done" for name in names}
+    assert len(jvm_calls) < 3 * N_FILES
