@@ -19,6 +19,8 @@ from spendloom.plans.withdrawal import withdraw_deliveries
 from spendloom.sources.landing import LandingFolder
 from spendloom.sources.scratch import Scratch
 from spendloom.sources.store import Store
+from spendloom.streaming.batches import Run
+from spendloom.streaming.files import watch
 from tests.builders import DSP_HEADER, at, deliver, rule, rulebook
 from tests.compare import assert_rows, plan_of, rows_of
 
@@ -140,3 +142,11 @@ def test_uploads_are_ranked_and_numbered_in_one_shuffle(store, landing, written_
     backfill_uploads(landing.path, store, at(2))
     assert max(numbering_shuffles(written_plans)) == 1
     assert_rows(store.read(DSP.raw).select("cost"), [(2.0,)])
+
+
+def test_a_large_micro_batch_is_paired_in_key_order(store, landing, written_plans, tmp_path, monkeypatch):
+    monkeypatch.setattr(facts_module, "MAX_FILTERED_KEYS", 0)
+    watch(landing, store, Run(str(tmp_path / "checkpoint")), report=False).awaitTermination()
+    assert numbering_shuffles(written_plans) == [1]
+    assert sum("rangepartitioning(date" in plan for plan in written_plans) == 2
+    assert_rows(store.read(DSP.classified).select("cost"), [(2.0,)])
