@@ -8,7 +8,10 @@ import pytest
 from py4j.java_gateway import JavaMember
 
 from spendloom.model import DSP, Table
+from spendloom.operators.selection import names_among
 from spendloom.plans import drain
+from spendloom.plans.ingest import ingest_all_providers
+from spendloom.plans.withdrawal import withdraw_deliveries
 from spendloom.sources.csv_files import read_text
 from spendloom.sources.filesystem import Folder
 from spendloom.sources.landing import LandingFolder
@@ -16,6 +19,7 @@ from spendloom.sources.odd_files import read_odd_files
 from spendloom.sources.scratch import Scratch
 from spendloom.sources.store import replacement
 from tests.builders import DSP_HEADER, at, deliver
+from tests.compare import assert_rows
 
 N_FILES = 600
 
@@ -85,3 +89,13 @@ def test_archiving_a_file_takes_one_call_to_check_it_and_one_to_move_it(spark, t
     drain._archive(bucket, bucket.deliveries(DSP), "_done")
     assert {path.name for path in (tmp_path / "archive").iterdir()} == {f"{name}_done" for name in names}
     assert len(jvm_calls) < 3 * N_FILES
+
+
+def test_a_withdrawal_looks_up_the_standing_files_together(spark, store, tmp_path, jvm_calls):
+    for n in range(10, 50):
+        deliver(tmp_path / "landing", f"a{n}.csv", DSP_HEADER, f"2026-01-01,1,x,1,1,{n}")
+    landing = LandingFolder(spark, str(tmp_path / "landing"))
+    ingest_all_providers(landing, store, at(2))
+    log = withdraw_deliveries(landing, store, at(3), names_among("a49.csv"))
+    assert_rows(log.select("restored_file", "cost"), [("a48.csv", 48.0)])
+    assert "getFileStatus" not in jvm_calls
