@@ -10,6 +10,7 @@ from py4j.java_gateway import JavaMember
 from spendloom.model import DSP, Table
 from spendloom.operators.selection import names_among
 from spendloom.plans import drain
+from spendloom.plans.incremental import retry_rejected
 from spendloom.plans.ingest import ingest_all_providers
 from spendloom.plans.withdrawal import withdraw_deliveries
 from spendloom.sources.csv_files import read_text
@@ -99,3 +100,12 @@ def test_a_withdrawal_looks_up_the_standing_files_together(spark, store, tmp_pat
     log = withdraw_deliveries(landing, store, at(3), names_among("a49.csv"))
     assert_rows(log.select("restored_file", "cost"), [("a48.csv", 48.0)])
     assert "getFileStatus" not in jvm_calls
+
+
+def test_a_retry_looks_up_the_rejected_files_together(spark, store, tmp_path, jvm_calls):
+    folder = tmp_path / "landing"
+    for n in range(40):
+        deliver(folder, f"a{n}.csv", DSP_HEADER, f"20260101,{n},x,1,1,1")
+    ingest_all_providers(LandingFolder(spark, str(folder)), store, at(2))
+    assert retry_rejected(LandingFolder(spark, str(folder), date_formats=["yyyyMMdd"]), store, at(3)).files == (40, 0)
+    assert "getFileStatus" not in jvm_calls
