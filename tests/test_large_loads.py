@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from spendloom.model import DSP
+from spendloom.model import DSP, REPORT
 from spendloom.operators.labels import label_facts
 from spendloom.operators.selection import names_among
 from spendloom.operators.upsert import pair_by_key, pair_in_key_order, stamp
@@ -14,14 +14,20 @@ from spendloom.plans import facts as facts_module
 from spendloom.plans.backfill import backfill_uploads
 from spendloom.plans.facts import Facts, upsert_facts
 from spendloom.plans.incremental import load_new_deliveries
-from spendloom.plans.ingest import all_providers_load, ingest_all_providers, provider_load, run_loads
+from spendloom.plans.ingest import (
+    all_providers_load,
+    deliveries_to_report,
+    ingest_all_providers,
+    provider_load,
+    run_loads,
+)
 from spendloom.plans.withdrawal import withdraw_deliveries
 from spendloom.sources.landing import LandingFolder
 from spendloom.sources.scratch import Scratch
 from spendloom.sources.store import Store
 from spendloom.streaming.batches import Run
 from spendloom.streaming.files import watch
-from tests.builders import DSP_HEADER, at, deliver, rule, rulebook
+from tests.builders import DCM_HEADER, DSP_HEADER, at, deliver, rule, rulebook
 from tests.compare import assert_rows, plan_of, rows_of
 
 
@@ -150,3 +156,10 @@ def test_a_large_micro_batch_is_paired_in_key_order(store, landing, written_plan
     assert numbering_shuffles(written_plans) == [1]
     assert sum("rangepartitioning(date" in plan for plan in written_plans) == 2
     assert_rows(store.read(DSP.classified).select("cost"), [(2.0,)])
+
+
+def test_the_whole_chain_ranks_and_numbers_each_feed_in_one_shuffle(store, landing, written_plans, tmp_path):
+    deliver(tmp_path / "landing", "dcm.csv", DCM_HEADER, "2026-01-01,1,x,1,p,5,1,1")
+    deliveries_to_report(landing, store, at(2))
+    assert numbering_shuffles(written_plans) == [1, 1]
+    assert_rows(store.read(REPORT).select("ad_impressions", "dsp_cost"), [(5.0, 2.0)])
