@@ -119,7 +119,7 @@ def _displaced_figures(
     files = settled(located, scratch, landing.files_per_page)
     if lost := files.where("in_place IS NULL AND moved_to IS NULL").first():
         raise LostDeliveryError(f"{lost.file_name} was removed or replaced; put it back, load it, or withdraw it too")
-    sound, rejected = check_deliveries(landing, feed, files, scratch)
+    sound, rejected = check_deliveries(landing, feed, files, scratch, wanted=won.touched)
     if unsound := rejected.first():
         raise LostDeliveryError(f"{unsound.file_name} was loaded but now gives {unsound.reason}; name its date format")
-    return sound.where(won.touched).join(files.select("file_name", "version_no"), "file_name")
+    return sound.join(files.select("file_name", "version_no"), "file_name")

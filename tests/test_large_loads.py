@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 
 import pytest
 
@@ -11,6 +12,7 @@ from spendloom.operators.labels import label_facts
 from spendloom.operators.selection import names_among
 from spendloom.operators.upsert import pair_by_key, pair_in_key_order, stamp
 from spendloom.plans import facts as facts_module
+from spendloom.plans import validation
 from spendloom.plans.backfill import backfill_uploads
 from spendloom.plans.facts import Facts, upsert_facts
 from spendloom.plans.incremental import load_new_deliveries
@@ -21,7 +23,7 @@ from spendloom.plans.ingest import (
     provider_load,
     run_loads,
 )
-from spendloom.plans.withdrawal import withdraw_deliveries
+from spendloom.plans.withdrawal import LostDeliveryError, withdraw_deliveries
 from spendloom.sources.landing import LandingFolder
 from spendloom.sources.scratch import Scratch
 from spendloom.sources.store import Store
@@ -44,6 +46,19 @@ def landing(spark, tmp_path):
     return LandingFolder(spark, str(tmp_path / "landing"))
 
 
+@pytest.fixture
+def condensed_rows(monkeypatch) -> list[int]:
+    """How many rows each validation has shuffled and written down."""
+    judge, sizes = validation.judge_files, []
+
+    def measuring(condensed, *others):
+        sizes.append(condensed.count())
+        return judge(condensed, *others)
+
+    monkeypatch.setattr(validation, "judge_files", measuring)
+    return sizes
+
+
 def bought(spark, first: int, last: int):
     """Campaigns ``first`` to ``last``: every hundredth on the first of January, and the others on the second."""
     rows = spark.range(first, last + 1).selectExpr(
@@ -163,3 +178,21 @@ def test_the_whole_chain_ranks_and_numbers_each_feed_in_one_shuffle(store, landi
     deliveries_to_report(landing, store, at(2))
     assert numbering_shuffles(written_plans) == [1, 1]
     assert_rows(store.read(REPORT).select("ad_impressions", "dsp_cost"), [(5.0, 2.0)])
+
+
+def test_a_withdrawal_keeps_only_the_contested_keys_of_the_files_that_it_reads_again(
+    store, landing, tmp_path, condensed_rows
+):
+    deliver(tmp_path / "landing", "a.csv", DSP_HEADER, *(f"2026-01-01,{n},x,1,1,1" for n in range(2000)))
+    ingest_all_providers(landing, store, at(2))
+    condensed_rows.clear()
+    log = withdraw_deliveries(landing, store, at(3), names_among("b.csv"))
+    assert_rows(log.select("campaign_id", "restored_file", "cost"), [(1, "a.csv", 1.0)])
+    assert sum(condensed_rows) == 1
+
+
+def test_a_withdrawal_still_stops_at_a_line_that_it_cannot_read(store, landing, tmp_path):
+    deliver(tmp_path / "landing", "a.csv", DSP_HEADER, "20260101,1,x,1,1,1")
+    ingest_all_providers(replace(landing, date_formats=["yyyyMMdd"]), store, at(2))
+    with pytest.raises(LostDeliveryError, match="a.csv was loaded but now gives bad_date"):
+        withdraw_deliveries(landing, store, at(3), names_among("b.csv"))
