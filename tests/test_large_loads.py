@@ -5,11 +5,13 @@ from __future__ import annotations
 import re
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from spendloom.model import DSP, REPORT
+from spendloom.model import DCM, DSP, REPORT
 from spendloom.operators.labels import label_facts
-from spendloom.operators.selection import names_among
+from spendloom.operators.selection import all_files, names_among
 from spendloom.operators.upsert import pair_by_key, pair_in_key_order, stamp
 from spendloom.plans import facts as facts_module
 from spendloom.plans import validation
@@ -26,10 +28,11 @@ from spendloom.plans.ingest import (
 from spendloom.plans.withdrawal import LostDeliveryError, withdraw_deliveries
 from spendloom.sources.landing import LandingFolder
 from spendloom.sources.scratch import Scratch
-from spendloom.sources.store import Store
+from spendloom.sources.store import MAX_UNGATHERED_FILES, Patch, Store, replacement
+from spendloom.streaming.arrivals import ArrivalLog
 from spendloom.streaming.batches import Run
 from spendloom.streaming.files import watch
-from tests.builders import DCM_HEADER, DSP_HEADER, at, deliver, rule, rulebook
+from tests.builders import DCM_HEADER, DSP_HEADER, at, day, deliver, rule, rulebook
 from tests.compare import assert_rows, plan_of, rows_of
 
 
@@ -196,3 +199,40 @@ def test_a_withdrawal_still_stops_at_a_line_that_it_cannot_read(store, landing,
     ingest_all_providers(replace(landing, date_formats=["yyyyMMdd"]), store, at(2))
     with pytest.raises(LostDeliveryError, match="a.csv was loaded but now gives bad_date"):
         withdraw_deliveries(landing, store, at(3), names_among("b.csv"))
+
+
+def test_a_micro_batch_of_several_pages_rewrites_each_table_once(store, landing, tmp_path):
+    run = Run(str(tmp_path / "checkpoint"))
+    watch(replace(landing, files_per_page=1), store, run, report=False).awaitTermination()
+    for table in (DSP.raw, DSP.classified):
+        assert_rows(store.read(table).select("cost"), [(2.0,)])
+        assert len(store.root.matching(f"{table.name}/*")) == 1
+
+
+def test_a_backlog_is_announced_in_full_pages_in_order_of_arrival(spark, store, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    for number in range(7):
+        deliver(tmp_path / "landing", str(number), DSP_HEADER, arrived_at=at(9 - number))
+    ArrivalLog(LandingFolder(spark, str(tmp_path / "landing")), store, {DSP: all_files}, f"{tmp_path}/log", 3).poll()
+    pages = sorted(tmp_path.glob("log/part-*"), key=lambda path: path.stat().st_mtime_ns)
+    assert ["".join(sorted(pq.read_table(page)["file_name"].to_pylist())) for page in pages] == ["456", "123", "0"]
+
+
+def test_a_day_with_too_many_keys_for_the_filter_is_filtered_by_campaign(spark, scratch, monkeypatch):
+    monkeypatch.setattr(facts_module, "MAX_FILTERED_KEYS", 50)
+    stored = spark.range(10_000).selectExpr(
+        "DATE '2026-01-01' AS date", "id % 100 AS campaign_id", "'x' AS campaign", "id AS placement_id", "'p' placement"
+    )
+    touched = Facts.of(stored.where("campaign_id < 3"), DCM.key, scratch).touched
+    assert_rows(stored.where(touched).selectExpr("count(*)", "max(campaign_id)"), [(300, 2)])
+
+
+def test_large_patches_gather_the_files_of_a_day_only_once_they_are_many(spark, store):
+    store.write(replacement(DSP.raw, bought(spark, 1, 1)))
+    n_files, last = [], MAX_UNGATHERED_FILES + 2
+    for number in range(2, last + 1):
+        replaces = F.col("campaign_id") == number
+        store.write(Patch(DSP.raw, bought(spark, number, number), [day(2)], replaces, is_large=True))
+        n_files.append(len(store.read(DSP.raw).inputFiles()))
+    assert n_files[0] == 2 and max(n_files) <= MAX_UNGATHERED_FILES + 1
+    assert_rows(store.read(DSP.raw).select("campaign_id"), zip(range(1, last + 1)))
