@@ -74,6 +74,23 @@ def test_a_feed_may_accept_other_date_formats(spark):
     assert_rows(type_lines(delivered, feed).select("date"), [(day(5),), (day(6),), (None,)])
 
 
+def test_a_date_reaches_only_the_parser_of_its_own_spelling():
+    spelled = {"MM/dd/yyyy": "04/07/2026", "yyyyMMdd": "20260407", "dd MMM yyyy": "07 Apr 2026"}
+    for pattern, own in spelled.items():
+        assert [text for text in spelled.values() if re.search(cells.date_shape(pattern), text)] == [own]
+        assert cells.date_shape(pattern) in cells.to_day("cell", [pattern])
+
+
+def test_the_shape_of_a_spelling_turns_away_no_day_that_its_parser_reads(spark):
+    patterns = ["MM/dd/yyyy", "yyyyMMdd", "dd MMM yyyy", "MMMM d, y", "d.M.yy", "ddMMMyyyy", "yyyy'x'DDD", "d-M-y[ ]"]
+    texts = ["04/07/2026", "20260407", "07 aPR 2026", "April 7, 2026", "7.4.26", "07Apr2026", "2026x097", "7-4-2026 "]
+    texts += ["02/30/2026", "04/07/+12026", "04/07/0000", " 20260407", "20260407\n", "4/7/2026", "", None]
+    parsed = [f"try_to_date(cell, {literal(pattern)})" for pattern in patterns]
+    expected = evaluate(spark, texts, *(f"string(IF(year({each}) >= 1, {each}, NULL))" for each in parsed))
+    assert evaluate(spark, texts, *(f"string({cells.to_day('cell', [pattern])})" for pattern in patterns)) == expected
+    assert all("2026-04-07" in days for days in zip(*expected.values()))
+
+
 def test_every_bad_cell_is_named(spark):
     long_name = "🎈" * 76
     records = [f"2026-01-01||   |NA|{'🎈' * 75}|||", f"|x||1|{long_name}|1|1|1", "2026-13-01|1|a|1|b|1|1e30|1"]

@@ -236,3 +236,10 @@ def test_large_patches_gather_the_files_of_a_day_only_once_they_are_many(spark,
         n_files.append(len(store.read(DSP.raw).inputFiles()))
     assert n_files[0] == 2 and max(n_files) <= MAX_UNGATHERED_FILES + 1
     assert_rows(store.read(DSP.raw).select("campaign_id"), zip(range(1, last + 1)))
+
+
+def test_the_invalid_lines_of_a_file_are_counted_in_one_row(store, landing, tmp_path, condensed_rows):
+    deliver(tmp_path / "landing", "c.csv", DSP_HEADER, *(f"20260101,{n},x,1,1,1" for n in range(500)))
+    ingest_all_providers(landing, store, at(2))
+    assert condensed_rows == [3]
+    assert_rows(store.read(DSP.rejected), [("c.csv", "bad_date in date", 500, at(1))])
