@@ -243,3 +243,13 @@ def test_the_invalid_lines_of_a_file_are_counted_in_one_row(store, landing, tmp_
     ingest_all_providers(landing, store, at(2))
     assert condensed_rows == [3]
     assert_rows(store.read(DSP.rejected), [("c.csv", "bad_date in date", 500, at(1))])
+
+
+def test_a_load_into_empty_days_pairs_nothing_and_the_next_keeps_its_ids(store, landing, written_plans, monkeypatch):
+    monkeypatch.setattr(facts_module, "MAX_FILTERED_KEYS", 0)
+    ingest_all_providers(landing, store, at(2))
+    assert not any("rangepartitioning" in plan for plan in written_plans)
+    ((first_id,),) = rows_of(store.read(DSP.raw), "id")
+    ingest_all_providers(landing, store, at(3))
+    for table in (DSP.raw, DSP.classified):
+        assert_rows(store.read(table).select("id", "cost", "created_at", "updated_at"), [(first_id, 2.0, at(2), at(3))])

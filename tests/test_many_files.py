@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 
 import pytest
@@ -13,6 +14,7 @@ from spendloom.plans import drain
 from spendloom.plans.incremental import retry_rejected
 from spendloom.plans.ingest import ingest_all_providers
 from spendloom.plans.withdrawal import withdraw_deliveries
+from spendloom.session import map_ahead
 from spendloom.sources.csv_files import read_text
 from spendloom.sources.filesystem import Folder
 from spendloom.sources.landing import LandingFolder
@@ -109,3 +111,16 @@ def test_a_retry_looks_up_the_rejected_files_together(spark, store, tmp_path, jv
     ingest_all_providers(LandingFolder(spark, str(folder)), store, at(2))
     assert retry_rejected(LandingFolder(spark, str(folder), date_formats=["yyyyMMdd"]), store, at(3)).files == (40, 0)
     assert "getFileStatus" not in jvm_calls
+
+
+def test_small_files_share_their_reading_tasks(spark, tmp_path, names):
+    landing = LandingFolder(spark, str(tmp_path))
+    tasks = [scan.lines.rdd.getNumPartitions() for scan in landing.pages(DSP, landing.deliveries(DSP))]
+    assert len(tasks) == 1 and tasks[0] <= spark.sparkContext.defaultParallelism
+
+
+def test_one_page_and_no_more_is_prepared_ahead(spark):
+    begun = [threading.Event() for _ in range(3)]
+    results = map_ahead(spark, lambda number: begun[number].set() or number, range(3))
+    assert next(results) == 0 and begun[1].wait(60) and not begun[2].is_set()
+    assert list(results) == [1, 2]
